@@ -38,6 +38,16 @@ def mean_price(price: Column | str = "price") -> Column:
     return ratio(F.sum(price), F.count(price))
 
 
+def newest_price(time: Column | str = "dttm_price") -> Column:
+    """The `price` at the latest time that is not null, the lowest on a tie."""
+    return _first_price(-F.unix_micros(time))
+
+
+def oldest_price(time: Column | str = "dttm_price") -> Column:
+    """The `price` at the earliest time that is not null, the lowest on a tie."""
+    return _first_price(F.unix_micros(time))
+
+
 def cents(price: Column) -> Column:
     """A price as a whole number of hundredths."""
     return (price * 100).cast("bigint")
@@ -62,3 +72,9 @@ def fraction_sort_key(numerator: Column, denominator: Column) -> Column:
         digits.append(F.call_function("div", rest, divisor))
         rest = rest % divisor * 10**8
     return F.array(*digits)
+
+
+def _first_price(order: Column) -> Column:
+    # One decimal, with the order above a price's 16 whole digits, sorts as the pair would.
+    # Unlike a struct it fits a hash aggregate, which spares Spark from sorting all rows.
+    return F.min_by("price", order.cast("decimal(18,0)") * 10**16 + F.col("price"))

@@ -49,11 +49,7 @@ def stat_vector() -> Column:
 
 def squared_distance(stats: Column, other: Column) -> Column:
     """The squared Euclidean distance between two stat vectors."""
-    return squared_length([stats[axis] - other[axis] for axis in range(len(STATS))])
-
-
-def squared_length(steps: list[Column]) -> Column:
-    return reduce(add, (step * step for step in steps))
+    return reduce(add, (F.pow(stats[axis] - other[axis], 2) for axis in range(len(STATS))))
 
 
 def _all_present(columns: tuple[str, ...]) -> Column:

@@ -5,21 +5,23 @@ the file and say why, and they need each record's position, so they match the te
 All repetitions are possessive, which keeps matching linear and off the stack on long fields.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardtape.functions.amounts import AMOUNT_PATTERN, parse_amount
-from cardtape.functions.text import matches, null_if_empty
+from cardtape.functions.text import matches
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}"|[^",]*+)'
 
 # Finds the end of a field even if its quoting is broken; an open quote runs to the end.
 _LENIENT_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"
+
+# A line without quotes is a record as it stands; any other is followed field by field.
+_RECORD = rf'[^"\r\n]++(?=\r?\n|\z)|(?!\r?\n|\z){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+'
 
 _DAY_IN_ANY_YEAR = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
@@ -49,7 +51,9 @@ class Form:
         if self.pattern == _QUOTED_BODY:
             filled = _FIELD
         else:
-            filled = rf'(?={_FIELD}(?:,|\z))(?:"{self.pattern}"|{self.pattern})'
+            # Without quotes around it, a field may not have any inside.
+            bare = r'(?![^",]*+")' if '"' in self.pattern else ""
+            filled = f'(?:{bare}{self.pattern}|"{self.pattern}")'
         return f"(?!{empty}){filled}" if required else f"(?>{empty}|{filled})"
 
 
@@ -66,9 +70,11 @@ def split_records(text: Column | str) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The texts of a record's fields, without their quoting."""
+    written = F.regexp_extract_all(_terminated(record), F.lit(f"({_LENIENT_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
+        F.split(record, ",")
+    )
 
 
 def is_well_formed(record: Column) -> Column:
@@ -76,7 +82,17 @@ def is_well_formed(record: Column) -> Column:
     return matches(record, f"{_FIELD}(?:,{_FIELD})*+")
 
 
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for; null if it is empty."""
+def leading_good_fields(record: Column, field_patterns: Sequence[str]) -> Column:
+    """How many fields, counted from the left, match their patterns before one does not."""
+    prefix = "".join(f"(?:{pattern}," for pattern in field_patterns) + ")?" * len(field_patterns)
+    good = F.regexp_extract(_terminated(record), rf"\A{prefix}", 0)
+    return F.regexp_count(good, F.lit(f"{_FIELD},"))
+
+
+def _terminated(record: Column) -> Column:
+    return F.concat(record, F.lit(","))
+
+
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear when a long run of spaces lies inside the text.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that have Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # The path of a URL, by the generic syntax of RFC 3986. It also takes URLs that are not escaped.
 _URL_PATH = r"\A(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)"
@@ -17,7 +20,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, no-break spaces included."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def null_if_empty(text: Column | str) -> Column:

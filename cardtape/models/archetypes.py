@@ -1,6 +1,7 @@
 """Playing styles: k-means over the six unscaled stats."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from cardtape.functions.cards import has_all_stats, squared_distance, stat_vector
 from cardtape.market import STATS
-from cardtape.sources.scratch import materialize
+from cardtape.session import run_together
+from cardtape.sources.scratch import cached, materialize
 
 Centres = Sequence[Sequence[float]]
 
-# One start of k-means can settle on a poor split, so the best of several is taken.
-_STARTS = 3
+# One start of k-means can settle on a poor split, so the better of two is taken.
+_STARTS = 2
+
+# A start has settled once no centre moves by more than this many stat points.
+_SETTLED_STEP = 0.2
 
 
 def find_archetypes(card_stats: DataFrame, groups: int = 6) -> tuple[DataFrame, DataFrame]:
@@ -43,8 +48,10 @@ def _best_centres(points: DataFrame, groups: int) -> Centres:
     some = points.take(groups + 1)
     if len(some) <= groups:
         return sorted(point["stats"] for point in some)
-    vectors = points.select(array_to_vector("stats").alias("features"), "cards")
-    fits = (KMeans(k=groups, weightCol="cards", seed=seed).fit(vectors) for seed in range(_STARTS))
+    settings = {"k": groups, "weightCol": "cards", "tol": _SETTLED_STEP, "maxIter": 100}
+    starts = [KMeans(seed=seed, **settings) for seed in range(_STARTS)]
+    with cached(points.select(array_to_vector("stats").alias("features"), "cards")) as vectors:
+        fits = run_together(points.sparkSession, [partial(start.fit, vectors) for start in starts])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

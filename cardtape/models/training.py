@@ -20,6 +20,9 @@ _CATEGORY_SLOTS = 512
 
 _RIDGE = 1e-3
 
+# A fit ends when a pass over the examples lowers the loss by less than this share.
+_TOLERANCE = 1e-3
+
 _QUALITY_SCHEMA = (
     "metric string, held_out_rows bigint, model double, baseline double, model_path string"
 )
@@ -42,7 +45,7 @@ def fit_regression(
 def fit_classifier(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel:
     """A logistic regression of the boolean `label`."""
     assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
-    stages = [assembler, LogisticRegression(regParam=_RIDGE)]
+    stages = [assembler, LogisticRegression(regParam=_RIDGE, tol=_TOLERANCE)]
     labelled = examples.select(F.col("label").cast("double"), *numbers)
     return Pipeline(stages=stages).fit(_or_neutral(labelled))
 

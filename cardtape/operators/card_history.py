@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.functions.amounts import PRICE_TYPE, mean_price
+from cardtape.functions.amounts import PRICE_TYPE, mean_price, newest_price, oldest_price
 from cardtape.functions.times import FIVE_MINUTES, floor_time, price_date
-from cardtape.operators.cards import newest_price, offers
-from cardtape.operators.skew import OrderedGroups, highest, lowest, total
+from cardtape.operators import skew
+from cardtape.operators.cards import offers
+from cardtape.operators.skew import OrderedGroups
 from cardtape.operators.trailing import trailing_means
 from cardtape.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     """Each card's opening, closing, lowest, highest and mean offer per day."""
     days = offers(ticks).groupBy("p_oid", price_date())
     return days.agg(
-        F.min(F.struct("dttm_price", "price"))["price"].alias("open_price"),
+        oldest_price().alias("open_price"),
         newest_price().alias("close_price"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
@@ -40,19 +41,19 @@ def trailing_card_means(ticks: DataFrame, as_of: datetime) -> DataFrame:
 
 def price_periods(ticks: DataFrame) -> DataFrame:
     """Runs of observations at one price. A run ends where the next begins; the last is open."""
+    one = F.lit(1)
     starts = (
         _observations(ticks)
-        .before(previous=highest(F.struct("dttm_price", "price")))
-        .after(later=total(F.lit(1)))
-        .where(~F.col("price").eqNullSafe(F.col("previous.price")))
-        .after(following=lowest(F.struct("dttm_price", "later")))
+        .scan(previous=skew.previous("price"), place=skew.sum_before(one), end=skew.group_sum(one))
+        .where(~F.col("price").eqNullSafe(F.col("previous")))
+        .scan(following=skew.following(F.struct("dttm_price", "place")))
     )
     return starts.rows().select(
         "p_oid",
         F.col("dttm_price").alias("valid_from"),
         F.col("following.dttm_price").alias("valid_to"),
         "price",
-        (F.col("later") - F.coalesce("following.later", F.lit(-1))).alias("observations"),
+        (F.coalesce("following.place", "end") - F.col("place")).alias("observations"),
     )
 
 
@@ -61,7 +62,8 @@ def best_trades(ticks: DataFrame) -> DataFrame:
 
     The best purchase for a sale is the cheapest observation before it.
     """
-    sales = _observations(ticks).before(purchase=lowest(F.struct("price", "dttm_price"))).rows()
+    cheapest_so_far = skew.min_before(F.struct("price", "dttm_price"))
+    sales = _observations(ticks).scan(purchase=cheapest_so_far).rows()
     gain = (F.col("price") - F.col("purchase.price")).cast(PRICE_TYPE)
     trade = F.struct(
         F.col("purchase.dttm_price").alias("bought_at"),
@@ -76,11 +78,11 @@ def best_trades(ticks: DataFrame) -> DataFrame:
 
 def median_prices(ticks: DataFrame) -> DataFrame:
     """Each card's exact `median_price` as a decimal, from counts of its distinct prices."""
+    cheaper = F.col("cheaper")
     middle = (
         OrderedGroups.of(offers(ticks), ["p_oid"], ["price"], ticks=F.count("*"))
-        .before(cheaper=total("ticks"))
-        .after(dearer=total("ticks"))
-        .where(F.abs(F.col("cheaper") - F.col("dearer")) <= F.col("ticks"))
+        .scan(cheaper=skew.sum_before("ticks"), total=skew.group_sum("ticks"))
+        .where(F.col("total").between(cheaper * 2, (cheaper + F.col("ticks")) * 2))
     )
     return middle.rows().groupBy("p_oid").agg(F.avg("price").alias("median_price"))
 

@@ -6,14 +6,14 @@ side first, so a card holding much of the history costs no more than its share o
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtape.functions.amounts import fraction_sort_key, mean_price, ratio
+from cardtape.functions.amounts import fraction_sort_key, mean_price, newest_price, ratio
 from cardtape.functions.cards import card_version, has_all_stats, or_unknown, stat_total
 from cardtape.functions.times import DAY, instant
 from cardtape.market import FODDER_RATINGS, SPECIAL_RATINGS, SPECIAL_VERSION
-from cardtape.operators.skew import OrderedGroups, highest, numbered
+from cardtape.operators.skew import OrderedGroups, max_before, numbered
 from cardtape.sources.scratch import materialize
 
 
@@ -22,11 +22,6 @@ def offers(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("price") > 0)
 
 
-def newest_price() -> Column:
-    """Aggregate: the positive price with the newest capture time, the lowest on a tie."""
-    return -_newest_offer()["negated"]
-
-
 def current_prices(ticks: DataFrame) -> DataFrame:
     """Each offered card's last `price`, and the highest `rating` it was offered with."""
     cards = offers(ticks).groupBy("p_oid")
@@ -42,10 +37,11 @@ def comparable_cards(ticks: DataFrame, card_stats: DataFrame) -> DataFrame:
 def catalog(ticks: DataFrame, card_types: DataFrame, card_stats: DataFrame) -> DataFrame:
     """One row per card that any of the three tables knows."""
     attributes = ("card_position", "strong_foot", "weak_foot", "skills")
+    offered_at = F.when(F.col("price") > 0, F.col("dttm_price"))
     prices = ticks.groupBy("p_oid").agg(
         F.count("*").alias("ticks"),
-        newest_price().alias("last_price"),
-        _newest_offer()["dttm_price"].alias("last_priced_at"),
+        newest_price(offered_at).alias("last_price"),
+        F.max(offered_at).alias("last_priced_at"),
     )
     types = card_types.select("p_oid", "card_type", F.lit(True).alias("has_type"))
     stats = card_stats.select("p_oid", *attributes, F.lit(True).alias("has_stats"))
@@ -124,7 +120,7 @@ def unbeaten_cards(ticks: DataFrame, card_stats: DataFrame) -> DataFrame:
     )
     frontier = (
         OrderedGroups.of(cards, ["card_position"], ["price"], stat_total=F.max("stat_total"))
-        .before(best_cheaper=highest("stat_total"))
+        .scan(best_cheaper=max_before("stat_total"))
         .where(F.isnull("best_cheaper") | (F.col("stat_total") > F.col("best_cheaper")))
     )
     unbeaten = cards.join(frontier.rows(), ["card_position", "price", "stat_total"], "left_semi")
@@ -145,8 +141,3 @@ def price_cube(ticks: DataFrame, card_types: DataFrame, card_stats: DataFrame) -
         F.max("price").alias("max_price"),
         mean_price().alias("avg_price"),
     )
-
-
-def _newest_offer() -> Column:
-    price = F.col("price")
-    return F.max(F.when(price > 0, F.struct("dttm_price", (-price).alias("negated"))))

@@ -6,20 +6,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtape.functions.amounts import parse_amount
+from cardtape.functions.amounts import newest_price, parse_amount
 from cardtape.functions.text import matches, strip, strip_lines
 from cardtape.functions.times import QUARTER_HOUR, floor_time, instant, price_date
 from cardtape.market import SQUAD_SIZE, SUMMARY_SEGMENT
+from cardtape.operators.costly import compute_once
 from cardtape.operators.fodder import carry_forward, daily_rating_prices
 from cardtape.operators.index import bucket_prices
 from cardtape.sources.schemas import CHALLENGE_KEY
 from cardtape.sources.scratch import materialize
 
-# The requirement lines that have a column of their own; the group is the number asked for.
+# The requirement lines that have a column of their own, for the number that they end in.
 RULES = {
-    "min_team_rating": r"(?i)Team rating: at least (\d{1,3})",
-    "min_chemistry": r"(?i)Chemistry: at least (\d{1,3})",
-    "num_players": r"(?i)Squad size: (\d{1,3})",
+    "min_team_rating": r"(?i)Team rating: at least \d{1,3}",
+    "min_chemistry": r"(?i)Chemistry: at least \d{1,3}",
+    "num_players": r"(?i)Squad size: \d{1,3}",
 }
 
 # The units of an expiry text, in minutes. A month counts as 30 days.
@@ -28,13 +29,12 @@ _EXPIRY_UNITS = {"minute": 1, "hour": 60, "day": 1_440, "week": 10_080, "month":
 
 def daily_costs(scrapes: DataFrame) -> DataFrame:
     """Each challenge's closing, lowest and highest listed price per day, and the close before."""
-    value = parse_amount(F.replace(strip("price"), F.lit(",")))
-    valued = scrapes.withColumn("value", value).where(F.col("value") != 0)
-    newest = F.max(F.struct("dttm_scraped", (-F.col("value")).alias("negated")))
+    plain = scrapes.withColumn("price", F.replace(strip("price"), F.lit(",")))
+    valued = compute_once(plain, price=parse_amount(F.col("price"))).where(F.col("price") != 0)
     days = valued.groupBy(*CHALLENGE_KEY, price_date("dttm_scraped")).agg(
-        (-newest["negated"]).alias("price"),
-        F.min("value").alias("low_price"),
-        F.max("value").alias("high_price"),
+        newest_price("dttm_scraped").alias("price"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
     )
     by_day = Window.partitionBy(*CHALLENGE_KEY).orderBy("price_date")
     return days.withColumn("previous_price", F.lag("price").over(by_day))
@@ -114,14 +114,12 @@ def _with_rules(segments: DataFrame) -> DataFrame:
     """Strip the requirement lines and add each rule's number; the highest if it is repeated."""
 
     def number(pattern: str) -> Column:
-        whole_line = rf"\A(?:{pattern})\z"
-        found = F.transform(
-            "requirements", lambda line: F.regexp_extract(line, whole_line, 1).try_cast("int")
-        )
-        return F.array_max(found)
+        rules = F.filter("requirements", lambda line: matches(line, pattern))
+        numbers = F.transform(rules, lambda line: F.substring_index(line, " ", -1).cast("int"))
+        return F.array_max(numbers)
 
     stripped = segments.withColumn("requirements", strip_lines("requirements"))
-    return stripped.withColumns({name: number(pattern) for name, pattern in RULES.items()})
+    return compute_once(stripped, **{name: number(pattern) for name, pattern in RULES.items()})
 
 
 def _rated_squads(segments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from cardtape.functions.cards import has_all_stats, stat_vector
 from cardtape.operators.components import connected_components
-from cardtape.operators.stat_blocks import BLOCK_SIZE, StatBlocks, as_matrix, gaps_to_box
+from cardtape.operators.stat_blocks import BLOCK_SIZE, GAPS_TO_BOX, StatBlocks, as_matrix
 from cardtape.sources.scratch import materialize
 
 # Cards of one name are linked if no stat differs by more than this.
@@ -50,8 +50,9 @@ def _families_within_blocks(blocks: StatBlocks) -> DataFrame:
 
 
 def _merge_across_blocks(families: DataFrame, blocks: StatBlocks) -> DataFrame:
+    widest_gap = F.greatest(*map(F.expr, GAPS_TO_BOX))
     # A link has two ends, so it is enough to look for it from the later block.
-    in_reach = (F.col("first_block") < F.col("block")) & (F.greatest(*gaps_to_box()) <= MAX_STAT_STEP)
+    in_reach = (F.col("first_block") < F.col("block")) & (widest_gap <= MAX_STAT_STEP)
     meetings = blocks.visit(
         families.where(F.col("block") > 0),
         lambda boxes: boxes.where(in_reach),
@@ -91,7 +92,8 @@ def _linked_families(
 
 
 def _are_linked(stats: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (np.abs(stats.T[:, :, None] - others.T[:, None, :]) <= MAX_STAT_STEP).all(axis=0)
+    rows, columns = stats.T[:, :, None], np.ascontiguousarray(others.T)[:, None, :]
+    return ((rows - MAX_STAT_STEP <= columns) & (columns <= rows + MAX_STAT_STEP)).all(axis=0)
 
 
 def _first_connected(stats: np.ndarray) -> np.ndarray:

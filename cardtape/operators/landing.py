@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtape.functions.cards import card_key
-from cardtape.functions.csv_text import is_well_formed, split_fields, split_records, unquote
-from cardtape.functions.text import matches
+from cardtape.functions.csv_text import (
+    is_well_formed,
+    leading_good_fields,
+    split_fields,
+    split_records,
+)
+from cardtape.functions.text import matches, null_if_empty
 from cardtape.market import NOT_AVAILABLE
+from cardtape.operators.costly import compute_once
 from cardtape.sources.layouts import CHALLENGES, LAYOUTS, Layout
 
 _UNSOUND = ("bad_header", "bad_record")
@@ -38,10 +44,8 @@ def check_files(files: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Data
         .when(F.col("bad_records") > 0, "bad_record")
         .otherwise("sound")
     )
-    counted = headed.withColumns(
-        {"records": records.cast("bigint"), "bad_records": bad_records.cast("bigint")}
-    )
-    return counted.withColumn("status", status)
+    counts = {"records": records.cast("bigint"), "bad_records": bad_records.cast("bigint")}
+    return compute_once(headed, **counts).withColumn("status", status)
 
 
 def verdicts(checked: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def sound_records(checked: DataFrame, layout: Layout) -> DataFrame:
     texts = _records(checked.where(F.col("status") == "sound")).select(
         *origin,
         *(
-            unquote(F.get("fields", place)).alias(field.column)
+            null_if_empty(F.get("fields", place)).alias(field.column)
             for place, field in enumerate(layout.fields)
         ),
     )
@@ -76,23 +80,24 @@ def rejected_records(checked: DataFrame, layout: Layout) -> DataFrame:
     `same_file`, for a good record that went down with its file.
     """
     records = _records(checked.where(F.col("status").isin(*_UNSOUND)))
-    faults = []
-    for place, field in enumerate(layout.fields):
-        raw = F.get("fields", place)
-        fault = F.struct(F.lit(field.header).alias("field_name"), unquote(raw).alias("field_value"))
-        faults.append(F.when(~matches(raw, field.pattern), fault))
-    same_width = F.size("fields") == F.size(split_fields(F.col("header")))
+    record, names = F.col("raw_record"), split_fields(F.col("header"))
+    good_fields = leading_good_fields(record, [field.pattern for field in layout.fields])
     reason = (
         F.when(F.col("status") == "bad_header", "bad_header")
-        .when(~(same_width & is_well_formed(F.col("raw_record"))), "malformed")
-        .when(F.isnotnull("fault"), "bad_field")
+        .when((F.size("fields") != F.size(names)) | ~is_well_formed(record), "malformed")
+        .when(F.col("good_fields") < F.size("fields"), "bad_field")
         .otherwise("same_file")
     )
-    return (
-        records.withColumn("fault", F.coalesce(*faults))
-        .withColumn("reason", reason)
-        .withColumn("fault", F.when(F.col("reason") == "bad_field", F.col("fault")))
-        .select("file_name", "record_no", "reason", "fault.*", "header", "raw_record")
+    bad_place = F.when(F.col("reason") == "bad_field", F.col("good_fields"))
+    judged = records.withColumn("good_fields", good_fields).withColumn("reason", reason)
+    return judged.select(
+        "file_name",
+        "record_no",
+        "reason",
+        F.get(names, bad_place).alias("field_name"),
+        null_if_empty(F.get("fields", bad_place)).alias("field_value"),
+        "header",
+        "raw_record",
     )
 
 

@@ -89,6 +89,10 @@ class Page(HTMLParser):
         if not self._open or self._open[-1].tag != "script":
             self._texts.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>` as a browser does; the base class raises on all but a few keywords."""
+        return self.parse_bogus_comment(i, report)
+
 
 def read_pages(
     pages: DataFrame, read: Callable[[Page], object], name: str, result_type: str

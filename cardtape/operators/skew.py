@@ -2,15 +2,14 @@
 
 A window function sends each group through one task. Here the few groups that are too large for
 that are found first and cut into slices by a range shuffle. Every slice is scanned on its own
-and then corrected by a summary of the slices before it. All other groups take the plain window.
+and then corrected by summaries of the other slices. All other groups take the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from cardtape.sources.scratch import materialize
 
@@ -18,37 +17,57 @@ from cardtape.sources.scratch import materialize
 HOT_ROWS_SETTING = "spark.cardtape.hotGroupMinRows"
 _DEFAULT_HOT_ROWS = "100000"
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 2
 _SLICE = "_slice"
 
-Direction = Callable[[str], Column]
+Value = Column | str
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate whose results over two stretches of rows can be merged."""
+    """A window function that can be computed slice by slice.
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
+    `summarize` reduces a slice to one value, given the rows' order. `over` is applied to the
+    rows of a slice and again to the summaries of a group, and `merge` joins those two results.
+    """
+
+    value: Value
+    over: Callable[[Value, WindowSpec], Column]
+    summarize: Callable[[Value, Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def total(value: Column | str) -> Running:
-    """The sum, zero over no rows."""
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+def sum_before(value: Value) -> Running:
+    """The sum over the group's earlier rows, zero if there are none."""
+    return _before(value, F.sum, lambda own, others: F.zeroifnull(own) + F.zeroifnull(others))
+
+
+def min_before(value: Value) -> Running:
+    return _before(value, F.min, F.least)
+
+
+def max_before(value: Value) -> Running:
+    return _before(value, F.max, F.greatest)
 
 
-def lowest(value: Column | str) -> Running:
-    return Running(value, F.min, F.least)
+def previous(value: Value) -> Running:
+    """A value that is never null, from the row before."""
+    return Running(value, lambda column, rows: F.lag(column).over(rows), F.max_by, F.coalesce)
 
 
-def highest(value: Column | str) -> Running:
-    return Running(value, F.max, F.greatest)
+def following(value: Value) -> Running:
+    """A value that is never null, from the row after."""
+    return Running(value, lambda column, rows: F.lead(column).over(rows), F.min_by, F.coalesce)
+
+
+def group_sum(value: Value) -> Running:
+    frame = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return _framed(value, F.sum, frame, lambda own, overall: F.coalesce(overall, own))
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows in a fixed order, ready for running aggregates."""
+    """Groups of rows in a fixed order, ready for `Running` window functions."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -69,13 +88,13 @@ class OrderedGroups:
         # One shuffle by the keys serves both the fold and the windows after it.
         return cls(keys, order, fold(small.repartition(*keys)), sliced)
 
-    def before(self, **columns: Running) -> "OrderedGroups":
-        """Add aggregates over all the group's earlier rows."""
-        return self._scan(F.asc, columns)
-
-    def after(self, **columns: Running) -> "OrderedGroups":
-        """Add aggregates over all the group's later rows."""
-        return self._scan(F.desc, columns)
+    def scan(self, **columns: Running) -> "OrderedGroups":
+        """Add a column for each window function."""
+        whole = _scan_groups(self.whole, self.keys, self.order, columns)
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        sliced = _scan_slices(self.sliced, self.keys, self.order, columns)
+        return replace(self, whole=whole, sliced=sliced)
 
     def where(self, condition: Column) -> "OrderedGroups":
         sliced = None if self.sliced is None else self.sliced.where(condition)
@@ -86,13 +105,6 @@ class OrderedGroups:
             return self.whole
         return self.whole.unionByName(self.sliced.drop(_SLICE))
 
-    def _scan(self, direction: Direction, columns: Mapping[str, Running]) -> "OrderedGroups":
-        whole = _scan_groups(self.whole, self.keys, self.order, direction, columns)
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        sliced = _scan_slices(self.sliced, self.keys, self.order, direction, columns)
-        return replace(self, whole=whole, sliced=sliced)
-
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending order, as `row_number` does."""
@@ -103,7 +115,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
         return result
     # No range can part equal rows, so they travel as a count and are restored afterwards.
     distinct = _slice(hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), keys, order)
-    placed = _scan_slices(distinct, keys, order, F.asc, {"_ahead": total("_copies")})
+    placed = _scan_slices(distinct, keys, order, {"_ahead": sum_before("_copies")})
     return result.unionByName(_restore_copies(placed, name).select(*result.columns))
 
 
@@ -119,8 +131,9 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("group")).take(partitions + 1)
     if not largest:
         return rows, None
-    limit = max(hot_group_min_rows(rows), largest[0]["count"] // partitions)
-    hot = [size["group"] for size in largest[1:] if size["count"] > limit]
+    total, *groups = largest
+    limit = max(hot_group_min_rows(rows), total["count"] // partitions)
+    hot = [size["group"] for size in groups if size["count"] > limit]
     if not hot:
         return rows, None
     return rows.where(~group.isin(hot)), rows.where(group.isin(hot))
@@ -130,67 +143,59 @@ def hot_group_min_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, _DEFAULT_HOT_ROWS))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; leave a larger one in place.
+def _before(value: Value, aggregate: Callable, merge: Callable) -> Running:
+    return _framed(value, aggregate, (Window.unboundedPreceding, -1), merge)
 
-    Markup and CSV compress so well that a single split can hold minutes of parsing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+def _framed(value: Value, aggregate: Callable, frame: tuple[int, int], merge: Callable) -> Running:
+    def over(column: Value, rows: WindowSpec) -> Column:
+        return aggregate(column).over(rows.rowsBetween(*frame))
+
+    return Running(value, over, lambda column, _: aggregate(column), merge)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * _shuffle_partitions(rows)
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut groups into ordered slices. Their bounds are sampled, so the result is pinned down."""
-    slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    ranged = rows.repartitionByRange(_slice_count(rows), *keys, *order)
     slice_id = F.struct(F.spark_partition_id().alias("_part"), *keys)
     return materialize(ranged.withColumn(_SLICE, slice_id))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _scan_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    direction: Direction,
-    columns: Mapping[str, Running],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    earlier = _earlier_rows(keys, order, direction)
+    group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {
-            name: running.merge(running.aggregate(running.value).over(earlier), F.lit(None))
+            name: running.merge(running.over(running.value, group), F.lit(None))
             for name, running in columns.items()
         }
     )
 
 
 def _scan_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    direction: Direction,
-    columns: Mapping[str, Running],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    summaries = rows.groupBy(*keys, _SLICE).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
-    )
-    earlier = _earlier_rows(keys, [_SLICE], direction)
-    carry = (running.aggregate(name).over(earlier).alias(name) for name, running in columns.items())
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    summaries, carries, merged = [], [], {}
+    for name, running in columns.items():
+        summaries.append(running.summarize(running.value, F.struct(*order)).alias(name))
+        carries.append(running.over(name, slices).alias(name))
+        merged[name] = running.merge(F.col(name), F.col("_carried")[name])
+    summarized = rows.groupBy(*keys, _SLICE).agg(*summaries)
     # One row per slice: at most the range partitions plus the hot groups, whatever the data size.
-    carried = F.broadcast(summaries.select(_SLICE, F.struct(*carry).alias("_carried")))
-    merged = {
-        name: running.merge(F.col(name), F.col("_carried")[name])
-        for name, running in columns.items()
-    }
-    scanned = _scan_groups(rows, [_SLICE], order, direction, columns)
+    carried = F.broadcast(summarized.select(_SLICE, F.struct(*carries).alias("_carried")))
+    # One group's rows compress so well that adaptive execution would put the slices together.
+    apart = rows.repartition(_slice_count(rows), _SLICE)
+    scanned = _scan_groups(apart, [_SLICE], order, columns)
     return scanned.join(carried, _SLICE).withColumns(merged).drop("_carried")
 
 
@@ -198,6 +203,6 @@ def _restore_copies(placed: DataFrame, name: str) -> DataFrame:
     """Give each counted row back as numbered copies, a long run of them over many tasks."""
     step = F.lit(hot_group_min_rows(placed))
     first, last = F.col("_ahead") + 1, F.col("_ahead") + F.col("_copies")
-    runs = placed.withColumn("_from", F.explode(F.sequence(first, last, step))).repartition("_from")
+    runs = placed.withColumn("_from", F.explode(F.sequence(first, last, step)))
     numbers = F.sequence("_from", F.least(F.col("_from") + step - 1, last))
-    return runs.withColumn(name, F.explode(numbers))
+    return runs.repartition(_shuffle_partitions(runs), "_from").withColumn(name, F.explode(numbers))

@@ -8,8 +8,6 @@ hold one. The boxes rule out nothing that could match, so the search stays exact
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +25,9 @@ _AXES = range(len(STATS))
 # Stats beyond this many bits share the curve's edge, which costs time but changes no result.
 _CURVE_BITS = 7
 
+# Per stat, in SQL, how far a seeker lies outside a box.
+GAPS_TO_BOX = [f"greatest(low[{i}] - stats[{i}], stats[{i}] - high[{i}], 0)" for i in _AXES]
+
 
 @dataclass(frozen=True)
 class StatBlocks:
@@ -88,12 +89,6 @@ class StatBlocks:
         return materialize(boxes.withColumn("box", F.floor(F.col("inner_box") / _FAN_OUT)))
 
 
-def gaps_to_box() -> list[Column]:
-    """Per stat, how far a seeker's `stats` lie outside the box from `low` to `high`."""
-    stats, low, high = F.col("stats"), F.col("low"), F.col("high")
-    return [F.greatest(low[axis] - stats[axis], stats[axis] - high[axis], F.lit(0)) for axis in _AXES]
-
-
 def as_matrix(flat_stats: np.ndarray) -> np.ndarray:
     """The flattened stats of a pack, as one row per card."""
     return flat_stats.reshape(-1, len(STATS))
@@ -101,10 +96,6 @@ def as_matrix(flat_stats: np.ndarray) -> np.ndarray:
 
 def _z_order() -> Column:
     """A vector's place on the curve: the bits of its six stats, interleaved."""
-    values = range(2**_CURVE_BITS)
-    spaced = [
-        sum((value >> bit & 1) << bit * len(STATS) for bit in range(_CURVE_BITS)) for value in values
-    ]
-    table = F.lit(np.array(spaced, np.int64))
-    clamped = (F.least(F.greatest(F.col("stats")[axis], F.lit(0)), F.lit(values[-1])) for axis in _AXES)
-    return reduce(add, (table[value.cast("int")] * 2**axis for axis, value in enumerate(clamped)))
+    stat = f"bigint(least(greatest(stat, 0), {2**_CURVE_BITS - 1}))"
+    bits = (f"shiftleft({stat} & {2**bit}, {bit * (len(STATS) - 1)})" for bit in range(_CURVE_BITS))
+    return F.expr(f"aggregate(stats, 0L, (code, stat) -> code * 2 + {' + '.join(bits)})")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from cardtape.functions.amounts import cents
-from cardtape.functions.cards import squared_distance, squared_length, stat_vector
-from cardtape.operators.stat_blocks import BLOCK_SIZE, StatBlocks, as_matrix, gaps_to_box
+from cardtape.functions.cards import squared_distance, stat_vector
+from cardtape.operators.costly import compute_once
+from cardtape.operators.stat_blocks import BLOCK_SIZE, GAPS_TO_BOX, StatBlocks, as_matrix
 from cardtape.sources.scratch import materialize
 
-_POINT = ("card_position", "stats")
+_POINT = ["card_position", "stats"]
+
+# Keeps each matrix of distances small enough for the processor's cache.
+_VISITORS_AT_ONCE = 32
 
 
 def nearest_cheaper(cards: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -21,35 +25,41 @@ def nearest_cheaper(cards: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     ones, and shares its own substitute with those that cost the same.
     """
     cards = materialize(cards.select("p_oid", "card_position", stat_vector(), "price"))
-    cheapest = cards.groupBy(*_POINT).agg(F.min(F.struct("price", "p_oid")).alias("card"))
-    points = _search(StatBlocks.of(cheapest.select(*_POINT, "card.*"), "card_position", block_size))
-    twins = points.select(*_POINT, _match(F.lit(0.0), points).alias("twin"), "match")
-    match = F.when(F.col("price") > F.col("twin.price"), F.col("twin")).otherwise(F.col("match"))
+    points = (
+        cards.groupBy(*_POINT)
+        .agg(F.min(F.struct("price", "p_oid")).alias("card"))
+        .withColumns({"cents": cents(F.col("card.price")), "bound": F.lit(np.inf)})
+    )
+    matches = _search(StatBlocks.of(points, "card_position", block_size))
+    twin = F.when(F.col("price") > F.col("card.price"), _match(F.lit(0.0), F.col("card")))
     return (
-        cards.join(twins, list(_POINT))
-        .withColumn("match", match)
+        cards.join(matches, _POINT)
+        .withColumn("match", F.coalesce(twin, "match"))
         .where(F.isnotnull("match"))
         .select(
             "p_oid",
             "price",
-            F.col("match.p_oid").alias("substitute"),
-            F.col("match.price").alias("substitute_price"),
+            F.col("match.card.p_oid").alias("substitute"),
+            F.col("match.card.price").alias("substitute_price"),
             F.sqrt("match.squared_distance").alias("distance"),
         )
     )
 
 
 def _search(blocks: StatBlocks) -> DataFrame:
-    """Each point with its best `match`: from its own block, then from any that could beat it."""
+    """Each point with its best `match`: from its own block, then from any that could beat it.
+
+    A point's `bound` is the squared distance within which a match is known to exist.
+    """
     at_home = _best_matches(blocks.packs.withColumn("visitors", F.col("members")))
     if blocks.most_blocks == 1:
         return at_home
     at_home = materialize(at_home)
-    bound = F.coalesce("match.squared_distance", F.lit(np.inf))
-    seekers = at_home.withColumn("bound", bound).drop("match")
-    meetings = blocks.visit(seekers, _promising_boxes, cheapest=F.min(F.struct("price", "stats")))
-    found = at_home.unionByName(_best_matches(meetings))
-    return found.groupBy("p_oid", "price", *_POINT).agg(F.min("match").alias("match"))
+    seekers = at_home.withColumn("bound", F.least("bound", "match.squared_distance")).drop("match")
+    meetings = blocks.visit(seekers, _promising_boxes, cheapest=F.min(F.struct("cents", "stats")))
+    found = at_home.unionByName(_best_matches(meetings)).where(F.isnotnull("match"))
+    best = found.groupBy("card").agg(F.min("match").alias("match"))
+    return at_home.drop("match").join(best, "card", "left")
 
 
 def _promising_boxes(boxes: DataFrame) -> DataFrame:
@@ -57,59 +67,61 @@ def _promising_boxes(boxes: DataFrame) -> DataFrame:
 
     The cheapest card of such a box is itself a candidate, so it tightens the bound.
     """
-    within_bound = F.col("gap") <= F.col("bound")
-    candidate = squared_distance(F.col("stats"), F.col("cheapest.stats"))
-    return (
-        boxes.where(F.col("cheapest.price") < F.col("price"))
-        .withColumn("gap", squared_length(gaps_to_box()))
-        .where(within_bound)
-        .withColumn("bound", F.least("bound", F.min(candidate).over(Window.partitionBy("p_oid"))))
-        .where(within_bound)
+    measured = compute_once(
+        boxes.where(F.col("cheapest.cents") < F.col("cents")),
+        gap=F.expr(" + ".join(f"pow({gap}, 2)" for gap in GAPS_TO_BOX)),
+        candidate=squared_distance(F.col("stats"), F.col("cheapest.stats")),
     )
+    is_within = F.col("gap") <= F.col("bound")
+    tightest = F.least("bound", F.min("candidate").over(Window.partitionBy("card.p_oid")))
+    return measured.where(is_within).withColumn("bound", tightest).where(is_within)
 
 
 def _best_matches(meetings: DataFrame) -> DataFrame:
-    """One row per visitor, with its nearest cheaper member as `match`, or null."""
-    nearest = _nearest_members(
+    """One row per visitor, with the nearest cheaper member within its bound as `match`."""
+
+    def with_match(visitor: Column, place: Column) -> Column:
+        member = F.get("members", place)
+        match = _match(squared_distance(visitor["stats"], member["stats"]), member["card"])
+        return F.struct(visitor.alias("visitor"), F.when(place >= 0, match).alias("match"))
+
+    places = _nearest_members(
         F.flatten("visitors.stats"),
-        F.transform("visitors.price", cents),
+        "visitors.cents",
+        "visitors.bound",
         F.flatten("members.stats"),
-        F.transform("members.price", cents),
+        "members.cents",
     )
-    pairs = F.zip_with(
-        "visitors",
-        "nearest",
-        lambda card, place: F.struct(card.alias("card"), F.get("members", place).alias("other")),
-    )
-    card, other = F.col("card"), F.col("other")
-    match = F.when(other.isNotNull(), _match(squared_distance(card["stats"], other["stats"]), other))
     return (
-        meetings.withColumn("nearest", nearest)
-        .select("card_position", "block", F.inline(pairs))
-        .select("card_position", "block", "card.stats", "card.price", "card.p_oid", match.alias("match"))
+        meetings.withColumn("places", places)
+        .select("card_position", "block", F.inline(F.zip_with("visitors", "places", with_match)))
+        .select("card_position", "block", "visitor.*", "match")
     )
 
 
-def _match(distance: Column, card: Column | DataFrame) -> Column:
-    return F.struct(
-        distance.alias("squared_distance"), card["price"].alias("price"), card["p_oid"].alias("p_oid")
-    )
+def _match(distance: Column, card: Column) -> Column:
+    return F.struct(distance.alias("squared_distance"), card.alias("card"))
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
-def _nearest_members(
-    visitor_stats: pd.Series,
-    visitor_prices: pd.Series,
-    member_stats: pd.Series,
-    member_prices: pd.Series,
-) -> pd.Series:
-    """For each visitor, the position of the nearest member that costs less, or -1."""
-    found = []
-    for visitors, budgets, members, prices in zip(
-        map(as_matrix, visitor_stats), visitor_prices, map(as_matrix, member_stats), member_prices
-    ):
+def _nearest_members(*meetings: pd.Series) -> pd.Series:
+    return pd.Series(map(_nearest_places, *meetings), dtype=object)
+
+
+def _nearest_places(
+    visitor_stats: np.ndarray,
+    budgets: np.ndarray,
+    bounds: np.ndarray,
+    member_stats: np.ndarray,
+    prices: np.ndarray,
+) -> list[int]:
+    """For each visitor, the position of the nearest cheaper member within its bound, or -1."""
+    visitors, members = as_matrix(visitor_stats), as_matrix(member_stats)
+    nearest = np.empty(len(visitors), int)
+    for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+        some = slice(start, start + _VISITORS_AT_ONCE)
         # The squared distance less the visitor's own squared length, which no member changes.
-        scores = (members**2).sum(axis=1) - 2 * visitors @ members.T
-        scores[budgets[:, None] <= prices] = np.inf
-        found.append(np.where(budgets > prices.min(), scores.argmin(axis=1), -1))
-    return pd.Series(found, dtype=object)
+        scores = visitors[some] @ (-2 * members.T) + np.einsum("ij,ij->i", members, members)
+        nearest[some] = np.where(budgets[some, None] > prices, scores, np.inf).argmin(axis=1)
+    is_within = ((visitors - members[nearest]) ** 2).sum(axis=1) <= bounds
+    return np.where(is_within & (prices[nearest] < budgets), nearest, -1).tolist()

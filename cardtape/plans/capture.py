@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardtape.functions.times import run_stamp
 from cardtape.market import DEFAULT_AS_OF
 from cardtape.operators import challenge_pages, listings
-from cardtape.operators.skew import use_all_cores
+from cardtape.operators.costly import use_all_cores
 from cardtape.sources.inputs import read_table
 from cardtape.sources.landing import in_layout, read_link_manifest, write_landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout

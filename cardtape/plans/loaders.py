@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from cardtape.functions.times import price_date
 from cardtape.operators import landing
-from cardtape.operators.skew import use_all_cores
-from cardtape.operators.upserts import LOAD_ORDER, merge_cards, merge_challenges
+from cardtape.operators.costly import use_all_cores
+from cardtape.operators.upserts import merge_cards, merge_challenges
 from cardtape.sources.inputs import read_table
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
 from cardtape.sources.scratch import cached
@@ -77,7 +77,8 @@ class MergingLoader(Loader):
     merge: Callable[[DataFrame, DataFrame], DataFrame]
 
     def rows(self) -> DataFrame:
-        return self.table.read().drop(*LOAD_ORDER) if self.table.commits() else self.initial
+        current = self.table.read() if self.table.commits() else self.initial
+        return current.select(*self.initial.columns)
 
     def _store(self, records: DataFrame, attachments: Attachments) -> None:
         stored = self.table.matching(records) if self.table.commits() else self.initial

@@ -1,7 +1,9 @@
-"""Spark session setup."""
+"""Setting up and using the Spark session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -32,3 +34,13 @@ def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Submit independent Spark actions at once, so that none leaves the cluster waiting.
+
+    All have ended by the time their results, or the first failure, are passed on.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

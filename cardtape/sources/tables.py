@@ -10,12 +10,14 @@ ever overwritten or deleted. Each table must have one writer at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardtape.session import run_together
 from cardtape.sources import files
 
 Attachments = Mapping[str, DataFrame]
@@ -49,9 +51,6 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [Commit(*name.split("_", 3)) for name in names]
 
-    def has_commit(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
-
     def read(self) -> DataFrame:
         """The rows of the last replacement and of every append since."""
         return self._scan("rows", self.schema, self._live_commits()).drop("commit")
@@ -93,12 +92,13 @@ class Table:
         if label and any(commit.label == label for commit in earlier):
             return
         commit = Commit(f"{len(earlier):09d}", kind, uuid4().hex[:8], label)
-        for name, attached in (attachments or {}).items():
-            attached.write.parquet(self._folder(name, commit))
         if self.partition_by:
             # Gathers each folder's rows into few files, yet splits a crowded one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(self._folder("rows", commit), partitionBy=self.partition_by)
+        writers = {name: attached.write for name, attached in (attachments or {}).items()}
+        writers["rows"] = rows.write.partitionBy(self.partition_by)
+        writes = [partial(writers[part].parquet, self._folder(part, commit)) for part in writers]
+        run_together(rows.sparkSession, writes)
         if check:
             check(self._scan("rows", self.schema, [commit]).drop("commit"))
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")

@@ -36,6 +36,8 @@ class Warehouse:
     def loaded_table(self, name: str) -> Table:
         """An input table as the loaders keep it, each row with the file that it came from."""
         schema = f"file_name string, record_no bigint, {SCHEMAS[name]}"
+        if name == "challenges":
+            schema += ", created_on_landing boolean"
         if name in KEYS:
             return self.keyed_table(name, schema, KEYS[name])
         if name == "price_ticks":

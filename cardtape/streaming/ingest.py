@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardtape.functions.times import price_date
 from cardtape.operators import listings
 from cardtape.operators.calendars import days_of
-from cardtape.operators.skew import use_all_cores
+from cardtape.operators.costly import use_all_cores
 from cardtape.plans import loaders
 from cardtape.sources.inputs import stream_table
 from cardtape.sources.landing import stream_landing

@@ -23,8 +23,8 @@ _CLOCKS = ["00:00:00", "00:04:59.999999", "00:05:00", "00:10:00", "00:15:40", "0
 _CLOCKS += ["12:00:00.000001", "17:45:00", "18:00:00", "18:20:00", "23:59:59.999999"]
 _PRICES = [None, "0", "-1", "0.01", "400", "600", "750", "800", "1000", "1000", "1600", "2000.5"]
 _NAMES = ["ada", "Ada", "bö, jr", " cy ", "ｚ", "😀"]
-_TYPES = [None, "", " ", "Normal", " NORMAL\n", "Form Star", " form star", 'Relics, "One"']
-_LINES = ["Team rating: at least 84", " TEAM RATING: AT LEAST 85 ", "Team rating: at least 7"]
+_TYPES = [None, "", " ", "Normal", " NORMAL\n", "Form Star", "\u00a0form star", 'Relics, "One"']
+_LINES = ["Team rating: at least 84", " TEAM RATING: AT LEAST 85\u00a0", "Team rating: at least 7"]
 _LINES += ["Team rating: at least 1000", "Chemistry: at least 20", "Squad size: 0", "Squad size: 5"]
 _LINES += ["Squad size: 5\nor more", "No loans", " ", None]
 
@@ -100,7 +100,7 @@ def _ticks(random: Random, cards: list[dict]) -> list[dict]:
 
 
 def _challenge(random: Random) -> dict:
-    expiries = [None, "-", "Expired", " 6 DAYS ", "0 hours", "1 month", "2 week", "15 minutes"]
+    expiries = [None, "-", "Expired", " 6 DAYS\u00a0", "0 hours", "1 month", "2 week", "15 minutes"]
     return {
         "sbc_name": random.choice(["Forge", "forge", "Barter"]),
         "rating": random.choice([None, "86", "x2"]),

@@ -1,9 +1,11 @@
 """Building input tables and comparing results."""
 
 import math
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from cardtape.definitions import definition
 from cardtape.market import STATS
+from cardtape.sources import files
 from cardtape.sources.schemas import SCHEMAS
 
 PRICE_HEADER = ",".join(["name", "rating", "price", *STATS, "dttm_price"])
@@ -82,8 +85,8 @@ def query(data_dir: str, text: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            parts = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{parts}'")
         return database.sql(text).to_arrow_table()
 
 
@@ -105,6 +108,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_commit(table: str) -> AbstractContextManager:
+    """Stop the job when it has written rows for this table but not yet committed them."""
+    create_marker = files.create_marker
+
+    def create_or_stop(spark, path: str) -> None:
+        if f"/{table}/_commits/" in path:
+            raise Stopped(table)
+        create_marker(spark, path)
+
+    return patch.object(files, "create_marker", create_or_stop)
+
+
 def _is_same(value, wanted) -> bool:
     if isinstance(value, float) and wanted is not None:
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-9)
