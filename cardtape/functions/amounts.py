@@ -30,6 +30,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, kept within the bounds; `low` if it is null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def mean_price(price: Column | str = "price") -> Column:
     """The mean from an exact decimal sum, so that row order cannot change it.
 

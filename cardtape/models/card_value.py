@@ -1,9 +1,12 @@
 """What a card should cost, from its rating, stats, position and version."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtape.functions.amounts import clamp
 from cardtape.functions.cards import card_version, is_holdout, or_unknown
 from cardtape.market import STATS
 from cardtape.models.training import fit_regression
@@ -30,8 +33,8 @@ def features(card_stats: DataFrame, card_types: DataFrame) -> DataFrame:
     """The model's input for each card of `card_stats`. Missing attributes are flagged."""
     numbers = []
     for name, top in _SCALES.items():
-        value = F.least(F.greatest(name, F.lit(0)), F.lit(top))
-        numbers += [value.alias(f"{name}_value"), F.isnull(name).cast("int").alias(f"{name}_missing")]
+        numbers.append(clamp(F.col(name), 0, top).alias(f"{name}_value"))
+        numbers.append(F.isnull(name).cast("int").alias(f"{name}_missing"))
     return card_stats.join(card_types.select("p_oid", "card_type"), "p_oid", "left").select(
         "p_oid",
         is_holdout().alias("is_holdout"),
@@ -49,7 +52,9 @@ def fit(cards: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, cards: DataFrame) -> DataFrame:
-    return model.transform(cards).select(*cards.columns, F.exp("prediction").alias("predicted_price"))
+    """Add `predicted_price`, which stays a possible price even for a card unlike any other."""
+    price = F.exp(clamp(F.col("prediction"), math.log(0.01), math.log(1e16)))
+    return model.transform(cards).select(*cards.columns, price.alias("predicted_price"))
 
 
 def quality(predicted: DataFrame) -> DataFrame:

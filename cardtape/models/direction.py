@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtape.functions.amounts import clamp
 from cardtape.functions.times import DAY, price_date
 from cardtape.models.training import fit_classifier
 from cardtape.operators.cards import offers
@@ -36,8 +37,7 @@ def examples(ticks: DataFrame) -> DataFrame:
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def gap_to(log_price: Column) -> Column:
-        gap = F.zeroifnull(F.col("log_low") - log_price)
-        return F.greatest(F.least(gap, F.lit(_MAX_GAP)), F.lit(-_MAX_GAP))
+        return clamp(F.zeroifnull(F.col("log_low") - log_price), -_MAX_GAP, _MAX_GAP)
 
     has_next_day = F.datediff(F.lead("price_date").over(by_day), "price_date") == 1
     rose = F.when(has_next_day, F.lead("low_price").over(by_day) > F.col("low_price"))

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardtape.functions.amounts import clamp
 from cardtape.functions.times import HOUR, instant
 from cardtape.models.training import fit_regression
 from cardtape.operators.index import IndexSpec, bucket_prices
@@ -24,6 +25,9 @@ _WAVES = [f"{shape}_{period}" for period in _PERIODS for shape in ("sin", "cos")
 
 _LEVEL_HOURS = 9
 
+# A log price farther than this from the usual one is a typing error or a shock, not rhythm.
+_MAX_SWING = 0.5
+
 
 def hourly_prices(ticks: DataFrame) -> DataFrame:
     """Each rating's positive `actual_price` per hour, with the hour's place in the rhythms."""
@@ -44,14 +48,15 @@ def fit(hours: DataFrame, first_forecast: datetime) -> PipelineModel:
     """Fit the rhythm on the hours that were known a day before the first forecast."""
     known = hours.where(F.col("hour_start") <= instant(first_forecast - HORIZON_HOURS * HOUR))
     log_price = F.log("actual_price")
-    usual = F.avg(log_price).over(Window.partitionBy("rating"))
-    return fit_regression(known.withColumn("label", log_price - usual), _WAVES)
+    swing = log_price - F.median(log_price).over(Window.partitionBy("rating"))
+    return fit_regression(known.withColumn("label", clamp(swing, -_MAX_SWING, _MAX_SWING)), _WAVES)
 
 
 def predict(model: PipelineModel, hours: DataFrame) -> DataFrame:
-    """Forecast every hour that has one a day or more before it, the latest being the naive guess."""
+    """Forecast each hour that has others a day or more before; the last is the naive guess."""
     in_time = Window.partitionBy("rating").orderBy("hour_no")
-    without_rhythm = F.log("actual_price") - F.col("prediction")
+    rhythm = clamp(F.col("prediction"), -_MAX_SWING, _MAX_SWING)
+    without_rhythm = F.log("actual_price") - rhythm
     level = F.percentile(without_rhythm, 0.5).over(in_time.rowsBetween(1 - _LEVEL_HOURS, 0))
     a_day_ahead = in_time.rangeBetween(Window.unboundedPreceding, -HORIZON_HOURS)
     return (
@@ -62,7 +67,7 @@ def predict(model: PipelineModel, hours: DataFrame) -> DataFrame:
             "hour_start",
             "actual_price",
             F.last("actual_price").over(a_day_ahead).alias("naive_price"),
-            F.exp(F.last("level").over(a_day_ahead) + F.col("prediction")).alias("forecast_price"),
+            F.exp(F.last("level").over(a_day_ahead) + rhythm).alias("forecast_price"),
         )
         .where(F.isnotnull("naive_price"))
     )

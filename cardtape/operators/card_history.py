@@ -27,11 +27,6 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def daily_lows(ticks: DataFrame) -> DataFrame:
-    """Each card's lowest offer per day, as `low_price`."""
-    return offers(ticks).groupBy("p_oid", price_date()).agg(F.min("price").alias("low_price"))
-
-
 def trailing_card_means(ticks: DataFrame, as_of: datetime) -> DataFrame:
     """The trailing averages of every card that was ever on offer."""
     bucket = floor_time("dttm_price", FIVE_MINUTES).alias("rounded_date")

@@ -57,7 +57,8 @@ def paged_listings(ticks: DataFrame, card_types: DataFrame, page_size: int = 30)
     """The listings `all` and `special`: each rating's cards in pages, cheapest first."""
     rating = F.col("rating")
     is_special = rating.between(*SPECIAL_RATINGS) & (card_version() == SPECIAL_VERSION)
-    listings = F.array(F.when(rating.between(*FODDER_RATINGS), "all"), F.when(is_special, "special"))
+    is_fodder = rating.between(*FODDER_RATINGS)
+    listings = F.array(F.when(is_fodder, "all"), F.when(is_special, "special"))
     listed = materialize(
         current_prices(ticks)
         .join(card_types.select("p_oid", "card_type"), "p_oid", "left")

@@ -75,8 +75,10 @@ def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _clip_across_tasks(offered: DataFrame) -> DataFrame:
     """Narrow each card's range of kept prices pass by pass; its offers are never regrouped."""
     offered = materialize(offered)
-    ranges = offered.select("p_oid").distinct().withColumns({"low": F.lit(0), "high": F.lit(np.inf)})
-    price = F.when(F.col("price").cast("double").between(F.col("low"), F.col("high")), F.col("price"))
+    unbounded = {"low": F.lit(0), "high": F.lit(np.inf)}
+    ranges = offered.select("p_oid").distinct().withColumns(unbounded)
+    is_kept = F.col("price").cast("double").between(F.col("low"), F.col("high"))
+    price = F.when(is_kept, F.col("price"))
     reach = DEVIATIONS * F.zeroifnull(F.stddev_samp(price)) + MARGIN
     cheapest, dearest = F.min(price).cast("double"), F.max(price).cast("double")
     low, high = mean_price(price) - reach, mean_price(price) + reach

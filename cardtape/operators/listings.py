@@ -45,7 +45,8 @@ _PAGE = ("capture_id", "url", "fetched_at")
 
 def field_lists(pages: DataFrame, names: Sequence[str] = tuple(FIELD_PATTERNS)) -> DataFrame:
     """One row per fetched page, with all values of each named field in document order."""
-    return pages.where(_was_fetched()).select(*_PAGE, *(_values(name).alias(name) for name in names))
+    lists = (_values(name).alias(name) for name in names)
+    return pages.where(_was_fetched()).select(*_PAGE, *lists)
 
 
 def check_pages(pages: DataFrame, layout: Layout, check_values: bool = False) -> DataFrame:
@@ -110,8 +111,8 @@ def alignment_report(pages: DataFrame) -> DataFrame:
         .when(F.col("shortest") == F.col("longest"), "accepted")
         .otherwise("misaligned")
     )
-    per_dataset = counts.select("capture_id", F.inline(F.array(*extremes)))
-    return per_dataset.select("capture_id", "dataset", status.alias("status"), "shortest", "longest")
+    rows = counts.select("capture_id", F.inline(F.array(*extremes)))
+    return rows.select("capture_id", "dataset", status.alias("status"), "shortest", "longest")
 
 
 def _was_fetched() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtape.functions.amounts import mean_price
-from cardtape.functions.times import HOUR, floor_time
+from cardtape.functions.times import HOUR, floor_time, price_date
 from cardtape.operators.cards import offers
 
 # A card that is not seen for longer than this has left the listings.
@@ -32,11 +32,8 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 
 def as_ticks(latest: DataFrame) -> DataFrame:
     """The rows of `latest_prices` as the ticks they stand for."""
-    observations = (
-        F.struct(F.col(f"{age}_priced_at").alias("dttm_price"), F.col(f"{age}_price").alias("price"))
-        for age in ("last", "previous")
-    )
-    return latest.select("p_oid", F.inline(F.array(*observations)))
+    both = F.stack(F.lit(2), "last_priced_at", "last_price", "previous_priced_at", "previous_price")
+    return latest.select("p_oid", both.alias("dttm_price", "price"))
 
 
 def sliding_prices(ticks: DataFrame) -> DataFrame:
@@ -51,6 +48,13 @@ def sliding_prices(ticks: DataFrame) -> DataFrame:
     return summed.select("rating", F.col("window.start").alias("window_start"), *summed.columns[2:])
 
 
+def daily_lows(ticks: DataFrame, known: DataFrame) -> DataFrame:
+    """Each card's lowest offer per day, among the ticks and the lows that are already known."""
+    arrived = offers(ticks).select("p_oid", price_date(), F.col("price").alias("low_price"))
+    days = arrived.unionByName(known).groupBy("p_oid", "price_date")
+    return days.agg(F.min("low_price").alias("low_price"))
+
+
 def price_drops(lows: DataFrame) -> DataFrame:
     """The daily lows that fell far enough below the card's low of the calendar day before."""
     by_day = Window.partitionBy("p_oid").orderBy("price_date")

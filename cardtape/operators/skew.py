@@ -128,12 +128,10 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     partitions = _shuffle_partitions(rows)
     group = F.xxhash64(*keys)
     sizes = rows.select(group.alias("group")).rollup("group").count()
-    largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("group")).take(partitions + 1)
-    if not largest:
-        return rows, None
-    total, *groups = largest
-    limit = max(hot_group_min_rows(rows), total["count"] // partitions)
-    hot = [size["group"] for size in groups if size["count"] > limit]
+    large = sizes.where(F.col("count") > hot_group_min_rows(rows))
+    # The rollup's grand total comes first.
+    largest = large.orderBy(F.desc("count"), F.asc_nulls_first("group")).take(partitions + 1)
+    hot = [key for key, size in largest[1:] if size * partitions > largest[0]["count"]]
     if not hot:
         return rows, None
     return rows.where(~group.isin(hot)), rows.where(group.isin(hot))

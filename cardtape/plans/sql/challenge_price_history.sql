@@ -1,7 +1,8 @@
 WITH amounts AS (
     SELECT
         sbc_name, rating, category, dttm_scraped,
-        replace(regexp_replace(price, '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g'), ',', '') AS amount
+        replace(regexp_replace(price, '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g'), ',', '')
+            AS amount
     FROM challenge_scrapes
 ),
 valued AS (

@@ -8,31 +8,31 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtape.session import is_local
+from cardtape.sources import files
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's part of the shared `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(spark))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid4().hex}"
+    """A new path in the shared folder that `spark.checkpoint.dir` names."""
+    return f"{_shared_folder(spark)}/cardtape-{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them from there.
 
     The copy survives the loss of executors and has no lineage. Its size is known, so Spark
-    broadcasts it only if it is small, and can otherwise split a skewed join against it.
+    broadcasts it only if it is small, and can otherwise split a skewed join against it. The
+    folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several writes of one block. Lost partitions are computed again."""
+    """Keep rows for the several actions of one block. Lost partitions are computed again."""
     try:
         yield rows.persist()
     finally:
@@ -40,9 +40,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="cardtape-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardtape-"))
+    return context.getCheckpointDir()

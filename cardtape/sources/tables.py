@@ -112,12 +112,12 @@ class Table:
         return f"{self.path}/{part}/commit={commit.name}"
 
     def _scan(self, part: str, schema: str, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, commit string")
+        columns = f"{schema}, commit string"
         if not commits:
             # The limit tells the optimizer that joins and unions with this table can go.
-            return reader.parquet().limit(0)
-        folders = [self._folder(part, commit) for commit in commits]
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders)
+            return self.spark.createDataFrame([], columns).limit(0)
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{part}")
+        return reader.parquet(*(self._folder(part, commit) for commit in commits))
 
 
 class KeyedTable(Table):

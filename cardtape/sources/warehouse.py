@@ -20,7 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = files.qualify(spark, out_dir) if out_dir else scratch_path(spark, "trial")
+        self.root = files.qualify(spark, out_dir or scratch_path(spark, "trial"))
         self.namespace = "reporting" if out_dir else "reporting_trial"
         self.landing_dir = f"{self.root}/landing"
 

@@ -81,17 +81,20 @@ def stream_distinct_ticks(
 ) -> DataFrame:
     """Pass each tick on once, however much later it is delivered again.
 
-    The stored ticks are the memory of what was seen. A batch is compared only with the days
-    that it touches.
+    The stored ticks are the memory of what was seen. A batch reads only the days that it
+    touches, and is compared only with the ticks of its own capture times.
     """
     seen = Warehouse(spark, out_dir).table("distinct_ticks", _DISTINCT_TICKS_SCHEMA, ["price_date"])
 
     def absorb(ticks: DataFrame, label: str) -> None:
-        fresh = ticks.distinct()
-        if seen.commits():
-            known = seen.read().where(F.col("price_date").isin(days_of(ticks, "dttm_price")))
-            fresh = join_by_key(fresh, known, ticks.columns, "left_anti")
-        seen.append(fresh.select("*", price_date()), label)
+        arrived = ticks.distinct().select("*", price_date())
+        if not seen.commits():
+            seen.append(arrived, label)
+            return
+        with cached(ticks.select("dttm_price").distinct()) as captures:
+            same_days = seen.read().where(F.col("price_date").isin(days_of(captures, "dttm_price")))
+            known = same_days.join(captures, "dttm_price", "left_semi")
+            seen.append(join_by_key(arrived, known, ticks.columns, "left_anti"), label)
 
     ticks = stream_table(spark, data_dir, "price_ticks")
     run_into(seen, ticks.select("p_oid", "rating", "dttm_price", "price"), absorb, every)

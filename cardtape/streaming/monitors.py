@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cardtape.functions.times import DAY, price_date
 from cardtape.operators import monitors
 from cardtape.operators.calendars import days_of
-from cardtape.operators.card_history import daily_lows
 from cardtape.operators.cards import offers
 from cardtape.operators.index import cheapest_ticks, eligible_ticks
 from cardtape.plans.stored_index import StoredIndex
@@ -99,18 +98,18 @@ def stream_price_drop_alerts(
     alerts = warehouse.keyed_table("price_drop_alerts", _ALERTS_SCHEMA, keys)
 
     def absorb(ticks: DataFrame, label: str) -> None:
-        with cached(daily_lows(ticks)) as arrived:
-            days, cards = days_of(arrived, "price_date"), arrived.select("p_oid").distinct()
-
-            def near(rows: DataFrame, *offsets: int) -> DataFrame:
-                dates = {day + offset * DAY for day in days for offset in offsets}
-                return rows.where(F.col("price_date").isin(dates)).join(cards, "p_oid", "left_semi")
-
-            together = arrived.unionByName(near(lows.read(), 0)).groupBy(*keys)
-            lows.upsert(together.agg(F.min("low_price").alias("low_price")), label)
-            # A new low decides the alert of its own day and of the next.
-            standing = near(monitors.price_drops(near(lows.read(), -1, 0, 1)), 0, 1)
-            alerts.upsert(standing, label, superseded=near(alerts.read(), 0, 1))
+        days, cards = days_of(ticks, "dttm_price"), ticks.select("p_oid").distinct()
+
+        def on_days(rows: DataFrame, *shifts: int) -> DataFrame:
+            dates = {day + shift * DAY for day in days for shift in shifts}
+            return rows.where(F.col("price_date").isin(dates))
+
+        # A new low decides the alert of its own day and of the next.
+        known = on_days(lows.read(), -1, 0, 1).join(cards, "p_oid", "left_semi")
+        raised = on_days(alerts.read(), 0, 1).join(cards, "p_oid", "left_semi")
+        with cached(monitors.daily_lows(ticks, known)) as merged:
+            lows.upsert(on_days(merged, 0), label)
+            alerts.upsert(on_days(monitors.price_drops(merged), 0, 1), label, superseded=raised)
 
     run_into(alerts, _offer_stream(spark, data_dir), absorb, every)
     return alerts.read()

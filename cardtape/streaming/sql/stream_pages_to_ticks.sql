@@ -10,7 +10,9 @@ WITH typed AS (
         SELECT capture_id
         FROM capture_price_rows
         WHERE regexp_matches(
-            concat_ws(' ', price, rating, pace, shooting, passing, dribbling, defending, physicality),
+            concat_ws(
+                ' ', price, rating, pace, shooting, passing, dribbling, defending, physicality
+            ),
             '(^| )\d{10}'
         )
     )

@@ -145,7 +145,11 @@ def _landing_files(random: Random, cards: list[dict]) -> list[dict]:
             support.PRICE_HEADER,
             lambda: card_fields("card_name", "rating", "price", *STATS, "time"),
         ),
-        ("card_types_", support.TYPE_HEADER, lambda: card_fields("card_name", "rating", *STATS, "type")),
+        (
+            "card_types_",
+            support.TYPE_HEADER,
+            lambda: card_fields("card_name", "rating", *STATS, "type"),
+        ),
         (
             "card_stats_",
             ",".join(["name", *attributes, "position", *STATS, "rating"]),

@@ -115,7 +115,7 @@ def test_sloppy_markup_is_read_as_far_as_it_goes(spark, tmp_path):
 
 
 def test_links_are_followed_into_their_newest_usable_page(spark, tmp_path):
-    def detail(capture_id: int, url: str, html: str | None, status=200, when="2024-09-27 00:00:12.9"):
+    def detail(capture_id, url, html, status=200, when="2024-09-27 00:00:12.9") -> dict:
         return page(capture_id, html, when, url=url, http_status=status)
 
     outer = segment("Outer", "Crate", [" one ", " ", AWKWARD_TEXT], nested=segment("Inner"))

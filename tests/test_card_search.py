@@ -40,10 +40,12 @@ def test_substitutes_are_the_nearest_cheaper_cards(spark, tmp_path, block_size):
     rows = [card(key, stats, position=position) for key, (stats, position) in cards.items()]
     rows += [card("unpriced", vectors[1]), card("nowhere", vectors[1], position=None)]
     add_rows(tmp_path, "card_stats", rows + [card("partial", [None, *vectors[1][1:]])])
-    ticks = [tick(DAY, price, key) for key, price in (prices | {"nowhere": 1, "partial": 1}).items()]
+    ticks = [tick(DAY, price, key) for key, price in prices.items()]
+    ticks += [tick(DAY, 1, "nowhere"), tick(DAY, 1, "partial")]
     data_dir = add_rows(tmp_path, "price_ticks", ticks + [tick(DAY, 0, "unpriced")])
 
-    priced = comparable_cards(read_ticks(spark, data_dir), read_table(spark, data_dir, "card_stats"))
+    card_stats = read_table(spark, data_dir, "card_stats")
+    priced = comparable_cards(read_ticks(spark, data_dir), card_stats)
     found = rows_of(nearest_cheaper(priced, block_size))
 
     def candidates(key: str) -> dict[str, float]:
@@ -85,7 +87,8 @@ def test_squads_are_the_cheapest_of_all(spark, tmp_path, seed):
     ratings = [84] * 12 + [0, 99, 99, *random.choices(range(80, 99), k=3)]
     cards = {f"c{n}": (r, Decimal(random.randrange(1, 900)) / 4) for n, r in enumerate(ratings)}
     ticks = [tick(DAY, price, key, rating) for key, (rating, price) in cards.items()]
-    ticks += [tick(DAY, 1, "too high", 100), tick(DAY, 0, "unsold", 99), tick("2024-09-01", 0.01, "c0")]
+    ticks += [tick(DAY, 1, "too high", 100), tick(DAY, 0, "unsold", 99)]
+    ticks.append(tick("2024-09-01", 0.01, "c0"))
     squads = rows_of(cheapest_squads(spark, add_rows(tmp_path, "price_ticks", ticks)))
 
     sums = [tuple(map(sum, zip(*squad))) for squad in combinations(cards.values(), 11)]

@@ -16,7 +16,8 @@ def test_options_follow_the_parameters_of_the_job():
     parse = cli.build_parser().parse_args
     options = parse(["archive_old_ticks", "data", "--keep", "7d", "--as-of", "2024-11-01 06:00"])
     assert (options.keep, options.as_of) == (timedelta(days=7), at("2024-11-01 06:00"))
-    assert parse(["matched_card_index", "data", "--base-day", "2024-10-01"]).base_day == date(2024, 10, 1)
+    options = parse(["matched_card_index", "data", "--base-day", "2024-10-01"])
+    assert options.base_day == date(2024, 10, 1)
     with pytest.raises(SystemExit):
         parse(["archive_old_ticks", "data", "--keep", "soon"])
 

@@ -31,7 +31,7 @@ def test_amounts_are_read_exactly(apply):
 
 
 def test_other_text_is_no_amount(apply):
-    texts = ["N/A", "", "1,200", " 5", "5\n", "5.", ".5", "-5", "1234567890", "5KK", "1e3", "٥", None]
+    texts = [None, "", "N/A", "1,200", " 5", "5\n", "5.", ".5", "-5", "1" * 10, "5KK", "1e3", "٥"]
     assert apply(amounts.parse_amount, texts) == [None] * len(texts)
 
 

@@ -36,7 +36,9 @@ REGULAR_INDEX = [
 
 @pytest.fixture(scope="module")
 def market(tmp_path_factory):
-    rows = [tick(time, price, rating=rating) for rating, time, prices in SNAPSHOTS for price in prices]
+    rows = [
+        tick(time, price, rating=rating) for rating, time, prices in SNAPSHOTS for price in prices
+    ]
     return add_rows(tmp_path_factory.mktemp("market"), "price_ticks", rows)
 
 

@@ -13,7 +13,9 @@ from cardtape.sources.inputs import read_table
 from cardtape.sources.layouts import PRICES, SEGMENTS
 from tests.support import PRICE_HEADER, SEGMENT_HEADER, add_rows, at, landed, rows_of
 
-GOOD = "ada,84,1.2K,80,71,82,83,64,75,2024-09-27 00:00:12"
+CARD = "ada,84,1.2K,80,71,82,83,64,75"
+TIME = "2024-09-27 00:00:12"
+GOOD = f"{CARD},{TIME}"
 
 
 @pytest.fixture
@@ -64,7 +66,8 @@ def test_each_file_gets_the_first_verdict_that_applies(check):
 def test_rejected_records_name_their_first_fault(check):
     records = [GOOD, "a,b", f'"a"{GOOD}', GOOD.replace("1.2K,80", '"1,200",x'), '""' + GOOD[3:]]
     files = [landed("card_prices_1.csv", PRICE_HEADER, "", *records)]
-    files += [landed("card_prices_2.csv", "a,b", GOOD), landed("card_prices_3.csv", PRICE_HEADER, GOOD)]
+    files.append(landed("card_prices_2.csv", "a,b", GOOD))
+    files.append(landed("card_prices_3.csv", PRICE_HEADER, GOOD))
     rejected = rows_of(landing.rejected_records(check(files), PRICES))
     assert [row[1:5] for row in rejected] == [
         (1, "same_file", None, None),
@@ -90,7 +93,7 @@ def test_only_real_times_load(check):
     clocks = {"23:59:59.999999": True, "01:02:03.4": True, "24:00:00": False, "00:60:00": False}
     clocks |= {"00:00:60": False, "00:00:00.": False, "00:00:00.1234567": False, "00:00": False}
     times |= {f"2024-09-27 {clock}": real for clock, real in clocks.items()}
-    files = [landed(f"card_prices_{time}.csv", PRICE_HEADER, GOOD[:-19] + time) for time in times]
+    files = [landed(f"card_prices_{time}.csv", PRICE_HEADER, f"{CARD},{time}") for time in times]
     loaded = landing.sound_records(check(files), PRICES).select("dttm_price")
     assert rows_of(loaded) == sorted((at(time),) for time, real in times.items() if real)
 
@@ -106,7 +109,7 @@ def test_requirements_must_be_a_json_array_of_strings(check):
     bad = ["", "[", "[1]", "[null]", '["a",]', "['a']", '"a"', '[["a"]]', '["a"] x', '["a" "b"]']
     bad += [r'["\x"]', r'["\u12"]', '["a\nb"]', r'["a\"]', "{}"]
     files = [
-        landed(f"sbc_detail_{place:02d}.csv", SEGMENT_HEADER, as_csv(["a", GOOD[-19:], "", "", text]))
+        landed(f"sbc_detail_{place:02d}.csv", SEGMENT_HEADER, as_csv(["a", TIME, "", "", text]))
         for place, text in enumerate(good + bad)
     ]
     loaded = landing.sound_records(check(files), SEGMENTS).select("file_name", "requirements")
@@ -115,14 +118,14 @@ def test_requirements_must_be_a_json_array_of_strings(check):
 
 def test_any_text_survives_the_trip_through_a_file(check):
     random = Random(3)
-    alphabet = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "a", "é", "\ufeff", "\uffff", "\0", "#"]
+    alphabet = [*'"",\n\r\\ aé﻿￿\0#', "\r\n"]
 
     def text() -> str:
         return "".join(random.choices(alphabet, k=random.randrange(1, 7)))
 
     rows = [(text(), text(), text(), [text(), text()]) for _ in range(500)]
     rows.append(('a,"\n' * 100_000, "b" * 400_000, "c", ["d\n"] * 50_000))
-    records = [(link, GOOD[-19:], name, reward, json.dumps(lines)) for link, name, reward, lines in rows]
+    records = [(link, TIME, name, reward, json.dumps(lines)) for link, name, reward, lines in rows]
     checked = check([landed("sbc_detail_1.csv", SEGMENT_HEADER, as_csv(*records))])
     columns = ("record_no", "sbc_link", "segment_name", "reward", "requirements")
     loaded = rows_of(landing.sound_records(checked, SEGMENTS).select(*columns))

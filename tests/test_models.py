@@ -31,12 +31,10 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-def with_tripled_prices(market: str, folder, is_changed, *other_tables: str) -> str:
+def with_tripled_prices(market: str, folder, is_changed) -> str:
     ticks = table_rows(market, "price_ticks")
     for row in filter(is_changed, ticks):
         row["price"] = row["price"] and row["price"] * 3
-    for name in other_tables:
-        add_rows(folder, name, table_rows(market, name))
     return add_rows(folder, "price_ticks", ticks)
 
 
@@ -62,7 +60,8 @@ def test_forecasts_beat_yesterday_and_use_only_the_past(spark, sample_market, tm
             ON earlier.rating = later.rating AND earlier.start <= later.start - INTERVAL 24 HOUR
         WHERE later.start >= DATE '2024-10-29'
     """
-    assert_same_rows(list(hours.iloc[:, :4].itertuples(False)), rows_of(query(sample_market, expected)))
+    known = list(hours.drop(columns="forecast_price").itertuples(index=False))
+    assert_same_rows(known, rows_of(query(sample_market, expected)))
 
     shock = at("2024-10-28 03:00")
     shocked = with_tripled_prices(sample_market, tmp_path, lambda row: row["dttm_price"] >= shock)
@@ -74,7 +73,7 @@ def test_forecasts_beat_yesterday_and_use_only_the_past(spark, sample_market, tm
 
 def test_card_values_beat_the_rating_mean_without_held_out_prices(spark, sample_market, tmp_path):
     cards = frame(modelling.card_price_model(spark, sample_market, str(tmp_path)))
-    stats = pd.DataFrame(table_rows(sample_market, "card_stats")).set_index("p_oid").loc[cards.p_oid]
+    stats = cards[["p_oid"]].merge(pd.DataFrame(table_rows(sample_market, "card_stats")), "outer")
     assert list(cards.is_holdout) == list(stats[list(STATS)].sum(axis=1) % 5 == 0)
     priced = cards.assign(rating=stats.rating.fillna(-1).values, log=np.log(cards.actual_price))
     priced = priced.dropna()
@@ -93,7 +92,9 @@ def test_card_values_beat_the_rating_mean_without_held_out_prices(spark, sample_
     assert np.allclose(rescored.predicted_price, cards.predicted_price)
 
     hidden = set(held_out.p_oid)
-    changed = with_tripled_prices(sample_market, tmp_path, lambda row: row["p_oid"] in hidden, *tables)
+    changed = with_tripled_prices(sample_market, tmp_path, lambda row: row["p_oid"] in hidden)
+    for name in tables:
+        add_rows(tmp_path, name, table_rows(sample_market, name))
     again = frame(modelling.card_price_model(spark, changed))
     assert np.allclose(again.predicted_price, cards.predicted_price)
 
@@ -186,7 +187,8 @@ def test_archetypes_are_close_to_the_best_split(spark, sample_market, tmp_path):
 
 @pytest.mark.parametrize("vectors", [0, 2, 7])
 def test_archetypes_of_few_distinct_cards(spark, tmp_path, vectors):
-    cards = [card(f"c{n}-{copy}", [n] * 6) for n in range(vectors) for copy in range(1 if n else 900)]
+    copies = {stat: 1 if stat else 900 for stat in range(vectors)}
+    cards = [card(f"c{stat}-{n}", [stat] * 6) for stat in copies for n in range(copies[stat])]
     data_dir = add_rows(tmp_path, "card_stats", cards + [card("unknown", [None] * 6)])
     result = frame(modelling.card_archetypes(spark, data_dir))
     assert len(result) == len(cards) + 1

@@ -67,7 +67,8 @@ def test_running_functions_match_a_scan_by_hand(rows):
             earlier = copies[:place]
             extremes = (min(earlier), max(earlier), values[place - 1]) if earlier else [None] * 3
             following = next((later for later in values[place + 1 :] if later % 7 == 0), None)
-            expected.append((key, value, copies[place], sum(earlier), *extremes, sum(copies), following))
+            running = (sum(earlier), *extremes, sum(copies), following)
+            expected.append((key, value, copies[place], *running))
     assert rows_of(groups.rows()) == [row for row in expected if row[1] % 7 == 0]
 
 

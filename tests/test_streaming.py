@@ -37,7 +37,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_with_a_stop_in_between(spark, awkward_market, tmp_path, name):
-    arriving, committed_last = STREAMS[name]
+    arriving, last_table = STREAMS[name]
     for table in ("card_types", "challenges"):
         add_rows(tmp_path, table, table_rows(awkward_market, table))
     rows = table_rows(awkward_market, arriving)
@@ -47,7 +47,7 @@ def test_shuffled_arrivals_with_a_stop_in_between(spark, awkward_market, tmp_pat
         return JOBS[name](spark, add_rows(tmp_path, arriving, rows[part::3]), str(tmp_path / "out"))
 
     deliver(0)
-    with stop_before_commit(committed_last), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_before_commit(last_table), pytest.raises(StreamingQueryException, match="Stopped"):
         deliver(1)
     assert_matches_definition(deliver(2), name, awkward_market)
 
