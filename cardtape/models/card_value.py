@@ -17,8 +17,8 @@ _SCALES = {"rating": 99, **dict.fromkeys(STATS, 99), "weak_foot": 5, "skills": 5
 
 _NUMBERS = [f"{name}_{part}" for name in _SCALES for part in ("value", "missing")]
 
-# The rating is a category too, since prices climb faster from one rating to the next.
-_CATEGORIES = ("version", "position", "tier")
+# The rating is a category too, since prices do not climb evenly from one rating to the next.
+_CATEGORIES = ("version", "position", "tier", "untyped_tier")
 
 
 def examples(ticks: DataFrame, card_stats: DataFrame, card_types: DataFrame) -> DataFrame:
@@ -35,13 +35,18 @@ def features(card_stats: DataFrame, card_types: DataFrame) -> DataFrame:
     for name, top in _SCALES.items():
         numbers.append(clamp(F.col(name), 0, top).alias(f"{name}_value"))
         numbers.append(F.isnull(name).cast("int").alias(f"{name}_missing"))
-    return card_stats.join(card_types.select("p_oid", "card_type"), "p_oid", "left").select(
+    types = card_types.select("p_oid", card_version().alias("version"), "rating")
+    cards = card_stats.join(types.withColumnRenamed("rating", "typed_rating"), "p_oid", "left")
+    tier = or_unknown(F.col("rating").cast("string"))
+    return cards.withColumn("rating", F.coalesce("rating", "typed_rating")).select(
         "p_oid",
         is_holdout().alias("is_holdout"),
         *numbers,
-        or_unknown(card_version()).alias("version"),
+        or_unknown("version").alias("version"),
         or_unknown("card_position").alias("position"),
-        or_unknown(F.col("rating").cast("string")).alias("tier"),
+        tier.alias("tier"),
+        # Without a type, the rating also hints at how likely the card is to be special.
+        F.when(F.isnull("version"), tier).alias("untyped_tier"),
     )
 
 
