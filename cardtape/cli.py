@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from cardtape.jobs import JOBS
@@ -26,6 +26,19 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: duration,
+    Mapping[str, object]: json.loads,
+}
+
+_HELP = {
+    "out_dir": "where to store the output (default: a trial run in scratch space)",
+    "landing_dir": "a folder of landed files (default: the landing_files table)",
+    "manifest": "a challenge list in CSV or Parquet (default: the challenge_links table)",
+    "as_of": "the reporting time in UTC (default: now)",
+    "every": "keep running and look for input at this interval, such as '1 minute'",
+    "max_age": "leave extracts younger than this alone, such as 1h (default: none)",
+    "keep": "how much history stays live (default: 30d)",
+    "query": "the SQL to run, with :name for each parameter",
+    "parameters": "the parameters' values, as a JSON object",
 }
 
 
@@ -57,11 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    if parameter.name == "as_of":
-        now = datetime.now(timezone.utc)
-        command.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: now")
-    elif parameter.name == "parameters":
-        command.add_argument(flag, type=json.loads, default=argparse.SUPPRESS, help="a JSON object")
-    elif parameter.annotation in _PARSERS:
-        command.add_argument(flag, type=_PARSERS[parameter.annotation], default=argparse.SUPPRESS)
+    if parameter.annotation in _PARSERS:
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_PARSERS[parameter.annotation],
+            default=datetime.now(timezone.utc) if parameter.name == "as_of" else parameter.default,
+            help=_HELP.get(parameter.name, "default: %(default)s"),
+        )

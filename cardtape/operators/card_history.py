@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardtape.functions.amounts import PRICE_TYPE, mean_price, newest_price, oldest_price
 from cardtape.functions.times import FIVE_MINUTES, floor_time, price_date
-from cardtape.operators import skew
+from cardtape.operators import ordered
 from cardtape.operators.cards import offers
-from cardtape.operators.skew import OrderedGroups
+from cardtape.operators.ordered import OrderedGroups
+from cardtape.operators.skew import look_up
 from cardtape.operators.trailing import trailing_means
 from cardtape.sources.scratch import materialize
 
@@ -39,9 +40,9 @@ def price_periods(ticks: DataFrame) -> DataFrame:
     one = F.lit(1)
     starts = (
         _observations(ticks)
-        .scan(previous=skew.previous("price"), place=skew.sum_before(one), end=skew.group_sum(one))
+        .scan(previous=ordered.previous("price"), place=ordered.sum_before(one), end=ordered.group_sum(one))
         .where(~F.col("price").eqNullSafe(F.col("previous")))
-        .scan(following=skew.following(F.struct("dttm_price", "place")))
+        .scan(following=ordered.following(F.struct("dttm_price", "place")))
     )
     return starts.rows().select(
         "p_oid",
@@ -57,7 +58,7 @@ def best_trades(ticks: DataFrame) -> DataFrame:
 
     The best purchase for a sale is the cheapest observation before it.
     """
-    cheapest_so_far = skew.min_before(F.struct("price", "dttm_price"))
+    cheapest_so_far = ordered.min_before(F.struct("price", "dttm_price"))
     sales = _observations(ticks).scan(purchase=cheapest_so_far).rows()
     gain = (F.col("price") - F.col("purchase.price")).cast(PRICE_TYPE)
     trade = F.struct(
@@ -76,7 +77,7 @@ def median_prices(ticks: DataFrame) -> DataFrame:
     cheaper = F.col("cheaper")
     middle = (
         OrderedGroups.of(offers(ticks), ["p_oid"], ["price"], ticks=F.count("*"))
-        .scan(cheaper=skew.sum_before("ticks"), total=skew.group_sum("ticks"))
+        .scan(cheaper=ordered.sum_before("ticks"), total=ordered.group_sum("ticks"))
         .where(F.col("total").between(cheaper * 2, (cheaper + F.col("ticks")) * 2))
     )
     return middle.rows().groupBy("p_oid").agg(F.avg("price").alias("median_price"))
@@ -87,8 +88,7 @@ def outliers(ticks: DataFrame, factor: int = 2) -> DataFrame:
     price, median = F.col("price"), F.col("median_price")
     side = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        offers(ticks)
-        .join(materialize(median_prices(ticks)), "p_oid")
+        look_up(offers(ticks), materialize(median_prices(ticks)), ["p_oid"])
         .select("p_oid", "dttm_price", "price", median.cast("double"), side.alias("side"))
         .where(F.isnotnull("side"))
     )

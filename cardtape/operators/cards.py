@@ -13,7 +13,8 @@ from cardtape.functions.amounts import fraction_sort_key, mean_price, newest_pri
 from cardtape.functions.cards import card_version, has_all_stats, or_unknown, stat_total
 from cardtape.functions.times import DAY, instant
 from cardtape.market import FODDER_RATINGS, SPECIAL_RATINGS, SPECIAL_VERSION
-from cardtape.operators.skew import OrderedGroups, max_before, numbered
+from cardtape.operators.ordered import OrderedGroups, max_before, numbered
+from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 
@@ -124,8 +125,8 @@ def unbeaten_cards(ticks: DataFrame, card_stats: DataFrame) -> DataFrame:
         .scan(best_cheaper=max_before("stat_total"))
         .where(F.isnull("best_cheaper") | (F.col("stat_total") > F.col("best_cheaper")))
     )
-    unbeaten = cards.join(frontier.rows(), ["card_position", "price", "stat_total"], "left_semi")
-    return unbeaten.select(*cards.columns)
+    points = materialize(frontier.rows().drop("best_cheaper"))
+    return look_up(cards, points, points.columns).select(*cards.columns)
 
 
 def price_cube(ticks: DataFrame, card_types: DataFrame, card_stats: DataFrame) -> DataFrame:

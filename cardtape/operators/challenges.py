@@ -13,6 +13,7 @@ from cardtape.market import SQUAD_SIZE, SUMMARY_SEGMENT
 from cardtape.operators.costly import compute_once
 from cardtape.operators.fodder import carry_forward, daily_rating_prices
 from cardtape.operators.index import bucket_prices
+from cardtape.operators.skew import look_up
 from cardtape.sources.schemas import CHALLENGE_KEY
 from cardtape.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def daily_demand(segments: DataFrame, ticks: DataFrame) -> DataFrame:
 def _newest_scrapes(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of each key's newest scrape, without bringing its history together."""
     newest = segments.groupBy(*keys).agg(F.max("scrape_timestamp").alias("scrape_timestamp"))
-    return segments.join(newest, newest.columns, "left_semi").distinct()
+    return look_up(segments, materialize(newest), newest.columns).distinct()
 
 
 def _with_rules(segments: DataFrame) -> DataFrame:

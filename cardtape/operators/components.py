@@ -8,6 +8,7 @@ edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 
@@ -27,13 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least one."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
-    return moved.distinct()
+    joined = look_up(edges, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = look_up(edges, _least_neighbours(edges), ["high"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from cardtape.functions.cards import has_all_stats, stat_vector
 from cardtape.operators.components import connected_components
+from cardtape.operators.skew import look_up
 from cardtape.operators.stat_blocks import BLOCK_SIZE, GAPS_TO_BOX, StatBlocks, as_matrix
 from cardtape.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def find_families(card_stats: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     family_id = F.coalesce("family_id", "p_oid").alias("family_id")
     members = materialize(cards.join(families, _POINT, "left").select("p_oid", family_id))
     sizes = materialize(members.groupBy("family_id").agg(F.count("*").alias("family_size")))
-    return members.join(sizes, "family_id").select("p_oid", "family_id", "family_size")
+    return look_up(members, sizes, ["family_id"]).select("p_oid", "family_id", "family_size")
 
 
 def _families_within_blocks(blocks: StatBlocks) -> DataFrame:

@@ -23,6 +23,7 @@ from cardtape.functions.times import (
 from cardtape.market import FODDER_RATINGS
 from cardtape.operators.cards import offers
 from cardtape.operators.index import IndexSpec, bucket_prices, cheapest_ticks
+from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 # A bucket price older than this is no longer compared with.
@@ -151,19 +152,19 @@ def constituents(ticks: DataFrame) -> DataFrame:
         )
     )
     # A day's cards are unbounded, so their total is joined back rather than taken by a window.
-    totals = cards.groupBy("price_date", "rating").agg(F.sum("kept_ticks").alias("total"))
+    day = ["price_date", "rating"]
+    totals = materialize(cards.groupBy(*day).agg(F.sum("kept_ticks").alias("total")))
     weight = (F.col("kept_ticks") / F.col("total")).alias("weight")
-    return cards.join(totals, ["price_date", "rating"]).select(*cards.columns, weight)
+    return look_up(cards, totals, day).select(*cards.columns, weight)
 
 
 def bargains(ticks: DataFrame, max_age: timedelta = MAX_PRICE_AGE) -> DataFrame:
     """Distinct offers below three quarters of their rating's last completed bucket price."""
     known = materialize(carry_forward(bucket_prices(ticks), F.col("rounded_date") + max_age))
     time = F.col("dttm_price")
+    slotted = offers(ticks).withColumn("slot", floor_time(time - FIVE_MINUTES, QUARTER_HOUR))
     return (
-        offers(ticks)
-        .withColumn("slot", floor_time(time - FIVE_MINUTES, QUARTER_HOUR))
-        .join(known, ["rating", "slot"])
+        look_up(slotted, known, ["rating", "slot"])
         .where(F.col("rounded_date") >= time - max_age)
         .where(F.col("price") * F.col("ticks") * 4 < F.col("price_sum") * 3)
         .select(

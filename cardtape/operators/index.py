@@ -17,7 +17,8 @@ from cardtape.functions.amounts import mean_price, ratio
 from cardtape.functions.cards import card_version, or_unknown
 from cardtape.functions.times import FIVE_MINUTES, Phase, capture_phase, floor_time
 from cardtape.market import BASE_DAY
-from cardtape.operators.skew import numbered
+from cardtape.operators.ordered import numbered
+from cardtape.operators.skew import look_up
 
 INDEX_COLUMNS = ("rounded_date", "rating", "index", "avg_price")
 
@@ -134,15 +135,16 @@ def price_indexes(ticks: DataFrame, variants: Mapping[str, IndexSpec]) -> DataFr
 def index_by_version(ticks: DataFrame, card_types: DataFrame) -> DataFrame:
     """One index per card version and rating, over the captures of every minute."""
     versions = card_types.select("p_oid", card_version().alias("card_type"))
-    typed = ticks.join(versions, "p_oid", "left").withColumn("card_type", or_unknown("card_type"))
-    return price_index(typed, IndexSpec(phase=None, series=("card_type", "rating")))
+    typed = look_up(ticks, versions, ["p_oid"], "left")
+    spec = IndexSpec(phase=None, series=("card_type", "rating"))
+    return price_index(typed.withColumn("card_type", or_unknown("card_type")), spec)
 
 
 def cheapest_with_types(ticks: DataFrame, card_types: DataFrame) -> DataFrame:
     """The regular index's ticks with their card's type, where it has a row of one."""
     kept = cheapest_ticks(ticks, ties=["p_oid"])
     types = card_types.select("p_oid", "card_type", F.lit(True).alias("has_type"))
-    return kept.join(types, "p_oid", "left").select(
+    return look_up(kept, types, ["p_oid"], "left").select(
         "rating",
         "dttm_price",
         "price_rank",

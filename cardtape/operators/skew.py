@@ -1,206 +1,60 @@
-"""Ordered work within groups, any one of which may hold a large part of the table.
+"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
-A window function sends each group through one task. Here the few groups that are too large for
-that are found first and cut into slices by a range shuffle. Every slice is scanned on its own
-and then corrected by summaries of the other slices. All other groups take the plain window.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.sources.scratch import materialize
+from cardtape.session import fits_broadcast
 
 # No group up to this many rows is split, however large its share of the table.
 HOT_ROWS_SETTING = "spark.cardtape.hotGroupMinRows"
-_DEFAULT_HOT_ROWS = "100000"
-
-_SLICES_PER_PARTITION = 2
-_SLICE = "_slice"
-
-Value = Column | str
+_DEFAULT_HOT_ROWS = "50000"
 
 
-@dataclass(frozen=True)
-class Running:
-    """A window function that can be computed slice by slice.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a stored table that has one row per key.
 
-    `summarize` reduces a slice to one value, given the rows' order. `over` is applied to the
-    rows of a slice and again to the summaries of a group, and `merge` joins those two results.
+    A table that is small enough is broadcast. Beyond that size both sides are shuffled, except
+    for the rows of hot keys: those stay where they are and are sent their few table rows.
     """
-
-    value: Value
-    over: Callable[[Value, WindowSpec], Column]
-    summarize: Callable[[Value, Column], Column]
-    merge: Callable[[Column, Column], Column]
-
-
-def sum_before(value: Value) -> Running:
-    """The sum over the group's earlier rows, zero if there are none."""
-    return _before(value, F.sum, lambda own, others: F.zeroifnull(own) + F.zeroifnull(others))
-
-
-def min_before(value: Value) -> Running:
-    return _before(value, F.min, F.least)
-
-
-def max_before(value: Value) -> Running:
-    return _before(value, F.max, F.greatest)
-
-
-def previous(value: Value) -> Running:
-    """A value that is never null, from the row before."""
-    return Running(value, lambda column, rows: F.lag(column).over(rows), F.max_by, F.coalesce)
-
-
-def following(value: Value) -> Running:
-    """A value that is never null, from the row after."""
-    return Running(value, lambda column, rows: F.lead(column).over(rows), F.min_by, F.coalesce)
-
-
-def group_sum(value: Value) -> Running:
-    frame = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return _framed(value, F.sum, frame, lambda own, overall: F.coalesce(overall, own))
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Groups of rows in a fixed order, ready for `Running` window functions."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    whole: DataFrame
-    sliced: DataFrame | None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ties: Column
-    ) -> "OrderedGroups":
-        """Order each group, folding rows in the same place into one by the aggregates `ties`."""
-
-        def fold(part: DataFrame) -> DataFrame:
-            return part.groupBy(*keys, *order).agg(*(tie.alias(name) for name, tie in ties.items()))
-
-        small, hot = split_hot_groups(rows, keys)
-        sliced = None if hot is None else _slice(fold(hot), keys, order)
-        # One shuffle by the keys serves both the fold and the windows after it.
-        return cls(keys, order, fold(small.repartition(*keys)), sliced)
-
-    def scan(self, **columns: Running) -> "OrderedGroups":
-        """Add a column for each window function."""
-        whole = _scan_groups(self.whole, self.keys, self.order, columns)
-        if self.sliced is None:
-            return replace(self, whole=whole)
-        sliced = _scan_slices(self.sliced, self.keys, self.order, columns)
-        return replace(self, whole=whole, sliced=sliced)
-
-    def where(self, condition: Column) -> "OrderedGroups":
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, whole=self.whole.where(condition), sliced=sliced)
-
-    def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
-
-
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ascending order, as `row_number` does."""
-    small, hot = split_hot_groups(rows, keys)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    result = small.withColumn(name, number.cast("bigint"))
-    if hot is None:
-        return result
-    # No range can part equal rows, so they travel as a count and are restored afterwards.
-    distinct = _slice(hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), keys, order)
-    placed = _scan_slices(distinct, keys, order, {"_ahead": sum_before("_copies")})
-    return result.unionByName(_restore_copies(placed, name).select(*result.columns))
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    is_hot = _hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(table, keys, how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups if there are any.
-
-    A group is hot if it alone overfills a shuffle partition. There are therefore fewer hot
-    groups than partitions, which bounds the list that is collected here.
-    """
-    partitions = _shuffle_partitions(rows)
-    group = F.xxhash64(*keys)
-    sizes = rows.select(group.alias("group")).rollup("group").count()
-    large = sizes.where(F.col("count") > hot_group_min_rows(rows))
-    # The rollup's grand total comes first.
-    largest = large.orderBy(F.desc("count"), F.asc_nulls_first("group")).take(partitions + 1)
-    hot = [key for key, size in largest[1:] if size * partitions > largest[0]["count"]]
-    if not hot:
-        return rows, None
-    return rows.where(~group.isin(hot)), rows.where(group.isin(hot))
+    """The rows of ordinary groups, and those of hot groups if there are any."""
+    is_hot = _hot_key_test(rows, keys)
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
 
 
 def hot_group_min_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, _DEFAULT_HOT_ROWS))
 
 
-def _before(value: Value, aggregate: Callable, merge: Callable) -> Running:
-    return _framed(value, aggregate, (Window.unboundedPreceding, -1), merge)
-
-
-def _framed(value: Value, aggregate: Callable, frame: tuple[int, int], merge: Callable) -> Running:
-    def over(column: Value, rows: WindowSpec) -> Column:
-        return aggregate(column).over(rows.rowsBetween(*frame))
-
-    return Running(value, over, lambda column, _: aggregate(column), merge)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * _shuffle_partitions(rows)
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut groups into ordered slices. Their bounds are sampled, so the result is pinned down."""
-    ranged = rows.repartitionByRange(_slice_count(rows), *keys, *order)
-    slice_id = F.struct(F.spark_partition_id().alias("_part"), *keys)
-    return materialize(ranged.withColumn(_SLICE, slice_id))
-
-
-def _scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns(
-        {
-            name: running.merge(running.over(running.value, group), F.lit(None))
-            for name, running in columns.items()
-        }
-    )
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that picks the keys which alone overfill a shuffle partition, if any do.
 
-
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    summaries, carries, merged = [], [], {}
-    for name, running in columns.items():
-        summaries.append(running.summarize(running.value, F.struct(*order)).alias(name))
-        carries.append(running.over(name, slices).alias(name))
-        merged[name] = running.merge(F.col(name), F.col("_carried")[name])
-    summarized = rows.groupBy(*keys, _SLICE).agg(*summaries)
-    # One row per slice: at most the range partitions plus the hot groups, whatever the data size.
-    carried = F.broadcast(summarized.select(_SLICE, F.struct(*carries).alias("_carried")))
-    # One group's rows compress so well that adaptive execution would put the slices together.
-    apart = rows.repartition(_slice_count(rows), _SLICE)
-    scanned = _scan_groups(apart, [_SLICE], order, columns)
-    return scanned.join(carried, _SLICE).withColumns(merged).drop("_carried")
-
-
-def _restore_copies(placed: DataFrame, name: str) -> DataFrame:
-    """Give each counted row back as numbered copies, a long run of them over many tasks."""
-    step = F.lit(hot_group_min_rows(placed))
-    first, last = F.col("_ahead") + 1, F.col("_ahead") + F.col("_copies")
-    runs = placed.withColumn("_from", F.explode(F.sequence(first, last, step)))
-    numbers = F.sequence("_from", F.least(F.col("_from") + step - 1, last))
-    return runs.repartition(_shuffle_partitions(runs), "_from").withColumn(name, F.explode(numbers))
+    There are fewer such keys than partitions, which bounds the list that is collected here.
+    Keys are counted by their hash; a collision only lets an ordinary key pass as hot.
+    """
+    partitions = shuffle_partitions(rows)
+    key = F.xxhash64(*keys)
+    sizes = rows.select(key.alias("key")).rollup("key").count()
+    large = sizes.where(F.col("count") > hot_group_min_rows(rows))
+    # The rollup's grand total comes first.
+    largest = large.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(partitions + 1)
+    hot = [value for value, size in largest[1:] if size * partitions > largest[0]["count"]]
+    return key.isin(hot) if hot else None

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtape.market import STATS
-from cardtape.operators.skew import numbered
+from cardtape.operators.ordered import numbered
 from cardtape.sources.scratch import materialize
 
 BLOCK_SIZE = 512

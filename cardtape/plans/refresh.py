@@ -31,7 +31,8 @@ def refresh_market_reports(
     landed = read_landing(spark, data_dir, landing_dir)
 
     prices = loaders.price_loader(warehouse)
-    if not warehouse.is_at(data_dir):
+    is_own_history = warehouse.is_at(data_dir) and prices.table.commits()
+    if not is_own_history:
         prices.table.append(read_ticks(spark, data_dir).select("*", price_date()), "initial-copy")
     history = prices.drain(landed)
     loaders.challenge_loader(warehouse, data_dir, as_of).drain(landed)

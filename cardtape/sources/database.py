@@ -44,6 +44,10 @@ class Database:
         use_utc(self.spark)
         writer = _cast_all(rows, "timestamp", "timestamp_ntz").write.format("jdbc")
         writer.options(**self.options).save(mode="overwrite", dbtable=name, truncate=True)
+        # A task that is lost just after its commit is run again and inserts its rows twice.
+        (stored,) = self.query(f"SELECT count(*) AS total FROM {name}").first()
+        if stored != rows.count():
+            raise RuntimeError(f"{name} holds {stored} rows, not those written; publish it again")
 
     def query(self, text: str) -> DataFrame:
         """Run a query in the database's own SQL dialect."""

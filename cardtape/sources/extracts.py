@@ -4,13 +4,14 @@ from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardtape.functions.times import STAMP_FORMAT, in_utc, run_stamp
 from cardtape.session import use_utc
 from cardtape.sources import files
 
 # RFC 4180: quotes are doubled, a backslash is plain text and no value is trimmed.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -24,10 +25,17 @@ _PUBLISHED = "_published_"
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read headed CSV; as text without a schema. A wrong header or value fails the read."""
     use_utc(spark)
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS)
     return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def write_csv(rows: DataFrame, path: str, **options: int) -> None:
+    """Write headed CSV parts to a new folder. Lists, maps and structs are written as JSON."""
+    nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct")))
+    flat = rows.withColumns({name: F.to_json(f"`{name}`") for name in nested})
+    flat.write.options(**_CSV_OPTIONS, **options).csv(path)
+
+
 class Extract:
     """The folder of CSV parts `<folder>/<name>.csv`, which each publication replaces in full.
 
@@ -57,7 +65,7 @@ class Extract:
     def publish(self, rows: DataFrame, as_of: datetime) -> None:
         edition = f"{self.name}_{run_stamp(as_of)}_{uuid4().hex[:8]}"
         staged = f"{self.folder}/_staged/{edition}"
-        rows.write.options(**CSV_OPTIONS).csv(staged)
+        write_csv(rows, staged)
         files.create_marker(self.spark, f"{staged}/{_PUBLISHED}{run_stamp(as_of)}")
         if not files.exists(self.spark, self.path):
             files.move(self.spark, staged, self.path)

@@ -1,18 +1,21 @@
 """The landing folder, where collectors leave CSV files for the loaders."""
 
+import logging
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtape.functions.csv_text import STRING_LIST
 from cardtape.functions.times import run_stamp
 from cardtape.session import use_utc
 from cardtape.sources import files
-from cardtape.sources.extracts import CSV_OPTIONS, read_csv
+from cardtape.sources.extracts import read_csv, write_csv
 from cardtape.sources.inputs import file_stream_options, read_table, stream_table
 from cardtape.sources.layouts import Layout
 
+_log = logging.getLogger(__name__)
+
 # A file is accepted or rejected by one task, so collectors keep their files small.
 _RECORDS_PER_FILE = 100_000
 
@@ -31,23 +34,23 @@ _LINK_COLUMNS = ("sbc_link", "SBC Link")
 
 def in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's fields under their headers, from columns named as in the file or table."""
-    columns = []
-    for field in layout.fields:
-        value = F.col(field.column if field.column in rows.columns else field.header)
-        text = F.to_json(value) if field.form is STRING_LIST else value
-        columns.append(text.alias(field.header))
-    return rows.select(*columns)
+    headers = {field.column: field.header for field in layout.fields}
+    return rows.withColumnsRenamed(headers).select(*headers.values())
 
 
 def write_landing(rows: DataFrame, layout: Layout, landing_dir: str, run_at: datetime) -> None:
     """Land the rows as CSV parts in a folder named by dataset and run time.
 
-    A run that has landed in full is not landed again, so its rows cannot be loaded twice.
+    The folder gets its name only once it is complete. A run that has landed is not landed
+    again, so its rows cannot be loaded twice.
     """
-    folder = f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
-    if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        writer = in_layout(rows, layout).write.options(**CSV_OPTIONS)
-        writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(folder)
+    spark, folder = rows.sparkSession, f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
+    if files.exists(spark, folder):
+        _log.warning("%s has already landed and is left as it is", folder)
+        return
+    staged = f"{landing_dir}/_staged/{uuid4().hex}"
+    write_csv(in_layout(rows, layout), staged, maxRecordsPerFile=_RECORDS_PER_FILE)
+    files.move(spark, staged, folder)
 
 
 def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:

@@ -19,9 +19,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them from there.
 
-    The copy survives the loss of executors and has no lineage. Its size is known, so Spark
-    broadcasts it only if it is small, and can otherwise split a skewed join against it. The
-    folder made here is removed when the application ends.
+    The copy survives the loss of executors and has no lineage. Its size is known, so a join
+    can tell whether to broadcast it. The folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
@@ -30,6 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that must keep their order or whose columns are arbitrary."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one block. Lost partitions are computed again."""

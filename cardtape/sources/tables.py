@@ -49,7 +49,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
-        return [Commit(*name.split("_", 3)) for name in names]
+        return [Commit(*name.split("_", 3)) for name in names if name[0].isdigit()]
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of every append since."""

@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            # Tests run thousands of tiny queries, on which the optimizing compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("OFF")

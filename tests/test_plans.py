@@ -5,7 +5,7 @@ import pytest
 from cardtape.jobs import JOBS
 from cardtape.operators.index import price_index
 from cardtape.sources.inputs import read_ticks
-from tests.support import add_rows, card, executed_plan, tick
+from tests.support import assert_matches_definition, executed_plan
 
 
 def test_the_index_reads_three_columns_once_and_limits_before_it_shuffles(spark, sample_market):
@@ -29,18 +29,13 @@ def test_text_is_checked_in_the_jvm_without_regrouping(spark, sample_market, con
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
 
 
-@pytest.mark.parametrize("name", ["price_outliers", "price_index_by_card_type", "bargain_ticks"])
-def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, tmp_path, configure, name):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    data_dir = add_rows(tmp_path, "card_types", [card("a", [1] * 6)])
-    for minute in ("00", "15", "30", "45"):
-        ticks = [tick(f"2024-09-27 00:{minute}:00.{n:06d}", n) for n in range(1, 2000)]
-        add_rows(tmp_path, "price_ticks", ticks)
-    plan = executed_plan(JOBS[name](spark, data_dir))
-    assert "skew=true" in plan and "Broadcast" not in plan
+@pytest.mark.parametrize(
+    "name", ["price_outliers", "price_index_by_card_type", "bargain_ticks", "tick_quality_report"]
+)
+@pytest.mark.usefixtures("split_small_groups")
+def test_hot_keys_bypass_a_lookup_too_large_to_broadcast(spark, awkward_market, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = JOBS[name](spark, awkward_market)
+    plan = executed_plan(result)
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 1)
+    assert_matches_definition(result, name, awkward_market)

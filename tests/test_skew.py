@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardtape.operators import skew
+from cardtape.operators import ordered, skew
 from cardtape.operators.costly import use_all_cores
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("split_small_groups")
 
@@ -35,30 +35,39 @@ def test_only_groups_that_overfill_a_partition_are_hot(rows):
     assert skew.split_hot_groups(rows.limit(0), ["key"])[1] is None
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_table_too_large_to_broadcast_is_sent_only_to_the_hot_rows(rows, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = rows.where(F.col("key") != "7").groupBy("key").count()
+    joined = skew.look_up(rows, table, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    plan = executed_plan(joined)
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 1)
+
+
 def test_numbering_matches_row_number(rows):
     expected = rows.select("*", F.row_number().over(Window.partitionBy("key").orderBy("value")))
-    assert rows_of(skew.numbered(rows, ["key"], ["value"], "place")) == rows_of(expected)
+    assert rows_of(ordered.numbered(rows, ["key"], ["value"], "place")) == rows_of(expected)
 
 
 @pytest.mark.parametrize("key", ["hot", None])
-def test_a_hot_group_is_numbered_by_many_tasks(rows, configure, key):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    result = skew.numbered(rows, ["key"], ["value"], "place")
+def test_a_hot_group_is_numbered_by_many_tasks(rows, key):
+    result = ordered.numbered(rows, ["key"], ["value"], "place")
     assert largest_share(result.where(F.col("key").eqNullSafe(key))) < 0.35
 
 
 def test_running_functions_match_a_scan_by_hand(rows):
     groups = (
-        skew.OrderedGroups.of(rows, ["key"], ["value"], copies=F.count("*"))
+        ordered.OrderedGroups.of(rows, ["key"], ["value"], copies=F.count("*"))
         .scan(
-            ahead=skew.sum_before("copies"),
-            fewest=skew.min_before("copies"),
-            most=skew.max_before("copies"),
-            previous=skew.previous("value"),
-            size=skew.group_sum("copies"),
+            ahead=ordered.sum_before("copies"),
+            fewest=ordered.min_before("copies"),
+            most=ordered.max_before("copies"),
+            previous=ordered.previous("value"),
+            size=ordered.group_sum("copies"),
         )
         .where(F.col("value") % 7 == 0)
-        .scan(following=skew.following("value"))
+        .scan(following=ordered.following("value"))
     )
     expected = []
     for key, group in groupby(rows_of(rows.groupBy("key", "value").count()), lambda row: row[0]):
