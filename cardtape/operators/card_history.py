@@ -37,10 +37,13 @@ def trailing_card_means(ticks: DataFrame, as_of: datetime) -> DataFrame:
 
 def price_periods(ticks: DataFrame) -> DataFrame:
     """Runs of observations at one price. A run ends where the next begins; the last is open."""
-    one = F.lit(1)
     starts = (
         _observations(ticks)
-        .scan(previous=ordered.previous("price"), place=ordered.sum_before(one), end=ordered.group_sum(one))
+        .scan(
+            previous=ordered.previous("price"),
+            place=ordered.sum_before(F.lit(1)),
+            end=ordered.group_sum(F.lit(1)),
+        )
         .where(~F.col("price").eqNullSafe(F.col("previous")))
         .scan(following=ordered.following(F.struct("dttm_price", "place")))
     )

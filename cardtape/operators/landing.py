@@ -1,7 +1,7 @@
 """Checking and parsing landed CSV files, given as rows of `file_name` and `file_text`.
 
-A file loads whole or not at all. Its verdict is reached within its own row, so none of these
-steps shuffles and no file can affect another.
+A file loads whole or not at all. Its verdict is reached within its own row, so the check needs
+no shuffle and no file can affect another.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from cardtape.functions.csv_text import (
 from cardtape.functions.text import matches, null_if_empty
 from cardtape.market import NOT_AVAILABLE
 from cardtape.operators.costly import compute_once
+from cardtape.operators.skew import shuffle_partitions
 from cardtape.sources.layouts import CHALLENGES, LAYOUTS, Layout
 
 _UNSOUND = ("bad_header", "bad_record")
@@ -26,8 +27,8 @@ def check_files(files: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Data
     """Route each file to one of the layouts and judge it.
 
     Adds `dataset`, `status`, the counts `records` and `bad_records`, and replaces the text by
-    its `header` and the `lines` after it. `status` is `ignored`, `empty`, `bad_header`,
-    `bad_record` or `sound`.
+    its `header` and the `lines` after it, numbered from `first_record_no`. `status` is
+    `ignored`, `empty`, `bad_header`, `bad_record` or `sound`.
     """
     dataset = F.coalesce(*(F.when(layout.owns_file(), layout.dataset) for layout in layouts))
     routed = files.withColumn("dataset", dataset)
@@ -45,7 +46,23 @@ def check_files(files: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> Data
         .otherwise("sound")
     )
     counts = {"records": records.cast("bigint"), "bad_records": bad_records.cast("bigint")}
-    return compute_once(headed, **counts).withColumn("status", status)
+    counted = compute_once(headed, **counts)
+    return counted.withColumns({"status": status, "first_record_no": F.lit(1).cast("bigint")})
+
+
+def split_large_files(checked: DataFrame, most_records: int) -> DataFrame:
+    """Cut the checked files that have more records into pieces, for several tasks to parse."""
+
+    def piece(first: Column) -> Column:
+        lines = F.slice("lines", first.cast("int"), most_records)
+        return F.struct(first.alias("first_record_no"), lines.alias("lines"))
+
+    is_large = F.col("records") > most_records
+    firsts = F.sequence("first_record_no", "records", F.lit(most_records))
+    others = checked.drop("first_record_no", "lines").columns
+    pieces = checked.where(is_large).select(*others, F.inline(F.transform(firsts, piece)))
+    dealt = pieces.repartition(shuffle_partitions(checked), "file_name", "first_record_no")
+    return checked.where(~is_large).unionByName(dealt)
 
 
 def verdicts(checked: DataFrame) -> DataFrame:
@@ -118,7 +135,7 @@ def _records(checked: DataFrame) -> DataFrame:
     exploded = checked.select("*", F.posexplode("lines").alias("place", "raw_record"))
     return exploded.drop("lines").withColumns(
         {
-            "record_no": F.col("place").cast("bigint") + 1,
+            "record_no": F.col("first_record_no") + F.col("place"),
             "fields": split_fields(F.col("raw_record")),
         }
     )

@@ -10,10 +10,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardtape.functions.times import price_date
 from cardtape.operators import landing
 from cardtape.operators.costly import use_all_cores
+from cardtape.operators.skew import hot_group_min_rows
 from cardtape.operators.upserts import merge_cards, merge_challenges
 from cardtape.sources.inputs import read_table
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
@@ -42,12 +44,9 @@ class Loader:
         own = use_all_cores(files.where(self.layout.owns_file()), "file_name")
         pending = own.join(self.processed_files(), "file_name", "left_anti")
         with cached(landing.check_files(pending, (self.layout,))) as checked:
-            if not self.table.commits() or not checked.isEmpty():
-                attachments = {
-                    "processed_files": landing.verdicts(checked),
-                    "quarantine": landing.rejected_records(checked, self.layout),
-                }
-                self._store(landing.sound_records(checked, self.layout), attachments)
+            (largest_file,) = checked.agg(F.max("records")).first()
+            if largest_file is not None:
+                self._load(checked, largest_file)
         return self.rows()
 
     def rows(self) -> DataFrame:
@@ -61,6 +60,15 @@ class Loader:
         """The records of every rejected file, as written, with the reason."""
         return self.table.read_attachment("quarantine", _QUARANTINE_SCHEMA)
 
+    def _load(self, checked: DataFrame, largest_file: int) -> None:
+        limit = hot_group_min_rows(checked)
+        pieces = landing.split_large_files(checked, limit) if largest_file > limit else checked
+        attachments = {
+            "processed_files": landing.verdicts(checked),
+            "quarantine": landing.rejected_records(pieces, self.layout),
+        }
+        self._store(landing.sound_records(pieces, self.layout), attachments)
+
     def _store(self, records: DataFrame, attachments: Attachments) -> None:
         rows = records.withColumnRenamed("landed_at", "loaded_at")
         if "price_date" in self.table.partition_by:

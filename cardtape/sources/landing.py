@@ -17,7 +17,7 @@ from cardtape.sources.layouts import Layout
 _log = logging.getLogger(__name__)
 
 # A file is accepted or rejected by one task, so collectors keep their files small.
-_RECORDS_PER_FILE = 100_000
+_RECORDS_PER_FILE = 50_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 

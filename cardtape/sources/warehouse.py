@@ -23,6 +23,7 @@ class Warehouse:
         self.root = files.qualify(spark, out_dir or scratch_path(spark, "trial"))
         self.namespace = "reporting" if out_dir else "reporting_trial"
         self.landing_dir = f"{self.root}/landing"
+        self.reports: dict[str, DataFrame] = {}
 
     def is_at(self, folder: str) -> bool:
         return files.qualify(self.spark, folder) == self.root
@@ -71,4 +72,5 @@ class Warehouse:
             "ALTER TABLE IDENTIFIER(:report) SET LOCATION :folder",
         ):
             self.spark.sql(statement, names)
-        return report.read()
+        self.reports[name] = report.read()
+        return self.reports[name]

@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from cardtape.operators.skew import HOT_ROWS_SETTING
 from cardtape.session import build_session
 from tests.awkward_market import write_awkward_market
+from tests.support import SPLIT_SMALL_GROUPS, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,22 +43,10 @@ def awkward_market(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as restore:
+        yield lambda changes: restore.enter_context(settings(spark, changes))
 
 
 @pytest.fixture
 def split_small_groups(configure):
-    """Let groups of a few rows count as hot, so that small tables take the paths of huge ones."""
-    configure({HOT_ROWS_SETTING: "20"})
+    configure(SPLIT_SMALL_GROUPS)

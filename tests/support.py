@@ -1,7 +1,9 @@
 """Building input tables and comparing results."""
 
 import math
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,10 +13,12 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardtape.definitions import definition
+from cardtape.jobs import JOBS
 from cardtape.market import STATS
+from cardtape.operators.skew import HOT_ROWS_SETTING
 from cardtape.sources import files
 from cardtape.sources.schemas import SCHEMAS
 
@@ -25,6 +29,9 @@ CHALLENGE_HEADER = (
 )
 SEGMENT_HEADER = "sbc_link,scrape_timestamp,segment_name,reward,requirements"
 
+# Lets groups of a few rows count as hot, so that small tables take the paths of huge ones.
+SPLIT_SMALL_GROUPS = {HOT_ROWS_SETTING: "20"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -92,13 +99,15 @@ def query(data_dir: str, text: str) -> pa.Table:
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     assert len(found) == len(expected)
+    if found == expected:
+        return
     for row, wanted in zip(sorted(found, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(row) == len(wanted) and all(map(_is_same, row, wanted)), (row, wanted)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     expected = query(data_dir, definition(name))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
@@ -108,6 +117,36 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_requested_jobs(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Run the jobs that the users of a fixture are parametrized with, and keep their results.
+
+    On small tables a job mostly waits, so several run side by side.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in users]
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -4,19 +4,19 @@ import pytest
 
 from cardtape.jobs import JOBS
 from cardtape.sources.schemas import SCHEMAS
-from tests.support import add_rows
+from tests.support import add_rows, run_requested_jobs
 
 CALENDAR_ROWS = {"calendar_daily": 2_557, "calendar_15min": 245_472}
 
 
 @pytest.fixture(scope="module")
-def empty_market(tmp_path_factory):
+def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
         add_rows(folder, table, [])
-    return str(folder)
+    return run_requested_jobs(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_market, name):
-    assert JOBS[name](spark, empty_market).toArrow().num_rows == CALENDAR_ROWS.get(name, 0)
+def test_job_on_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == CALENDAR_ROWS.get(name, 0)
