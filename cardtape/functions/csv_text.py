@@ -23,6 +23,7 @@ _LENIENT_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 # A line without quotes is a record as it stands; any other is followed field by field.
 _RECORD = rf'[^"\r\n]++(?=\r?\n|\z)|(?!\r?\n|\z){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+'
 
+# A time that exists in the calendar, with up to six decimals.
 _DAY_IN_ANY_YEAR = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
@@ -72,9 +73,8 @@ def split_records(text: Column | str) -> Column:
 def split_fields(record: Column) -> Column:
     """The texts of a record's fields, without their quoting."""
     written = F.regexp_extract_all(_terminated(record), F.lit(f"({_LENIENT_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def is_well_formed(record: Column) -> Column:

@@ -15,10 +15,9 @@ from cardtape.functions.csv_text import (
     split_records,
 )
 from cardtape.functions.text import matches, null_if_empty
-from cardtape.market import NOT_AVAILABLE
 from cardtape.operators.costly import compute_once
 from cardtape.operators.skew import shuffle_partitions
-from cardtape.sources.layouts import CHALLENGES, LAYOUTS, Layout
+from cardtape.sources.layouts import LAYOUTS, Layout
 
 _UNSOUND = ("bad_header", "bad_record")
 
@@ -84,8 +83,6 @@ def sound_records(checked: DataFrame, layout: Layout) -> DataFrame:
         ),
     )
     values = {field.column: field.form.convert(F.col(field.column)) for field in layout.fields}
-    if layout is CHALLENGES:
-        values |= {name: F.nullif(name, F.lit(NOT_AVAILABLE)) for name in ("price", "sbc_link")}
     typed = texts.withColumns(values)
     return typed.select(*origin, card_key(), *values) if "card_name" in values else typed
 

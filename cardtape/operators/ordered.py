@@ -75,10 +75,11 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ties: Column
     ) -> "OrderedGroups":
-        """Order each group, folding rows in the same place into one by the aggregates `ties`."""
+        """Order each group. Rows that can share a place need aggregates, `ties`, to fold them."""
+        aggregates = [tie.alias(name) for name, tie in ties.items()]
 
         def fold(part: DataFrame) -> DataFrame:
-            return part.groupBy(*keys, *order).agg(*(tie.alias(name) for name, tie in ties.items()))
+            return part.groupBy(*keys, *order).agg(*aggregates) if aggregates else part
 
         small, hot = split_hot_groups(rows, keys)
         sliced = None if hot is None else _slice(fold(hot), keys, order)

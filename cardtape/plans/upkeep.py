@@ -11,6 +11,7 @@ from cardtape.operators import calendars, upkeep
 from cardtape.sources.inputs import read_table, read_ticks
 from cardtape.sources.schemas import SCHEMAS
 from cardtape.sources.scratch import materialize
+from cardtape.sources.tables import Table
 from cardtape.sources.warehouse import Warehouse
 
 
@@ -74,8 +75,7 @@ def archive_old_ticks(
 
     Both stores are folders of one commit, so no stop can leave a tick in both or in neither.
     """
-    schema = f"{SCHEMAS['price_ticks']}, store_name string, price_date date"
-    stores = Warehouse(spark, out_dir).table("tick_stores", schema, ["store_name", "price_date"])
+    stores = tick_stores(Warehouse(spark, out_dir))
     ticks = read_ticks(spark, data_dir)
     stores.replace(ticks.select("*", upkeep.retention_store(as_of, keep), price_date()))
     held = stores.read().groupBy("store_name", "price_date", "rating")
@@ -84,3 +84,9 @@ def archive_old_ticks(
         F.count_distinct("p_oid").alias("cards"),
         F.sum("price").alias("price_sum"),
     )
+
+
+def tick_stores(warehouse: Warehouse) -> Table:
+    """The history under retention. Filtering on `store_name` reads only that store's folder."""
+    schema = f"{SCHEMAS['price_ticks']}, store_name string, price_date date"
+    return warehouse.table("tick_stores", schema, ["store_name", "price_date"])

@@ -17,20 +17,9 @@ BATCH_SIZE_SETTING = "spark.cardtape.stream.maxBytesPerTrigger"
 _DEFAULT_BATCH_SIZE = str(256 * 2**30)
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """Read a table with its declared schema, if it is there. Times without a zone mean UTC."""
-    use_utc(spark)
-    path = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    loaded = Warehouse(spark, data_dir).loaded_table(name)
-    if loaded.commits():
-        return loaded.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return None
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = find_table(spark, data_dir, name)
+    """Read a table with its declared schema. Times without a zone mean UTC."""
+    table = _find_table(spark, data_dir, name)
     if table is None:
         raise FileNotFoundError(f"{data_dir} holds no table {name}")
     return table
@@ -40,6 +29,14 @@ def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_ticks")
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the folder's tables and stored reports known to SQL by their names."""
+    tables = {name: _find_table(spark, data_dir, name) for name in SCHEMAS}
+    for name, table in (tables | Warehouse(spark, data_dir).stored_reports()).items():
+        if table is not None:
+            table.createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a Parquet table as a stream: its present files first, then those added to it."""
     use_utc(spark)
@@ -54,3 +51,14 @@ def file_stream_options(spark: SparkSession) -> dict[str, str]:
         # By default Spark ignores a file that is dated a week before the newest it has seen.
         "maxFileAge": "36500d",
     }
+
+
+def _find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    use_utc(spark)
+    path = f"{data_dir}/{name}.parquet"
+    if files.exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    loaded = Warehouse(spark, data_dir).loaded_table(name)
+    if loaded.commits():
+        return loaded.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return None

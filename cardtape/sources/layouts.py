@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardtape.functions.csv_text import AMOUNT, INTEGER, STRING_LIST, TEXT, TIME, Form
 from cardtape.functions.text import matches
-from cardtape.market import STATS
+from cardtape.market import NOT_AVAILABLE, STATS
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,8 @@ class Layout:
         return patterns
 
 
+_TEXT_OR_MISSING = Form(TEXT.pattern, lambda text: F.nullif(text, F.lit(NOT_AVAILABLE)))
+
 _NAME = Field("name", required=True, stored_as="card_name")
 _RATING = Field("rating", INTEGER, required=True)
 _STATS = tuple(Field(stat, INTEGER, required=True) for stat in STATS)
@@ -98,8 +100,8 @@ CHALLENGES = Layout(
         Field("Description", stored_as="description"),
         Field("Total Challenges", INTEGER, stored_as="total_challenges"),
         Field("Expires In", stored_as="expires_in"),
-        Field("Price", stored_as="price"),
-        Field("SBC Link", stored_as="sbc_link"),
+        Field("Price", _TEXT_OR_MISSING, stored_as="price"),
+        Field("SBC Link", _TEXT_OR_MISSING, stored_as="sbc_link"),
         Field("dttm_scraped", TIME, required=True),
         Field("Type", stored_as="category"),
     ),

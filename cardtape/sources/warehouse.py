@@ -23,7 +23,7 @@ class Warehouse:
         self.root = files.qualify(spark, out_dir or scratch_path(spark, "trial"))
         self.namespace = "reporting" if out_dir else "reporting_trial"
         self.landing_dir = f"{self.root}/landing"
-        self.reports: dict[str, DataFrame] = {}
+        self.rebuilt_reports: dict[str, DataFrame] = {}
 
     def is_at(self, folder: str) -> bool:
         return files.qualify(self.spark, folder) == self.root
@@ -52,6 +52,15 @@ class Warehouse:
     def extract(self, name: str) -> Extract:
         return Extract(self.spark, f"{self.root}/published", name)
 
+    def stored_reports(self) -> dict[str, DataFrame]:
+        """The latest version of every report in this folder, whichever run stored it."""
+        found = {}
+        for name in files.list_names(self.spark, f"{self.root}/reporting"):
+            report = Table(self.spark, f"{self.root}/reporting/{name}", schema="")
+            if report.commits():
+                found[name] = self.spark.read.parquet(report.location())
+        return found
+
     def replace_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole report `<namespace>.<name>` and return them as stored.
 
@@ -72,5 +81,5 @@ class Warehouse:
             "ALTER TABLE IDENTIFIER(:report) SET LOCATION :folder",
         ):
             self.spark.sql(statement, names)
-        self.reports[name] = report.read()
-        return self.reports[name]
+        self.rebuilt_reports[name] = report.read()
+        return self.rebuilt_reports[name]
