@@ -27,9 +27,10 @@ def find_families(card_stats: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     linkable_name = F.when(has_all_stats(), F.col("card_name")).alias("card_name")
     cards = card_stats.select("p_oid", linkable_name, stat_vector())
     points = cards.dropna(subset="card_name").groupBy(*_POINT).agg(F.min("p_oid").alias("p_oid"))
-    blocks = StatBlocks.of(points.select("p_oid", *_POINT), "card_name", block_size)
+    by_key = points.select("p_oid", *_POINT)
+    blocks = StatBlocks.of(by_key, "card_name", block_size, first_block=F.min("block"))
     families = _families_within_blocks(blocks)
-    if blocks.most_blocks > 1:
+    if blocks.levels:
         families = _merge_across_blocks(materialize(families), blocks)
     family_id = F.coalesce("family_id", "p_oid").alias("family_id")
     members = materialize(cards.join(families, _POINT, "left").select("p_oid", family_id))
@@ -54,11 +55,7 @@ def _merge_across_blocks(families: DataFrame, blocks: StatBlocks) -> DataFrame:
     widest_gap = F.greatest(*map(F.expr, GAPS_TO_BOX))
     # A link has two ends, so it is enough to look for it from the later block.
     in_reach = (F.col("first_block") < F.col("block")) & (widest_gap <= MAX_STAT_STEP)
-    meetings = blocks.visit(
-        families.where(F.col("block") > 0),
-        lambda boxes: boxes.where(in_reach),
-        first_block=F.min("block"),
-    )
+    meetings = blocks.visit(families.where(F.col("block") > 0), lambda boxes: boxes.where(in_reach))
     pairs = _linked_families(
         F.flatten("visitors.stats"),
         "visitors.family_id",

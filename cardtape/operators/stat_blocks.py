@@ -1,13 +1,14 @@
 """Finding cards with similar stats without comparing all cards of a group with each other.
 
-A group's stat vectors are laid along a Z-order curve and cut into blocks of bounded size, so a
-block holds vectors that are close together. Blocks are gathered into ever larger boxes. A card
-that seeks neighbours descends through the boxes by joins and meets only the blocks that could
-hold one. The boxes rule out nothing that could match, so the search stays exact.
+A group's stat vectors are laid along a space-filling curve and cut into blocks of bounded size,
+so a block holds vectors that are close together. Blocks are gathered into ever larger boxes. A
+card that seeks neighbours descends through the boxes by joins and meets only the blocks that
+could hold one. The boxes rule out nothing that could match, so the search stays exact.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,46 +21,54 @@ from cardtape.sources.scratch import materialize
 BLOCK_SIZE = 512
 
 _FAN_OUT = 16
-_AXES = range(len(STATS))
 
 # Stats beyond this many bits share the curve's edge, which costs time but changes no result.
 _CURVE_BITS = 7
 
 # Per stat, in SQL, how far a seeker lies outside a box.
-GAPS_TO_BOX = [f"greatest(low[{i}] - stats[{i}], stats[{i}] - high[{i}], 0)" for i in _AXES]
+GAPS_TO_BOX = [f"greatest(low_{stat} - {stat}, {stat} - high_{stat}, 0)" for stat in STATS]
 
 
 @dataclass(frozen=True)
 class StatBlocks:
-    """`packs` has one row per `group` and `block`, with its sorted `members`."""
+    """`packs` has one row per `group` and `block`, with its sorted `members`.
+
+    `levels` holds the boxes, from the largest down to single blocks. It is empty if every group
+    fits in one block.
+    """
 
     packs: DataFrame
     group: str
-    most_blocks: int
+    levels: list[DataFrame]
 
     @classmethod
-    def of(cls, points: DataFrame, group: str, size: int = BLOCK_SIZE) -> "StatBlocks":
-        """Block rows whose `stats` are distinct in their group. Other columns come along."""
-        placed = numbered(points.withColumn("curve", _z_order()), [group], ["curve", "stats"], "no")
-        block = F.floor((F.col("no") - 1) / size).alias("block")
+    def of(
+        cls, points: DataFrame, group: str, size: int = BLOCK_SIZE, **summaries: Column
+    ) -> "StatBlocks":
+        """Block rows whose `stats` are distinct in their group. Other columns come along.
+
+        `summaries` are aggregates over members that every box is to carry.
+        """
+        on_curve = points.withColumn("curve", _curve_position())
+        placed = numbered(on_curve, [group], ["curve", "stats"], "place")
+        block = F.floor((F.col("place") - 1) / size).alias("block")
         members = F.sort_array(F.collect_list(F.struct(*points.drop(group).columns)))
         packs = materialize(placed.groupBy(group, block).agg(members.alias("members")))
         last_block = packs.agg(F.max("block")).first()[0] or 0
-        return cls(packs, group, last_block + 1)
+        widths = takewhile(lambda width: width <= last_block, (_FAN_OUT**n for n in count()))
+        return cls(packs, group, [_boxes(packs, group, width, summaries) for width in widths][::-1])
 
-    def visit(
-        self, seekers: DataFrame, narrow: Callable[[DataFrame], DataFrame], **summaries: Column
-    ) -> DataFrame:
+    def visit(self, seekers: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Bring seekers to the other blocks they need, as rows of `visitors` and `members`.
 
         Seekers have the group, their own `block` and `stats`. At each level `narrow` gets them
-        beside the boxes they may enter, each with its `low` and `high` corner and the `summaries`
-        of its members, and returns the rows worth following.
+        beside the boxes they may enter, with each box's summaries and the columns that
+        `GAPS_TO_BOX` uses, and returns the rows worth following.
         """
         columns = seekers.columns
         seekers = seekers.withColumn("box", F.lit(0))
-        for width in self._box_widths():
-            entered = narrow(seekers.join(self._boxes(width, summaries), [self.group, "box"]))
+        for boxes in self.levels:
+            entered = narrow(_with_stat_columns(seekers).join(boxes, [self.group, "box"]))
             seekers = entered.select(*columns, F.col("inner_box").alias("box"))
         # Visitors travel with those of a few nearby blocks, which bounds a row however
         # popular the visited block is.
@@ -72,30 +81,35 @@ class StatBlocks:
         )
         return parties.join(self.packs, [self.group, "block"])
 
-    def _box_widths(self) -> list[int]:
-        """How many blocks a box spans at each level, from the top down to single blocks."""
-        widths = [1]
-        while widths[0] * _FAN_OUT < self.most_blocks:
-            widths.insert(0, widths[0] * _FAN_OUT)
-        return widths
-
-    def _boxes(self, width: int, summaries: dict[str, Column]) -> DataFrame:
-        points = self.packs.select(self.group, "block", F.inline("members"))
-        boxes = points.groupBy(self.group, F.floor(F.col("block") / width).alias("inner_box")).agg(
-            F.array(*(F.min(F.col("stats")[axis]) for axis in _AXES)).alias("low"),
-            F.array(*(F.max(F.col("stats")[axis]) for axis in _AXES)).alias("high"),
-            *(summary.alias(name) for name, summary in summaries.items()),
-        )
-        return materialize(boxes.withColumn("box", F.floor(F.col("inner_box") / _FAN_OUT)))
-
 
 def as_matrix(flat_stats: np.ndarray) -> np.ndarray:
     """The flattened stats of a pack, as one row per card."""
     return flat_stats.reshape(-1, len(STATS))
 
 
-def _z_order() -> Column:
-    """A vector's place on the curve: the bits of its six stats, interleaved."""
+def _boxes(packs: DataFrame, group: str, width: int, summaries: dict[str, Column]) -> DataFrame:
+    """The bounds of every `inner_box` of `width` blocks, with the `box` that contains it."""
+    points = _with_stat_columns(packs.select(group, "block", F.inline("members")))
+    boxes = points.groupBy(group, F.floor(F.col("block") / width).alias("inner_box")).agg(
+        *(F.min(stat).alias(f"low_{stat}") for stat in STATS),
+        *(F.max(stat).alias(f"high_{stat}") for stat in STATS),
+        *(summary.alias(name) for name, summary in summaries.items()),
+    )
+    return materialize(boxes.withColumn("box", F.floor(F.col("inner_box") / _FAN_OUT)))
+
+
+def _with_stat_columns(rows: DataFrame) -> DataFrame:
+    """Unpack `stats`. Conditions on array elements compile to more code than the JVM optimizes."""
+    return rows.selectExpr("*", *(f"stats[{axis}] AS {stat}" for axis, stat in enumerate(STATS)))
+
+
+def _curve_position() -> Column:
+    """The bits of a vector's six stats, interleaved and then read as a Gray code.
+
+    That last step spares the curve most of the long jumps of a plain Z-order.
+    """
     stat = f"bigint(least(greatest(stat, 0), {2**_CURVE_BITS - 1}))"
     bits = (f"shiftleft({stat} & {2**bit}, {bit * (len(STATS) - 1)})" for bit in range(_CURVE_BITS))
-    return F.expr(f"aggregate(stats, 0L, (code, stat) -> code * 2 + {' + '.join(bits)})")
+    interleaved = f"aggregate(stats, 0L, (code, stat) -> code * 2 + {' + '.join(bits)})"
+    decode = "(code, step) -> code ^ shiftright(code, step)"
+    return F.expr(f"aggregate(array(1, 2, 4, 8, 16, 32), {interleaved}, {decode})")

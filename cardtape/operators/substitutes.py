@@ -30,7 +30,8 @@ def nearest_cheaper(cards: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
         .agg(F.min(F.struct("price", "p_oid")).alias("card"))
         .withColumns({"cents": cents(F.col("card.price")), "bound": F.lit(np.inf)})
     )
-    matches = _search(StatBlocks.of(points, "card_position", block_size))
+    cheapest = F.min(F.struct("cents", "stats"))
+    matches = _search(StatBlocks.of(points, "card_position", block_size, cheapest=cheapest))
     twin = F.when(F.col("price") > F.col("card.price"), _match(F.lit(0.0), F.col("card")))
     return (
         cards.join(matches, _POINT)
@@ -52,29 +53,34 @@ def _search(blocks: StatBlocks) -> DataFrame:
     A point's `bound` is the squared distance within which a match is known to exist.
     """
     at_home = _best_matches(blocks.packs.withColumn("visitors", F.col("members")))
-    if blocks.most_blocks == 1:
+    if not blocks.levels:
         return at_home
     at_home = materialize(at_home)
     seekers = at_home.withColumn("bound", F.least("bound", "match.squared_distance")).drop("match")
-    meetings = blocks.visit(seekers, _promising_boxes, cheapest=F.min(F.struct("cents", "stats")))
+    has_bound = F.col("bound") < np.inf
+    meetings = blocks.visit(seekers.where(has_bound), _promising_boxes).unionByName(
+        blocks.visit(seekers.where(~has_bound), _nearest_promising_boxes)
+    )
     found = at_home.unionByName(_best_matches(meetings)).where(F.isnotnull("match"))
     best = found.groupBy("card").agg(F.min("match").alias("match"))
     return at_home.drop("match").join(best, "card", "left")
 
 
 def _promising_boxes(boxes: DataFrame) -> DataFrame:
-    """Keep the boxes that hold a cheaper card and reach within the seeker's `bound`.
+    """Keep the boxes that hold a cheaper card and reach within the seeker's `bound`."""
+    with_cheaper = boxes.where(F.col("cheapest.cents") < F.col("cents"))
+    squared_gap = F.expr(" + ".join(f"pow({gap}, 2)" for gap in GAPS_TO_BOX))
+    return compute_once(with_cheaper, is_near=squared_gap <= F.col("bound")).where("is_near")
+
 
-    The cheapest card of such a box is itself a candidate, so it tightens the bound.
+def _nearest_promising_boxes(boxes: DataFrame) -> DataFrame:
+    """Spare a seeker without a match at home from visiting every block that has a cheaper card.
+
+    The cheapest card of a promising box is itself a candidate, so it yields a bound.
     """
-    measured = compute_once(
-        boxes.where(F.col("cheapest.cents") < F.col("cents")),
-        gap=F.expr(" + ".join(f"pow({gap}, 2)" for gap in GAPS_TO_BOX)),
-        candidate=squared_distance(F.col("stats"), F.col("cheapest.stats")),
-    )
-    is_within = F.col("gap") <= F.col("bound")
-    tightest = F.least("bound", F.min("candidate").over(Window.partitionBy("card.p_oid")))
-    return measured.where(is_within).withColumn("bound", tightest).where(is_within)
+    candidate = squared_distance(F.col("stats"), F.col("cheapest.stats"))
+    bound = F.least("bound", F.min(candidate).over(Window.partitionBy("card.p_oid")))
+    return _promising_boxes(_promising_boxes(boxes).withColumn("bound", bound))
 
 
 def _best_matches(meetings: DataFrame) -> DataFrame:

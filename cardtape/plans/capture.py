@@ -9,6 +9,7 @@ from cardtape.functions.times import run_stamp
 from cardtape.market import DEFAULT_AS_OF
 from cardtape.operators import challenge_pages, listings
 from cardtape.operators.costly import use_all_cores
+from cardtape.session import run_together
 from cardtape.sources.inputs import read_table
 from cardtape.sources.landing import in_layout, read_link_manifest, write_landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
@@ -51,10 +52,13 @@ def capture_challenge_list(
     pages = _read_pages(spark, data_dir, "challenge_list_pages")
     checked = materialize(challenge_pages.check_list_pages(pages))
     broken = checked.where(F.col("status") == "broken")
-    warehouse.quarantine("challenge_pages", broken, run_stamp(as_of))
     rows = challenge_pages.listed_challenges(checked, origin)
-    write_landing(rows, CHALLENGES, warehouse.landing_dir, as_of)
-    warehouse.extract(LINK_MANIFEST).publish(in_layout(rows, CHALLENGES), as_of)
+    writes = [
+        lambda: warehouse.quarantine("challenge_pages", broken, run_stamp(as_of)),
+        lambda: write_landing(rows, CHALLENGES, warehouse.landing_dir, as_of),
+        lambda: warehouse.extract(LINK_MANIFEST).publish(in_layout(rows, CHALLENGES), as_of),
+    ]
+    run_together(spark, writes)
     return rows
 
 
@@ -101,10 +105,12 @@ def land_listings(
     """Match the listing pages once, quarantine the rejected ones and land the others' cards."""
     pages = _read_pages(warehouse.spark, data_dir, "listing_pages")
     checked = materialize(listings.check_pages(pages, layout, check_values))
-    rejected = listings.rejected_pages(checked, layout)
-    warehouse.quarantine(f"{layout.dataset}_pages", rejected, run_stamp(as_of))
-    rows = listings.card_rows(checked, layout)
-    write_landing(rows, layout, warehouse.landing_dir, as_of)
+    rows, rejected = listings.card_rows(checked, layout), listings.rejected_pages(checked, layout)
+    writes = [
+        lambda: warehouse.quarantine(f"{layout.dataset}_pages", rejected, run_stamp(as_of)),
+        lambda: write_landing(rows, layout, warehouse.landing_dir, as_of),
+    ]
+    run_together(warehouse.spark, writes)
     return rows
 
 

@@ -38,7 +38,7 @@ def refresh_market_reports(
     loaders.challenge_loader(warehouse, data_dir, as_of).drain(landed)
 
     store_summary(warehouse, store_index(warehouse, history), as_of)
-    publishing.export_all(warehouse, publishing.EXPORTS, as_of)
+    publishing.export_all(warehouse, publishing.EXPORTS, as_of, all_or_none=True)
 
     series = warehouse.extract(publishing.SERIES).read(publishing.SERIES_SCHEMA)
     summary = warehouse.extract(publishing.SUMMARY).read(publishing.SUMMARY_SCHEMA)

@@ -63,14 +63,22 @@ class Extract:
         return False
 
     def publish(self, rows: DataFrame, as_of: datetime) -> None:
+        self.release(self.stage(rows, as_of))
+
+    def stage(self, rows: DataFrame, as_of: datetime) -> str:
+        """Write a new edition where readers do not see it yet, and return its name."""
         edition = f"{self.name}_{run_stamp(as_of)}_{uuid4().hex[:8]}"
         staged = f"{self.folder}/_staged/{edition}"
         write_csv(rows, staged)
         files.create_marker(self.spark, f"{staged}/{_PUBLISHED}{run_stamp(as_of)}")
+        return edition
+
+    def release(self, edition: str) -> None:
+        """Put a staged edition in the place of the current one."""
+        staged, replaced = (f"{self.folder}/{kind}/{edition}" for kind in ("_staged", "_replaced"))
         if not files.exists(self.spark, self.path):
             files.move(self.spark, staged, self.path)
             return
-        replaced = f"{self.folder}/_replaced/{edition}"
         files.move(self.spark, self.path, replaced)
         try:
             files.move(self.spark, staged, self.path)

@@ -67,14 +67,9 @@ class Table:
         """Add the rows, unless a write with this label has already finished."""
         self._commit("append", rows, label, attachments)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        attachments: Attachments | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace all rows. `check` sees them as written and may raise to keep the old ones."""
-        self._commit("replace", rows, "", attachments, check)
+        self._commit("replace", rows, check=check)
 
     def location(self) -> str:
         """The folder of the latest write."""
@@ -84,8 +79,8 @@ class Table:
         self,
         kind: str,
         rows: DataFrame,
-        label: str,
-        attachments: Attachments | None,
+        label: str = "",
+        attachments: Attachments | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         earlier = self.commits()
