@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; leave a larger one in place.
 
-    Markup and CSV compress so well that a single split can hold minutes of parsing.
+    Markup and CSV compress so well that a single split can hold most of the parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

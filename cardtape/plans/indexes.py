@@ -1,6 +1,7 @@
 """Jobs that build the price indexes and show what goes into them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,7 @@ def price_index_special(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_day: date = BASE_DAY
 ) -> DataFrame:
     """Rebuild the index of the special cards, which have their own capture minutes and base."""
-    spec = IndexSpec(phase=index.SPECIAL.phase, base_day=base_day)
-    rows = index.price_index(read_ticks(spark, data_dir), spec)
+    rows = index.price_index(read_ticks(spark, data_dir), replace(index.SPECIAL, base_day=base_day))
     return Warehouse(spark, out_dir).replace_report("price_index_special", rows)
 
 
@@ -52,10 +52,10 @@ def index_base_prices(spark: SparkSession, data_dir: str, base_day: date = BASE_
     """Show the price that stands for 100 in each index, and how many ticks it rests on."""
     ticks = read_ticks(spark, data_dir)
     regular, special = (
-        index.base_prices(ticks, IndexSpec(phase=spec.phase, base_day=base_day)).select(
-            F.lit(spec.phase.name.lower()).alias("phase"), "*"
+        index.base_prices(ticks, replace(spec, base_day=base_day)).select(
+            F.lit(phase).alias("phase"), "*"
         )
-        for spec in (index.REGULAR, index.SPECIAL)
+        for phase, spec in (("regular", index.REGULAR), ("special", index.SPECIAL))
     )
     return regular.unionByName(special)
 
