@@ -84,8 +84,10 @@ def _as_landed_files(found: DataFrame, landing_dir: str) -> DataFrame:
     spark = found.sparkSession
     use_utc(spark)
     root = files.qualify(spark, landing_dir).rstrip("/")
+    # A filter on the metadata path, unlike one on `path`, skips files without opening them.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
+        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
     )

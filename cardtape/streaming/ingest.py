@@ -102,6 +102,7 @@ def stream_distinct_ticks(
 
 
 def _keep_loading(loader: loaders.Loader, files: DataFrame, every: str | None) -> DataFrame:
+    own = files.where(loader.layout.owns_file())
     # The loader's own list of processed files makes a repeated batch harmless.
-    run_into(loader.table, files, lambda batch, _: loader.drain(batch), every)
+    run_into(loader.table, own, lambda batch, _: loader.drain(batch), every)
     return loader.rows()

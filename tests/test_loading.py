@@ -6,6 +6,8 @@ from cardtape.plans import loaders, loading
 from cardtape.plans.indexes import price_index_regular
 from cardtape.plans.publishing import SERIES, SERIES_SCHEMA
 from cardtape.plans.refresh import refresh_market_reports
+from cardtape.sources.landing import read_landing
+from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
 from tests.support import (
     CHALLENGE_HEADER,
@@ -48,7 +50,7 @@ def test_no_stop_or_rerun_loses_or_repeats_a_file(spark, tmp_path):
 def test_a_real_folder_loads_and_reports_run_on_the_result(spark, tmp_path):
     folder, out_dir = tmp_path / "landing folder", str(tmp_path / "out")
     folder.mkdir()
-    file = price_file("2024-09-27 00:00:12+100%", "750")
+    file = price_file("2024-09-27 00:00:12+100%é", "750")
     (folder / file["file_name"]).write_text(file["file_text"])
     (folder / "card_prices_2.csv").touch()
     history = loading.load_price_ticks(spark, str(tmp_path), out_dir, landing_dir=str(folder))
@@ -56,6 +58,14 @@ def test_a_real_folder_loads_and_reports_run_on_the_result(spark, tmp_path):
     assert rows_of(price_index_regular(spark, out_dir)) == [(at("2024-09-27"), 84, 100, 750)]
 
 
+def test_files_of_other_datasets_are_not_opened(spark, tmp_path):
+    for name in ("card_prices_1.csv", "card_types_1.csv"):
+        (tmp_path / name).write_text("a")
+    prices = read_landing(spark, str(tmp_path), str(tmp_path)).where(PRICES.owns_file())
+    (tmp_path / "card_types_1.csv").unlink()
+    assert rows_of(prices.select("file_name", "file_text")) == [("card_prices_1.csv", "a")]
+
+
 def test_the_last_record_wins_even_with_a_null(spark, tmp_path):
     def type_file(name: str, *versions: str) -> dict:
         records = (f"ada,84,1,2,3,4,5,6,{version}" for version in versions)
