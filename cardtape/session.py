@@ -38,10 +38,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with; for a stored table, that of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

@@ -16,6 +16,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/cardtape-{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder at a new scratch path, to be removed when the application ends."""
+    path = scratch_path(spark, purpose)
+    files.make_folder(spark, path)
+    files.remove_at_exit(spark, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them from there.
 
