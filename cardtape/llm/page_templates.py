@@ -129,24 +129,26 @@ def _templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _nest(tokens: list[dict]) -> dict[int, dict]:
-    """Grow the template from its root. A class joins once all that encloses it has joined."""
-    classes = defaultdict(dict)
+    """Grow the template from its root. A class joins once all around its elements has joined."""
+    waiting = defaultdict(dict)
     for token in tokens:
-        classes[token["vector"]][token["token"]] = token
-    waiting = [
-        members for members in classes.values() if any(t["kind"] != _TEXT for t in members.values())
-    ]
+        if token["kind"] != _TEXT:
+            waiting[token["vector"]][token["token"]] = token
     template: dict[int, dict] = {}
 
-    def fits(members: dict[int, dict]) -> bool:
-        outer = {token["parent"] for token in members.values()} - members.keys() - {None}
+    def fits(elements: dict[int, dict]) -> bool:
+        outer = {element["parent"] for element in elements.values()} - elements.keys() - {None}
         return outer <= template.keys()
 
-    while joining := [members for members in waiting if fits(members)]:
-        waiting = [members for members in waiting if not fits(members)]
-        for members in joining:
-            template.update(members)
-    return template
+    while joining := [vector for vector, elements in waiting.items() if fits(elements)]:
+        for vector in joining:
+            template.update(waiting.pop(vector))
+    vectors = {element["vector"] for element in template.values()}
+    return template | {
+        token["token"]: token
+        for token in tokens
+        if token["vector"] in vectors and token["parent"] in template
+    }
 
 
 def _template(tokens: dict[int, dict]) -> tuple[list[int], int | None]:

@@ -101,7 +101,7 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
     """Train on a table of `text` and `label`. Calibration sees only savings on unseen texts."""
     toxic = sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(b"", b"", 0, np.array([-30.0, 0, 0]))
+        return ToxicityModel(b"", b"", 0, np.array([-30.0, 0]))
     parts = [_encode(batch["text"]) for batch in slices(sample.to_batches(), "text")]
     sizes = np.concatenate([np.diff(part.bounds) for part in parts])
     coded = Coded(np.concatenate([part.codes for part in parts]), bounds_of(sizes))
@@ -204,10 +204,9 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
 
 
 def _features(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-    """A constant, the bytes saved, and the length in which they could have been saved by chance."""
+    """A constant and the bytes saved. Length is left out, so clean text cannot dilute an insult."""
     saved = sum_by_row(np.where(savings > threshold, savings, 0), bounds)
-    length = np.log1p(np.diff(bounds)) * (saved > 0)
-    return np.column_stack([np.ones(len(saved)), np.log1p(saved), length])
+    return np.column_stack([np.ones(len(saved)), np.log1p(saved)])
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
