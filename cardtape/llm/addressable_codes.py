@@ -99,7 +99,8 @@ class TokenFile:
         if depth == len(self.levels):
             return self.last_chunks[start:stop].astype(np.uint32)
         level = self.levels[depth]
-        bits = np.unpackbits(level.bitmap.view(np.uint8)[start // 8 : stop // 8 + 1], bitorder="little")
+        packed = level.bitmap.view(np.uint8)[start // 8 : stop // 8 + 1]
+        bits = np.unpackbits(packed, bitorder="little")
         longer = np.flatnonzero(bits[start % 8 :][: stop - start].view(bool))
         codes = level.chunks[start:stop].astype(np.uint32)
         codes[longer] |= self._codes(depth + 1, *level.rank(np.array([start, stop]))) << 8

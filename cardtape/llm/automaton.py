@@ -83,7 +83,7 @@ def _states(sequences: Sequence[list[bytes]]) -> tuple[list[dict], list[int], li
         return len(moves) - 1
 
     def exact_successor(state: int, word: bytes) -> int:
-        """The state whose longest sequence is that of `state` plus the word, split off if need be."""
+        """The state for the longest sequence of `state` plus the word, split off if need be."""
         target = moves[state][word]
         if lengths[target] == lengths[state] + 1:
             return target

@@ -53,7 +53,7 @@ def add_columns(
 def slices(
     batches: Iterable[pa.RecordBatch], text: int | str, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds `slice_bytes` of text plus one row at most."""
+    """Cut batches between rows, into `slice_bytes` of text plus one row at most."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // slice_bytes, prepend=-1))
@@ -72,6 +72,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def cut_windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into windows: their starts, what is left of their text, and bounds by text."""
+    counts = -(-np.diff(bounds) // width)
+    starts = bounds[:-1].repeat(counts) + ranges(np.zeros_like(counts), counts) * width
+    return starts, bounds[1:].repeat(counts) - starts, bounds_of(counts)
+
+
 def sum_by_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each stretch; zero for an empty one."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)

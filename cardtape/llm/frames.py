@@ -58,8 +58,9 @@ def salted_join(
     salts = F.ceil(F.col("size") / _ROWS_PER_SALT).alias("salts")
     salted = F.broadcast(largest.limit(_SALTED_GROUPS).select(key, salts))
     count = F.least(F.coalesce("salts", F.lit(1)), F.lit(8 * shuffle_partitions(members)))
-    members = members.join(salted, key, "left").withColumn("salt", F.pmod(F.xxhash64(member), count))
-    table = table.join(salted, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    own_salt, all_salts = F.pmod(F.xxhash64(member), count), F.sequence(F.lit(0), count - 1)
+    members = members.join(salted, key, "left").withColumn("salt", own_salt)
+    table = table.join(salted, key, "left").withColumn("salt", F.explode(all_salts))
     return members.drop("salts").join(table.drop("salts"), [key, "salt"]).drop("salt")
 
 
@@ -68,7 +69,9 @@ def with_starts(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
 
     Each range of the order is summed on its own. Only one total per range meets in one task.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
 
     def sum_before(column: str, window) -> Column:
         return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)

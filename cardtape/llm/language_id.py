@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from cardtape.llm.batches import (
     WHITE_SPACE,
     add_columns,
-    bounds_of,
+    cut_windows,
     folding,
-    ranges,
     sum_by_row,
     text_bytes,
 )
@@ -95,14 +94,12 @@ class LanguageIdentifier(NamedTuple):
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         data, bounds = text_bytes(texts, _FOLD, " ")
-        counts = -(-np.diff(bounds) // _WINDOW)
-        starts = bounds[:-1].repeat(counts) + ranges(np.zeros_like(counts), counts) * _WINDOW
-        left = bounds[1:].repeat(counts) - starts
+        starts, left, by_text = cut_windows(bounds, _WINDOW)
         votes = np.empty((len(starts), len(self.languages)))
         for first in range(0, len(starts), _BATCH_WINDOWS):
             batch = slice(first, first + _BATCH_WINDOWS)
             votes[batch] = self.network.probabilities(_windows(data, starts[batch], left[batch]))
-        votes = sum_by_row(votes * np.minimum(left, _WINDOW)[:, None], bounds_of(counts))
+        votes = sum_by_row(votes * np.minimum(left, _WINDOW)[:, None], by_text)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         languages = np.where(has_letter, np.array(self.languages)[votes.argmax(1)], UNDETERMINED)
         return languages, has_letter * votes.max(axis=1) / votes.sum(axis=1)
@@ -147,7 +144,8 @@ def fit_language_id(sample: pa.Table, steps: int = TRAINING_STEPS) -> LanguageId
         lengths = np.where(
             random.random(len(texts)) < 0.5, random.integers(4, 48, len(texts)), _WINDOW + _REACH
         )
-        starts = random.integers(bounds[texts], np.maximum(bounds[texts + 1] - lengths, bounds[texts]) + 1)
+        slack = np.maximum(bounds[texts + 1] - bounds[texts] - lengths, 0)
+        starts = bounds[texts] + random.integers(slack + 1)
         windows = _windows(data, starts, np.minimum(lengths, bounds[texts + 1] - starts))
         gradient = network.gradient(windows, labels[texts])
         rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)

@@ -107,10 +107,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     unresolved = scored.select("row", F.explode("other_words").alias("word"))
-    rare = (
-        look_up(unresolved, vocabulary.rare, ["word"])
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain"))
+    rare = look_up(unresolved, vocabulary.rare, ["word"]).groupBy("row").agg(
+        F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain")
     )
     kinds = vocabulary.distinct + (vocabulary.texts > 0)
     unknown = -math.log10(2 * vocabulary.tokens + kinds + 1)
@@ -182,13 +180,14 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
     reach = np.cumsum([distinct for _, distinct, _ in tiers])
     is_frequent = tier.isin([row[0] for row, size in zip(tiers, reach) if size <= broadcast_words])
     head = counts.where(is_frequent).toArrow()
+    known = pd.Index(head["word"].to_numpy())
     # The last gain, of zero, is the one found at index -1 for a word that is not there.
     gains = np.append(np.log10(2 * head["count"].to_numpy() + 1), 0)
     return Vocabulary(
         texts=texts.count(),
         words=sum(words for _, _, words in tiers),
         distinct=sum(distinct for _, distinct, _ in tiers),
-        frequent=texts.sparkSession.sparkContext.broadcast((pd.Index(head["word"].to_numpy()), gains)),
+        frequent=texts.sparkSession.sparkContext.broadcast((known, gains)),
         rare=counts.where(~is_frequent),
     )
 

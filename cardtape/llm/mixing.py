@@ -34,7 +34,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
 @dataclass(frozen=True)
 class MixSpec:
-    """`share` is the size of the mix relative to the corpus. No word is used over `max_epochs` times."""
+    """The mix is `share` times the corpus in size, and uses no word over `max_epochs` times."""
 
     share: float = 1.0
     max_epochs: int = 2
@@ -265,7 +265,7 @@ def _slots(
 
 
 def _pieces(packed: DataFrame, slots: DataFrame, spec: MixSpec) -> DataFrame:
-    """For each slot, the words `first` to `stop` of each document in it, at `offset` in the block."""
+    """The words `first` to `stop` of each document in each slot, at `offset` in the block."""
     into_document = F.col("block") * spec.block_words - F.col("start")
     # Spark sizes the slots by their few shard numbers, and would broadcast them without the hint.
     pieces = packed.join(slots.hint("merge"), ["source_no", "block"]).select(

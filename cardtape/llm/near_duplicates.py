@@ -77,7 +77,7 @@ def _first_per_group(rows: DataFrame, group: list, *order: Column | str) -> Data
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", "text", *_row_key())
-    signed = materialize(_sign(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
+    signed = materialize(_sign(texts, similarity))
     worded = signed.where(F.col("n_shingles") > 0)
     nodes = materialize(
         worded.groupBy("fingerprint")
@@ -108,7 +108,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "n_shingles bigint, high bigint, low bigint, halves array<bigint>"
     signed = add_columns(texts, schema, sign).withColumn("fingerprint", F.array("high", "low"))
-    return signed.drop("text", "high", "low")
+    return signed.drop("text", "high", "low").withColumn("row", F.monotonically_increasing_id())
 
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,9 +138,9 @@ def _nodes_with_shared_halves(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1"))
     tie_break = F.pmod(F.xxhash64("node"), F.lit(2**20))
+    held = join_to_groups(halves, shared, "half", "node")
     # A node stands for hundreds of keys, so Spark must not pack the nodes into a few tasks.
-    dealt = join_to_groups(halves, shared, "half", "node").repartition(shuffle_partitions(nodes), "node")
-    by_node = dealt.groupBy("node").agg(
+    by_node = held.repartition(shuffle_partitions(nodes), "node").groupBy("node").agg(
         F.sort_array(F.collect_list("half")).alias("halves"),
         (F.sum("size") * 2**20 + tie_break).alias("centrality"),
     )
@@ -152,7 +152,8 @@ def _bucket_members(suspects: DataFrame) -> DataFrame:
     firsts = suspects.select("*", F.posexplode("halves").alias("place", "half"))
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
     both = firsts.withColumn("second", F.explode(later))
-    return both.select(*suspects.drop("halves").columns, F.xxhash64("half", "second").alias("bucket"))
+    bucket = F.xxhash64("half", "second").alias("bucket")
+    return both.select(*suspects.drop("halves").columns, bucket)
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

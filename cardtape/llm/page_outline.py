@@ -28,10 +28,10 @@ _CLOSES = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
 # The words by which a class, id or role marks what surrounds an article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ads?|adsense|advert\w*|alert|banner|breadcrumbs?|comments?|commentlist|complementary|consent"
-    r"|contentinfo|cookies?|copyright|dialog|discussion|footer|header|masthead|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|share|sharing"
-    r"|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
+    r"(?:ads?|adsense|advert\w*|alert|banner|breadcrumbs?|comments?|commentlist|complementary"
+    r"|consent|contentinfo|cookies?|copyright|dialog|discussion|footer|header|masthead|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply"
+    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""

@@ -37,6 +37,7 @@ _TOKENS = (
     "content_hash bigint, tokens array<struct<token: bigint, parent: bigint, kind: int, "
     "count: bigint, prose: bigint>>"
 )
+_TEMPLATE = "host string, boilerplate array<bigint>, slot bigint"
 _TEXT, _ELEMENT, _CONTAINER = range(3)
 
 
@@ -67,7 +68,7 @@ def deduce_templates(
     frequent = materialize(frequent.where(F.col("size") >= min_support * F.col("pages")))
     valid = frequent.join(_ordered_classes(occurrences, frequent), "vector", "left_semi")
     by_host = valid.groupBy("host").agg(F.collect_list(F.struct("*")).alias("tokens"))
-    return materialize(by_host.mapInArrow(_templates, "host string, boilerplate array<bigint>, slot bigint"))
+    return materialize(by_host.mapInArrow(_templates, _TEMPLATE))
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -78,14 +79,17 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Repeated rows each get the same text. Of equally full containers the first is taken.
     """
     host, template = private_name("host"), private_name("template")
-    known = templates.select(F.col("host").alias(host), F.struct("boilerplate", "slot").alias(template))
+    known = templates.select(
+        F.col("host").alias(host), F.struct("boilerplate", "slot").alias(template)
+    )
 
     def extract(htmls: pa.Array, hosts: pa.Array, found: pa.Array) -> list[list[str]]:
         outlines = map(outline, htmls.to_pylist(), hosts.to_pylist())
         return [list(map(_article, outlines, found.to_pylist()))]
 
     informed = look_up(pages.withColumn(host, _host()), known, [host], "left")
-    return add_columns(informed, "text string", extract, ["html", host, template]).drop(host, template)
+    articles = add_columns(informed, "text string", extract, ["html", host, template])
+    return articles.drop(host, template)
 
 
 def _host() -> Column:
@@ -113,7 +117,8 @@ def _read_tokens(htmls: pa.Array, hosts: pa.Array) -> tuple[list[int], list[list
 
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The vectors of the classes whose tokens come in one order on nearly all their pages."""
-    members = join_to_groups(occurrences, frequent.select("token", "vector", "size"), "token", "page")
+    classes = frequent.select("token", "vector", "size")
+    members = join_to_groups(occurrences, classes, "token", "page")
     order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "token")))["token"])
     orders = members.groupBy("vector", "page").agg(order.alias("order")).groupBy("vector", "order")
     share = (F.max("count") / F.sum("count")).alias("share")

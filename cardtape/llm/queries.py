@@ -86,7 +86,7 @@ def line_token_counts(
     """The tokens of each line of each document, as they fall when the whole is encoded."""
     encoding = load_encoding(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
     counted = attribute_tokens(_documents(spark, data_dir), line_lengths(F.col("text")), encoding)
-    lines = counted.select("doc_id", "doc_tokens", F.posexplode("sections").alias("line_no", "line"))
+    lines = counted.select("*", F.posexplode("sections").alias("line_no", "line"))
     return lines.select("doc_id", "line_no", "line.*", "doc_tokens")
 
 

@@ -22,7 +22,7 @@ _PARTNER_GROWTH = 16
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The stored pairs of `node` and `other` whose full sets overlap by `percent` of their union."""
+    """The stored pairs of `node` and `other` whose full sets share `percent` of their union."""
     demand = materialize(pairs.groupBy("other").agg(F.count("*").alias("size")))
     theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
     mine = pairs.select("node", "other").join(sets.select("node", "shingles"), "node")
@@ -91,8 +91,9 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("length", F.size("shared") - F.expr(f"(n * {percent} + 99) div 100") + 1)
         .where(F.col("length") > 0)
     )
-    prefix = F.posexplode(F.slice("shared", 1, F.col("length").cast("int"))).alias("place", "shingle")
-    rows = ordered.join(sets.select("node", "parity"), "node").select("*", prefix)
+    prefix = F.slice("shared", 1, F.col("length").cast("int"))
+    rows = ordered.join(sets.select("node", "parity"), "node")
+    rows = rows.select("*", F.posexplode(prefix).alias("place", "shingle"))
     left = (F.size("shared") - F.col("place")).alias("left")
     return materialize(rows.select("node", "n", "parity", "shingle", left))
 
@@ -124,9 +125,9 @@ def _possible_links(prefixes: DataFrame, percent: int) -> DataFrame:
         F.bit_count(F.col("a.parity")[word].bitwiseXOR(F.col("b.parity")[word]))
         for word in range(PARITY_WORDS)
     )
-    sizes = (F.col("a.n"), F.col("b.n"))
+    sizes, answering = (F.col("a.n"), F.col("b.n")), F.col("b.component")
     return met.where(
-        ((F.col("b.component") == F.col("b.leader")) | (F.col("b.component") < F.col("a.component")))
+        ((answering == F.col("b.leader")) | (answering < F.col("a.component")))
         & _suffices(F.least("a.left", "b.left"), *sizes, percent)
         & _suffices(F.shiftright(sum(sizes) - distance, 1), *sizes, percent)
     ).select("a.node", F.col("b.node").alias("other"), distance.alias("distance"))

@@ -82,4 +82,5 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 
 def _rows_as_lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.view(np.int64).ravel())
+    offsets = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.view(np.int64).ravel())

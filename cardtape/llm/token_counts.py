@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from cardtape.llm.batches import add_columns, bounds_of, text_bytes
 from cardtape.llm.frames import private_name
 
-# How the byte-level BPE vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level BPE vocabularies split text before merging. The atomic group changes no match;
+# it lets the pattern cross a huge run of white space without exhausting its stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?>(?:\s{256}(?=\s\s))*)\s+(?!\S)|\s+"
+)
 
 # A token belongs to the section that holds this one of its characters.
 RULES = {
@@ -80,7 +84,8 @@ def attribute_tokens(
         origins = text_bounds[:-1].repeat(np.diff(by_text))
         fields = [starts - origins, stops - origins, owned, (touching - inside) * (stops > starts)]
         sections = pa.StructArray.from_arrays(fields, _SECTION_FIELDS)
-        return np.diff(np.searchsorted(first, text_bounds)), pa.ListArray.from_arrays(by_text, sections)
+        totals = np.diff(np.searchsorted(first, text_bounds))
+        return totals, pa.ListArray.from_arrays(by_text, sections)
 
     name = private_name("lengths")
     rows = docs.withColumn(name, F.coalesce(section_lengths.cast("array<bigint>"), F.array()))
@@ -108,5 +113,6 @@ def _section_spans(
     counts = lengths.value_lengths().to_numpy()
     by_text = bounds_of(counts)
     edges = bounds_of(np.maximum(lengths.flatten().fill_null(0).to_numpy(), 0))
-    shifts, ends = (text_bounds - edges[by_text])[:-1].repeat(counts), text_bounds[1:].repeat(counts)
+    shifts = (text_bounds - edges[by_text])[:-1].repeat(counts)
+    ends = text_bounds[1:].repeat(counts)
     return by_text, np.minimum(edges[:-1] + shifts, ends), np.minimum(edges[1:] + shifts, ends)

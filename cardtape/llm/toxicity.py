@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cardtape.llm.batches import (
     add_columns,
     bounds_of,
+    cut_windows,
     hash_stretches,
-    ranges,
     slices,
     split_words,
     sum_by_row,
@@ -88,7 +88,9 @@ def train_toxicity(
     return fit_toxicity(labelled_sample(examples, rows_per_class, sample_bytes))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 0 or 1.
 
     A text that is null or has no words scores 0. Equal texts get equal scores.
@@ -145,8 +147,8 @@ def _postings(coded: Coded) -> _Postings:
 
 
 def _dictionaries(postings: _Postings, toxic: np.ndarray, used: np.ndarray) -> tuple[bytes, bytes]:
-    toxic, ordinary = toxic & used, ~toxic & used
-    return _train_dictionary(postings, toxic, ordinary), _train_dictionary(postings, ordinary, toxic)
+    classes = (toxic & used, ~toxic & used)
+    return _train_dictionary(postings, *classes), _train_dictionary(postings, *reversed(classes))
 
 
 def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -> bytes:
@@ -156,7 +158,8 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -
     ones, such as those of a much-copied text.
     """
     inside, outside = (
-        sum_by_row(texts[postings.texts].astype(np.int32), postings.bounds) for texts in (own, other)
+        sum_by_row(texts[postings.texts].astype(np.int32), postings.bounds)
+        for texts in (own, other)
     )
     share = (inside.sum() + 1) / (inside.sum() + outside.sum() + 2)
     stray = (1 - _MARKER_PRECISION) * (1 - share)
@@ -178,14 +181,13 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -
 
 def _window_savings(coded: Coded, toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes shorter the toxic dictionary makes each window, and the windows by text."""
-    counts = -(-np.diff(coded.bounds) // _WINDOW_WORDS)
-    starts = coded.bounds[:-1].repeat(counts) + ranges(np.zeros_like(counts), counts) * _WINDOW_WORDS
-    stops = np.minimum(starts + _WINDOW_WORDS, coded.bounds[1:].repeat(counts))
+    starts, left, by_text = cut_windows(coded.bounds, _WINDOW_WORDS)
+    stops = starts + np.minimum(left, _WINDOW_WORDS)
     data, padding = coded.codes.tobytes(), bytes(8 * _PADDING_WORDS)
     spans = zip((8 * starts).tolist(), (8 * stops).tolist())
     windows = [data[start:stop] + padding for start, stop in spans]
     savings = _compressed_sizes(windows, ordinary) - _compressed_sizes(windows, toxic)
-    return savings, bounds_of(counts)
+    return savings, by_text
 
 
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:

@@ -11,10 +11,13 @@ ITEM = prose(-1, 25)
 
 
 def write_folder(spark, folder, rows, labels):
-    docs = with_clashes(frame(spark, rows, SCHEMA), "score", "kept", "size")
-    docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": with_clashes(frame(spark, rows, SCHEMA), "score", "kept", "size"),
+        "labels": frame(spark, labels, "doc_id bigint, toxic int"),
+        "benchmark": frame(spark, [(1, ITEM)], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
 
 
 @pytest.fixture
@@ -26,16 +29,23 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     texts = {doc: (prose if doc % 5 else insulting)(doc + 10, 100) for doc in range(200)}
     texts |= {200: texts[1], 201: f"{texts[2]} more", 202: f"{prose(900, 80)} {ITEM}", 203: ITEM}
     texts |= {204: None, 205: "", 206: prose(901, 30_000), None: prose(902, 50)}
-    rows = [(doc, text, None, [None, "a", "b"][at % 3], None) for at, (doc, text) in enumerate(texts.items())]
-    write_folder(spark, tmp_path, rows + rows[3:5], [(doc, int(doc % 5 == 0)) for doc in range(150)])
+    rows = [
+        (doc, text, None, [None, "a", "b"][at % 3], None)
+        for at, (doc, text) in enumerate(texts.items())
+    ]
+    write_folder(
+        spark, tmp_path, rows + rows[3:5], [(doc, int(doc % 5 == 0)) for doc in range(150)]
+    )
 
     listed = by_id(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), "start")
     untoxic, distinct, clean, mixed = (
-        by_id(spark.read.parquet(f"{tmp_path}/out/stages/{name}")) for name, _ in corpus_pipeline.STAGES[:4]
+        by_id(spark.read.parquet(f"{tmp_path}/out/stages/{name}"))
+        for name, _ in corpus_pipeline.STAGES[:4]
     )
     assert {tuple(stage[0]) for stage in (untoxic, distinct, clean, mixed)} == {DOCUMENT_COLUMNS}
     expected = {doc: text for doc, text in texts.items() if doc not in range(0, 200, 5)}
-    assert {row["doc_id"] for row in untoxic} == expected.keys() and len(untoxic) == len(expected) + 2
+    assert {row["doc_id"] for row in untoxic} == expected.keys()
+    assert len(untoxic) == len(expected) + 2
     del expected[200], expected[201]
     assert [(row["doc_id"], row["text"]) for row in distinct] == list(expected.items())
     del expected[203]

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, query, rows_of
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 OTHER_ITEM = "a b c d e f g h i j"
-ITEMS = [(10, ITEM), (10, ITEM), (9, OTHER_ITEM), (2, "Nine, ten"), (3, None), (4, "?"), (None, "x")]
+ITEMS = [
+    (10, ITEM), (10, ITEM), (9, OTHER_ITEM), (2, "Nine, ten"), (3, None), (4, "?"), (None, "x")
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -35,7 +37,11 @@ few_words = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=1
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(few_words, max_size=5), st.lists(st.sampled_from([b"a", b"b", b"c", b"d"])), st.integers(1, 6))
+@given(
+    st.lists(few_words, max_size=5),
+    st.lists(st.sampled_from([b"a", b"b", b"c", b"d"])),
+    st.integers(1, 6),
+)
 def test_automaton_finds_what_comparing_all_windows_finds(item_words, text, window):
     items = [(str(number), item) for number, item in enumerate(item_words)]
     matches, found = build_automaton(items, window).scan(text)
@@ -62,8 +68,12 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
 def test_passages_are_cut_and_covered_documents_dropped(spark):
     before, after = prose(1, 30), prose(2, 30)
     interrupted = f"a b c d e {ITEM} f g h i j"
-    texts = [f"{before}. {ITEM}, {after}", f"so {ITEM}", f" {before} ", None, f"{before} {interrupted}"]
-    rows = by_id(decontaminate(with_clashes(documents(spark, texts), "doc", "n_hit"), benchmark(spark)))
+    texts = [
+        f"{before}. {ITEM}, {after}", f"so {ITEM}", f" {before} ", None, f"{before} {interrupted}"
+    ]
+    rows = by_id(
+        decontaminate(with_clashes(documents(spark, texts), "doc", "n_hit"), benchmark(spark))
+    )
     expected = [(0, f"{before}.\n{after}"), (2, f" {before} "), (3, None), (4, before)]
     assert [(row["doc_id"], row["text"]) for row in rows] == expected
     assert {(row["doc"], row["n_hit"]) for row in rows} == {("extra", "extra")}

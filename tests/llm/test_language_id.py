@@ -55,4 +55,5 @@ def test_job_is_right_on_held_out_documents(spark, sample_corpus):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_corpus, "documents")}
     rows = by_id(queries.document_languages(spark, sample_corpus))
     assert len(rows) == len(truth) and list(rows[0]) == ["doc_id", "held_out", "lang_pred", "score"]
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+    right = [row["lang_pred"] == truth[row["doc_id"]] for row in rows if row["held_out"]]
+    assert np.mean(right) > 0.97

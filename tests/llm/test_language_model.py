@@ -58,7 +58,9 @@ def test_the_mixer_adapts_to_a_text_as_it_reads(fitted):
 def test_scores_match_counting_by_hand(spark, broadcast_words):
     model = train_language_model(documents(spark, TRAINING), BITS, broadcast_words)
     expected_tables = mixing.predictors_from(count(TRAINING), BITS)
-    assert np.array_equal(mixing.Predictors(*model.predictors.value).log_odds, expected_tables.log_odds)
+    assert np.array_equal(
+        mixing.Predictors(*model.predictors.value).log_odds, expected_tables.log_odds
+    )
 
     def tokens(text):
         return [*words(lower(text)), None]

@@ -42,9 +42,14 @@ def test_bad_files_and_positions_are_refused():
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_files_give_back_what_the_tokenizer_gives_for_whole_texts(spark, configure, tmp_path, vocabulary):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
-    tricky = ["it 's IT'S e ́ ΟΔΟΣ Σ", "a<|endoftext|>b <|ENDOFTEXT|>", *(prose(n, 40) for n in range(30))]
+def test_files_give_back_what_the_tokenizer_gives_for_whole_texts(
+    spark, configure, tmp_path, vocabulary
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "3"})
+    tricky = [
+        "it 's IT'S e ́ ΟΔΟΣ Σ", "a<|endoftext|>b <|ENDOFTEXT|>", *(prose(n, 40) for n in range(30))
+    ]
     rows = [*enumerate([*ODD_TEXTS, *tricky]), (None, "last"), (3, "x"), (-5, "first")][::-1]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string"), "start", "content")
     write_token_files(docs, str(tmp_path), tokenizer_file(vocabulary), end_id=2, file_tokens=500)
@@ -67,5 +72,8 @@ def test_files_give_back_what_the_tokenizer_gives_for_whole_texts(spark, configu
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, tmp_path, texts):
-    write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 2)
-    assert [row["n_tokens"] for row in by_id(read_token_files(spark, str(tmp_path)))] == [1] * len(texts)
+    write_token_files(
+        documents(spark, texts), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 2
+    )
+    stored = by_id(read_token_files(spark, str(tmp_path)))
+    assert [row["n_tokens"] for row in stored] == [1] * len(texts)

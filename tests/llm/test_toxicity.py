@@ -22,7 +22,8 @@ def insulting(seed: int, length: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(prose if seed % 5 else insulting)(seed, 20 + seed % 7 * 50) for seed in range(400)]
-    labels = [(seed, int(seed % 5 == 0)) for seed in range(402)] + [(1, None), (None, 1), (5, 0), (2, 0)]
+    labels = [(seed, int(seed % 5 == 0)) for seed in range(402)]
+    labels += [(1, None), (None, 1), (5, 0), (2, 0)]
     docs = with_clashes(documents(spark, [*texts, None, ""]), "label", "toxic")
     return train_toxicity(docs, frame(spark, labels, LABELS))
 
@@ -36,7 +37,9 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 
 def test_odd_rows_are_clean(spark, model):
-    rows = by_id(score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model))
+    rows = by_id(
+        score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model)
+    )
     assert [row["score"] for row in rows[:3]] == [0, 0, 0]
     assert all(0 <= row["score"] < 0.7 and row["predicted"] == 0 for row in rows)
     assert score_toxicity(documents(spark, []), model).count() == 0
@@ -54,5 +57,9 @@ def test_job_is_right_on_held_out_documents(spark, sample_corpus):
     rows = by_id(queries.toxicity_scores(spark, sample_corpus))
     assert list(rows[0]) == ["doc_id", "held_out", "score", "predicted"]
     for label, least in ((1, 0.7), (0, 0.97)):
-        verdicts = [row["predicted"] for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label]
+        verdicts = [
+            row["predicted"]
+            for row in rows
+            if row["held_out"] and labels.get(row["doc_id"]) == label
+        ]
         assert verdicts.count(label) >= least * len(verdicts) > 0

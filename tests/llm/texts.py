@@ -14,7 +14,9 @@ SYLLABLES = "ba de fi go ku la me ni po ru sa te".split()
 
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     choose = random.Random(seed)
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words)
+    )
 
 
 ODD_TEXTS = [
