@@ -21,6 +21,9 @@ _STARTS = 2
 # A start has settled once no centre moves by more than this many stat points.
 _SETTLED_STEP = 0.2
 
+# Passes go on after that until no larger share of the cards is nearer to another group's mean.
+_MOST_MISPLACED = 0.05
+
 
 def find_archetypes(card_stats: DataFrame, groups: int = 6) -> tuple[DataFrame, DataFrame]:
     """Each card's `archetype` and `distance` to its group's mean, and the groups' `mean`s.
@@ -30,12 +33,14 @@ def find_archetypes(card_stats: DataFrame, groups: int = 6) -> tuple[DataFrame,
     """
     complete = card_stats.where(has_all_stats())
     points = materialize(complete.groupBy(stat_vector()).agg(F.count("*").alias("cards")))
-    centres = _without_empty_groups(points, _best_centres(points, groups), groups)
-    cards = F.col("cards")
-    mean = (F.sum(F.col("stats")[axis] * cards) / F.sum(cards) for axis in range(len(STATS)))
-    members = points.groupBy(_nearest(centres)["archetype"].alias("archetype"))
-    means = materialize(members.agg(F.sum(cards).alias("cards"), F.array(*mean).alias("mean")))
-    return _assign(card_stats, centres, _in_order(means)), means
+    centres = _best_centres(points, groups)
+    while True:
+        centres = _without_empty_groups(points, centres, groups)
+        means = _group_means(points, centres)
+        moved = _in_order(means)
+        if _misplaced_share(points, centres, moved) <= _MOST_MISPLACED:
+            return _assign(card_stats, centres, moved), means
+        centres = moved
 
 
 def assign_archetypes(card_stats: DataFrame, means: DataFrame) -> DataFrame:
@@ -56,6 +61,19 @@ def _best_centres(points: DataFrame, groups: int) -> Centres:
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
+def _group_means(points: DataFrame, centres: Centres) -> DataFrame:
+    cards = F.col("cards")
+    mean = (F.sum(F.col("stats")[axis] * cards) / F.sum(cards) for axis in range(len(STATS)))
+    members = points.groupBy(_nearest(centres)["archetype"].alias("archetype"))
+    return materialize(members.agg(F.sum(cards).alias("cards"), F.array(*mean).alias("mean")))
+
+
+def _misplaced_share(points: DataFrame, centres: Centres, means: Centres) -> float:
+    own = squared_distance(F.col("stats"), _literal(means)[_nearest(centres)["archetype"]])
+    misplaced = F.when(_nearest(means)["squared_distance"] < own, F.col("cards"))
+    return points.agg(F.sum(misplaced) / F.sum("cards")).first()[0] or 0.0
+
+
 def _without_empty_groups(points: DataFrame, centres: Centres, groups: int) -> Centres:
     """Replace centres that no card is nearest to by the cards that are farthest from any."""
     while centres:

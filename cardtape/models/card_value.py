@@ -11,6 +11,8 @@ from cardtape.functions.cards import card_version, is_holdout, or_unknown
 from cardtape.market import STATS
 from cardtape.models.training import fit_regression
 from cardtape.operators.card_history import median_prices
+from cardtape.operators.skew import look_up
+from cardtape.sources.scratch import materialize
 
 # Each numeric attribute's scale. Values beyond it are typing errors and count as its end.
 _SCALES = {"rating": 99, **dict.fromkeys(STATS, 99), "weak_foot": 5, "skills": 5}
@@ -46,7 +48,7 @@ def features(card_stats: DataFrame, card_types: DataFrame) -> DataFrame:
         or_unknown("card_position").alias("position"),
         tier.alias("tier"),
         # Without a type, the rating also hints at how likely the card is to be special.
-        F.when(F.isnull("version"), tier).alias("untyped_tier"),
+        F.when(F.isnull("version"), tier).otherwise("typed").alias("untyped_tier"),
     )
 
 
@@ -72,8 +74,8 @@ def quality(predicted: DataFrame) -> DataFrame:
     def error(log_price: Column) -> Column:
         return F.sqrt(F.avg((log_price - F.col("label")) ** 2))
 
-    held_out = priced.where("is_holdout").join(tiers, "tier", "left").withColumn("guess", guess)
-    return held_out.agg(
+    held_out = look_up(priced.where("is_holdout"), materialize(tiers), ["tier"], "left")
+    return held_out.withColumn("guess", guess).agg(
         F.lit("root_mean_squared_log_error").alias("metric"),
         F.count("*").alias("held_out_rows"),
         error(F.log("predicted_price")).alias("model"),

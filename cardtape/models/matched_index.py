@@ -19,6 +19,7 @@ from cardtape.market import BASE_DAY
 from cardtape.operators.cards import offers
 
 _TERMS_SCHEMA = "rating int, day int, other_day int, overlap double, cards bigint, offset double"
+_TERM_KEYS = ["rating", "day", "other_day"]
 _LEVELS_SCHEMA = "rating int, day int, cards bigint, level double"
 
 
@@ -35,7 +36,7 @@ def matched_index(ticks: DataFrame, base_day: date = BASE_DAY) -> DataFrame:
     )
     equations = (
         histories.mapInPandas(_equation_terms, _TERMS_SCHEMA)
-        .groupBy("rating", "day", "other_day")
+        .groupBy(*_TERM_KEYS)
         .agg(*(F.sum(name).alias(name) for name in ("overlap", "cards", "offset")))
     )
     base = (base_day - date(1970, 1, 1)).days
@@ -56,32 +57,39 @@ def matched_index(ticks: DataFrame, base_day: date = BASE_DAY) -> DataFrame:
 
 
 def _equation_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum, per rating and batch of cards, what they add to the equations.
+    """Sum, per rating, what a task's cards add to the equations.
 
     `overlap` adds 1/n for each card with n observations that is seen on both days. On the
     diagonal, `cards` counts observations and `offset` adds their distance from the card's mean.
     """
+    total = None
     for batch in batches:
-        for rating, cards in batch.groupby("rating"):
-            lengths = cards["day"].map(len).to_numpy()
-            card = np.repeat(np.arange(len(cards)), lengths)
-            days, place = np.unique(np.concatenate(cards["day"].tolist()), return_inverse=True)
-            log_price = np.concatenate(cards["log_price"].tolist())
-            offsets = log_price - (np.bincount(card, log_price) / lengths)[card]
-            seen = np.zeros((len(cards), len(days)))
-            seen[card, place] = 1
-            overlap = seen.T @ (seen / lengths[:, None])
-            one, other = np.nonzero(overlap)
-            yield pd.DataFrame(
-                {
-                    "rating": rating,
-                    "day": days[one],
-                    "other_day": days[other],
-                    "overlap": overlap[one, other],
-                    "cards": np.bincount(place)[one] * (one == other),
-                    "offset": np.bincount(place, offsets)[one] * (one == other),
-                }
-            )
+        parts = [_rating_terms(rating, cards) for rating, cards in batch.groupby("rating")]
+        total = pd.concat([total, *parts]).groupby(_TERM_KEYS, as_index=False).sum()
+    if total is not None:
+        yield total
+
+
+def _rating_terms(rating: int, cards: pd.DataFrame) -> pd.DataFrame:
+    lengths = cards["day"].map(len).to_numpy()
+    card = np.repeat(np.arange(len(cards)), lengths)
+    days, place = np.unique(np.concatenate(cards["day"].tolist()), return_inverse=True)
+    log_price = np.concatenate(cards["log_price"].tolist())
+    offsets = log_price - (np.bincount(card, log_price) / lengths)[card]
+    seen = np.zeros((len(cards), len(days)))
+    seen[card, place] = 1
+    overlap = seen.T @ (seen / lengths[:, None])
+    one, other = np.nonzero(overlap)
+    return pd.DataFrame(
+        {
+            "rating": rating,
+            "day": days[one],
+            "other_day": days[other],
+            "overlap": overlap[one, other],
+            "cards": np.bincount(place)[one] * (one == other),
+            "offset": np.bincount(place, offsets)[one] * (one == other),
+        }
+    )
 
 
 def _date_levels(terms: pd.DataFrame, base: int) -> pd.DataFrame:

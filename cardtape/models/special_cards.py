@@ -9,6 +9,7 @@ from cardtape.functions.times import Phase, capture_phase
 from cardtape.market import NORMAL_VERSION
 from cardtape.models.training import fit_classifier
 from cardtape.operators.cards import offers
+from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 _NUMBERS = ("regular_share", "special_share", "log_ticks", "premium", "rating")
@@ -32,7 +33,8 @@ def features(ticks: DataFrame) -> DataFrame:
     usual = F.try_divide(F.sum(F.col("log_price") * F.col("regular_share")), F.sum("regular_share"))
     ratings = cards.groupBy("rating").agg(F.coalesce(usual, F.avg("log_price")).alias("usual"))
     premium = F.col("log_price") - F.col("usual")
-    return cards.join(ratings, "rating").withColumn("premium", premium).select("p_oid", *_NUMBERS)
+    compared = look_up(cards, materialize(ratings), ["rating"])
+    return compared.withColumn("premium", premium).select("p_oid", *_NUMBERS)
 
 
 def examples(ticks: DataFrame, card_types: DataFrame) -> DataFrame:

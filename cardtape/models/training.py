@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from cardtape.sources.tables import Table
 from cardtape.sources.warehouse import Warehouse
 
-# Categories are hashed into this many slots, so their number cannot inflate the model.
-_CATEGORY_SLOTS = 512
-
 _RIDGE = 1e-3
 
 # A fit ends when a pass over the examples lowers the loss by less than this share.
@@ -31,14 +28,17 @@ _QUALITY_SCHEMA = (
 def fit_regression(
     examples: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> PipelineModel:
-    """A ridge regression of `label`, solved from a single pass over the examples."""
+    """A ridge regression of `label`. Each category has its own weight, and an unseen one none."""
     stages, inputs = [], list(numbers)
     if categories:
-        hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, outputCol="categories")
-        stages.append(hasher.setInputCols(list(categories)))
-        inputs.append("categories")
+        codes, flags = ([f"{name}_{kind}" for name in categories] for kind in ("code", "flags"))
+        stages += [
+            StringIndexer(inputCols=list(categories), outputCols=codes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=codes, outputCols=flags),
+        ]
+        inputs += flags
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LinearRegression(regParam=_RIDGE, solver="normal"))
+    stages.append(LinearRegression(regParam=_RIDGE))
     return Pipeline(stages=stages).fit(_or_neutral(examples.select("label", *numbers, *categories)))
 
 

@@ -80,7 +80,7 @@ def fodder_costs(segments: DataFrame, ticks: DataFrame) -> DataFrame:
     slot = F.least(floor_time("scrape_timestamp", QUARTER_HOUR), newest)
     squads = _rated_squads(_newest_scrapes(segments, ["sbc_link"])).withColumn("slot", slot)
     return (
-        squads.join(prices, ["rating", "slot"], "left")
+        look_up(squads, materialize(prices), ["rating", "slot"], "left")
         .groupBy("sbc_link", "scrape_timestamp")
         .agg(
             F.count("*").alias("rated_squads"),

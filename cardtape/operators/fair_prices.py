@@ -1,26 +1,32 @@
-"""Fair prices by sigma clipping: discard a card's extreme offers until none is left."""
+"""Fair prices by sigma clipping: discard a card's extreme offers until none is left.
 
-from collections.abc import Iterator
+All arithmetic is on whole cents, so a price on the bound fares the same wherever it is judged.
+"""
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count
+from math import isqrt
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cardtape.functions.amounts import mean_price
 from cardtape.operators.cards import offers
-from cardtape.operators.skew import hot_group_min_rows
+from cardtape.operators.skew import hot_group_min_rows, look_up
 from cardtape.sources.scratch import materialize
 
-# An offer is extreme if it is farther from the mean than this many deviations plus the margin.
+# An offer is extreme if it is farther from the mean than this many deviations plus 0.001 coins.
 DEVIATIONS = 3
-MARGIN = 0.001
 
 _SCHEMA = "p_oid string, fair_price double, kept_ticks bigint, dropped_ticks bigint, rounds int"
 
+# Squares of prices overflow a decimal sum, so they are summed in parts of nine digits.
+_PART = 10**9
+
 
 def fair_prices(ticks: DataFrame) -> DataFrame:
     """The mean of what remains of each card's offers, with what it took to get there.
@@ -28,76 +34,82 @@ def fair_prices(ticks: DataFrame) -> DataFrame:
     Offers are first counted per distinct price. A card with few enough of those is finished
     inside one task. Any other is clipped by repeated aggregation across the cluster.
     """
-    offered = offers(ticks).select("p_oid", "price")
-    levels = materialize(offered.groupBy("p_oid", "price").agg(F.count("*").alias("ticks")))
+    cents = (F.col("price") * 100).cast("bigint").alias("cents")
+    levels = materialize(offers(ticks).groupBy("p_oid", cents).agg(F.count("*").alias("ticks")))
     wide = levels.groupBy("p_oid").count().where(F.col("count") > hot_group_min_rows(ticks))
     if wide.isEmpty():
         return _clip_within_tasks(levels)
-    wide = materialize(wide)
-    narrow_cards = _clip_within_tasks(levels.join(wide, "p_oid", "left_anti"))
-    return narrow_cards.unionByName(_clip_across_tasks(offered.join(wide, "p_oid", "left_semi")))
+    ranges = materialize(wide.select("p_oid", F.lit(0).alias("low"), F.lit(_PART**2).alias("high")))
+    narrow = look_up(levels, ranges, ["p_oid"], "left").where(F.isnull("low"))
+    return _clip_within_tasks(narrow).unionByName(_clip_across_tasks(levels, ranges))
+
+
+def kept_range(ticks: int, total: int, squares: int) -> tuple[int, int]:
+    """The lowest and highest price that is not extreme, from the count, sum and sum of squares."""
+    # The reach is in tenths of a cent, times the number of ticks.
+    spread = (10 * DEVIATIONS) ** 2 * ticks * (ticks * squares - total**2) // max(ticks - 1, 1)
+    reach = isqrt(spread) + ticks
+    return -((reach - 10 * total) // (10 * ticks)), (10 * total + reach) // (10 * ticks)
 
 
 def _clip_within_tasks(levels: DataFrame) -> DataFrame:
-    level = F.struct(F.col("price").cast("double").alias("price"), "ticks")
-    cards = levels.groupBy("p_oid").agg(F.sort_array(F.collect_list(level)).alias("levels"))
-    return cards.select("p_oid", "levels.price", "levels.ticks").mapInArrow(_clip_batches, _SCHEMA)
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        card = pc.list_parent_indices(batch["price"]).to_numpy()
-        price = batch["price"].flatten().to_numpy()
-        ticks = batch["ticks"].flatten().to_numpy().astype(float)
-        offered = np.bincount(card, ticks)
-        passes = np.zeros(len(batch), np.int32)
-        while True:
-            kept = np.bincount(card, ticks)
-            mean = np.bincount(card, ticks * price) / kept
-            offset = np.abs(price - mean[card])
-            deviation = np.sqrt(np.bincount(card, ticks * offset**2) / np.maximum(kept - 1, 1))
-            extreme = (ticks > 0) & (offset > DEVIATIONS * deviation[card] + MARGIN)
-            if not extreme.any():
-                break
-            ticks[extreme] = 0
-            passes[np.unique(card[extreme])] += 1
-        yield pa.record_batch(
-            {
-                "p_oid": batch["p_oid"],
-                "fair_price": mean,
-                "kept_ticks": kept.astype(np.int64),
-                "dropped_ticks": (offered - kept).astype(np.int64),
-                "rounds": passes,
-            }
-        )
+    ascending = F.sort_array(F.collect_list(F.struct("cents", "ticks"))).alias("levels")
+    cards = levels.groupBy("p_oid").agg(ascending).select("p_oid", "levels.cents", "levels.ticks")
+    return _for_each_card(cards, _clip_card, _SCHEMA)
+
+
+def _clip_card(card: str, cents: list[int], ticks: list[int]) -> tuple:
+    running = [
+        list(accumulate((times * price**power for price, times in zip(cents, ticks)), initial=0))
+        for power in range(3)
+    ]
+    start, stop = 0, len(cents)
+    for passes in count():
+        kept, total, squares = (sums[stop] - sums[start] for sums in running)
+        low, high = kept_range(kept, total, squares)
+        if low <= cents[start] and cents[stop - 1] <= high:
+            return card, total / (100 * kept), kept, running[0][-1] - kept, passes
+        start, stop = bisect_left(cents, low, start, stop), bisect_right(cents, high, start, stop)
 
 
-def _clip_across_tasks(offered: DataFrame) -> DataFrame:
-    """Narrow each card's range of kept prices pass by pass; its offers are never regrouped."""
-    offered = materialize(offered)
-    unbounded = {"low": F.lit(0), "high": F.lit(np.inf)}
-    ranges = offered.select("p_oid").distinct().withColumns(unbounded)
-    is_kept = F.col("price").cast("double").between(F.col("low"), F.col("high"))
-    price = F.when(is_kept, F.col("price"))
-    reach = DEVIATIONS * F.zeroifnull(F.stddev_samp(price)) + MARGIN
-    cheapest, dearest = F.min(price).cast("double"), F.max(price).cast("double")
-    low, high = mean_price(price) - reach, mean_price(price) + reach
+def _clip_across_tasks(levels: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Narrow each card's range of kept prices pass by pass; its prices are never regrouped."""
+    cents = F.when(F.col("cents").between(F.col("low"), F.col("high")), F.col("cents"))
+    ticks = F.when(F.isnotnull(cents), F.col("ticks")).cast("decimal(18,0)")
+    upper, lower = F.expr(f"cents div {_PART}"), F.col("cents") % _PART
+    terms = (F.lit(1), cents, upper * upper, upper * lower, lower * lower)
     settled = []
     for passes in count():
-        cards = materialize(
-            offered.join(ranges, "p_oid")
-            .groupBy("p_oid")
-            .agg(
-                mean_price(price).alias("fair_price"),
-                F.count(price).alias("kept_ticks"),
-                (F.count("*") - F.count(price)).alias("dropped_ticks"),
-                F.lit(passes).alias("rounds"),
-                F.greatest(cheapest, low).alias("low"),
-                F.least(dearest, high).alias("high"),
-                ((low <= cheapest) & (dearest <= high)).alias("is_settled"),
-            )
+        sums = look_up(levels, ranges, ["p_oid"]).groupBy("p_oid").agg(
+            F.lit(passes).alias("passes"),
+            F.sum("ticks").alias("offered"),
+            F.min(cents).alias("cheapest"),
+            F.max(cents).alias("dearest"),
+            F.array(*(F.sum(ticks * term.cast("decimal(19,0)")) for term in terms)).alias("sums"),
         )
+        schema = f"{_SCHEMA}, low bigint, high bigint, is_settled boolean"
+        cards = materialize(_for_each_card(sums, _judge_sums, schema))
         settled.append(cards.where("is_settled").drop("low", "high", "is_settled"))
         ranges = cards.where(~F.col("is_settled")).select("p_oid", "low", "high")
         if ranges.isEmpty():
             return reduce(DataFrame.unionByName, settled)
+
+
+def _judge_sums(
+    card: str, passes: int, offered: int, cheapest: int, dearest: int, sums: list
+) -> tuple:
+    kept, total, uppers, mixed, lowers = map(int, sums)
+    low, high = kept_range(kept, total, (uppers * _PART + 2 * mixed) * _PART + lowers)
+    result = (card, total / (100 * kept), kept, offered - kept, passes)
+    return *result, max(low, cheapest), min(high, dearest), low <= cheapest and dearest <= high
+
+
+def _for_each_card(cards: DataFrame, compute: Callable[..., tuple], schema: str) -> DataFrame:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (compute(*(value.as_py() for value in card)) for card in zip(*batch.columns))
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=columns)
+
+    return cards.mapInArrow(run, schema)

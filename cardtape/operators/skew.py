@@ -52,9 +52,9 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     partitions = shuffle_partitions(rows)
     key = F.xxhash64(*keys)
-    sizes = rows.select(key.alias("key")).rollup("key").count()
+    sizes = rows.groupBy(key).count()
     large = sizes.where(F.col("count") > hot_group_min_rows(rows))
-    # The rollup's grand total comes first.
-    largest = large.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(partitions + 1)
-    hot = [value for value, size in largest[1:] if size * partitions > largest[0]["count"]]
+    largest = large.orderBy(F.desc("count")).take(partitions)
+    total = rows.count() if largest else 0
+    hot = [value for value, size in largest if size * partitions > total]
     return key.isin(hot) if hot else None

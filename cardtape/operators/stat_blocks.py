@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from itertools import count, takewhile
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtape.market import STATS
 from cardtape.operators.ordered import numbered
+from cardtape.operators.skew import shuffle_partitions
 from cardtape.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -63,13 +64,17 @@ class StatBlocks:
 
         Seekers have the group, their own `block` and `stats`. At each level `narrow` gets them
         beside the boxes they may enter, with each box's summaries and the columns that
-        `GAPS_TO_BOX` uses, and returns the rows worth following.
+        `GAPS_TO_BOX` uses, and returns the rows worth following. The seekers of a large box
+        enter it by several lanes, so that a huge group does not meet in one task.
         """
         columns = seekers.columns
-        seekers = seekers.withColumn("box", F.lit(0))
+        seekers = seekers.withColumns(
+            {"box": F.lit(0), "lanes": F.lit(shuffle_partitions(seekers))}
+        )
         for boxes in self.levels:
-            entered = narrow(_with_stat_columns(seekers).join(boxes, [self.group, "box"]))
-            seekers = entered.select(*columns, F.col("inner_box").alias("box"))
+            queued = _with_stat_columns(seekers).withColumn("lane", F.col("block") % F.col("lanes"))
+            entered = narrow(queued.drop("lanes").join(boxes, [self.group, "box", "lane"]))
+            seekers = entered.select(*columns, F.col("inner_box").alias("box"), "lanes")
         # Visitors travel with those of a few nearby blocks, which bounds a row however
         # popular the visited block is.
         visitor = F.struct(*(name for name in columns if name not in (self.group, "block")))
@@ -88,14 +93,22 @@ def as_matrix(flat_stats: np.ndarray) -> np.ndarray:
 
 
 def _boxes(packs: DataFrame, group: str, width: int, summaries: dict[str, Column]) -> DataFrame:
-    """The bounds of every `inner_box` of `width` blocks, with the `box` that contains it."""
+    """The bounds of every `inner_box` of `width` blocks, once per lane of the `box` around it.
+
+    A box has a lane for each of its blocks, up to the number of shuffle partitions.
+    """
     points = _with_stat_columns(packs.select(group, "block", F.inline("members")))
+    most_lanes = F.lit(shuffle_partitions(packs))
     boxes = points.groupBy(group, F.floor(F.col("block") / width).alias("inner_box")).agg(
         *(F.min(stat).alias(f"low_{stat}") for stat in STATS),
         *(F.max(stat).alias(f"high_{stat}") for stat in STATS),
         *(summary.alias(name) for name, summary in summaries.items()),
+        F.least(F.max("block") - F.min("block") + 1, most_lanes).alias("lanes"),
     )
-    return materialize(boxes.withColumn("box", F.floor(F.col("inner_box") / _FAN_OUT)))
+    outer_lanes = F.least(F.sum("lanes").over(Window.partitionBy(group, "box")), most_lanes)
+    boxes = boxes.withColumn("box", F.floor(F.col("inner_box") / _FAN_OUT))
+    boxes = boxes.withColumn("lane", F.sequence(F.lit(0), outer_lanes - 1))
+    return materialize(boxes.withColumn("lane", F.explode("lane")))
 
 
 def _with_stat_columns(rows: DataFrame) -> DataFrame:

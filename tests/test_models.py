@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from cardtape.market import BASE_DAY, STATS
-from cardtape.models import card_value
+from cardtape.models import archetypes, card_value, matched_index
 from cardtape.models.archetypes import assign_archetypes
-from cardtape.models.training import ModelStore
+from cardtape.models.training import ModelStore, fit_regression
 from cardtape.plans import modelling
 from cardtape.sources.inputs import read_table
 from cardtape.sources.warehouse import Warehouse
@@ -220,3 +220,22 @@ def test_matched_index_follows_chains_and_skips_unlinked_days(spark, tmp_path):
     result = modelling.matched_card_index(spark, add_rows(tmp_path, "price_ticks", ticks))
     expected = [(date(2024, 9, 26), 1, 100.0), (BASE_DAY, 1, 100.0), (date(2024, 9, 28), 2, 200.0)]
     assert_same_rows(rows_of(result), [(84, *row) for row in expected])
+
+
+def test_a_task_emits_its_equation_terms_once():
+    batch = pd.DataFrame({"rating": [84], "day": [np.array([1, 2])], "log_price": [np.ones(2)]})
+    (terms,) = matched_index._equation_terms(iter([batch] * 5))
+    assert (list(terms["overlap"]), list(terms["cards"])) == ([2.5] * 4, [5, 0, 0, 5])
+
+
+def test_archetypes_go_on_from_a_fit_that_stopped_early(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archetypes, "_best_centres", lambda *_: [[0] * 6, [1] * 6])
+    add_rows(tmp_path, "card_stats", [card(f"{n:02d}", [n] * 6) for n in (0, 1, 2, 50, 51)])
+    groups, _ = archetypes.find_archetypes(read_table(spark, str(tmp_path), "card_stats"), 2)
+    assert [row[1] for row in rows_of(groups)] == [0, 0, 0, 1, 1]
+
+
+def test_no_two_categories_share_a_weight(spark):
+    rows = spark.sql("SELECT double(id % 7) AS label, string(id) AS version FROM range(600)")
+    fitted = fit_regression(rows, [], ["version"]).transform(rows)
+    assert fitted.where("abs(prediction - label) > 0.75").isEmpty()
