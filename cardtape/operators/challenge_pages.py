@@ -6,7 +6,7 @@ of repeats and the choice of pages are Spark expressions and joins.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardtape.functions.csv_text import INTEGER
@@ -84,13 +84,15 @@ def listed_challenges(checked: DataFrame, origin: str = SITE_ORIGIN) -> DataFram
     )
 
 
-def newest_usable_captures(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """The `capture_id` of the newest page that answered properly, for each linked address."""
+def newest_usable_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The newest page that answered properly, for each linked address.
+
+    Each task keeps only its own newest capture of an address before the markup is shuffled.
+    """
     usable = pages.where((F.col("html") != "") & (F.col("http_status") < 400))
-    newest = usable.groupBy(F.col("url").alias("sbc_link")).agg(
-        F.max(F.struct("fetched_at", "capture_id")).alias("capture")
-    )
-    return newest.join(links.distinct(), "sbc_link", "left_semi").select("capture.capture_id")
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("capture_id"))
+    newest = usable.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
+    return newest.join(links.select(F.col("sbc_link").alias("url")).distinct(), "url", "left_semi")
 
 
 def challenge_details(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def challenge_details(links: DataFrame, pages: DataFrame) -> DataFrame:
         strip_lines("requirements").alias("requirements"),
         strip("cost").alias("segment_cost"),
     )
-    return links.join(segments, "sbc_link")
+    return links.where(F.col("sbc_link") != NOT_AVAILABLE).join(segments, "sbc_link")
 
 
 def _is_broken(tile: Column) -> Column:

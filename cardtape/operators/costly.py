@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; leave a larger one in place.
 
-    Markup and CSV compress so well that a single split can hold most of the parsing.
+    Markup and CSV compress so well that a single split can hold most of the parsing. Rows that
+    have been shuffled since are judged by the `scan` that they came from.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, key) if splits < cores else rows
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

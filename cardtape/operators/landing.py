@@ -64,9 +64,9 @@ def split_large_files(checked: DataFrame, most_records: int) -> DataFrame:
     return checked.where(~is_large).unionByName(dealt)
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
+def verdicts(checked: DataFrame, *more: str) -> DataFrame:
     """What the check found for each file, without the file's content."""
-    return checked.select("file_name", "dataset", "status", "records", "bad_records")
+    return checked.select("file_name", "dataset", "status", "records", "bad_records", *more)
 
 
 def sound_records(checked: DataFrame, layout: Layout) -> DataFrame:

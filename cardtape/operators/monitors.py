@@ -1,11 +1,11 @@
 """What the live monitors compute. Each result can be merged with the result of later ticks."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtape.functions.amounts import mean_price
 from cardtape.functions.times import HOUR, floor_time, price_date
 from cardtape.operators.cards import offers
 
@@ -36,18 +36,28 @@ def as_ticks(latest: DataFrame) -> DataFrame:
     return latest.select("p_oid", both.alias("dttm_price", "price"))
 
 
-def sliding_prices(ticks: DataFrame) -> DataFrame:
+def sliding_sums(ticks: DataFrame) -> DataFrame:
     """Each rating's offers over one-hour windows that start every quarter hour."""
     windows = offers(ticks).groupBy("rating", F.window("dttm_price", "1 hour", "15 minutes"))
     summed = windows.agg(
         F.count("*").alias("ticks"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
-        mean_price().alias("avg_price"),
+        F.sum("price").cast("decimal(38,2)").alias("price_sum"),
     )
     return summed.select("rating", F.col("window.start").alias("window_start"), *summed.columns[2:])
 
 
+def merge_sliding_sums(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    both = arrived.unionByName(known.select(*arrived.columns))
+    return both.groupBy("rating", "window_start").agg(
+        F.sum("ticks").alias("ticks"),
+        F.min("low_price").alias("low_price"),
+        F.max("high_price").alias("high_price"),
+        F.sum("price_sum").alias("price_sum"),
+    )
+
+
 def daily_lows(ticks: DataFrame, known: DataFrame) -> DataFrame:
     """Each card's lowest offer per day, among the ticks and the lows that are already known."""
     arrived = offers(ticks).select("p_oid", price_date(), F.col("price").alias("low_price"))
@@ -56,11 +66,12 @@ def daily_lows(ticks: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def price_drops(lows: DataFrame) -> DataFrame:
-    """The daily lows that fell far enough below the card's low of the calendar day before."""
+    """Add the card's low of the calendar day before, and whether the fall `is_alert`."""
     by_day = Window.partitionBy("p_oid").orderBy("price_date")
     is_next_day = F.datediff("price_date", F.lag("price_date").over(by_day)) == 1
     compared = lows.withColumn("previous_low", F.when(is_next_day, F.lag("low_price").over(by_day)))
-    return compared.where(F.col("low_price") * 100 <= F.col("previous_low") * ALERT_PERCENT)
+    fell = F.col("low_price") * 100 <= F.col("previous_low") * ALERT_PERCENT
+    return compared.withColumn("is_alert", fell.eqNullSafe(True))
 
 
 def sighting_spans(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -69,7 +80,7 @@ def sighting_spans(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     However often a card is seen, this leaves it only a few rows per day.
     """
     stretch = floor_time("dttm_price", gap).alias("stretch")
-    spans = offers(ticks).groupBy("p_oid", stretch).agg(
+    spans = offers(ticks).groupBy("p_oid", price_date(), stretch).agg(
         F.min("dttm_price").alias("first_seen"),
         F.max("dttm_price").alias("last_seen"),
         F.count("*").alias("ticks"),
@@ -78,15 +89,17 @@ def sighting_spans(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return spans.drop("stretch")
 
 
-def merge_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join a card's spans or sessions wherever they overlap or lie at most one gap apart."""
-    in_time = Window.partitionBy("p_oid").orderBy("first_seen")
+def merge_sessions(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """Join a key's spans or sessions wherever they overlap or lie at most one gap apart."""
+    in_time = Window.partitionBy(*keys).orderBy("first_seen")
     seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.col("first_seen") > F.col("seen_until") + gap
     return (
         spans.withColumn("seen_until", seen_until)
         .withColumn("session", F.count_if(starts_anew).over(in_time))
-        .groupBy("p_oid", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),

@@ -11,7 +11,7 @@ from cardtape.operators import challenge_pages, listings
 from cardtape.operators.costly import use_all_cores
 from cardtape.session import run_together
 from cardtape.sources.inputs import read_table
-from cardtape.sources.landing import in_layout, read_link_manifest, write_landing
+from cardtape.sources.landing import content_digest, in_layout, read_link_manifest, write_landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
 from cardtape.sources.scratch import materialize
 from cardtape.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def capture_challenge_list(
     broken = checked.where(F.col("status") == "broken")
     rows = challenge_pages.listed_challenges(checked, origin)
     writes = [
-        lambda: warehouse.quarantine("challenge_pages", broken, run_stamp(as_of)),
+        lambda: _quarantine(warehouse, "challenge_pages", broken, as_of),
         lambda: write_landing(rows, CHALLENGES, warehouse.landing_dir, as_of),
         lambda: warehouse.extract(LINK_MANIFEST).publish(in_layout(rows, CHALLENGES), as_of),
     ]
@@ -75,10 +75,9 @@ def capture_challenge_details(
     """
     links = read_link_manifest(spark, manifest or f"{data_dir}/challenge_links.parquet")
     pages = read_table(spark, data_dir, "challenge_detail_pages")
-    chosen = challenge_pages.newest_usable_captures(links, pages)
-    pages = use_all_cores(pages, "capture_id").join(chosen, "capture_id", "left_semi")
-    rows = materialize(challenge_pages.challenge_details(links, pages))
-    write_landing(rows, SEGMENTS, Warehouse(spark, out_dir).landing_dir, as_of)
+    chosen = use_all_cores(challenge_pages.newest_usable_pages(links, pages), "capture_id", pages)
+    rows = materialize(challenge_pages.challenge_details(links, chosen))
+    write_landing(rows, SEGMENTS, Warehouse(spark, out_dir).landing_dir, as_of, page="sbc_link")
     return rows
 
 
@@ -107,12 +106,18 @@ def land_listings(
     checked = materialize(listings.check_pages(pages, layout, check_values))
     rows, rejected = listings.card_rows(checked, layout), listings.rejected_pages(checked, layout)
     writes = [
-        lambda: warehouse.quarantine(f"{layout.dataset}_pages", rejected, run_stamp(as_of)),
+        lambda: _quarantine(warehouse, f"{layout.dataset}_pages", rejected, as_of),
         lambda: write_landing(rows, layout, warehouse.landing_dir, as_of),
     ]
     run_together(warehouse.spark, writes)
     return rows
 
 
+def _quarantine(warehouse: Warehouse, name: str, pages: DataFrame, as_of: datetime) -> None:
+    """Keep rejected pages, unless a run with this time has already kept the very same."""
+    (content,) = pages.agg(content_digest()).first()
+    warehouse.quarantine(name, pages, f"{run_stamp(as_of)}-{content}")
+
+
 def _read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, name), "capture_id")

@@ -3,14 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardtape.functions.times import DAY, in_utc
 from cardtape.market import DEFAULT_AS_OF
 from cardtape.operators import card_history, cards
 from cardtape.operators.fair_prices import fair_prices
 from cardtape.operators.families import find_families
 from cardtape.operators.squads import cheapest_elevens
 from cardtape.operators.substitutes import nearest_cheaper
-from cardtape.sources.inputs import read_table, read_ticks
+from cardtape.sources.inputs import read_dated_ticks, read_table, read_ticks
 from cardtape.sources.warehouse import Warehouse
 
 
@@ -33,7 +35,8 @@ def top_movers(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, places: int = 10
 ) -> DataFrame:
     """List each rating's biggest risers and fallers of the last week."""
-    return cards.biggest_movers(read_ticks(spark, data_dir), as_of, places)
+    is_recent = F.col("price_date") >= (in_utc(as_of) - 14 * DAY).date()
+    return cards.biggest_movers(read_dated_ticks(spark, data_dir).where(is_recent), as_of, places)
 
 
 def best_value_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,20 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtape.functions.times import HOUR, instant, price_date
+from cardtape.functions.times import HOUR, instant
 from cardtape.market import BASE_DAY, DEFAULT_AS_OF
 from cardtape.operators import index
+from cardtape.operators.calendars import days_of
 from cardtape.operators.dashboard import row_by_rating
 from cardtape.operators.index import IndexSpec
 from cardtape.operators.trailing import TRAILING_SPANS, trailing_means
 from cardtape.plans.stored_index import StoredIndex
-from cardtape.sources.inputs import read_table, read_ticks
+from cardtape.sources.inputs import read_dated_ticks, read_table, read_ticks
 from cardtape.sources.warehouse import Warehouse
 
 INDEX_VARIANTS = {
@@ -50,7 +52,7 @@ def trailing_averages(
 
 def index_base_prices(spark: SparkSession, data_dir: str, base_day: date = BASE_DAY) -> DataFrame:
     """Show the price that stands for 100 in each index, and how many ticks it rests on."""
-    ticks = read_ticks(spark, data_dir)
+    ticks = read_dated_ticks(spark, data_dir).where(F.col("price_date") == base_day)
     regular, special = (
         index.base_prices(ticks, replace(spec, base_day=base_day)).select(
             F.lit(phase).alias("phase"), "*"
@@ -93,15 +95,26 @@ def incremental_index_refresh(
 ) -> DataFrame:
     """Revise the stored index with the ticks loaded since a time, showing old and new values.
 
-    A first run starts by storing the index of the ticks loaded before that time.
+    The old index is that of the ticks loaded before the time, whatever was stored meanwhile. Only
+    a first run ranks every day. Later ones rank the days with ticks that are new since that time
+    or since the last run.
     """
-    history = read_ticks(spark, data_dir).select("*", price_date())
-    is_new = F.col("loaded_at") >= instant(loaded_since)
-    stored = StoredIndex(Warehouse(spark, out_dir), "incremental_index")
-    if not stored.exists():
-        stored.rebuild(history.where(~is_new))
-    old = stored.read().withColumnsRenamed({"index": "old_index", "avg_price": "old_avg_price"})
-    stored.revise(history, history.where(is_new))
+    warehouse, history = Warehouse(spark, out_dir), read_dated_ticks(spark, data_dir)
+    stored = StoredIndex(warehouse, "incremental_index")
+    loaded = F.unix_micros("loaded_at")
+    is_old = (F.col("loaded_at") < instant(loaded_since)).eqNullSafe(True)
+    marks = (F.zeroifnull(F.max(time)) for time in (F.when(is_old, loaded), loaded))
+    old_mark, new_mark = history.agg(*marks).first()
+    # A revision's label starts with the latest load time that the index has taken in.
+    if stored.last_label() is None:
+        stored.revise(history.where(is_old), None, f"{old_mark}_first")
+    is_unseen = loaded > int(stored.last_label().partition("_")[0])
+    days = days_of(index.eligible_ticks(history.where(~is_old | is_unseen)), "price_date")
+    old = warehouse.replace_report(
+        "index_before_refresh", stored.preview(history.where(is_old), days)
+    )
+    stored.revise(history, days, f"{new_mark}_{uuid4().hex[:8]}")
+    old = old.withColumnsRenamed({"index": "old_index", "avg_price": "old_avg_price"})
     return stored.read().join(old, ["rounded_date", "rating"], "left")
 
 

@@ -1,15 +1,16 @@
 """Loaders, which drain landed files into a table. Batch jobs and streams share them.
 
 The loaded rows, the quarantined records and the list of processed files are stored by one
-commit. A stop at any point therefore neither loses a file nor lets it be loaded twice.
+commit. A stop at any point therefore neither loses a file nor lets it be loaded twice. A file
+that did not load is tried again when another is delivered under its name.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtape.functions.times import price_date
@@ -17,20 +18,25 @@ from cardtape.operators import landing
 from cardtape.operators.costly import use_all_cores
 from cardtape.operators.skew import hot_group_min_rows
 from cardtape.operators.upserts import merge_cards, merge_challenges
-from cardtape.sources.inputs import read_table
+from cardtape.sources.inputs import read_plain_table, read_table
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
 from cardtape.sources.scratch import cached
-from cardtape.sources.tables import Attachments, KeyedTable, Table
+from cardtape.sources.tables import Attachments, Commit, Table
 from cardtape.sources.warehouse import Warehouse
 
 _PROCESSED_SCHEMA = (
-    "file_name string, dataset string, status string, records bigint, bad_records bigint"
+    "file_name string, dataset string, status string, records bigint, bad_records bigint, "
+    "delivery bigint"
 )
 _QUARANTINE_SCHEMA = (
     "file_name string, record_no bigint, reason string, field_name string, field_value string, "
     "header string, raw_record string"
 )
 
+# A larger backlog is loaded in several commits.
+_FILES_PER_COMMIT = 100_000
+_ADOPTED = "initial-copy"
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -39,35 +45,77 @@ class Loader:
     layout: Layout
     table: Table
 
-    def drain(self, files: DataFrame) -> DataFrame:
-        """Load the files that are this loader's and not yet processed; return the table."""
-        own = use_all_cores(files.where(self.layout.owns_file()), "file_name")
-        pending = own.join(self.processed_files(), "file_name", "left_anti")
-        with cached(landing.check_files(pending, (self.layout,))) as checked:
-            (largest_file,) = checked.agg(F.max("records")).first()
-            if largest_file is not None:
-                self._load(checked, largest_file)
-        return self.rows()
+    def drain(self, files: DataFrame) -> None:
+        """Load the files that are this loader's and not yet processed. No other file is opened."""
+        own = files.where(self.layout.owns_file())
+        if not self.table.commits():
+            self._load(own)
+            return
+        while pending := self._pending(own):
+            self._load(own.where(f"delivery IN ({', '.join(f'{number}L' for number in pending)})"))
+            if len(pending) < _FILES_PER_COMMIT:
+                break
+
+    def adopt(self, origin: "Loader", other_rows: DataFrame) -> None:
+        """Once, take over another loader's rows and files, and rows that came from no file."""
+        if any(commit.label == _ADOPTED for commit in self.table.commits()):
+            return
+        loaded = self.processed_files().where(F.col("status") == "sound")
+        rows = origin.table.read().join(loaded, "file_name", "left_anti")
+        files = origin.processed_files().join(self.processed_files(), "delivery", "left_anti")
+        rows = rows.unionByName(other_rows, allowMissingColumns=True)
+        self.table.append(rows, _ADOPTED, {"processed_files": self._next_list(files)})
 
     def rows(self) -> DataFrame:
         return self.table.read().drop("record_no", "loaded_at", *self.table.partition_by)
 
     def processed_files(self) -> DataFrame:
         """Every file handled so far, loaded or not, with its verdict."""
-        return self.table.read_attachment("processed_files", _PROCESSED_SCHEMA)
+        return self._listed_after(0, self.table.commits())
 
     def quarantine(self) -> DataFrame:
         """The records of every rejected file, as written, with the reason."""
         return self.table.read_attachment("quarantine", _QUARANTINE_SCHEMA)
 
-    def _load(self, checked: DataFrame, largest_file: int) -> None:
-        limit = hot_group_min_rows(checked)
-        pieces = landing.split_large_files(checked, limit) if largest_file > limit else checked
-        attachments = {
-            "processed_files": landing.verdicts(checked),
-            "quarantine": landing.rejected_records(pieces, self.layout),
-        }
-        self._store(landing.sound_records(pieces, self.layout), attachments)
+    def _listed_after(self, start: int, commits: Sequence[Commit]) -> DataFrame:
+        """The files processed after the first `start` commits.
+
+        Every second commit lists the files of the last two, every fourth those of the last four,
+        and so on. A thousand commits are thus covered by ten lists at most.
+        """
+        number, covering = len(commits), []
+        while number > start:
+            covering.append(commits[number - 1])
+            number &= number - 1
+        return self.table.read_attachment("processed_files", _PROCESSED_SCHEMA, covering)
+
+    def _next_list(self, files: DataFrame) -> DataFrame:
+        commits = self.table.commits()
+        return files.unionByName(self._listed_after(len(commits) & (len(commits) + 1), commits))
+
+    def _pending(self, own: DataFrame) -> list[int]:
+        processed = self.processed_files()
+        loaded = processed.where(F.col("status") == "sound")
+        new = own.select("file_name", "delivery").join(
+            processed, ["file_name", "delivery"], "left_anti"
+        )
+        waiting = new.join(loaded, "file_name", "left_anti").orderBy("file_name")
+        return [file["delivery"] for file in waiting.take(_FILES_PER_COMMIT)]
+
+    def _load(self, files: DataFrame) -> None:
+        dealt = use_all_cores(files, "file_name")
+        with cached(landing.check_files(dealt, (self.layout,))) as checked:
+            (largest_file,) = checked.agg(F.max("records")).first()
+            if largest_file is None:
+                return
+            limit = hot_group_min_rows(checked)
+            pieces = landing.split_large_files(checked, limit) if largest_file > limit else checked
+            processed = self._next_list(landing.verdicts(checked, "delivery"))
+            attachments = {
+                "processed_files": processed.hint("rebalance"),
+                "quarantine": landing.rejected_records(pieces, self.layout),
+            }
+            self._store(landing.sound_records(pieces, self.layout), attachments)
 
     def _store(self, records: DataFrame, attachments: Attachments) -> None:
         rows = records.withColumnRenamed("landed_at", "loaded_at")
@@ -78,25 +126,34 @@ class Loader:
 
 @dataclass(frozen=True)
 class MergingLoader(Loader):
-    """Merges the records into a keyed table, which starts as a copy of `initial`."""
+    """Merges the records with a table of one row per key, at first `initial`, and replaces it."""
 
-    table: KeyedTable
     initial: DataFrame
     merge: Callable[[DataFrame, DataFrame], DataFrame]
 
     def rows(self) -> DataFrame:
-        current = self.table.read() if self.table.commits() else self.initial
-        return current.select(*self.initial.columns)
+        return self._current().select(*self.initial.columns)
+
+    def _current(self) -> DataFrame:
+        return self.table.read() if self.table.commits() else self.initial
 
     def _store(self, records: DataFrame, attachments: Attachments) -> None:
-        stored = self.table.matching(records) if self.table.commits() else self.initial
-        self.table.upsert(self.merge(stored, records), attachments=attachments)
+        self.table.replace(self.merge(self._current(), records), attachments=attachments)
 
 
 def price_loader(warehouse: Warehouse) -> Loader:
     return Loader(PRICES, warehouse.loaded_table("price_ticks"))
 
 
+def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
+    """Give a price loader all the ticks of another data folder, once."""
+    origin = price_loader(Warehouse(spark, data_dir))
+    plain = read_plain_table(spark, data_dir, "price_ticks")
+    if plain is None:
+        plain = read_table(spark, data_dir, "price_ticks").limit(0)
+    target.adopt(origin, plain.select("*", price_date()))
+
+
 def segment_loader(warehouse: Warehouse) -> Loader:
     return Loader(SEGMENTS, warehouse.loaded_table("challenge_segments"))
 

@@ -1,15 +1,21 @@
 """Jobs that run from raw input to finished report. Each stops at its first failed step."""
 
 from datetime import datetime
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtape.functions.times import price_date
+from cardtape.functions.times import run_stamp
 from cardtape.market import DEFAULT_AS_OF
+from cardtape.operators.calendars import days_of
 from cardtape.plans import loaders, publishing
 from cardtape.plans.capture import land_listings
 from cardtape.plans.indexes import store_index, store_summary
-from cardtape.sources.inputs import read_ticks
+from cardtape.plans.stored_index import StoredIndex
+from cardtape.session import run_together
+from cardtape.sources import files
+from cardtape.sources.inputs import read_dated_ticks
 from cardtape.sources.landing import read_landing
 from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
@@ -22,22 +28,25 @@ def refresh_market_reports(
     landing_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Load landed prices and challenges, rebuild the index and its summary, and publish both.
+    """Load landed prices and challenges, update the index and its summary, and publish both.
 
-    The first run copies the data folder's price history and challenges into `out_dir`. The
-    result is the published series with each rating's published summary beside it.
+    The first run copies the price history and challenges of another data folder into `out_dir`.
+    Later runs rank only the days that have new ticks. The result is the published series with each
+    rating's published summary beside it.
     """
     warehouse = Warehouse(spark, out_dir)
     landed = read_landing(spark, data_dir, landing_dir)
-
     prices = loaders.price_loader(warehouse)
-    is_own_history = warehouse.is_at(data_dir) and prices.table.commits()
-    if not is_own_history:
-        prices.table.append(read_ticks(spark, data_dir).select("*", price_date()), "initial-copy")
-    history = prices.drain(landed)
-    loaders.challenge_loader(warehouse, data_dir, as_of).drain(landed)
+    challenges = loaders.challenge_loader(warehouse, data_dir, as_of)
+
+    def load_prices() -> None:
+        if not warehouse.is_at(data_dir):
+            loaders.copy_history(spark, data_dir, prices)
+        prices.drain(landed)
 
-    store_summary(warehouse, store_index(warehouse, history), as_of)
+    run_together(spark, [load_prices, lambda: challenges.drain(landed)])
+    index = warehouse.replace_report("price_index_regular", _current_index(warehouse))
+    store_summary(warehouse, index, as_of)
     publishing.export_all(warehouse, publishing.EXPORTS, as_of, all_or_none=True)
 
     series = warehouse.extract(publishing.SERIES).read(publishing.SERIES_SCHEMA)
@@ -50,9 +59,29 @@ def pages_to_price_index(
 ) -> DataFrame:
     """Backfill the regular index from captured pages, by way of landing files and a history.
 
-    Values are checked page by page, so that one bad price cannot cost a whole landing file.
+    Each run has its own landing folder and history under `backfills`, apart from the real ones.
     """
     warehouse = Warehouse(spark, out_dir)
-    land_listings(warehouse, data_dir, PRICES, as_of, check_values=True)
-    landed = read_landing(spark, data_dir, warehouse.landing_dir)
-    return store_index(warehouse, loaders.price_loader(warehouse).drain(landed))
+    backfill = Warehouse(spark, f"{warehouse.root}/backfills/{run_stamp(as_of)}_{uuid4().hex[:8]}")
+    land_listings(backfill, data_dir, PRICES, as_of, check_values=True)
+    loader = loaders.price_loader(backfill)
+    loader.drain(read_landing(spark, data_dir, backfill.landing_dir))
+    return store_index(warehouse, loader.rows())
+
+
+def _current_index(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored index up to all the folder's ticks.
+
+    Its label says how many loads it has taken in, and over which state of the plain Parquet
+    history. A change to that history cannot be traced to days, so it has all of them ranked again.
+    """
+    spark, loaded = warehouse.spark, warehouse.loaded_table("price_ticks")
+    plain = files.describe(spark, f"{warehouse.root}/price_ticks.parquet")
+    state, loads = sha256(plain.encode()).hexdigest()[:16], loaded.commits()
+    stored = StoredIndex(warehouse, "refreshed_index")
+    known_state, _, known_loads = (stored.last_label() or "").partition("-")
+    days = None
+    if known_state == state:
+        days = days_of(loaded.read(loads[int(known_loads) :]), "price_date")
+    stored.revise(read_dated_ticks(spark, warehouse.root, "all"), days, f"{state}-{len(loads)}")
+    return stored.read()

@@ -1,53 +1,54 @@
 """A stored regular index that takes in new ticks, late ones included, without a rebuild."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.operators.calendars import days_of
-from cardtape.operators.index import REGULAR, bucket_prices, eligible_ticks, index_rows, with_index
-from cardtape.sources.scratch import cached
+from cardtape.functions.times import price_date
+from cardtape.operators.index import REGULAR, bucket_prices, index_rows, with_index
 from cardtape.sources.warehouse import Warehouse
 
 _SCHEMA = (
     "rounded_date timestamp, rating int, price_sum decimal(28,2), ticks bigint, "
-    "avg_price double, base_price double, index double"
+    "avg_price double, price_date date"
 )
-_BUCKET = ["rounded_date", "rating"]
 
 
 class StoredIndex:
-    """Keeps every bucket's sum and count, also for ratings that have no base yet.
+    """Keeps every bucket's sum and count by day, and divides by the base when it is read.
 
-    A tick from the base day can then revise a whole rating without its ticks being read again.
+    A late tick therefore rewrites one day, even if it moves the base of a whole rating. A
+    `history` below has a `price_date`, by which the other days are skipped.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.table(name, _SCHEMA)
+        self.table = warehouse.daily_table(name, _SCHEMA)
 
-    def exists(self) -> bool:
-        return bool(self.table.commits())
+    def last_label(self) -> str | None:
+        """The label of the latest revision, if there is one."""
+        commits = self.table.commits()
+        return commits[-1].label if commits else None
 
     def read(self) -> DataFrame:
-        return index_rows(self.table.read(), REGULAR.series)
-
-    def rebuild(self, history: DataFrame) -> None:
-        self._store(bucket_prices(history))
-
-    def revise(self, history: DataFrame, arrivals: DataFrame) -> None:
-        """Rank again only the buckets that the arrivals fall in. Repeating it changes nothing.
-
-        `history` includes the arrivals and has a `price_date`, by which other days are skipped.
-        """
-        buckets = eligible_ticks(arrivals).select(REGULAR.rounded_date(), "rating").distinct()
-        with cached(buckets) as touched:
-            affected = (
-                history.where(F.col("price_date").isin(days_of(touched, "rounded_date")))
-                .select("rating", "dttm_price", "price", REGULAR.rounded_date())
-                .join(touched, _BUCKET, "left_semi")
-            )
-            untouched = self.table.read().join(touched, _BUCKET, "left_anti")
-            revised = bucket_prices(affected)
-            self._store(revised.unionByName(untouched.select(*revised.columns)))
-
-    def _store(self, buckets: DataFrame) -> None:
-        self.table.replace(with_index(buckets, REGULAR.series, REGULAR.base_day))
+        return _as_index(self.table.read())
+
+    def revise(self, history: DataFrame, days: Sequence[date] | None, label: str = "") -> None:
+        """Rank the given days again, or all days. Repeating it changes nothing."""
+        self.table.replace_days(_buckets(history, days), days, label)
+
+    def preview(self, history: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The index as `revise` would leave it."""
+        untouched = self.table.read().where(~F.col("price_date").isin(days))
+        return _as_index(untouched.unionByName(_buckets(history, days)))
+
+
+def _buckets(history: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    ticks = history if days is None else history.where(F.col("price_date").isin(days))
+    return bucket_prices(ticks).select("*", price_date("rounded_date"))
+
+
+def _as_index(buckets: DataFrame) -> DataFrame:
+    indexed = with_index(buckets.drop("price_date"), REGULAR.series, REGULAR.base_day)
+    return index_rows(indexed, REGULAR.series)

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from cardtape.functions.times import DAY, QUARTER_HOUR, floor_time, price_date
 from cardtape.market import DEFAULT_AS_OF
 from cardtape.operators import calendars, upkeep
-from cardtape.sources.inputs import read_table, read_ticks
-from cardtape.sources.schemas import SCHEMAS
+from cardtape.sources.inputs import read_dated_ticks, read_table, read_ticks
 from cardtape.sources.scratch import materialize
-from cardtape.sources.tables import Table
 from cardtape.sources.warehouse import Warehouse
 
 
@@ -49,17 +47,17 @@ def compact_price_history(
 ) -> DataFrame:
     """Write the history again without the repeats that files loaded twice have left.
 
-    The new history is put to use only if its copies add up to the rows of the original.
+    The new history is put to use only if its copies add up to the rows of the original. Reports
+    read it when `spark.cardtape.history` is `compacted`.
     """
-    ticks = read_ticks(spark, data_dir)
+    ticks = read_dated_ticks(spark, data_dir, "all").drop("price_date")
 
     def check_nothing_lost(written: DataFrame) -> None:
         found, expected = written.agg(F.sum("copies")).first()[0] or 0, ticks.count()
         if found != expected:
             raise RuntimeError(f"the compacted history stands for {found} of {expected} ticks")
 
-    schema = f"{SCHEMAS['price_ticks']}, copies bigint, price_date date"
-    table = Warehouse(spark, out_dir).table("compacted_ticks", schema, ["price_date"])
+    table = Warehouse(spark, out_dir).compacted_ticks()
     table.replace(upkeep.without_repeats(ticks).select("*", price_date()), check=check_nothing_lost)
     return table.read().drop("price_date")
 
@@ -73,20 +71,22 @@ def archive_old_ticks(
 ) -> DataFrame:
     """Split the history into an archive and a live store, and sum up what each then holds.
 
-    Both stores are folders of one commit, so no stop can leave a tick in both or in neither.
+    Both stores change in one commit, so no stop can leave a tick in both or in neither. Stored
+    ticks stay even when the input no longer has them. Only days that gain ticks or change stores
+    are written again. Reports read the live store when `spark.cardtape.history` is `live`.
     """
-    stores = tick_stores(Warehouse(spark, out_dir))
-    ticks = read_ticks(spark, data_dir)
-    stores.replace(ticks.select("*", upkeep.retention_store(as_of, keep), price_date()))
+    stores, store = Warehouse(spark, out_dir).tick_stores(), upkeep.retention_store(as_of, keep)
+    ticks, days = read_dated_ticks(spark, data_dir, "all"), None
+    if stores.commits():
+        known = stores.read(calendars.days_of(ticks, "price_date")).select(*ticks.columns)
+        new = materialize(ticks.exceptAll(known))
+        moving = stores.read().where(F.col("store_name") != store)
+        days = {*calendars.days_of(new, "price_date"), *calendars.days_of(moving, "price_date")}
+        ticks = new.unionByName(stores.read(days).select(*ticks.columns))
+    stores.replace_days(ticks.select("*", store), days)
     held = stores.read().groupBy("store_name", "price_date", "rating")
     return held.agg(
         F.count("*").alias("ticks"),
         F.count_distinct("p_oid").alias("cards"),
         F.sum("price").alias("price_sum"),
     )
-
-
-def tick_stores(warehouse: Warehouse) -> Table:
-    """The history under retention. Filtering on `store_name` reads only that store's folder."""
-    schema = f"{SCHEMAS['price_ticks']}, store_name string, price_date date"
-    return warehouse.table("tick_stores", schema, ["store_name", "price_date"])

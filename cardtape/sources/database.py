@@ -1,7 +1,9 @@
 """A relational database, reached over JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,22 +42,60 @@ class Database:
         return cls(spark, {**_DEFAULT_OPTIONS, "url": _IN_PROCESS_URL, **options})
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows, keeping its grants and indexes where it can be truncated."""
+        """Replace a table's rows in one transaction, keeping its grants and indexes.
+
+        The rows first go to a staging table and are counted there, so that a failure at any
+        point leaves readers the old rows.
+        """
         use_utc(self.spark)
-        writer = _cast_all(rows, "timestamp", "timestamp_ntz").write.format("jdbc")
-        writer.options(**self.options).save(mode="overwrite", dbtable=name, truncate=True)
-        # A task that is lost just after its commit is run again and inserts its rows twice.
-        (stored,) = self.query(f"SELECT count(*) AS total FROM {name}").first()
-        if stored != rows.count():
-            raise RuntimeError(f"{name} holds {stored} rows, not those written; publish it again")
-
-    def query(self, text: str) -> DataFrame:
-        """Run a query in the database's own SQL dialect."""
+        rows, staging = _cast_all(rows, "timestamp", "timestamp_ntz"), f"{name}_{uuid4().hex[:8]}"
+        self._append(rows.limit(0), staging)
+        try:
+            self._append(rows, staging)
+            # A task that is lost just after its commit is run again and inserts its rows twice.
+            (staged,) = self.query(f"SELECT count(*) AS total FROM {staging}").first()
+            if staged != rows.count():
+                raise RuntimeError(f"{staged} rows arrived for {name}, not those sent; try again")
+            self._append(rows.limit(0), name)
+            columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
+            copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
+            self._transact(f"DELETE FROM {name}", copy)
+        finally:
+            self._transact(f"DROP TABLE {staging}")
+
+    def query(self, text: str, **read_options: str) -> DataFrame:
+        """Run a query in the database's own SQL dialect.
+
+        One task fetches the result, unless the options split it by Spark's `partitionColumn`,
+        `lowerBound` and `upperBound`.
+        """
         use_utc(self.spark)
-        reader = self.spark.read.format("jdbc").options(**self.options)
-        rows = reader.load(query=text, preferTimestampNTZ=True)
+        reader = self.spark.read.format("jdbc").options(**{**self.options, **read_options})
+        rows = reader.load(dbtable=f"({text}) fetched", preferTimestampNTZ=True)
         return _cast_all(rows, "timestamp_ntz", "timestamp")
 
+    def _append(self, rows: DataFrame, table: str) -> None:
+        """Insert the rows, creating the table if it is missing."""
+        rows.write.format("jdbc").options(**self.options).save(mode="append", dbtable=table)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _transact(self, *statements: str) -> None:
+        """Run statements that Spark's writer has no form for, all or none."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
 
 def _cast_all(rows: DataFrame, old_type: str, new_type: str) -> DataFrame:
     names = [name for name, kind in rows.dtypes if kind == old_type]

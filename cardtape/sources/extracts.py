@@ -1,5 +1,6 @@
 """Headed CSV, and extracts that are published under a fixed name."""
 
+import re
 from datetime import datetime, timedelta
 from uuid import uuid4
 
@@ -29,18 +30,19 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str, **options: int) -> None:
-    """Write headed CSV parts to a new folder. Lists, maps and structs are written as JSON."""
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", **options: int) -> None:
+    """Write headed CSV parts to a folder. Lists, maps and structs are written as JSON."""
     nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct")))
     flat = rows.withColumns({name: F.to_json(f"`{name}`") for name in nested})
-    flat.write.options(**_CSV_OPTIONS, **options).csv(path)
+    flat.write.options(**_CSV_OPTIONS, **options).csv(path, mode)
 
 
 class Extract:
     """The folder of CSV parts `<folder>/<name>.csv`, which each publication replaces in full.
 
     The new rows are written aside and moved into place once complete, so a failed export
-    leaves the old extract. The extract that they replace is kept under `_replaced`.
+    leaves the old extract. The extract that they replace is kept under `_replaced`, and is read
+    from there if a job was killed between moving it out and moving the new one in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
@@ -52,11 +54,11 @@ class Extract:
         self.path = f"{folder}/{name}.csv"
 
     def read(self, schema: str | None = None) -> DataFrame:
-        return read_csv(self.spark, self.path, schema)
+        return read_csv(self.spark, self._current(), schema)
 
     def is_fresh(self, as_of: datetime, max_age: timedelta) -> bool:
         """Tell whether the extract was published less than `max_age` before `as_of`."""
-        for name in files.list_names(self.spark, self.path):
+        for name in files.list_names(self.spark, self._current()):
             if name.startswith(_PUBLISHED):
                 published = datetime.strptime(name.removeprefix(_PUBLISHED), STAMP_FORMAT)
                 return timedelta(0) <= in_utc(as_of) - in_utc(published) < max_age
@@ -75,13 +77,34 @@ class Extract:
 
     def release(self, edition: str) -> None:
         """Put a staged edition in the place of the current one."""
-        staged, replaced = (f"{self.folder}/{kind}/{edition}" for kind in ("_staged", "_replaced"))
-        if not files.exists(self.spark, self.path):
-            files.move(self.spark, staged, self.path)
-            return
-        files.move(self.spark, self.path, replaced)
+        staged, replaced = self._places(edition)
+        if files.exists(self.spark, current := self._current()):
+            files.move(self.spark, current, replaced)
         try:
             files.move(self.spark, staged, self.path)
         except Exception:
-            files.move(self.spark, replaced, self.path)
+            self._restore(replaced)
             raise
+
+    def recall(self, edition: str) -> None:
+        """Undo the release of the current edition."""
+        staged, replaced = self._places(edition)
+        files.move(self.spark, self.path, staged)
+        self._restore(replaced)
+
+    def _restore(self, replaced: str) -> None:
+        if files.exists(self.spark, replaced):
+            files.move(self.spark, replaced, self.path)
+
+    def _places(self, edition: str) -> tuple[str, str]:
+        """Where an edition waits, and where the one that it replaces goes."""
+        return f"{self.folder}/_staged/{edition}", f"{self.folder}/_replaced/{edition}"
+
+    def _current(self) -> str:
+        if not files.exists(self.spark, self.path):
+            for edition in files.list_names(self.spark, f"{self.folder}/_staged"):
+                replaced = self._places(edition)[1]
+                is_own = re.fullmatch(rf"{self.name}_\d{{8}}_\d{{6}}_\w{{8}}", edition)
+                if is_own and files.exists(self.spark, replaced):
+                    return replaced
+        return self.path

@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they work on any store Spark can reach.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    # One text of the form {path,path}, since fetching each entry would take several calls.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
+
+
+def describe(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file, or an entry of a folder, does."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    entries = [system.getFileStatus(location), *system.listStatus(location)]
+    lines = (f"{one.getPath()} {one.getLen()} {one.getModificationTime()}" for one in entries)
+    return "\n".join(sorted(lines))
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -30,10 +47,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that must not exist yet."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -45,6 +69,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has made and no longer needs."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just made removed when it ends."""
     system, location = _resolve(spark, own_folder)

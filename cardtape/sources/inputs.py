@@ -1,36 +1,57 @@
 """The input tables of a data folder.
 
 A table is the Parquet file or folder `<data_dir>/<table>.parquet`. The output folder of the
-loaders serves as a data folder too, so reports can run on what was loaded.
+loaders serves as a data folder too, so reports can run on what was loaded. Where a folder has both,
+loaded ticks and segments add to the Parquet rows. A merged table began as a copy of them and stands
+in for them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardtape.functions.times import price_date
 from cardtape.session import use_utc
 from cardtape.sources import files
-from cardtape.sources.schemas import SCHEMAS
+from cardtape.sources.schemas import KEYS, SCHEMAS
 from cardtape.sources.warehouse import Warehouse
 
 # A stream that has fallen behind catches up in batches of at most this much input.
 BATCH_SIZE_SETTING = "spark.cardtape.stream.maxBytesPerTrigger"
 _DEFAULT_BATCH_SIZE = str(256 * 2**30)
 
+# Which ticks reports read: `all`, or the folder's `live` or `compacted` store as last written.
+HISTORY_SETTING = "spark.cardtape.history"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times without a zone mean UTC."""
-    table = _find_table(spark, data_dir, name)
-    if table is None:
-        raise FileNotFoundError(f"{data_dir} holds no table {name}")
-    return table
+    return _require_table(spark, data_dir, name).drop("price_date")
 
 
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_ticks")
 
 
+def read_dated_ticks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The ticks with their `price_date`; a filter on it skips the other days of a loaded history.
+
+    `store` overrides the setting that says which ticks to read.
+    """
+    return _require_table(spark, data_dir, "price_ticks", store)
+
+
+def read_plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Only the rows of `<name>.parquet`, if the folder has it."""
+    use_utc(spark)
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if files.exists(spark, path) else None
+
+
 def register_tables(spark: SparkSession, data_dir: str) -> None:
-    """Make the folder's tables and stored reports known to SQL by their names."""
+    """Make the folder's tables and stored reports known to SQL, the ticks with `price_date`."""
     tables = {name: _find_table(spark, data_dir, name) for name in SCHEMAS}
     for name, table in (tables | Warehouse(spark, data_dir).stored_reports()).items():
         if table is not None:
@@ -38,8 +59,10 @@ def register_tables(spark: SparkSession, data_dir: str) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a Parquet table as a stream: its present files first, then those added to it."""
+    """Read `<name>.parquet` as a stream: its present files first, then those added to it."""
     use_utc(spark)
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
     reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(spark))
     # The file source takes a lone file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -53,12 +76,36 @@ def file_stream_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def _find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    use_utc(spark)
-    path = f"{data_dir}/{name}.parquet"
-    if files.exists(spark, path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    loaded = Warehouse(spark, data_dir).loaded_table(name)
+def _require_table(
+    spark: SparkSession, data_dir: str, name: str, store: str | None = None
+) -> DataFrame:
+    table = _find_table(spark, data_dir, name, store)
+    if table is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    return table
+
+
+def _find_table(
+    spark: SparkSession, data_dir: str, name: str, store: str | None = None
+) -> DataFrame | None:
+    warehouse, columns = Warehouse(spark, data_dir), StructType.fromDDL(SCHEMAS[name]).names
+    plain = read_plain_table(spark, data_dir, name)
+    parts = [] if plain is None else [plain]
+    if name == "price_ticks":
+        columns.append("price_date")
+        if (store := store or spark.conf.get(HISTORY_SETTING, "all")) != "all":
+            return _tick_store(warehouse, store).select(*columns)
+        parts = [part.select("*", price_date()) for part in parts]
+    loaded = warehouse.loaded_table(name)
     if loaded.commits():
-        return loaded.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return None
+        parts = [loaded.read().select(*columns), *([] if name in KEYS else parts)]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _tick_store(warehouse: Warehouse, store: str) -> DataFrame:
+    if store not in ("live", "compacted"):
+        raise ValueError(f"{HISTORY_SETTING} must be all, live or compacted, not {store!r}")
+    table = warehouse.tick_stores() if store == "live" else warehouse.compacted_ticks()
+    if not table.commits():
+        raise FileNotFoundError(f"{warehouse.root} holds no {store} ticks")
+    return table.read().where(F.col("store_name") == "live") if store == "live" else table.read()

@@ -2,9 +2,10 @@
 
 import logging
 from datetime import datetime
+from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtape.functions.times import run_stamp
@@ -32,31 +33,55 @@ _FOLDER_OPTIONS = {
 _LINK_COLUMNS = ("sbc_link", "SBC Link")
 
 
-def in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+def in_layout(rows: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
     """The layout's fields under their headers, from columns named as in the file or table."""
     headers = {field.column: field.header for field in layout.fields}
-    return rows.withColumnsRenamed(headers).select(*headers.values())
+    return rows.withColumnsRenamed(headers).select(*headers.values(), *extra)
 
 
-def write_landing(rows: DataFrame, layout: Layout, landing_dir: str, run_at: datetime) -> None:
+def write_landing(
+    rows: DataFrame, layout: Layout, landing_dir: str, run_at: datetime, page: str = "capture_id"
+) -> None:
     """Land the rows as CSV parts in a folder named by dataset and run time.
 
-    The folder gets its name only once it is complete. A run that has landed is not landed
-    again, so its rows cannot be loaded twice.
+    The folder gets its name only once it is complete. The same rows are not landed twice under one
+    run time, and other rows get a numbered folder beside it. A loader rejects a file whole, so
+    pages with a record that it would refuse are written to parts of their own.
     """
-    spark, folder = rows.sparkSession, f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
-    if files.exists(spark, folder):
-        _log.warning("%s has already landed and is left as it is", folder)
-        return
+    spark, name = rows.sparkSession, f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
+    records = in_layout(rows, layout, F.col(page).alias("page"))
+    is_refused = ~layout.accepts_record()
+    content, has_refused = records.agg(content_digest(), F.bool_or(is_refused)).first()
+    for folder in (name if number == 1 else f"{name}_{number:04d}" for number in count(1)):
+        if files.exists(spark, f"{folder}/_content_{content}"):
+            _log.info("these rows have already landed in %s", folder)
+            return
+        if not files.exists(spark, folder):
+            break
+    groups = [records]
+    if has_refused:
+        refused = records.where(is_refused).select("page").distinct()
+        groups = [records.join(refused, "page", how) for how in ("left_anti", "left_semi")]
     staged = f"{landing_dir}/_staged/{uuid4().hex}"
-    write_csv(in_layout(rows, layout), staged, maxRecordsPerFile=_RECORDS_PER_FILE)
+    for group in groups:
+        write_csv(group.drop("page"), staged, mode="append", maxRecordsPerFile=_RECORDS_PER_FILE)
+    files.create_marker(spark, f"{staged}/_content_{content}")
     files.move(spark, staged, folder)
 
 
+def content_digest() -> Column:
+    """An aggregate that names a bag of rows, whatever their order, by their count and hashes."""
+    total = F.sum(F.xxhash64("*").cast("decimal(20,0)"))
+    return F.concat_ws("x", F.count("*"), F.abs(total))
+
+
 def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """One row per landed file: from `landing_dir`, or else from the `landing_files` table."""
+    """One row per landed file: from `landing_dir`, or else from the `landing_files` table.
+
+    `delivery` tells a file from an earlier one of the same name.
+    """
     if landing_dir is None:
-        return read_table(spark, data_dir, "landing_files")
+        return _with_delivery(read_table(spark, data_dir, "landing_files"))
     found = spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, **_FOLDER_OPTIONS)
     return _as_landed_files(found, landing_dir)
 
@@ -64,7 +89,7 @@ def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = N
 def stream_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The rows of `read_landing` as a stream of arriving files."""
     if landing_dir is None:
-        return stream_table(spark, data_dir, "landing_files")
+        return _with_delivery(stream_table(spark, data_dir, "landing_files"))
     options = {**_FOLDER_OPTIONS, **file_stream_options(spark)}
     found = spark.readStream.load(landing_dir, "binaryFile", _FILE_SCHEMA, **options)
     return _as_landed_files(found, landing_dir)
@@ -79,6 +104,10 @@ def read_link_manifest(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"the manifest {path} has no link column among {manifest.columns}")
 
 
+def _with_delivery(landed: DataFrame) -> DataFrame:
+    return landed.withColumn("delivery", F.xxhash64("file_name", "file_text"))
+
+
 def _as_landed_files(found: DataFrame, landing_dir: str) -> DataFrame:
     """Name each file by its path inside the folder, so parts inherit their run's name."""
     spark = found.sparkSession
@@ -86,8 +115,11 @@ def _as_landed_files(found: DataFrame, landing_dir: str) -> DataFrame:
     root = files.qualify(spark, landing_dir).rstrip("/")
     # A filter on the metadata path, unlike one on `path`, skips files without opening them.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substr(path, F.lit(len(root) + 2))
+    delivery = F.xxhash64(name, "_metadata.file_size", "_metadata.file_modification_time")
     return found.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        name.alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
+        delivery.alias("delivery"),
     )

@@ -2,12 +2,14 @@
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardtape.functions.csv_text import AMOUNT, INTEGER, STRING_LIST, TEXT, TIME, Form
-from cardtape.functions.text import matches
+from cardtape.functions.text import matches, null_if_empty
 from cardtape.market import NOT_AVAILABLE, STATS
 
 
@@ -28,6 +30,13 @@ class Field:
     def pattern(self) -> str:
         return self.form.field_pattern(self.required)
 
+    def accepts_value(self) -> Column:
+        """Whether a loader would take the column of this header once it is written as CSV."""
+        text = null_if_empty(F.col(self.header).cast("string"))
+        if self.form.pattern in (TEXT.pattern, STRING_LIST.pattern):
+            return F.isnotnull(text) | F.lit(not self.required)
+        return F.coalesce(matches(text, self.form.pattern), F.lit(not self.required))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,6 +51,9 @@ class Layout:
         """True for this dataset's `file_name`s. The digit tells `sbc_` from `sbc_detail_`."""
         return matches(F.col("file_name"), rf"(?s){self.prefix}\d.*\.csv")
 
+    def accepts_record(self) -> Column:
+        return reduce(and_, (field.accepts_value() for field in self.fields))
+
     def line_patterns(self) -> list[tuple[str, str]]:
         """Each header that is allowed, with the pattern of a good record under it."""
         patterns = []

@@ -1,8 +1,9 @@
 """Intermediate results, kept where every executor can reach them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardtape.session import is_local
 from cardtape.sources import files
 
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that `spark.checkpoint.dir` names."""
@@ -34,9 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path, mode="errorifexists")
     files.remove_at_exit(spark, path)
+    _steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` gives, and at once remove the copies that it made on its way."""
+    scope = _steps.set(made := [])
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(scope)
+    outcome = materialize(rows)
+    for path in made:
+        files.remove(rows.sparkSession, path)
+    return outcome
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows that must keep their order or whose columns are arbitrary."""
     context = rows.sparkSession.sparkContext

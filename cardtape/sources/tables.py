@@ -1,27 +1,38 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet has no transactions, so every write goes to a new folder and counts only once its
-marker file exists. A job that stops half way leaves a folder that nobody reads, and nothing is
-ever overwritten or deleted. Each table must have one writer at a time.
+marker file exists. A job that stops half way leaves a folder that nobody reads. Readers scan whole
+folders and merge nothing. Each table must have one writer at a time.
 
     <table>/rows/commit=<name>/          the rows of one write
     <table>/<attachment>/commit=<name>/  what must be stored with them, such as rejected input
     <table>/_commits/<name>              the marker
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtape.session import run_together
 from cardtape.sources import files
 
+# How many superseded versions of a table an application keeps, for readers that are still at work.
+# It removes older ones only if it wrote them itself; those of earlier runs always stay.
+KEPT_VERSIONS_SETTING = "spark.cardtape.keptVersions"
+_DEFAULT_KEPT_VERSIONS = "10"
+
 Attachments = Mapping[str, DataFrame]
 
+_own_folders: set[str] = set()
+_superseded: dict[str, deque[list[str]]] = defaultdict(deque)
+
 
 class Commit(NamedTuple):
     """One finished write. `label` lets its writer recognise work that is already done."""
@@ -36,8 +47,8 @@ class Commit(NamedTuple):
         return "_".join(self)
 
 
-class Table:
-    """A table that is appended to or replaced in full."""
+class _Committed:
+    """A folder of writes and their markers."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -51,42 +62,7 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [Commit(*name.split("_", 3)) for name in names if name[0].isdigit()]
 
-    def read(self) -> DataFrame:
-        """The rows of the last replacement and of every append since."""
-        return self._scan("rows", self.schema, self._live_commits()).drop("commit")
-
-    def read_attachment(self, name: str, schema: str) -> DataFrame:
-        """Everything that finished writes have attached under this name."""
-        present = set(files.list_names(self.spark, f"{self.path}/{name}"))
-        commits = [commit for commit in self.commits() if f"commit={commit.name}" in present]
-        return self._scan(name, schema, commits).drop("commit")
-
-    def append(
-        self, rows: DataFrame, label: str = "", attachments: Attachments | None = None
-    ) -> None:
-        """Add the rows, unless a write with this label has already finished."""
-        self._commit("append", rows, label, attachments)
-
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace all rows. `check` sees them as written and may raise to keep the old ones."""
-        self._commit("replace", rows, check=check)
-
-    def location(self) -> str:
-        """The folder of the latest write."""
-        return self._folder("rows", self.commits()[-1])
-
-    def _commit(
-        self,
-        kind: str,
-        rows: DataFrame,
-        label: str = "",
-        attachments: Attachments | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        earlier = self.commits()
-        if label and any(commit.label == label for commit in earlier):
-            return
-        commit = Commit(f"{len(earlier):09d}", kind, uuid4().hex[:8], label)
+    def _write(self, commit: Commit, rows: DataFrame, attachments: Attachments | None) -> None:
         if self.partition_by:
             # Gathers each folder's rows into few files, yet splits a crowded one over tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -94,84 +70,133 @@ class Table:
         writers["rows"] = rows.write.partitionBy(self.partition_by)
         writes = [partial(writers[part].parquet, self._folder(part, commit)) for part in writers]
         run_together(rows.sparkSession, writes)
-        if check:
-            check(self._scan("rows", self.schema, [commit]).drop("commit"))
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        starts = [place for place, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(starts, default=0) :]
+    def _finish(self, commit: Commit, written: Iterable[str], superseded: Iterable[str]) -> None:
+        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}", commit.name)
+        _own_folders.update(written)
+        waiting = _superseded[self.path]
+        if own := [folder for folder in superseded if folder in _own_folders]:
+            waiting.append(own)
+        while len(waiting) > int(
+            self.spark.conf.get(KEPT_VERSIONS_SETTING, _DEFAULT_KEPT_VERSIONS)
+        ):
+            for folder in waiting.popleft():
+                _own_folders.remove(folder)
+                files.remove(self.spark, folder)
 
     def _folder(self, part: str, commit: Commit) -> str:
         return f"{self.path}/{part}/commit={commit.name}"
 
-    def _scan(self, part: str, schema: str, commits: Sequence[Commit]) -> DataFrame:
-        columns = f"{schema}, commit string"
-        if not commits:
+    def _scan(self, part: str, schema: str, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             # The limit tells the optimizer that joins and unions with this table can go.
-            return self.spark.createDataFrame([], columns).limit(0)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{part}")
-        return reader.parquet(*(self._folder(part, commit) for commit in commits))
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(f"{schema}, commit string")
+        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders).drop("commit")
 
 
-class KeyedTable(Table):
-    """A table with one row per key, null matching null.
+class Table(_Committed):
+    """A table that is appended to or replaced in full.
 
-    An upsert writes only the changed rows, which readers lay over the last full copy. After
-    `MAX_PENDING_UPSERTS` of them the next upsert writes a full copy again.
+    A write with a label does nothing if one with the same label has already finished.
     """
 
-    MAX_PENDING_UPSERTS = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        commits = self._live_commits()
-        rows = self._scan("rows", self.schema, commits[:1]).drop("commit")
-        if len(commits) < 2:
-            return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-        changes = (
-            self._scan("rows", f"{self.schema}, is_removed boolean", commits[1:])
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-        )
-        return self._overlay(rows, changes)
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of the given writes; by default, of the last replacement and all since."""
+        commits = _live(self.commits()) if commits is None else commits
+        return self._scan("rows", self.schema, [self._folder("rows", commit) for commit in commits])
 
-    def matching(self, others: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `others`."""
-        wanted = others.select(*self.keys).distinct()
-        return join_by_key(self.read(), wanted, self.keys, "left_semi")
+    def read_attachment(
+        self, name: str, schema: str, commits: Sequence[Commit] | None = None
+    ) -> DataFrame:
+        """What the given writes, by default all, have attached under this name."""
+        present = set(files.list_names(self.spark, f"{self.path}/{name}"))
+        commits = self.commits() if commits is None else commits
+        attached = (commit for commit in commits if f"commit={commit.name}" in present)
+        return self._scan(name, schema, [self._folder(name, commit) for commit in attached])
 
-    def upsert(
+    def append(
+        self, rows: DataFrame, label: str = "", attachments: Attachments | None = None
+    ) -> None:
+        if commit := _next_commit(self.commits(), "append", label):
+            self._write(commit, rows, attachments)
+            self._finish(commit, [], [])
+
+    def replace(
         self,
         rows: DataFrame,
         label: str = "",
         attachments: Attachments | None = None,
-        superseded: DataFrame | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Insert or overwrite the rows, unless a write with this label has already finished.
+        """Replace all rows. `check` sees them as written and may raise to keep the old ones."""
+        earlier = self.commits()
+        if commit := _next_commit(earlier, "replace", label):
+            self._write(commit, rows, attachments)
+            if check:
+                check(self.read([commit]))
+            old = [self._folder("rows", replaced) for replaced in _live(earlier)]
+            self._finish(commit, [self._folder("rows", commit)], old)
+
+    def location(self) -> str:
+        """The folder of the latest write."""
+        return self._folder("rows", self.commits()[-1])
+
 
-        Keys of `superseded` that `rows` does not bring back are removed.
-        """
-        changes = rows.withColumn("is_removed", F.lit(False))
-        if superseded is not None:
-            removed = join_by_key(superseded, rows, self.keys, "left_anti")
-            changes = changes.unionByName(removed.withColumn("is_removed", F.lit(True)))
-        if 0 < len(self._live_commits()) <= self.MAX_PENDING_UPSERTS:
-            self._commit("append", changes, label, attachments)
-        else:
-            self._commit("replace", self._overlay(self.read(), changes), label, attachments)
+class DailyTable(_Committed):
+    """A table partitioned by `price_date`, of which a write replaces only some days.
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        current = changes.where(~F.col("is_removed")).select(*rows.columns)
-        return join_by_key(rows, changes, self.keys, "left_anti").unionByName(current)
+    This is a partition overwrite that cannot be caught half way: each write leaves a list, one
+    line per day, of the folders that are current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, then_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema, ["price_date", *then_by])
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given days, by default of all. No other day's folder is listed."""
+        current = self._current(self.commits())
+        wanted = current.keys() if days is None else current.keys() & set(map(str, days))
+        return self._scan("rows", self.schema, self._day_folders(current, wanted))
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date] | None, label: str = "") -> None:
+        """Let the rows stand for those days, or for all, unless this label is already written."""
+        earlier = self.commits()
+        if commit := _next_commit(earlier, "days", label):
+            self._write(commit, rows, None)
+            folder, old = self._folder("rows", commit), self._current(earlier)
+            names = (
+                name.partition("price_date=")[2] for name in files.list_names(self.spark, folder)
+            )
+            new = {day: commit.name for day in names if day}
+            gone = old.keys() if days is None else old.keys() & {*map(str, days), *new}
+            current = {day: old[day] for day in old.keys() - gone} | new
+            files.create_marker(self.spark, f"{folder}/_days", json.dumps(current, indent=0))
+            self._finish(commit, self._day_folders(new, new), self._day_folders(old, gone))
+
+    def _current(self, commits: Sequence[Commit]) -> dict[str, str]:
+        if not commits:
+            return {}
+        return json.loads(
+            files.read_marker(self.spark, f"{self._folder('rows', commits[-1])}/_days")
+        )
+
+    def _day_folders(self, writes: Mapping[str, str], days: Iterable[str]) -> list[str]:
+        return [f"{self.path}/rows/commit={writes[day]}/price_date={day}" for day in sorted(days)]
 
 
 def join_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which a null key matches a null key."""
     same_key = [F.col(f"kept.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return rows.alias("kept").join(others.alias("other"), same_key, how)
+
+
+def _next_commit(earlier: Sequence[Commit], kind: str, label: str) -> Commit | None:
+    if label and any(commit.label == label for commit in earlier):
+        return None
+    return Commit(f"{len(earlier):09d}", kind, uuid4().hex[:8], label)
+
+
+def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
+    starts = [place for place, commit in enumerate(commits) if commit.kind == "replace"]
+    return commits[max(starts, default=0) :]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtape.sources import files
 from cardtape.sources.extracts import Extract
-from cardtape.sources.schemas import KEYS, SCHEMAS
+from cardtape.sources.schemas import SCHEMAS
 from cardtape.sources.scratch import scratch_path
-from cardtape.sources.tables import KeyedTable, Table
+from cardtape.sources.tables import DailyTable, Table
 
 
 class Warehouse:
@@ -31,20 +31,27 @@ class Warehouse:
     def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
+    def daily_table(self, name: str, schema: str, then_by: Sequence[str] = ()) -> DailyTable:
+        return DailyTable(self.spark, f"{self.root}/tables/{name}", schema, then_by)
 
     def loaded_table(self, name: str) -> Table:
         """An input table as the loaders keep it, each row with the file that it came from."""
         schema = f"file_name string, record_no bigint, {SCHEMAS[name]}"
         if name == "challenges":
             schema += ", created_on_landing boolean"
-        if name in KEYS:
-            return self.keyed_table(name, schema, KEYS[name])
         if name == "price_ticks":
             return self.table(name, f"{schema}, price_date date", ["price_date"])
         return self.table(name, schema)
 
+    def tick_stores(self) -> DailyTable:
+        """The history under retention. Filtering on `store_name` reads only that store."""
+        schema = f"{SCHEMAS['price_ticks']}, price_date date, store_name string"
+        return self.daily_table("tick_stores", schema, ["store_name"])
+
+    def compacted_ticks(self) -> Table:
+        schema = f"{SCHEMAS['price_ticks']}, copies bigint, price_date date"
+        return self.table("compacted_ticks", schema, ["price_date"])
+
     def quarantine(self, name: str, rows: DataFrame, label: str) -> None:
         """Add rejected input to the table `quarantined_<name>`, once per label."""
         self.table(f"quarantined_{name}", rows.schema.toDDL()).append(rows, label)

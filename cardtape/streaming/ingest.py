@@ -15,7 +15,7 @@ from cardtape.sources.schemas import TICK
 from cardtape.sources.scratch import cached
 from cardtape.sources.tables import join_by_key
 from cardtape.sources.warehouse import Warehouse
-from cardtape.streaming.runner import run_into
+from cardtape.streaming.runner import run_into, run_ticks_into
 
 _PAGE_TICKS_SCHEMA = f"capture_id bigint, card_no int, {TICK}, price_date date"
 _DISTINCT_TICKS_SCHEMA = (
@@ -96,8 +96,7 @@ def stream_distinct_ticks(
             known = same_days.join(captures, "dttm_price", "left_semi")
             seen.append(join_by_key(arrived, known, ticks.columns, "left_anti"), label)
 
-    ticks = stream_table(spark, data_dir, "price_ticks")
-    run_into(seen, ticks.select("p_oid", "rating", "dttm_price", "price"), absorb, every)
+    run_ticks_into(seen, data_dir, absorb, every)
     return seen.read().drop("price_date")
 
 

@@ -1,18 +1,24 @@
-"""Streams that keep figures about the market current as ticks arrive in any order."""
+"""Streams that keep figures about the market current as ticks arrive in any order.
+
+What grows with time is stored by day. A batch reads and rewrites only the days around its ticks.
+"""
+
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtape.functions.amounts import ratio
 from cardtape.functions.times import DAY, price_date
 from cardtape.operators import monitors
 from cardtape.operators.calendars import days_of
 from cardtape.operators.cards import offers
-from cardtape.operators.index import cheapest_ticks, eligible_ticks
+from cardtape.operators.index import cheapest_ticks
 from cardtape.plans.stored_index import StoredIndex
-from cardtape.sources.inputs import stream_table
 from cardtape.sources.scratch import cached
 from cardtape.sources.warehouse import Warehouse
-from cardtape.streaming.runner import run_into
+from cardtape.streaming.runner import run_ticks_into
 
 _CANDIDATES_SCHEMA = "rating int, dttm_price timestamp, price decimal(18,2), price_date date"
 _LATEST_SCHEMA = (
@@ -21,12 +27,12 @@ _LATEST_SCHEMA = (
 )
 _WINDOWS_SCHEMA = (
     "rating int, window_start timestamp, ticks bigint, low_price decimal(18,2), "
-    "high_price decimal(18,2), avg_price double"
+    "high_price decimal(18,2), price_sum decimal(38,2), price_date date"
 )
-_LOWS_SCHEMA = "p_oid string, price_date date, low_price decimal(18,2)"
-_ALERTS_SCHEMA = f"{_LOWS_SCHEMA}, previous_low decimal(18,2)"
+_LOWS_SCHEMA = "p_oid string, low_price decimal(18,2), previous_low decimal(18,2), price_date date"
 _SESSIONS_SCHEMA = (
-    "p_oid string, first_seen timestamp, last_seen timestamp, ticks bigint, low_price decimal(18,2)"
+    "p_oid string, first_seen timestamp, last_seen timestamp, ticks bigint, "
+    "low_price decimal(18,2), price_date date"
 )
 
 
@@ -35,22 +41,25 @@ def stream_price_index(
 ) -> DataFrame:
     """Keep the regular index current, revising it when late ticks arrive.
 
-    A tick that is not among the cheapest of its snapshot in its own batch never will be, so
-    only those are stored to rank later arrivals against.
+    A tick that is not among the cheapest of its snapshot now never will be, so only those are
+    stored to rank later arrivals against.
     """
     warehouse = Warehouse(spark, out_dir)
-    candidates = warehouse.table("index_candidates", _CANDIDATES_SCHEMA, ["price_date"])
+    candidates = warehouse.daily_table("index_candidates", _CANDIDATES_SCHEMA)
     index = StoredIndex(warehouse, "live_index")
 
+    def cheapest(ticks: DataFrame) -> DataFrame:
+        return cheapest_ticks(ticks).select("rating", "dttm_price", "price", price_date())
+
     def absorb(ticks: DataFrame, label: str) -> None:
-        candidates.append(cheapest_ticks(ticks).select(*ticks.columns, price_date()), label)
-        if index.exists():
-            index.revise(candidates.read(), ticks)
-        else:
-            index.rebuild(candidates.read())
-
-    ticks = eligible_ticks(stream_table(spark, data_dir, "price_ticks"))
-    run_into(candidates, ticks.select("rating", "dttm_price", "price"), absorb, every)
+        with cached(cheapest(ticks)) as arrived:
+            days = days_of(arrived, "price_date")
+            candidates.replace_days(
+                cheapest(arrived.unionByName(candidates.read(days))), days, label
+            )
+        index.revise(candidates.read(days), days, label)
+
+    run_ticks_into(candidates, data_dir, absorb, every)
     return index.read()
 
 
@@ -58,84 +67,75 @@ def stream_latest_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every card's current and previous price, by capture time and not by arrival."""
-    latest = Warehouse(spark, out_dir).keyed_table("latest_prices", _LATEST_SCHEMA, ["p_oid"])
+    latest = Warehouse(spark, out_dir).table("latest_prices", _LATEST_SCHEMA)
 
     def absorb(ticks: DataFrame, label: str) -> None:
-        known = monitors.as_ticks(latest.matching(ticks))
-        latest.upsert(monitors.latest_prices(ticks.unionByName(known)), label)
+        known = monitors.as_ticks(latest.read())
+        latest.replace(monitors.latest_prices(ticks.drop("rating").unionByName(known)), label)
 
-    run_into(latest, _offer_stream(spark, data_dir), absorb, every)
+    run_ticks_into(latest, data_dir, absorb, every)
     return latest.read()
 
 
 def stream_sliding_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each rating's offers summed up over one-hour windows, one every quarter hour.
-
-    This state is one small row per rating and quarter hour, so Spark's state store holds it.
-    """
-    keys = ["rating", "window_start"]
-    windows = Warehouse(spark, out_dir).keyed_table("sliding_prices", _WINDOWS_SCHEMA, keys)
+    """Keep each rating's offers summed up over one-hour windows, one every quarter hour."""
+    windows = Warehouse(spark, out_dir).daily_table("sliding_prices", _WINDOWS_SCHEMA)
 
-    def absorb(updated: DataFrame, _: str) -> None:
-        # A repeated batch must run again to advance the state; writing its totals twice is safe.
-        with cached(updated) as totals:
-            windows.upsert(totals)
+    def absorb(ticks: DataFrame, label: str) -> None:
+        with cached(monitors.sliding_sums(ticks)) as arrived:
+            days = days_of(arrived, "window_start")
+            merged = monitors.merge_sliding_sums(arrived, windows.read(days))
+            windows.replace_days(merged.select("*", price_date("window_start")), days, label)
 
-    ticks = stream_table(spark, data_dir, "price_ticks")
-    run_into(windows, monitors.sliding_prices(ticks), absorb, every)
-    return windows.read()
+    run_ticks_into(windows, data_dir, absorb, every)
+    means = windows.read().withColumn("avg_price", ratio(F.col("price_sum"), F.col("ticks")))
+    return means.drop("price_sum", "price_date")
 
 
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep an alert for each card whose daily low fell by a fifth, and withdraw untrue ones."""
-    warehouse = Warehouse(spark, out_dir)
-    keys = ["p_oid", "price_date"]
-    lows = warehouse.keyed_table("daily_lows", _LOWS_SCHEMA, keys)
-    alerts = warehouse.keyed_table("price_drop_alerts", _ALERTS_SCHEMA, keys)
-
-    def absorb(ticks: DataFrame, label: str) -> None:
-        days, cards = days_of(ticks, "dttm_price"), ticks.select("p_oid").distinct()
+    """Keep an alert for each card whose daily low fell by a fifth, and withdraw untrue ones.
 
-        def on_days(rows: DataFrame, *shifts: int) -> DataFrame:
-            dates = {day + shift * DAY for day in days for shift in shifts}
-            return rows.where(F.col("price_date").isin(dates))
+    The alerts are the part `is_alert=true` of each day's folder of lows.
+    """
+    schema = f"{_LOWS_SCHEMA}, is_alert boolean"
+    lows = Warehouse(spark, out_dir).daily_table("price_drop_alerts", schema, ["is_alert"])
 
+    def absorb(ticks: DataFrame, label: str) -> None:
         # A new low decides the alert of its own day and of the next.
-        known = on_days(lows.read(), -1, 0, 1).join(cards, "p_oid", "left_semi")
-        raised = on_days(alerts.read(), 0, 1).join(cards, "p_oid", "left_semi")
-        with cached(monitors.daily_lows(ticks, known)) as merged:
-            lows.upsert(on_days(merged, 0), label)
-            alerts.upsert(on_days(monitors.price_drops(merged), 0, 1), label, superseded=raised)
+        days = days_of(offers(ticks), "dttm_price")
+        known = lows.read(_shifted(days, -1, 0, 1)).drop("previous_low", "is_alert")
+        judged = monitors.price_drops(monitors.daily_lows(ticks, known))
+        changed = _shifted(days, 0, 1)
+        lows.replace_days(judged.where(F.col("price_date").isin(changed)), changed, label)
 
-    run_into(alerts, _offer_stream(spark, data_dir), absorb, every)
-    return alerts.read()
+    run_ticks_into(lows, data_dir, absorb, every)
+    return lows.read().where("is_alert").select("p_oid", "price_date", "low_price", "previous_low")
 
 
 def stream_listing_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the spells in which each card stays on offer. A late tick can join two into one."""
-    keys = ["p_oid", "first_seen"]
-    sessions = Warehouse(spark, out_dir).keyed_table("listing_sessions", _SESSIONS_SCHEMA, keys)
+    """Keep the spells in which each card stays on offer. A late tick can join two into one.
+
+    A spell is stored in one part per day, and the parts are joined across midnight when read.
+    """
+    sessions = Warehouse(spark, out_dir).daily_table("listing_sessions", _SESSIONS_SCHEMA)
 
     def absorb(ticks: DataFrame, label: str) -> None:
-        reach = ticks.groupBy(F.col("p_oid").alias("card")).agg(
-            (F.min("dttm_price") - monitors.SESSION_GAP).alias("earliest"),
-            (F.max("dttm_price") + monitors.SESSION_GAP).alias("latest"),
-        )
-        is_in_reach = F.expr("p_oid = card AND last_seen >= earliest AND first_seen <= latest")
-        touched = sessions.read().join(reach, is_in_reach, "left_semi")
-        merged = monitors.merge_sessions(monitors.sighting_spans(ticks).unionByName(touched))
-        sessions.upsert(merged, label, superseded=touched)
-
-    run_into(sessions, _offer_stream(spark, data_dir), absorb, every)
-    return sessions.read()
-
-
-def _offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    ticks = stream_table(spark, data_dir, "price_ticks")
-    return offers(ticks).select("p_oid", "dttm_price", "price")
+        with cached(monitors.sighting_spans(ticks)) as arrived:
+            days = days_of(arrived, "price_date")
+            spans = arrived.unionByName(sessions.read(days))
+            sessions.replace_days(
+                monitors.merge_sessions(spans, ["p_oid", "price_date"]), days, label
+            )
+
+    run_ticks_into(sessions, data_dir, absorb, every)
+    return monitors.merge_sessions(sessions.read(), ["p_oid"])
+
+
+def _shifted(days: Iterable[date], *shifts: int) -> list[date]:
+    return sorted({day + shift * DAY for day in days for shift in shifts})

@@ -3,12 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardtape.sources.tables import Table
+from cardtape.session import use_utc
+from cardtape.sources.inputs import file_stream_options, read_plain_table, stream_table
+from cardtape.sources.tables import DailyTable, Table
+from cardtape.sources.warehouse import Warehouse
+
+Absorb = Callable[[DataFrame, str], object]
+
+_TICK_COLUMNS = ("p_oid", "rating", "dttm_price", "price")
 
 
 def run_into(
-    table: Table, stream: DataFrame, absorb: Callable[[DataFrame, str], object], every: str | None
+    table: Table | DailyTable, stream: DataFrame, absorb: Absorb, every: str | None
 ) -> None:
     """Hand each micro-batch to `absorb`, until the input is used up or, with `every`, for good.
 
@@ -18,8 +26,7 @@ def run_into(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: absorb(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: absorb(batch, f"batch-{number}"))
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -28,3 +35,37 @@ def run_into(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_ticks_into(
+    table: Table | DailyTable, data_dir: str, absorb: Absorb, every: str | None
+) -> None:
+    """Like `run_into`, for the card, rating, time and price of all a data folder's ticks.
+
+    A loaded history is followed by its markers, so that an unfinished load is never read. Which
+    kinds of history the folder has is settled when the stream first starts.
+    """
+    spark = table.spark
+    use_utc(spark)
+    loaded = Warehouse(spark, data_dir).loaded_table("price_ticks")
+
+    def plain_ticks() -> DataFrame:
+        return stream_table(spark, data_dir, "price_ticks").select(*_TICK_COLUMNS)
+
+    if not loaded.commits():
+        run_into(table, plain_ticks(), absorb, every)
+        return
+    reader = spark.readStream.options(**file_stream_options(spark))
+    stream = reader.text(f"{loaded.path}/_commits/[0-9]*").toDF("marker")
+    if has_plain := read_plain_table(spark, data_dir, "price_ticks") is not None:
+        stream = stream.unionByName(plain_ticks(), allowMissingColumns=True)
+
+    def absorb_loads(batch: DataFrame, label: str) -> None:
+        markers = {name for (name,) in batch.select("marker").dropna().collect()}
+        loads = [commit for commit in loaded.commits() if commit.name in markers]
+        ticks = loaded.read(loads).select(*_TICK_COLUMNS)
+        if has_plain:
+            ticks = batch.where(F.isnull("marker")).select(*_TICK_COLUMNS).union(ticks)
+        absorb(ticks, label)
+
+    run_into(table, stream, absorb_loads, every)

@@ -1,7 +1,8 @@
 """Building input tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
+import os
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
@@ -155,14 +156,29 @@ def stop_before_commit(table: str) -> AbstractContextManager:
     """Stop the job when it has written rows for this table but not yet committed them."""
     create_marker = files.create_marker
 
-    def create_or_stop(spark, path: str) -> None:
+    def create_or_stop(spark, path: str, text: str = "") -> None:
         if f"/{table}/_commits/" in path:
             raise Stopped(table)
-        create_marker(spark, path)
+        create_marker(spark, path, text)
 
     return patch.object(files, "create_marker", create_or_stop)
 
 
+def days_written_last(table: Path) -> list[str]:
+    """The days for which a table's latest write has a folder."""
+    latest = max((table / "rows").iterdir())
+    return sorted(day.name.removeprefix("price_date=") for day in latest.glob("price_date=*"))
+
+
+def spoil(paths: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes, keeping length and date, so that reading them fails."""
+    spoiled = [(path, path.stat()) for path in paths]
+    assert spoiled
+    for path, before in spoiled:
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _is_same(value, wanted) -> bool:
     if isinstance(value, float) and wanted is not None:
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from cardtape.plans import capture, loading
+from cardtape.plans.refresh import pages_to_price_index
+from cardtape.sources.inputs import read_ticks
 from cardtape.sources.landing import read_link_manifest
 from tests.pages import BADGE, listed_card, page, segment, summary, tile
 from tests.support import add_rows, at, rows_of
@@ -154,3 +156,37 @@ def test_a_manifest_without_links_is_refused(spark, tmp_path):
     manifest.write_text("Player Name,Link\nForge,a\n")
     with pytest.raises(ValueError, match="no link column"):
         capture.capture_challenge_details(spark, str(tmp_path), manifest=str(manifest))
+
+
+def test_other_pages_land_and_are_quarantined_under_the_same_run_time(spark, tmp_path):
+    out = tmp_path / "out"
+    for run in (1, 2):
+        pages = [page(run, listed_card(price=str(run))), page(10 + run, listed_card(price="-"))]
+        add_rows(tmp_path / str(run), "listing_pages", pages)
+    for run in (1, 2, 2):
+        capture.capture_price_rows(spark, str(tmp_path / str(run)), str(out))
+    loaded = loading.load_price_ticks(spark, str(out), landing_dir=str(out / "landing"))
+    assert rows_of(loaded.select("price")) == [(1,), (2,)]
+    assert rows_of(quarantined(spark, out, "prices_pages").select("capture_id")) == [(11,), (12,)]
+
+
+def test_a_page_with_a_bad_value_costs_no_other_page_a_tick(spark, tmp_path):
+    pages = [page(number, listed_card(price=str(number))) for number in range(1, 41)]
+    pages.append(page(0, listed_card(price="500") + listed_card(price="1" * 10)))
+    data_dir = add_rows(tmp_path, "listing_pages", pages)
+    assert capture.capture_price_rows(spark, data_dir, data_dir).count() == 42
+    folder = str(tmp_path / "landing")
+    loaded = loading.load_price_ticks(spark, data_dir, landing_dir=folder)
+    assert rows_of(loaded.select("price")) == [(price,) for price in range(1, 41)]
+    assert loading.quarantined_price_records(spark, data_dir, landing_dir=folder).count() == 2
+
+
+def test_a_backfill_gives_the_same_index_again_and_leaves_the_history_alone(spark, tmp_path):
+    html = "".join(listed_card(price=price) for price in ("100", "200", "300", "400"))
+    data_dir = add_rows(tmp_path, "listing_pages", [page(1, html)])
+    capture.capture_price_rows(spark, data_dir, data_dir)
+    loading.load_price_ticks(spark, data_dir, data_dir, str(tmp_path / "landing"))
+    for day in ("2024-11-05", "2024-11-06"):
+        index = pages_to_price_index(spark, data_dir, data_dir, at(day))
+        assert rows_of(index) == [(at("2024-09-27"), 84, 100, 250)]
+    assert read_ticks(spark, data_dir).count() == 4

@@ -1,5 +1,6 @@
 """The index and its trailing averages, on cases worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from cardtape.plans.indexes import incremental_index_refresh, price_index_regula
 from cardtape.plans.stored_index import StoredIndex
 from cardtape.sources.inputs import read_ticks
 from cardtape.sources.warehouse import Warehouse
-from tests.support import add_rows, assert_same_rows, at, rows_of, tick
+from tests.support import add_rows, assert_same_rows, at, days_written_last, rows_of, tick
 
 SNAPSHOTS = [
     (84, "2024-09-27 00:00:12", [0, 1000, 1100, 1200, 1300, 9000]),
@@ -103,15 +104,28 @@ def test_a_late_tick_from_the_base_day_revises_its_rating(spark, tmp_path):
         (at("2024-10-01"), 84, 200, 300, 300, 300),
         (at("2024-10-01"), 85, 50, 7, None, None),
     ]
-    again = rows_of(incremental_index_refresh(spark, data_dir, out_dir))
-    assert again == [(*row[:4], *row[2:4]) for row in revised]
+    assert rows_of(incremental_index_refresh(spark, data_dir, out_dir)) == revised
+
+
+def test_a_later_refresh_rewrites_only_the_days_of_new_ticks(spark, tmp_path):
+    days = ["2024-09-27", "2024-10-01", "2024-10-02", "2024-10-03"]
+    data_dir = add_rows(tmp_path, "price_ticks", [tick(day, 100) for day in days])
+    incremental_index_refresh(spark, data_dir, data_dir)
+    skipped, late = tick(days[1], 200, loaded="2024-11-02"), tick(days[2], 300, loaded="2024-11-03")
+    add_rows(tmp_path, "price_ticks", [skipped, late])
+    revised = incremental_index_refresh(spark, data_dir, data_dir, at("2024-11-03"))
+    prices = [
+        row[1:] for row in rows_of(revised.select("rounded_date", "avg_price", "old_avg_price"))
+    ]
+    assert prices == [(100, 100), (150, 150), (200, 100), (100, 100)]
+    assert days_written_last(tmp_path / "tables/incremental_index") == days[1:3]
 
 
-def test_a_revision_does_not_rank_other_buckets_again(spark, ticks):
+def test_a_revision_does_not_rank_other_days_again(spark, ticks):
     stored = StoredIndex(Warehouse(spark), "index")
-    stored.rebuild(ticks)
+    stored.revise(ticks, None)
     altered = ticks.select("rating", "dttm_price", F.lit(Decimal(12)).alias("price"), price_date())
     altered = altered.withColumn("price", F.col("price").cast("decimal(18,2)"))
-    stored.revise(altered, altered.where(F.col("dttm_price") >= "2024-10-05"))
+    stored.revise(altered, [date(2024, 10, 5)])
     expected = [*REGULAR_INDEX[:3], (at("2024-10-05 12:30"), 84, 1.0, 12.0)]
     assert_same_rows(rows_of(stored.read()), expected)

@@ -3,9 +3,10 @@
 import pytest
 
 from cardtape.plans import loaders, loading
-from cardtape.plans.indexes import price_index_regular
+from cardtape.plans.indexes import index_base_prices, price_index_regular
 from cardtape.plans.publishing import SERIES, SERIES_SCHEMA
 from cardtape.plans.refresh import refresh_market_reports
+from cardtape.sources.inputs import read_ticks
 from cardtape.sources.landing import read_landing
 from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
@@ -16,8 +17,11 @@ from tests.support import (
     Stopped,
     add_rows,
     at,
+    days_written_last,
+    executed_plan,
     landed,
     rows_of,
+    spoil,
     stop_before_commit,
     tick,
 )
@@ -108,3 +112,53 @@ def test_a_failed_refresh_keeps_the_extracts_and_the_next_one_finishes(spark, tm
 
     refreshed = refresh_market_reports(spark, data_dir, out_dir)
     assert rows_of(refreshed) == [(at("2024-11-04"), 84, 250, 250, 250, 250, 250, None)]
+
+
+def test_a_repaired_file_loads_exactly_once(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for delivered, expected in (("N/A", []), ("1200", [(1200,)]), ("99999", [(1200,)])):
+        (folder / "card_prices_1.csv").write_text(price_file("1", delivered)["file_text"])
+        history = loading.load_price_ticks(spark, str(tmp_path), str(tmp_path), str(folder))
+        assert rows_of(history.select("price")) == expected
+
+
+def test_a_load_opens_no_processed_file_and_few_lists_of_them(spark, tmp_path, configure):
+    folder, loader = tmp_path / "landing", loaders.price_loader(Warehouse(spark, str(tmp_path)))
+    folder.mkdir()
+    for number in range(1, 7):
+        # Each file is shorter than the earlier ones, which Spark then refuses to open.
+        text = price_file("", "9" * (7 - number))["file_text"]
+        configure({"spark.sql.sources.binaryFile.maxLength": str(len(text))})
+        (folder / f"card_prices_{number}.csv").write_text(text)
+        loader.drain(read_landing(spark, str(tmp_path), str(folder)))
+        assert len(loader.processed_files().inputFiles()) == number.bit_count()
+    assert loader.rows().count() == loader.processed_files().count() == 6
+
+
+@pytest.mark.parametrize("out_name", ["", "out"])
+def test_a_refresh_after_a_load_counts_every_tick_once(spark, tmp_path, out_name):
+    data_dir, out = add_rows(tmp_path, "challenges", []), tmp_path / out_name
+    add_rows(tmp_path, "price_ticks", [tick("2024-09-27", 100), tick("2024-11-04 00:00:12", 100)])
+    add_rows(tmp_path, "landing_files", [price_file("1", "400", day="2024-11-04")])
+    loading.load_price_ticks(spark, data_dir, data_dir)
+    assert read_ticks(spark, data_dir).count() == 3
+
+    def refreshed() -> list[float]:
+        return [row[3] for row in rows_of(refresh_market_reports(spark, data_dir, str(out)))]
+
+    assert refreshed() == [250]
+    add_rows(tmp_path, "landing_files", [price_file("2", "700", day="2024-11-03")])
+    spoil(out.glob("tables/price_ticks/rows/*/price_date=2024-11-04/part-*"))
+    assert refreshed() == [700, 250]
+    assert days_written_last(out / "tables/refreshed_index") == ["2024-11-03"]
+
+
+def test_the_base_day_is_read_from_its_own_partition(spark, tmp_path):
+    files = [price_file("1", "750"), price_file("2", "900", day="2024-10-01")]
+    data_dir = add_rows(tmp_path, "landing_files", files)
+    loading.load_price_ticks(spark, data_dir, data_dir)
+    spoil(tmp_path.glob("tables/price_ticks/rows/*/price_date=2024-10-01/part-*"))
+    assert "PartitionFilters: [isnotnull(price_date" in executed_plan(
+        index_base_prices(spark, data_dir)
+    )

@@ -1,11 +1,15 @@
 """The physical plans have the shape that large data needs."""
 
+import re
+
 import pytest
 
 from cardtape.jobs import JOBS
+from cardtape.operators import challenge_pages
 from cardtape.operators.index import price_index
-from cardtape.sources.inputs import read_ticks
-from tests.support import assert_matches_definition, executed_plan
+from cardtape.operators.stat_blocks import StatBlocks
+from cardtape.sources.inputs import read_table, read_ticks
+from tests.support import assert_matches_definition, executed_plan, rows_of
 
 
 def test_the_index_reads_three_columns_once_and_limits_before_it_shuffles(spark, sample_market):
@@ -39,3 +43,28 @@ def test_hot_keys_bypass_a_lookup_too_large_to_broadcast(spark, awkward_market,
     plan = executed_plan(result)
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 1)
     assert_matches_definition(result, name, awkward_market)
+
+
+def test_detail_pages_are_scanned_once_and_cut_before_they_move(spark, sample_market, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links, pages = (
+        read_table(spark, sample_market, f"challenge_{name}") for name in ("links", "detail_pages")
+    )
+    plan = executed_plan(challenge_pages.newest_usable_pages(links, pages))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*html", plan)) == 1
+    assert "row_number(), 1, Partial" in plan
+
+
+def test_the_seekers_of_one_huge_group_enter_its_boxes_by_many_keys(spark):
+    points = spark.sql(
+        "SELECT 'ada' AS card_name, array(id % 20, id div 20, 1, 1, 1, 1) AS stats FROM range(160)"
+    )
+    blocks, levels = StatBlocks.of(points, "card_name", 4), []
+
+    def follow_all(boxes):
+        levels.append(boxes)
+        return boxes
+
+    blocks.visit(blocks.packs.selectExpr("card_name", "block", "inline(members)"), follow_all)
+    assert [level.count() for level in levels] == [160 * 3, 160 * 40]
+    assert rows_of(levels[0].groupBy("box", "lane").count()) == [(0, lane, 60) for lane in range(8)]

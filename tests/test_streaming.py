@@ -7,14 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardtape.jobs import JOBS
+from cardtape.plans.loading import load_price_ticks
 from cardtape.sources.inputs import BATCH_SIZE_SETTING
 from cardtape.streaming import ingest, monitors
 from tests.support import (
     PRICE_HEADER,
+    Stopped,
     add_rows,
     assert_matches_definition,
     at,
+    days_written_last,
+    landed,
     rows_of,
+    spoil,
     stop_before_commit,
     table_rows,
     tick,
@@ -102,3 +107,50 @@ def test_a_file_dated_long_ago_is_still_taken_from_a_real_folder(spark, tmp_path
         os.utime(file, (0, at(day).timestamp()))
         history = ingest.stream_ingest_ticks(spark, str(tmp_path), str(tmp_path), str(folder))
     assert rows_of(history.select("price")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("has_plain_history", [False, True])
+def test_a_stream_follows_the_finished_loads_of_a_history(spark, tmp_path, has_plain_history):
+    def load(price: int) -> None:
+        record = f"ada,84,{price},1,2,3,4,5,6,2024-10-01 00:00:00"
+        add_rows(
+            tmp_path, "landing_files", [landed(f"card_prices_{price}.csv", PRICE_HEADER, record)]
+        )
+        load_price_ticks(spark, str(tmp_path), str(tmp_path))
+
+    def streamed() -> set[tuple]:
+        windows = monitors.stream_sliding_prices(spark, str(tmp_path), str(tmp_path))
+        return set(rows_of(windows.select("ticks", "high_price")))
+
+    if has_plain_history:
+        add_rows(tmp_path, "price_ticks", [tick("2024-10-01", 1)])
+    load(2)
+    with stop_before_commit("price_ticks"), pytest.raises(Stopped):
+        load(3)
+    assert streamed() == {(1 + has_plain_history, 2)}
+    load(4)
+    assert streamed() == {(3 + has_plain_history, 4)}
+
+
+def test_a_stream_without_ticks_to_read_says_so(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table price_ticks"):
+        monitors.stream_price_index(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_price_index",
+        "stream_sliding_prices",
+        "stream_price_drop_alerts",
+        "stream_listing_sessions",
+    ],
+)
+def test_one_late_tick_reads_and_rewrites_only_its_own_day(spark, tmp_path, name):
+    data_dir = add_rows(
+        tmp_path, "price_ticks", [tick("2024-09-27 12:00", 5), tick("2024-10-09 12:00", 5)]
+    )
+    JOBS[name](spark, data_dir, data_dir)
+    spoil(tmp_path.glob("tables/*/rows/*/price_date=2024-10-09/**/part-*"))
+    JOBS[name](spark, add_rows(tmp_path, "price_ticks", [tick("2024-09-27 13:00", 4)]), data_dir)
+    assert days_written_last(tmp_path / "tables" / STREAMS[name][1]) == ["2024-09-27"]

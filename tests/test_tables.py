@@ -1,9 +1,13 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardtape.sources.tables import KeyedTable, Table
-from tests.support import rows_of
+from cardtape.sources import files, tables
+from cardtape.sources.scratch import materialize, materialize_outcome
+from cardtape.sources.tables import KEPT_VERSIONS_SETTING, DailyTable, Table
+from tests.support import Stopped, rows_of, stop_before_commit
 
 SCHEMA = "key string, value int"
 
@@ -56,14 +60,41 @@ def test_a_replacement_that_fails_its_check_is_not_used(spark, tmp_path, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("pending", [1, 16])
-def test_upserts_overwrite_and_remove_by_key(spark, tmp_path, rows, monkeypatch, pending):
-    monkeypatch.setattr(KeyedTable, "MAX_PENDING_UPSERTS", pending)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.upsert(rows("('a', 1), ('b', 1), ('c', 1), (NULL, 1)"), "first")
-    table.upsert(rows("('a', NULL), (NULL, 2)"), superseded=rows("('a', 1), ('b', 1), ('c', 1)"))
-    assert rows_of(table.read()) == [(None, 2), ("a", None)]
-    table.upsert(rows("('b', 3), (NULL, 3)"))
-    table.upsert(rows("('a', 9)"), "first")
-    assert rows_of(table.read()) == [(None, 3), ("a", None), ("b", 3)]
-    assert rows_of(table.matching(rows("(NULL, 0), ('z', 0)"))) == [(None, 3)]
+def test_a_write_replaces_or_empties_only_its_days(spark, tmp_path, rows, configure):
+    def dated(values: str):
+        return rows(values).withColumn("price_date", F.make_date(F.lit(2024), F.lit(10), "value"))
+
+    configure({KEPT_VERSIONS_SETTING: "0"})
+    first, second, third = (date(2024, 10, day) for day in (1, 2, 3))
+    table = DailyTable(spark, str(tmp_path / "daily"), f"{SCHEMA}, price_date date")
+    table.replace_days(dated("('a', 1), ('b', 2), ('c', 3)"), None, "first")
+    with stop_before_commit("daily"), pytest.raises(Stopped):
+        table.replace_days(dated("('lost', 3)"), [third])
+    table.replace_days(dated("(NULL, 1)"), [first, second])
+    table.replace_days(dated("('again', 1)"), [first], "first")
+    assert rows_of(table.read()) == [(None, 1, first), ("c", 3, third)]
+    assert rows_of(table.read([second, third])) == [("c", 3, third)]
+
+
+def test_an_application_bounds_its_own_old_versions_and_no_others(
+    spark, tmp_path, rows, configure, monkeypatch
+):
+    configure({KEPT_VERSIONS_SETTING: "1"})
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.replace(rows("('earlier run', 0)"))
+    monkeypatch.setattr(tables, "_own_folders", set())
+    for version in range(1, 5):
+        table.replace(rows(f"('a', {version})"))
+    kept = sorted(int(folder.name[7:16]) for folder in (tmp_path / "rows").iterdir())
+    assert (kept, rows_of(table.read())) == ([0, 3, 4], [("a", 4)])
+
+
+def test_only_the_outcome_of_several_steps_stays_in_scratch_space(spark, rows):
+    steps = [materialize(rows("('given', 1)"))]
+
+    def compute():
+        steps.append(materialize(steps[0]))
+        return steps[1]
+
+    steps.append(materialize_outcome(compute))
+    assert [files.exists(spark, step.inputFiles()[0]) for step in steps] == [True, False, True]
