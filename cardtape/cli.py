@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from cardtape.jobs import JOBS
@@ -42,11 +42,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's plain parameters."""
-    parser = argparse.ArgumentParser(prog="cardtape", description="Run a card market job.")
+    parser = argparse.ArgumentParser(prog="cardtape", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -57,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, show, save = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, show, save = jobs[options.pop("job")], options.pop("show"), options.pop("save")
     spark = build_session()
     result = job(spark, **options)
     if save:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,9 +43,13 @@ def _is_job(name: str, member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member) and member.__module__ == module.__name__
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(name, member) and member.__module__ == module.__name__
+    }
+
+
+JOBS = jobs_of(*_MODULES)
