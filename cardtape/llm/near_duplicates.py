@@ -25,7 +25,7 @@ from cardtape.llm.batches import add_columns
 from cardtape.llm.frames import join_facts, join_to_groups, salted_join
 from cardtape.llm.shingles import shingle_sets
 from cardtape.operators.skew import shuffle_partitions
-from cardtape.sources.scratch import materialize
+from cardtape.sources.scratch import materialize, materialize_outcome
 
 _ROW_KEY = ["id_hash", "text_hash"]
 
@@ -54,11 +54,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class, the one with the least id, with all its columns."""
-    rows = _classify(docs, similarity)
-    alone = [F.when(F.col("component").isNull(), F.col(key)) for key in _ROW_KEY]
-    chosen = _first_per_group(rows, ["component", *alone], F.asc_nulls_last("doc_id"), "text_hash")
+    chosen = materialize_outcome(lambda: _one_per_class(_classify(docs, similarity)))
     keyed = docs.select(F.struct("*").alias("doc"), *_row_key())
-    survivors = join_facts(keyed, materialize(chosen.select(*_ROW_KEY)), _ROW_KEY)
+    survivors = join_facts(keyed, chosen, _ROW_KEY)
     # Rows that repeat a survivor's id and text are still here.
     others = F.to_json(F.col("doc").dropFields("text"))
     return _first_per_group(survivors, _ROW_KEY, others).select("doc.*")
@@ -69,6 +67,12 @@ def _row_key() -> list[Column]:
     return [F.xxhash64(value).alias(name) for value, name in zip(values, _ROW_KEY)]
 
 
+def _one_per_class(rows: DataFrame) -> DataFrame:
+    alone = [F.when(F.col("component").isNull(), F.col(key)) for key in _ROW_KEY]
+    first = _first_per_group(rows, ["component", *alone], F.asc_nulls_last("doc_id"), "text_hash")
+    return first.select(*_ROW_KEY)
+
+
 def _first_per_group(rows: DataFrame, group: list, *order: Column | str) -> DataFrame:
     """Spark picks each group's first row before the shuffle too, so a huge group costs nothing."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
