@@ -8,8 +8,9 @@ and any store that Spark can reach will do. A manifest gives each file its place
     <folder>/manifest/   Parquet: file, documents, tokens, and `start`, the tokens before the file
 """
 
+import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,18 @@ from cardtape.llm.batches import bounds_of, slices
 from cardtape.llm.frames import join_facts, with_starts
 from cardtape.sources.scratch import materialize
 
-FILE_TOKENS = 2**22
+FILE_TOKENS = 2**21
 
-_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 10_000
+_REMEMBERED_BYTES = 24 * 2**20
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_WORDS_PER_CALL = 5_000
 _SPACING_PROBE = "It's  one,\ttwo\n\n3 4 . é\r\n x"
 
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = FILE_TOKENS
 ) -> None:
-    """Encode every whole `text`, append `end_id`, and write the ids in order of the integer `doc_id`.
+    """Encode every whole `text`, append `end_id`, and write the ids by ascending `doc_id`.
 
     The folder must not hold token files yet. A null text is empty and has only the end id. Null
     ids come last. Repeated rows are all written, and rows that share an id are ordered by a hash
@@ -44,15 +46,17 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # Each Python worker fills its own copy of the empty table of words, and keeps it across tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, {} if _ignores_spacing(tokenizer) else None))
+    # Each Python worker fills its own copy of the list of known words, and keeps it across tasks.
+    shared = spark.sparkContext.broadcast((tokenizer, [] if _ignores_spacing(tokenizer) else None))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and threads of the tokenizer's own would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = (
             (batch["doc_id"], _encode_texts(batch["text"], *shared.value, end_id))
             for batch in slices(batches, "text", 2**22)
         )
-        for sequence, (doc_ids, ids) in zip(count(), _gather(encoded, file_tokens)):
+        for sequence, (doc_ids, ids) in enumerate(_gather(encoded, file_tokens)):
             content = encode_file(TaskContext.get().partitionId(), sequence, doc_ids, ids)
             yield pa.record_batch([[content]], ["content"])
 
@@ -70,16 +74,13 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's `doc_id`, `start` among all ids, `n_tokens` and `ids` as little-endian uint32."""
+    """Each document's `doc_id`, `start`, `n_tokens` and `ids` as little-endian uint32."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, start in zip(batch["content"], batch["start"].to_pylist()):
                 file = TokenFile(content.as_buffer())
-                buffers = ((4 * file.bounds).astype(np.int32), file.read(0, len(file)))
-                ids = pa.Array.from_buffers(
-                    pa.binary(), len(file.doc_ids), [None, *map(pa.py_buffer, buffers)]
-                )
+                ids = _as_binary(file.read(0, len(file)), file.bounds)
                 columns = [file.doc_ids, start + file.bounds[:-1], np.diff(file.bounds), ids]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
@@ -126,15 +127,19 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> pa.BinaryArray:
     """Each text's ids as uint32."""
     ids = [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    offsets = (4 * bounds_of(list(map(len, ids)))).astype(np.int32)
     values = np.fromiter(chain.from_iterable(ids), np.uint32)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, (offsets, values))])
+    return _as_binary(values, bounds_of(list(map(len, ids))))
+
+
+def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _encode_texts(
-    texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes] | None, end_id: int
+    texts: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBatch] | None, end_id: int
 ) -> pa.ListArray:
-    """With a table of `known` words, the tokenizer sees each word only once."""
+    """With a list of `known` words, the tokenizer sees only those that are new."""
     if known is None:
         pieces, by_text = _ids(tokenizer, texts.to_pylist()), np.arange(len(texts) + 1)
     else:
@@ -143,16 +148,21 @@ def _encode_texts(
         pieces = _word_ids(words.dictionary, tokenizer, known).take(words.indices)
     bounds = bounds_of(pc.binary_length(pieces).to_numpy())[by_text] // 4
     ids = np.frombuffer(pieces.buffers()[2], np.uint32, bounds[-1])
-    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], end_id))
-
-
-def _word_ids(distinct: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> pa.BinaryArray:
-    words = distinct.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(known.get, words), object, len(words))
-    new = np.flatnonzero(np.equal(ids, None))
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        places = new[start : start + _WORDS_PER_CALL]
-        ids[places] = _ids(tokenizer, words[places].tolist()).to_numpy(zero_copy_only=False)
-        if len(known) < _REMEMBERED_WORDS:
-            known.update(zip(words[places], ids[places]))
-    return pa.array(ids, pa.binary())
+    ended = np.insert(ids, bounds[1:], end_id)
+    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
+
+
+def _word_ids(words: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBatch]) -> pa.BinaryArray:
+    """The ids of distinct words. Those that are new join `known` while it has room."""
+    table = pa.Table.from_batches(known, _KNOWN_WORDS)
+    found = table.filter(pc.is_in(table["word"], words)).combine_chunks()
+    new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+    parts = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+    learned = [
+        pa.record_batch([part, _ids(tokenizer, part.to_pylist())], schema=_KNOWN_WORDS)
+        for part in parts
+    ]
+    if table.nbytes < _REMEMBERED_BYTES:
+        known += learned
+    both = pa.Table.from_batches(found.to_batches() + learned, _KNOWN_WORDS)
+    return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
