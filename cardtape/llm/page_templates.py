@@ -198,7 +198,7 @@ def _article(page: Outline, template: dict | None) -> str:
     if not containers and blocks:
         prose = _prose_by_container(page.elements, blocks)
         containers = [max(prose, key=lambda found: prose[found] * _prominence(found))]
-    inside = {_with_heading(container, page) for container in containers}
+    inside = {_with_heading(_narrowed(container, blocks), page) for container in containers}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
@@ -211,6 +211,27 @@ def _prominence(container: Element) -> int:
     return 10 ** len(tags & {"article", "main"})
 
 
+def _narrowed(container: Element, blocks: list[Block]) -> Element:
+    """Where a layout's parts all look alike, as table cells do, find the article's among them.
+
+    That is the part with the most text, if it has the title or, on an unstructured page, most of
+    the text in several blocks. A container with prose of its own is the article already.
+    """
+    parts = defaultdict(list)
+    for block in blocks:
+        around = [element for element in block.element.lineage() if element.is_container]
+        if around[0] is container:
+            return container
+        if container in around:
+            parts[around[0]].append(block)
+    sizes = {part: sum(len(block.text) for block in held) for part, held in parts.items()}
+    best = max(sizes, key=sizes.get, default=container)
+    has_title = any(block.element.tag == "h1" for block in parts[best])
+    is_layout = container.parent is None or best.tag == "td"
+    dominates = is_layout and 2 * sizes.get(best, 0) > sum(sizes.values())
+    return best if len(parts[best]) > 1 and (has_title or dominates) else container
+
+
 def _with_heading(container: Element, page: Outline) -> Element:
     """Widen an article's body to the article element, or to the parent that holds its title."""
     for element in container.lineage():
