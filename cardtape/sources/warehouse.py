@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cardtape.sources import files
 from cardtape.sources.extracts import Extract
 from cardtape.sources.schemas import SCHEMAS
-from cardtape.sources.scratch import scratch_path
+from cardtape.sources.scratch import scratch_folder
 from cardtape.sources.tables import DailyTable, Table
 
 
 class Warehouse:
     """One output folder, with its reports registered in the catalog namespace `reporting`.
 
-    Without a folder the job is a trial run. It then writes to a new scratch folder and
-    registers its reports under `reporting_trial`, so that it cannot disturb real readers.
+    Without a folder the job is a trial run. It then writes to a scratch folder that lasts as long
+    as the application, and registers its reports under `reporting_trial`, away from real readers.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = files.qualify(spark, out_dir or scratch_path(spark, "trial"))
+        self.root = files.qualify(spark, out_dir or scratch_folder(spark, "trial"))
         self.namespace = "reporting" if out_dir else "reporting_trial"
         self.landing_dir = f"{self.root}/landing"
         self.rebuilt_reports: dict[str, DataFrame] = {}
