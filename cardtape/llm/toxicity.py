@@ -26,6 +26,7 @@ from cardtape.llm.batches import (
     sum_by_row,
 )
 from cardtape.llm.frames import join_facts, labelled_sample
+from cardtape.llm.shingles import shingle_sets
 from cardtape.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -79,7 +80,7 @@ def train_toxicity(
     """Fit on a sample of the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
     `rows_per_class` and `sample_bytes` bound the sample. Null labels and texts are left out, and
-    equal texts count once. An id labelled both ways is toxic. Unless both classes have examples,
+    near copies count once. An id labelled both ways is toxic. Unless both classes have examples,
     the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
@@ -101,6 +102,7 @@ def score_toxicity(
 
 def fit_toxicity(sample: pa.Table) -> ToxicityModel:
     """Train on a table of `text` and `label`. Calibration sees only savings on unseen texts."""
+    sample = _without_near_copies(sample)
     toxic = sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(b"", b"", 0, np.array([-30.0, 0]))
@@ -124,6 +126,18 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
     return ToxicityModel(*_dictionaries(postings, toxic, folds >= 0), best, fits[best][0])
 
 
+def _without_near_copies(sample: pa.Table) -> pa.Table:
+    """Drop texts that share a MinHash key with an earlier one, lest their words seem common."""
+    seen, is_new = set(), []
+    for batch in slices(sample.to_batches(), "text"):
+        signatures = shingle_sets(batch["text"], width=5).half_keys(collections=8, hashes=2)
+        for label, signature in zip(batch["label"].to_pylist(), signatures.to_pylist()):
+            keys = {(label, key) for key in signature}
+            is_new.append(seen.isdisjoint(keys))
+            seen |= keys
+    return sample.filter(pa.array(is_new, pa.bool_()))
+
+
 def _encode(texts: pa.Array) -> Coded:
     words = split_words(texts, _SEPARATORS)
     return Coded(hash_stretches(words.data, words.starts, words.ends), words.bounds)
@@ -155,7 +169,8 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -
     """Greedily cover the `own` texts with words that tell them from the `other` texts.
 
     Covering, as in Zstandard's own trainer, keeps out words that merely accompany the telling
-    ones, such as those of a much-copied text.
+    ones. A word earns only from texts that are not yet covered, and pays for all the other class's
+    texts that have it.
     """
     inside, outside = (
         sum_by_row(texts[postings.texts].astype(np.int32), postings.bounds)
@@ -163,18 +178,19 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -
     )
     share = (inside.sum() + 1) / (inside.sum() + outside.sum() + 2)
     stray = (1 - _MARKER_PRECISION) * (1 - share)
-    evidence = inside * np.log((1 - stray) / share) + outside * np.log(1 - _MARKER_PRECISION)
-    queue = [(-int(inside[word]), word) for word in np.flatnonzero(evidence >= _MIN_EVIDENCE)]
+    credit, costs = np.log((1 - stray) / share), -outside * np.log(1 - _MARKER_PRECISION)
+    evidence = inside * credit - costs
+    queue = [(-evidence[word], word) for word in np.flatnonzero(evidence >= _MIN_EVIDENCE)]
     heapq.heapify(queue)
     wanting, chosen = own * _COVER_DEPTH, []
     while queue and len(chosen) < _DICTIONARY_WORDS:
         promised, word = heapq.heappop(queue)
         texts = postings.texts[postings.bounds[word] : postings.bounds[word + 1]]
-        gain = int((wanting[texts] > 0).sum())
-        if gain == -promised:
+        gain = (wanting[texts] > 0).sum() * credit - costs[word]
+        if gain >= -promised:
             chosen.append(word)
             wanting[texts] -= 1
-        elif gain > 1:
+        elif gain > credit:
             heapq.heappush(queue, (-gain, word))
     return postings.codes[chosen[::-1]].tobytes()
 

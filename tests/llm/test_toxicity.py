@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from cardtape.llm import queries
-from cardtape.llm.toxicity import score_toxicity, train_toxicity
+from cardtape.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 from tests.support import table_rows
 
@@ -36,6 +37,14 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [row["predicted"] for row in rows] == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words():
+    toxic = [f"{insulting(0, 300)} {copy}" for copy in range(300)]
+    toxic += [insulting(seed, 150) for seed in range(1, 100)]
+    clean = [prose(seed, 150) for seed in range(100, 500)]
+    model = fit_toxicity(pa.table({"text": toxic + clean, "label": [1] * 399 + [0] * 400}))
+    assert model.probabilities(pa.array([prose(0, 300), prose(1000, 20_000)])).max() < 0.7
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = by_id(
         score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model)
