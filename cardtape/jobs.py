@@ -37,10 +37,12 @@ _MODULES = (
 
 
 def _is_job(name: str, member: object) -> bool:
-    """A job is a public function whose first parameters are `spark` and `data_dir`."""
+    """A job is a public function from `spark` and `data_dir` to a DataFrame."""
     if name.startswith("_") or not inspect.isfunction(member):
         return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    signature = inspect.signature(member)
+    inputs = list(signature.parameters)[:2]
+    return inputs == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:

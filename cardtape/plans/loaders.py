@@ -60,8 +60,7 @@ class Loader:
         """Once, take over another loader's rows and files, and rows that came from no file."""
         if any(commit.label == _ADOPTED for commit in self.table.commits()):
             return
-        loaded = self.processed_files().where(F.col("status") == "sound")
-        rows = origin.table.read().join(loaded, "file_name", "left_anti")
+        rows = origin.table.read().join(self._loaded_files(), "file_name", "left_anti")
         files = origin.processed_files().join(self.processed_files(), "delivery", "left_anti")
         rows = rows.unionByName(other_rows, allowMissingColumns=True)
         self.table.append(rows, _ADOPTED, {"processed_files": self._next_list(files)})
@@ -74,8 +73,12 @@ class Loader:
         return self._listed_after(0, self.table.commits())
 
     def quarantine(self) -> DataFrame:
-        """The records of every rejected file, as written, with the reason."""
-        return self.table.read_attachment("quarantine", _QUARANTINE_SCHEMA)
+        """The records of every rejected file that is still unrepaired, with the reason."""
+        rejected = self.table.read_attachment("quarantine", _QUARANTINE_SCHEMA)
+        return rejected.join(self._loaded_files(), "file_name", "left_anti")
+
+    def _loaded_files(self) -> DataFrame:
+        return self.processed_files().where(F.col("status") == "sound")
 
     def _listed_after(self, start: int, commits: Sequence[Commit]) -> DataFrame:
         """The files processed after the first `start` commits.
@@ -94,12 +97,9 @@ class Loader:
         return files.unionByName(self._listed_after(len(commits) & (len(commits) + 1), commits))
 
     def _pending(self, own: DataFrame) -> list[int]:
-        processed = self.processed_files()
-        loaded = processed.where(F.col("status") == "sound")
-        new = own.select("file_name", "delivery").join(
-            processed, ["file_name", "delivery"], "left_anti"
-        )
-        waiting = new.join(loaded, "file_name", "left_anti").orderBy("file_name")
+        identity = ["file_name", "delivery"]
+        new = own.select(identity).join(self.processed_files(), identity, "left_anti")
+        waiting = new.join(self._loaded_files(), "file_name", "left_anti").orderBy("file_name")
         return [file["delivery"] for file in waiting.take(_FILES_PER_COMMIT)]
 
     def _load(self, files: DataFrame) -> None:

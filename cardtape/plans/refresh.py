@@ -1,7 +1,6 @@
 """Jobs that run from raw input to finished report. Each stops at its first failed step."""
 
 from datetime import datetime
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +75,11 @@ def _current_index(warehouse: Warehouse) -> DataFrame:
     history. A change to that history cannot be traced to days, so it has all of them ranked again.
     """
     spark, loaded = warehouse.spark, warehouse.loaded_table("price_ticks")
-    plain = files.describe(spark, f"{warehouse.root}/price_ticks.parquet")
-    state, loads = sha256(plain.encode()).hexdigest()[:16], loaded.commits()
+    state, loads = files.describe(spark, f"{warehouse.root}/price_ticks.parquet"), loaded.commits()
     stored = StoredIndex(warehouse, "refreshed_index")
     known_state, _, known_loads = (stored.last_label() or "").partition("-")
     days = None
-    if known_state == state:
+    if known_loads and known_state == state:
         days = days_of(loaded.read(loads[int(known_loads) :]), "price_date")
     stored.revise(read_dated_ticks(spark, warehouse.root, "all"), days, f"{state}-{len(loads)}")
     return stored.read()

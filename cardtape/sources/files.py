@@ -27,13 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def describe(spark: SparkSession, path: str) -> str:
-    """A text that changes whenever a file, or an entry of a folder, does."""
+    """A text that changes when a file or folder is written to."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return ""
-    entries = [system.getFileStatus(location), *system.listStatus(location)]
-    lines = (f"{one.getPath()} {one.getLen()} {one.getModificationTime()}" for one in entries)
-    return "\n".join(sorted(lines))
+    content, status = system.getContentSummary(location), system.getFileStatus(location)
+    return f"{content.getFileCount()}.{content.getLength()}.{status.getModificationTime()}"
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -48,10 +47,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that must not exist yet."""
-    system, location = _resolve(spark, path)
+    """Create a small file that must not exist yet. It never shows without its whole text."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.draft" if text else path
+    system, location = _resolve(spark, draft)
     with closing(system.create(location, False)) as file:
         file.write(text.encode())
+    if text:
+        move(spark, draft, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

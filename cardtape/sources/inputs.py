@@ -60,9 +60,7 @@ def register_tables(spark: SparkSession, data_dir: str) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet` as a stream: its present files first, then those added to it."""
-    use_utc(spark)
-    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    _require_table(spark, data_dir, name, "all")
     reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(spark))
     # The file source takes a lone file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.session import use_utc
-from cardtape.sources.inputs import file_stream_options, read_plain_table, stream_table
+from cardtape.sources.inputs import file_stream_options, stream_table
 from cardtape.sources.tables import DailyTable, Table
 from cardtape.sources.warehouse import Warehouse
 
@@ -42,30 +41,20 @@ def run_ticks_into(
 ) -> None:
     """Like `run_into`, for the card, rating, time and price of all a data folder's ticks.
 
-    A loaded history is followed by its markers, so that an unfinished load is never read. Which
-    kinds of history the folder has is settled when the stream first starts.
+    A loaded history is followed by its markers, so that an unfinished load is never read.
     """
     spark = table.spark
-    use_utc(spark)
+    plain = stream_table(spark, data_dir, "price_ticks").select(*_TICK_COLUMNS)
     loaded = Warehouse(spark, data_dir).loaded_table("price_ticks")
-
-    def plain_ticks() -> DataFrame:
-        return stream_table(spark, data_dir, "price_ticks").select(*_TICK_COLUMNS)
-
-    if not loaded.commits():
-        run_into(table, plain_ticks(), absorb, every)
-        return
     reader = spark.readStream.options(**file_stream_options(spark))
-    stream = reader.text(f"{loaded.path}/_commits/[0-9]*").toDF("marker")
-    if has_plain := read_plain_table(spark, data_dir, "price_ticks") is not None:
-        stream = stream.unionByName(plain_ticks(), allowMissingColumns=True)
-
-    def absorb_loads(batch: DataFrame, label: str) -> None:
-        markers = {name for (name,) in batch.select("marker").dropna().collect()}
-        loads = [commit for commit in loaded.commits() if commit.name in markers]
-        ticks = loaded.read(loads).select(*_TICK_COLUMNS)
-        if has_plain:
-            ticks = batch.where(F.isnull("marker")).select(*_TICK_COLUMNS).union(ticks)
+    markers = reader.text(f"{loaded.path}/_commits/[0-9]*").toDF("marker")
+
+    def absorb_both(batch: DataFrame, label: str) -> None:
+        ticks = batch.where(F.isnull("marker")).select(*_TICK_COLUMNS)
+        if commits := loaded.commits():
+            arrived = {name for (name,) in batch.select("marker").dropna().collect()}
+            loads = loaded.read([commit for commit in commits if commit.name in arrived])
+            ticks = ticks.union(loads.select(*_TICK_COLUMNS))
         absorb(ticks, label)
 
-    run_into(table, stream, absorb_loads, every)
+    run_into(table, plain.unionByName(markers, allowMissingColumns=True), absorb_both, every)
