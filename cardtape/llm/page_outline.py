@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _MAX_DEPTH = 512
+# No character has such a number, and Python refuses to read the longest of them.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -126,7 +128,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text and not self.stack[-1].is_muted:
-            self.pieces.append(unescape(text))
+            self.pieces.append(unescape(_ABSURD_REFERENCE.sub("\ufffd", text)))
             self.linked += len(self.pieces[-1].strip()) if self.open_tags["a"] else 0
 
     def end_block(self) -> None:

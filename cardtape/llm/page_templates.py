@@ -194,11 +194,13 @@ def _prose_by_container(elements: list[Element], blocks: list[Block]) -> dict[El
 def _article(page: Outline, template: dict | None) -> str:
     boilerplate, slot = (set(template["boilerplate"]), template["slot"]) if template else ((), None)
     blocks = [block for block in page.blocks if block.is_content and block.token not in boilerplate]
+    if not blocks:
+        return ""
     containers = [element for element in page.elements if element.role == slot]
-    if not containers and blocks:
+    if len(containers) != 1:
         prose = _prose_by_container(page.elements, blocks)
         containers = [max(prose, key=lambda found: prose[found] * _prominence(found))]
-    inside = {_with_heading(_narrowed(container, blocks), page) for container in containers}
+    inside = {_with_heading(_narrowed(containers[0], blocks), page)}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)

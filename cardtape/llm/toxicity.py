@@ -40,7 +40,8 @@ _SAVING_THRESHOLDS = (0, 2, 6, 10)
 # A word enters a dictionary if the labels of its texts are this many nats likelier for a marker.
 _MIN_EVIDENCE = 6
 _MARKER_PRECISION = 0.98
-_COVER_DEPTH = 3
+# A text is covered once this many of its words are in the dictionary.
+_COVER_DEPTH = 6
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Zstandard stores a block raw unless it shrinks enough. These zero codes make sure that it does.
 _PADDING_WORDS = 6

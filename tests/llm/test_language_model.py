@@ -1,13 +1,16 @@
 import math
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cardtape.llm import context_mixing as mixing
+from cardtape.llm import queries
 from cardtape.llm.language_model import score_texts, train_language_model
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower, prose, with_clashes, words
+from tests.support import table_rows
 
 BITS = 13
 TRAINING = [prose(seed, 150) for seed in range(60)] + [None, "", "Ba BA ba"]
@@ -17,6 +20,10 @@ def read(texts):
     return mixing.read_symbols(pa.array([text or "" for text in texts]))
 
 
+def tokens(text):
+    return [*words(lower(text)), None]
+
+
 def count(texts):
     counts = np.zeros(mixing.table_cells(BITS), np.float32)
     mixing.add_counts(counts, read(texts), BITS)
@@ -62,9 +69,6 @@ def test_scores_match_counting_by_hand(spark, broadcast_words):
         mixing.Predictors(*model.predictors.value).log_odds, expected_tables.log_odds
     )
 
-    def tokens(text):
-        return [*words(lower(text)), None]
-
     counts = Counter(token for text in TRAINING for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     texts = [prose(500, 200), prose(500, 200)[::-1], *ODD_TEXTS]
@@ -83,3 +87,15 @@ def test_a_model_of_nothing_spends_eight_bits_on_a_byte(spark):
     (row,) = by_id(score_texts(documents(spark, ["a b"]), model))
     assert (row["n_known"], row["base_score"], row["bits_per_byte"]) == (0, 0, pytest.approx(8))
     assert score_texts(documents(spark, []), model).count() == 0
+
+
+def test_job_learns_nothing_from_held_out_documents(spark, sample_corpus):
+    docs = {doc["doc_id"]: tokens(doc["text"]) for doc in table_rows(sample_corpus, "documents")}
+    held_out = {doc for doc in docs if crc32(str(doc).encode()) % 5 == 1}
+    counts = Counter(token for doc in docs.keys() - held_out for token in docs[doc])
+    rows = by_id(queries.language_model_scores(spark, sample_corpus))
+    assert [(row["held_out"], row["n_known"], row["train_tokens"]) for row in rows] == [
+        (doc in held_out, sum(token in counts for token in docs[doc]), counts.total())
+        for doc in sorted(docs)
+    ]
+    assert np.median([row["bits_per_byte"] for row in rows if row["held_out"]]) < 2.6

@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from cardtape.cli import main
+from cardtape.jobs import jobs_of
 from cardtape.llm import queries
 from cardtape.llm.mixing import MixSpec, draw_shard_counts, permute, plan_mix, source_targets
 from tests.llm.texts import ODD_TEXTS, by_id, frame, with_clashes, words
@@ -91,3 +93,11 @@ def test_odd_rows_are_taken_whole_in_a_full_epoch(spark):
 def test_empty_table(spark):
     mix = plan_mix(frame(spark, [], SCHEMA), queries.rotating_weights)
     assert mix.usage().count() == mix.documents().count() == 0
+
+
+def test_job_from_the_command_line(spark, sample_corpus, tmp_path):
+    main(["source_mix", sample_corpus, "--save", f"{tmp_path}/mix"], jobs_of(queries))
+    rows = by_id(spark.read.parquet(f"{tmp_path}/mix"))
+    assert list(rows[0]) == ["doc_id", "size", "source_size", "target", "taken"]
+    wanted = 1.5 * sum(row["size"] for row in rows)
+    assert sum(row["taken"] for row in rows) == pytest.approx(wanted, abs=10)

@@ -1,14 +1,17 @@
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from cardtape.llm import queries
 from cardtape.llm.addressable_codes import TokenFile, encode_file
 from cardtape.llm.corpus import tokenizer_file
 from cardtape.llm.token_store import read_token_files, write_token_files
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, prose, with_clashes
+from tests.support import table_rows
 
 
 def file_of(ids: np.ndarray) -> bytes:
@@ -77,3 +80,13 @@ def test_tables_without_words(spark, tmp_path, texts):
     )
     stored = by_id(read_token_files(spark, str(tmp_path)))
     assert [row["n_tokens"] for row in stored] == [1] * len(texts)
+
+
+def test_job_on_the_sample(spark, sample_corpus):
+    docs = sorted(table_rows(sample_corpus, "documents"), key=lambda doc: doc["doc_id"])
+    tokenizer, start = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 0
+    for row, doc in zip(by_id(queries.token_files(spark, sample_corpus)), docs, strict=True):
+        ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 2], "<u4")
+        stored = {"start": start, "n_tokens": len(ids), "ids_crc32": crc32(ids)}
+        assert row == {"doc_id": doc["doc_id"], **stored}
+        start += len(ids)
