@@ -87,9 +87,11 @@ def labelled_sample(rows: DataFrame, rows_per_label: int, total_bytes: int) -> p
     """Distinct rows of `label` and `text` to fit a classifier on; null and empty ones are left out.
 
     Each label is drawn at the rate that gives it `rows_per_label` rows or its share of
-    `total_bytes`, whichever is less. The sample never exceeds `rows_per_label` times the labels.
+    `total_bytes`, whichever is less. The sample never exceeds `rows_per_label` times the labels,
+    and takes no text that is over a sixteenth of `total_bytes`.
     """
-    rows = rows.select("label", "text").where(F.col("label").isNotNull() & (F.col("text") != ""))
+    fits = F.octet_length("text").between(1, total_bytes // 16)
+    rows = rows.select("label", "text").where(F.col("label").isNotNull() & fits)
     sizes = rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text")))
     sizes = sizes.orderBy("label").take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:

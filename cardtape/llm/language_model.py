@@ -35,6 +35,7 @@ from cardtape.sources.scratch import materialize
 MAX_TABLE_BITS = 19
 BROADCAST_WORDS = 1_000_000
 MIXER_SAMPLE_TEXTS = 200
+MIXER_SAMPLE_TEXT_BYTES = 2**14
 
 _MIN_TABLE_BITS = 13
 _STRIPE_CELLS = 4096
@@ -72,8 +73,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and contexts of every `text`; null is empty, and repeated rows count again.
 
-    Only the mixer's starting weights come from a sample, of `mixer_sample_texts` at most, whose
-    own counts are set aside meanwhile. A model of no text finds every bit as likely as not.
+    Only the mixer's starting weights come from a sample, of at most `mixer_sample_texts` texts
+    of up to 16 KiB, whose own counts are set aside meanwhile. A model of no text finds every bit
+    as likely as not.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     vocabulary = _count_words(texts, broadcast_words)
@@ -83,7 +85,8 @@ def train_language_model(
     predictors = context.broadcast(tuple(mixing.predictors_from(counts, table_bits)))
 
     rate = min(0.1, mixer_sample_texts / max(vocabulary.texts, 1))
-    sample = draw_texts(texts, rate, mixer_sample_texts)
+    short = texts.where(F.octet_length("text") <= MIXER_SAMPLE_TEXT_BYTES)
+    sample = draw_texts(short, rate, mixer_sample_texts)
     unseen = mixing.read_symbols(sample["text"].combine_chunks())
     mixing.add_counts(counts, unseen, table_bits, step=-1)
     mixer = mixing.fit_mixer(mixing.predictors_from(counts, table_bits), unseen)
