@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 2**22
 SLICE_BYTES = 2**20
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -19,6 +20,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # Any odd number serves as the base of a polynomial hash modulo a power of two.
 HASH_BASE = 0x9E3779B97F4A7C15
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def add_columns(
     rows: DataFrame,
@@ -47,7 +50,24 @@ def add_columns(
             yield pa.record_batch([*batch.columns, *map(pa.array, values, types)], names)
 
     plain = rows.toDF(*names[: len(rows.columns)])
-    return plain.mapInArrow(run, result).toDF(*rows.columns, *added.names)
+    return map_texts(plain, run, result).toDF(*rows.columns, *added.names)
+
+
+def map_texts(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for wide rows, keeping both the JVM's buffers and idle workers small.
+
+    Unless the session has its own limit on the bytes in an Arrow batch, this sets one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def slices(

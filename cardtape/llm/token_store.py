@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardtape.llm.addressable_codes import HEADER_FIELDS, MAGIC, TokenFile, encode_file
-from cardtape.llm.batches import bounds_of, slices
+from cardtape.llm.batches import BATCH_BYTES, bounds_of, map_texts, slices
 from cardtape.llm.frames import join_facts, with_starts
 from cardtape.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def write_token_files(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = (
             (batch["doc_id"], _encode_texts(batch["text"], *shared.value, end_id))
-            for batch in slices(batches, "text", 2**22)
+            for batch in slices(batches, "text", BATCH_BYTES)
         )
         for sequence, (doc_ids, ids) in enumerate(_gather(encoded, file_tokens)):
             content = encode_file(TaskContext.get().partitionId(), sequence, doc_ids, ids)
@@ -63,7 +63,7 @@ def write_token_files(
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     ordered = docs.select(F.col("doc_id").cast("bigint"), text).repartitionByRange(*order)
-    files = ordered.sortWithinPartitions(*order).mapInArrow(encode, "content binary")
+    files = map_texts(ordered.sortWithinPartitions(*order), encode, "content binary")
     # The text sink is Spark's only one that writes a value's bytes as they are. It adds a line end.
     writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(f"{folder}/tokens", compression="none")
@@ -86,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     files = join_facts(_files(spark, folder), manifest, ["file"]).select("content", "start")
-    return files.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_texts(files, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ where it saves more than a calibrated threshold, give the probability.
 """
 
 import heapq
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -107,9 +108,7 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
     toxic = sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(b"", b"", 0, np.array([-30.0, 0]))
-    parts = [_encode(batch["text"]) for batch in slices(sample.to_batches(), "text")]
-    sizes = np.concatenate([np.diff(part.bounds) for part in parts])
-    coded = Coded(np.concatenate([part.codes for part in parts]), bounds_of(sizes))
+    coded = _encode_all(sample)
     postings = _postings(coded)
 
     folds = np.empty(len(toxic), np.int64)
@@ -144,6 +143,12 @@ def _encode(texts: pa.Array) -> Coded:
     return Coded(hash_stretches(words.data, words.starts, words.ends), words.bounds)
 
 
+def _encode_all(sample: pa.Table) -> Coded:
+    parts = [_encode(batch["text"]) for batch in slices(sample.to_batches(), "text")]
+    sizes = np.concatenate([np.diff(part.bounds) for part in parts])
+    return Coded(np.concatenate([part.codes for part in parts]), bounds_of(sizes))
+
+
 class _Postings(NamedTuple):
     """Each distinct code with the texts that hold it."""
 
@@ -153,12 +158,12 @@ class _Postings(NamedTuple):
 
 
 def _postings(coded: Coded) -> _Postings:
-    count = len(coded.bounds) - 1
-    numbered = pa.array(coded.codes).dictionary_encode()
-    texts = np.repeat(np.arange(count), np.diff(coded.bounds))
-    pairs = np.sort(numbered.indices.to_numpy().astype(np.int64) * count + texts)
-    words, texts = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], count)
-    return _Postings(numbered.dictionary.to_numpy(), texts, bounds_of(np.bincount(words)))
+    distinct = [np.unique(coded.codes[start:stop]) for start, stop in pairwise(coded.bounds)]
+    texts = np.arange(len(distinct), dtype=np.int32).repeat(list(map(len, distinct)))
+    distinct = np.concatenate(distinct)
+    texts = texts[distinct.argsort()]
+    codes, counts = np.unique(distinct, return_counts=True)
+    return _Postings(codes, texts, bounds_of(counts))
 
 
 def _dictionaries(postings: _Postings, toxic: np.ndarray, used: np.ndarray) -> tuple[bytes, bytes]:
