@@ -9,6 +9,7 @@ and any store that Spark can reach will do. A manifest gives each file its place
 """
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -30,7 +31,10 @@ FILE_TOKENS = 2**21
 _REMEMBERED_BYTES = 24 * 2**20
 _KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 5_000
-_SPACING_PROBE = "It's  one,\ttwo\n\n3 4 . é\r\n x"
+_LETTERS = re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1"))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{''.join(_LETTERS)}]+)([{_MARKS}]?)")
+_PROBE = f"It's  one,\ttwo\n\n3 4 . é\r\n x {' '.join(''.join(_LETTERS) + mark for mark in _MARKS)}"
 
 
 def write_token_files(
@@ -47,7 +51,7 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # Each Python worker fills its own copy of the list of known words, and keeps it across tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, [] if _ignores_spacing(tokenizer) else None))
+    shared = spark.sparkContext.broadcast((tokenizer, [] if _encodes_by_word(tokenizer) else None))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and threads of the tokenizer's own would only hold more memory.
@@ -118,15 +122,42 @@ def _gather(
         yield map(pa.concat_arrays, zip(*held))
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Tell whether the tokenizer drops white space and encodes each word on its own."""
-    whole, *words = _ids(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
-    return whole == b"".join(words)
+def _encodes_by_word(tokenizer: Tokenizer) -> bool:
+    """Tell whether the tokenizer drops white space, so that `_ids_of_words` gives its very ids."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    steps = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    if None in steps or any(map(_PLAIN_WORD.match, added)):
+        return False
+    by_word = _ids_of_words(tokenizer, _PROBE.split()).to_pylist()
+    return _ids_of_texts(tokenizer, [_PROBE]).to_pylist() == [b"".join(by_word)]
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> pa.BinaryArray:
-    """Each text's ids as uint32."""
-    ids = [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids_of_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.BinaryArray:
+    encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return _packed([text.ids for text in encoded])
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> pa.BinaryArray:
+    """A run of Latin letters goes straight to the model, sparing it the costlier steps before."""
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    tokenize = tokenizer.model.tokenize
+
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    letters = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+    marks = {mark: in_full(mark) for mark in ("", *_MARKS)}
+
+    def ids(word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in tokenize(plain[1].translate(letters))] + marks[plain[2]]
+        return in_full(word)
+
+    return _packed(list(map(ids, words)))
+
+
+def _packed(ids: list[list[int]]) -> pa.BinaryArray:
+    """Each list of ids as uint32."""
     values = np.fromiter(chain.from_iterable(ids), np.uint32)
     return _as_binary(values, bounds_of(list(map(len, ids))))
 
@@ -141,25 +172,25 @@ def _encode_texts(
 ) -> pa.ListArray:
     """With a list of `known` words, the tokenizer sees only those that are new."""
     if known is None:
-        pieces, by_text = _ids(tokenizer, texts.to_pylist()), np.arange(len(texts) + 1)
+        pieces, by_text = _ids_of_texts(tokenizer, texts.to_pylist()), np.arange(len(texts) + 1)
     else:
         split = pc.ascii_split_whitespace(texts)
         words, by_text = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        pieces = _word_ids(words.dictionary, tokenizer, known).take(words.indices)
+        pieces = _look_up(words.dictionary, tokenizer, known).take(words.indices)
     bounds = bounds_of(pc.binary_length(pieces).to_numpy())[by_text] // 4
     ids = np.frombuffer(pieces.buffers()[2], np.uint32, bounds[-1])
     ended = np.insert(ids, bounds[1:], end_id)
     return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
 
 
-def _word_ids(words: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBatch]) -> pa.BinaryArray:
+def _look_up(words: pa.Array, tokenizer: Tokenizer, known: list[pa.RecordBatch]) -> pa.BinaryArray:
     """The ids of distinct words. Those that are new join `known` while it has room."""
     table = pa.Table.from_batches(known, _KNOWN_WORDS)
     found = table.filter(pc.is_in(table["word"], words)).combine_chunks()
     new = words.filter(pc.invert(pc.is_in(words, found["word"])))
     parts = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
     learned = [
-        pa.record_batch([part, _ids(tokenizer, part.to_pylist())], schema=_KNOWN_WORDS)
+        pa.record_batch([part, _ids_of_words(tokenizer, part.to_pylist())], schema=_KNOWN_WORDS)
         for part in parts
     ]
     if table.nbytes < _REMEMBERED_BYTES:

@@ -1,4 +1,5 @@
 from itertools import accumulate
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -53,6 +54,7 @@ def test_files_give_back_what_the_tokenizer_gives_for_whole_texts(
     tricky = [
         "it 's IT'S e ́ ΟΔΟΣ Σ", "a<|endoftext|>b <|ENDOFTEXT|>", *(prose(n, 40) for n in range(30))
     ]
+    tricky.append("".join(Random(0).choices("aAsStTßÿÀÞÉéµª×'.,!?1  ", k=20_000)))
     rows = [*enumerate([*ODD_TEXTS, *tricky]), (None, "last"), (3, "x"), (-5, "first")][::-1]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string"), "start", "content")
     write_token_files(docs, str(tmp_path), tokenizer_file(vocabulary), end_id=2, file_tokens=500)
