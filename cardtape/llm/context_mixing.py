@@ -6,14 +6,16 @@ with weights chosen by how well the two word contexts are known. A last stage re
 by its strength. Weights and scales go on learning as a text is read. See Mahoney, "Adaptive
 Weighing of Context Models for Lossless Data Compression", 2005.
 
-Counts are kept per half byte: the 16 counts of a slot hold those of all its bit decisions, so one
-lookup serves four bits.
+Bytes are spelled in four-bit digits, the frequent ones in a single digit, so that few decisions
+are spent on bits that are never in doubt. The 16 counts of a slot hold those of all a digit's
+decisions, so one lookup serves four bits.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from cardtape.llm.batches import SPACE, WHITE_SPACE, bounds_of, folding, ranges, text_bytes
 
@@ -33,12 +35,21 @@ _HASH_BASE = 0x2F0B4C47
 _FOLD = folding(WHITE_SPACE)
 
 
+class Spelling(NamedTuple):
+    """Per byte, its number of digits, and three prefixes: its code up to each of them."""
+
+    lengths: np.ndarray
+    prefixes: np.ndarray
+
+
 class Symbols(NamedTuple):
-    """Texts as the model reads them: bytes, their bounds by text, and each byte's contexts."""
+    """Texts as the model reads them: digits with their contexts, and their bounds by text."""
 
-    data: np.ndarray
-    bounds: np.ndarray
+    digits: np.ndarray
+    is_later_digit: np.ndarray
     contexts: np.ndarray
+    bounds: np.ndarray
+    text_bytes: np.ndarray
 
 
 class Predictors(NamedTuple):
@@ -48,6 +59,14 @@ class Predictors(NamedTuple):
     log_odds: np.ndarray
     familiarity: np.ndarray
 
+    def compressed(self) -> tuple[int, bytes, np.ndarray]:
+        """The form to broadcast, since every executor keeps a copy of that on disk."""
+        return self.table_bits, zstandard.compress(self.log_odds, level=1), self.familiarity
+
+    @classmethod
+    def expand(cls, table_bits: int, log_odds: bytes, familiarity: np.ndarray) -> "Predictors":
+        return cls(table_bits, np.frombuffer(zstandard.decompress(log_odds), "<i4"), familiarity)
+
 
 class Mixer(NamedTuple):
     """Weights by context and gate, and scales by strength; one set or several side by side."""
@@ -56,14 +75,34 @@ class Mixer(NamedTuple):
     scales: np.ndarray
 
 
-def read_symbols(texts: pa.Array) -> Symbols:
+def spelling_for(byte_counts: np.ndarray) -> Spelling:
+    """One digit for the 14 most frequent bytes, two for the next 16, and three for the others."""
+    rank = np.argsort(np.argsort(-byte_counts, kind="stable"))
+    lengths = 1 + (rank >= 14) + (rank >= 30).astype(np.intp)
+    codes = rank + np.array([0, 0xE0 - 14, 0xF00 - 30])[lengths - 1]
+    digits_after = np.maximum(lengths[:, None] - np.arange(1, 4), 0)
+    return Spelling(lengths, (codes[:, None] >> 4 * digits_after).astype(np.uint32).ravel())
+
+
+def read_symbols(texts: pa.Array, spelling: Spelling) -> Symbols:
     """Lower-case A-Z, follow every word by one space, and end each text with `END`."""
     data, bounds = text_bytes(texts, _FOLD, "  ")
     data[bounds[1:] - 1] = END
     before = np.roll(data, 1)
     data = data[(data != SPACE) | ((before != SPACE) & (before != END))]
-    bounds = np.concatenate([[0], np.flatnonzero(data == END) + 1])
-    return Symbols(data, bounds, _contexts(data, bounds))
+    return spell(data, np.concatenate([[0], np.flatnonzero(data == END) + 1]), spelling)
+
+
+def spell(data: np.ndarray, bounds: np.ndarray, spelling: Spelling) -> Symbols:
+    """The digits of texts. A byte's later digits have its earlier ones in their contexts too."""
+    byte_of = np.arange(len(data)).repeat(_take(spelling.lengths, data))
+    is_later = np.diff(byte_of, prepend=-1) == 0
+    place = is_later.astype(np.uint16) + (is_later & np.roll(is_later, 1))
+    prefixes = _take(spelling.prefixes, _take(data, byte_of) * np.uint16(3) + place)
+    contexts = _take(_contexts(data, bounds), byte_of)
+    contexts += (prefixes >> 4) * np.uint32(_HASH_BASE)
+    digit_bounds = np.searchsorted(byte_of, bounds)
+    return Symbols(prefixes & 15, is_later, contexts, digit_bounds, np.diff(bounds))
 
 
 def table_cells(table_bits: int) -> int:
@@ -71,11 +110,11 @@ def table_cells(table_bits: int) -> int:
 
 
 def add_counts(counts: np.ndarray, symbols: Symbols, table_bits: int, step: int = 1) -> None:
-    """Count each half byte in each of its contexts."""
-    for start in range(0, len(symbols.data), 2**14):
+    """Count each digit in each of its contexts."""
+    for start in range(0, len(symbols.digits), 2**14):
         part = slice(start, start + 2**14)
-        cells = _cells(symbols.data[part], symbols.contexts[:, part], table_bits)
-        np.add.at(counts, cells.ravel(), counts.dtype.type(step))
+        cells = _slots(symbols.contexts[:, part], table_bits) * SLOT_CELLS + symbols.digits[part]
+        np.add.at(counts, cells.astype(np.intp).ravel(), counts.dtype.type(step))
 
 
 def predictors_from(counts: np.ndarray, table_bits: int) -> Predictors:
@@ -92,7 +131,7 @@ def predictors_from(counts: np.ndarray, table_bits: int) -> Predictors:
     tables = np.split(slots @ np.ones(SLOT_CELLS, np.float32), _table_bounds(table_bits)[1:-1])
     levels = [np.searchsorted(_FAMILIARITY_STEPS, seen / (np.median(seen) + 1)) for seen in tables]
     familiarity = np.concatenate(levels).astype(np.uint8)
-    return Predictors(table_bits, log_odds.view(np.uint32).ravel(), familiarity)
+    return Predictors(table_bits, log_odds.view("<i4").ravel(), familiarity)
 
 
 def fit_mixer(predictors: Predictors, unseen: Symbols, steps: int = 300) -> Mixer:
@@ -100,8 +139,8 @@ def fit_mixer(predictors: Predictors, unseen: Symbols, steps: int = 300) -> Mixe
     mixer = Mixer(np.full((_CONTEXTS, _GATES), 0.3, np.float32), np.ones(_STRENGTHS, np.float32))
     squares = [np.full_like(values, 10) for values in mixer]
     random = np.random.default_rng(0)
-    for _ in range(steps if len(unseen.data) else 0):
-        places = random.integers(len(unseen.data), size=1024)
+    for _ in range(steps if len(unseen.digits) else 0):
+        places = random.integers(len(unseen.digits), size=2048)
         _, slopes = _predict(predictors, mixer, unseen, places, np.zeros_like(places))
         for values, slope, square in zip(mixer, slopes, squares):
             square += slope**2
@@ -133,50 +172,53 @@ def text_nats(predictors: Predictors, start: Mixer, symbols: Symbols) -> np.ndar
 def _predict(
     predictors: Predictors, mixer: Mixer, symbols: Symbols, places: np.ndarray, sets: np.ndarray
 ) -> tuple[np.ndarray, Mixer]:
-    """The nats lost on the bytes at `places`, and the slope of their likelihood in the mixer."""
-    cells = _cells(symbols.data[places], symbols.contexts.take(places, 1), predictors.table_bits)
-    word, pair = predictors.familiarity.take(cells[2:] >> 4)
-    half = np.array([[0], [_LEVELS**2]], np.uint8)
-    gates = (sets * _GATES + (half + word * _LEVELS + pair)).ravel()
-    # By context, bit and half byte; positive where the bit that came was expected.
-    packed = predictors.log_odds.take(cells).view(np.int8).reshape(_CONTEXTS, -1, 4)
-    inputs = packed.transpose(0, 2, 1).astype(np.float32, order="C")
-    mixed = np.einsum("cbn,cn->bn", inputs, mixer.weights.take(gates, 1) / 12)
-    strengths = np.minimum(np.abs(mixed), _STRENGTHS - 1).astype(np.intp)
-    strengths += np.tile(sets * _STRENGTHS, 2)
-    refined = (mixed * mixer.scales.take(strengths)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    """The nats lost on the digits at `places`, and the slope of their likelihood in the mixer."""
+    slots = _slots(_take(symbols.contexts, places), predictors.table_bits)
+    word, pair = _take(predictors.familiarity, slots[2:])
+    later = _take(symbols.is_later_digit, places).view(np.uint8)
+    gates = sets * _GATES + ((later * _LEVELS + word) * _LEVELS + pair)
+    # By bit, context and digit; positive where the bit that came was expected.
+    packed = _take(predictors.log_odds, slots * SLOT_CELLS + _take(symbols.digits, places))
+    inputs = np.empty((4, *packed.shape), np.float32)
+    for bit in range(4):
+        inputs[bit] = (packed << (24 - 8 * bit)) >> 24
+    mixed = np.einsum("bcn,cn->bn", inputs, _take(mixer.weights / 12, gates))
+    strengths = np.minimum(np.abs(mixed.astype(np.int32)), _STRENGTHS - 1) + sets * _STRENGTHS
+    refined = (mixed * _take(mixer.scales, strengths)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     surprise = 1 + np.exp(-refined)
     errors = 1 - 1 / surprise
-    by_context = np.einsum("cbn,bn->cn", inputs, errors) / 12
-    slopes = Mixer(
-        np.array([np.bincount(gates, slope, mixer.weights.shape[1]) for slope in by_context]),
-        np.bincount(strengths.ravel(), (errors * mixed).ravel(), len(mixer.scales)),
-    )
-    return np.log(surprise.prod(axis=0)).reshape(2, -1).sum(axis=0), slopes
+    # Not `zeros_like`: an unpickled dtype puts `add.at` on a path that is many times slower.
+    slopes = Mixer(*(np.zeros(values.shape, np.float32) for values in mixer))
+    for total, slope in zip(slopes.weights, np.einsum("bcn,bn->cn", inputs, errors)):
+        np.add.at(total, gates, slope / 12)
+    np.add.at(slopes.scales, strengths.ravel(), (errors * mixed).ravel())
+    return np.log(surprise.prod(axis=0)), slopes
+
+
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Index the last axis. All places are in range, and this mode finds that out twice as fast."""
+    return values.take(places, axis=-1, mode="wrap")
 
 
 def _table_bounds(table_bits: int) -> np.ndarray:
     return bounds_of(1 << (table_bits - _TABLE_SHRINK))
 
 
-def _cells(data: np.ndarray, contexts: np.ndarray, table_bits: int) -> np.ndarray:
-    """The table cell of each byte's two halves, by context, half and byte."""
-    halves = np.stack([data >> 4, data & 15]).astype(np.uint32)
-    cells = np.stack([contexts, contexts + (halves[0] + 1) * np.uint32(_HASH_BASE)], axis=1)
-    cells *= _MULTIPLIER
-    cells >>= (32 - table_bits + _TABLE_SHRINK).astype(np.uint32)[:, None, None]
-    cells += _table_bounds(table_bits)[:-1].astype(np.uint32)[:, None, None]
-    cells <<= 4
-    cells += halves
-    return cells.astype(np.intp)
+def _slots(contexts: np.ndarray, table_bits: int) -> np.ndarray:
+    slots = contexts * _MULTIPLIER
+    first = 0
+    for row, shrink in zip(slots, _TABLE_SHRINK.tolist()):
+        row >>= 32 - table_bits + shrink
+        row += first
+        first += 1 << (table_bits - shrink)
+    return slots
 
 
 def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     size = len(data)
-    contexts = np.zeros((_CONTEXTS, size), np.uint32)
+    contexts = np.empty((_CONTEXTS, size), np.uint32)
     last_two, last_four, word, pair = contexts
-    for back in range(1, 5):
-        last_four[back:] |= data[:-back].astype(np.uint32) << (8 * back - 8)
+    last_four[:] = np.ndarray(size, ">u4", bytes(4) + data.tobytes(), strides=1)
     for known in range(4):
         last_four[bounds[:-1][np.diff(bounds) > known] + known] &= 256**known - 1
     last_two[:] = last_four & 0xFFFF
@@ -184,9 +226,11 @@ def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(size + 1, _HASH_BASE, np.uint32), dtype=np.uint32)
     terms = data * powers[:size]
     prefixes = np.cumsum(terms, dtype=np.uint32) - terms
-    edges = np.concatenate([[0], np.flatnonzero((data == SPACE) | (data == END)) + 1])
+    ends_text = np.zeros(size, bool)
+    ends_text[bounds[1:] - 1] = True
+    edges = np.concatenate([[0], np.flatnonzero((data == SPACE) | ends_text) + 1])
     starts, lengths = edges[:-1], np.diff(edges)
-    previous = np.where(data[starts - 1] == END, starts, np.roll(starts, 1))
+    previous = np.where(ends_text[starts - 1], starts, np.roll(starts, 1))
     for hashes, since in ((word, starts), (pair, previous)):
         align = powers[size - since] * np.uint32(pow(_HASH_BASE, -size, 2**32))
         hashes[:] = (prefixes - prefixes[since].repeat(lengths)) * align.repeat(lengths)

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from cardtape.llm import context_mixing as mixing
 from cardtape.llm.batches import (
+    Words,
     add_columns,
     bounds_of,
     hash_stretches,
+    map_texts,
     slices,
     split_words,
     sum_by_row,
@@ -45,11 +47,12 @@ _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_p
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Training counts: of texts, of words, of distinct words, and of each word."""
+    """Training counts: of texts, of words, of distinct words, of each byte and of each word."""
 
     texts: int
     words: int
     distinct: int
+    byte_counts: np.ndarray
     frequent: Broadcast
     rare: DataFrame
 
@@ -61,6 +64,7 @@ class Vocabulary:
 @dataclass(frozen=True)
 class LanguageModel:
     vocabulary: Vocabulary
+    spelling: mixing.Spelling
     predictors: Broadcast
     mixer: mixing.Mixer
 
@@ -80,17 +84,18 @@ def train_language_model(
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     vocabulary = _count_words(texts, broadcast_words)
     table_bits = max(min(vocabulary.words.bit_length() + 1, max_table_bits), _MIN_TABLE_BITS)
-    counts = _count_contexts(texts, table_bits)
+    spelling = mixing.spelling_for(vocabulary.byte_counts)
+    counts = _count_contexts(texts, spelling, table_bits)
     context = docs.sparkSession.sparkContext
-    predictors = context.broadcast(tuple(mixing.predictors_from(counts, table_bits)))
+    predictors = context.broadcast(mixing.predictors_from(counts, table_bits).compressed())
 
     rate = min(0.1, mixer_sample_texts / max(vocabulary.texts, 1))
     short = texts.where(F.octet_length("text") <= MIXER_SAMPLE_TEXT_BYTES)
     sample = draw_texts(short, rate, mixer_sample_texts)
-    unseen = mixing.read_symbols(sample["text"].combine_chunks())
+    unseen = mixing.read_symbols(sample["text"].combine_chunks(), spelling)
     mixing.add_counts(counts, unseen, table_bits, step=-1)
     mixer = mixing.fit_mixer(mixing.predictors_from(counts, table_bits), unseen)
-    return LanguageModel(vocabulary, predictors, mixer)
+    return LanguageModel(vocabulary, spelling, predictors, mixer)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,52 +136,63 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _score_in_tasks(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A word's gain is the log10 of how much likelier it is than an unknown word."""
-    frequent, predictors, mixer = model.vocabulary.frequent, model.predictors, model.mixer
+    frequent, spelling = model.vocabulary.frequent, model.spelling
+    shared, mixer, expanded = model.predictors, model.mixer, []
 
     def compute(texts: pa.Array) -> tuple:
+        if not expanded:
+            expanded.append(mixing.Predictors.expand(*shared.value))
         known, gains = frequent.value
-        words, bounds = _word_hashes(texts)
+        split = split_words(texts)
+        words, bounds = _word_hashes(split), split.bounds
         found = known.get_indexer(words)
         others = sum_by_row((found < 0).astype(np.int64), bounds)
-        symbols = mixing.read_symbols(texts)
+        symbols = mixing.read_symbols(texts, spelling)
         return (
             np.diff(bounds),
             np.diff(bounds) - others,
             sum_by_row(gains[found], bounds),
             pa.ListArray.from_arrays(bounds_of(others), words[found < 0]),
-            np.diff(symbols.bounds),
-            mixing.text_nats(mixing.Predictors(*predictors.value), mixer, symbols),
+            symbols.text_bytes,
+            mixing.text_nats(expanded[0], mixer, symbols),
         )
 
     schema = (
         "n_words bigint, n_frequent bigint, frequent_gain double, other_words array<bigint>, "
         "n_bytes bigint, nats double"
     )
-    return add_columns(docs, schema, compute, slice_bytes=2**18)
+    return add_columns(docs, schema, compute, slice_bytes=2**19)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    return hash_stretches(words.data, words.starts, words.ends).view(np.int64), words.bounds
+def _word_hashes(words: Words) -> np.ndarray:
+    return hash_stretches(words.data, words.starts, words.ends).view(np.int64)
 
 
-def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([words, counts], ["word", "count"])
+def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of words, a few million words at a time, and then those of bytes."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in slices(batches, "text"):
-            held.append(_word_hashes(batch["text"])[0])
-            if sum(map(len, held)) >= _WORDS_PER_COUNT:
-                yield tally(held)
-                held = []
-        if held:
-            yield tally(held)
-
-    partial = texts.mapInArrow(count, "word bigint, count bigint")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    def rows(values: np.ndarray, counts: np.ndarray, is_byte: bool = False) -> pa.RecordBatch:
+        columns = [np.full(len(values), is_byte), values, counts]
+        return pa.record_batch(columns, ["is_byte", "word", "count"])
+
+    held, byte_counts = [], np.zeros(256, np.int64)
+    for batch in slices(batches, "text", 2**18):
+        words = split_words(batch["text"])
+        byte_counts += np.bincount(words.data, minlength=256)
+        held.append(_word_hashes(words))
+        if sum(map(len, held)) >= _WORDS_PER_COUNT:
+            yield rows(*np.unique(np.concatenate(held), return_counts=True))
+            held = []
+    if held:
+        yield rows(*np.unique(np.concatenate(held), return_counts=True))
+    yield rows(np.arange(256), byte_counts, is_byte=True)
+
+
+def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
+    partial = map_texts(texts, _tally_words, "is_byte boolean, word bigint, count bigint")
+    totals = materialize(partial.groupBy("is_byte", "word").agg(F.sum("count").alias("count")))
+    by_byte = dict(totals.where("is_byte").drop("is_byte").collect())
+    counts = totals.where(~F.col("is_byte")).drop("is_byte")
     # Four tiers for each doubling of the count make a few hundred rows at most.
     tier = F.floor(4 * F.log2("count")).alias("tier")
     tiers = sorted(counts.groupBy(tier).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
@@ -190,12 +206,13 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
         texts=texts.count(),
         words=sum(words for _, _, words in tiers),
         distinct=sum(distinct for _, distinct, _ in tiers),
+        byte_counts=np.array([by_byte.get(byte, 0) for byte in range(256)]),
         frequent=texts.sparkSession.sparkContext.broadcast((known, gains)),
         rare=counts.where(~is_frequent),
     )
 
 
-def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
+def _count_contexts(texts: DataFrame, spelling: mixing.Spelling, table_bits: int) -> np.ndarray:
     """Sum the tasks' tables. A summing task holds one total per stripe, however many arrive."""
     cells, schema = mixing.table_cells(table_bits), "stripe bigint, counts binary"
 
@@ -213,7 +230,7 @@ def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
         for batch in slices(batches, "text", 2**18):
-            mixing.add_counts(counts, mixing.read_symbols(batch["text"]), table_bits)
+            mixing.add_counts(counts, mixing.read_symbols(batch["text"], spelling), table_bits)
         stripes = counts.reshape(-1, _STRIPE_CELLS)
         yield compressed({at: stripes[at] for at in np.flatnonzero(stripes.max(axis=1))})
 
@@ -223,7 +240,7 @@ def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
             totals[stripe] = totals.get(stripe, np.int64(0)) + counts
         yield compressed({stripe: total.astype(np.float32) for stripe, total in totals.items()})
 
-    summed = texts.mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema)
+    summed = map_texts(texts, count, schema).repartition("stripe").mapInArrow(add_up, schema)
     table = np.zeros((cells // _STRIPE_CELLS, _STRIPE_CELLS), np.float32)
     for stripe, counts in expanded(summed.toArrow().to_batches(), np.float32):
         table[stripe] = counts

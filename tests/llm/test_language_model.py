@@ -14,19 +14,20 @@ from tests.support import table_rows
 
 BITS = 13
 TRAINING = [prose(seed, 150) for seed in range(60)] + [None, "", "Ba BA ba"]
+SPELLING = mixing.spelling_for(np.bincount(list(prose(0, 500).encode()), minlength=256))
 
 
-def read(texts):
-    return mixing.read_symbols(pa.array([text or "" for text in texts]))
+def read(texts, spelling=SPELLING):
+    return mixing.read_symbols(pa.array([text or "" for text in texts]), spelling)
 
 
 def tokens(text):
     return [*words(lower(text)), None]
 
 
-def count(texts):
+def count(texts, spelling=SPELLING):
     counts = np.zeros(mixing.table_cells(BITS), np.float32)
-    mixing.add_counts(counts, read(texts), BITS)
+    mixing.add_counts(counts, read(texts, spelling), BITS)
     return counts
 
 
@@ -36,16 +37,20 @@ def fitted():
     return predictors, mixing.fit_mixer(predictors, read([prose(77, 2000)]), steps=50)
 
 
+def spelled(*texts: bytes):
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    return mixing.spell(data, np.cumsum([0, *map(len, texts)]), SPELLING)
+
+
 def test_case_and_spacing_are_not_modelled():
-    assert read([" A \t bÉ\n", "", "\n"]).data.tobytes() == "a bÉ \n\n\n".encode()
+    found, expected = read([" A \t bÉ\n", "", "\n"]), spelled("a bÉ \n".encode(), b"\n", b"\n")
+    assert all(map(np.array_equal, found, expected))
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(fitted):
-    symbols = read([prose(5, 80)] * 257)
-    symbols.data[symbols.bounds[1:257] - 1] = np.arange(256)
-    # The last copy stops before its final byte.
-    symbols.bounds[-1] -= 1
-    *continued, prefix = mixing.text_nats(*fitted, symbols)
+    text = prose(5, 80).encode()
+    symbols = spelled(text, *(text + bytes([byte]) for byte in range(256)))
+    prefix, *continued = mixing.text_nats(*fitted, symbols)
     assert np.exp(prefix - np.array(continued)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -64,9 +69,9 @@ def test_the_mixer_adapts_to_a_text_as_it_reads(fitted):
 @pytest.mark.parametrize("broadcast_words", [10**6, 20])
 def test_scores_match_counting_by_hand(spark, broadcast_words):
     model = train_language_model(documents(spark, TRAINING), BITS, broadcast_words)
-    expected_tables = mixing.predictors_from(count(TRAINING), BITS)
+    expected_tables = mixing.predictors_from(count(TRAINING, model.spelling), BITS)
     assert np.array_equal(
-        mixing.Predictors(*model.predictors.value).log_odds, expected_tables.log_odds
+        mixing.Predictors.expand(*model.predictors.value).log_odds, expected_tables.log_odds
     )
 
     counts = Counter(token for text in TRAINING for token in tokens(text))
@@ -82,10 +87,11 @@ def test_scores_match_counting_by_hand(spark, broadcast_words):
     assert rows[0]["bits_per_byte"] < 2.2 and rows[1]["bits_per_byte"] > 4
 
 
-def test_a_model_of_nothing_spends_eight_bits_on_a_byte(spark):
+def test_a_model_of_nothing_spends_a_bit_on_every_decision(spark):
     model = train_language_model(documents(spark, []))
     (row,) = by_id(score_texts(documents(spark, ["a b"]), model))
-    assert (row["n_known"], row["base_score"], row["bits_per_byte"]) == (0, 0, pytest.approx(8))
+    bits = pytest.approx(4 * model.spelling.lengths[list(b"a b \n")].mean())
+    assert (row["n_known"], row["base_score"], row["bits_per_byte"]) == (0, 0, bits)
     assert score_texts(documents(spark, []), model).count() == 0
 
 
