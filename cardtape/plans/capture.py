@@ -115,7 +115,7 @@ def land_listings(
 
 def _quarantine(warehouse: Warehouse, name: str, pages: DataFrame, as_of: datetime) -> None:
     """Keep rejected pages, unless a run with this time has already kept the very same."""
-    (content,) = pages.agg(content_digest()).first()
+    (content,) = pages.agg(content_digest(pages)).first()
     warehouse.quarantine(name, pages, f"{run_stamp(as_of)}-{content}")
 
 

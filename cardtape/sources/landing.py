@@ -14,6 +14,7 @@ from cardtape.sources import files
 from cardtape.sources.extracts import read_csv, write_csv
 from cardtape.sources.inputs import file_stream_options, read_table, stream_table
 from cardtape.sources.layouts import Layout
+from cardtape.sources.tables import join_by_key
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def write_landing(
     spark, name = rows.sparkSession, f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
     records = in_layout(rows, layout, F.col(page).alias("page"))
     is_refused = ~layout.accepts_record()
-    content, has_refused = records.agg(content_digest(), F.bool_or(is_refused)).first()
+    content, has_refused = records.agg(content_digest(records), F.bool_or(is_refused)).first()
     for folder in (name if number == 1 else f"{name}_{number:04d}" for number in count(1)):
         if files.exists(spark, f"{folder}/_content_{content}"):
             _log.info("these rows have already landed in %s", folder)
@@ -61,7 +62,7 @@ def write_landing(
     groups = [records]
     if has_refused:
         refused = records.where(is_refused).select("page").distinct()
-        groups = [records.join(refused, "page", how) for how in ("left_anti", "left_semi")]
+        groups = [join_by_key(records, refused, ["page"], how) for how in ("anti", "semi")]
     staged = f"{landing_dir}/_staged/{uuid4().hex}"
     for group in groups:
         write_csv(group.drop("page"), staged, mode="append", maxRecordsPerFile=_RECORDS_PER_FILE)
@@ -69,9 +70,11 @@ def write_landing(
     files.move(spark, staged, folder)
 
 
-def content_digest() -> Column:
+def content_digest(rows: DataFrame) -> Column:
     """An aggregate that names a bag of rows, whatever their order, by their count and hashes."""
-    total = F.sum(F.xxhash64("*").cast("decimal(20,0)"))
+    # The hash passes over nulls, so by itself it cannot tell in which column a value stands.
+    nulls = (rows[name].isNull() for name in rows.columns)
+    total = F.sum(F.xxhash64("*", *nulls).cast("decimal(20,0)"))
     return F.concat_ws("x", F.count("*"), F.abs(total))
 
 

@@ -7,7 +7,8 @@ import pytest
 from cardtape.plans import capture, loading
 from cardtape.plans.refresh import pages_to_price_index
 from cardtape.sources.inputs import read_ticks
-from cardtape.sources.landing import read_link_manifest
+from cardtape.sources.landing import read_link_manifest, write_landing
+from cardtape.sources.layouts import ATTRIBUTES
 from tests.pages import BADGE, listed_card, page, segment, summary, tile
 from tests.support import add_rows, at, rows_of
 
@@ -170,9 +171,21 @@ def test_other_pages_land_and_are_quarantined_under_the_same_run_time(spark, tmp
     assert rows_of(quarantined(spark, out, "prices_pages").select("capture_id")) == [(11,), (12,)]
 
 
-def test_a_page_with_a_bad_value_costs_no_other_page_a_tick(spark, tmp_path):
+def test_batches_that_differ_only_in_which_field_is_missing_both_land(spark, tmp_path):
+    first = dict.fromkeys((field.header for field in ATTRIBUTES.fields), "3") | {"capture_id": "1"}
+    schema = ", ".join(f"{name} string" for name in first)
+    for missing in ("weak_foot", "skills", "skills"):
+        rows = spark.createDataFrame([first | {missing: None}], schema).coalesce(1)
+        write_landing(rows, ATTRIBUTES, str(tmp_path), SECOND)
+    landed = spark.read.csv(f"{tmp_path}/{ATTRIBUTES.prefix}*", header=True)
+    stars = landed.select("weak_foot", "skills").fillna("-")
+    assert rows_of(stars) == [("-", "3"), ("3", "-")]
+
+
+@pytest.mark.parametrize("bad_page", [0, None])
+def test_a_page_with_a_bad_value_costs_no_other_page_a_tick(spark, tmp_path, bad_page):
     pages = [page(number, listed_card(price=str(number))) for number in range(1, 41)]
-    pages.append(page(0, listed_card(price="500") + listed_card(price="1" * 10)))
+    pages.append(page(bad_page, listed_card(price="500") + listed_card(price="1" * 10)))
     data_dir = add_rows(tmp_path, "listing_pages", pages)
     assert capture.capture_price_rows(spark, data_dir, data_dir).count() == 42
     folder = str(tmp_path / "landing")
