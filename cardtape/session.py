@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more classes than the default cache holds, and streams repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing two months of day folders in turn is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtape.session import run_together
+from cardtape.session import planned_bytes, run_together
 from cardtape.sources import files
 
 # How many superseded versions of a table an application keeps, for readers that are still at work.
@@ -28,6 +28,8 @@ from cardtape.sources import files
 KEPT_VERSIONS_SETTING = "spark.cardtape.keptVersions"
 _DEFAULT_KEPT_VERSIONS = "10"
 
+_SMALL_WRITE_BYTES = 32 * 2**20
+
 Attachments = Mapping[str, DataFrame]
 
 _own_folders: set[str] = set()
@@ -64,8 +66,7 @@ class _Committed:
 
     def _write(self, commit: Commit, rows: DataFrame, attachments: Attachments | None) -> None:
         if self.partition_by:
-            # Gathers each folder's rows into few files, yet splits a crowded one over tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = _by_folder(rows, self.partition_by)
         writers = {name: attached.write for name, attached in (attachments or {}).items()}
         writers["rows"] = rows.write.partitionBy(self.partition_by)
         writes = [partial(writers[part].parquet, self._folder(part, commit)) for part in writers]
@@ -191,6 +192,17 @@ def join_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return rows.alias("kept").join(others.alias("other"), same_key, how)
 
 
+def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each folder's rows into few files, yet split a crowded folder over tasks.
+
+    A small write has no crowded folder and spends its time opening files. Rebalancing would leave
+    all of them to one task, so its folders are dealt out to all cores instead.
+    """
+    if planned_bytes(rows) > _SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+
+
 def _next_commit(earlier: Sequence[Commit], kind: str, label: str) -> Commit | None:
     if label and any(commit.label == label for commit in earlier):
         return None

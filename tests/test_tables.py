@@ -76,6 +76,14 @@ def test_a_write_replaces_or_empties_only_its_days(spark, tmp_path, rows, config
     assert rows_of(table.read([second, third])) == [("c", 3, third)]
 
 
+@pytest.mark.parametrize(("count", "is_split"), [(100, False), (5_000_000, True)])
+def test_only_a_crowded_day_gets_several_files(spark, tmp_path, configure, count, is_split):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"})
+    table = DailyTable(spark, str(tmp_path), "id bigint, price_date date")
+    table.replace_days(spark.range(0, count, 1, 4).withColumn("price_date", F.current_date()), None)
+    assert (len(table.read().inputFiles()) > 1, table.read().count()) == (is_split, count)
+
+
 def test_an_application_bounds_its_own_old_versions_and_no_others(
     spark, tmp_path, rows, configure, monkeypatch
 ):
