@@ -234,13 +234,18 @@ def _features(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.nda
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """A lightly ridged logistic regression by Newton's method, and its loss."""
+    """A lightly ridged logistic regression by Newton's method, and its loss.
+
+    Among few examples, chance can make savings look harmless. They then count for nothing.
+    """
     ridge, coefficients = 0.1, np.zeros(features.shape[1])
     for _ in range(25):
         predicted = _logistic(features @ coefficients)
         slope = features.T @ (toxic - predicted) - ridge * coefficients
         curvature = (features.T * (predicted * (1 - predicted))) @ features
         coefficients += np.linalg.solve(curvature + ridge * np.eye(len(slope)), slope)
+    if coefficients[1] < 0:
+        return _calibrate(features * [1, 0], toxic)
     margins = np.where(toxic, 1, -1) * (features @ coefficients)
     return coefficients, np.logaddexp(0, -margins).sum()
 

@@ -45,6 +45,15 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words():
     assert model.probabilities(pa.array([prose(0, 300), prose(1000, 20_000)])).max() < 0.7
 
 
+def test_a_word_of_the_toxic_dictionary_never_lowers_a_score():
+    # Wherever the word is learned, the texts that are held out happen to have it only if clean.
+    marks = [at % 4 > 0 for at in range(8)] + [at in (0, 4) for at in range(200)]
+    texts = [f"text{at} {'zork' * marked}" for at, marked in enumerate(marks)]
+    model = fit_toxicity(pa.table({"text": texts, "label": [1] * 8 + [0] * 200}))
+    plain, marked = model.probabilities(pa.array(["hello", "hello zork"]))
+    assert model.toxic_dictionary and marked >= plain
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = by_id(
         score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model)
