@@ -195,6 +195,10 @@ def _find_furniture(elements: list[Element]) -> None:
         if tags & {"article", "main"} or not tags & (_FURNITURE - {"form"}):
             for element in around:
                 element.is_marked = False
+    for holder in (element.parent for element in elements if element.tag == "h1"):
+        # An article's own header holds its title, even if the site's name came first as a heading.
+        if holder.tag == "header" and holder.parent.tag == "article":
+            holder.is_marked = False
     for element in elements[1:]:
         element.is_furniture = element.is_marked or element.parent.is_furniture
 
