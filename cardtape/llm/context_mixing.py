@@ -1,71 +1,77 @@
 """The arithmetic of a context-mixing model, for one slice of texts.
 
-Four hashed contexts each predict every bit from the counts seen in them: the last two bytes, the
+Four contexts each predict every bit from the counts seen in them: the last two bytes, the
 last four, the word so far, and that with the word before. A logistic mixer adds their log odds,
 with weights chosen by how well the two word contexts are known. A last stage rescales the result
 by its strength. Weights and scales go on learning as a text is read. See Mahoney, "Adaptive
 Weighing of Context Models for Lossless Data Compression", 2005.
 
 Bytes are spelled in four-bit digits, the frequent ones in a single digit, so that few decisions
-are spent on bits that are never in doubt. The 16 counts of a slot hold those of all a digit's
-decisions, so one lookup serves four bits.
+are spent on bits that are never in doubt. A digit is counted in a cell for each context, whose
+key is a 60-bit hash of the context followed by the digit, so one lookup serves four bits. A
+context that was never seen falls back on the plain frequencies of the bytes.
 """
 
+from collections.abc import Callable
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
-from cardtape.llm.batches import SPACE, WHITE_SPACE, bounds_of, folding, ranges, text_bytes
+from cardtape.llm.batches import (
+    HASH_BASE,
+    SPACE,
+    WHITE_SPACE,
+    bounds_of,
+    folding,
+    ranges,
+    scramble,
+    text_bytes,
+)
+from cardtape.llm.count_tables import nested_counts
 
 END = ord("\n")
-SLOT_CELLS = 16
-# How many bits fewer than the largest table each context's table has.
-_TABLE_SHRINK = np.array([5, 2, 1, 0])
-_CONTEXTS = len(_TABLE_SHRINK)
-# A slot's familiarity: how many of these multiples of its table's median count it exceeds.
+CONTEXTS = 4
+# A context's familiarity: how many of these counts it exceeds.
 _FAMILIARITY_STEPS = (0.5, 2, 8)
 _LEVELS = len(_FAMILIARITY_STEPS) + 1
 _GATES = 2 * _LEVELS**2
 _STRENGTHS = 8
 _MAX_LOG_ODDS = 15
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_HASH_BASE = 0x2F0B4C47
+_PARAMETERS = CONTEXTS * _GATES + _STRENGTHS
+# How firmly a fit holds on to the untrained mixer, and the relative gain at which it has settled.
+_PRIOR = 10
+_SETTLED = 1e-3
 _FOLD = folding(WHITE_SPACE)
 
 
 class Spelling(NamedTuple):
-    """Per byte, its number of digits, and three prefixes: its code up to each of them."""
+    """Per byte, its number of digits, and three prefixes: its code up to each of them.
+
+    `log_odds` are those of each prefix's last digit where no context is known.
+    """
 
     lengths: np.ndarray
     prefixes: np.ndarray
+    log_odds: np.ndarray
 
 
 class Symbols(NamedTuple):
-    """Texts as the model reads them: digits with their contexts, and their bounds by text."""
+    """Texts as the model reads them: the digits' cells by context, and their bounds by text."""
 
-    digits: np.ndarray
+    cells: np.ndarray
     is_later_digit: np.ndarray
-    contexts: np.ndarray
+    plain_log_odds: np.ndarray
     bounds: np.ndarray
     text_bytes: np.ndarray
 
 
 class Predictors(NamedTuple):
-    """Per cell, the log odds of its four bits in twelfths; per slot, its familiarity."""
+    """Per digit, the log odds of its four bits in twelfths by context, and its gate."""
 
-    table_bits: int
     log_odds: np.ndarray
-    familiarity: np.ndarray
-
-    def compressed(self) -> tuple[int, bytes, np.ndarray]:
-        """The form to broadcast, since every executor keeps a copy of that on disk."""
-        return self.table_bits, zstandard.compress(self.log_odds, level=1), self.familiarity
-
-    @classmethod
-    def expand(cls, table_bits: int, log_odds: bytes, familiarity: np.ndarray) -> "Predictors":
-        return cls(table_bits, np.frombuffer(zstandard.decompress(log_odds), "<i4"), familiarity)
+    gates: np.ndarray
 
 
 class Mixer(NamedTuple):
@@ -81,7 +87,11 @@ def spelling_for(byte_counts: np.ndarray) -> Spelling:
     lengths = 1 + (rank >= 14) + (rank >= 30).astype(np.intp)
     codes = rank + np.array([0, 0xE0 - 14, 0xF00 - 30])[lengths - 1]
     digits_after = np.maximum(lengths[:, None] - np.arange(1, 4), 0)
-    return Spelling(lengths, (codes[:, None] >> 4 * digits_after).astype(np.uint32).ravel())
+    prefixes = (codes[:, None] >> 4 * digits_after).astype(np.uint32).ravel()
+    distinct, places = np.unique(prefixes, return_inverse=True)
+    uses = byte_counts[:, None] * (np.arange(3) < lengths[:, None])
+    counts = nested_counts(distinct, np.bincount(places, uses.ravel()))
+    return Spelling(lengths, prefixes, _log_odds(counts)[places])
 
 
 def read_symbols(texts: pa.Array, spelling: Spelling) -> Symbols:
@@ -98,54 +108,87 @@ def spell(data: np.ndarray, bounds: np.ndarray, spelling: Spelling) -> Symbols:
     byte_of = np.arange(len(data)).repeat(_take(spelling.lengths, data))
     is_later = np.diff(byte_of, prepend=-1) == 0
     place = is_later.astype(np.uint16) + (is_later & np.roll(is_later, 1))
-    prefixes = _take(spelling.prefixes, _take(data, byte_of) * np.uint16(3) + place)
-    contexts = _take(_contexts(data, bounds), byte_of)
-    contexts += (prefixes >> 4) * np.uint32(_HASH_BASE)
-    digit_bounds = np.searchsorted(byte_of, bounds)
-    return Symbols(prefixes & 15, is_later, contexts, digit_bounds, np.diff(bounds))
-
-
-def table_cells(table_bits: int) -> int:
-    return int(_table_bounds(table_bits)[-1]) * SLOT_CELLS
-
-
-def add_counts(counts: np.ndarray, symbols: Symbols, table_bits: int, step: int = 1) -> None:
-    """Count each digit in each of its contexts."""
-    for start in range(0, len(symbols.digits), 2**14):
-        part = slice(start, start + 2**14)
-        cells = _slots(symbols.contexts[:, part], table_bits) * SLOT_CELLS + symbols.digits[part]
-        np.add.at(counts, cells.astype(np.intp).ravel(), counts.dtype.type(step))
-
-
-def predictors_from(counts: np.ndarray, table_bits: int) -> Predictors:
-    slots = counts.reshape(-1, SLOT_CELLS)
-    # Branch 2 is the decision for a first bit of 0, and branch n leads to 2n and 2n + 1.
-    paths = (np.arange(SLOT_CELLS)[:, None] + SLOT_CELLS) >> np.arange(3, -1, -1)
-    branch = np.eye(2 * SLOT_CELLS, dtype=np.float32)
-    taken, contrast = branch[paths].sum(axis=1), 12 * (branch[paths] - branch[paths ^ 1])
-    log_odds = np.empty((len(slots), 4 * SLOT_CELLS), np.int8)
-    for start in range(0, len(slots), 2**11):
-        part = slice(start, start + 2**11)
-        odds = np.log(np.maximum(slots[part], 0) @ taken + 0.25) @ contrast.reshape(64, -1).T
-        log_odds[part] = np.rint(odds, out=odds).clip(-127, 127, out=odds)
-    tables = np.split(slots @ np.ones(SLOT_CELLS, np.float32), _table_bounds(table_bits)[1:-1])
-    levels = [np.searchsorted(_FAMILIARITY_STEPS, seen / (np.median(seen) + 1)) for seen in tables]
-    familiarity = np.concatenate(levels).astype(np.uint8)
-    return Predictors(table_bits, log_odds.view("<i4").ravel(), familiarity)
-
-
-def fit_mixer(predictors: Predictors, unseen: Symbols, steps: int = 300) -> Mixer:
-    """Starting weights, by AdaGrad on text that the predictors have not counted."""
-    mixer = Mixer(np.full((_CONTEXTS, _GATES), 0.3, np.float32), np.ones(_STRENGTHS, np.float32))
-    squares = [np.full_like(values, 10) for values in mixer]
-    random = np.random.default_rng(0)
-    for _ in range(steps if len(unseen.digits) else 0):
-        places = random.integers(len(unseen.digits), size=2048)
-        _, slopes = _predict(predictors, mixer, unseen, places, np.zeros_like(places))
-        for values, slope, square in zip(mixer, slopes, squares):
-            square += slope**2
-            values += 0.08 * slope / np.sqrt(square)
-    return mixer
+    entries = _take(data, byte_of) * np.uint16(3) + place
+    prefixes, plain = _take(spelling.prefixes, entries), _take(spelling.log_odds, entries)
+    cells = _take(_contexts(data, bounds), byte_of)
+    earlier, digits = (prefixes >> 4).astype(np.uint64), prefixes & 15
+    for kind, row in enumerate(cells):
+        row[:] = scramble(row + ((earlier * CONTEXTS + kind) << 32)) << 4 | digits
+    return Symbols(cells, is_later, plain, np.searchsorted(byte_of, bounds), np.diff(bounds))
+
+
+def predictors_from(symbols: Symbols, counts: np.ndarray, places: np.ndarray) -> Predictors:
+    """From the nested counts of distinct cells, and the place of each cell among them."""
+    return _gated(symbols, _take(_log_odds(counts), places), _take(_familiarity(counts), places))
+
+
+def unseen_predictors(symbols: Symbols, counts: np.ndarray, places: np.ndarray) -> Predictors:
+    """For counted texts, the predictors that each would meet if it alone had been left out."""
+    sizes = np.diff(symbols.bounds)
+    tags = (scramble(np.arange(len(sizes), dtype=np.uint64) + HASH_BASE) << 4).repeat(sizes)
+    log_odds, familiarity = np.empty(places.shape, "<i4"), np.empty(places.shape, np.uint8)
+    for kind, cells in enumerate(symbols.cells):
+        own, at, own_counts = np.unique(cells + tags, return_inverse=True, return_counts=True)
+        shared = np.empty(len(own), np.intp)
+        shared[at] = places[kind]
+        others = _take(counts, shared) - nested_counts(own, own_counts)
+        log_odds[kind], familiarity[kind] = _log_odds(others)[at], _familiarity(others)[at]
+    return _gated(symbols, log_odds, familiarity)
+
+
+def decisions(predictors: Predictors) -> np.ndarray:
+    """A key for each bit that holds all that the mixer sees of it: its gate and four log odds."""
+    by_context = predictors.log_odds.view(np.uint8)
+    inputs = np.stack(by_context, axis=1).ravel().view("<u4")
+    return predictors.gates.astype(np.uint64).repeat(4) << 32 | inputs
+
+
+def fit_terms(mixer: Mixer, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The loss on counted decisions, its slope and its curvature, in one array to be summed."""
+    loss, slope, curvature = 0.0, np.zeros(_PARAMETERS), np.zeros((_PARAMETERS, _PARAMETERS))
+    gate_of, strength_of = np.divmod(np.arange(_GATES * _STRENGTHS), _STRENGTHS)
+    used = [*(gate_of + _GATES * np.arange(CONTEXTS)[:, None]), strength_of + CONTEXTS * _GATES]
+    for start in range(0, len(keys), 2**14):
+        part, times = keys[start : start + 2**14], counts[start : start + 2**14]
+        gates = (part >> 32).astype(np.intp)
+        inputs = part.astype("<u4").view(np.int8).reshape(-1, CONTEXTS).T.copy() / 12
+        mixed = np.einsum("cn,cn->n", inputs, _take(mixer.weights, gates))
+        strengths = np.minimum(np.abs(mixed.astype(np.intp)), _STRENGTHS - 1)
+        scales, groups = _take(mixer.scales, strengths), gates * _STRENGTHS + strengths
+        chances = 1 / (1 + np.exp(-(mixed * scales).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+        loss -= (times * np.log(chances)).sum()
+        errors, effects = times * (1 - chances), [*(inputs * scales), mixed]
+        for at, effect in zip(used, effects):
+            np.add.at(slope, at, np.bincount(groups, errors * effect, len(at)))
+        spreads = [errors * chances * effect for effect in effects]
+        for one, other in combinations_with_replacement(range(len(used)), 2):
+            sums = np.bincount(groups, spreads[one] * effects[other], len(gate_of))
+            np.add.at(curvature, (used[one], used[other]), sums)
+    return np.concatenate([[loss], slope, (curvature + np.triu(curvature, 1).T).ravel()])
+
+
+def fit_mixer(summed_terms: Callable[[Mixer], np.ndarray]) -> Mixer:
+    """Starting weights, by Gauss-Newton steps on the sum of `fit_terms` until the loss settles."""
+
+    def mixer_of(values: np.ndarray) -> Mixer:
+        weights, scales = np.split(values.astype(np.float32), [-_STRENGTHS])
+        return Mixer(weights.reshape(CONTEXTS, _GATES), scales)
+
+    best = untrained = np.append(np.full(CONTEXTS * _GATES, 0.3), np.ones(_STRENGTHS))
+    least, step, promise = np.inf, np.zeros(_PARAMETERS), np.inf
+    while True:
+        values = best + step
+        (loss,), slope, curvature = np.split(summed_terms(mixer_of(values)), [1, 1 + _PARAMETERS])
+        loss += _PRIOR / 2 * np.square(values - untrained).sum()
+        if loss < least:
+            slope = slope - _PRIOR * (values - untrained)
+            curvature = curvature.reshape(_PARAMETERS, -1) + _PRIOR * np.eye(_PARAMETERS)
+            best, least, step = values, loss, np.linalg.solve(curvature, slope)
+            promise = step @ slope
+        else:
+            step, promise = step / 2, promise / 2
+        if promise <= _SETTLED * least:
+            return mixer_of(best)
 
 
 def text_nats(predictors: Predictors, start: Mixer, symbols: Symbols) -> np.ndarray:
@@ -161,7 +204,7 @@ def text_nats(predictors: Predictors, start: Mixer, symbols: Symbols) -> np.ndar
         stretch = min(max(32, done // 8), 2**14)
         lengths = np.minimum(sizes[active] - done, stretch)
         places = ranges(symbols.bounds[active] + done, lengths)
-        lost, slopes = _predict(predictors, mixer, symbols, places, np.repeat(active, lengths))
+        lost, slopes = _predict(predictors, mixer, places, np.repeat(active, lengths))
         nats[active] += np.add.reduceat(lost, bounds_of(lengths)[:-1], dtype=np.float64)
         done += stretch
         for values, slope in zip(mixer, slopes):
@@ -170,15 +213,12 @@ def text_nats(predictors: Predictors, start: Mixer, symbols: Symbols) -> np.ndar
 
 
 def _predict(
-    predictors: Predictors, mixer: Mixer, symbols: Symbols, places: np.ndarray, sets: np.ndarray
+    predictors: Predictors, mixer: Mixer, places: np.ndarray, sets: np.ndarray
 ) -> tuple[np.ndarray, Mixer]:
     """The nats lost on the digits at `places`, and the slope of their likelihood in the mixer."""
-    slots = _slots(_take(symbols.contexts, places), predictors.table_bits)
-    word, pair = _take(predictors.familiarity, slots[2:])
-    later = _take(symbols.is_later_digit, places).view(np.uint8)
-    gates = sets * _GATES + ((later * _LEVELS + word) * _LEVELS + pair)
+    gates = sets * _GATES + _take(predictors.gates, places)
     # By bit, context and digit; positive where the bit that came was expected.
-    packed = _take(predictors.log_odds, slots * SLOT_CELLS + _take(symbols.digits, places))
+    packed = _take(predictors.log_odds, places)
     inputs = np.empty((4, *packed.shape), np.float32)
     for bit in range(4):
         inputs[bit] = (packed << (24 - 8 * bit)) >> 24
@@ -200,38 +240,43 @@ def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, axis=-1, mode="wrap")
 
 
-def _table_bounds(table_bits: int) -> np.ndarray:
-    return bounds_of(1 << (table_bits - _TABLE_SHRINK))
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    log_odds = np.empty((counts.shape[1], 4), np.int8)
+    for bit in range(4):
+        taken, other = counts[bit + 1], counts[bit] - counts[bit + 1]
+        odds = (taken.astype(np.float32) + 0.25) / (other.astype(np.float32) + 0.25)
+        log_odds[:, bit] = np.rint(12 * np.log(odds)).clip(-127, 127)
+    return log_odds.view("<i4").ravel()
+
+
+def _familiarity(counts: np.ndarray) -> np.ndarray:
+    return sum((counts[0] > step).view(np.uint8) for step in _FAMILIARITY_STEPS)
 
 
-def _slots(contexts: np.ndarray, table_bits: int) -> np.ndarray:
-    slots = contexts * _MULTIPLIER
-    first = 0
-    for row, shrink in zip(slots, _TABLE_SHRINK.tolist()):
-        row >>= 32 - table_bits + shrink
-        row += first
-        first += 1 << (table_bits - shrink)
-    return slots
+def _gated(symbols: Symbols, log_odds: np.ndarray, familiarity: np.ndarray) -> Predictors:
+    word, pair = familiarity[2:]
+    gates = (symbols.is_later_digit.view(np.uint8) * _LEVELS + word) * _LEVELS + pair
+    return Predictors(np.where(familiarity > 0, log_odds, symbols.plain_log_odds), gates)
 
 
 def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     size = len(data)
-    contexts = np.empty((_CONTEXTS, size), np.uint32)
+    contexts = np.empty((CONTEXTS, size), np.uint64)
     last_two, last_four, word, pair = contexts
     last_four[:] = np.ndarray(size, ">u4", bytes(4) + data.tobytes(), strides=1)
     for known in range(4):
         last_four[bounds[:-1][np.diff(bounds) > known] + known] &= 256**known - 1
     last_two[:] = last_four & 0xFFFF
 
-    powers = np.cumprod(np.full(size + 1, _HASH_BASE, np.uint32), dtype=np.uint32)
-    terms = data * powers[:size]
-    prefixes = np.cumsum(terms, dtype=np.uint32) - terms
+    powers = np.cumprod(np.full(size + 1, HASH_BASE, np.uint64))
+    terms = (data + np.uint64(1)) * powers[:size]
+    prefixes = np.cumsum(terms) - terms
     ends_text = np.zeros(size, bool)
     ends_text[bounds[1:] - 1] = True
     edges = np.concatenate([[0], np.flatnonzero((data == SPACE) | ends_text) + 1])
     starts, lengths = edges[:-1], np.diff(edges)
     previous = np.where(ends_text[starts - 1], starts, np.roll(starts, 1))
     for hashes, since in ((word, starts), (pair, previous)):
-        align = powers[size - since] * np.uint32(pow(_HASH_BASE, -size, 2**32))
+        align = powers[size - since] * np.uint64(pow(HASH_BASE, -size, 2**64))
         hashes[:] = (prefixes - prefixes[since].repeat(lengths)) * align.repeat(lengths)
     return contexts

@@ -1,27 +1,27 @@
 """Scoring texts with a context-mixing model, beside a word-frequency baseline.
 
-Both learn from every training text. Tasks count contexts into tables that are summed stripe by
-stripe, and count words by a 64-bit hash. The context tables grow with the corpus up to a stated
-size, which bounds their broadcast. The vocabulary has no bound: its frequent words are broadcast,
-which takes the hot keys out of the join that looks up the others.
+Both learn from every training text, and know words and contexts by their hashes. Neither has a
+bound on its size. Every context has counts of its own in a sharded table, to which the texts are
+joined. The vocabulary's frequent words are broadcast, which takes the hot keys out of the join that
+looks up the others.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from cardtape.llm import context_mixing as mixing
 from cardtape.llm.batches import (
     Words,
-    add_columns,
     bounds_of,
     hash_stretches,
     map_texts,
@@ -29,18 +29,26 @@ from cardtape.llm.batches import (
     split_words,
     sum_by_row,
 )
+from cardtape.llm.count_tables import (
+    SHARD_KEYS,
+    TALLIES,
+    CountTable,
+    KeysOf,
+    count_keys,
+    map_with_counts,
+    read_tally,
+    rows_in,
+    sum_tallies,
+    tally,
+)
 from cardtape.llm.frames import draw_texts
 from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
-# At 19 bits the context tables take 60 MB, and each further bit doubles that.
-MAX_TABLE_BITS = 19
 BROADCAST_WORDS = 1_000_000
 MIXER_SAMPLE_TEXTS = 200
 MIXER_SAMPLE_TEXT_BYTES = 2**14
 
-_MIN_TABLE_BITS = 13
-_STRIPE_CELLS = 4096
 _WORDS_PER_COUNT = 2**22
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
@@ -65,13 +73,13 @@ class Vocabulary:
 class LanguageModel:
     vocabulary: Vocabulary
     spelling: mixing.Spelling
-    predictors: Broadcast
+    contexts: CountTable
     mixer: mixing.Mixer
 
 
 def train_language_model(
     docs: DataFrame,
-    max_table_bits: int = MAX_TABLE_BITS,
+    shard_keys: int = SHARD_KEYS,
     broadcast_words: int = BROADCAST_WORDS,
     mixer_sample_texts: int = MIXER_SAMPLE_TEXTS,
 ) -> LanguageModel:
@@ -79,23 +87,19 @@ def train_language_model(
 
     Only the mixer's starting weights come from a sample, of at most `mixer_sample_texts` texts
     of up to 16 KiB, whose own counts are set aside meanwhile. A model of no text finds every bit
-    as likely as not.
+    as likely as not. `shard_keys` sizes the tasks that hold the counts, and changes no count.
     """
-    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = _with_plain_text(docs.select("text"))
     vocabulary = _count_words(texts, broadcast_words)
-    table_bits = max(min(vocabulary.words.bit_length() + 1, max_table_bits), _MIN_TABLE_BITS)
     spelling = mixing.spelling_for(vocabulary.byte_counts)
-    counts = _count_contexts(texts, spelling, table_bits)
-    context = docs.sparkSession.sparkContext
-    predictors = context.broadcast(mixing.predictors_from(counts, table_bits).compressed())
+    cells = mixing.CONTEXTS * int(vocabulary.byte_counts @ spelling.lengths)
+    shards = max(-(-cells // shard_keys), docs.sparkSession.sparkContext.defaultParallelism)
+    contexts = count_keys(texts, _cell_reader(spelling), shards)
 
     rate = min(0.1, mixer_sample_texts / max(vocabulary.texts, 1))
     short = texts.where(F.octet_length("text") <= MIXER_SAMPLE_TEXT_BYTES)
-    sample = draw_texts(short, rate, mixer_sample_texts)
-    unseen = mixing.read_symbols(sample["text"].combine_chunks(), spelling)
-    mixing.add_counts(counts, unseen, table_bits, step=-1)
-    mixer = mixing.fit_mixer(mixing.predictors_from(counts, table_bits), unseen)
-    return LanguageModel(vocabulary, spelling, predictors, mixer)
+    sample = docs.sparkSession.createDataFrame(draw_texts(short, rate, mixer_sample_texts))
+    return LanguageModel(vocabulary, spelling, contexts, _fit_mixer(sample, spelling, contexts))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,7 +115,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary = model.vocabulary
     carried = docs.drop(*_SCORES)
     places = [name if name == "text" else f"kept_{at}" for at, name in enumerate(carried.columns)]
-    scored = _score_in_tasks(carried.toDF(*places), model).drop("text")
+    scored = _score_in_tasks(carried.toDF(*places), model)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     unresolved = scored.select("row", F.explode("other_words").alias("word"))
@@ -134,34 +138,45 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ).toDF(*carried.drop("text").columns, *_SCORES)
 
 
+def _with_plain_text(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _cell_reader(spelling: mixing.Spelling) -> KeysOf:
+    return lambda texts: mixing.read_symbols(texts, spelling).cells
+
+
 def _score_in_tasks(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A word's gain is the log10 of how much likelier it is than an unknown word."""
-    frequent, spelling = model.vocabulary.frequent, model.spelling
-    shared, mixer, expanded = model.predictors, model.mixer, []
+    frequent, spelling, mixer = model.vocabulary.frequent, model.spelling, model.mixer
+    added = StructType.fromDDL(
+        "n_words bigint, n_frequent bigint, frequent_gain double, other_words array<bigint>, "
+        "n_bytes bigint, nats double"
+    )
+    schema = StructType([*docs.drop("text").schema, *added])
+    names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
 
-    def compute(texts: pa.Array) -> tuple:
-        if not expanded:
-            expanded.append(mixing.Predictors.expand(*shared.value))
+    def score(block: pa.Table, counts_of: Callable) -> pa.Table:
+        texts = block["text"].combine_chunks()
         known, gains = frequent.value
         split = split_words(texts)
         words, bounds = _word_hashes(split), split.bounds
         found = known.get_indexer(words)
         others = sum_by_row((found < 0).astype(np.int64), bounds)
         symbols = mixing.read_symbols(texts, spelling)
-        return (
+        predictors = mixing.predictors_from(symbols, *counts_of(symbols.cells))
+        values = (
             np.diff(bounds),
             np.diff(bounds) - others,
             sum_by_row(gains[found], bounds),
             pa.ListArray.from_arrays(bounds_of(others), words[found < 0]),
             symbols.text_bytes,
-            mixing.text_nats(expanded[0], mixer, symbols),
+            mixing.text_nats(predictors, mixer, symbols),
         )
+        return pa.table([*block.drop_columns("text").columns, *map(pa.array, values, types)], names)
 
-    schema = (
-        "n_words bigint, n_frequent bigint, frequent_gain double, other_words array<bigint>, "
-        "n_bytes bigint, nats double"
-    )
-    return add_columns(docs, schema, compute, slice_bytes=2**19)
+    rows = _with_plain_text(docs)
+    return map_with_counts(rows, model.contexts, _cell_reader(spelling), score, schema)
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -212,36 +227,30 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
     )
 
 
-def _count_contexts(texts: DataFrame, spelling: mixing.Spelling, table_bits: int) -> np.ndarray:
-    """Sum the tasks' tables. A summing task holds one total per stripe, however many arrive."""
-    cells, schema = mixing.table_cells(table_bits), "stripe bigint, counts binary"
-
-    def compressed(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        blobs = pa.array([compress(stripe) for stripe in stripes.values()], pa.binary())
-        return pa.record_batch([pa.array(list(stripes), pa.int64()), blobs], ["stripe", "counts"])
-
-    def expanded(batches: Iterable[pa.RecordBatch], kind: type) -> Iterator[tuple[int, np.ndarray]]:
-        expand = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for stripe, blob in zip(*batch.to_pydict().values()):
-                yield stripe, np.frombuffer(expand(blob), kind)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.uint32)
-        for batch in slices(batches, "text", 2**18):
-            mixing.add_counts(counts, mixing.read_symbols(batch["text"], spelling), table_bits)
-        stripes = counts.reshape(-1, _STRIPE_CELLS)
-        yield compressed({at: stripes[at] for at in np.flatnonzero(stripes.max(axis=1))})
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for stripe, counts in expanded(batches, np.uint32):
-            totals[stripe] = totals.get(stripe, np.int64(0)) + counts
-        yield compressed({stripe: total.astype(np.float32) for stripe, total in totals.items()})
-
-    summed = map_texts(texts, count, schema).repartition("stripe").mapInArrow(add_up, schema)
-    table = np.zeros((cells // _STRIPE_CELLS, _STRIPE_CELLS), np.float32)
-    for stripe, counts in expanded(summed.toArrow().to_batches(), np.float32):
-        table[stripe] = counts
-    return table.ravel()
+def _fit_mixer(
+    texts: DataFrame, spelling: mixing.Spelling, contexts: CountTable
+) -> mixing.Mixer:
+    """Equal decisions are counted together, so each step reads those counts and not the texts."""
+    shards, cells_of = contexts.shards, _cell_reader(spelling)
+
+    def count(block: pa.Table, counts_of: Callable) -> pa.Table:
+        symbols = mixing.read_symbols(block["text"].combine_chunks(), spelling)
+        predictors = mixing.unseen_predictors(symbols, *counts_of(symbols.cells))
+        return pa.table(tally(mixing.decisions(predictors), shards))
+
+    tallies = map_with_counts(texts, contexts, cells_of, count, TALLIES)
+    decisions = sum_tallies(tallies)
+
+    def summed_terms(mixer: mixing.Mixer) -> np.ndarray:
+        nothing = mixing.fit_terms(mixer, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counted = map(read_tally, rows_in(batches))
+            terms = sum((mixing.fit_terms(mixer, *shard) for shard in counted), nothing)
+            yield pa.record_batch([np.flatnonzero(terms), terms[terms != 0]], ["place", "term"])
+
+        partial = map_texts(decisions, add_up, "place bigint, term double")
+        places, terms = partial.groupBy("place").agg(F.sum("term")).toArrow().columns
+        return nothing + np.bincount(places.to_numpy(), terms.to_numpy(), len(nothing))
+
+    return mixing.fit_mixer(summed_terms)

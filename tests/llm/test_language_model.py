@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -7,12 +8,12 @@ import pyarrow as pa
 import pytest
 
 from cardtape.llm import context_mixing as mixing
-from cardtape.llm import queries
+from cardtape.llm import count_tables, queries
 from cardtape.llm.language_model import score_texts, train_language_model
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower, prose, with_clashes, words
 from tests.support import table_rows
 
-BITS = 13
+SHARD_KEYS = 2**13
 TRAINING = [prose(seed, 150) for seed in range(60)] + [None, "", "Ba BA ba"]
 SPELLING = mixing.spelling_for(np.bincount(list(prose(0, 500).encode()), minlength=256))
 
@@ -26,15 +27,31 @@ def tokens(text):
 
 
 def count(texts, spelling=SPELLING):
-    counts = np.zeros(mixing.table_cells(BITS), np.float32)
-    mixing.add_counts(counts, read(texts, spelling), BITS)
-    return counts
+    return np.unique(read(texts, spelling).cells, return_counts=True)
+
+
+def look_up(symbols, training=TRAINING, spelling=SPELLING):
+    keys, counts = count(training, spelling)
+    wanted, places = np.unique(symbols.cells, return_inverse=True)
+    return count_tables.find_counts(keys, count_tables.nested_counts(keys, counts), wanted), places
+
+
+def predict(symbols, training=TRAINING, spelling=SPELLING):
+    return mixing.predictors_from(symbols, *look_up(symbols, training, spelling))
+
+
+def nats(mixer, symbols):
+    return mixing.text_nats(predict(symbols), mixer, symbols)
+
+
+def fit(*predictors):
+    counted = np.unique(np.concatenate([*map(mixing.decisions, predictors)]), return_counts=True)
+    return mixing.fit_mixer(lambda mixer: mixing.fit_terms(mixer, *counted))
 
 
 @pytest.fixture(scope="module")
 def fitted():
-    predictors = mixing.predictors_from(count(TRAINING), BITS)
-    return predictors, mixing.fit_mixer(predictors, read([prose(77, 2000)]), steps=50)
+    return fit(predict(read([prose(77, 2000)])))
 
 
 def spelled(*texts: bytes):
@@ -50,29 +67,28 @@ def test_case_and_spacing_are_not_modelled():
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(fitted):
     text = prose(5, 80).encode()
     symbols = spelled(text, *(text + bytes([byte]) for byte in range(256)))
-    prefix, *continued = mixing.text_nats(*fitted, symbols)
+    prefix, *continued = nats(fitted, symbols)
     assert np.exp(prefix - np.array(continued)).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_a_score_does_not_depend_on_neighbouring_texts(fitted):
     texts = [prose(1, 300), "", "a", "b c", prose(2, 40)]
-    alone = [mixing.text_nats(*fitted, read([text]))[0] for text in texts]
-    assert mixing.text_nats(*fitted, read(texts)) == pytest.approx(alone, rel=1e-5)
+    alone = [nats(fitted, read([text]))[0] for text in texts]
+    assert nats(fitted, read(texts)) == pytest.approx(alone, rel=1e-5)
 
 
 def test_the_mixer_adapts_to_a_text_as_it_reads(fitted):
     foreign = prose(3, 30, "ab ed if og uk".split())
-    once, often = mixing.text_nats(*fitted, read([foreign, " ".join([foreign] * 100)]))
+    once, often = nats(fitted, read([foreign, " ".join([foreign] * 100)]))
     assert often < 0.8 * 100 * once
 
 
 @pytest.mark.parametrize("broadcast_words", [10**6, 20])
 def test_scores_match_counting_by_hand(spark, broadcast_words):
-    model = train_language_model(documents(spark, TRAINING), BITS, broadcast_words)
-    expected_tables = mixing.predictors_from(count(TRAINING, model.spelling), BITS)
-    assert np.array_equal(
-        mixing.Predictors.expand(*model.predictors.value).log_odds, expected_tables.log_odds
-    )
+    model = train_language_model(documents(spark, TRAINING), SHARD_KEYS, broadcast_words)
+    shards = map(count_tables.read_tally, model.contexts.rows.toArrow().to_pylist())
+    stored = sorted(cell for shard in shards for cell in zip(*shard))
+    assert stored == list(zip(*count(TRAINING, model.spelling)))
 
     counts = Counter(token for text in TRAINING for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
@@ -85,6 +101,37 @@ def test_scores_match_counting_by_hand(spark, broadcast_words):
         assert (row["train_tokens"], row["row"], row["nats"]) == (counts.total(), "extra", "extra")
         assert -math.inf < row["score"] < 0
     assert rows[0]["bits_per_byte"] < 2.2 and rows[1]["bits_per_byte"] > 4
+    symbols = read(texts, model.spelling)
+    lost = mixing.text_nats(predict(symbols, TRAINING, model.spelling), model.mixer, symbols)
+    assert [row["score"] for row in rows] == pytest.approx(-lost / math.log(10), rel=1e-4)
+
+
+def test_a_context_has_the_counts_of_its_own_occurrences_only():
+    def contexts(text):
+        data = "".join(f"{word} " for word in words(lower(text))).encode() + b"\n"
+        for at, byte in enumerate(data):
+            *earlier, word = data[:at].split(b" ")
+            known = (data[:at][-2:], data[:at][-4:], word, (*earlier[-1:], word))
+            for code in SPELLING.prefixes[3 * byte :][: SPELLING.lengths[byte]].tolist():
+                yield [
+                    [(kind, context, bits, code >> bits) for bits in range(4, -1, -1)]
+                    for kind, context in enumerate(known)
+                ]
+
+    training, text = TRAINING[-8:], f"{prose(500, 100)} quite new words"
+    digits = (digit for known in training for digit in contexts(known))
+    seen = Counter(node for digit in digits for nodes in digit for node in nodes)
+    counts, places = look_up(read([text]), training)
+    expected = [[[seen[node] for node in nodes] for nodes in digit] for digit in contexts(text)]
+    assert counts[:, places].T.tolist() == expected
+
+
+def test_unseen_contexts_borrow_no_counts_from_a_large_corpus(spark):
+    training = [prose(seed, 1000, list("abcdefghijklmnopqrstuvwxyz")) for seed in range(150)]
+    model = train_language_model(documents(spark, training))
+    numbers = ["0" + "".join(order) for order in permutations("12345")]
+    scores = [row["score"] for row in by_id(score_texts(documents(spark, numbers), model))]
+    assert scores == pytest.approx([scores[0]] * len(numbers), rel=1e-5)
 
 
 def test_a_model_of_nothing_spends_a_bit_on_every_decision(spark):
