@@ -41,13 +41,10 @@ from cardtape.llm.count_tables import (
     sum_tallies,
     tally,
 )
-from cardtape.llm.frames import draw_texts
 from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 BROADCAST_WORDS = 1_000_000
-MIXER_SAMPLE_TEXTS = 200
-MIXER_SAMPLE_TEXT_BYTES = 2**14
 
 _WORDS_PER_COUNT = 2**22
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
@@ -78,16 +75,13 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame,
-    shard_keys: int = SHARD_KEYS,
-    broadcast_words: int = BROADCAST_WORDS,
-    mixer_sample_texts: int = MIXER_SAMPLE_TEXTS,
+    docs: DataFrame, shard_keys: int = SHARD_KEYS, broadcast_words: int = BROADCAST_WORDS
 ) -> LanguageModel:
     """Count the words and contexts of every `text`; null is empty, and repeated rows count again.
 
-    Only the mixer's starting weights come from a sample, of at most `mixer_sample_texts` texts
-    of up to 16 KiB, whose own counts are set aside meanwhile. A model of no text finds every bit
-    as likely as not. `shard_keys` sizes the tasks that hold the counts, and changes no count.
+    The mixer's starting weights are fitted on every text too, each with its own counts set aside.
+    A model of no text finds every bit as likely as not. `shard_keys` sizes the tasks that hold the
+    counts, and changes no count.
     """
     texts = _with_plain_text(docs.select("text"))
     vocabulary = _count_words(texts, broadcast_words)
@@ -95,11 +89,7 @@ def train_language_model(
     cells = mixing.CONTEXTS * int(vocabulary.byte_counts @ spelling.lengths)
     shards = max(-(-cells // shard_keys), docs.sparkSession.sparkContext.defaultParallelism)
     contexts = count_keys(texts, _cell_reader(spelling), shards)
-
-    rate = min(0.1, mixer_sample_texts / max(vocabulary.texts, 1))
-    short = texts.where(F.octet_length("text") <= MIXER_SAMPLE_TEXT_BYTES)
-    sample = docs.sparkSession.createDataFrame(draw_texts(short, rate, mixer_sample_texts))
-    return LanguageModel(vocabulary, spelling, contexts, _fit_mixer(sample, spelling, contexts))
+    return LanguageModel(vocabulary, spelling, contexts, _fit_mixer(texts, spelling, contexts))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -134,6 +134,18 @@ def test_unseen_contexts_borrow_no_counts_from_a_large_corpus(spark):
     assert scores == pytest.approx([scores[0]] * len(numbers), rel=1e-5)
 
 
+def test_the_mixer_is_fitted_on_every_text_however_long(spark):
+    texts = [prose(seed, 4000) for seed in range(3)]
+    assert min(map(len, texts)) > 2**14
+    model = train_language_model(documents(spark, texts))
+    assert np.abs(model.mixer.weights - 0.3).max() > 0.1
+    left_out = (
+        predict(read([text], model.spelling), set(texts) - {text}, model.spelling) for text in texts
+    )
+    for found, expected in zip(model.mixer, fit(*left_out)):
+        assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_model_of_nothing_spends_a_bit_on_every_decision(spark):
     model = train_language_model(documents(spark, []))
     (row,) = by_id(score_texts(documents(spark, ["a b"]), model))
