@@ -9,6 +9,8 @@ its block elements and its texts, told apart by where in the page they stand.
    element, and keeps its order from page to page.
 3. Valid classes that nest inside one another make the template. Its texts are boilerplate.
 4. What remains fills the template's slots. The slot with the most prose holds the article.
+5. Pages with the same elements have one layout. Where that has classes which are rare on the host
+   as a whole, it gets a template of its own.
 
 Text that changes from page to page looks like content to any template, so adverts and comments
 are also known by their markup. A page without a template is judged by its own layout.
@@ -16,6 +18,7 @@ are also known by their markup. A page without a template is judged by its own l
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -34,29 +37,31 @@ _MIN_ORDERED = 0.9
 # Prose in a repeating container, such as a comment or teaser, counts this much for its slot.
 _RECORD_WEIGHT = 0.25
 _TOKENS = (
-    "content_hash bigint, tokens array<struct<token: bigint, parent: bigint, kind: int, "
-    "count: bigint, prose: bigint>>"
+    "content_hash bigint, layout bigint, tokens array<struct<token: bigint, parent: bigint, "
+    "kind: int, count: bigint, prose: bigint>>"
 )
-_TEMPLATE = "host string, boilerplate array<bigint>, slot bigint"
+_TEMPLATE = "host string, layout bigint, boilerplate array<bigint>, slot bigint"
 _TEXT, _ELEMENT, _CONTAINER = range(3)
 
 
 def deduce_templates(
     pages: DataFrame, min_pages: int = MIN_PAGES, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """From `url` and `html`, a stored row per `host`: its `boilerplate` tokens and main `slot`.
+    """From `url` and `html`, stored rows of `boilerplate` tokens and a main `slot`.
 
-    A class must occur on `min_pages` pages and on the share `min_support` of its host's, which
-    bounds a template by a few times the size of an average page. Pages with the same content count
-    once. Pages without a host, and null or empty ones, teach nothing.
+    A class must occur on `min_pages` pages. Those on the share `min_support` of a host's pages make
+    the row for that `host`, whose `layout` is null. Rarer ones go into a row for each `layout` that
+    has them, so no row is more than a few times the size of a page. Pages with the same content
+    count once. Pages without a host, and null or empty ones, teach nothing.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host != '' AND html != ''")
     read = add_columns(hosted, _TOKENS, _read_tokens, ["html", "host"])
-    read = read.select("host", F.xxhash64("host", "content_hash").alias("page"), "tokens")
+    page = F.xxhash64("host", "content_hash").alias("page")
+    read = read.select("host", page, "layout", "tokens")
     copy = F.row_number().over(Window.partitionBy("page").orderBy(F.xxhash64("tokens")))
     distinct = materialize(read.withColumn("copy", copy).where("copy = 1"))
-    occurrences = distinct.select("host", "page", F.posexplode("tokens").alias("place", "found"))
-    occurrences = occurrences.select("host", "page", "place", "found.*")
+    occurrences = distinct.select("*", F.posexplode("tokens").alias("place", "found"))
+    occurrences = occurrences.select("host", "page", "layout", "place", "found.*")
 
     tokens = occurrences.groupBy("host", "token", "parent", "kind").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
@@ -64,11 +69,21 @@ def deduce_templates(
         F.sum("prose").alias("prose"),
     )
     hosts = materialize(distinct.groupBy("host").agg(F.count("*").alias("pages")))
-    frequent = look_up(materialize(tokens.where(F.col("size") >= min_pages)), hosts, ["host"])
-    frequent = materialize(frequent.where(F.col("size") >= min_support * F.col("pages")))
-    valid = frequent.join(_ordered_classes(occurrences, frequent), "vector", "left_semi")
-    by_host = valid.groupBy("host").agg(F.collect_list(F.struct("*")).alias("tokens"))
-    return materialize(by_host.mapInArrow(_templates, _TEMPLATE))
+    frequent = materialize(tokens.where(F.col("size") >= min_pages))
+    with_element = frequent.where(F.col("kind") != _TEXT).select("vector")
+    frequent = materialize(frequent.join(with_element, "vector", "left_semi"))
+    ordered = _ordered_classes(occurrences, frequent)
+    valid = look_up(frequent, hosts, ["host"]).join(ordered, "vector", "left_semi")
+    valid = materialize(valid.withColumn("is_rare", F.col("size") < min_support * F.col("pages")))
+
+    listed = F.collect_list(F.struct(*valid.columns, "own_prose")).alias("tokens")
+    common = valid.where(~F.col("is_rare")).withColumn("own_prose", F.col("prose"))
+    by_host = common.groupBy("host", F.lit(None).cast("bigint").alias("layout")).agg(listed)
+    uses = occurrences.select("page", "layout", "token", F.col("prose").alias("own_prose"))
+    own = join_to_groups(uses, valid, "token", "page").groupBy("layout", *valid.columns)
+    by_layout = own.agg(F.sum("own_prose").alias("own_prose")).groupBy("host", "layout").agg(listed)
+    groups = by_host.union(by_layout.where(F.array_contains("tokens.is_rare", True)))
+    return materialize(groups.mapInArrow(partial(_templates, min_support=min_support), _TEMPLATE))
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -78,18 +93,26 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     without an article, gives the empty string. A null or malformed `url` has no template.
     Repeated rows each get the same text. Of equally full containers the first is taken.
     """
-    host, template = private_name("host"), private_name("template")
-    known = templates.select(
-        F.col("host").alias(host), F.struct("boilerplate", "slot").alias(template)
-    )
+    host, layout, template, first = map(private_name, ("host", "layout", "template", "text"))
+    parts = F.struct("boilerplate", "slot").alias(template)
+    of_hosts = templates.where("layout IS NULL").select(F.col("host").alias(host), parts)
+    of_layouts = templates.where("layout IS NOT NULL").select(F.col("layout").alias(layout), parts)
+
+    def extract(htmls: pa.Array, hosts: pa.Array, found: pa.Array) -> list[tuple]:
+        rows = zip(map(outline, htmls.to_pylist(), hosts.to_pylist()), found.to_pylist())
+        return list(zip(*((_article(page, known), _layout(page.elements)) for page, known in rows)))
 
-    def extract(htmls: pa.Array, hosts: pa.Array, found: pa.Array) -> list[list[str]]:
-        outlines = map(outline, htmls.to_pylist(), hosts.to_pylist())
-        return [list(map(_article, outlines, found.to_pylist()))]
+    def revise(*columns: pa.Array) -> list[list[str]]:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return [[_article(outline(*page), known) if known else text for *page, known, text in rows]]
 
-    informed = look_up(pages.withColumn(host, _host()), known, [host], "left")
-    articles = add_columns(informed, "text string", extract, ["html", host, template])
-    return articles.drop(host, template)
+    informed = look_up(pages.withColumn(host, _host()), of_hosts, [host], "left")
+    inputs = ["html", host, template]
+    articles = add_columns(informed, f"text string, {layout} long", extract, inputs).drop(template)
+    if not of_layouts.isEmpty():
+        informed = look_up(articles.withColumnRenamed("text", first), of_layouts, [layout], "left")
+        articles = add_columns(informed, "text string", revise, [*inputs, first])
+    return articles.drop(host, layout, template, first)
 
 
 def _host() -> Column:
@@ -97,9 +120,14 @@ def _host() -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def _read_tokens(htmls: pa.Array, hosts: pa.Array) -> tuple[list[int], list[list[tuple]]]:
+def _layout(elements: list[Element]) -> int:
+    """A hash of a page's roles. Those are the host's own, so no two hosts share a layout."""
+    return hash(frozenset(element.role for element in elements))
+
+
+def _read_tokens(htmls: pa.Array, hosts: pa.Array) -> tuple[list[int], list[int], list[list]]:
     """Each page's distinct tokens, with how often they occur and how much prose they stand for."""
-    hashes, tokens = [], []
+    hashes, layouts, tokens = [], [], []
     for elements, blocks in map(outline, htmls.to_pylist(), hosts.to_pylist()):
         counts, prose = Counter(), Counter()
         for container, weight in _prose_by_container(elements, blocks).items():
@@ -111,8 +139,9 @@ def _read_tokens(htmls: pa.Array, hosts: pa.Array) -> tuple[list[int], list[list
             counts[block.token, block.element.role, _TEXT] += 1
             prose[block.token] += len(block.text) * block.is_content
         hashes.append(hash(tuple(block.token for block in blocks if block.is_content)))
+        layouts.append(_layout(elements))
         tokens.append([(*token, count, prose[token[0]]) for token, count in counts.items()])
-    return hashes, tokens
+    return hashes, layouts, tokens
 
 
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -125,12 +154,17 @@ def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     return orders.count().groupBy("vector").agg(share).where(F.col("share") >= _MIN_ORDERED)
 
 
-def _templates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _templates(batches: Iterable[pa.RecordBatch], min_support: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_template(_nest(tokens.as_py())) for tokens in batch["tokens"]]
+        nested = (_nest(tokens.as_py()) for tokens in batch["tokens"])
+        found = [
+            _template(tokens) if layout is None else _layout_template(tokens, min_support)
+            for layout, tokens in zip(batch["layout"].to_pylist(), nested)
+        ]
         boilerplate = pa.array([texts for texts, _ in found], pa.list_(pa.int64()))
         slots = pa.array([slot for _, slot in found], pa.int64())
-        yield pa.record_batch([batch["host"], boilerplate, slots], ["host", "boilerplate", "slot"])
+        rows = batch.select(["host", "layout"]).append_column("boilerplate", boilerplate)
+        yield rows.append_column("slot", slots).filter(slots.is_valid())
 
 
 def _nest(tokens: list[dict]) -> dict[int, dict]:
@@ -160,12 +194,7 @@ def _template(tokens: dict[int, dict]) -> tuple[list[int], int | None]:
     """The template's texts, and its container with the most prose besides them."""
     slots = {role: token["prose"] for role, token in tokens.items() if token["kind"] == _CONTAINER}
     texts = [token for token in tokens.values() if token["kind"] == _TEXT]
-    fixed = Counter()
-    for text in texts:
-        role = text["parent"]
-        while role not in slots:
-            role = tokens[role]["parent"]
-        fixed[role] += text["prose"]
+    fixed = _fixed_prose(tokens, texts)
     slot = max(sorted(slots), key=lambda role: slots[role] - fixed[role], default=None)
     if slot is None or 2 * fixed[slot] >= slots[slot]:
         # Pages that share most of their prose are copies of one article, not uses of a template.
@@ -173,6 +202,59 @@ def _template(tokens: dict[int, dict]) -> tuple[list[int], int | None]:
     return sorted(text["token"] for text in texts), slot
 
 
+def _layout_template(tokens: dict[int, dict], min_support: float) -> tuple[list[int], int | None]:
+    """A layout's texts and slot, if its rare classes add any to those of the host.
+
+    The slot has the most prose per page. A class on few of that slot's pages is the article's own
+    if it lies wholly in the slot, as a shared quotation does, or if such classes fill most of it.
+    """
+    slots = {role: token for role, token in tokens.items() if token["kind"] == _CONTAINER}
+    if not slots:
+        return [], None
+    texts = [token for token in tokens.values() if token["kind"] == _TEXT]
+    fixed = _fixed_prose(tokens, texts)
+    free = {role: slots[role]["prose"] - fixed[role] for role in sorted(slots)}
+    slot = max(free, key=lambda role: free[role] / slots[role]["size"])
+    if slot in _within(tokens, usual := max(free, key=free.get)):
+        slot = usual
+
+    inner, enough = _within(tokens, slot), min_support * slots[slot]["size"]
+    outer = (token for role, token in tokens.items() if role not in inner)
+    framing = {token["vector"] for token in outer if token["kind"] != _TEXT}
+    kept = [text for text in texts if text["size"] >= enough]
+    if 2 * _fixed_prose(tokens, kept)[slot] >= slots[slot]["prose"]:
+        return [], None
+    scarce = [text for text in texts if text["size"] < enough and text["vector"] in framing]
+    room = slots[slot]["own_prose"] - _fixed_prose(tokens, kept, "own_prose")[slot]
+    if 2 * sum(text["own_prose"] for text in scarce if text["token"] in inner) < room:
+        kept += scarce
+    if not any(token["is_rare"] and token["prose"] for token in (slots[slot], *kept)):
+        return [], None
+    return sorted(text["token"] for text in kept), slot
+
+
+def _fixed_prose(tokens: dict[int, dict], texts: list[dict], measure: str = "prose") -> Counter:
+    """The prose of these texts, by the nearest container around each."""
+    fixed = Counter()
+    for text in texts:
+        role = text["parent"]
+        while tokens[role]["kind"] != _CONTAINER:
+            role = tokens[role]["parent"]
+        fixed[role] += text[measure]
+    return fixed
+
+
+def _within(tokens: dict[int, dict], role: int) -> set[int]:
+    """The tokens inside an element, at any depth."""
+    children = defaultdict(list)
+    for token in tokens.values():
+        children[token["parent"]].append(token["token"])
+    found = children.pop(role, [])
+    for inner in found:
+        found += children.pop(inner, [])
+    return set(found)
+
+
 def _prose_by_container(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
     """Credit each block to the nearest container that is the only one of its role on the page."""
     roles = Counter(element.role for element in elements)
