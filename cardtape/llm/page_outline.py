@@ -40,7 +40,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_MAX_DEPTH = 512
 # No character has such a number, and Python refuses to read the longest of them.
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -146,7 +145,7 @@ class _Reader:
                 self.close(self.stack[-1].element.tag)
         elif tag == "a":
             self.close("a")
-        if len(self.stack) > _MAX_DEPTH or (tag in _CONTROLS and attributes.endswith("/")):
+        if tag in _CONTROLS and attributes.endswith("/"):
             return
         name, is_marked, is_hidden = _describe(attributes)
         _, element, is_muted = self.stack[-1]

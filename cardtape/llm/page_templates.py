@@ -280,34 +280,45 @@ def _article(page: Outline, template: dict | None) -> str:
         return ""
     containers = [element for element in page.elements if element.role == slot]
     if len(containers) != 1:
-        prose = _prose_by_container(page.elements, blocks)
-        containers = [max(prose, key=lambda found: prose[found] * _prominence(found))]
-    inside = {_with_heading(_narrowed(containers[0], blocks), page)}
+        prose, prominence = _prose_by_container(page.elements, blocks), _prominence(page)
+        containers = [max(prose, key=lambda found: prose[found] * prominence[found])]
+    inside = _inside(page, [_with_heading(_narrowed(containers[0], blocks, page), page)])
+    return " ".join(block.text for block in blocks if block.element in inside)
+
+
+def _inside(page: Outline, outer: Iterable[Element]) -> set[Element]:
+    """These elements and all in them, found in one pass however deep the page is."""
+    inside = set(outer)
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    return " ".join(block.text for block in blocks if block.element in inside)
+    return inside
 
 
-def _prominence(container: Element) -> int:
+def _prominence(page: Outline) -> dict[Element, int]:
     """Without a template, prose counts for more where the page says that its content is."""
-    tags = {element.tag for element in container.lineage()}
-    return 10 ** len(tags & {"article", "main"})
+    prominence = dict.fromkeys(page.elements, 1)
+    for tag in ("article", "main"):
+        for element in _inside(page, (found for found in page.elements if found.tag == tag)):
+            prominence[element] *= 10
+    return prominence
 
 
-def _narrowed(container: Element, blocks: list[Block]) -> Element:
+def _narrowed(container: Element, blocks: list[Block], page: Outline) -> Element:
     """Where a layout's parts all look alike, as table cells do, find the article's among them.
 
     That is the part with the most text, if it has the title or, on an unstructured page, most of
     the text in several blocks. A container with prose of its own is the article already.
     """
-    parts = defaultdict(list)
+    nearest: dict[Element, Element] = {}
+    for element in page.elements:
+        nearest[element] = element if element.is_container else nearest[element.parent]
+    parts, inside = defaultdict(list), _inside(page, [container])
     for block in blocks:
-        around = [element for element in block.element.lineage() if element.is_container]
-        if around[0] is container:
+        if nearest[block.element] is container:
             return container
-        if container in around:
-            parts[around[0]].append(block)
+        if block.element in inside:
+            parts[nearest[block.element]].append(block)
     sizes = {part: sum(len(block.text) for block in held) for part, held in parts.items()}
     best = max(sizes, key=sizes.get, default=container)
     has_title = any(block.element.tag == "h1" for block in parts[best])
