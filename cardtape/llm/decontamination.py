@@ -5,9 +5,12 @@ documents are not shuffled. Words are stretches of digits, a-z and non-ASCII cha
 A-Z is lower-cased, so case and punctuation hide nothing.
 """
 
+import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -15,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtape.llm.automaton import Automaton, Span, build_automaton
-from cardtape.llm.batches import add_columns, folding
-from cardtape.llm.frames import private_name
+from cardtape.llm.batches import add_columns, folding, map_texts
+from cardtape.llm.frames import private_name, with_starts
 from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
@@ -25,6 +28,7 @@ WINDOW = 10
 AUTOMATON_WORDS = 400_000
 
 _FOLD = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OVERLAPS = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, "
     "spans array<struct<start: bigint, stop: bigint>>, cut_text string"
@@ -45,8 +49,8 @@ def find_overlaps(
 
     Null and empty texts have no words, on either side. Repeated rows each get the same result,
     and repeated item ids are listed once. An item with a null id matches but is not listed. A
-    benchmark of over `automaton_words` words is split into automata of that size, each of which
-    costs one more scan and finds the same matches.
+    benchmark of over `automaton_words` words is split into automata of that size plus one item at
+    most, each of which costs one more scan and finds the same matches.
     """
     *others, last = _broadcast_automata(benchmark, window, automaton_words)
     if not others:
@@ -74,20 +78,42 @@ def decontaminate(
     return kept.select(cleaned.alias("doc")).select("doc.*")
 
 
+class _Pickled(bytes):
+    """Pickled bytes that a broadcast delivers as their value, read once by each worker."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def _broadcast_automata(benchmark: DataFrame, window: int, max_words: int) -> Iterator[Broadcast]:
-    """One automaton at least. The items arrive a partition at a time and are not kept."""
+    """One automaton at least. Each is fetched on its own and passed on still pickled."""
     context = benchmark.sparkSession.sparkContext
-    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items, size = [], 0
-    for item, text in rows.toLocalIterator():
-        if not (words := (text or "").encode().translate(_FOLD).split()):
-            continue
-        if items and size + len(words) > max_words:
-            yield context.broadcast(tuple(build_automaton(items, window)))
-            items, size = [], 0
-        items.append((item, words))
-        size += len(words)
-    yield context.broadcast(tuple(build_automaton(items, window)))
+    stored = _store_automata(benchmark, window, max_words)
+    shards = sorted(shard for (shard,) in stored.select("shard").collect())
+    for shard in shards:
+        (row,) = stored.where(F.col("shard") == shard).collect()
+        yield context.broadcast(_Pickled(row["automaton"]))
+    if not shards:
+        yield context.broadcast(tuple(build_automaton([], window)))
+
+
+def _store_automata(benchmark: DataFrame, window: int, max_words: int) -> DataFrame:
+    """Cut the items into shards by their running count of words, and index each in a task."""
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for shard, held in groupby(rows, itemgetter("shard")):
+            items = [(row["item_id"], row["text"].translate(_FOLD).split()) for row in held]
+            pickled = pickle.dumps(tuple(build_automaton(items, window)))
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "automaton": [pickled]})
+
+    texts = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    sized = texts.withColumn("words", F.regexp_count("text", F.lit(_WORD)))
+    placed = with_starts(sized.where(F.col("words") > 0), ["item_id", "text"], "words")
+    number = F.floor(F.col("start") / max_words).alias("shard")
+    shards = placed.select(number, "item_id", F.col("text").cast("binary")).repartition("shard")
+    schema = "shard bigint, automaton binary"
+    return materialize(map_texts(shards.sortWithinPartitions("shard"), build, schema))
 
 
 def _scan(docs: DataFrame, shared: Broadcast, *earlier: str) -> DataFrame:

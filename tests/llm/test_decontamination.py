@@ -3,8 +3,9 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from cardtape.llm import definitions, queries
+from cardtape.llm import decontamination, definitions, queries
 from cardtape.llm.automaton import build_automaton
 from cardtape.llm.decontamination import decontaminate, find_overlaps
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, lower, prose, with_clashes
@@ -65,6 +66,21 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
     assert (rows[-4]["item_ids"], rows[-4]["longest_match"]) == (["10", "2", "9"], 12)
 
 
+def test_automata_are_built_in_tasks_from_bounded_shards(spark, monkeypatch):
+    def build_in_task(items, window):
+        if TaskContext.get() is None or sum(len(words) for _, words in items) > 40:
+            raise RuntimeError("built outside a task, or from too many words")
+        return build_automaton(items, window)
+
+    monkeypatch.setattr(decontamination, "build_automaton", build_in_task)
+    texts = [prose(seed, 20) for seed in range(6)]
+    found = find_overlaps(
+        documents(spark, texts), benchmark(spark, list(enumerate(texts))), automaton_words=40
+    )
+    expected = [(20, [str(item)]) for item in range(6)]
+    assert [(row["n_hit"], row["item_ids"]) for row in by_id(found)] == expected
+
+
 def test_passages_are_cut_and_covered_documents_dropped(spark):
     before, after = prose(1, 30), prose(2, 30)
     interrupted = f"a b c d e {ITEM} f g h i j"
