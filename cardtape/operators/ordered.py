@@ -18,6 +18,7 @@ _SLICES_PER_PARTITION = 2
 _SLICE = "_slice"
 
 Value = Column | str
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -98,10 +99,21 @@ class OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
-    def rows(self) -> DataFrame:
+    def reordered(self, change: Step, order: Sequence[str]) -> "OrderedGroups":
+        """The groups in another order, after a change that keeps every row in its group.
+
+        Only the hot groups move again.
+        """
+        whole, sliced = change(self.whole), self.sliced
+        if sliced is not None:
+            sliced = _slice(change(sliced.drop(_SLICE)), self.keys, order)
+        return replace(self, order=order, whole=whole, sliced=sliced)
+
+    def rows(self, finish: Step = lambda rows: rows) -> DataFrame:
+        """All rows. Ordinary groups are still together for `finish`, which spares it a shuffle."""
         if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
+            return finish(self.whole)
+        return finish(self.whole).unionByName(finish(self.sliced.drop(_SLICE)))
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
