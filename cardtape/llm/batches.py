@@ -29,10 +29,12 @@ def add_columns(
     compute: Callable[..., Sequence],
     inputs: Sequence[str] = ("text",),
     slice_bytes: int = SLICE_BYTES,
+    gather: bool = False,
 ) -> DataFrame:
     """Add or replace the columns of `schema`, which `compute` gives for slices of `inputs`.
 
-    The first input is text. `compute` receives it with null as the empty string.
+    The first input is text. `compute` receives it with null as the empty string. With `gather`,
+    a slice may span several Arrow batches.
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
@@ -45,7 +47,7 @@ def add_columns(
         result.add(name, field.dataType)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, slice_bytes):
+        for batch in (blocks if gather else slices)(batches, text, slice_bytes):
             values = compute(batch[text].fill_null(""), *(batch[place] for place in others))
             yield pa.record_batch([*batch.columns, *map(pa.array, values, types)], names)
 
@@ -81,6 +83,27 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
+def blocks(
+    batches: Iterable[pa.RecordBatch], text: int | str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut and join batches into about `block_bytes` each, for work that gains from many texts."""
+    held, size = [], 0
+    for batch in slices(batches, text, min(block_bytes, SLICE_BYTES)):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            block, held, size = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The consecutive stretches of bytes between the bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def bounds_of(sizes: Sequence[int]) -> np.ndarray:
     """Where consecutive stretches of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -5,10 +5,14 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardtape.llm.byte_pairs import BytePairCodec
+from cardtape.llm.collocations import mine_collocations
+from cardtape.llm.conversation_repair import repair_conversations
 from cardtape.llm.corpus import in_fold, read_corpus, spread, tokenizer_file
 from cardtape.llm.decontamination import find_overlaps
 from cardtape.llm.language_id import identify_languages, train_language_id
 from cardtape.llm.language_model import score_texts, train_language_model
+from cardtape.llm.merge_replay import load_merges
 from cardtape.llm.mixing import MixSpec, Source, plan_mix
 from cardtape.llm.near_duplicates import near_duplicate_classes
 from cardtape.llm.page_templates import deduce_templates, extract_articles
@@ -104,6 +108,31 @@ def token_files(
     return export_tokens(read_corpus(spark, data_dir, "documents"), out_dir, tokenizer_dir)
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, and checksums of them and of their decoding."""
+    docs = _documents(spark, data_dir)
+    merges = load_merges(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
+    codec = BytePairCodec.of(spark, merges).for_corpus(docs)
+    return codec.encode(docs).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make their roles alternate."""
+    return repair_conversations(read_corpus(spark, data_dir, "conversations")).turns()
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases of two or three words."""
+    return mine_collocations(_documents(spark, data_dir, "lang"))
+
+
 def rotating_weights(sources: list[Source]) -> list[int]:
     return [weight for _, weight in zip(sources, cycle((3, 1, 2)))]
 
