@@ -20,8 +20,16 @@ _FIELD = rf'(?:"{_QUOTED_BODY}"|[^",]*+)'
 # Finds the end of a field even if its quoting is broken; an open quote runs to the end.
 _LENIENT_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
-# A line without quotes is a record as it stands; any other is followed field by field.
-_RECORD = rf'[^"\r\n]++(?=\r?\n|\z)|(?!\r?\n|\z){_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+'
+# A line without quotes is a record as it stands. Any other is followed field by field, over line
+# breaks between quotes. If that finds its quoting broken, the record ends with its first line, so
+# that a stray quote cannot swallow the records after it.
+_LINE_END = r"(?=\r?\n|\z)"
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_BODY}"|(?:[^",\r\n]++|\r(?!\n))*+)'
+_RECORD = (
+    rf'[^"\r\n]++{_LINE_END}'
+    rf"|(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+{_LINE_END}"
+    r"|(?:[^\r\n]++|\r(?!\n))++"
+)
 
 # A time that exists in the calendar, with up to six decimals.
 _DAY_IN_ANY_YEAR = (

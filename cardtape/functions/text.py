@@ -27,6 +27,13 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def exact_key(*columns: str) -> Column:
+    """One text, never null, that is equal for two rows only if these columns are, nulls too."""
+    texts = (F.col(column).cast("string") for column in columns)
+    sized = (F.concat(F.octet_length(text), F.lit(":"), text) for text in texts)
+    return F.concat(*(F.coalesce(part, F.lit("-")) for part in sized))
+
+
 def first_word(text: Column | str) -> Column:
     """The first word between white space, or null if there is none."""
     return null_if_empty(F.regexp_extract(text, r"(?U)\S+", 0))

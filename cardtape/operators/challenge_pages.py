@@ -40,11 +40,12 @@ _BLOCKS_TYPE = (
 )
 
 
-def check_list_pages(pages: DataFrame) -> DataFrame:
+def check_list_pages(pages: DataFrame, require_names: bool = False) -> DataFrame:
     """Each list page with its raw `found` tiles, their counts and the page's `status`.
 
     One broken tile makes its page `broken`. A tile without a badge of its own borrows the price
-    of the tile before it, which is counted but accepted.
+    of the tile before it, which is counted but accepted. With `require_names`, a page with an
+    empty name, which a loader would refuse, is `nameless`.
     """
     pages = read_pages(pages, lambda page: list(_tiles(page)), "found", _TILES_TYPE)
     badges = F.array_compact("found.badge_place")
@@ -56,13 +57,17 @@ def check_list_pages(pages: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("found"), "failed")
         .when(F.col("broken_tiles") > 0, "broken")
+        .when(F.lit(require_names) & F.exists("found.name", _is_blank), "nameless")
         .otherwise("accepted")
     )
     return pages.withColumns(counts).withColumn("status", status)
 
 
 def listed_challenges(checked: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
-    """One row per tile of the accepted pages. Repeats collapse within a page only."""
+    """One row per tile of the accepted pages. Repeats collapse within a page only.
+
+    `fetched_at`, `capture_id` and `tile_no` give the order in which the tiles were first seen.
+    """
 
     def cleaned(tile: Column) -> Column:
         link = F.concat(F.lit(origin), tile["href"])
@@ -76,11 +81,15 @@ def listed_challenges(checked: DataFrame, origin: str = SITE_ORIGIN) -> DataFram
             F.coalesce(link, F.lit(NOT_AVAILABLE)).alias("sbc_link"),
         )
 
-    return checked.where(F.col("status") == "accepted").select(
+    tiles = F.posexplode(F.array_distinct(F.transform("found", cleaned))).alias("tile_no", "tile")
+    accepted = checked.where(F.col("status") == "accepted")
+    return accepted.select("capture_id", "url", "fetched_at", tiles).select(
         "capture_id",
-        F.inline(F.array_distinct(F.transform("found", cleaned))),
+        "tile.*",
         F.date_trunc("second", "fetched_at").alias("dttm_scraped"),
         last_path_segment("url").alias("category"),
+        "fetched_at",
+        "tile_no",
     )
 
 
@@ -114,6 +123,10 @@ def challenge_details(links: DataFrame, pages: DataFrame) -> DataFrame:
     return links.where(F.col("sbc_link") != NOT_AVAILABLE).join(segments, "sbc_link")
 
 
+def _is_blank(text: Column) -> Column:
+    return strip(text) == ""
+
+
 def _is_broken(tile: Column) -> Column:
     parts = (tile["name"], tile["description"], tile["expiry"], first_word(tile["reward"]))
     has_count = matches(strip(tile["count"]), INTEGER.pattern).eqNullSafe(True)

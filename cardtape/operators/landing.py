@@ -87,7 +87,7 @@ def sound_records(checked: DataFrame, layout: Layout) -> DataFrame:
     return typed.select(*origin, card_key(), *values) if "card_name" in values else typed
 
 
-def rejected_records(checked: DataFrame, layout: Layout) -> DataFrame:
+def rejected_records(checked: DataFrame, layout: Layout, *more: str) -> DataFrame:
     """Every record of the unsound files as it was written, with the reason it did not load.
 
     `reason` is `bad_header`, `malformed`, `bad_field` (naming the leftmost such field) or
@@ -112,9 +112,22 @@ def rejected_records(checked: DataFrame, layout: Layout) -> DataFrame:
         null_if_empty(F.get("fields", bad_place)).alias("field_value"),
         "header",
         "raw_record",
+        *more,
     )
 
 
+def without_bad_records(rejected: DataFrame, *more_keys: str) -> DataFrame:
+    """From `rejected_records`, each file's `file_text` with only its good records, as written.
+
+    A file with a wrong header gives no row.
+    """
+    good = F.when(F.col("reason") == "same_file", F.struct("record_no", "raw_record"))
+    # After a bare line feed, a record that ends in a carriage return would lose it.
+    text = F.concat_ws("\r\n", "header", F.sort_array(F.collect_list(good))["raw_record"])
+    files = rejected.where("reason != 'bad_header'").groupBy("file_name", *more_keys, "header")
+    return files.agg(text.alias("file_text")).drop("header")
+
+
 def _bad_record_count(layout: Layout) -> Column:
     """The number of bad records; null if the file's dataset or header is not the layout's."""
 

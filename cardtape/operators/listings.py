@@ -49,8 +49,18 @@ def field_lists(pages: DataFrame, names: Sequence[str] = tuple(FIELD_PATTERNS))
     return pages.where(_was_fetched()).select(*_PAGE, *lists)
 
 
+def listed_names(*layouts: Layout) -> list[str]:
+    """The fields that must be matched for any of the layouts."""
+    fields = (field for layout in layouts for field in _listed_fields(layout))
+    return list(dict.fromkeys(field.header for field in fields))
+
+
 def check_pages(pages: DataFrame, layout: Layout, check_values: bool = False) -> DataFrame:
-    """The layout's `field_lists` with each page's `status`: `accepted` or `misaligned`.
+    return judge_lists(field_lists(pages, listed_names(layout)), layout, check_values)
+
+
+def judge_lists(lists: DataFrame, layout: Layout, check_values: bool = False) -> DataFrame:
+    """`field_lists` with each page's `status` for the layout: `accepted` or `misaligned`.
 
     With `check_values`, a page holding a value that a loader would refuse is `bad_value`.
     """
@@ -60,11 +70,10 @@ def check_pages(pages: DataFrame, layout: Layout, check_values: bool = False) ->
     if check_values:
         checks = (_all_well_formed(field) for field in fields if field.form is not TEXT)
         status = status.when(~reduce(and_, checks), "bad_value")
-    lists = field_lists(pages, [field.header for field in fields])
     return lists.withColumn("status", status.otherwise("accepted"))
 
 
-def card_rows(checked: DataFrame, layout: Layout) -> DataFrame:
+def card_rows(checked: DataFrame, layout: Layout, *more: str) -> DataFrame:
     """One row of the layout per card of the accepted pages, with values exactly as matched."""
     cards = F.arrays_zip(*(field.header for field in _listed_fields(layout)))
     return (
@@ -72,7 +81,7 @@ def card_rows(checked: DataFrame, layout: Layout) -> DataFrame:
         .select("capture_id", "fetched_at", F.posexplode(cards).alias("place", "card"))
         .select("*", "card.*", F.col("fetched_at").alias("dttm_price"))
         .withColumn("card_no", F.col("place") + 1)
-        .select("capture_id", "card_no", *(field.header for field in layout.fields))
+        .select("capture_id", "card_no", *(field.header for field in layout.fields), *more)
     )
 
 

@@ -1,12 +1,13 @@
-"""What the live monitors compute. Each result can be merged with the result of later ticks."""
+"""What the live monitors compute. The aggregations work on a stream as on a table."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtape.functions.times import HOUR, floor_time, price_date
+from cardtape.functions.times import DAY, HOUR, micros, price_date
 from cardtape.operators.cards import offers
 
 # A card that is not seen for longer than this has left the listings.
@@ -45,48 +46,47 @@ def sliding_sums(ticks: DataFrame) -> DataFrame:
         F.max("price").alias("high_price"),
         F.sum("price").cast("decimal(38,2)").alias("price_sum"),
     )
-    return summed.select("rating", F.col("window.start").alias("window_start"), *summed.columns[2:])
+    start = F.col("window.start").alias("window_start")
+    return summed.select("rating", start, *summed.columns[2:], price_date("window.start"))
 
 
-def merge_sliding_sums(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    both = arrived.unionByName(known.select(*arrived.columns))
-    return both.groupBy("rating", "window_start").agg(
-        F.sum("ticks").alias("ticks"),
-        F.min("low_price").alias("low_price"),
-        F.max("high_price").alias("high_price"),
-        F.sum("price_sum").alias("price_sum"),
-    )
-
+def daily_lows(ticks: DataFrame) -> DataFrame:
+    """Each card's lowest offer of a day and of the day before; either is null without offers.
 
-def daily_lows(ticks: DataFrame, known: DataFrame) -> DataFrame:
-    """Each card's lowest offer per day, among the ticks and the lows that are already known."""
-    arrived = offers(ticks).select("p_oid", price_date(), F.col("price").alias("low_price"))
-    days = arrived.unionByName(known).groupBy("p_oid", "price_date")
-    return days.agg(F.min("low_price").alias("low_price"))
+    An offer counts for its own day and for the next, so one aggregation brings both together.
+    """
+    days_later = F.col("days_later")
+    twice = offers(ticks).withColumn("days_later", F.explode(F.lit([0, 1])))
+    day = F.date_add(F.to_date("dttm_price"), days_later).alias("price_date")
+    return twice.groupBy("p_oid", day).agg(
+        F.min(F.when(days_later == 0, F.col("price"))).alias("low_price"),
+        F.min(F.when(days_later == 1, F.col("price"))).alias("previous_low"),
+    )
 
 
 def price_drops(lows: DataFrame) -> DataFrame:
-    """Add the card's low of the calendar day before, and whether the fall `is_alert`."""
-    by_day = Window.partitionBy("p_oid").orderBy("price_date")
-    is_next_day = F.datediff("price_date", F.lag("price_date").over(by_day)) == 1
-    compared = lows.withColumn("previous_low", F.when(is_next_day, F.lag("low_price").over(by_day)))
-    fell = F.col("low_price") * 100 <= F.col("previous_low") * ALERT_PERCENT
-    return compared.withColumn("is_alert", fell.eqNullSafe(True))
+    """The `daily_lows` that fell far enough for an alert."""
+    return lows.where(F.col("low_price") * 100 <= F.col("previous_low") * ALERT_PERCENT)
 
 
-def sighting_spans(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Offers summed up per card and stretch of time one gap long, in which no session can end.
+def daily_sightings(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each card's day as `spans`: its offers in each stretch one gap long, where no session ends.
 
-    However often a card is seen, this leaves it only a few rows per day.
+    However often a card is seen, its day is one row of a fixed size.
     """
-    stretch = floor_time("dttm_price", gap).alias("stretch")
-    spans = offers(ticks).groupBy("p_oid", price_date(), stretch).agg(
-        F.min("dttm_price").alias("first_seen"),
-        F.max("dttm_price").alias("last_seen"),
-        F.count("*").alias("ticks"),
-        F.min("price").alias("low_price"),
-    )
-    return spans.drop("stretch")
+    stretch = F.floor(F.pmod(F.unix_micros("dttm_price"), micros(DAY)) / micros(gap))
+
+    def span(number: int) -> Column:
+        seen, price = (F.when(stretch == number, F.col(name)) for name in ("dttm_price", "price"))
+        return F.struct(
+            F.min(seen).alias("first_seen"),
+            F.max(seen).alias("last_seen"),
+            F.count(seen).alias("ticks"),
+            F.min(price).alias("low_price"),
+        )
+
+    spans = F.array(*map(span, range(math.ceil(DAY / gap))))
+    return offers(ticks).groupBy("p_oid", price_date()).agg(spans.alias("spans"))
 
 
 def merge_sessions(

@@ -1,6 +1,9 @@
 """Jobs that turn captured pages into landing files, and checks on those pages."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from cardtape.operators import challenge_pages, listings
 from cardtape.operators.costly import use_all_cores
 from cardtape.session import run_together
 from cardtape.sources.inputs import read_table
-from cardtape.sources.landing import content_digest, in_layout, read_link_manifest, write_landing
+from cardtape.sources.landing import in_layout, read_link_manifest, write_landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
 from cardtape.sources.scratch import materialize
 from cardtape.sources.warehouse import Warehouse
@@ -19,25 +22,51 @@ from cardtape.sources.warehouse import Warehouse
 LINK_MANIFEST = "sbc_links"
 
 
+class Capture(NamedTuple):
+    """The cards that a run has landed, and what its writes counted on the way."""
+
+    rows: DataFrame
+    rejected_pages: int
+    records: int
+    refused_records: int
+
+
 def capture_price_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Land the raw price rows of all listing pages whose fields line up."""
-    return land_listings(Warehouse(spark, out_dir), data_dir, PRICES, as_of)
+    return _capture_cards(Warehouse(spark, out_dir), data_dir, PRICES, as_of)
 
 
 def capture_type_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Land each listed card's version."""
-    return land_listings(Warehouse(spark, out_dir), data_dir, TYPES, as_of)
+    return _capture_cards(Warehouse(spark, out_dir), data_dir, TYPES, as_of)
 
 
 def capture_stat_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Land each listed card's feet, skills, position and stats."""
-    return land_listings(Warehouse(spark, out_dir), data_dir, ATTRIBUTES, as_of)
+    return _capture_cards(Warehouse(spark, out_dir), data_dir, ATTRIBUTES, as_of)
+
+
+def capture_all_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Land prices, versions and attributes from one reading of the pages, and report the counts.
+
+    For each dataset these are the pages that were quarantined, the records that landed, and those
+    of them that a loader will refuse. They are taken during the writes and cost no further scan.
+    """
+    layouts, warehouse = (PRICES, TYPES, ATTRIBUTES), Warehouse(spark, out_dir)
+    land = partial(land_cards, warehouse, match_listings(warehouse, data_dir, layouts), as_of=as_of)
+    captures = run_together(spark, [partial(land, layout) for layout in layouts])
+    counts = [(layout.dataset, *capture[1:]) for layout, capture in zip(layouts, captures)]
+    columns = ", ".join(f"{name} bigint" for name in Capture._fields[1:])
+    report = spark.createDataFrame(counts, f"dataset string, {columns}")
+    return report.where(F.col("rejected_pages") + F.col("records") > 0)
 
 
 def capture_challenge_list(
@@ -48,18 +77,7 @@ def capture_challenge_list(
     origin: str = challenge_pages.SITE_ORIGIN,
 ) -> DataFrame:
     """Land the challenges of the list pages, and make them the latest link manifest."""
-    warehouse = Warehouse(spark, out_dir)
-    pages = _read_pages(spark, data_dir, "challenge_list_pages")
-    checked = materialize(challenge_pages.check_list_pages(pages))
-    broken = checked.where(F.col("status") == "broken")
-    rows = challenge_pages.listed_challenges(checked, origin)
-    writes = [
-        lambda: _quarantine(warehouse, "challenge_pages", broken, as_of),
-        lambda: write_landing(rows, CHALLENGES, warehouse.landing_dir, as_of),
-        lambda: warehouse.extract(LINK_MANIFEST).publish(in_layout(rows, CHALLENGES), as_of),
-    ]
-    run_together(spark, writes)
-    return rows
+    return land_challenge_list(Warehouse(spark, out_dir), data_dir, as_of, origin)
 
 
 def capture_challenge_details(
@@ -74,11 +92,7 @@ def capture_challenge_details(
     `manifest` is a challenge list in CSV or Parquet, by default the `challenge_links` table.
     """
     links = read_link_manifest(spark, manifest or f"{data_dir}/challenge_links.parquet")
-    pages = read_table(spark, data_dir, "challenge_detail_pages")
-    chosen = use_all_cores(challenge_pages.newest_usable_pages(links, pages), "capture_id", pages)
-    rows = materialize(challenge_pages.challenge_details(links, chosen))
-    write_landing(rows, SEGMENTS, Warehouse(spark, out_dir).landing_dir, as_of, page="sbc_link")
-    return rows
+    return land_challenge_details(Warehouse(spark, out_dir), data_dir, links, as_of)
 
 
 def listing_field_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,25 +112,77 @@ def challenge_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("capture_id", "status", "tiles", "broken_tiles", "borrowed_prices")
 
 
-def land_listings(
-    warehouse: Warehouse, data_dir: str, layout: Layout, as_of: datetime, check_values: bool = False
-) -> DataFrame:
-    """Match the listing pages once, quarantine the rejected ones and land the others' cards."""
+def match_listings(warehouse: Warehouse, data_dir: str, layouts: Sequence[Layout]) -> DataFrame:
+    """Match the listing pages once, for the fields of all the layouts."""
     pages = _read_pages(warehouse.spark, data_dir, "listing_pages")
-    checked = materialize(listings.check_pages(pages, layout, check_values))
-    rows, rejected = listings.card_rows(checked, layout), listings.rejected_pages(checked, layout)
+    return materialize(listings.field_lists(pages, listings.listed_names(*layouts)))
+
+
+def land_cards(
+    warehouse: Warehouse,
+    lists: DataFrame,
+    layout: Layout,
+    as_of: datetime,
+    strict: bool = False,
+    in_order: bool = False,
+) -> Capture:
+    """Quarantine the matched pages that the layout rejects, and land the others' cards.
+
+    `strict` also rejects a page with a value that a loader would refuse.
+    """
+    checked = listings.judge_lists(lists, layout, check_values=strict)
+    rows = listings.card_rows(checked, layout, "fetched_at")
+    rejected = listings.rejected_pages(checked, layout)
+    order = ("fetched_at", "capture_id", "card_no") if in_order else ()
     writes = [
         lambda: _quarantine(warehouse, f"{layout.dataset}_pages", rejected, as_of),
-        lambda: write_landing(rows, layout, warehouse.landing_dir, as_of),
+        lambda: write_landing(rows, layout, warehouse.landing_dir, as_of, order=order),
+    ]
+    rejected_pages, landed = run_together(warehouse.spark, writes)
+    return Capture(rows.drop("fetched_at"), rejected_pages, landed.records, landed.refused_records)
+
+
+def land_challenge_list(
+    warehouse: Warehouse, data_dir: str, as_of: datetime, origin: str, strict: bool = False
+) -> DataFrame:
+    """Quarantine the unusable list pages, and write the others' tiles as files and as manifest.
+
+    `strict` also rejects a page with an empty name, and lands the tiles in order of capture.
+    """
+    pages = _read_pages(warehouse.spark, data_dir, "challenge_list_pages")
+    checked = materialize(challenge_pages.check_list_pages(pages, require_names=strict))
+    rejected = checked.where(F.col("status").isin("broken", "nameless"))
+    rows = challenge_pages.listed_challenges(checked, origin)
+    order = ("fetched_at", "capture_id", "tile_no") if strict else ()
+    writes = [
+        lambda: _quarantine(warehouse, "challenge_pages", rejected, as_of),
+        lambda: write_landing(rows, CHALLENGES, warehouse.landing_dir, as_of, order=order),
+        lambda: warehouse.extract(LINK_MANIFEST).publish(in_layout(rows, CHALLENGES), as_of),
     ]
     run_together(warehouse.spark, writes)
+    return rows.drop("fetched_at", "tile_no")
+
+
+def land_challenge_details(
+    warehouse: Warehouse, data_dir: str, links: DataFrame, as_of: datetime, in_order: bool = False
+) -> DataFrame:
+    pages = read_table(warehouse.spark, data_dir, "challenge_detail_pages")
+    chosen = use_all_cores(challenge_pages.newest_usable_pages(links, pages), "capture_id", pages)
+    rows = materialize(challenge_pages.challenge_details(links, chosen))
+    order = ("sbc_link", "segment_no") if in_order else ()
+    write_landing(rows, SEGMENTS, warehouse.landing_dir, as_of, "sbc_link", order)
     return rows
 
 
-def _quarantine(warehouse: Warehouse, name: str, pages: DataFrame, as_of: datetime) -> None:
-    """Keep rejected pages, unless a run with this time has already kept the very same."""
-    (content,) = pages.agg(content_digest(pages)).first()
-    warehouse.quarantine(name, pages, f"{run_stamp(as_of)}-{content}")
+def _capture_cards(
+    warehouse: Warehouse, data_dir: str, layout: Layout, as_of: datetime
+) -> DataFrame:
+    return land_cards(warehouse, match_listings(warehouse, data_dir, [layout]), layout, as_of).rows
+
+
+def _quarantine(warehouse: Warehouse, name: str, pages: DataFrame, as_of: datetime) -> int:
+    """Keep and count rejected pages, unless a run with this time has kept the very same."""
+    return warehouse.quarantined(name, pages).append_once(pages, run_stamp(as_of))
 
 
 def _read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

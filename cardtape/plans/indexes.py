@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from cardtape.operators.dashboard import row_by_rating
 from cardtape.operators.index import IndexSpec
 from cardtape.operators.trailing import TRAILING_SPANS, trailing_means
 from cardtape.plans.stored_index import StoredIndex
+from cardtape.sources.history import HistoryParts
 from cardtape.sources.inputs import read_dated_ticks, read_table, read_ticks
 from cardtape.sources.warehouse import Warehouse
 
@@ -96,24 +96,22 @@ def incremental_index_refresh(
     """Revise the stored index with the ticks loaded since a time, showing old and new values.
 
     The old index is that of the ticks loaded before the time, whatever was stored meanwhile. Only
-    a first run ranks every day. Later ones rank the days with ticks that are new since that time
-    or since the last run.
+    a first run ranks every day. Later ones rank the days with ticks loaded since that time, or in
+    files that are new since the last run.
     """
-    warehouse, history = Warehouse(spark, out_dir), read_dated_ticks(spark, data_dir)
-    stored = StoredIndex(warehouse, "incremental_index")
-    loaded = F.unix_micros("loaded_at")
-    is_old = (F.col("loaded_at") < instant(loaded_since)).eqNullSafe(True)
-    marks = (F.zeroifnull(F.max(time)) for time in (F.when(is_old, loaded), loaded))
-    old_mark, new_mark = history.agg(*marks).first()
-    # A revision's label starts with the latest load time that the index has taken in.
-    if stored.last_label() is None:
-        stored.revise(history.where(is_old), None, f"{old_mark}_first")
-    is_unseen = loaded > int(stored.last_label().partition("_")[0])
-    days = days_of(index.eligible_ticks(history.where(~is_old | is_unseen)), "price_date")
-    old = warehouse.replace_report(
-        "index_before_refresh", stored.preview(history.where(is_old), days)
-    )
-    stored.revise(history, days, f"{new_mark}_{uuid4().hex[:8]}")
+    warehouse, parts = Warehouse(spark, out_dir), HistoryParts(spark, data_dir)
+    history, stored = read_dated_ticks(spark, data_dir), StoredIndex(warehouse, "incremental_index")
+    is_old = F.col("loaded_at") < instant(loaded_since)
+    earlier, later = history.where(is_old), history.where(~is_old | F.isnull("loaded_at"))
+    days, stale = days_of(index.eligible_ticks(later), "price_date"), stored.stale_days(parts)
+    if stale is None:
+        stored.revise(earlier, None)
+        old = stored.read()
+    else:
+        days = sorted({*days, *stale})
+        old = stored.preview(earlier, days)
+    old = warehouse.replace_report("index_before_refresh", old)
+    stored.revise(history, days, parts=parts)
     old = old.withColumnsRenamed({"index": "old_index", "avg_price": "old_avg_price"})
     return stored.read().join(old, ["rounded_date", "rating"], "left")
 

@@ -1,41 +1,37 @@
 """Loaders, which drain landed files into a table. Batch jobs and streams share them.
 
-The loaded rows, the quarantined records and the list of processed files are stored by one
-commit. A stop at any point therefore neither loses a file nor lets it be loaded twice. A file
-that did not load is tried again when another is delivered under its name.
+The loaded rows, the quarantined records and the log of processed files are stored by one commit. A
+stop at any point therefore neither loses a file nor lets it be loaded twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtape.functions.times import price_date
-from cardtape.operators import landing
-from cardtape.operators.costly import use_all_cores
-from cardtape.operators.skew import hot_group_min_rows
-from cardtape.operators.upserts import merge_cards, merge_challenges
-from cardtape.sources.inputs import read_plain_table, read_table
+from cardtape.operators.upserts import CARDS, ChallengeUpsert, Upsert
+from cardtape.plans.work_list import (
+    QUARANTINE_SCHEMA,
+    VERDICT_SCHEMA,
+    Batch,
+    checked_batch,
+    work_list,
+)
+from cardtape.sources.history import HistoryParts
+from cardtape.sources.inputs import read_table
+from cardtape.sources.landing import Landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
-from cardtape.sources.scratch import cached
+from cardtape.sources.scratch import short_lived
 from cardtape.sources.tables import Attachments, Commit, Table
 from cardtape.sources.warehouse import Warehouse
 
-_PROCESSED_SCHEMA = (
-    "file_name string, dataset string, status string, records bigint, bad_records bigint, "
-    "delivery bigint"
-)
-_QUARANTINE_SCHEMA = (
-    "file_name string, record_no bigint, reason string, field_name string, field_value string, "
-    "header string, raw_record string"
-)
+_LOG_SCHEMA = f"{VERDICT_SCHEMA}, drain_no int"
 
-# A larger backlog is loaded in several commits.
-_FILES_PER_COMMIT = 100_000
-_ADOPTED = "initial-copy"
+# A commit's label is one of these words, the number of the drain so far and its own number.
+_DRAIN, _COPY = "drain", "copy"
 
 
 @dataclass(frozen=True)
@@ -45,43 +41,46 @@ class Loader:
     layout: Layout
     table: Table
 
-    def drain(self, files: DataFrame) -> None:
-        """Load the files that are this loader's and not yet processed. No other file is opened."""
-        own = files.where(self.layout.owns_file())
-        if not self.table.commits():
-            self._load(own)
-            return
-        while pending := self._pending(own):
-            self._load(own.where(f"delivery IN ({', '.join(f'{number}L' for number in pending)})"))
-            if len(pending) < _FILES_PER_COMMIT:
-                break
-
-    def adopt(self, origin: "Loader", other_rows: DataFrame) -> None:
-        """Once, take over another loader's rows and files, and rows that came from no file."""
-        if any(commit.label == _ADOPTED for commit in self.table.commits()):
-            return
-        rows = origin.table.read().join(self._loaded_files(), "file_name", "left_anti")
-        files = origin.processed_files().join(self.processed_files(), "delivery", "left_anti")
-        rows = rows.unionByName(other_rows, allowMissingColumns=True)
-        self.table.append(rows, _ADOPTED, {"processed_files": self._next_list(files)})
+    def drain(self, source: Landing) -> None:
+        """Load the files that are this loader's and still pending, and retire all handled ones."""
+        commits = self.table.commits()
+        known, drain_no = len(commits), _drains(commits) + 1
+
+        def log_between(first: str, last: str) -> DataFrame:
+            return self._log(commits).where(F.col("file_name").between(first, last))
+
+        with short_lived(self.table.spark):
+            batches, log = [source.listed.where(self.layout.owns_file())], self._log([])
+            if commits:
+                pending, log = work_list(source, self.layout, log_between)
+                batches = source.open(pending)
+            for files in batches:
+                with checked_batch(files, self.layout) as batch:
+                    if batch:
+                        commits.append(self._commit(batch, drain_no, commits))
+        source.retire(lambda: log.union(self._log(commits, known)))
 
     def rows(self) -> DataFrame:
         return self.table.read().drop("record_no", "loaded_at", *self.table.partition_by)
 
     def processed_files(self) -> DataFrame:
-        """Every file handled so far, loaded or not, with its verdict."""
-        return self._listed_after(0, self.table.commits())
+        """Every delivery handled so far, loaded or not, with its verdict and its `drain_no`."""
+        return self._log(self.table.commits())
 
     def quarantine(self) -> DataFrame:
-        """The records of every rejected file that is still unrepaired, with the reason."""
-        rejected = self.table.read_attachment("quarantine", _QUARANTINE_SCHEMA)
-        return rejected.join(self._loaded_files(), "file_name", "left_anti")
+        """The records of the rejected files, with the reason.
+
+        Once a file's name has loaded, only the records that were themselves bad stay.
+        """
+        rejected = self.table.read_attachment("quarantine", QUARANTINE_SCHEMA).alias("rejected")
+        is_released = "rejected.file_name = log.file_name AND reason IN ('same_file', 'bad_header')"
+        return rejected.join(self._loaded_files().alias("log"), F.expr(is_released), "left_anti")
 
     def _loaded_files(self) -> DataFrame:
         return self.processed_files().where(F.col("status") == "sound")
 
-    def _listed_after(self, start: int, commits: Sequence[Commit]) -> DataFrame:
-        """The files processed after the first `start` commits.
+    def _log(self, commits: Sequence[Commit], start: int = 0) -> DataFrame:
+        """The files of the commits, or at least of those after the first `start`.
 
         Every second commit lists the files of the last two, every fourth those of the last four,
         and so on. A thousand commits are thus covered by ten lists at most.
@@ -90,86 +89,113 @@ class Loader:
         while number > start:
             covering.append(commits[number - 1])
             number &= number - 1
-        return self.table.read_attachment("processed_files", _PROCESSED_SCHEMA, covering)
+        return self.table.read_attachment("processed_files", _LOG_SCHEMA, covering)
 
-    def _next_list(self, files: DataFrame) -> DataFrame:
-        commits = self.table.commits()
-        return files.unionByName(self._listed_after(len(commits) & (len(commits) + 1), commits))
-
-    def _pending(self, own: DataFrame) -> list[int]:
-        identity = ["file_name", "delivery"]
-        new = own.select(identity).join(self.processed_files(), identity, "left_anti")
-        waiting = new.join(self._loaded_files(), "file_name", "left_anti").orderBy("file_name")
-        return [file["delivery"] for file in waiting.take(_FILES_PER_COMMIT)]
-
-    def _load(self, files: DataFrame) -> None:
-        dealt = use_all_cores(files, "file_name")
-        with cached(landing.check_files(dealt, (self.layout,))) as checked:
-            (largest_file,) = checked.agg(F.max("records")).first()
-            if largest_file is None:
-                return
-            limit = hot_group_min_rows(checked)
-            pieces = landing.split_large_files(checked, limit) if largest_file > limit else checked
-            processed = self._next_list(landing.verdicts(checked, "delivery"))
-            attachments = {
-                "processed_files": processed.hint("rebalance"),
-                "quarantine": landing.rejected_records(pieces, self.layout),
-            }
-            self._store(landing.sound_records(pieces, self.layout), attachments)
-
-    def _store(self, records: DataFrame, attachments: Attachments) -> None:
+    def _next_list(self, files: DataFrame, commits: Sequence[Commit]) -> Attachments:
+        """The list for the commit after these. It is sorted, so a range of names reads little."""
+        listed = files.unionByName(self._log(commits, len(commits) & (len(commits) + 1)))
+        return {"processed_files": listed.hint("rebalance").sortWithinPartitions("file_name")}
+
+    def _commit(self, batch: Batch, drain_no: int, commits: Sequence[Commit]) -> Commit:
+        files = batch.verdicts.withColumn("drain_no", F.lit(drain_no))
+        attachments = {"quarantine": batch.rejected, **self._next_list(files, commits)}
+        label = f"{_DRAIN}-{drain_no}-{len(commits)}"
+        return self._store(batch.records, commits, label=label, attachments=attachments)
+
+    def _store(self, records: DataFrame, commits: Sequence[Commit], **commit) -> Commit:
         rows = records.withColumnRenamed("landed_at", "loaded_at")
         if "price_date" in self.table.partition_by:
             rows = rows.select("*", price_date())
-        self.table.append(rows, attachments=attachments)
+        return self.table.append(rows, earlier=commits, **commit)
 
 
 @dataclass(frozen=True)
 class MergingLoader(Loader):
-    """Merges the records with a table of one row per key, at first `initial`, and replaces it."""
+    """Merges the records with a bucketed table of one row per key, which at first is `initial`.
+
+    The stored rows are read and written bucket by bucket. Only the records are shuffled.
+    """
 
     initial: DataFrame
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    upsert: Upsert
 
     def rows(self) -> DataFrame:
-        return self._current().select(*self.initial.columns)
+        commits = self.table.commits()
+        return self.table.read(commits[-1:]).select(self.initial.columns) if commits else self.initial
 
-    def _current(self) -> DataFrame:
-        return self.table.read() if self.table.commits() else self.initial
+    def merged(self, records: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """The table as the records would leave it."""
+        if commits:
+            stored = self.table.read_buckets(commits[-1])
+        else:
+            stored = self.table.deal(self.upsert.untouched(self.initial))
+        return self.upsert.merge(stored, self.table.deal(self.upsert.changes(records)))
 
-    def _store(self, records: DataFrame, attachments: Attachments) -> None:
-        self.table.replace(self.merge(self._current(), records), attachments=attachments)
+    def _store(self, records: DataFrame, commits: Sequence[Commit], **commit) -> Commit:
+        return self.table.replace(self.merged(records, commits), earlier=commits, **commit)
 
 
 def price_loader(warehouse: Warehouse) -> Loader:
     return Loader(PRICES, warehouse.loaded_table("price_ticks"))
 
 
-def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
-    """Give a price loader all the ticks of another data folder, once."""
-    origin = price_loader(Warehouse(spark, data_dir))
-    plain = read_plain_table(spark, data_dir, "price_ticks")
-    if plain is None:
-        plain = read_table(spark, data_dir, "price_ticks").limit(0)
-    target.adopt(origin, plain.select("*", price_date()))
-
-
 def segment_loader(warehouse: Warehouse) -> Loader:
     return Loader(SEGMENTS, warehouse.loaded_table("challenge_segments"))
 
 
-def type_loader(warehouse: Warehouse, data_dir: str) -> Loader:
+def type_loader(warehouse: Warehouse, data_dir: str) -> MergingLoader:
     initial = read_table(warehouse.spark, data_dir, "card_types")
-    return MergingLoader(TYPES, warehouse.loaded_table("card_types"), initial, merge_cards)
+    return MergingLoader(TYPES, warehouse.loaded_table("card_types"), initial, CARDS)
 
 
-def attribute_loader(warehouse: Warehouse, data_dir: str) -> Loader:
+def attribute_loader(warehouse: Warehouse, data_dir: str) -> MergingLoader:
     initial = read_table(warehouse.spark, data_dir, "card_stats")
-    return MergingLoader(ATTRIBUTES, warehouse.loaded_table("card_stats"), initial, merge_cards)
+    return MergingLoader(ATTRIBUTES, warehouse.loaded_table("card_stats"), initial, CARDS)
 
 
-def challenge_loader(warehouse: Warehouse, data_dir: str, as_of: datetime | None) -> Loader:
+def challenge_loader(warehouse: Warehouse, data_dir: str, as_of: datetime | None) -> MergingLoader:
     """Audit times are `as_of`, or without it the time at which each file landed."""
-    initial = read_table(warehouse.spark, data_dir, "challenges")
-    merge = partial(merge_challenges, as_of=as_of)
-    return MergingLoader(CHALLENGES, warehouse.loaded_table("challenges"), initial, merge)
+    initial, table = read_table(warehouse.spark, data_dir, "challenges"), "challenges"
+    return MergingLoader(CHALLENGES, warehouse.loaded_table(table), initial, ChallengeUpsert(as_of))
+
+
+def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
+    """Give a price loader the ticks of another data folder that it does not have yet.
+
+    Only files and loads that are new since the last copy are read. If a copied file was rewritten,
+    the rows are compared instead, and a history that has lost any is refused.
+    """
+    parts, commits = HistoryParts(spark, data_dir, "all"), target.table.commits()
+    copies = [commit for commit in commits if _COPY in commit.label]
+    added = parts.added_since(target.table, copies[-1]) if copies else parts.names()
+    if added is None:
+        added = parts.names()
+        plain = _not_yet_copied(parts.plain_ticks(added), target)
+    elif added:
+        plain = parts.plain_ticks(added)
+    elif copies:
+        return
+    else:
+        raise FileNotFoundError(f"{data_dir} holds no table price_ticks")
+    origin = price_loader(Warehouse(spark, data_dir))
+    loaded = origin.table.read(parts.loads(added)).join(target._loaded_files(), "file_name", "anti")
+    files = origin._log(parts.writes).join(target._log(commits), "delivery", "left_anti")
+    target.table.append(
+        loaded.unionByName(plain, allowMissingColumns=True),
+        f"{_COPY}-{_drains(commits)}-{len(commits)}",
+        {**target._next_list(files, commits), **parts.attachment()},
+        earlier=commits,
+    )
+
+
+def _not_yet_copied(plain: DataFrame, target: Loader) -> DataFrame:
+    copied = target.table.read().where(F.isnull("file_name")).select(*plain.columns)
+    if lost := copied.exceptAll(plain).count():
+        raise ValueError(f"{lost} copied ticks have left the history; use a new output folder")
+    return plain.exceptAll(copied)
+
+
+def _drains(commits: Sequence[Commit]) -> int:
+    """How many drains have handled any file."""
+    _, *numbers = commits[-1].label.split("-") if commits else [""]
+    return int(numbers[0]) if len(numbers) == 2 else 0

@@ -1,21 +1,18 @@
 """Jobs that run from raw input to finished report. Each stops at its first failed step."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtape.functions.times import run_stamp
 from cardtape.market import DEFAULT_AS_OF
-from cardtape.operators.calendars import days_of
 from cardtape.plans import loaders, publishing
-from cardtape.plans.capture import land_listings
+from cardtape.plans.capture import land_cards, match_listings
 from cardtape.plans.indexes import store_index, store_summary
 from cardtape.plans.stored_index import StoredIndex
 from cardtape.session import run_together
-from cardtape.sources import files
+from cardtape.sources.history import HistoryParts
 from cardtape.sources.inputs import read_dated_ticks
-from cardtape.sources.landing import read_landing
+from cardtape.sources.landing import LandingFolder, find_landing
 from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
 
@@ -26,15 +23,16 @@ def refresh_market_reports(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    processed_dir: str | None = None,
 ) -> DataFrame:
     """Load landed prices and challenges, update the index and its summary, and publish both.
 
     The first run copies the price history and challenges of another data folder into `out_dir`.
-    Later runs rank only the days that have new ticks. The result is the published series with each
-    rating's published summary beside it.
+    Later runs take in what that history has gained, and rank only the days that have new ticks.
+    The result is the published series with each rating's published summary beside it.
     """
     warehouse = Warehouse(spark, out_dir)
-    landed = read_landing(spark, data_dir, landing_dir)
+    landed = find_landing(spark, data_dir, landing_dir, processed_dir)
     prices = loaders.price_loader(warehouse)
     challenges = loaders.challenge_loader(warehouse, data_dir, as_of)
 
@@ -61,25 +59,17 @@ def pages_to_price_index(
     Each run has its own landing folder and history under `backfills`, apart from the real ones.
     """
     warehouse = Warehouse(spark, out_dir)
-    backfill = Warehouse(spark, f"{warehouse.root}/backfills/{run_stamp(as_of)}_{uuid4().hex[:8]}")
-    land_listings(backfill, data_dir, PRICES, as_of, check_values=True)
+    backfill = warehouse.backfill(as_of)
+    land_cards(backfill, match_listings(backfill, data_dir, [PRICES]), PRICES, as_of, strict=True)
     loader = loaders.price_loader(backfill)
-    loader.drain(read_landing(spark, data_dir, backfill.landing_dir))
+    loader.drain(LandingFolder(spark, backfill.landing_dir))
     return store_index(warehouse, loader.rows())
 
 
 def _current_index(warehouse: Warehouse) -> DataFrame:
-    """Bring the stored index up to all the folder's ticks.
-
-    Its label says how many loads it has taken in, and over which state of the plain Parquet
-    history. A change to that history cannot be traced to days, so it has all of them ranked again.
-    """
-    spark, loaded = warehouse.spark, warehouse.loaded_table("price_ticks")
-    state, loads = files.describe(spark, f"{warehouse.root}/price_ticks.parquet"), loaded.commits()
-    stored = StoredIndex(warehouse, "refreshed_index")
-    known_state, _, known_loads = (stored.last_label() or "").partition("-")
-    days = None
-    if known_loads and known_state == state:
-        days = days_of(loaded.read(loads[int(known_loads) :]), "price_date")
-    stored.revise(read_dated_ticks(spark, warehouse.root, "all"), days, f"{state}-{len(loads)}")
+    """Bring the stored index up to all the folder's ticks."""
+    spark, stored = warehouse.spark, StoredIndex(warehouse, "refreshed_index")
+    parts = HistoryParts(spark, warehouse.root, "all")
+    if (days := stored.stale_days(parts)) != []:
+        stored.revise(read_dated_ticks(spark, warehouse.root, "all"), days, parts=parts)
     return stored.read()

@@ -6,7 +6,13 @@ SELECT
         'card_prices_': 'prices', 'card_types_': 'types', 'card_stats_': 'stats',
         'sbc_': 'challenges', 'sbc_detail_': 'segments'
     }[regexp_extract(file_name, '(?s)^(\D+)\d.*\.csv$', 1)] AS dataset,
-    regexp_extract_all(file_text, '("[^"]*("|$)|[^"\r\n])+') AS lines,
+    [
+        line FOR line IN regexp_extract_all(
+            file_text,
+            '((?:"(?:[^"]|"")*"|[^",\n]*?)(?:,(?:"(?:[^"]|"")*"|[^",\n]*?))*|[^\n]*?)(?:\r?\n|$)',
+            1
+        ) IF line <> ''
+    ] AS lines,
     string_split(lines[1], ',') AS header,
     CASE dataset || ':'
         || replace(lines[1], 'pace,shooting,passing,dribbling,defending,physicality', '*')

@@ -6,49 +6,56 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.functions.times import price_date
-from cardtape.operators.index import REGULAR, bucket_prices, index_rows, with_index
+from cardtape.operators.calendars import days_of
+from cardtape.operators.index import REGULAR, bucket_prices, eligible_ticks, index_rows, with_index
+from cardtape.sources.history import HistoryParts
 from cardtape.sources.warehouse import Warehouse
 
 _SCHEMA = (
     "rounded_date timestamp, rating int, price_sum decimal(28,2), ticks bigint, "
-    "avg_price double, price_date date"
+    "avg_price double, revision int, base_price double, index double"
 )
 
 
 class StoredIndex:
-    """Keeps every bucket's sum and count by day, and divides by the base when it is read.
+    """Keeps every bucket's index with its sum and count, and the `revision` that last ranked it.
 
-    A late tick therefore rewrites one day, even if it moves the base of a whole rating. A
-    `history` below has a `price_date`, by which the other days are skipped.
+    A late tick has only its own day ranked again, even if it moves the base of a whole rating. The
+    table's size depends on the calendar alone, so each revision writes it whole. A `history` below
+    has a `price_date`, by which the other days are skipped.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.daily_table(name, _SCHEMA)
-
-    def last_label(self) -> str | None:
-        """The label of the latest revision, if there is one."""
-        commits = self.table.commits()
-        return commits[-1].label if commits else None
+        self.table = warehouse.table(name, _SCHEMA)
 
     def read(self) -> DataFrame:
-        return _as_index(self.table.read())
+        return index_rows(self.table.read(), REGULAR.series)
 
-    def revise(self, history: DataFrame, days: Sequence[date] | None, label: str = "") -> None:
-        """Rank the given days again, or all days. Repeating it changes nothing."""
-        self.table.replace_days(_buckets(history, days), days, label)
+    def stale_days(self, parts: HistoryParts) -> list[date] | None:
+        """The days with ticks that the index has not taken in; None if any day may have some."""
+        commits = self.table.commits()
+        added = parts.added_since(self.table, commits[-1]) if commits else None
+        return None if added is None else days_of(eligible_ticks(parts.ticks(added)), "price_date")
+
+    def revise(
+        self,
+        history: DataFrame,
+        days: Sequence[date] | None,
+        label: str = "",
+        parts: HistoryParts | None = None,
+    ) -> None:
+        """Rank the given days again, or all days. The index then covers the `parts`."""
+        self.table.replace(self._revised(history, days), label, parts and parts.attachment())
 
     def preview(self, history: DataFrame, days: Sequence[date]) -> DataFrame:
         """The index as `revise` would leave it."""
-        untouched = self.table.read().where(~F.col("price_date").isin(days))
-        return _as_index(untouched.unionByName(_buckets(history, days)))
-
+        return index_rows(self._revised(history, days), REGULAR.series)
 
-def _buckets(history: DataFrame, days: Sequence[date] | None) -> DataFrame:
-    ticks = history if days is None else history.where(F.col("price_date").isin(days))
-    return bucket_prices(ticks).select("*", price_date("rounded_date"))
-
-
-def _as_index(buckets: DataFrame) -> DataFrame:
-    indexed = with_index(buckets.drop("price_date"), REGULAR.series, REGULAR.base_day)
-    return index_rows(indexed, REGULAR.series)
+    def _revised(self, history: DataFrame, days: Sequence[date] | None) -> DataFrame:
+        commits = self.table.commits()
+        ticks = history if days is None else history.where(F.col("price_date").isin(days))
+        buckets = bucket_prices(ticks).withColumn("revision", F.lit(len(commits)))
+        if days is not None:
+            stored = self.table.read(commits[-1:]).select(*buckets.columns)
+            buckets = stored.where(~F.to_date("rounded_date").isin(days)).union(buckets)
+        return with_index(buckets, REGULAR.series, REGULAR.base_day)

@@ -76,7 +76,7 @@ def archive_old_ticks(
     are written again. Reports read the live store when `spark.cardtape.history` is `live`.
     """
     stores, store = Warehouse(spark, out_dir).tick_stores(), upkeep.retention_store(as_of, keep)
-    ticks, days = read_dated_ticks(spark, data_dir, "all"), None
+    ticks, days = read_dated_ticks(spark, data_dir, "all"), set()
     if stores.commits():
         known = stores.read(calendars.days_of(ticks, "price_date")).select(*ticks.columns)
         new = materialize(ticks.exceptAll(known))
@@ -84,9 +84,4 @@ def archive_old_ticks(
         days = {*calendars.days_of(new, "price_date"), *calendars.days_of(moving, "price_date")}
         ticks = new.unionByName(stores.read(days).select(*ticks.columns))
     stores.replace_days(ticks.select("*", store), days)
-    held = stores.read().groupBy("store_name", "price_date", "rating")
-    return held.agg(
-        F.count("*").alias("ticks"),
-        F.count_distinct("p_oid").alias("cards"),
-        F.sum("price").alias("price_sum"),
-    )
+    return upkeep.daily_holdings(stores.read(), "store_name").drop("last_seen_at")

@@ -56,13 +56,17 @@ class Extract:
     def read(self, schema: str | None = None) -> DataFrame:
         return read_csv(self.spark, self._current(), schema)
 
-    def is_fresh(self, as_of: datetime, max_age: timedelta) -> bool:
-        """Tell whether the extract was published less than `max_age` before `as_of`."""
+    def published_at(self) -> datetime | None:
+        """The time that the current edition was stamped with, if there is one."""
         for name in files.list_names(self.spark, self._current()):
             if name.startswith(_PUBLISHED):
-                published = datetime.strptime(name.removeprefix(_PUBLISHED), STAMP_FORMAT)
-                return timedelta(0) <= in_utc(as_of) - in_utc(published) < max_age
-        return False
+                return in_utc(datetime.strptime(name.removeprefix(_PUBLISHED), STAMP_FORMAT))
+        return None
+
+    def is_fresh(self, as_of: datetime, max_age: timedelta) -> bool:
+        """Tell whether the extract was published less than `max_age` before `as_of`."""
+        published = self.published_at()
+        return published is not None and timedelta(0) <= in_utc(as_of) - published < max_age
 
     def publish(self, rows: DataFrame, as_of: datetime) -> None:
         self.release(self.stage(rows, as_of))

@@ -3,8 +3,6 @@
 They go through the session's Hadoop configuration, so they work on any store Spark can reach.
 """
 
-from contextlib import closing
-
 from pyspark.sql import SparkSession
 
 
@@ -26,15 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder is written to."""
-    system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return ""
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return f"{content.getFileCount()}.{content.getLength()}.{status.getModificationTime()}"
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)
@@ -46,27 +35,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that must not exist yet. It never shows without its whole text."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.draft" if text else path
-    system, location = _resolve(spark, draft)
-    with closing(system.create(location, False)) as file:
-        file.write(text.encode())
-    if text:
-        move(spark, draft, path)
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
     system, location = _resolve(spark, path)
-    with closing(system.open(location)) as file:
-        return file.readAllBytes().decode()
+    system.create(location, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must not exist yet."""
     system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
+    if ":" in source.rpartition("/")[2] and system.getScheme() == "file":
+        # Hadoop's checksum layer for local disks cannot handle a name with a colon.
+        system = system.getRawFileSystem()
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")

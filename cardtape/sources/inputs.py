@@ -22,9 +22,12 @@ from cardtape.sources.warehouse import Warehouse
 BATCH_SIZE_SETTING = "spark.cardtape.stream.maxBytesPerTrigger"
 _DEFAULT_BATCH_SIZE = str(256 * 2**30)
 
-# Which ticks reports read: `all`, or the folder's `live` or `compacted` store as last written.
+# Which ticks reports read: `all`, or the folder's `live`, `compacted` or `imported` store.
 HISTORY_SETTING = "spark.cardtape.history"
 
+# Lets a reader take paths as they are, even with brackets or asterisks in them.
+LITERAL_PATHS = {"__globPaths__": "false"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times without a zone mean UTC."""
@@ -66,6 +69,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All a folder's ticks as a stream: those of its Parquet table and of its finished loads."""
+    loaded = Warehouse(spark, data_dir).loaded_table("price_ticks")
+    reader = spark.readStream.schema(SCHEMAS["price_ticks"]).options(**file_stream_options(spark))
+    loads = reader.parquet(f"{loaded.path}/rows/commit=*", recursiveFileLookup=True)
+    return stream_table(spark, data_dir, "price_ticks").unionByName(loads)
+
+
+def chosen_history(spark: SparkSession, store: str | None = None) -> str:
+    return store or spark.conf.get(HISTORY_SETTING, "all")
+
+
 def file_stream_options(spark: SparkSession) -> dict[str, str]:
     return {
         "maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, _DEFAULT_BATCH_SIZE),
@@ -91,7 +106,7 @@ def _find_table(
     parts = [] if plain is None else [plain]
     if name == "price_ticks":
         columns.append("price_date")
-        if (store := store or spark.conf.get(HISTORY_SETTING, "all")) != "all":
+        if (store := chosen_history(spark, store)) != "all":
             return _tick_store(warehouse, store).select(*columns)
         parts = [part.select("*", price_date()) for part in parts]
     loaded = warehouse.loaded_table(name)
@@ -101,9 +116,7 @@ def _find_table(
 
 
 def _tick_store(warehouse: Warehouse, store: str) -> DataFrame:
-    if store not in ("live", "compacted"):
-        raise ValueError(f"{HISTORY_SETTING} must be all, live or compacted, not {store!r}")
-    table = warehouse.tick_stores() if store == "live" else warehouse.compacted_ticks()
+    table = warehouse.history(store)
     if not table.commits():
         raise FileNotFoundError(f"{warehouse.root} holds no {store} ticks")
     return table.read().where(F.col("store_name") == "live") if store == "live" else table.read()

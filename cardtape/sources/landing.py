@@ -1,8 +1,11 @@
 """The landing folder, where collectors leave CSV files for the loaders."""
 
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import count
+from itertools import count, islice
+from typing import NamedTuple, Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +15,24 @@ from cardtape.functions.times import run_stamp
 from cardtape.session import use_utc
 from cardtape.sources import files
 from cardtape.sources.extracts import read_csv, write_csv
-from cardtape.sources.inputs import file_stream_options, read_table, stream_table
+from cardtape.sources.inputs import LITERAL_PATHS, file_stream_options, read_table, stream_table
 from cardtape.sources.layouts import Layout
+from cardtape.sources.scratch import materialize
 from cardtape.sources.tables import join_by_key
+from cardtape.sources.tallies import content_digest, tallied
 
 _log = logging.getLogger(__name__)
 
 # A file is accepted or rejected by one task, so collectors keep their files small.
 _RECORDS_PER_FILE = 50_000
 
+# A larger backlog in a folder is opened, loaded and retired in several turns.
+_FILES_PER_TURN = 100_000
+_MOVES_AT_ONCE = 16
+
+# Where the emptied folder of a retired run stays, to show that its rows have landed.
+_RETIRED_RUNS = "_retired"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 _FOLDER_OPTIONS = {
@@ -34,59 +46,116 @@ _FOLDER_OPTIONS = {
 _LINK_COLUMNS = ("sbc_link", "SBC Link")
 
 
-def in_layout(rows: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
-    """The layout's fields under their headers, from columns named as in the file or table."""
-    headers = {field.column: field.header for field in layout.fields}
-    return rows.withColumnsRenamed(headers).select(*headers.values(), *extra)
+class Landed(NamedTuple):
+    """Where a run's rows lie, how many they are, and how many of them a loader will refuse."""
 
+    folder: str
+    records: int
+    refused_records: int
 
-def write_landing(
-    rows: DataFrame, layout: Layout, landing_dir: str, run_at: datetime, page: str = "capture_id"
-) -> None:
-    """Land the rows as CSV parts in a folder named by dataset and run time.
 
-    The folder gets its name only once it is complete. The same rows are not landed twice under one
-    run time, and other rows get a numbered folder beside it. A loader rejects a file whole, so
-    pages with a record that it would refuse are written to parts of their own.
+class Landing(Protocol):
+    """Files that wait for the loaders. `listed` has the columns of `read_landing`."""
+
+    listed: DataFrame
+
+    def open(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """The listed files that are among `pending`, with their text, in one or more batches."""
+
+    def retire(self, processed: Callable[[], DataFrame]) -> None:
+        """Take the processed deliveries off the list for good, if that is possible and wanted."""
+
+
+class LandedRows:
+    """Landed files that are the rows of a table, or of a micro-batch that was read from `origin`."""
+
+    def __init__(self, listed: DataFrame, origin: Landing | None = None):
+        self.listed = listed
+        self.origin = origin
+
+    def open(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """Files stored before the first pending one are skipped, as are row groups of other names."""
+        name, stored = F.col("file_name"), F.unix_micros("stored_at")
+        pending, tally = tallied(pending, first=F.min(name), last=F.max(name), since=F.min(stored))
+        wanted = materialize(pending)
+        first, last, since = map(tally().get, ("first", "last", "since"))
+        if first is not None:
+            in_range = self.listed.where(name.between(first, last) & (stored >= since))
+            yield in_range.join(wanted, ["file_name", "delivery"], "left_semi")
+
+    def retire(self, processed: Callable[[], DataFrame]) -> None:
+        if self.origin:
+            self.origin.retire(processed)
+
+
+class LandingFolder:
+    """A folder of landed files. With `processed_dir`, handled files are moved there.
+
+    Nothing is overwritten: a later delivery under the same name gets its number as a suffix.
     """
-    spark, name = rows.sparkSession, f"{landing_dir}/{layout.prefix}{run_stamp(run_at)}"
-    records = in_layout(rows, layout, F.col(page).alias("page"))
-    is_refused = ~layout.accepts_record()
-    content, has_refused = records.agg(content_digest(records), F.bool_or(is_refused)).first()
-    for folder in (name if number == 1 else f"{name}_{number:04d}" for number in count(1)):
-        if files.exists(spark, f"{folder}/_content_{content}"):
-            _log.info("these rows have already landed in %s", folder)
+
+    def __init__(self, spark: SparkSession, path: str, processed_dir: str | None = None):
+        self.spark, self.path = spark, files.qualify(spark, path).rstrip("/")
+        self.processed_dir = processed_dir and files.qualify(spark, processed_dir)
+        if f"{self.processed_dir}/".startswith(f"{self.path}/"):
+            raise ValueError("the folder for processed files must lie outside the landing folder")
+        self.listed = self._read([self.path])
+
+    def open(self, pending: DataFrame) -> Iterator[DataFrame]:
+        for turn in _in_turns(pending.select("file_name")):
+            yield self._read([f"{self.path}/{name}" for (name,) in turn])
+
+    def retire(self, processed: Callable[[], DataFrame]) -> None:
+        """The folder is listed again, so that a file replaced since its load stays."""
+        if not self.processed_dir:
             return
-        if not files.exists(spark, folder):
-            break
-    groups = [records]
-    if has_refused:
-        refused = records.where(is_refused).select("page").distinct()
-        groups = [join_by_key(records, refused, ["page"], how) for how in ("anti", "semi")]
-    staged = f"{landing_dir}/_staged/{uuid4().hex}"
-    for group in groups:
-        write_csv(group.drop("page"), staged, mode="append", maxRecordsPerFile=_RECORDS_PER_FILE)
-    files.create_marker(spark, f"{staged}/_content_{content}")
-    files.move(spark, staged, folder)
+        identity = ["file_name", "delivery"]
+        handled = self._read([self.path]).select(*identity).join(processed(), identity, "left_semi")
+        for turn in _in_turns(handled):
+            with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+                list(pool.map(self._move, *zip(*turn)))
+            for run in {name.partition("/")[0] for name, _ in turn if "/" in name}:
+                self._hide_emptied(run)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        options = {**_FOLDER_OPTIONS, **LITERAL_PATHS}
+        found = self.spark.read.load(paths, "binaryFile", _FILE_SCHEMA, **options)
+        return _as_landed_files(found, self.path)
+
+    def _move(self, name: str, delivery: int) -> None:
+        target = f"{self.processed_dir}/{name}"
+        if files.exists(self.spark, target):
+            target += f".{delivery % 2**64:016x}"
+        files.move(self.spark, f"{self.path}/{name}", target)
 
+    def _hide_emptied(self, run: str) -> None:
+        left = files.list_names(self.spark, f"{self.path}/{run}")
+        was_captured = any(name.startswith("_content_") for name in left)
+        if was_captured and all(name.startswith(("_", ".")) for name in left):
+            files.move(self.spark, f"{self.path}/{run}", f"{self.path}/{_RETIRED_RUNS}/{run}")
 
-def content_digest(rows: DataFrame) -> Column:
-    """An aggregate that names a bag of rows, whatever their order, by their count and hashes."""
-    # The hash passes over nulls, so by itself it cannot tell in which column a value stands.
-    nulls = (rows[name].isNull() for name in rows.columns)
-    total = F.sum(F.xxhash64("*", *nulls).cast("decimal(20,0)"))
-    return F.concat_ws("x", F.count("*"), F.abs(total))
+
+def find_landing(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None = None,
+    processed_dir: str | None = None,
+) -> Landing:
+    """The folder `landing_dir`, or else the `landing_files` table."""
+    if landing_dir:
+        return LandingFolder(spark, landing_dir, processed_dir)
+    if processed_dir:
+        raise ValueError("only the files of a landing folder can be moved; give landing_dir too")
+    return LandedRows(_with_delivery(read_table(spark, data_dir, "landing_files")))
 
 
 def read_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """One row per landed file: from `landing_dir`, or else from the `landing_files` table.
+    """One row per landed file: its `file_name`, `landed_at`, `file_text` and `delivery`.
 
-    `delivery` tells a file from an earlier one of the same name.
+    `delivery` tells a file from an earlier one of the same name, without reading either.
+    `stored_at` is when the file, or the part of the table that holds it, was last written.
     """
-    if landing_dir is None:
-        return _with_delivery(read_table(spark, data_dir, "landing_files"))
-    found = spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, **_FOLDER_OPTIONS)
-    return _as_landed_files(found, landing_dir)
+    return find_landing(spark, data_dir, landing_dir).listed
 
 
 def stream_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -98,6 +167,59 @@ def stream_landing(spark: SparkSession, data_dir: str, landing_dir: str | None =
     return _as_landed_files(found, landing_dir)
 
 
+def in_layout(rows: DataFrame, layout: Layout, *extra: Column | str) -> DataFrame:
+    """The layout's fields under their headers, from columns named as in the file or table."""
+    headers = {field.column: field.header for field in layout.fields}
+    return rows.withColumnsRenamed(headers).select(*headers.values(), *extra)
+
+
+def write_landing(
+    rows: DataFrame,
+    layout: Layout,
+    landing_dir: str,
+    run_at: datetime,
+    page: str = "capture_id",
+    order: Sequence[str] = (),
+) -> Landed:
+    """Land the rows as CSV parts in a folder named by dataset and run time.
+
+    The folder gets its name only once it is complete. The same rows are not landed twice under one
+    run time, and other rows get a numbered folder beside it. A loader rejects a file whole, so
+    pages with a record that it would refuse are written to parts of their own; only then are the
+    rows read more than once. With `order`, a loader meets the records in that order.
+    """
+    spark = rows.sparkSession
+    places = {f"place_{number}": F.col(name) for number, name in enumerate(order)}
+    records = in_layout(rows.withColumns({"page": F.col(page), **places}), layout, "page", *places)
+    is_refused = ~layout.accepts_record()
+
+    def write(part: DataFrame, folder: str) -> dict:
+        part, tally = tallied(
+            part.orderBy(*places) if places else part,
+            content=content_digest(part),
+            records=F.count("*"),
+            refused=F.count_if(is_refused),
+        )
+        write_csv(part.drop("page", *places), folder, "append", maxRecordsPerFile=_RECORDS_PER_FILE)
+        return tally()
+
+    staged = f"{landing_dir}/_staged/{uuid4().hex}"
+    found = write(records, staged)
+    marker = f"_content_{found['content']}"
+    folder, is_new = _run_folder(spark, landing_dir, f"{layout.prefix}{run_stamp(run_at)}", marker)
+    if found["refused"] or not is_new:
+        files.remove(spark, staged)
+    if is_new:
+        if found["refused"]:
+            refused = records.where(is_refused).select("page").distinct()
+            for how in ("anti", "semi"):
+                write(join_by_key(records, refused, ["page"], how), staged)
+        files.create_marker(spark, f"{staged}/{marker}")
+        files.move(spark, staged, folder)
+    _log.info("%s %s: %s", "landed" if is_new else "had already landed", folder, found)
+    return Landed(folder, found["records"], found["refused"])
+
+
 def read_link_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The `sbc_link` of each row of a challenge list in CSV or Parquet."""
     manifest = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
@@ -107,8 +229,28 @@ def read_link_manifest(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"the manifest {path} has no link column among {manifest.columns}")
 
 
+def _run_folder(spark: SparkSession, landing_dir: str, run: str, marker: str) -> tuple[str, bool]:
+    """The run's folder that has the marker, or else its first free one, and whether that is new."""
+    for name in (run if number == 1 else f"{run}_{number:04d}" for number in count(1)):
+        places = (f"{landing_dir}/{name}", f"{landing_dir}/{_RETIRED_RUNS}/{name}")
+        taken = [place for place in places if files.exists(spark, place)]
+        if not taken or files.exists(spark, f"{taken[0]}/{marker}"):
+            return places[0], not taken
+
+
+def _in_turns(named: DataFrame) -> Iterator[list]:
+    rows = named.toLocalIterator()
+    while turn := list(islice(rows, _FILES_PER_TURN)):
+        yield turn
+
+
 def _with_delivery(landed: DataFrame) -> DataFrame:
-    return landed.withColumn("delivery", F.xxhash64("file_name", "file_text"))
+    delivery = F.xxhash64("file_name", "landed_at").alias("delivery")
+    return landed.select("*", delivery, _stored_at())
+
+
+def _stored_at() -> Column:
+    return F.col("_metadata.file_modification_time").alias("stored_at")
 
 
 def _as_landed_files(found: DataFrame, landing_dir: str) -> DataFrame:
@@ -125,4 +267,5 @@ def _as_landed_files(found: DataFrame, landing_dir: str) -> DataFrame:
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
         delivery.alias("delivery"),
+        _stored_at(),
     )

@@ -54,6 +54,18 @@ def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
     return outcome
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes when it ends, so that a stream's copies do not pile up."""
+    scope = _steps.set(made := [])
+    try:
+        yield
+    finally:
+        _steps.reset(scope)
+        for path in made:
+            files.remove(spark, path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows that must keep their order or whose columns are arbitrary."""
     context = rows.sparkSession.sparkContext

@@ -9,10 +9,7 @@ folders and merge nothing. Each table must have one writer at a time.
     <table>/_commits/<name>              the marker
 """
 
-import json
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,18 +19,21 @@ from pyspark.sql import functions as F
 
 from cardtape.session import planned_bytes, run_together
 from cardtape.sources import files
+from cardtape.sources.tallies import content_digest, tallied
 
-# How many superseded versions of a table an application keeps, for readers that are still at work.
+# How many superseded versions of a table a running job keeps, for readers that are still at work.
 # It removes older ones only if it wrote them itself; those of earlier runs always stay.
 KEPT_VERSIONS_SETTING = "spark.cardtape.keptVersions"
 _DEFAULT_KEPT_VERSIONS = "10"
 
+# The size of a sorted table's row groups, which is the least that a lookup has to read of a file.
+ROW_GROUP_SETTING = "spark.cardtape.rowGroupBytes"
+_DEFAULT_ROW_GROUP = str(8 * 2**20)
+
 _SMALL_WRITE_BYTES = 32 * 2**20
 
 Attachments = Mapping[str, DataFrame]
-
-_own_folders: set[str] = set()
-_superseded: dict[str, deque[list[str]]] = defaultdict(deque)
+Check = Callable[[DataFrame], None]
 
 
 class Commit(NamedTuple):
@@ -48,142 +48,186 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return "_".join(self)
 
+    @classmethod
+    def after(cls, earlier: Sequence["Commit"], kind: str, label: str) -> "Commit | None":
+        """The next write, unless one with this label has already finished."""
+        if label and any(commit.label == label for commit in earlier):
+            return None
+        return cls(f"{len(earlier):09d}", kind, uuid4().hex[:8], label)
+
 
-class _Committed:
-    """A folder of writes and their markers."""
+class Writes:
+    """A folder of writes and their markers.
+
+    Rows are sorted by `sort_by` within each file, so that a filter on those columns skips most
+    row groups.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self._own_versions: dict[str, list[str]] = {}
 
     def commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [Commit(*name.split("_", 3)) for name in names if name[0].isdigit()]
 
-    def _write(self, commit: Commit, rows: DataFrame, attachments: Attachments | None) -> None:
+    def _write_rows(self, rows: DataFrame, folder: str) -> None:
+        options = {}
         if self.partition_by:
             rows = _by_folder(rows, self.partition_by)
-        writers = {name: attached.write for name, attached in (attachments or {}).items()}
-        writers["rows"] = rows.write.partitionBy(self.partition_by)
-        writes = [partial(writers[part].parquet, self._folder(part, commit)) for part in writers]
-        run_together(rows.sparkSession, writes)
-
-    def _finish(self, commit: Commit, written: Iterable[str], superseded: Iterable[str]) -> None:
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}", commit.name)
-        _own_folders.update(written)
-        waiting = _superseded[self.path]
-        if own := [folder for folder in superseded if folder in _own_folders]:
-            waiting.append(own)
-        while len(waiting) > int(
-            self.spark.conf.get(KEPT_VERSIONS_SETTING, _DEFAULT_KEPT_VERSIONS)
-        ):
-            for folder in waiting.popleft():
-                _own_folders.remove(folder)
-                files.remove(self.spark, folder)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            size = self.spark.conf.get(ROW_GROUP_SETTING, _DEFAULT_ROW_GROUP)
+            options["parquet.block.size"] = size
+        rows.write.options(**options).parquet(folder, partitionBy=self.partition_by)
+
+    def _mark(self, commit: Commit) -> None:
+        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+
+    def _note_version(self, of: str, own_folder: str) -> None:
+        """Remember a folder that this job has just written, and drop its own oldest of the kind."""
+        versions = self._own_versions.setdefault(of, [])
+        versions.append(own_folder)
+        kept = int(self.spark.conf.get(KEPT_VERSIONS_SETTING, _DEFAULT_KEPT_VERSIONS))
+        while len(versions) > 1 + kept:
+            files.remove(self.spark, versions.pop(0))
 
     def _folder(self, part: str, commit: Commit) -> str:
         return f"{self.path}/{part}/commit={commit.name}"
 
-    def _scan(self, part: str, schema: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that joins and unions with this table can go.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(f"{schema}, commit string")
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders).drop("commit")
+    def _as_written(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
 
 
-class Table(_Committed):
+class Table(Writes):
     """A table that is appended to or replaced in full.
 
-    A write with a label does nothing if one with the same label has already finished.
+    A write with a label does nothing if one with the same label has already finished. A `check`
+    sees the rows as they were written, and may raise to keep them out.
+
+    Appended rows move under `rows` only after their marker exists. A file stream can therefore
+    follow that folder without ever seeing an unfinished write.
     """
 
+    def commits(self) -> list[Commit]:
+        commits = super().commits()
+        if commits and commits[-1].kind == "append":
+            self._reveal(commits[-1])
+        return commits
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given writes; by default, of the last replacement and all since."""
-        commits = _live(self.commits()) if commits is None else commits
-        return self._scan("rows", self.schema, [self._folder("rows", commit) for commit in commits])
+        return self._scan("rows", self.schema, _live(self.commits()) if commits is None else commits)
 
     def read_attachment(
         self, name: str, schema: str, commits: Sequence[Commit] | None = None
     ) -> DataFrame:
-        """What the given writes, by default all, have attached under this name."""
-        present = set(files.list_names(self.spark, f"{self.path}/{name}"))
-        commits = self.commits() if commits is None else commits
-        attached = (commit for commit in commits if f"commit={commit.name}" in present)
-        return self._scan(name, schema, [self._folder(name, commit) for commit in attached])
+        """What the given writes have attached under this name; by default, all that have any."""
+        if commits is None:
+            present = set(files.list_names(self.spark, f"{self.path}/{name}"))
+            commits = [commit for commit in self.commits() if f"commit={commit.name}" in present]
+        return self._scan(name, schema, commits)
+
+    def has_attachment(self, name: str, commit: Commit) -> bool:
+        return files.exists(self.spark, self._folder(name, commit))
 
     def append(
-        self, rows: DataFrame, label: str = "", attachments: Attachments | None = None
-    ) -> None:
-        if commit := _next_commit(self.commits(), "append", label):
-            self._write(commit, rows, attachments)
-            self._finish(commit, [], [])
+        self,
+        rows: DataFrame,
+        label: str = "",
+        attachments: Attachments | None = None,
+        check: Check | None = None,
+        earlier: Sequence[Commit] | None = None,
+    ) -> Commit | None:
+        """Add rows. A caller that has just listed the `earlier` writes need not have it redone."""
+        if commit := Commit.after(self.commits() if earlier is None else earlier, "append", label):
+            self._write(commit, self._staged(commit), rows, attachments, check)
+            self._mark(commit)
+            self._reveal(commit)
+        return commit
+
+    def append_once(self, rows: DataFrame, run: str) -> int:
+        """Add rows unless this run has already added the very same, and say how many they are."""
+        earlier = self.commits()
+        draft = Commit.after(earlier, "append", "")
+        rows, tally = tallied(rows, content=content_digest(rows), count=F.count("*"))
+        self._write_rows(rows, self._staged(draft))
+        found = tally()
+        commit = draft._replace(label=f"{run}-{found['content']}")
+        if Commit.after(earlier, commit.kind, commit.label):
+            self._mark(commit)
+            self._reveal(commit)
+        else:
+            files.remove(self.spark, self._staged(draft))
+        return found["count"]
 
     def replace(
         self,
         rows: DataFrame,
         label: str = "",
         attachments: Attachments | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replace all rows. `check` sees them as written and may raise to keep the old ones."""
-        earlier = self.commits()
-        if commit := _next_commit(earlier, "replace", label):
-            self._write(commit, rows, attachments)
-            if check:
-                check(self.read([commit]))
-            old = [self._folder("rows", replaced) for replaced in _live(earlier)]
-            self._finish(commit, [self._folder("rows", commit)], old)
+        check: Check | None = None,
+        earlier: Sequence[Commit] | None = None,
+    ) -> Commit | None:
+        if commit := Commit.after(self.commits() if earlier is None else earlier, "replace", label):
+            self._write(commit, self._folder("rows", commit), rows, attachments, check)
+            self._mark(commit)
+            self._note_version("rows", self._folder("rows", commit))
+        return commit
 
     def location(self) -> str:
         """The folder of the latest write."""
         return self._folder("rows", self.commits()[-1])
 
-
-class DailyTable(_Committed):
-    """A table partitioned by `price_date`, of which a write replaces only some days.
-
-    This is a partition overwrite that cannot be caught half way: each write leaves a list, one
-    line per day, of the folders that are current.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, then_by: Sequence[str] = ()):
-        super().__init__(spark, path, schema, ["price_date", *then_by])
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given days, by default of all. No other day's folder is listed."""
-        current = self._current(self.commits())
-        wanted = current.keys() if days is None else current.keys() & set(map(str, days))
-        return self._scan("rows", self.schema, self._day_folders(current, wanted))
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date] | None, label: str = "") -> None:
-        """Let the rows stand for those days, or for all, unless this label is already written."""
-        earlier = self.commits()
-        if commit := _next_commit(earlier, "days", label):
-            self._write(commit, rows, None)
-            folder, old = self._folder("rows", commit), self._current(earlier)
-            names = (
-                name.partition("price_date=")[2] for name in files.list_names(self.spark, folder)
-            )
-            new = {day: commit.name for day in names if day}
-            gone = old.keys() if days is None else old.keys() & {*map(str, days), *new}
-            current = {day: old[day] for day in old.keys() - gone} | new
-            files.create_marker(self.spark, f"{folder}/_days", json.dumps(current, indent=0))
-            self._finish(commit, self._day_folders(new, new), self._day_folders(old, gone))
-
-    def _current(self, commits: Sequence[Commit]) -> dict[str, str]:
+    def _write(
+        self,
+        commit: Commit,
+        folder: str,
+        rows: DataFrame,
+        attachments: Attachments | None,
+        check: Check | None,
+    ) -> None:
+        writes = [partial(self._write_rows, rows, folder)]
+        for name, attached in (attachments or {}).items():
+            writes.append(partial(attached.write.parquet, self._folder(name, commit)))
+        run_together(rows.sparkSession, writes)
+        if check:
+            check(self._as_written(folder))
+
+    def _staged(self, commit: Commit) -> str:
+        return f"{self.path}/_staged/{commit.number}_{commit.attempt}"
+
+    def _reveal(self, commit: Commit) -> None:
+        """Put a marked append in its place, unless its writer or another reader already has."""
+        if files.exists(self.spark, staged := self._staged(commit)):
+            try:
+                files.move(self.spark, staged, self._folder("rows", commit))
+            except Exception:
+                if files.exists(self.spark, staged):
+                    raise
+
+    def _scan(self, part: str, schema: str, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
-            return {}
-        return json.loads(
-            files.read_marker(self.spark, f"{self._folder('rows', commits[-1])}/_days")
-        )
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, commit string")
+        folders = (self._folder(part, commit) for commit in commits)
+        return reader.option("basePath", f"{self.path}/{part}").parquet(*folders).drop("commit")
+
 
-    def _day_folders(self, writes: Mapping[str, str], days: Iterable[str]) -> list[str]:
-        return [f"{self.path}/rows/commit={writes[day]}/price_date={day}" for day in sorted(days)]
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    # The limit tells the optimizer that joins and unions with this table can go.
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def join_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -203,12 +247,6 @@ def _by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
 
 
-def _next_commit(earlier: Sequence[Commit], kind: str, label: str) -> Commit | None:
-    if label and any(commit.label == label for commit in earlier):
-        return None
-    return Commit(f"{len(earlier):09d}", kind, uuid4().hex[:8], label)
-
-
 def _live(commits: Sequence[Commit]) -> Sequence[Commit]:
     starts = [place for place, commit in enumerate(commits) if commit.kind == "replace"]
     return commits[max(starts, default=0) :]

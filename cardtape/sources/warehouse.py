@@ -1,14 +1,23 @@
 """Where jobs put their tables, reports and files."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardtape.functions.times import run_stamp
+from cardtape.session import use_utc
 from cardtape.sources import files
+from cardtape.sources.catalog import BucketedTable, PartitionedTable
 from cardtape.sources.extracts import Extract
-from cardtape.sources.schemas import SCHEMAS
+from cardtape.sources.schemas import KEYS, SCHEMAS
 from cardtape.sources.scratch import scratch_folder
-from cardtape.sources.tables import DailyTable, Table
+from cardtape.sources.tables import Table
+
+# The order of a day's stored ticks, which serves questions about some ratings and hours.
+_TICK_ORDER = ("rating", "dttm_price")
+_DATED_TICKS = f"{SCHEMAS['price_ticks']}, price_date date"
 
 
 class Warehouse:
@@ -23,57 +32,94 @@ class Warehouse:
         self.root = files.qualify(spark, out_dir or scratch_folder(spark, "trial"))
         self.namespace = "reporting" if out_dir else "reporting_trial"
         self.landing_dir = f"{self.root}/landing"
-        self.rebuilt_reports: dict[str, DataFrame] = {}
+        self._rebuilt: dict[str, DataFrame] = {}
 
     def is_at(self, folder: str) -> bool:
         return files.qualify(self.spark, folder) == self.root
 
-    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by)
+    def backfill(self, as_of: datetime) -> "Warehouse":
+        """A new folder for one run's own landing files and tables, apart from the real ones."""
+        return Warehouse(self.spark, f"{self.root}/backfills/{run_stamp(as_of)}_{uuid4().hex[:8]}")
+
+    def table(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by, sort_by)
+
+    def table_by_day(
+        self, name: str, schema: str, then_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> PartitionedTable:
+        path, partition_by = f"{self.root}/tables/{name}", ["price_date", *then_by]
+        return PartitionedTable(self.spark, path, schema, partition_by, sort_by)
 
-    def daily_table(self, name: str, schema: str, then_by: Sequence[str] = ()) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/tables/{name}", schema, then_by)
+    def tick_table(self, name: str, schema: str) -> Table:
+        """A table of ticks, clustered by day, rating and time."""
+        return self.table(name, f"{schema}, price_date date", ["price_date"], _TICK_ORDER)
 
     def loaded_table(self, name: str) -> Table:
         """An input table as the loaders keep it, each row with the file that it came from."""
-        schema = f"file_name string, record_no bigint, {SCHEMAS[name]}"
-        if name == "challenges":
-            schema += ", created_on_landing boolean"
+        schema, key = f"file_name string, record_no bigint, {SCHEMAS[name]}", "p_oid"
         if name == "price_ticks":
-            return self.table(name, f"{schema}, price_date date", ["price_date"])
-        return self.table(name, schema)
+            return self.tick_table(name, schema)
+        if name not in KEYS:
+            return self.table(name, schema)
+        if name == "challenges":
+            key = "challenge_key"
+            schema += f", created_on_landing boolean, {key} string"
+        return BucketedTable(self.spark, f"{self.root}/tables/{name}", schema, key)
+
+    def history(self, store: str) -> Table | PartitionedTable:
+        """The table behind one of the price histories that reports can read."""
+        tables = {
+            "all": lambda: self.loaded_table("price_ticks"),
+            "live": self.tick_stores,
+            "compacted": self.compacted_ticks,
+            "imported": self.imported_ticks,
+        }
+        if store not in tables:
+            raise ValueError(f"the history must be one of {', '.join(tables)}, not {store!r}")
+        return tables[store]()
 
-    def tick_stores(self) -> DailyTable:
+    def tick_stores(self) -> PartitionedTable:
         """The history under retention. Filtering on `store_name` reads only that store."""
-        schema = f"{SCHEMAS['price_ticks']}, price_date date, store_name string"
-        return self.daily_table("tick_stores", schema, ["store_name"])
+        schema = f"{_DATED_TICKS}, store_name string"
+        return self.table_by_day("tick_stores", schema, ["store_name"], _TICK_ORDER)
 
     def compacted_ticks(self) -> Table:
-        schema = f"{SCHEMAS['price_ticks']}, copies bigint, price_date date"
-        return self.table("compacted_ticks", schema, ["price_date"])
+        return self.tick_table("compacted_ticks", f"{SCHEMAS['price_ticks']}, copies bigint")
+
+    def imported_ticks(self) -> PartitionedTable:
+        return self.table_by_day("imported_ticks", _DATED_TICKS, sort_by=_TICK_ORDER)
 
-    def quarantine(self, name: str, rows: DataFrame, label: str) -> None:
-        """Add rejected input to the table `quarantined_<name>`, once per label."""
-        self.table(f"quarantined_{name}", rows.schema.toDDL()).append(rows, label)
+    def quarantined(self, name: str, rows: DataFrame) -> Table:
+        """The table `quarantined_<name>`, for rejected input with the columns of these rows."""
+        return self.table(f"quarantined_{name}", rows.schema.toDDL())
 
     def extract(self, name: str) -> Extract:
         return Extract(self.spark, f"{self.root}/published", name)
 
+    def report(self, name: str) -> DataFrame:
+        """The latest version of a report in this folder, whichever run stored it."""
+        if name in self._rebuilt:
+            return self._rebuilt[name]
+        if not self.has_report(name):
+            raise FileNotFoundError(f"{self.root} holds no report {name}")
+        use_utc(self.spark)
+        return self.spark.read.parquet(self._versions(name).location())
+
     def stored_reports(self) -> dict[str, DataFrame]:
-        """The latest version of every report in this folder, whichever run stored it."""
-        found = {}
-        for name in files.list_names(self.spark, f"{self.root}/reporting"):
-            report = Table(self.spark, f"{self.root}/reporting/{name}", schema="")
-            if report.commits():
-                found[name] = self.spark.read.parquet(report.location())
-        return found
+        names = files.list_names(self.spark, f"{self.root}/reporting")
+        return {name: self.report(name) for name in names if self.has_report(name)}
+
+    def has_report(self, name: str) -> bool:
+        return bool(self._versions(name).commits())
 
     def replace_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole report `<namespace>.<name>` and return them as stored.
 
         The catalog is switched to the new files in one step, after they are complete.
         """
-        report = Table(self.spark, f"{self.root}/reporting/{name}", rows.schema.toDDL())
+        report = self._versions(name, rows.schema.toDDL())
         report.replace(rows)
         names = {
             "namespace": self.namespace,
@@ -88,5 +134,8 @@ class Warehouse:
             "ALTER TABLE IDENTIFIER(:report) SET LOCATION :folder",
         ):
             self.spark.sql(statement, names)
-        self.rebuilt_reports[name] = report.read()
-        return self.rebuilt_reports[name]
+        self._rebuilt[name] = report.read()
+        return self._rebuilt[name]
+
+    def _versions(self, report: str, schema: str = "") -> Table:
+        return Table(self.spark, f"{self.root}/reporting/{report}", schema)

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps a stored table current and returns it once it has caught up.
 
-Ticks arrive up to weeks late and none may be dropped, so there are no watermarks. State that
-grows with the number of cards or ticks is kept in tables rather than in executor memory.
+Ticks arrive up to weeks late and none may be dropped, so there are no watermarks. State is kept
+on disk, in tables or in Spark's RocksDB state store, rather than in executor memory.
 
 With `every`, such as `"1 minute"`, a job keeps running and looks for new input at that interval.
 Started again with the same `out_dir`, it resumes where it stopped.

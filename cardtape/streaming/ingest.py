@@ -8,16 +8,16 @@ from cardtape.operators import listings
 from cardtape.operators.calendars import days_of
 from cardtape.operators.costly import use_all_cores
 from cardtape.plans import loaders
-from cardtape.sources.inputs import stream_table
-from cardtape.sources.landing import stream_landing
+from cardtape.sources.inputs import stream_table, stream_ticks
+from cardtape.sources.landing import LandedRows, find_landing, stream_landing
 from cardtape.sources.layouts import PRICES
 from cardtape.sources.schemas import TICK
 from cardtape.sources.scratch import cached
 from cardtape.sources.tables import join_by_key
 from cardtape.sources.warehouse import Warehouse
-from cardtape.streaming.runner import run_into, run_ticks_into
+from cardtape.streaming.runner import run_into
 
-_PAGE_TICKS_SCHEMA = f"capture_id bigint, card_no int, {TICK}, price_date date"
+_PAGE_TICKS_SCHEMA = f"capture_id bigint, card_no int, {TICK}"
 _DISTINCT_TICKS_SCHEMA = (
     "p_oid string, rating int, dttm_price timestamp, price decimal(18,2), price_date date"
 )
@@ -29,10 +29,11 @@ def stream_ingest_ticks(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     every: str | None = None,
+    processed_dir: str | None = None,
 ) -> DataFrame:
     """Keep appending price files to the history as they land, each exactly once."""
     loader = loaders.price_loader(Warehouse(spark, out_dir))
-    return _keep_loading(loader, stream_landing(spark, data_dir, landing_dir), every)
+    return _keep_loading(loader, data_dir, landing_dir, processed_dir, every)
 
 
 def stream_upsert_card_types(
@@ -41,10 +42,11 @@ def stream_upsert_card_types(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     every: str | None = None,
+    processed_dir: str | None = None,
 ) -> DataFrame:
     """Keep merging version files into the type table. The greatest file name wins, however late."""
     loader = loaders.type_loader(Warehouse(spark, out_dir), data_dir)
-    return _keep_loading(loader, stream_landing(spark, data_dir, landing_dir), every)
+    return _keep_loading(loader, data_dir, landing_dir, processed_dir, every)
 
 
 def stream_upsert_challenges(
@@ -53,10 +55,11 @@ def stream_upsert_challenges(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     every: str | None = None,
+    processed_dir: str | None = None,
 ) -> DataFrame:
     """Keep merging challenge lists into the challenge table, stamped with their arrival."""
     loader = loaders.challenge_loader(Warehouse(spark, out_dir), data_dir, as_of=None)
-    return _keep_loading(loader, stream_landing(spark, data_dir, landing_dir), every)
+    return _keep_loading(loader, data_dir, landing_dir, processed_dir, every)
 
 
 def stream_pages_to_ticks(
@@ -64,12 +67,13 @@ def stream_pages_to_ticks(
 ) -> DataFrame:
     """Turn listing pages into typed ticks as they arrive, with no landing files in between."""
     warehouse = Warehouse(spark, out_dir)
-    history = warehouse.table("page_ticks", _PAGE_TICKS_SCHEMA, ["price_date"])
+    history = warehouse.tick_table("page_ticks", _PAGE_TICKS_SCHEMA)
 
     def absorb(pages: DataFrame, label: str) -> None:
         pages = use_all_cores(pages, "capture_id")
         with cached(listings.check_pages(pages, PRICES, check_values=True)) as checked:
-            warehouse.quarantine("streamed_pages", listings.rejected_pages(checked, PRICES), label)
+            rejected = listings.rejected_pages(checked, PRICES)
+            warehouse.quarantined("streamed_pages", rejected).append(rejected, label)
             history.append(listings.page_ticks(checked).select("*", price_date()), label)
 
     run_into(history, stream_table(spark, data_dir, "listing_pages"), absorb, every)
@@ -96,12 +100,21 @@ def stream_distinct_ticks(
             known = same_days.join(captures, "dttm_price", "left_semi")
             seen.append(join_by_key(arrived, known, ticks.columns, "left_anti"), label)
 
-    run_ticks_into(seen, data_dir, absorb, every)
+    arriving = stream_ticks(spark, data_dir).select("p_oid", "rating", "dttm_price", "price")
+    run_into(seen, arriving, absorb, every)
     return seen.read().drop("price_date")
 
 
-def _keep_loading(loader: loaders.Loader, files: DataFrame, every: str | None) -> DataFrame:
-    own = files.where(loader.layout.owns_file())
-    # The loader's own list of processed files makes a repeated batch harmless.
-    run_into(loader.table, own, lambda batch, _: loader.drain(batch), every)
+def _keep_loading(
+    loader: loaders.Loader,
+    data_dir: str,
+    landing_dir: str | None,
+    processed_dir: str | None,
+    every: str | None,
+) -> DataFrame:
+    """The loader's own log of processed files makes a repeated batch harmless."""
+    spark = loader.table.spark
+    folder = find_landing(spark, data_dir, landing_dir, processed_dir) if processed_dir else None
+    own = stream_landing(spark, data_dir, landing_dir).where(loader.layout.owns_file())
+    run_into(loader.table, own, lambda batch, _: loader.drain(LandedRows(batch, folder)), every)
     return loader.rows()

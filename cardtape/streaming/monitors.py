@@ -1,24 +1,22 @@
 """Streams that keep figures about the market current as ticks arrive in any order.
 
-What grows with time is stored by day. A batch reads and rewrites only the days around its ticks.
+Running sums, lows and sightings are streaming aggregations, whose state Spark keeps. Their results
+are catalog tables partitioned by day, of which a batch rewrites only the days that it changes.
 """
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtape.functions.amounts import ratio
-from cardtape.functions.times import DAY, price_date
+from cardtape.functions.times import price_date
 from cardtape.operators import monitors
 from cardtape.operators.calendars import days_of
-from cardtape.operators.cards import offers
-from cardtape.operators.index import cheapest_ticks
+from cardtape.operators.index import cheapest_ticks, eligible_ticks
 from cardtape.plans.stored_index import StoredIndex
+from cardtape.sources.inputs import stream_ticks
 from cardtape.sources.scratch import cached
 from cardtape.sources.warehouse import Warehouse
-from cardtape.streaming.runner import run_ticks_into
+from cardtape.streaming.runner import mirror_state, run_into
 
 _CANDIDATES_SCHEMA = "rating int, dttm_price timestamp, price decimal(18,2), price_date date"
 _LATEST_SCHEMA = (
@@ -27,9 +25,9 @@ _LATEST_SCHEMA = (
 )
 _WINDOWS_SCHEMA = (
     "rating int, window_start timestamp, ticks bigint, low_price decimal(18,2), "
-    "high_price decimal(18,2), price_sum decimal(38,2), price_date date"
+    "high_price decimal(18,2), avg_price double, price_date date"
 )
-_LOWS_SCHEMA = "p_oid string, low_price decimal(18,2), previous_low decimal(18,2), price_date date"
+_ALERTS_SCHEMA = "p_oid string, low_price decimal(18,2), previous_low decimal(18,2), price_date date"
 _SESSIONS_SCHEMA = (
     "p_oid string, first_seen timestamp, last_seen timestamp, ticks bigint, "
     "low_price decimal(18,2), price_date date"
@@ -45,7 +43,7 @@ def stream_price_index(
     stored to rank later arrivals against.
     """
     warehouse = Warehouse(spark, out_dir)
-    candidates = warehouse.daily_table("index_candidates", _CANDIDATES_SCHEMA)
+    candidates = warehouse.table_by_day("index_candidates", _CANDIDATES_SCHEMA)
     index = StoredIndex(warehouse, "live_index")
 
     def cheapest(ticks: DataFrame) -> DataFrame:
@@ -54,12 +52,13 @@ def stream_price_index(
     def absorb(ticks: DataFrame, label: str) -> None:
         with cached(cheapest(ticks)) as arrived:
             days = days_of(arrived, "price_date")
-            candidates.replace_days(
-                cheapest(arrived.unionByName(candidates.read(days))), days, label
-            )
+            known = candidates.read(days)
+            kept = cheapest(known.unionByName(arrived)) if candidates.commits() else arrived
+            candidates.replace_days(kept, days, label)
         index.revise(candidates.read(days), days, label)
 
-    run_ticks_into(candidates, data_dir, absorb, every)
+    arriving = eligible_ticks(stream_ticks(spark, data_dir))
+    run_into(candidates, arriving.select("rating", "dttm_price", "price"), absorb, every)
     return index.read()
 
 
@@ -71,9 +70,10 @@ def stream_latest_prices(
 
     def absorb(ticks: DataFrame, label: str) -> None:
         known = monitors.as_ticks(latest.read())
-        latest.replace(monitors.latest_prices(ticks.drop("rating").unionByName(known)), label)
+        latest.replace(monitors.latest_prices(ticks.unionByName(known)), label)
 
-    run_ticks_into(latest, data_dir, absorb, every)
+    arriving = stream_ticks(spark, data_dir).select("p_oid", "dttm_price", "price")
+    run_into(latest, arriving, absorb, every)
     return latest.read()
 
 
@@ -81,39 +81,25 @@ def stream_sliding_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each rating's offers summed up over one-hour windows, one every quarter hour."""
-    windows = Warehouse(spark, out_dir).daily_table("sliding_prices", _WINDOWS_SCHEMA)
+    windows = Warehouse(spark, out_dir).table_by_day("sliding_prices", _WINDOWS_SCHEMA)
 
-    def absorb(ticks: DataFrame, label: str) -> None:
-        with cached(monitors.sliding_sums(ticks)) as arrived:
-            days = days_of(arrived, "window_start")
-            merged = monitors.merge_sliding_sums(arrived, windows.read(days))
-            windows.replace_days(merged.select("*", price_date("window_start")), days, label)
+    def with_means(sums: DataFrame) -> DataFrame:
+        mean = ratio(F.col("price_sum"), F.col("ticks"))
+        return sums.withColumn("avg_price", mean).drop("price_sum")
 
-    run_ticks_into(windows, data_dir, absorb, every)
-    means = windows.read().withColumn("avg_price", ratio(F.col("price_sum"), F.col("ticks")))
-    return means.drop("price_sum", "price_date")
+    sums = monitors.sliding_sums(stream_ticks(spark, data_dir))
+    mirror_state(windows, sums, ["rating", "window_start"], with_means, every)
+    return windows.read().drop("price_date")
 
 
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep an alert for each card whose daily low fell by a fifth, and withdraw untrue ones.
-
-    The alerts are the part `is_alert=true` of each day's folder of lows.
-    """
-    schema = f"{_LOWS_SCHEMA}, is_alert boolean"
-    lows = Warehouse(spark, out_dir).daily_table("price_drop_alerts", schema, ["is_alert"])
-
-    def absorb(ticks: DataFrame, label: str) -> None:
-        # A new low decides the alert of its own day and of the next.
-        days = days_of(offers(ticks), "dttm_price")
-        known = lows.read(_shifted(days, -1, 0, 1)).drop("previous_low", "is_alert")
-        judged = monitors.price_drops(monitors.daily_lows(ticks, known))
-        changed = _shifted(days, 0, 1)
-        lows.replace_days(judged.where(F.col("price_date").isin(changed)), changed, label)
-
-    run_ticks_into(lows, data_dir, absorb, every)
-    return lows.read().where("is_alert").select("p_oid", "price_date", "low_price", "previous_low")
+    """Keep an alert for each card whose daily low fell by a fifth, and withdraw untrue ones."""
+    alerts = Warehouse(spark, out_dir).table_by_day("price_drop_alerts", _ALERTS_SCHEMA)
+    lows = monitors.daily_lows(stream_ticks(spark, data_dir))
+    mirror_state(alerts, lows, ["p_oid"], monitors.price_drops, every)
+    return alerts.read().select("p_oid", "price_date", "low_price", "previous_low")
 
 
 def stream_listing_sessions(
@@ -123,19 +109,12 @@ def stream_listing_sessions(
 
     A spell is stored in one part per day, and the parts are joined across midnight when read.
     """
-    sessions = Warehouse(spark, out_dir).daily_table("listing_sessions", _SESSIONS_SCHEMA)
+    sessions = Warehouse(spark, out_dir).table_by_day("listing_sessions", _SESSIONS_SCHEMA)
 
-    def absorb(ticks: DataFrame, label: str) -> None:
-        with cached(monitors.sighting_spans(ticks)) as arrived:
-            days = days_of(arrived, "price_date")
-            spans = arrived.unionByName(sessions.read(days))
-            sessions.replace_days(
-                monitors.merge_sessions(spans, ["p_oid", "price_date"]), days, label
-            )
+    def spells(days: DataFrame) -> DataFrame:
+        spans = days.select("p_oid", "price_date", F.inline("spans")).where("ticks > 0")
+        return monitors.merge_sessions(spans, ["p_oid", "price_date"])
 
-    run_ticks_into(sessions, data_dir, absorb, every)
+    sightings = monitors.daily_sightings(stream_ticks(spark, data_dir))
+    mirror_state(sessions, sightings, ["p_oid"], spells, every)
     return monitors.merge_sessions(sessions.read(), ["p_oid"])
-
-
-def _shifted(days: Iterable[date], *shifts: int) -> list[date]:
-    return sorted({day + shift * DAY for day in days for shift in shifts})

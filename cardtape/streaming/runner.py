@@ -1,31 +1,28 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardtape.sources.inputs import file_stream_options, stream_table
-from cardtape.sources.tables import DailyTable, Table
-from cardtape.sources.warehouse import Warehouse
+from cardtape.operators.calendars import days_of
+from cardtape.sources.catalog import PartitionedTable
+from cardtape.sources.scratch import cached
+from cardtape.sources.tables import Writes, join_by_key
 
 Absorb = Callable[[DataFrame, str], object]
 
-_TICK_COLUMNS = ("p_oid", "rating", "dttm_price", "price")
 
-
-def run_into(
-    table: Table | DailyTable, stream: DataFrame, absorb: Absorb, every: str | None
-) -> None:
+def run_into(table: Writes, stream: DataFrame, absorb: Absorb, every: str | None) -> None:
     """Hand each micro-batch to `absorb`, until the input is used up or, with `every`, for good.
 
-    After a stop Spark repeats the unfinished batch under the same label, so a write made with
-    that label happens exactly once. The checkpoint lies in the table's folder, since neither
-    is of use without the other.
+    Of an aggregation, a batch has the rows that changed. After a stop Spark repeats the unfinished
+    batch under the same label, so a write made with that label happens exactly once. The
+    checkpoint lies in the table's folder, since neither is of use without the other.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: absorb(batch, f"batch-{number}"))
+        .outputMode("update")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -36,25 +33,23 @@ def run_into(
         query.stop()
 
 
-def run_ticks_into(
-    table: Table | DailyTable, data_dir: str, absorb: Absorb, every: str | None
+def mirror_state(
+    table: PartitionedTable,
+    aggregation: DataFrame,
+    keys: Sequence[str],
+    shown: Callable[[DataFrame], DataFrame],
+    every: str | None,
 ) -> None:
-    """Like `run_into`, for the card, rating, time and price of all a data folder's ticks.
+    """Keep a table equal to what is `shown` of a streaming aggregation by `keys` and `price_date`.
 
-    A loaded history is followed by its markers, so that an unfinished load is never read.
+    The running figures live in Spark's state store. A key that changes has all its stored rows
+    replaced, and only the days of such keys are read and written.
     """
-    spark = table.spark
-    plain = stream_table(spark, data_dir, "price_ticks").select(*_TICK_COLUMNS)
-    loaded = Warehouse(spark, data_dir).loaded_table("price_ticks")
-    reader = spark.readStream.options(**file_stream_options(spark))
-    markers = reader.text(f"{loaded.path}/_commits/[0-9]*").toDF("marker")
-
-    def absorb_both(batch: DataFrame, label: str) -> None:
-        ticks = batch.where(F.isnull("marker")).select(*_TICK_COLUMNS)
-        if commits := loaded.commits():
-            arrived = {name for (name,) in batch.select("marker").dropna().collect()}
-            loads = loaded.read([commit for commit in commits if commit.name in arrived])
-            ticks = ticks.union(loads.select(*_TICK_COLUMNS))
-        absorb(ticks, label)
-
-    run_into(table, plain.unionByName(markers, allowMissingColumns=True), absorb_both, every)
+
+    def absorb(batch: DataFrame, label: str) -> None:
+        with cached(batch) as changed:
+            if days := days_of(changed, "price_date"):
+                others = join_by_key(table.read(days), changed, [*keys, "price_date"], "left_anti")
+                table.replace_days(others.unionByName(shown(changed)), days, label)
+
+    run_into(table, aggregation, absorb, every)

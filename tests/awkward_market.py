@@ -165,6 +165,7 @@ def _landing_files(random: Random, cards: list[dict]) -> list[dict]:
         lambda text: "x" + text,
         lambda text: text + "cut,off",
         lambda text: text + 'open,"quote\nto the end',
+        lambda text: text.replace("\n", '\n"', 3),
         lambda text: text.replace("-10-", "-13-").replace(",60,", ",,"),
     ]
     files = []

@@ -65,6 +65,19 @@ def landed(name: str, *lines: str, when: str = "2024-11-01") -> dict:
     return {"file_name": name, "landed_at": at(when), "file_text": "\n".join(lines)}
 
 
+def price_file(name: str, *prices: str, day: str = "2024-09-27", when: str = "2024-11-01") -> dict:
+    records = (f"ada,84,{price},80,71,82,83,64,075,{day} 00:00:12" for price in prices)
+    return landed(f"card_prices_{name}.csv", PRICE_HEADER, *records, when=when)
+
+
+def land(folder: Path, *delivered: dict) -> str:
+    """Put files into a real landing folder."""
+    folder.mkdir(exist_ok=True)
+    for file in delivered:
+        (folder / file["file_name"]).write_bytes(file["file_text"].encode())
+    return str(folder)
+
+
 def add_rows(folder: Path, table: str, rows: list[dict]) -> str:
     """Add a file of rows to a table of the data folder; columns left out are null."""
     columns = (column.split() for column in SCHEMAS[table].split(", "))
@@ -156,10 +169,10 @@ def stop_before_commit(table: str) -> AbstractContextManager:
     """Stop the job when it has written rows for this table but not yet committed them."""
     create_marker = files.create_marker
 
-    def create_or_stop(spark, path: str, text: str = "") -> None:
+    def create_or_stop(spark, path: str) -> None:
         if f"/{table}/_commits/" in path:
             raise Stopped(table)
-        create_marker(spark, path, text)
+        create_marker(spark, path)
 
     return patch.object(files, "create_marker", create_or_stop)
 
@@ -170,6 +183,42 @@ def days_written_last(table: Path) -> list[str]:
     return sorted(day.name.removeprefix("price_date=") for day in latest.glob("price_date=*"))
 
 
+def days_ranked_last(index: Path) -> list[str]:
+    """The days whose buckets a stored index's latest revision has worked out."""
+    latest = max((index / "rows").iterdir())
+    buckets = pq.read_table(latest, filters=[("revision", "=", int(latest.name[7:16]))])
+    return sorted({str(start.date()) for start in buckets["rounded_date"].to_pylist()})
+
+
+def rows_scanned(result: DataFrame, column: str) -> int:
+    """Run a query and count the rows that its scans of this column have decoded."""
+    result.collect()
+
+    def scanned(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_read = column in list(plan.requiredSchema().fieldNames())
+            return is_read * plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scanned(plan.executedPlan() if kind.startswith("Adaptive") else plan.plan())
+        return sum(scanned(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    return scanned(result._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def spoil(paths: Iterable[Path]) -> None:
     """Overwrite files with made-up bytes, keeping length and date, so that reading them fails."""
     spoiled = [(path, path.stat()) for path in paths]

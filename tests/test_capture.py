@@ -3,14 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardtape.plans import capture, loading
 from cardtape.plans.refresh import pages_to_price_index
 from cardtape.sources.inputs import read_ticks
 from cardtape.sources.landing import read_link_manifest, write_landing
-from cardtape.sources.layouts import ATTRIBUTES
+from cardtape.sources.layouts import ATTRIBUTES, PRICES
+from cardtape.sources.tallies import tallied
+from cardtape.sources.warehouse import Warehouse
 from tests.pages import BADGE, listed_card, page, segment, summary, tile
-from tests.support import add_rows, at, rows_of
+from tests.support import add_rows, at, counting_jobs, rows_of
 
 SECOND = at("2024-09-27 00:00:12")
 LINK = "https://challenges.example/sbc/1/"
@@ -203,3 +206,28 @@ def test_a_backfill_gives_the_same_index_again_and_leaves_the_history_alone(spar
         index = pages_to_price_index(spark, data_dir, data_dir, at(day))
         assert rows_of(index) == [(at("2024-09-27"), 84, 100, 250)]
     assert read_ticks(spark, data_dir).count() == 4
+
+
+def test_a_capture_takes_its_counts_from_its_two_writes(spark, tmp_path):
+    pages = [page(1, listed_card() * 3), page(2, listed_card(price="-")), page(3, None)]
+    data_dir, warehouse = add_rows(tmp_path, "listing_pages", pages), Warehouse(spark, str(tmp_path))
+    lists = capture.match_listings(warehouse, data_dir, [PRICES])
+    for _ in range(2):
+        with counting_jobs(spark) as jobs:
+            assert capture.land_cards(warehouse, lists, PRICES, SECOND)[1:] == (1, 3, 0)
+        assert len(jobs) == 2
+    assert not list(tmp_path.glob("**/_staged/*"))
+
+
+def test_all_listings_are_counted_per_dataset(spark, tmp_path):
+    pages = [page(1, listed_card() + listed_card(price="1" * 10)), page(2, listed_card(price="-"))]
+    counts = capture.capture_all_listings(spark, add_rows(tmp_path, "listing_pages", pages))
+    assert rows_of(counts) == [("prices", 1, 2, 1), ("stats", 0, 3, 0), ("types", 0, 3, 0)]
+
+
+@pytest.mark.parametrize("clause", ["LIMIT 0", "WHERE id < 0 ORDER BY -id"])
+def test_a_write_of_nothing_is_counted_too(spark, tmp_path, clause):
+    nothing = spark.sql(f"SELECT id FROM range(9) {clause}")
+    rows, tally = tallied(nothing, rows_written=F.count("*"), last=F.max("id"))
+    rows.write.parquet(str(tmp_path / "nothing"))
+    assert tally() == {"rows_written": 0, "last": None}

@@ -13,7 +13,7 @@ from cardtape.plans.indexes import incremental_index_refresh, price_index_regula
 from cardtape.plans.stored_index import StoredIndex
 from cardtape.sources.inputs import read_ticks
 from cardtape.sources.warehouse import Warehouse
-from tests.support import add_rows, assert_same_rows, at, days_written_last, rows_of, tick
+from tests.support import add_rows, assert_same_rows, at, days_ranked_last, rows_of, tick
 
 SNAPSHOTS = [
     (84, "2024-09-27 00:00:12", [0, 1000, 1100, 1200, 1300, 9000]),
@@ -107,7 +107,7 @@ def test_a_late_tick_from_the_base_day_revises_its_rating(spark, tmp_path):
     assert rows_of(incremental_index_refresh(spark, data_dir, out_dir)) == revised
 
 
-def test_a_later_refresh_rewrites_only_the_days_of_new_ticks(spark, tmp_path):
+def test_a_later_refresh_ranks_only_the_days_of_new_ticks(spark, tmp_path):
     days = ["2024-09-27", "2024-10-01", "2024-10-02", "2024-10-03"]
     data_dir = add_rows(tmp_path, "price_ticks", [tick(day, 100) for day in days])
     incremental_index_refresh(spark, data_dir, data_dir)
@@ -118,7 +118,18 @@ def test_a_later_refresh_rewrites_only_the_days_of_new_ticks(spark, tmp_path):
         row[1:] for row in rows_of(revised.select("rounded_date", "avg_price", "old_avg_price"))
     ]
     assert prices == [(100, 100), (150, 150), (200, 100), (100, 100)]
-    assert days_written_last(tmp_path / "tables/incremental_index") == days[1:3]
+    assert days_ranked_last(tmp_path / "tables/incremental_index") == days[1:3]
+
+
+def test_ticks_added_under_an_old_load_time_are_taken_in(spark, tmp_path):
+    rows = [tick("2024-09-27", 100), tick("2024-10-01", 100), tick("2024-10-30", 100)]
+    data_dir, out = add_rows(tmp_path, "price_ticks", rows), tmp_path / "out"
+    incremental_index_refresh(spark, data_dir, str(out))
+    add_rows(tmp_path, "price_ticks", [tick("2024-09-27", 300), tick("2024-10-02", 50)])
+    revised = rows_of(incremental_index_refresh(spark, data_dir, str(out)))
+    assert revised == rows_of(incremental_index_refresh(spark, data_dir))
+    assert [row[2] for row in revised] == [100, 50, 25, 50]
+    assert days_ranked_last(out / "tables/incremental_index") == ["2024-09-27", "2024-10-02"]
 
 
 def test_a_revision_does_not_rank_other_days_again(spark, ticks):

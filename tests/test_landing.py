@@ -53,7 +53,7 @@ def test_each_file_gets_the_first_verdict_that_applies(check):
         f"{PRICE_HEADER} \n{GOOD}": ("bad_header", 1, None),
         f"{GOOD}\n{GOOD}": ("bad_header", 1, None),
         f"{PRICE_HEADER}\n{GOOD}\n \n{GOOD},": ("bad_record", 3, 2),
-        f'{PRICE_HEADER}\n"{GOOD}\n{GOOD}\n': ("bad_record", 1, 1),
+        f'{PRICE_HEADER}\n"{GOOD}\n{GOOD}\n': ("bad_record", 2, 1),
         f'{PRICE_HEADER}\na"{GOOD}\n"a"{GOOD}\n{GOOD}': ("bad_record", 3, 2),
         f"\r\n{PRICE_HEADER}\r\n\r\n{GOOD}\n{GOOD}\r\n": ("sound", 2, 0),
         f'{PRICE_HEADER}\n"a\n\nb"{GOOD[3:]}': ("sound", 1, 0),

@@ -1,5 +1,6 @@
 """Loads across several runs and stops."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardtape.plans import loaders, loading
@@ -7,7 +8,7 @@ from cardtape.plans.indexes import index_base_prices, price_index_regular
 from cardtape.plans.publishing import SERIES, SERIES_SCHEMA
 from cardtape.plans.refresh import refresh_market_reports
 from cardtape.sources.inputs import read_ticks
-from cardtape.sources.landing import read_landing
+from cardtape.sources.landing import LandingFolder, read_landing
 from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
 from tests.support import (
@@ -17,9 +18,10 @@ from tests.support import (
     Stopped,
     add_rows,
     at,
-    days_written_last,
+    days_ranked_last,
     executed_plan,
     landed,
+    price_file,
     rows_of,
     spoil,
     stop_before_commit,
@@ -27,11 +29,6 @@ from tests.support import (
 )
 
 
-def price_file(name: str, *prices: str, day: str = "2024-09-27") -> dict:
-    records = (f"ada,84,{price},80,71,82,83,64,075,{day} 00:00:12" for price in prices)
-    return landed(f"card_prices_{name}.csv", PRICE_HEADER, *records)
-
-
 def test_no_stop_or_rerun_loses_or_repeats_a_file(spark, tmp_path):
     files = [price_file("1", "750", "750"), price_file("2", "1K", "N/A"), price_file("3")]
     data_dir, out_dir = add_rows(tmp_path, "landing_files", files), str(tmp_path / "out")
@@ -131,7 +128,7 @@ def test_a_load_opens_no_processed_file_and_few_lists_of_them(spark, tmp_path, c
         text = price_file("", "9" * (7 - number))["file_text"]
         configure({"spark.sql.sources.binaryFile.maxLength": str(len(text))})
         (folder / f"card_prices_{number}.csv").write_text(text)
-        loader.drain(read_landing(spark, str(tmp_path), str(folder)))
+        loader.drain(LandingFolder(spark, str(folder)))
         assert len(loader.processed_files().inputFiles()) == number.bit_count()
     assert loader.rows().count() == loader.processed_files().count() == 6
 
@@ -151,7 +148,35 @@ def test_a_refresh_after_a_load_counts_every_tick_once(spark, tmp_path, out_name
     add_rows(tmp_path, "landing_files", [price_file("2", "700", day="2024-11-03")])
     spoil(out.glob("tables/price_ticks/rows/*/price_date=2024-11-04/part-*"))
     assert refreshed() == [700, 250]
-    assert days_written_last(out / "tables/refreshed_index") == ["2024-11-03"]
+    assert days_ranked_last(out / "tables/refreshed_index") == ["2024-11-03"]
+
+
+@pytest.mark.parametrize("out_name", ["", "out"])
+def test_a_refresh_takes_in_what_the_history_has_gained(spark, tmp_path, out_name):
+    data_dir, out = add_rows(tmp_path, "challenges", []), tmp_path / out_name
+    add_rows(tmp_path, "landing_files", [])
+    add_rows(tmp_path, "price_ticks", [tick("2024-09-27", 100), tick("2024-11-04", 100)])
+    refresh_market_reports(spark, data_dir, str(out))
+    back_dated = [tick("2024-09-27", 300), tick("2024-11-01", 50)]
+    add_rows(tmp_path, "price_ticks", back_dated)
+    rebuilt = rows_of(refresh_market_reports(spark, data_dir))
+    assert [row[2] for row in rebuilt] == [25, 50]
+    for _ in range(2):
+        assert rows_of(refresh_market_reports(spark, data_dir, str(out))) == rebuilt
+    assert days_ranked_last(out / "tables/refreshed_index") == ["2024-09-27", "2024-11-01"]
+
+
+def test_a_rewritten_history_is_compared_and_refused_if_it_lost_ticks(spark, tmp_path):
+    data_dir = add_rows(tmp_path, "price_ticks", [tick("2024-10-01", 1), tick("2024-10-02", None)])
+    (file,), target = (tmp_path / "price_ticks.parquet").iterdir(), Warehouse(spark)
+    ticks, loader = pq.read_table(file), loaders.price_loader(target)
+    loaders.copy_history(spark, data_dir, loader)
+    pq.write_table(ticks.take([0, 1, 1]), file)
+    loaders.copy_history(spark, data_dir, loader)
+    pq.write_table(ticks.take([1, 1, 1]), file)
+    with pytest.raises(ValueError, match="1 copied ticks have left"):
+        loaders.copy_history(spark, data_dir, loader)
+    assert rows_of(loader.rows().select("price")) == [(None,), (None,), (1,)]
 
 
 def test_the_base_day_is_read_from_its_own_partition(spark, tmp_path):

@@ -16,6 +16,7 @@ from tests.support import (
     add_rows,
     assert_matches_definition,
     at,
+    days_ranked_last,
     days_written_last,
     landed,
     rows_of,
@@ -147,10 +148,16 @@ def test_a_stream_without_ticks_to_read_says_so(spark, tmp_path):
     ],
 )
 def test_one_late_tick_reads_and_rewrites_only_its_own_day(spark, tmp_path, name):
-    data_dir = add_rows(
-        tmp_path, "price_ticks", [tick("2024-09-27 12:00", 5), tick("2024-10-09 12:00", 5)]
-    )
+    ticks = [tick("2024-09-27 12:00", 5), tick("2024-10-08 12:00", 9), tick("2024-10-09 12:00", 5)]
+    data_dir = add_rows(tmp_path, "price_ticks", ticks)
     JOBS[name](spark, data_dir, data_dir)
     spoil(tmp_path.glob("tables/*/rows/*/price_date=2024-10-09/**/part-*"))
     JOBS[name](spark, add_rows(tmp_path, "price_ticks", [tick("2024-09-27 13:00", 4)]), data_dir)
-    assert days_written_last(tmp_path / "tables" / STREAMS[name][1]) == ["2024-09-27"]
+    table, days = tmp_path / "tables" / STREAMS[name][1], ["2024-09-27"]
+    if name == "stream_price_index":
+        assert days_ranked_last(table) == days
+        table = tmp_path / "tables/index_candidates"
+    if name == "stream_price_drop_alerts":
+        # A new low decides the alert of the next day too.
+        days.append("2024-09-28")
+    assert days_written_last(table) == days

@@ -4,14 +4,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardtape.sources import files, tables
+from cardtape.sources import files
+from cardtape.sources.catalog import PartitionedTable
 from cardtape.sources.scratch import materialize, materialize_outcome
-from cardtape.sources.tables import KEPT_VERSIONS_SETTING, DailyTable, Table
+from cardtape.sources.tables import KEPT_VERSIONS_SETTING, Table
 from tests.support import Stopped, rows_of, stop_before_commit
 
 SCHEMA = "key string, value int"
 
 
+def by_day(spark, folder, schema: str) -> PartitionedTable:
+    return PartitionedTable(spark, str(folder / "daily"), f"{schema}, price_date date", ["price_date"])
+
+
 @pytest.fixture
 def rows(spark):
     def build(values: str):
@@ -66,31 +71,58 @@ def test_a_write_replaces_or_empties_only_its_days(spark, tmp_path, rows, config
 
     configure({KEPT_VERSIONS_SETTING: "0"})
     first, second, third = (date(2024, 10, day) for day in (1, 2, 3))
-    table = DailyTable(spark, str(tmp_path / "daily"), f"{SCHEMA}, price_date date")
-    table.replace_days(dated("('a', 1), ('b', 2), ('c', 3)"), None, "first")
+    table = by_day(spark, tmp_path, SCHEMA)
+    table.replace_days(dated("('a', 1), ('b', 2), ('c', 3)"), [], "first")
     with stop_before_commit("daily"), pytest.raises(Stopped):
         table.replace_days(dated("('lost', 3)"), [third])
     table.replace_days(dated("(NULL, 1)"), [first, second])
     table.replace_days(dated("('again', 1)"), [first], "first")
     assert rows_of(table.read()) == [(None, 1, first), ("c", 3, third)]
     assert rows_of(table.read([second, third])) == [("c", 3, third)]
+    assert rows_of(table.read([])) == []
+
+
+def test_a_new_or_outdated_catalog_finds_the_current_days(spark, tmp_path, monkeypatch):
+    def ticks(days: int, store: str):
+        day = F.date_add(F.lit(date(2024, 10, 1)), F.col("id").cast("int")).alias("price_date")
+        return spark.range(days).select("id", day, F.lit(store).alias("store"))
+
+    def table() -> PartitionedTable:
+        schema = "id bigint, price_date date, store string"
+        return PartitionedTable(spark, str(tmp_path / "it's/daily"), schema, ["price_date", "store"])
+
+    table().replace_days(ticks(40, "live"), [])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(PartitionedTable, "_point", None)
+        table().replace_days(ticks(15, "archive"), [])
+    expected = rows_of(ticks(15, "archive").union(ticks(40, "live").where("id >= 15")))
+    assert rows_of(table().read()) == expected
+    spark.sql(f"DROP TABLE {table()._register(table().commits())}")
+    assert rows_of(table().read()) == expected
+    assert len(list(tmp_path.glob("it's/daily/rows/*/*/*/part-*"))) == 55
+
+
+def test_a_marked_append_shows_even_if_its_writer_stopped(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "move", None)
+        table.append(rows("('a', 1)"), "once")
+    table.append(rows("('a', 1)"), "once")
+    assert rows_of(table.read()) == [("a", 1)]
 
 
 @pytest.mark.parametrize(("count", "is_split"), [(100, False), (5_000_000, True)])
 def test_only_a_crowded_day_gets_several_files(spark, tmp_path, configure, count, is_split):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"})
-    table = DailyTable(spark, str(tmp_path), "id bigint, price_date date")
-    table.replace_days(spark.range(0, count, 1, 4).withColumn("price_date", F.current_date()), None)
+    table = by_day(spark, tmp_path, "id bigint")
+    table.replace_days(spark.range(0, count, 1, 4).withColumn("price_date", F.current_date()), [])
     assert (len(table.read().inputFiles()) > 1, table.read().count()) == (is_split, count)
 
 
-def test_an_application_bounds_its_own_old_versions_and_no_others(
-    spark, tmp_path, rows, configure, monkeypatch
-):
+def test_a_job_bounds_its_own_old_versions_and_no_others(spark, tmp_path, rows, configure):
     configure({KEPT_VERSIONS_SETTING: "1"})
+    Table(spark, str(tmp_path), SCHEMA).replace(rows("('earlier run', 0)"))
     table = Table(spark, str(tmp_path), SCHEMA)
-    table.replace(rows("('earlier run', 0)"))
-    monkeypatch.setattr(tables, "_own_folders", set())
     for version in range(1, 5):
         table.replace(rows(f"('a', {version})"))
     kept = sorted(int(folder.name[7:16]) for folder in (tmp_path / "rows").iterdir())
