@@ -1,23 +1,37 @@
-"""A relational database, reached over JDBC."""
+"""A relational database, reached over JDBC.
 
-from collections.abc import Mapping
-from contextlib import closing
+Spark commits each task's rows on its own, so its writer alone would let readers see half a load.
+Here tasks write only to staging tables. The database itself then moves the rows into place, with
+set-wise statements in one transaction.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardtape.session import is_local, use_utc
+from cardtape.sources import ranges
+from cardtape.sources.scratch import cached
+from cardtape.sources.tables import no_rows
 
 _SETTING_PREFIX = "spark.cardtape.jdbc."
 
-# Derby ships with Spark. In this form it lives inside the JVM and opens no port.
-_IN_PROCESS_URL = "jdbc:derby:memory:cardtape;create=true"
-
-# `numPartitions` bounds the connections that a write opens at once.
+# `numPartitions` bounds the connections that a read or a write opens at once.
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
+# Databases differ on whether case and trailing spaces matter, and some cannot compare long text at
+# all. So rows are matched by a digest of their key and ordered by a number, both in hexadecimal.
+ROW_KEY, ROW_ORDER = "row_key", "row_order"
+_HEX_TYPES = {ROW_KEY: "VARCHAR(64)", ROW_ORDER: "VARCHAR(4000)"}
+
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -27,10 +41,11 @@ class Database:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, home: str = "") -> "Database":
         """Connect by `spark.cardtape.jdbc.url`, `.user`, `.password` and any other option.
 
-        A local session without a URL gets a database that only its own process can see.
+        A local session without a URL gets Derby, which ships with Spark, inside its own process.
+        That opens no port. It is kept under the output folder `home`, or else in memory.
         """
         options = {
             name.removeprefix(_SETTING_PREFIX): value
@@ -39,63 +54,156 @@ class Database:
         }
         if "url" not in options and not is_local(spark):
             raise ValueError(f"set {_SETTING_PREFIX}url to a database that all executors reach")
-        return cls(spark, {**_DEFAULT_OPTIONS, "url": _IN_PROCESS_URL, **options})
+        place = f"memory:cardtape_{sha256(home.encode()).hexdigest()[:12]}"
+        if home.startswith("file:"):
+            place = f"{home.removeprefix('file:')}/database"
+        return cls(spark, {**_DEFAULT_OPTIONS, "url": f"jdbc:derby:{place};create=true", **options})
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows in one transaction, keeping its grants and indexes.
+    @property
+    def connections(self) -> int:
+        return int(self.options["numPartitions"])
 
-        The rows first go to a staging table and are counted there, so that a failure at any
-        point leaves readers the old rows.
-        """
-        use_utc(self.spark)
-        rows, staging = _cast_all(rows, "timestamp", "timestamp_ntz"), f"{name}_{uuid4().hex[:8]}"
-        self._append(rows.limit(0), staging)
-        try:
-            self._append(rows, staging)
-            # A task that is lost just after its commit is run again and inserts its rows twice.
-            (staged,) = self.query(f"SELECT count(*) AS total FROM {staging}").first()
-            if staged != rows.count():
-                raise RuntimeError(f"{staged} rows arrived for {name}, not those sent; try again")
-            self._append(rows.limit(0), name)
-            columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
-            copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}"
-            self._transact(f"DELETE FROM {name}", copy)
-        finally:
-            self._transact(f"DROP TABLE {staging}")
-
-    def query(self, text: str, **read_options: str) -> DataFrame:
+    def quote(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def query(self, text: str, split_by: str | None = None, **read_options: str) -> DataFrame:
         """Run a query in the database's own SQL dialect.
 
-        One task fetches the result, unless the options split it by Spark's `partitionColumn`,
-        `lowerBound` and `upperBound`.
+        With `split_by`, a column of numbers or times or the row key, the database is first asked
+        how its values are spread. Several tasks then each fetch a range with about as many rows.
+        They do not share a snapshot, so rows that are written meanwhile may be seen in part.
         """
+        if split_by is None:
+            return self.fetch(text, None, **read_options)
+        return self.fetch(text, ranges.balanced(self, text, split_by), **read_options)
+
+    def fetch(self, text: str, conditions: Sequence[str] | None, **read_options: str) -> DataFrame:
+        """A query's rows, with a task for each of the conditions. No row may meet two of them."""
         use_utc(self.spark)
-        reader = self.spark.read.format("jdbc").options(**{**self.options, **read_options})
-        rows = reader.load(dbtable=f"({text}) fetched", preferTimestampNTZ=True)
+        options = {**self.options, **read_options, "preferTimestampNTZ": "true"}
+        url, table = options.pop("url"), f"({text}) fetched"
+        rows = self.spark.read.jdbc(url, table, predicates=conditions, properties=options)
         return _cast_all(rows, "timestamp_ntz", "timestamp")
 
-    def _append(self, rows: DataFrame, table: str) -> None:
-        """Insert the rows, creating the table if it is missing."""
-        rows.write.format("jdbc").options(**self.options).save(mode="append", dbtable=table)
-
-    def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+    def create_table(self, name: str, schema: StructType | str, is_keyed: bool = False) -> None:
+        """Create a table unless it exists. The row key of a keyed one is its primary key."""
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(self._settings(name))
+        with closing(self._connect()) as connection:
+            if jdbc.JdbcUtils.tableExists(connection, options):
+                return
+        columns, dialect = [], self._dialect()
+        shape = _cast_all(no_rows(self.spark, schema), "timestamp", "timestamp_ntz")
+        for column in shape._jdf.schema().fields():
+            kind = jdbc.JdbcUtils.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+            rule = " NOT NULL PRIMARY KEY" if is_keyed and column.name() == ROW_KEY else ""
+            columns.append(f"{self.quote(column.name())} {_HEX_TYPES.get(column.name(), kind)}{rule}")
+        self.transact(f"CREATE TABLE {name} ({', '.join(columns)})")
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator["Staged"]:
+        """The rows, each exactly once, in a table of their own that is dropped afterwards.
+
+        A task that is lost just after its commit is run again and inserts its rows twice. So the
+        rows are counted on both sides, and sent again if the counts differ.
+        """
+        use_utc(self.spark)
+        writer_options = {**self.options, "preferTimestampNTZ": "true"}
+        with cached(_cast_all(rows, "timestamp", "timestamp_ntz")) as sent:
+            expected = sent.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                name = f"staged_{uuid4().hex[:16]}"
+                self.create_table(name, sent.schema)
+                try:
+                    if expected:
+                        _insert(sent, name, writer_options)
+                    if (arrived := self.count(name)) == expected:
+                        yield Staged(self, name, sent.columns)
+                        return
+                finally:
+                    self.transact(f"DROP TABLE {name}")
+        raise RuntimeError(f"{arrived} rows arrived in the database instead of {expected}")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add all the rows to a table or none, creating the table if it is missing."""
+        with self.staged(rows) as staged:
+            self.create_table(name, rows.schema)
+            self.transact(staged.insert_into(name))
 
-    def _transact(self, *statements: str) -> None:
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's rows in one transaction, keeping its grants and indexes."""
+        with self.staged(rows) as staged:
+            self.create_table(name, rows.schema)
+            self.transact(f"DELETE FROM {name}", staged.insert_into(name))
+
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        with closing(self._connect()) as connection:
+            statement = connection.createStatement()
+            found = statement.executeQuery(f"SELECT count(*) FROM {table} WHERE {condition}")
+            found.next()
+            return found.getLong(1)
+
+    def transact(self, *statements: str) -> None:
         """Run statements that Spark's writer has no form for, all or none."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
                     connection.createStatement().execute(statement)
                 connection.commit()
-            except Exception:
+            except BaseException:
                 connection.rollback()
                 raise
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _settings(self, table: str):
+        return self.spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": table})
+
+    def _connect(self):
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(self._settings("unused"))
+        return self._dialect().createConnectionFactory(options).apply(-1)
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A staging table, and the standard SQL that moves its rows into another table."""
+
+    database: Database
+    name: str
+    columns: Sequence[str]
+
+    def insert_into(self, table: str) -> str:
+        columns = ", ".join(map(self.database.quote, self.columns))
+        return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {self.name}"
+
+    def merge_into(self, table: str, keep: Sequence[str] = (), touch: Sequence[str] = ()) -> str:
+        """Insert new row keys, and overwrite the rows that come earlier in the row order.
+
+        A stored row never loses its `keep` columns. It takes the `touch` columns from any match.
+        """
+        quote = self.database.quote
+
+        def assign(columns: Sequence[str]) -> str:
+            return ", ".join(f"{name} = arrived.{name}" for name in map(quote, columns))
+
+        payload = [name for name in self.columns if name not in (ROW_KEY, *keep)]
+        key, order, names = quote(ROW_KEY), quote(ROW_ORDER), list(map(quote, self.columns))
+        clauses = [
+            f"MERGE INTO {table} held USING {self.name} arrived ON held.{key} = arrived.{key}",
+            f"WHEN MATCHED AND arrived.{order} > held.{order} THEN UPDATE SET {assign(payload)}",
+            f"WHEN MATCHED THEN UPDATE SET {assign(touch)}" if touch else "",
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)})",
+            f"VALUES ({', '.join(f'arrived.{name}' for name in names)})",
+        ]
+        return " ".join(clauses)
+
+
+def _insert(rows: DataFrame, table: str, options: Mapping[str, str]) -> None:
+    rows.write.format("jdbc").options(**options).save(mode="append", dbtable=table)
+
 
 def _cast_all(rows: DataFrame, old_type: str, new_type: str) -> DataFrame:
     names = [name for name, kind in rows.dtypes if kind == old_type]
