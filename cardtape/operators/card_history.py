@@ -38,7 +38,7 @@ def trailing_card_means(ticks: DataFrame, as_of: datetime) -> DataFrame:
 def price_periods(ticks: DataFrame) -> DataFrame:
     """Runs of observations at one price. A run ends where the next begins; the last is open."""
     starts = (
-        _observations(ticks)
+        observations(ticks)
         .scan(
             previous=ordered.previous("price"),
             place=ordered.sum_before(F.lit(1)),
@@ -62,7 +62,7 @@ def best_trades(ticks: DataFrame) -> DataFrame:
     The best purchase for a sale is the cheapest observation before it.
     """
     cheapest_so_far = ordered.min_before(F.struct("price", "dttm_price"))
-    sales = _observations(ticks).scan(purchase=cheapest_so_far).rows()
+    sales = observations(ticks).scan(purchase=cheapest_so_far).rows()
     gain = (F.col("price") - F.col("purchase.price")).cast(PRICE_TYPE)
     trade = F.struct(
         F.col("purchase.dttm_price").alias("bought_at"),
@@ -97,6 +97,6 @@ def outliers(ticks: DataFrame, factor: int = 2) -> DataFrame:
     )
 
 
-def _observations(ticks: DataFrame) -> OrderedGroups:
+def observations(ticks: DataFrame) -> OrderedGroups:
     """Each card's lowest offer at every capture time, in time order."""
     return OrderedGroups.of(offers(ticks), ["p_oid"], ["dttm_price"], price=F.min("price"))

@@ -1,19 +1,20 @@
 """Squad challenges: what they cost, what they demand and when they end."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtape.functions.amounts import newest_price, parse_amount
+from cardtape.functions.amounts import newest_price, parse_amount, ratio
 from cardtape.functions.text import matches, strip, strip_lines
-from cardtape.functions.times import QUARTER_HOUR, floor_time, instant, price_date
+from cardtape.functions.times import DAY, QUARTER_HOUR, floor_time, instant, price_date
 from cardtape.market import SQUAD_SIZE, SUMMARY_SEGMENT
 from cardtape.operators.costly import compute_once
 from cardtape.operators.fodder import carry_forward, daily_rating_prices
 from cardtape.operators.index import bucket_prices
 from cardtape.operators.skew import look_up
+from cardtape.operators.upserts import LOAD_ORDER
 from cardtape.sources.schemas import CHALLENGE_KEY
 from cardtape.sources.scratch import materialize
 
@@ -105,6 +106,81 @@ def daily_demand(segments: DataFrame, ticks: DataFrame) -> DataFrame:
     return demand.join(prices, ["demand_date", "rating"], "left")
 
 
+def price_impact(segments: DataFrame, ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
+    """How each demanded rating's price moved when a challenge appeared, against all other ratings.
+
+    Prices are the mean buckets of the `span`, in whole quarter hours, before and from its first
+    scrape. Buckets start on quarter hours, so challenges of one quarter hour share their prices.
+    """
+    firsts = segments.groupBy("sbc_link").agg(F.min("scrape_timestamp").alias("scrape_timestamp"))
+    squads = look_up(segments, materialize(firsts), firsts.columns)
+    squads = _rated_squads(squads.where(~F.col("segment_name").eqNullSafe(SUMMARY_SEGMENT)))
+    seen = F.col("scrape_timestamp")
+    slot = floor_time(seen + (QUARTER_HOUR - timedelta.resolution), QUARTER_HOUR).alias("slot")
+    demands = squads.groupBy("sbc_link", seen.alias("first_seen_at"), slot)
+    demands = materialize(demands.agg(F.collect_set("rating").alias("demanded")))
+    moves = _moves_around(demands.select("slot").distinct(), bucket_prices(ticks), span)
+
+    def is_other(move: Column) -> Column:
+        return ~F.array_contains("demanded", move["rating"]) & move["price_ratio"].isNotNull()
+
+    others = F.filter("moves", is_other)["price_ratio"]
+    other_ratio = ratio(F.aggregate(others, F.lit(0.0), lambda a, b: a + b), F.size(others))
+    own = F.get(F.filter("moves", lambda move: move["rating"] == F.col("rating")), 0)
+    return (
+        look_up(demands, materialize(moves), ["slot"], "left")
+        .withColumn("other_ratio", other_ratio)
+        .withColumn("rating", F.explode("demanded"))
+        .withColumn("own", own.dropFields("rating"))
+        .select("sbc_link", "rating", "first_seen_at", "own.*", "other_ratio")
+    )
+
+
+def catalog(challenges: DataFrame, segments: DataFrame, summarized: DataFrame) -> DataFrame:
+    """Each challenge with what its detail page says; null where it has none.
+
+    `segments` are loaded records of one scrape per link. For a link in `summarized`, the first of
+    them is the summary, and all others are squads.
+    """
+    first = F.min_by(F.struct("reward", "segment_cost"), F.struct(*LOAD_ORDER)).alias("first")
+    lines = F.array_distinct(F.flatten(F.collect_set("requirements")))
+    pages = segments.groupBy("sbc_link").agg(
+        F.max("scrape_timestamp").alias("detail_scraped_at"),
+        first,
+        F.count("*").alias("records"),
+        F.sort_array(lines).alias("requirements"),
+    )
+    has_summary = F.col("has_summary").isNotNull()
+    marked = pages.join(summarized.withColumn("has_summary", F.lit(True)), "sbc_link", "left")
+    details = marked.select(
+        "sbc_link",
+        "detail_scraped_at",
+        F.when(has_summary, F.col("first.reward")).alias("reward"),
+        F.when(has_summary, F.col("first.segment_cost")).alias("detail_cost"),
+        (F.col("records") - has_summary.cast("int")).cast("int").alias("squads"),
+        "requirements",
+    )
+    listed = (*CHALLENGE_KEY, "total_challenges", "price", "sbc_link", "dttm_scraped")
+    found = look_up(challenges, materialize(details), ["sbc_link"], "left")
+    return found.select(*listed, *details.columns[1:])
+
+
+def _moves_around(slots: DataFrame, buckets: DataFrame, span: timedelta) -> DataFrame:
+    """For each `slot`, the `moves` of all ratings: a few numbers for each that has prices."""
+    reach = span // QUARTER_HOUR
+    steps = buckets.withColumn("step", F.explode(F.sequence(F.lit(1 - reach), F.lit(reach))))
+    slot = F.col("rounded_date") + F.col("step") * F.lit(QUARTER_HOUR)
+    near = steps.withColumn("slot", slot).join(slots, "slot", "left_semi")
+    is_before = F.col("step") > 0
+    means = near.groupBy("slot", "rating").agg(
+        F.avg(F.when(is_before, F.col("avg_price"))).alias("price_before"),
+        F.avg(F.when(~is_before, F.col("avg_price"))).alias("price_after"),
+    )
+    price_ratio = ratio(F.col("price_after"), F.col("price_before")).alias("price_ratio")
+    move = F.struct("rating", "price_before", "price_after", price_ratio)
+    return means.groupBy("slot").agg(F.sort_array(F.collect_list(move)).alias("moves"))
+
+
 def _newest_scrapes(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of each key's newest scrape, without bringing its history together."""
     newest = segments.groupBy(*keys).agg(F.max("scrape_timestamp").alias("scrape_timestamp"))

@@ -1,6 +1,6 @@
 """Reports on single cards."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardtape.functions.times import DAY, in_utc
 from cardtape.market import DEFAULT_AS_OF
 from cardtape.operators import card_history, cards
+from cardtape.operators.backtest import dip_trades
 from cardtape.operators.fair_prices import fair_prices
 from cardtape.operators.families import find_families
 from cardtape.operators.squads import cheapest_elevens
@@ -83,6 +84,13 @@ def best_trade_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_history.best_trades(read_ticks(spark, data_dir))
 
 
+def backtest_dip_buying(
+    spark: SparkSession, data_dir: str, lookback: timedelta = 7 * DAY, dip_percent: int = 10
+) -> DataFrame:
+    """Replay buying each card below its recent average and selling it on recovery."""
+    return dip_trades(read_ticks(spark, data_dir), lookback, dip_percent)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag mistyped or manipulated prices: above twice or below half the card's median."""
     return card_history.outliers(read_ticks(spark, data_dir))

@@ -36,3 +36,9 @@ def fodder_demand_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each day's challenge demand for a rating beside that rating's fodder price."""
     segments = read_table(spark, data_dir, "challenge_segments")
     return challenges.daily_demand(segments, read_ticks(spark, data_dir))
+
+
+def challenge_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fodder prices move when a challenge appears, for its ratings and for others."""
+    segments = read_table(spark, data_dir, "challenge_segments")
+    return challenges.price_impact(segments, read_ticks(spark, data_dir))
