@@ -51,6 +51,17 @@ def chart_lines(series: DataFrame) -> DataFrame:
     )
 
 
+def series_overview(series: DataFrame, summary: DataFrame) -> DataFrame:
+    """For each rating of the summary, its number of points, their start and the newest index."""
+    lines = series.groupBy("rating").agg(
+        F.count("*").alias("points"),
+        F.min("rounded_date").alias("first_point_at"),
+        F.max_by("index", "rounded_date").alias("latest_index"),
+    )
+    both = summary.join(lines, "rating", "left").fillna(0, "points")
+    return both.select(*lines.columns, "avg_price_last_week")
+
+
 def cut_into_ranges(index: DataFrame) -> DataFrame:
     """The index rows of each chart range, counted back from the newest row of any rating."""
     newest = index.select(F.max("rounded_date")).scalar()
