@@ -6,9 +6,10 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from cardtape.jobs import JOBS
+from cardtape.jobs import FOLDER_JOBS, JOBS
 from cardtape.session import build_session
 
+_ALL_JOBS = JOBS | FOLDER_JOBS
 _UNITS = {"m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -19,6 +20,11 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[text[-1]]: int(text[:-1])})
 
 
+def times(text: str) -> list[datetime]:
+    """Times with commas between them."""
+    return [datetime.fromisoformat(part.strip()) for part in text.split(",") if part]
+
+
 _PARSERS = {
     str: str,
     str | None: str,
@@ -26,38 +32,52 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     timedelta: duration,
+    Sequence[datetime]: times,
     Mapping[str, object]: json.loads,
 }
 
+_FOLDERS = {
+    "data_dir": "the folder that holds the input tables",
+    "out_dir": "the output folder to work on",
+}
+
 _HELP = {
     "out_dir": "where to store the output (default: a trial run in scratch space)",
     "landing_dir": "a folder of landed files (default: the landing_files table)",
+    "processed_dir": "move handled files from the landing folder to here (default: leave them)",
     "manifest": "a challenge list in CSV or Parquet (default: the challenge_links table)",
     "as_of": "the reporting time in UTC (default: now)",
     "every": "keep running and look for input at this interval, such as '1 minute'",
-    "max_age": "leave extracts younger than this alone, such as 1h (default: none)",
+    "max_age": "leave extracts younger than this alone, such as 1h (default: %(default)s)",
     "keep": "how much history stays live (default: 30d)",
+    "run_times": "when to publish, with commas between the times",
+    "load_ends": "the arrival times that divide the loads, with commas between them",
+    "card": "the card's key",
+    "rating": "the cards' rating",
+    "since": "the start of the period in UTC",
+    "until": "the first moment after the period",
     "query": "the SQL to run, with :name for each parameter",
     "parameters": "the parameters' values, as a JSON object",
 }
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = _ALL_JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's plain parameters."""
     parser = argparse.ArgumentParser(prog="cardtape", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.add_argument("--save", help="a new folder to write the result to, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = _ALL_JOBS) -> None:
     options = vars(build_parser(jobs).parse_args(arguments))
     job, show, save = jobs[options.pop("job")], options.pop("show"), options.pop("save")
     spark = build_session()
@@ -75,5 +95,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             f"--{parameter.name.replace('_', '-')}",
             type=_PARSERS[parameter.annotation],
             default=datetime.now(timezone.utc) if parameter.name == "as_of" else parameter.default,
+            required=parameter.default is parameter.empty,
             help=_HELP.get(parameter.name, "default: %(default)s"),
         )

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from cardtape.plans import (
     capture,
     cards,
+    chains,
     challenges,
+    databases,
     fodder,
     indexes,
+    layout,
     loading,
     modelling,
     publishing,
     refresh,
+    serving,
     upkeep,
 )
 from cardtape.streaming import ingest, monitors
@@ -23,35 +27,42 @@ from cardtape.streaming import ingest, monitors
 _MODULES = (
     capture,
     loading,
+    databases,
     indexes,
     publishing,
+    serving,
     refresh,
+    chains,
     fodder,
     cards,
     challenges,
     upkeep,
+    layout,
     modelling,
     ingest,
     monitors,
 )
 
 
-def _is_job(name: str, member: object) -> bool:
-    """A job is a public function from `spark` and `data_dir` to a DataFrame."""
+def _is_job(name: str, member: object, folder: str) -> bool:
+    """A job is a public function from `spark` and a folder to a DataFrame."""
     if name.startswith("_") or not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
     inputs = list(signature.parameters)[:2]
-    return inputs == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return inputs == ["spark", folder] and signature.return_annotation is DataFrame
 
 
-def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_of(*modules: ModuleType, folder: str = "data_dir") -> dict[str, Callable[..., DataFrame]]:
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if _is_job(name, member) and member.__module__ == module.__name__
+        if _is_job(name, member, folder) and member.__module__ == module.__name__
     }
 
 
 JOBS = jobs_of(*_MODULES)
+
+# These need no input tables. They work on what is in an output folder, or in a database.
+FOLDER_JOBS = jobs_of(*_MODULES, folder="out_dir")

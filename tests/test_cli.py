@@ -3,13 +3,13 @@ from datetime import date, timedelta
 import pytest
 
 from cardtape import cli
-from cardtape.jobs import JOBS
+from cardtape.jobs import FOLDER_JOBS, JOBS
 from tests.support import add_rows, at, rows_of, tick
 
 
 def test_every_job_is_listed_with_its_purpose():
     listing = cli.build_parser().format_help()
-    assert all(name in listing and job.__doc__ for name, job in JOBS.items())
+    assert all(name in listing and job.__doc__ for name, job in (JOBS | FOLDER_JOBS).items())
 
 
 def test_options_follow_the_parameters_of_the_job():
@@ -22,6 +22,16 @@ def test_options_follow_the_parameters_of_the_job():
         parse(["archive_old_ticks", "data", "--keep", "soon"])
 
 
+def test_a_job_on_an_output_folder_needs_its_own_arguments():
+    parse, period = cli.build_parser().parse_args, ["--since", "2024-10-01", "--until", "2024-10-02"]
+    options = parse(["fetch_card_prices", "out", "--card", "ada", *period])
+    assert (options.out_dir, options.card, options.since) == ("out", "ada", at("2024-10-01"))
+    with pytest.raises(SystemExit):
+        parse(["fetch_card_prices", "out", *period])
+    options = parse(["serve_stored_reports", "data", "--run-times", "2024-11-01, 2024-11-02 06:00"])
+    assert options.run_times == [at("2024-11-01"), at("2024-11-02 06:00")]
+
+
 def test_a_job_prints_and_saves_its_result(spark, tmp_path, capsys):
     data_dir = add_rows(tmp_path, "price_ticks", [tick("2024-10-01", 750)])
     cli.main(["daily_fodder_price", data_dir, "--save", str(tmp_path / "result")])
