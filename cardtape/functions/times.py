@@ -1,6 +1,7 @@
 """Time buckets, capture phases and calendar parts. All times are UTC."""
 
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta, timezone
 from enum import IntEnum
 
 from pyspark.sql import Column
@@ -56,6 +57,12 @@ def price_date(time: Column | str = "dttm_price") -> Column:
     return F.to_date(time).alias("price_date")
 
 
+def is_on(days: Iterable[date], day: str = "price_date") -> Column:
+    """True where a date, given as SQL, is one of the days."""
+    listed = ", ".join(f"DATE '{one}'" for one in days)
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
 def day_name(time: Column | str, pad: bool = True) -> Column:
     """The English name of the day, by default padded on the right to nine characters."""
     name = F.date_format(time, "EEEE")

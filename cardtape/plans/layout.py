@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtape.functions.times import in_utc, instant
+from cardtape.functions.times import in_utc, instant, is_on
 from cardtape.operators import normalized
 from cardtape.operators.calendars import days_of
 from cardtape.operators.skew import look_up
@@ -46,7 +46,7 @@ class NormalizedHistory:
             sizes = [rows.groupBy("price_date").count() for rows in (ticks, held)]
             if not (days := days_of(sizes[0].subtract(sizes[1]), "price_date")):
                 return
-            ticks, held = (rows.where(F.col("price_date").isin(days)) for rows in (ticks, held))
+            ticks, held = (rows.where(is_on(days)) for rows in (ticks, held))
         with short_lived(history.sparkSession):
             cards = materialize(normalized.extend_cards(self.cards(), ticks, load_no))
 

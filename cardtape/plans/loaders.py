@@ -7,6 +7,7 @@ stop at any point therefore neither loses a file nor lets it be loaded twice.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from cardtape.sources.warehouse import Warehouse
 
 _LOG_SCHEMA = f"{VERDICT_SCHEMA}, drain_no int"
 
-# A commit's label is one of these words, the number of the drain so far and its own number.
+# A commit's label is one of these words, the number of drains so far and its own number.
 _DRAIN, _COPY = "drain", "copy"
 
 
@@ -50,15 +51,15 @@ class Loader:
             return self._log(commits).where(F.col("file_name").between(first, last))
 
         with short_lived(self.table.spark):
-            batches, log = [source.listed.where(self.layout.owns_file())], self._log([])
-            if commits:
+            batches, logs = [source.listed.where(self.layout.owns_file())], []
+            if drain_no > 1:
                 pending, log = work_list(source, self.layout, log_between)
-                batches = source.open(pending)
+                batches, logs = source.open(pending), [log]
             for files in batches:
                 with checked_batch(files, self.layout) as batch:
                     if batch:
                         commits.append(self._commit(batch, drain_no, commits))
-        source.retire(lambda: log.union(self._log(commits, known)))
+        source.retire(lambda: reduce(DataFrame.union, logs, self._log(commits, known)))
 
     def rows(self) -> DataFrame:
         return self.table.read().drop("record_no", "loaded_at", *self.table.partition_by)
@@ -93,8 +94,9 @@ class Loader:
 
     def _next_list(self, files: DataFrame, commits: Sequence[Commit]) -> Attachments:
         """The list for the commit after these. It is sorted, so a range of names reads little."""
-        listed = files.unionByName(self._log(commits, len(commits) & (len(commits) + 1)))
-        return {"processed_files": listed.hint("rebalance").sortWithinPartitions("file_name")}
+        if len(commits) % 2:
+            files = files.unionByName(self._log(commits, len(commits) & (len(commits) + 1)))
+        return {"processed_files": files.hint("rebalance").sortWithinPartitions("file_name")}
 
     def _commit(self, batch: Batch, drain_no: int, commits: Sequence[Commit]) -> Commit:
         files = batch.verdicts.withColumn("drain_no", F.lit(drain_no))
@@ -177,12 +179,14 @@ def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
         return
     else:
         raise FileNotFoundError(f"{data_dir} holds no table price_ticks")
-    origin = price_loader(Warehouse(spark, data_dir))
-    loaded = origin.table.read(parts.loads(added)).join(target._loaded_files(), "file_name", "anti")
-    files = origin._log(parts.writes).join(target._log(commits), "delivery", "left_anti")
+    origin = Loader(PRICES, parts.table)
+    loaded, files = origin.table.read(parts.loads(added)), origin._log(parts.writes)
+    if _drains(commits):
+        loaded = loaded.join(target._loaded_files(), "file_name", "left_anti")
+        files = files.join(target._log(commits), "delivery", "left_anti")
     target.table.append(
         loaded.unionByName(plain, allowMissingColumns=True),
-        f"{_COPY}-{_drains(commits)}-{len(commits)}",
+        f"{_COPY}-{max(_drains(commits), _drains(parts.writes))}-{len(commits)}",
         {**target._next_list(files, commits), **parts.attachment()},
         earlier=commits,
     )
@@ -197,5 +201,5 @@ def _not_yet_copied(plain: DataFrame, target: Loader) -> DataFrame:
 
 def _drains(commits: Sequence[Commit]) -> int:
     """How many drains have handled any file."""
-    _, *numbers = commits[-1].label.split("-") if commits else [""]
-    return int(numbers[0]) if len(numbers) == 2 else 0
+    numbers = commits[-1].label.split("-")[1:] if commits else []
+    return int(numbers[0]) if len(numbers) == 2 else len(commits)

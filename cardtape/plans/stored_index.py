@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtape.functions.times import is_on
 from cardtape.operators.calendars import days_of
 from cardtape.operators.index import REGULAR, bucket_prices, eligible_ticks, index_rows, with_index
 from cardtape.sources.history import HistoryParts
@@ -53,9 +54,9 @@ class StoredIndex:
 
     def _revised(self, history: DataFrame, days: Sequence[date] | None) -> DataFrame:
         commits = self.table.commits()
-        ticks = history if days is None else history.where(F.col("price_date").isin(days))
+        ticks = history if days is None else history.where(is_on(days))
         buckets = bucket_prices(ticks).withColumn("revision", F.lit(len(commits)))
-        if days is not None:
+        if commits and days is not None:
             stored = self.table.read(commits[-1:]).select(*buckets.columns)
-            buckets = stored.where(~F.to_date("rounded_date").isin(days)).union(buckets)
+            buckets = stored.where(~is_on(days, "to_date(rounded_date)")).union(buckets)
         return with_index(buckets, REGULAR.series, REGULAR.base_day)

@@ -6,6 +6,7 @@ its name.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cardtape.operators import landing
 from cardtape.operators.costly import use_all_cores
 from cardtape.operators.skew import hot_group_min_rows
+from cardtape.session import run_together
 from cardtape.sources.landing import Landing
 from cardtape.sources.layouts import Layout
 from cardtape.sources.scratch import cached, materialize
@@ -72,15 +74,15 @@ def work_list(
 def checked_batch(files: DataFrame, layout: Layout) -> Iterator[Batch | None]:
     """Check the files once for all that is stored of them. Without files there is no batch."""
     with cached(landing.check_files(use_all_cores(files, "file_name"), (layout,))) as checked:
-        largest_file, size = checked.agg(F.max("records"), F.sum("records")).first()
-        if size is None:
-            yield None
-            return
-        limit = hot_group_min_rows(checked)
-        pieces = landing.split_large_files(checked, limit) if largest_file > limit else checked
-        yield Batch(
-            landing.verdicts(checked, "delivery"),
-            landing.sound_records(pieces, layout),
-            landing.rejected_records(pieces, layout, "delivery"),
-            size,
-        )
+        sizes = checked.agg(F.max("records"), F.sum("records")).first
+        # Building the plans takes about as long as checking a small batch, so both go on at once.
+        actions = [sizes, partial(_outcome, checked, layout)]
+        (largest_file, size), outcome = run_together(files.sparkSession, actions)
+        if (largest_file or 0) > (limit := hot_group_min_rows(checked)):
+            outcome = _outcome(landing.split_large_files(checked, limit), layout)
+        yield None if size is None else Batch(landing.verdicts(checked, "delivery"), *outcome, size)
+
+
+def _outcome(checked: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    rejected = landing.rejected_records(checked, layout, "delivery")
+    return landing.sound_records(checked, layout), rejected

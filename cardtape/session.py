@@ -60,8 +60,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
 
     All have ended by the time their results, or the first failure, are passed on.
     """
-    if len(actions) == 1:
-        return [actions[0]()]
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -5,14 +5,16 @@ no file is overwritten. Each output folder has a namespace of its own. A catalog
 a table yet, or has missed a write, is brought up to date when the table is next used.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cardtape.functions.times import is_on
+from cardtape.session import run_together
 from cardtape.sources import files
 from cardtape.sources.tables import Check, Commit, Table, Writes, no_rows
 
@@ -31,16 +33,24 @@ class PartitionedTable(Writes):
         if not (commits := self.commits()):
             return no_rows(self.spark, self.schema)
         rows = self.spark.table(self._register(commits))
-        return rows if days is None else rows.where(F.col("price_date").isin(*days))
+        return rows if days is None else rows.where(is_on(days))
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[date], label: str = "", check: Check | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[date],
+        label: str = "",
+        check: Check | None = None,
+        meanwhile: Iterable[Callable[[], object]] = (),
     ) -> None:
-        """Let the rows stand for those days and their own, unless the label is already written."""
+        """Let the rows stand for those days and their own, unless the label is already written.
+
+        The actions `meanwhile` run beside the write, which counts only once they have ended.
+        """
         earlier = self.commits()
         if commit := Commit.after(earlier, "days", label):
             folder = self._folder("rows", commit)
-            self._write_rows(rows, folder)
+            run_together(self.spark, [partial(self._write_rows, rows, folder), *meanwhile])
             if check:
                 check(self._as_written(folder))
             for emptied in {f"price_date={day}" for day in days} - {*self._partitions(folder)}:

@@ -13,7 +13,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardtape.session import is_local, use_utc
 from cardtape.sources import ranges
@@ -73,19 +72,17 @@ class Database:
         how its values are spread. Several tasks then each fetch a range with about as many rows.
         They do not share a snapshot, so rows that are written meanwhile may be seen in part.
         """
-        if split_by is None:
-            return self.fetch(text, None, **read_options)
-        return self.fetch(text, ranges.balanced(self, text, split_by), **read_options)
-
-    def fetch(self, text: str, conditions: Sequence[str] | None, **read_options: str) -> DataFrame:
-        """A query's rows, with a task for each of the conditions. No row may meet two of them."""
         use_utc(self.spark)
+        conditions = None
+        if split_by:
+            column = (self.quote(split_by), dict(self.query(text).dtypes)[split_by])
+            conditions = ranges.balanced(self.query, text, *column, self.connections)
         options = {**self.options, **read_options, "preferTimestampNTZ": "true"}
         url, table = options.pop("url"), f"({text}) fetched"
         rows = self.spark.read.jdbc(url, table, predicates=conditions, properties=options)
         return _cast_all(rows, "timestamp_ntz", "timestamp")
 
-    def create_table(self, name: str, schema: StructType | str, is_keyed: bool = False) -> None:
+    def create_table(self, name: str, schema: str, is_keyed: bool = False) -> None:
         """Create a table unless it exists. The row key of a keyed one is its primary key."""
         jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         options = jdbc.JdbcOptionsInWrite(self._settings(name))
@@ -113,7 +110,7 @@ class Database:
             expected = sent.count()
             for _ in range(_STAGING_ATTEMPTS):
                 name = f"staged_{uuid4().hex[:16]}"
-                self.create_table(name, sent.schema)
+                self.create_table(name, sent.schema.toDDL())
                 try:
                     if expected:
                         _insert(sent, name, writer_options)
@@ -127,13 +124,13 @@ class Database:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add all the rows to a table or none, creating the table if it is missing."""
         with self.staged(rows) as staged:
-            self.create_table(name, rows.schema)
+            self.create_table(name, rows.schema.toDDL())
             self.transact(staged.insert_into(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows in one transaction, keeping its grants and indexes."""
         with self.staged(rows) as staged:
-            self.create_table(name, rows.schema)
+            self.create_table(name, rows.schema.toDDL())
             self.transact(f"DELETE FROM {name}", staged.insert_into(name))
 
     def count(self, table: str, condition: str = "1 = 1") -> int:

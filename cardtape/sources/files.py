@@ -16,11 +16,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     if not len(paths):
         return []
     # One text of the form {path,path}, since fetching each entry would take several calls.
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    listing = _java(spark, "commons.lang3.ArrayUtils").toString(paths)[1:-1]
     return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
 
 
@@ -66,5 +66,10 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str):
+    """An Apache class, found in one call to the JVM instead of one for each part of its name."""
+    return getattr(spark._jvm, f"org.apache.{name}")

@@ -227,7 +227,7 @@ class Table(Writes):
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     # The limit tells the optimizer that joins and unions with this table can go.
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql("SELECT inline(array(from_json(NULL, ?))) LIMIT 0", [schema])
 
 
 def join_by_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

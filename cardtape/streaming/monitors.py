@@ -4,6 +4,8 @@ Running sums, lows and sightings are streaming aggregations, whose state Spark k
 are catalog tables partitioned by day, of which a batch rewrites only the days that it changes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,12 @@ def stream_price_index(
     def absorb(ticks: DataFrame, label: str) -> None:
         with cached(cheapest(ticks)) as arrived:
             days = days_of(arrived, "price_date")
-            known = candidates.read(days)
-            kept = cheapest(known.unionByName(arrived)) if candidates.commits() else arrived
-            candidates.replace_days(kept, days, label)
-        index.revise(candidates.read(days), days, label)
+            kept = arrived
+            if candidates.commits():
+                kept = cheapest(candidates.read(days).unionByName(arrived))
+            # The candidates count last, so a repeated batch is never ranked against itself.
+            revise = partial(index.revise, kept, days, label)
+            candidates.replace_days(kept, days, label, meanwhile=[revise])
 
     arriving = eligible_ticks(stream_ticks(spark, data_dir))
     run_into(candidates, arriving.select("rating", "dttm_price", "price"), absorb, every)

@@ -13,7 +13,6 @@ from cardtape.sources.layouts import PRICES
 from cardtape.sources.warehouse import Warehouse
 from tests.support import (
     CHALLENGE_HEADER,
-    PRICE_HEADER,
     TYPE_HEADER,
     Stopped,
     add_rows,

@@ -67,6 +67,14 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_a_stop_between_the_index_and_its_candidates_counts_no_tick_twice(deliver):
+    job = monitors.stream_price_index
+    deliver(job, tick("2024-09-27", 100))
+    with stop_before_commit("index_candidates"), pytest.raises(StreamingQueryException):
+        deliver(job, tick("2024-09-27", 200))
+    assert deliver(job, tick("2024-09-27", 600)) == [(at("2024-09-27"), 84, 100, 300)]
+
+
 def test_a_late_low_withdraws_an_alert(deliver):
     job = monitors.stream_price_drop_alerts
     alerts = deliver(job, tick("2024-10-01", 100), tick("2024-10-02", 80), tick("2024-10-03", 60))
