@@ -7,7 +7,7 @@ A-Z is lower-cased, so case and punctuation hide nothing.
 
 import pickle
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -31,9 +31,11 @@ _FOLD = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _OVERLAPS = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, "
-    "spans array<struct<start: bigint, stop: bigint>>, cut_text string"
+    "spans array<struct<start: bigint, stop: bigint>>"
 )
 
+Cut = Callable[[Automaton, bytes, list[Span]], bytes]
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -44,38 +46,67 @@ def find_overlaps(
     """Add to each row what its `text` shares with a benchmark of `item_id` and `text`.
 
     A match counts once it is `window` words long or covers a whole item. The columns are
-    `n_words`, `n_hit` (words in such matches), `longest_match`, the sorted `item_ids`, the merged
-    `spans` as word positions from 0, and `cut_text`, the text without them (null if none).
+    `n_words`, `n_hit` (words in such matches), `longest_match`, the sorted `item_ids`, and the
+    merged `spans` as word positions from 0.
+
+    Null and empty texts have no words, on either side, and an empty table stays empty. A text of
+    any length takes linear time. Repeated rows each get the same result, and repeated item ids are
+    listed once. An item with a null id matches but is not listed. A benchmark of over
+    `automaton_words` words is split into automata of that size plus one item at most, each of
+    which costs one more scan and finds the same matches.
+    """
+    return _find(docs, list(_broadcast_automata(benchmark, window, automaton_words)))
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    max_coverage: float = 0.5,
+    automaton_words: int = AUTOMATON_WORDS,
+) -> DataFrame:
+    """Cut benchmark passages out of `text`, and drop rows of which they cover over `max_coverage`.
 
-    Null and empty texts have no words, on either side. Repeated rows each get the same result,
-    and repeated item ids are listed once. An item with a null id matches but is not listed. A
-    benchmark of over `automaton_words` words is split into automata of that size plus one item at
-    most, each of which costs one more scan and finds the same matches.
+    A cut can bring the two ends of an interrupted passage together, so cutting goes on until no
+    window is left. Clean rows stay as they are, null, empty and repeated ones included. So do all
+    other columns. `automaton_words` changes no text.
     """
-    *others, last = _broadcast_automata(benchmark, window, automaton_words)
+    automata = list(_broadcast_automata(benchmark, window, automaton_words))
+    rows, is_alone = docs.select(F.struct("*").alias("doc"), "text"), len(automata) == 1
+    found = _find(rows, automata, _cut_until_clean if is_alone else _cut_once)
+    kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    if is_alone:
+        kept = kept.select("doc", F.coalesce("cut_text", "text").alias("text"))
+    else:
+        kept = _cut_in_passes(kept, automata)
+    return kept.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+
+
+def _find(docs: DataFrame, automata: list[Broadcast], cut: Cut | None = None) -> DataFrame:
+    """With `cut` there is also `cut_text`, which is null where nothing was found."""
+    *others, last = automata
     if not others:
-        return _scan(docs, last)
+        return _scan(docs, last, cut)
     key, earlier = private_name("text"), private_name("earlier")
     digest = F.sha2(F.col("text").cast("string"), 256)
-    scans = reduce(DataFrame.union, (_scan(docs.select("text"), other) for other in others))
+    scans = reduce(DataFrame.union, (_scan(docs.select("text"), other, None) for other in others))
     finding = F.struct("longest_match", "item_ids", "spans").alias("finding")
     findings = scans.where(F.col("n_hit") > 0).select(digest.alias(key), finding).distinct()
     by_text = materialize(findings.groupBy(key).agg(F.collect_list("finding").alias(earlier)))
     informed = look_up(docs.withColumn(key, digest), by_text, [key], "left")
-    return _scan(informed, last, earlier).drop(key, earlier)
+    return _scan(informed, last, cut, earlier).drop(key, earlier)
 
 
-def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_coverage: float = 0.5
-) -> DataFrame:
-    """Cut benchmark passages out of `text`, and drop rows of which they cover over `max_coverage`.
-
-    Clean rows stay as they are, null and empty ones included. So do all other columns.
-    """
-    found = find_overlaps(docs.select(F.struct("*").alias("doc"), "text"), benchmark, window)
-    kept = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    cleaned = F.col("doc").withField("text", F.coalesce("cut_text", "text"))
-    return kept.select(cleaned.alias("doc")).select("doc.*")
+def _cut_in_passes(found: DataFrame, automata: list[Broadcast]) -> DataFrame:
+    """No task holds all the automata, so the texts that were just cut pass them all again."""
+    doc = F.col("doc").withField("text", F.lit("")).alias("doc")
+    text, is_cut = F.coalesce("cut_text", "text").alias("text"), F.isnotnull("cut_text")
+    passes = []
+    while not passes or not passes[-1].where("is_cut").isEmpty():
+        if passes:
+            found = _find(passes[-1].where("is_cut"), automata, _cut_once)
+        passes.append(materialize(found.select(doc, text, is_cut.alias("is_cut"))))
+    return reduce(DataFrame.union, passes).where("NOT is_cut")
 
 
 class _Pickled(bytes):
@@ -116,17 +147,18 @@ def _store_automata(benchmark: DataFrame, window: int, max_words: int) -> DataFr
     return materialize(map_texts(shards.sortWithinPartitions("shard"), build, schema))
 
 
-def _scan(docs: DataFrame, shared: Broadcast, *earlier: str) -> DataFrame:
+def _scan(docs: DataFrame, shared: Broadcast, cut: Cut | None, *earlier: str) -> DataFrame:
     def compute(texts: pa.Array, findings: pa.Array | None = None) -> list[tuple]:
         automaton = Automaton(*shared.value)
         known = [None] * len(texts) if findings is None else findings.to_pylist()
         rows = zip(texts.cast(pa.binary()).to_pylist(), known)
-        return list(zip(*(_overlap(automaton, text, found or []) for text, found in rows)))
+        return list(zip(*(_overlap(automaton, text, found or [], cut) for text, found in rows)))
 
-    return add_columns(docs, _OVERLAPS, compute, ["text", *earlier])
+    schema = f"{_OVERLAPS}, cut_text string" if cut else _OVERLAPS
+    return add_columns(docs, schema, compute, ["text", *earlier])
 
 
-def _overlap(automaton: Automaton, text: bytes, earlier: list[dict]) -> tuple:
+def _overlap(automaton: Automaton, text: bytes, earlier: list[dict], cut: Cut | None) -> tuple:
     words = text.translate(_FOLD).split()
     matches, items = automaton.scan(words)
     longest = max((stop - start for start, stop in matches), default=0)
@@ -134,13 +166,37 @@ def _overlap(automaton: Automaton, text: bytes, earlier: list[dict]) -> tuple:
         matches += [(span["start"], span["stop"]) for span in finding["spans"]]
         items.update(finding["item_ids"])
         longest = max(longest, finding["longest_match"])
-    spans = left = _merge(matches)
-    while left:
-        # A cut can bring the two ends of an interrupted passage together.
-        text = _cut(text, left)
-        left = _merge(automaton.scan(text.translate(_FOLD).split())[0])
+    spans = _merge(matches)
     hit = sum(stop - start for start, stop in spans)
-    return len(words), hit, longest, sorted(items - {None}), spans, text if spans else None
+    found = (len(words), hit, longest, sorted(items - {None}), spans)
+    return (*found, cut(automaton, text, spans) if spans else None) if cut else found
+
+
+def _cut_until_clean(automaton: Automaton, text: bytes, spans: list[Span]) -> bytes:
+    """Cut again and again, in linear time: a new passage can only lie across a new seam."""
+    words = text.translate(_FOLD).split()
+    size, reach = len(words), automaton.window - 1
+    # The words that are left, as a ring that is closed by the place after the last word.
+    before, after = [size, *range(size)], [*range(1, size + 1), 0]
+
+    def walk(place: int, links: list[int]) -> list[int]:
+        places = []
+        while place != size and len(places) < reach:
+            places.append(place)
+            place = links[place]
+        return places
+
+    doomed, removed = {place for span in spans for place in range(*span)}, []
+    while doomed:
+        for place in sorted(doomed):
+            after[before[place]], before[after[place]] = after[place], before[place]
+            removed.append((place, place + 1))
+        seams, doomed = {before[place] for place in doomed}, set()
+        for seam in seams:
+            near = walk(seam, before)[::-1] + walk(after[seam], after)
+            for start, stop in automaton.scan([words[place] for place in near])[0]:
+                doomed.update(near[start:stop])
+    return _cut_once(automaton, text, _merge(removed))
 
 
 def _merge(matches: list[Span]) -> list[Span]:
@@ -153,7 +209,7 @@ def _merge(matches: list[Span]) -> list[Span]:
     return spans
 
 
-def _cut(text: bytes, spans: list[Span]) -> bytes:
+def _cut_once(_: Automaton, text: bytes, spans: list[Span]) -> bytes:
     """Remove each span up to the next word, and start a new line where it was."""
     starts = [word.start() for word in re.finditer(rb"[^ ]+", text.translate(_FOLD))] + [len(text)]
     edges = [0, *(starts[word] for span in spans for word in span), len(text)]

@@ -95,6 +95,33 @@ def test_passages_are_cut_and_covered_documents_dropped(spark):
     assert {(row["doc"], row["n_hit"]) for row in rows} == {("extra", "extra")}
 
 
+@settings(max_examples=400, deadline=None)
+@given(
+    st.lists(few_words, max_size=3),
+    st.lists(st.sampled_from([b"a ", b"b, ", b"C\n", b"d.", b"- "]), max_size=40),
+    st.integers(1, 5),
+)
+def test_cutting_at_the_seams_equals_scanning_the_whole_text_again(item_words, words, window):
+    automaton, text = build_automaton(list(enumerate(item_words)), window), b"".join(words)
+
+    def cut(current: bytes, how) -> bytes | None:
+        return decontamination._overlap(automaton, current, [], how)[-1]
+
+    versions = [None, cut(text, decontamination._cut_once)]
+    while versions[-1] is not None:
+        versions.append(cut(versions[-1], decontamination._cut_once))
+    assert cut(text, decontamination._cut_until_clean) == versions[-2]
+
+
+@pytest.mark.parametrize(("automaton_words", "depth"), [(1000, 50_000), (1000, 1), (20, 1)])
+def test_nested_passages_all_go_with_one_automaton_or_several(spark, automaton_words, depth):
+    nested = f"start {'a b c d e ' * depth}{ITEM}{' f g h i j' * depth} end"
+    reverse = f"start {ITEM.replace('six', f'six {OTHER_ITEM}')} end"
+    docs, items = documents(spark, [nested, reverse, None]), benchmark(spark, ITEMS[:3])
+    clean = decontaminate(docs, items, max_coverage=1, automaton_words=automaton_words)
+    assert [row["text"] for row in by_id(clean)] == ["start\nend", "start\nend", None]
+
+
 def test_empty_tables(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark)).count() == 0
     assert by_id(find_overlaps(documents(spark, [ITEM]), benchmark(spark, [])))[0]["n_hit"] == 0
