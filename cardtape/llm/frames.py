@@ -86,13 +86,14 @@ def with_starts(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
 def labelled_sample(rows: DataFrame, rows_per_label: int, total_bytes: int) -> pa.Table:
     """Distinct rows of `label` and `text` to fit a classifier on; null and empty ones are left out.
 
-    Each label is drawn at the rate that gives it `rows_per_label` rows or its share of
-    `total_bytes`, whichever is less. The sample never exceeds `rows_per_label` times the labels,
-    and takes no text that is over a sixteenth of `total_bytes`.
+    Each label's distinct texts are drawn at the rate that gives it `rows_per_label` rows or its
+    share of `total_bytes`, whichever is less, so copies change nothing. The sample never exceeds
+    `rows_per_label` times the labels, and takes no text that is over a sixteenth of `total_bytes`.
     """
     fits = F.octet_length("text").between(1, total_bytes // 16)
     rows = rows.select("label", "text").where(F.col("label").isNotNull() & fits)
-    sizes = rows.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text")))
+    distinct = rows.select("label", F.xxhash64("text"), F.octet_length("text").alias("size"))
+    sizes = distinct.distinct().groupBy("label").agg(F.count("*"), F.sum("size"))
     sizes = sizes.orderBy("label").take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} different labels")

@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """Add `lang_pred` for the whole `text`, and `score`, its probability.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language
-    was learned. A tie goes to the language that sorts first.
+    was learned. A tie goes to the language that sorts first. All windows of a text vote,
+    however long it is. Repeated rows each get the same result, and an empty table stays empty.
     """
     return add_columns(docs, "lang_pred string, score double", identifier.predict)
 

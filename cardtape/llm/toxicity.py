@@ -8,7 +8,8 @@ where it saves more than a calibrated threshold, give the probability.
 """
 
 import heapq
-from itertools import pairwise
+import warnings
+from itertools import pairwise, permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,9 @@ from cardtape.sources.scratch import materialize
 THRESHOLD = 0.7
 SAMPLE_ROWS_PER_CLASS = 3_000
 SAMPLE_BYTES = 24 * 2**20
+DICTIONARY_WORDS = 8192
 
 _WINDOW_WORDS = 64
-_DICTIONARY_WORDS = 8192
 _FOLDS = 4
 _SAVING_THRESHOLDS = (0, 2, 6, 10)
 # A word enters a dictionary if the labels of its texts are this many nats likelier for a marker.
@@ -78,17 +79,19 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = SAMPLE_ROWS_PER_CLASS,
     sample_bytes: int = SAMPLE_BYTES,
+    dictionary_words: int = DICTIONARY_WORDS,
 ) -> ToxicityModel:
     """Fit on a sample of the documents whose `doc_id` has a label `toxic` of 0 or 1.
 
     `rows_per_class` and `sample_bytes` bound the sample. Null labels and texts are left out, and
     near copies count once. An id labelled both ways is toxic. Unless both classes have examples,
-    the model finds nothing toxic.
+    the model finds nothing toxic. A dictionary holds its `dictionary_words` most telling words at
+    most, and a warning says so if it is full.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = materialize(known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("label")))
     examples = join_facts(docs.select("doc_id", "text"), known, ["doc_id"])
-    return fit_toxicity(labelled_sample(examples, rows_per_class, sample_bytes))
+    return fit_toxicity(labelled_sample(examples, rows_per_class, sample_bytes), dictionary_words)
 
 
 def score_toxicity(
@@ -96,13 +99,15 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 0 or 1.
 
-    A text that is null or has no words scores 0. Equal texts get equal scores.
+    A text that is null or has no words scores 0, and a score equal to the threshold is toxic. Equal
+    texts get equal scores, and an empty table stays empty. Savings add up over a text of any
+    length, so a very long one can reach the threshold through scattered hits.
     """
     scored = add_columns(docs, "score double", lambda texts: [model.probabilities(texts)])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def fit_toxicity(sample: pa.Table) -> ToxicityModel:
+def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) -> ToxicityModel:
     """Train on a table of `text` and `label`. Calibration sees only savings on unseen texts."""
     sample = _without_near_copies(sample)
     toxic = sample["label"].to_numpy().astype(bool)
@@ -111,10 +116,14 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
     coded = _encode_all(sample)
     postings = _postings(coded)
 
+    def dictionaries(used: np.ndarray) -> list[bytes]:
+        classes = (toxic & used, ~toxic & used)
+        return [_train_dictionary(postings, *own, dictionary_words) for own in permutations(classes)]
+
     folds = np.empty(len(toxic), np.int64)
     folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS
     unseen = [
-        _window_savings(coded.only(folds == fold), *_dictionaries(postings, toxic, folds != fold))
+        _window_savings(coded.only(folds == fold), *dictionaries(folds != fold))
         for fold in range(_FOLDS)
     ]
     outcomes = toxic[np.argsort(folds, kind="stable")]
@@ -123,7 +132,10 @@ def fit_toxicity(sample: pa.Table) -> ToxicityModel:
         for threshold in _SAVING_THRESHOLDS
     }
     best = min(fits, key=lambda threshold: fits[threshold][1])
-    return ToxicityModel(*_dictionaries(postings, toxic, folds >= 0), best, fits[best][0])
+    trained = dictionaries(folds >= 0)
+    if max(map(len, trained)) == 8 * dictionary_words:
+        warnings.warn(f"a dictionary is full at {dictionary_words} words", stacklevel=2)
+    return ToxicityModel(*trained, best, fits[best][0])
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
@@ -166,12 +178,7 @@ def _postings(coded: Coded) -> _Postings:
     return _Postings(codes, texts, bounds_of(counts))
 
 
-def _dictionaries(postings: _Postings, toxic: np.ndarray, used: np.ndarray) -> tuple[bytes, bytes]:
-    classes = (toxic & used, ~toxic & used)
-    return _train_dictionary(postings, *classes), _train_dictionary(postings, *reversed(classes))
-
-
-def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -> bytes:
+def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray, most: int) -> bytes:
     """Greedily cover the `own` texts with words that tell them from the `other` texts.
 
     Covering, as in Zstandard's own trainer, keeps out words that merely accompany the telling
@@ -189,7 +196,7 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray) -
     queue = [(-evidence[word], word) for word in np.flatnonzero(evidence >= _MIN_EVIDENCE)]
     heapq.heapify(queue)
     wanting, chosen = own * _COVER_DEPTH, []
-    while queue and len(chosen) < _DICTIONARY_WORDS:
+    while queue and len(chosen) < most:
         promised, word = heapq.heappop(queue)
         texts = postings.texts[postings.bounds[word] : postings.bounds[word + 1]]
         gain = (wanting[texts] > 0).sum() * credit - costs[word]
@@ -215,7 +222,7 @@ def _window_savings(coded: Coded, toxic: bytes, ordinary: bytes) -> tuple[np.nda
 def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        window_log=17,
+        window_log=max(17, len(content).bit_length()),
         hash_log=17,
         chain_log=16,
         search_log=2,

@@ -1,8 +1,16 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardtape.llm import queries
-from cardtape.llm.language_id import Network, identify_languages, initial_network, train_language_id
+from cardtape.llm.frames import labelled_sample
+from cardtape.llm.language_id import (
+    LanguageIdentifier,
+    Network,
+    identify_languages,
+    initial_network,
+    train_language_id,
+)
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, by_id, documents, frame, prose, with_clashes
 from tests.support import table_rows
 
@@ -45,6 +53,37 @@ def test_unseen_and_odd_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_votes_equal_running_each_filter_over_each_place():
+    network = initial_network(3, np.random.default_rng(2))
+
+    def vote(text: str) -> np.ndarray:
+        data, votes = list(f"{text.lower()} ".encode()), np.zeros(3)
+        padded = data + [256] * 200
+        for start in range(0, len(data), 128):
+            patches = [network.embeddings[padded[at : at + 5]] for at in range(start, start + 128)]
+            pooled = [max(patch.ravel() @ taps for patch in patches) for taps in network.filters.T]
+            hidden = np.maximum(pooled + network.filter_bias, 0)
+            odds = np.exp(hidden @ network.output + network.output_bias)
+            votes += odds / odds.sum() * len(data[start : start + 128])
+        return votes / votes.sum()
+
+    texts = ["x", "A" * 127, "b" * 128, prose(1, 90, LANGUAGES["cc"])]
+    languages, scores = LanguageIdentifier(list(LANGUAGES), network).predict(pa.array(texts))
+    assert list(languages) == [list(LANGUAGES)[vote(text).argmax()] for text in texts]
+    assert list(scores) == pytest.approx([vote(text).max() for text in texts], rel=1e-4)
+    undecided = LanguageIdentifier(list(LANGUAGES), network._replace(output=0 * network.output))
+    assert list(undecided.predict(pa.array(["x"]))[0]) == ["aa"]
+
+
+def test_a_much_copied_text_leaves_its_language_all_its_examples(spark):
+    rows = [(prose(seed, 20, LANGUAGES[lang]), lang) for lang in LANGUAGES for seed in range(30)]
+    samples = [
+        labelled_sample(frame(spark, given, "text string, label string"), 30, 2**20)
+        for given in (rows, rows + rows[:1] * 30_000)
+    ]
+    assert samples[0] == samples[1] and len(samples[0]) == 90
+
+
 def test_empty_tables(spark):
     identifier = train_language_id(frame(spark, [], "text string, lang string"))
     assert by_id(identify_languages(documents(spark, ["ba"]), identifier))[0]["lang_pred"] == "und"

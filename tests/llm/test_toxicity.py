@@ -1,9 +1,10 @@
+import math
 import random
 
 import pyarrow as pa
 import pytest
 
-from cardtape.llm import queries
+from cardtape.llm import queries, toxicity
 from cardtape.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 from tests.support import table_rows
@@ -54,6 +55,43 @@ def test_a_word_of_the_toxic_dictionary_never_lowers_a_score():
     assert model.toxic_dictionary and marked >= plain
 
 
+def test_many_copies_of_one_text_change_no_model(spark):
+    texts = [(prose if seed % 3 else insulting)(seed, 60) for seed in range(240)]
+
+    def trained(copies: int):
+        labels = [(seed, int(seed % 3 == 0 or seed >= 240)) for seed in range(240 + copies)]
+        docs = documents(spark, texts + texts[:1] * copies)
+        return train_toxicity(docs, frame(spark, labels, LABELS), rows_per_class=100)
+
+    plain, copied = trained(0), trained(20_000)
+    assert plain.toxic_dictionary and plain[:3] == copied[:3]
+    assert list(plain.coefficients) == list(copied.coefficients)
+
+
+def test_scores_equal_compressing_each_window_on_its_own(model):
+    def code(word: str) -> bytes:
+        return toxicity._encode(pa.array([word])).codes.tobytes()
+
+    def score(text: str) -> float:
+        codes, saved = [code(word) for word in words(text)], 0
+        for start in range(0, len(codes), 64):
+            window = [b"".join(codes[start : start + 64]) + bytes(48)]
+            toxic, ordinary = (toxicity._compressed_sizes(window, known)[0] for known in model[:2])
+            saved += (ordinary - toxic) * (ordinary - toxic > model.saving_threshold)
+        return 1 / (1 + math.exp(-model.coefficients @ [1, math.log1p(saved)]))
+
+    texts = [make(seed, 1 + 63 * seed) for seed in range(5) for make in (prose, insulting)]
+    assert list(model.probabilities(pa.array(texts))) == pytest.approx(list(map(score, texts)))
+
+
+def test_the_threshold_is_inclusive_and_a_full_dictionary_is_reported(spark, model):
+    (score,) = model.probabilities(pa.array(["zork"]))
+    assert by_id(score_toxicity(documents(spark, ["zork"]), model, float(score)))[0]["predicted"]
+    texts = [(prose if seed % 2 else insulting)(seed, 30) for seed in range(200)]
+    with pytest.warns(UserWarning, match="full at 2 words"):
+        fit_toxicity(pa.table({"text": texts, "label": [1, 0] * 100}), dictionary_words=2)
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = by_id(
         score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model)
