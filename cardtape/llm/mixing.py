@@ -23,7 +23,7 @@ from cardtape.operators.skew import shuffle_partitions
 from cardtape.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
-# The plan has a count for each shard and source. Shards grow to keep it within this size.
+# The plan has a count for each shard and source. A larger one is refused.
 _MAX_PLAN_CELLS = 4_000_000
 _FEISTEL_PASSES = 6
 _SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, length bigint"
@@ -122,7 +122,8 @@ def plan_mix(
     word. The same rows give the same mix, whatever their order and partitioning.
 
     Null is a source like any other. A null or empty text has size 0 and is never taken. Repeated
-    rows are separate documents, and ids may be null. An empty table gives an empty mix.
+    rows are separate documents, and ids may be null. An empty table gives an empty mix. A mix with
+    over four million pairs of shard and source is refused, naming the `shard_blocks` it needs.
     """
     text = F.col("text").cast("string")
     stored = materialize(
@@ -239,7 +240,9 @@ def _slots(
     blocks = -(-sizes // width)
     quotas = wanted // sizes * blocks - (-(wanted % sizes) // width)
     least = math.ceil(int(quotas.sum()) * len(quotas) / _MAX_PLAN_CELLS)
-    counts = draw_shard_counts(quotas, max(spec.shard_blocks, least), spec.seed)
+    if spec.shard_blocks < least:
+        raise ValueError(f"a mix of this size needs shard_blocks of at least {least}")
+    counts = draw_shard_counts(quotas, spec.shard_blocks, spec.seed)
     plan = spark.sparkContext.broadcast((counts, counts.cumsum(axis=0) - counts))
 
     def fill(shard: int) -> pa.RecordBatch:

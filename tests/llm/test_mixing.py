@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cardtape.cli import main
 from cardtape.jobs import jobs_of
-from cardtape.llm import queries
+from cardtape.llm import mixing, queries
 from cardtape.llm.mixing import MixSpec, draw_shard_counts, permute, plan_mix, source_targets
 from tests.llm.texts import ODD_TEXTS, by_id, frame, with_clashes, words
 from tests.support import rows_of
@@ -50,10 +53,36 @@ def test_shards_are_full_mixed_and_add_up_to_the_quotas():
     assert np.abs(counts[:10, 0] - 600).max() < 100 and len(set(counts[:10, 0])) > 1
 
 
+def share_out_again_and_again(sizes: list[int], weights: list[int]) -> list[float]:
+    full = set()
+    while True:
+        left = Fraction(3, 2) * sum(sizes) - sum(2 * sizes[source] for source in full)
+        weight = sum(weights) - sum(weights[source] for source in full)
+        targets = [
+            2 * size if source in full else left * weights[source] / weight
+            for source, size in enumerate(sizes)
+        ]
+        if not (above := {at for at, size in enumerate(sizes) if targets[at] > 2 * size}):
+            return list(map(float, targets))
+        full |= above
+
+
+@given(st.lists(st.integers(0, 1000), max_size=9))
+def test_targets_equal_sharing_out_the_excess_step_by_step(sizes):
+    weights = queries.rotating_weights(sizes)
+    assert source_targets(sizes, weights, 1.5, 2) == share_out_again_and_again(sizes, weights)
+
+
+def test_a_plan_that_would_be_too_large_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_PLAN_CELLS", 10)
+    with pytest.raises(ValueError, match="shard_blocks of at least"):
+        plan_mix(frame(spark, ROWS, SCHEMA), queries.rotating_weights, SPEC)
+
+
 def test_each_source_gives_its_target(usage):
     order = ["Z", "big", "é", None]
     sizes = [sum(len(words(text)) for _, text, source in ROWS if source == name) for name in order]
-    for name, size, target in zip(order, sizes, source_targets(sizes, [3, 1, 2, 3], 1.5, 2)):
+    for name, size, target in zip(order, sizes, share_out_again_and_again(sizes, [3, 1, 2, 3])):
         rows = [row for row in usage if row["source"] == name]
         assert {(row["source_size"], row["target"]) for row in rows} == {(size, target)}
         assert sum(row["taken"] for row in rows) == round(target)
