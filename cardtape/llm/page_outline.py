@@ -10,7 +10,8 @@ from xxhash import xxh3_64_intdigest
 
 # Element names, by the part that they play in a page.
 _CONTAINERS = frozenset("article center div main section td".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS.union("blockquote p pre".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
@@ -25,14 +26,30 @@ _CLOSES = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
     tag: set(siblings) for siblings in (("dd", "dt"), ("td", "th")) for tag in siblings
 }
 
-# The words by which a class, id or role marks what surrounds an article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(?:ads?|adsense|advert\w*|alert|banner|breadcrumbs?|comments?|commentlist|complementary"
-    r"|consent|contentinfo|cookies?|copyright|dialog|discussion|footer|header|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply"
-    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
+# The words by which a class, id or role marks what surrounds an article. The doubtful ones are also
+# subjects of articles, as in `share-price`, so they are certain only among words for layout.
+_FURNITURE_WORDS = re.compile(
+    r"ads?|adsense|advert\w*|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo"
+    r"|footer|masthead|nav|navbar|navigation|newsletter|pager|pagination|popup|promo|replies"
+    r"|sidebar|signup|sponsor\w*|subscribe|toolbar|topbar"
 )
+_DOUBTFUL_WORDS = frozenset(
+    "alert banner cookie cookies copyright dialog menu modal notice related reply share sharing "
+    "social widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry form icons "
+    "inner item items link links list main page panel post posts section site stories tools top "
+    "wrap wrapper".split()
+)
+# An article has parts of these names too, so they are never more than doubtful.
+_PART_WORDS = frozenset(("discussion", "header"))
+# After one of these, a word says something about the content, as in `has-sidebar`.
+_QUALIFIERS = frozenset("category has no tag with".split())
+
+# How sure the markup is that an element is not part of an article.
+CONTENT, DOUBTFUL, FURNITURE = range(3)
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
@@ -46,13 +63,15 @@ _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Elements with the same path of tags and names have the same `role`."""
+    """A block element. Elements with the same path of tags and names have the same `role`.
+
+    Once a page is read, `mark` is the strongest of the element's own and those around it.
+    """
 
     tag: str
     role: int
     parent: "Element | None" = None
-    is_marked: bool = False
-    is_furniture: bool = False
+    mark: int = CONTENT
 
     @property
     def is_container(self) -> bool:
@@ -76,7 +95,7 @@ class Block(NamedTuple):
 
     @property
     def is_content(self) -> bool:
-        return not (self.element.is_furniture or self.is_links)
+        return self.element.mark == CONTENT and not self.is_links
 
 
 class Outline(NamedTuple):
@@ -147,13 +166,13 @@ class _Reader:
             self.close("a")
         if tag in _CONTROLS and attributes.endswith("/"):
             return
-        name, is_marked, is_hidden = _describe(attributes)
+        name, mark, is_hidden = _describe(attributes)
         _, element, is_muted = self.stack[-1]
         if tag in _BLOCKS:
             role = _hash(f"{tag}.{name}", element.role)
-            element = Element(tag, role, element, is_marked or tag in _FURNITURE)
+            element = Element(tag, role, element, FURNITURE if tag in _FURNITURE else mark)
             self.elements.append(element)
-        elif tag in _CONTROLS or (is_marked and not self.open_tags["pre"]):
+        elif tag in _CONTROLS or (mark == FURNITURE and not self.open_tags["pre"]):
             is_muted = True
         self.stack.append(_Open(tag, element, is_muted or is_hidden))
         self.open_tags[tag] += 1
@@ -172,17 +191,26 @@ class _Reader:
                 return
 
 
-def _describe(attributes: str) -> tuple[str, bool, bool]:
-    """An element's name without digits, whether it is marked as furniture, and whether hidden."""
+def _describe(attributes: str) -> tuple[str, int, bool]:
+    """An element's name without digits, its mark, and whether it is hidden."""
     if not attributes:
-        return "", False, False
+        return "", CONTENT, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values).split()
     if not names:
-        return "", False, is_hidden
-    words = re.sub("(?<=[a-z])(?=[A-Z])", "-", " ".join(names)).lower()
-    return re.sub(r"\d+", "", names[0]), bool(_FURNITURE_NAME.search(words)), is_hidden
+        return "", CONTENT, is_hidden
+    return re.sub(r"\d+", "", names[0]), max(map(_mark_of, names)), is_hidden
+
+
+def _mark_of(name: str) -> int:
+    words = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())
+    plain = {word for before, word in zip(["", *words], words) if before not in _QUALIFIERS}
+    if any(map(_FURNITURE_WORDS.fullmatch, plain)):
+        return FURNITURE
+    if plain & _DOUBTFUL_WORDS:
+        return DOUBTFUL if plain - _DOUBTFUL_WORDS - _LAYOUT_WORDS else FURNITURE
+    return DOUBTFUL if plain & _PART_WORDS else CONTENT
 
 
 def _find_furniture(elements: list[Element]) -> None:
@@ -193,13 +221,13 @@ def _find_furniture(elements: list[Element]) -> None:
         tags = {element.tag for element in around}
         if tags & {"article", "main"} or not tags & (_FURNITURE - {"form"}):
             for element in around:
-                element.is_marked = False
-    for holder in (element.parent for element in elements if element.tag == "h1"):
+                element.mark = CONTENT
+    for holder in (element.parent for element in elements if element.tag in HEADINGS):
         # An article's own header holds its title, even if the site's name came first as a heading.
         if holder.tag == "header" and holder.parent.tag == "article":
-            holder.is_marked = False
+            holder.mark = CONTENT
     for element in elements[1:]:
-        element.is_furniture = element.is_marked or element.parent.is_furniture
+        element.mark = max(element.mark, element.parent.mark)
 
 
 def _hash(text: str, seed: int) -> int:

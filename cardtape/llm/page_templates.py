@@ -17,7 +17,7 @@ are also known by their markup. A page without a template is judged by its own l
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardtape.llm.batches import add_columns
 from cardtape.llm.frames import join_to_groups, private_name
-from cardtape.llm.page_outline import Block, Element, Outline, outline
+from cardtape.llm.page_outline import FURNITURE, HEADINGS, Block, Element, Outline, outline
 from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
@@ -91,7 +91,8 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
     Character references are decoded and white space is collapsed. Null or empty `html`, or a page
     without an article, gives the empty string. A null or malformed `url` has no template.
-    Repeated rows each get the same text. Of equally full containers the first is taken.
+    Repeated rows each get the same text. Of equally full containers the first is taken. A page of
+    any length and depth is read whole, and an empty table stays empty.
     """
     host, layout, template, first = map(private_name, ("host", "layout", "template", "text"))
     parts = F.struct("boilerplate", "slot").alias(template)
@@ -282,8 +283,34 @@ def _article(page: Outline, template: dict | None) -> str:
     if len(containers) != 1:
         prose, prominence = _prose_by_container(page.elements, blocks), _prominence(page)
         containers = [max(prose, key=lambda found: prose[found] * prominence[found])]
-    inside = _inside(page, [_with_heading(_narrowed(containers[0], blocks, page), page)])
-    return " ".join(block.text for block in blocks if block.element in inside)
+    core = _with_heading(_narrowed(containers[0], blocks, page), page)
+    inside = _inside(page, [core]) | _neighbours(core, page)
+    held = [at for at in page.blocks if at.element in inside and at.element.mark != FURNITURE]
+    return " ".join(block.text for block in _own_blocks(held, boilerplate, core.tag == "article"))
+
+
+def _own_blocks(blocks: list[Block], boilerplate: Container[int], is_declared: bool) -> list[Block]:
+    """The blocks of the article's slots without the template's texts.
+
+    A subheading stays even if every page has it, as long as it heads something. Links and doubtful
+    parts stay inside a declared article, and elsewhere between its first and last prose.
+    """
+    own, is_own, subheadings = [], False, HEADINGS - {"h1"}
+    for block in reversed(blocks):
+        is_own = block.token not in boilerplate or (is_own and block.element.tag in subheadings)
+        if is_own:
+            own.append(block)
+    own.reverse()
+    prose = [place for place, block in enumerate(own) if block.is_content or is_declared]
+    return own[prose[0] : prose[-1] + 1] if prose else []
+
+
+def _neighbours(slot: Element, page: Outline) -> set[Element]:
+    """The other slots of the page's `main`, such as a lead, but not the records that it repeats."""
+    if slot.tag == "article" or slot.parent is None or slot.parent.tag != "main":
+        return set()
+    roles, main = Counter(element.role for element in page.elements), _inside(page, [slot.parent])
+    return main - _inside(page, (at for at in main if at.is_container and roles[at.role] > 1))
 
 
 def _inside(page: Outline, outer: Iterable[Element]) -> set[Element]:
