@@ -1,12 +1,15 @@
 """From raw documents to token files for training.
 
 Each stage takes the documents that the one before it kept, and all but the last return the columns
-of `documents`. Other columns are dropped, and an empty table passes through every stage. Run it as
+of `documents`. Other columns are dropped, and an empty table passes through every stage. A text of
+any length is processed whole. Run it, or resume it after a stop, as
 
     python corpus_pipeline.py DATA OUT
 """
 
 import argparse
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +20,33 @@ from cardtape.llm.decontamination import decontaminate
 from cardtape.llm.mixing import plan_mix
 from cardtape.llm.near_duplicates import drop_near_duplicates
 from cardtape.llm.toxicity import score_toxicity
-from cardtape.session import build_session
+from cardtape.session import build_session, planned_bytes
+from cardtape.sources import files
 from cardtape.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents rejects.
+
+    Null and empty texts stay. Repeated rows stay or go together, and a score at the threshold goes.
+    """
     scored = score_toxicity(_documents(docs), queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("predicted") == 0).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies. Texts without words are copies of nothing."""
+    """Keep one row of each group of copies, that with the least id.
+
+    Null texts and others without words are copies of nothing. Of repeated rows one stays.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the folder's benchmark, and drop documents that are mostly such."""
+    """Cut out passages of the folder's benchmark, and drop documents that are mostly such.
+
+    Null and empty texts stay, as does one that is exactly half such. Repeated rows are cut alike.
+    """
     sized = _documents(docs).withColumn("bytes_before", F.octet_length("text"))
     cleaned = decontaminate(sized, read_corpus(spark, sf_dir, "benchmark"))
     was_cut = F.octet_length("text") != F.col("bytes_before")
@@ -45,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source to its weight. A text without words is not taken.
 
     A document keeps its id, and has a row for each unbroken stretch of it that the mix takes.
+    Repeated rows are separate documents, and a null source is a source like any other.
     """
     mixed = plan_mix(_documents(docs), queries.rotating_weights, queries.TRAINING_MIX).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -53,7 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every row as token ids, and give its `start`, `n_tokens` and `ids_crc32` as stored."""
+    """Write every row as token ids, and give its `start`, `n_tokens` and `ids_crc32` as stored.
+
+    A null text is empty. Repeated rows are all written; those of one id go by a hash of their text.
+    """
     return queries.export_tokens(docs, out_dir, tokenizer_dir=None)
 
 
@@ -70,17 +87,37 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the folder's documents, and list the documents in the token files.
 
     Each stage's result is written to `<out_dir>/stages/<name>` and read from there by the next.
-    Without `out_dir` everything goes to scratch space and lasts as long as the application.
+    A stage counts only once it is complete, and a later run on the same input skips those that
+    are. Without `out_dir` everything goes to scratch space and lasts as long as the application.
     """
     folder = out_dir or scratch_folder(spark, "corpus")
+    _claim(spark, sf_dir, folder)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        options = {"out_dir": folder} if stage is write_tokens else {}
-        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/stages/{name}")
-        docs = spark.read.parquet(f"{folder}/stages/{name}")
+        finished, result = f"{folder}/_finished/{name}", f"{folder}/stages/{name}"
+        if not files.exists(spark, finished):
+            attempt = f"{folder}/attempts/{name}_{uuid4().hex[:8]}"
+            options = {"out_dir": attempt} if stage is write_tokens else {}
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{attempt}/rows")
+            files.move(spark, attempt, finished)
+        for part in files.list_names(spark, finished):
+            files.move(spark, f"{finished}/{part}", result if part == "rows" else f"{folder}/{part}")
+        docs = spark.read.parquet(result)
     return docs
 
 
+def _claim(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Tie the output folder to the input's files and size, so no run resumes from other data."""
+    tables = (read_corpus(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    described = [(sorted(table.inputFiles()), planned_bytes(table)) for table in tables]
+    marker = f"_input_{sha256(repr(described).encode()).hexdigest()}"
+    claims = [name for name in files.list_names(spark, folder) if name.startswith("_input_")]
+    if not claims:
+        files.create_marker(spark, f"{folder}/{marker}")
+    elif claims != [marker]:
+        raise ValueError(f"{folder} holds the stages of another input")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(docs).select(*DOCUMENT_COLUMNS)
 
@@ -88,6 +125,6 @@ def _documents(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("out_dir", help="a new folder for the stages' results and the token files")
+    parser.add_argument("out_dir", help="the folder for the stages' results and the token files")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.out_dir).show()

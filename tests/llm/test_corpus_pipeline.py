@@ -1,10 +1,14 @@
+from unittest.mock import patch
+
 import pytest
 
 import corpus_pipeline
 from cardtape.llm.corpus import DOCUMENT_COLUMNS
 from cardtape.llm.token_store import read_token_files
+from cardtape.sources import files
 from tests.llm.test_toxicity import insulting
 from tests.llm.texts import by_id, frame, prose, with_clashes, words
+from tests.support import Stopped
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(-1, 25)
@@ -20,6 +24,24 @@ def write_folder(spark, folder, rows, labels):
         table.write.parquet(f"{folder}/{name}.parquet")
 
 
+def run_with_stops(spark, data_dir: str, out_dir: str):
+    """Stop the pipeline in every stage, before or after the stage counts, and run it again."""
+    stops = {f"stages/{name}" for name, _ in corpus_pipeline.STAGES}
+    stops |= {"_finished/decontamination", "_finished/token_files", "tokens"}
+    move = files.move
+
+    def move_or_stop(session, source: str, target: str) -> None:
+        if (place := target.removeprefix(f"{out_dir}/")) in stops:
+            stops.remove(place)
+            raise Stopped(place)
+        move(session, source, target)
+
+    while stops:
+        with patch.object(files, "move", move_or_stop), pytest.raises(Stopped):
+            corpus_pipeline.run(spark, data_dir, out_dir)
+    return corpus_pipeline.run(spark, data_dir, out_dir)
+
+
 @pytest.fixture
 def few_tasks(configure):
     configure({"spark.sql.shuffle.partitions": "2"})
@@ -37,7 +59,10 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         spark, tmp_path, rows + rows[3:5], [(doc, int(doc % 5 == 0)) for doc in range(150)]
     )
 
-    listed = by_id(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), "start")
+    listed = by_id(run_with_stops(spark, str(tmp_path), f"{tmp_path}/out"), "start")
+    # Only the two stages that were stopped before they counted have been worked out twice.
+    abandoned = sorted(attempt.name[:-9] for attempt in (tmp_path / "out/attempts").iterdir())
+    assert abandoned == ["decontamination", "token_files"]
     untoxic, distinct, clean, mixed = (
         by_id(spark.read.parquet(f"{tmp_path}/out/stages/{name}"))
         for name, _ in corpus_pipeline.STAGES[:4]
@@ -63,3 +88,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 def test_empty_table(spark, tmp_path, few_tasks):
     write_folder(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_stages_of_another_input_are_not_resumed(spark, sample_corpus, tmp_path):
+    (tmp_path / "_input_other").touch()
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, sample_corpus, str(tmp_path))
