@@ -2,18 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtape.llm.frames import with_starts
 from cardtape.llm.phrase_counts import FILTER_BYTES, SHARDS, frequent_phrases
-from cardtape.operators.skew import look_up, shuffle_partitions
+from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 SCORE_SCALE = 1_000_000
 
-# A task that ranks a language's phrases merges at most this many lists of the best.
-_LISTS_PER_TASK = 64
-
 
 @dataclass(frozen=True)
 class PhraseSpec:
@@ -48,8 +46,7 @@ def mine_collocations(docs: DataFrame, spec: PhraseSpec = PhraseSpec()) -> DataF
     absorbed = parts.where(F.col("part").contains(" ") & is_absorbed)
     absorbed = absorbed.select("lang", F.col("part").alias("phrase"))
     standing = _weakest_cuts(parts).join(absorbed, ["lang", "phrase"], "left_anti")
-    totals = materialize(counts.where("length = 0").select("lang", F.col("count").alias("n")))
-    ranked = look_up(_best(standing, spec.top), totals, ["lang"])
+    ranked = _ranked(standing, counts.where("length = 0")).where(F.col("rank") <= spec.top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -88,14 +85,12 @@ def _weakest_cuts(parts: DataFrame) -> DataFrame:
     return cuts.groupBy("lang", "phrase", "a").agg(weakest.alias("at")).select("*", "at.*")
 
 
-def _best(phrases: DataFrame, top: int) -> DataFrame:
-    """Rank each language's phrases in many lists, and merge the heads of those step by step."""
-    order = (F.desc("score"), F.desc("a"), "phrase")
-    lists = shuffle_partitions(phrases)
-    while True:
-        ranking = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(lists)))
-        rank = F.row_number().over(ranking.orderBy(*order)).cast("bigint")
-        phrases = phrases.withColumn("rank", rank).where(F.col("rank") <= top)
-        if lists == 1:
-            return phrases
-        lists = -(-lists // _LISTS_PER_TASK)
+def _ranked(phrases: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Add `rank` and `n`. All phrases are sorted by range, so no language meets in one task."""
+    descending = {"minus_score": -F.col("score"), "minus_a": -F.col("a")}
+    rows = phrases.drop("at").withColumns({**descending, "one": F.lit(1)})
+    placed = materialize(with_starts(rows, ["lang", *descending, "phrase"], "one"))
+    firsts = placed.groupBy("lang").agg(F.min("start").alias("first"))
+    languages = firsts.join(word_counts.select("lang", F.col("count").alias("n")), "lang")
+    known = look_up(placed, materialize(languages), ["lang"])
+    return known.withColumn("rank", F.col("start") - F.col("first") + 1)

@@ -38,7 +38,7 @@ from cardtape.llm.batches import (
 from cardtape.sources.scratch import materialize
 
 SHARDS = 3
-# A filter gets two bytes per candidate up to this size. Beyond it, more phrases are counted in vain.
+# A filter grows with the candidates up to this size. Beyond it, more phrases are counted in vain.
 FILTER_BYTES = 2**26
 UNKNOWN_LANGUAGE = "und"
 
@@ -47,8 +47,9 @@ _BLOCK_BYTES = 2**23
 _BREAKS, _GAPS = b".,;:!?\n\v\f\r", b" \t"
 _BREAK = ord("\n")
 _FOLD = bytes.maketrans(_BREAKS + _GAPS, b"\n" * len(_BREAKS) + b" " * len(_GAPS)).lower()
-# A key's low bits choose one 64-bit cell of a filter, and six bits from each of these a bit in it.
+# A key sets four bits in one 64-bit cell of a filter, chosen by its own bits from these on.
 _BIT_CHOICES = (40, 46, 52, 58)
+_KEYS_PER_CELL = 6
 
 Filters = Mapping[int, Broadcast]
 
@@ -78,8 +79,8 @@ def frequent_phrases(
         tally = partial(_tally_keys, length=length, filters=dict(filters))
         tallies = map_texts(dealt, tally, "shard int, key bigint, count bigint")
         local = tallies.groupBy("key", "shard").agg(F.sum("count").alias("count"))
-        candidates = materialize(local.where(F.col("count") >= local_support).select("key"))
-        filters[length] = _unite(candidates, filter_bytes)
+        candidates = local.where(F.col("count") >= local_support).select("key").distinct()
+        filters[length] = _bloom_filter(materialize(candidates), filter_bytes)
 
     tally = partial(_tally_phrases, filters=filters)
     tallies = map_texts(texts, tally, "lang string, length int, phrase binary, count bigint")
@@ -174,9 +175,9 @@ def _hashes(values: pa.DictionaryArray) -> np.ndarray:
     return hashes[values.indices.to_numpy()]
 
 
-def _unite(candidates: DataFrame, filter_bytes: int) -> Broadcast:
-    """A Bloom filter of the keys. Tasks fill its cells, so only those reach the driver."""
-    size = 1 << max(min(candidates.count() // 2, filter_bytes // 8).bit_length() - 1, 0)
+def _bloom_filter(candidates: DataFrame, filter_bytes: int) -> Broadcast:
+    """Tasks fill the cells, so no key reaches the driver."""
+    size = min(candidates.count() // _KEYS_PER_CELL + 1, filter_bytes // 8)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _BIT_CHOICES)
     filled = candidates.groupBy(F.pmod("key", F.lit(size)).cast("int")).agg(F.bit_or(F.expr(bits)))
     cells = np.zeros(size, np.int64)
@@ -186,7 +187,7 @@ def _unite(candidates: DataFrame, filter_bytes: int) -> Broadcast:
 
 
 def _passes(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    found = cells[(keys & np.uint64(len(cells) - 1)).view(np.int64)]
+    found = cells[keys.view(np.int64) % len(cells)]
     passes = np.ones(len(keys), np.uint64)
     for at in _BIT_CHOICES:
         passes &= found >> (keys >> at & 63)

@@ -1,6 +1,5 @@
 import re
 from collections import Counter, defaultdict
-from dataclasses import replace
 from random import Random
 
 import pytest
@@ -94,13 +93,16 @@ def test_boundaries_and_ties(spark):
 
 
 def test_the_shards_pass_on_few_candidates(spark, monkeypatch):
-    unite, candidates = phrase_counts._unite, []
-    monkeypatch.setattr(
-        phrase_counts, "_unite", lambda *given: candidates.append(given[0].count()) or unite(*given)
-    )
+    build, candidates = phrase_counts._bloom_filter, []
+
+    def count_and_build(keys, size: int):
+        candidates.append(keys.count())
+        return build(keys, size)
+
+    monkeypatch.setattr(phrase_counts, "_bloom_filter", count_and_build)
     rows = [(f"rare{at} pair{at % 300} word{at % 300}. common pair", "en") for at in range(900)]
-    mine_collocations(frame(spark, rows, SCHEMA), replace(PhraseSpec(), shards=3))
-    assert candidates == [3, 0]
+    mine_collocations(frame(spark, rows, SCHEMA))
+    assert candidates == [1, 0]
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
