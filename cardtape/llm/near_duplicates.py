@@ -46,7 +46,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     `component_id` is the least id that links lead to, and `kept` says that it is the row's own.
     A text of fewer words than a shingle is one shingle. A null text, or one without words, links
     with nothing. Rows are linked by text alone: repeated rows and ids each keep their row, and a
-    null id names no class unless the class has no other.
+    null id names no class unless the class has no other. An empty table gives no rows. A text of
+    any length is shingled whole by one task.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return _classify(docs, similarity).select("doc_id", "n_shingles", "component_id", kept)
@@ -116,7 +117,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    suspects = _nodes_with_shared_halves(nodes)
+    suspects = _with_shared_halves(nodes.withColumn("component", F.col("node"))).drop("component")
     sets = _full_sets(nodes.join(suspects, "node", "left_semi"), texts, similarity)
     members = _bucket_members(suspects)
     buckets = members.groupBy("bucket").agg(
@@ -129,7 +130,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     pivots = materialize(pivots.agg(F.max_by("other", "pull").alias("other")))
     classes = set_links.classes_of(set_links.verify(pivots, sets, similarity.percent))
 
-    members = _bucket_members(set_links.with_component(suspects, classes))
+    members = _bucket_members(_with_shared_halves(set_links.with_component(suspects, classes)))
     is_open = (F.min("component") != F.max("component")).alias("is_open")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), is_open).where("is_open")
     unsettled = join_to_groups(members, materialize(buckets), "bucket", "node").select("node")
@@ -137,14 +138,20 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     return set_links.complete_classes(open_sets, classes, similarity.percent)
 
 
-def _nodes_with_shared_halves(nodes: DataFrame) -> DataFrame:
-    """The nodes that can share a bucket. The original of many copies has the most `centrality`."""
-    halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").agg(F.count("*").alias("size")).where("size > 1"))
+def _with_shared_halves(nodes: DataFrame) -> DataFrame:
+    """The nodes that can share a bucket with another `component`, and the halves by which.
+
+    The original of many copies has the most `centrality`.
+    """
+    halves = nodes.select("node", "component", F.explode("halves").alias("half"))
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    shared = halves.groupBy("half").agg(F.count("*").alias("size"), crosses)
+    shared = materialize(shared.where("crosses").drop("crosses"))
     tie_break = F.pmod(F.xxhash64("node"), F.lit(2**20))
     held = join_to_groups(halves, shared, "half", "node")
     # A node stands for hundreds of keys, so Spark must not pack the nodes into a few tasks.
-    by_node = held.repartition(shuffle_partitions(nodes), "node").groupBy("node").agg(
+    apart = held.repartition(shuffle_partitions(nodes), "node")
+    by_node = apart.groupBy("node", "component").agg(
         F.sort_array(F.collect_list("half")).alias("halves"),
         (F.sum("size") * 2**20 + tie_break).alias("centrality"),
     )

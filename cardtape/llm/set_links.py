@@ -19,6 +19,7 @@ from cardtape.sources.scratch import materialize
 _LINKS_PER_TASK = 250_000
 _TILE_SIDE = 512
 _PARTNER_GROWTH = 16
+_PARTNER_LANES = 32
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -52,11 +53,11 @@ def complete_classes(sets: DataFrame, classes: DataFrame, percent: int) -> DataF
     """
     prefixes, partners = _rare_prefixes(with_component(sets, classes), percent), _PARTNER_GROWTH
     while not prefixes.isEmpty():
-        nearest_first = Window.partitionBy("node").orderBy("distance", "other")
-        ranked = _possible_links(with_component(prefixes, classes), percent).withColumn(
-            "rank", F.dense_rank().over(nearest_first)
-        )
-        ranked = materialize(ranked.where(F.col("rank") <= partners).distinct())
+        possible = _possible_links(with_component(prefixes, classes), percent)
+        # A node may have a great many partners, so each lane of them is cut down on its own first.
+        lane = F.pmod(F.xxhash64("other"), F.lit(_PARTNER_LANES))
+        nearest = _nearest(possible.withColumn("lane", lane), partners, "lane").distinct()
+        ranked = materialize(_nearest(nearest, partners).drop("lane"))
         tried = ranked.select(F.max("rank")).first()[0]
         if tried is None:
             break
@@ -67,6 +68,12 @@ def complete_classes(sets: DataFrame, classes: DataFrame, percent: int) -> DataF
     return classes
 
 
+def _nearest(links: DataFrame, partners: int, *within: str) -> DataFrame:
+    nearest_first = Window.partitionBy("node", *within).orderBy("distance", "other")
+    ranked = links.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= partners)
+
+
 def _suffices(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether so many shared shingles are `percent` of the union of two sets."""
     return (100 + percent) * shared.cast("bigint") >= percent * (size.cast("bigint") + other_size)
