@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 BATCH_BYTES = 2**22
 SLICE_BYTES = 2**20
@@ -19,6 +20,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 # Any odd number serves as the base of a polynomial hash modulo a power of two.
 HASH_BASE = 0x9E3779B97F4A7C15
+_LONGEST_POLYNOMIAL = 64
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -169,7 +171,11 @@ def hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     prefixes = np.zeros(size + 1, np.uint64)
     np.cumsum(np.multiply(data + np.uint8(1), powers[:size], out=prefixes[1:]), out=prefixes[1:])
     aligned = (prefixes[ends] - prefixes[starts]) * powers[size - starts]
-    return scramble(aligned * np.uint64(pow(HASH_BASE, -size, 2**64)))
+    hashes = scramble(aligned * np.uint64(pow(HASH_BASE, -size, 2**64)))
+    # Long Thue-Morse words collide under every polynomial hash modulo a power of two.
+    for long in np.flatnonzero(ends - starts > _LONGEST_POLYNOMIAL):
+        hashes[long] = xxh3_64_intdigest(data[starts[long] : ends[long]])
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -89,3 +89,9 @@ def test_job_matches_its_sql(spark, sample_corpus):
     expected = query(sample_corpus, definitions.DUPLICATE_CLASSES)
     assert found.column_names == expected.column_names
     assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def test_long_words_that_defeat_a_polynomial_hash_are_told_apart():
+    word = "".join("ab"[place.bit_count() % 2] for place in range(1024))
+    sets = shingle_sets(pa.array([word, word.translate(str.maketrans("ab", "ba"))]), 5)
+    assert len(set(sets.shingles)) == 2
