@@ -100,7 +100,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - `score`, the log10 probability of the same tokens under the context-mixing model
     - `bits_per_byte`, that model's cost per byte of them, a space or end mark after each included
 
-    A null text is empty and has only the end mark. Repeated rows each get the same scores.
+    A null text is empty and has only the end mark. Repeated rows each get the same scores, and an
+    empty table stays empty. A text is scored whole, in up to 300 times its size in memory.
     """
     vocabulary = model.vocabulary
     carried = docs.drop(*_SCORES)

@@ -62,7 +62,8 @@ def judge_quality(
     - `base_failed`: under 50 words, or more than half of them repeated
     - `kept`: not failed, and a log ratio of `min_log_ratio` or more
 
-    A null or empty text measures 0 throughout and fails. Equal texts get equal verdicts.
+    A null or empty text measures 0 throughout and fails. Equal texts get equal verdicts, a text
+    of any length is measured whole within its row, and an empty table stays empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -30,7 +30,9 @@ cuts AS (
     JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
 ),
-inside AS (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM counts WHERE len(words) = 3)
+inside AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM counts WHERE len(words) = 3
+)
 SELECT
     lang,
     row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,

@@ -66,7 +66,8 @@ def attribute_tokens(
     with the word, not with the space before it.
 
     A null text is empty. Null lengths are no sections, and a null or negative length is 0.
-    Repeated rows each get the same counts.
+    Repeated rows each get the same counts, a text of any length is encoded whole by one task, and
+    an empty table stays empty.
     """
     anchor = RULES[rule]
     widths = np.zeros(encoding.n_vocab, np.int32)

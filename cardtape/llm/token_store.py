@@ -44,7 +44,8 @@ def write_token_files(
 
     The folder must not hold token files yet. A null text is empty and has only the end id. Null
     ids come last. Repeated rows are all written, and rows that share an id are ordered by a hash
-    of their text. A document is never split, so a file may exceed `file_tokens`.
+    of their text. A document is never split, so a file may exceed `file_tokens`. An empty table
+    gives an empty manifest.
     """
     spark = docs.sparkSession
     tokenizer = Tokenizer.from_file(tokenizer_path)

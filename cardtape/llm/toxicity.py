@@ -118,7 +118,8 @@ def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) ->
 
     def dictionaries(used: np.ndarray) -> list[bytes]:
         classes = (toxic & used, ~toxic & used)
-        return [_train_dictionary(postings, *own, dictionary_words) for own in permutations(classes)]
+        sides = permutations(classes)
+        return [_train_dictionary(postings, *side, dictionary_words) for side in sides]
 
     folds = np.empty(len(toxic), np.int64)
     folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS

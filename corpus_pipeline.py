@@ -101,7 +101,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             stage(spark, docs, sf_dir, **options).write.parquet(f"{attempt}/rows")
             files.move(spark, attempt, finished)
         for part in files.list_names(spark, finished):
-            files.move(spark, f"{finished}/{part}", result if part == "rows" else f"{folder}/{part}")
+            place = result if part == "rows" else f"{folder}/{part}"
+            files.move(spark, f"{finished}/{part}", place)
         docs = spark.read.parquet(result)
     return docs
 
