@@ -1,7 +1,7 @@
 """Loaders that drain landed files into a relational database.
 
 A batch's rows, its quarantined records and its entries in the ledger of processed files are staged
-side by side and put in place by one transaction. Readers thus never see part of a file, and no
+first and then put in place by one transaction. Readers thus never see part of a file, and no
 stop lets a file load twice. The ledger's primary key holds even against a second loader.
 """
 
@@ -23,7 +23,6 @@ from cardtape.plans.work_list import (
     checked_batch,
     work_list,
 )
-from cardtape.session import run_together
 from cardtape.sources.database import ROW_KEY, ROW_ORDER, Database, Staged
 from cardtape.sources.inputs import read_table
 from cardtape.sources.landing import Landing
@@ -84,10 +83,7 @@ class DatabaseLoader:
 
     def _commit(self, *moves: Move) -> None:
         with ExitStack() as stack:
-            stagings = (self.database.staged(rows) for rows, _ in moves)
-            staged = run_together(
-                self.database.spark, [partial(stack.enter_context, staging) for staging in stagings]
-            )
+            staged = [stack.enter_context(self.database.staged(rows)) for rows, _ in moves]
             self.database.transact(*(place(rows) for rows, (_, place) in zip(staged, moves)))
 
     def _create_table(self) -> None:
@@ -145,7 +141,7 @@ class DatabaseMerger(DatabaseLoader):
 def database_loaders(database: Database, data_dir: str, as_of: datetime) -> list[DatabaseLoader]:
     """The loaders of prices, card types, card stats and challenges, with their tables in place."""
 
-    def merger(layout: Layout, table: str, upsert: Upsert, **audit: Sequence[str]) -> DatabaseMerger:
+    def merger(layout: Layout, table: str, upsert: Upsert, **audit: list[str]) -> DatabaseMerger:
         initial = read_table(database.spark, data_dir, table)
         return DatabaseMerger(database, layout, table, initial, upsert, **audit)
 

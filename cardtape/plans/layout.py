@@ -17,7 +17,8 @@ from cardtape.sources.scratch import materialize, short_lived
 from cardtape.sources.warehouse import Warehouse
 
 _PRICE_SCHEMA = (
-    "card_id bigint, price decimal(18,2), dttm_price timestamp, loaded_at timestamp, price_date date"
+    "card_id bigint, price decimal(18,2), dttm_price timestamp, loaded_at timestamp, "
+    "price_date date"
 )
 
 
@@ -71,7 +72,8 @@ def normalize_price_history(
     Each of `load_ends` closes a load of the ticks that arrived before it, and a last load takes
     the rest. A later run adds what the history has gained.
     """
-    stored, history = NormalizedHistory(Warehouse(spark, out_dir)), read_dated_ticks(spark, data_dir)
+    stored = NormalizedHistory(Warehouse(spark, out_dir))
+    history = read_dated_ticks(spark, data_dir)
     is_left = F.lit(True)
     for load_no, end in enumerate(sorted(load_ends), 1):
         is_before = F.col("loaded_at") < instant(end)

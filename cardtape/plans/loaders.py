@@ -22,7 +22,7 @@ from cardtape.plans.work_list import (
     work_list,
 )
 from cardtape.sources.history import HistoryParts
-from cardtape.sources.inputs import read_table
+from cardtape.sources.inputs import read_dated_ticks, read_table
 from cardtape.sources.landing import Landing
 from cardtape.sources.layouts import ATTRIBUTES, CHALLENGES, PRICES, SEGMENTS, TYPES, Layout
 from cardtape.sources.scratch import short_lived
@@ -122,8 +122,8 @@ class MergingLoader(Loader):
     upsert: Upsert
 
     def rows(self) -> DataFrame:
-        commits = self.table.commits()
-        return self.table.read(commits[-1:]).select(self.initial.columns) if commits else self.initial
+        latest = self.table.commits()[-1:]
+        return self.table.read(latest).select(*self.initial.columns) if latest else self.initial
 
     def merged(self, records: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         """The table as the records would leave it."""
@@ -161,6 +161,16 @@ def challenge_loader(warehouse: Warehouse, data_dir: str, as_of: datetime | None
     return MergingLoader(CHALLENGES, warehouse.loaded_table(table), initial, ChallengeUpsert(as_of))
 
 
+def all_loaders(warehouse: Warehouse, data_dir: str, as_of: datetime) -> list[Loader]:
+    return [
+        price_loader(warehouse),
+        type_loader(warehouse, data_dir),
+        attribute_loader(warehouse, data_dir),
+        challenge_loader(warehouse, data_dir, as_of),
+        segment_loader(warehouse),
+    ]
+
+
 def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
     """Give a price loader the ticks of another data folder that it does not have yet.
 
@@ -178,7 +188,7 @@ def copy_history(spark: SparkSession, data_dir: str, target: Loader) -> None:
     elif copies:
         return
     else:
-        raise FileNotFoundError(f"{data_dir} holds no table price_ticks")
+        plain = read_dated_ticks(spark, data_dir, "all")
     origin = Loader(PRICES, parts.table)
     loaded, files = origin.table.read(parts.loads(added)), origin._log(parts.writes)
     if _drains(commits):

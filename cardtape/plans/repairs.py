@@ -28,6 +28,13 @@ class Repairs:
         self.loader = loader
         self.table = Table(loader.table.spark, f"{loader.table.path}_repairs", _SCHEMA)
 
+    def reload(self, as_of: datetime) -> None:
+        """Deliver what can be repaired, and load every repaired file that still waits."""
+        self.deliver(as_of)
+        if self.table.commits():
+            repaired = self.table.read().drop("repaired_delivery")
+            self.loader.drain(LandedRows(repaired.withColumn("stored_at", F.col("landed_at"))))
+
     def deliver(self, as_of: datetime) -> None:
         """Repair, once, each file whose latest delivery was rejected for bad records.
 
@@ -50,10 +57,6 @@ class Repairs:
             )
             self.table.append(repaired)
 
-    def landing(self) -> LandedRows:
-        repaired = self.table.read().drop("repaired_delivery")
-        return LandedRows(repaired.withColumn("stored_at", F.col("landed_at")))
-
 
 def delivery_report(loader: Loader) -> DataFrame:
     """Each handled price file with its outcome and what the history holds of it."""

@@ -35,7 +35,8 @@ def publish_stored_reports(
 
 def view_extracts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Show what the dashboard has of each rating, reading nothing but the published extracts."""
-    series, summary = map(Warehouse(spark, out_dir).extract, (publishing.SERIES, publishing.SUMMARY))
+    warehouse = Warehouse(spark, out_dir)
+    series, summary = map(warehouse.extract, (publishing.SERIES, publishing.SUMMARY))
     overview = series_overview(
         series.read(publishing.SERIES_SCHEMA), summary.read(publishing.SUMMARY_SCHEMA)
     )

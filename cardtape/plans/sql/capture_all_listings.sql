@@ -9,7 +9,8 @@ WITH counted AS (
         regexp_matches(
             concat_ws(
                 ' ', '', rating, pace, shooting, passing, dribbling, defending, physicality,
-                CASE dataset WHEN 'prices' THEN price WHEN 'stats' THEN weak_foot || ' ' || skills END
+                if(dataset = 'prices', price, NULL),
+                if(dataset = 'stats', weak_foot || ' ' || skills, NULL)
             ),
             ' \d{10}'
         )::INT

@@ -8,7 +8,7 @@ WITH good AS (
     WHERE dataset = 'prices' AND fault IS NULL
     GROUP BY file_name
 ),
-files AS (SELECT * FROM landing_file_audit LEFT JOIN good USING (file_name) WHERE dataset = 'prices')
+files AS (FROM landing_file_audit LEFT JOIN good USING (file_name) WHERE dataset = 'prices')
 SELECT
     file_name, 1 AS drain_no,
     CASE files.status WHEN 'sound' THEN 'loaded' WHEN 'empty' THEN 'empty' ELSE 'rejected' END

@@ -63,9 +63,10 @@ def work_list(
     names, tally = tallied(names, first=F.min("file_name"), last=F.max("file_name"))
     listed, span = materialize(names).alias("listed"), tally()
     log = log_between(span["first"] or "", span["last"] or "")
-    is_settled = "listed.file_name = log.file_name AND (listed.delivery = log.delivery OR is_loaded)"
-    entries = log.withColumn("is_loaded", F.col("status") == "sound").alias("log")
-    waiting = listed.join(entries, F.expr(is_settled), "left_anti")
+    is_settled = F.expr(
+        "listed.file_name = log.file_name AND (listed.delivery = log.delivery OR status = 'sound')"
+    )
+    waiting = listed.join(log.alias("log"), is_settled, "left_anti")
     newest = F.max(F.struct("landed_at", "delivery", "stored_at")).alias("newest")
     return WorkList(waiting.groupBy("file_name").agg(newest).select("file_name", "newest.*"), log)
 

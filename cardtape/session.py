@@ -18,7 +18,7 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing two months of day folders in turn is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
-    # No late tick may be dropped, so a monitor's state never expires and does not belong on the heap.
+    # No late tick may be dropped, so a monitor's state never expires and must not fill the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

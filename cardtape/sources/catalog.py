@@ -91,7 +91,7 @@ class PartitionedTable(Writes):
         if new := sorted(wanted.keys() - known):
             # These are named, as Spark mixes up many positional parameters in such a statement.
             places = {f"place_{at}": f"{wanted[path]}/{path}" for at, path in enumerate(new)}
-            clauses = " ".join(f"{_spec(path)} LOCATION :{place}" for path, place in zip(new, places))
+            clauses = " ".join(map("{} LOCATION :{}".format, map(_spec, new), places))
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}", places)
         for partition in known & wanted.keys():
             place = f"{wanted[partition]}/{partition}"

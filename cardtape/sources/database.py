@@ -93,8 +93,9 @@ class Database:
         shape = _cast_all(no_rows(self.spark, schema), "timestamp", "timestamp_ntz")
         for column in shape._jdf.schema().fields():
             kind = jdbc.JdbcUtils.getJdbcType(column.dataType(), dialect).databaseTypeDefinition()
+            kind = _HEX_TYPES.get(column.name(), kind)
             rule = " NOT NULL PRIMARY KEY" if is_keyed and column.name() == ROW_KEY else ""
-            columns.append(f"{self.quote(column.name())} {_HEX_TYPES.get(column.name(), kind)}{rule}")
+            columns.append(f"{self.quote(column.name())} {kind}{rule}")
         self.transact(f"CREATE TABLE {name} ({', '.join(columns)})")
 
     @contextmanager

@@ -57,6 +57,7 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that this application has made and no longer needs."""
     system, location = _resolve(spark, own_folder)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

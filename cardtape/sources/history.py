@@ -28,7 +28,8 @@ class HistoryParts:
     def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None):
         use_utc(spark)
         self.spark, warehouse = spark, Warehouse(spark, data_dir)
-        self.path, self.store = f"{warehouse.root}/price_ticks.parquet", chosen_history(spark, store)
+        self.path = f"{warehouse.root}/price_ticks.parquet"
+        self.store = chosen_history(spark, store)
         self.table = warehouse.history(self.store)
         self.writes = self.table.commits()
         names = pa.array([write.name for write in self.writes], pa.string())

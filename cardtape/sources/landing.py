@@ -67,14 +67,14 @@ class Landing(Protocol):
 
 
 class LandedRows:
-    """Landed files that are the rows of a table, or of a micro-batch that was read from `origin`."""
+    """Landed files that are the rows of a table, or of a micro-batch read from `origin`."""
 
     def __init__(self, listed: DataFrame, origin: Landing | None = None):
         self.listed = listed
         self.origin = origin
 
     def open(self, pending: DataFrame) -> Iterator[DataFrame]:
-        """Files stored before the first pending one are skipped, as are row groups of other names."""
+        """Parts older than all pending files are skipped, as are row groups of other names."""
         name, stored = F.col("file_name"), F.unix_micros("stored_at")
         pending, tally = tallied(pending, first=F.min(name), last=F.max(name), since=F.min(stored))
         wanted = materialize(pending)

@@ -128,7 +128,8 @@ class Table(Writes):
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given writes; by default, of the last replacement and all since."""
-        return self._scan("rows", self.schema, _live(self.commits()) if commits is None else commits)
+        commits = _live(self.commits()) if commits is None else commits
+        return self._scan("rows", self.schema, commits)
 
     def read_attachment(
         self, name: str, schema: str, commits: Sequence[Commit] | None = None

@@ -29,7 +29,9 @@ _WINDOWS_SCHEMA = (
     "rating int, window_start timestamp, ticks bigint, low_price decimal(18,2), "
     "high_price decimal(18,2), avg_price double, price_date date"
 )
-_ALERTS_SCHEMA = "p_oid string, low_price decimal(18,2), previous_low decimal(18,2), price_date date"
+_ALERTS_SCHEMA = (
+    "p_oid string, low_price decimal(18,2), previous_low decimal(18,2), price_date date"
+)
 _SESSIONS_SCHEMA = (
     "p_oid string, first_seen timestamp, last_seen timestamp, ticks bigint, "
     "low_price decimal(18,2), price_date date"

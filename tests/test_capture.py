@@ -210,7 +210,8 @@ def test_a_backfill_gives_the_same_index_again_and_leaves_the_history_alone(spar
 
 def test_a_capture_takes_its_counts_from_its_two_writes(spark, tmp_path):
     pages = [page(1, listed_card() * 3), page(2, listed_card(price="-")), page(3, None)]
-    data_dir, warehouse = add_rows(tmp_path, "listing_pages", pages), Warehouse(spark, str(tmp_path))
+    data_dir = add_rows(tmp_path, "listing_pages", pages)
+    warehouse = Warehouse(spark, data_dir)
     lists = capture.match_listings(warehouse, data_dir, [PRICES])
     for _ in range(2):
         with counting_jobs(spark) as jobs:

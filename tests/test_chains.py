@@ -90,7 +90,8 @@ def test_a_catalog_worked_out_by_hand_survives_a_failed_run(spark, tmp_path):
 
 
 def test_the_sample_catalog_equals_a_replay_of_the_captured_rows(spark, sample_market, tmp_path):
-    pages = challenge_pages.check_list_pages(read_table(spark, sample_market, "challenge_list_pages"))
+    captured = read_table(spark, sample_market, "challenge_list_pages")
+    pages = challenge_pages.check_list_pages(captured)
     entries = rows_of(challenge_pages.listed_challenges(pages))
     nameless, latest = {entry[0] for entry in entries if not entry[1]}, {}
     for entry in sorted(entries, key=lambda entry: (entry[10], entry[0], entry[11])):
@@ -102,7 +103,8 @@ def test_the_sample_catalog_equals_a_replay_of_the_captured_rows(spark, sample_m
     links = [{"sbc_link": link} for link in {row[2] for row in latest.values()}]
     manifest = f"{add_rows(tmp_path, 'challenge_links', links)}/challenge_links.parquet"
     details = defaultdict(list)
-    for link, *row in rows_of(capture.capture_challenge_details(spark, sample_market, manifest=manifest)):
+    followed = capture.capture_challenge_details(spark, sample_market, manifest=manifest)
+    for link, *row in rows_of(followed):
         details[link].append(row)
 
     def described(rows: list) -> tuple:

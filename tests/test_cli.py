@@ -23,7 +23,8 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_a_job_on_an_output_folder_needs_its_own_arguments():
-    parse, period = cli.build_parser().parse_args, ["--since", "2024-10-01", "--until", "2024-10-02"]
+    parse = cli.build_parser().parse_args
+    period = ["--since", "2024-10-01", "--until", "2024-10-02"]
     options = parse(["fetch_card_prices", "out", "--card", "ada", *period])
     assert (options.out_dir, options.card, options.since) == ("out", "ada", at("2024-10-01"))
     with pytest.raises(SystemExit):

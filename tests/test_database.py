@@ -1,9 +1,8 @@
 """Loading into a database and importing from it. It runs inside the tests' own process."""
 
-from bisect import bisect_left
 from datetime import date
 from decimal import Decimal
-from itertools import count
+from itertools import count, pairwise
 from uuid import uuid4
 
 import pytest
@@ -138,7 +137,8 @@ def test_no_stop_shows_part_of_a_file_or_loads_one_twice(
 
     configure({TRANSACTION_SETTING: "10"})
     files = [price_file(str(size), *["750"] * size) for size in range(7)]
-    source = find_landing(spark, add_rows(tmp_path, "landing_files", [*files, price_file("9", "x")]))
+    files.append(price_file("9", "x"))
+    source = find_landing(spark, add_rows(tmp_path, "landing_files", files))
     monkeypatch.setattr(Database, "transact", stop_in_second_load)
     with pytest.raises(Stopped):
         prices.drain(source)
@@ -184,14 +184,14 @@ def test_rows_that_a_repeated_task_inserts_twice_count_once(spark, database, mon
 
 @given(st.lists(st.integers(-50, 50) | st.integers(-(10**7), 10**7), min_size=1), st.integers(1, 9))
 def test_no_range_is_much_fuller_than_its_share(values, parts):
-    values.sort()
-    cuts = even_cuts(
-        values[0], values[-1], len(values), parts, lambda cuts: [bisect_left(values, c) for c in cuts]
-    )
-    ends = [0, *(bisect_left(values, cut) for cut in cuts), len(values)]
-    sizes = [stop - start for start, stop in zip(ends, ends[1:])]
+    def count_below(cuts: list[int]) -> list[int]:
+        return [sum(value < cut for value in values) for cut in cuts]
+
+    cuts = even_cuts(min(values), max(values), len(values), parts, count_below)
+    sizes = [stop - start for start, stop in pairwise([0, *count_below(cuts), len(values)])]
     share, most_equal = len(values) / parts, max(map(values.count, values))
-    assert len(sizes) <= parts and 0 < min(sizes) <= max(sizes) <= 2 * max(share, most_equal) + share
+    assert len(sizes) <= parts
+    assert 0 < min(sizes) <= max(sizes) <= 2 * max(share, most_equal) + share
 
 
 @pytest.mark.parametrize("column", ["number", "price", "moment", "day"])
@@ -225,7 +225,7 @@ def add_ticks(spark, database, tmp_path):
     return add
 
 
-def test_an_import_copies_only_the_dates_that_changed(spark, database, add_ticks, tmp_path, configure):
+def test_an_import_copies_only_changed_dates(spark, database, add_ticks, tmp_path, configure):
     def imported() -> list[tuple]:
         summary = rows_of(import_price_history(spark, str(tmp_path)))
         assert rows_of(read_ticks(spark, str(tmp_path)).drop("loaded_at")) == held(
@@ -261,7 +261,7 @@ def test_a_copy_that_differs_from_the_database_is_refused(spark, add_ticks, tmp_
 def test_a_table_with_the_names_and_types_of_its_own_database(spark, database, tmp_path):
     stats = "pace INT, shooting INT, passing INT, dribbling INT, defending INT, physicality INT"
     database.transact(
-        "CREATE TABLE market.prices (dttm_price TIMESTAMP, p_oid VARCHAR(80), card_name VARCHAR(40), "
+        "CREATE TABLE market.prices (dttm_price TIMESTAMP, p_oid VARCHAR(80), card_name CHAR(40), "
         f"rating SMALLINT, price NUMERIC(12, 2), {stats}, note CHAR(3))",
         "INSERT INTO market.prices (p_oid, rating, price, dttm_price) "
         "VALUES ('a', 84, 1.5, '2024-10-01 06:00:00')",

@@ -35,7 +35,8 @@ PERIOD = (at("2024-10-02 06:00"), at("2024-10-02 12:00"))
 def shuffled_ticks(configure) -> list[dict]:
     configure({ROW_GROUP_SETTING: "8192"})
     random = Random(1)
-    times = (at("2024-10-01") + timedelta(seconds=random.randrange(3 * 86_400)) for _ in range(30_000))
+    seconds = (random.randrange(3 * 86_400) for _ in range(30_000))
+    times = (at("2024-10-01") + timedelta(seconds=second) for second in seconds)
     return [
         tick(str(time), number, f"card-{number % 50}", 80 + number % 10)
         for number, time in enumerate(times)
@@ -51,9 +52,11 @@ def prices_in_period(ticks: list[dict], **wanted) -> list[tuple]:
 def test_a_filter_on_rating_and_time_skips_row_groups(spark, tmp_path, shuffled_ticks, way):
     out_dir = str(tmp_path / "out")
     if way == "copied":
-        layout.cluster_price_history(spark, add_rows(tmp_path, "price_ticks", shuffled_ticks), out_dir)
+        data_dir = add_rows(tmp_path, "price_ticks", shuffled_ticks)
+        layout.cluster_price_history(spark, data_dir, out_dir)
     else:
-        records = map("{p_oid},{rating},{price},1,2,3,4,5,6,{dttm_price}".format_map, shuffled_ticks)
+        record = "{p_oid},{rating},{price},1,2,3,4,5,6,{dttm_price}"
+        records = map(record.format_map, shuffled_ticks)
         file = landed("card_prices_1.csv", PRICE_HEADER, *records)
         loading.load_price_ticks(spark, add_rows(tmp_path, "landing_files", [file]), out_dir)
 
@@ -67,7 +70,7 @@ def test_a_filter_on_rating_and_time_skips_row_groups(spark, tmp_path, shuffled_
     assert 0 <= in_vain < 4 * max(groups) < sum(groups) / 10
 
 
-def test_one_cards_prices_are_fetched_from_a_small_part_of_the_table(spark, tmp_path, shuffled_ticks):
+def test_one_cards_prices_come_from_a_small_part_of_the_table(spark, tmp_path, shuffled_ticks):
     data_dir = add_rows(tmp_path, "price_ticks", shuffled_ticks)
     for table in ("card_types", "card_stats"):
         add_rows(tmp_path, table, [])
@@ -80,7 +83,7 @@ def test_one_cards_prices_are_fetched_from_a_small_part_of_the_table(spark, tmp_
 
 @pytest.fixture
 def normalize(spark, tmp_path):
-    add_rows(tmp_path, "card_types", [{"p_oid": "m", "card_type": " Normal"}, {"p_oid": "unpriced"}])
+    add_rows(tmp_path, "card_types", [{"p_oid": "m", "card_type": " Normal"}, {"p_oid": "idle"}])
     add_rows(tmp_path, "card_stats", [{"p_oid": "a", "card_position": "ST"}])
 
     def run(*ticks: dict) -> list[tuple]:
@@ -115,11 +118,13 @@ def test_cards_keep_their_ids_through_stops_reruns_and_growth(normalize):
 
 
 @pytest.mark.parametrize("card_id", ["1L", "if(p_oid = 'a', 1L, NULL)"])
-def test_a_load_whose_prices_lack_a_single_card_is_not_used(normalize, tmp_path, monkeypatch, card_id):
+def test_prices_without_a_single_card_are_not_loaded(normalize, tmp_path, monkeypatch, card_id):
     extend = normalized.extend_cards
-    monkeypatch.setattr(
-        normalized, "extend_cards", lambda *load: extend(*load).withColumn("card_id", F.expr(card_id))
-    )
+
+    def with_wrong_ids(*load):
+        return extend(*load).withColumn("card_id", F.expr(card_id))
+
+    monkeypatch.setattr(normalized, "extend_cards", with_wrong_ids)
     with pytest.raises(RuntimeError, match="no single card"):
         normalize(tick("2024-09-26", 1, "a"), tick("2024-09-26", 1, "b"))
     assert not (tmp_path / "out/tables/card_prices/_commits").exists()

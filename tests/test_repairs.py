@@ -7,6 +7,7 @@ import pytest
 
 from cardtape.functions.csv_text import split_records
 from cardtape.plans import capture, loaders, loading
+from cardtape.plans.repairs import Repairs
 from cardtape.plans.work_list import work_list
 from cardtape.sources import files, landing
 from cardtape.sources.landing import LandingFolder, find_landing
@@ -16,8 +17,10 @@ from cardtape.streaming.ingest import stream_ingest_ticks
 from tests.pages import listed_card, page
 from tests.support import (
     PRICE_HEADER,
+    TYPE_HEADER,
     Stopped,
     add_rows,
+    at,
     counting_jobs,
     land,
     landed,
@@ -107,7 +110,7 @@ def test_repaired_files_load_once_and_their_bad_records_stay(spark, tmp_path):
         assert rows_of(loading.reload_repaired_files(spark, data_dir, out_dir)) == OUTCOME
     loader = loaders.price_loader(Warehouse(spark, out_dir))
     assert ('two\nlines, "quoted"',) in rows_of(loader.rows().select("card_name"))
-    assert [(name[12], *rest) for name, *rest in (row[:3] for row in rows_of(loader.quarantine()))] == [
+    assert [(row[0][12], *row[1:3]) for row in rows_of(loader.quarantine())] == [
         *[("2", number, "malformed") for number in (1, 4, 5)],
         ("2", 6, "bad_field"),
         ("3", 1, "bad_field"),
@@ -132,6 +135,20 @@ def test_a_repair_survives_a_stop_at_every_commit_without_the_files(spark, tmp_p
     assert kept == {file["file_name"]: file["file_text"] for file in DAMAGED}
 
 
+def test_a_repaired_file_keeps_its_place_in_the_load_order(spark, tmp_path):
+    def type_file(name: str, cards: str, *damage: str) -> dict:
+        records = (f"{card},84,1,2,3,4,5,6,from {name}" for card in cards)
+        return landed(f"card_types_{name}.csv", TYPE_HEADER, *damage, *records)
+
+    delivered = [type_file("1", "ab"), type_file("2", "abc", '"cut off'), type_file("3", "b")]
+    data_dir = add_rows(tmp_path, "landing_files", delivered)
+    loader = loaders.type_loader(Warehouse(spark), add_rows(tmp_path, "card_types", []))
+    loader.drain(find_landing(spark, data_dir))
+    Repairs(loader).reload(at("2024-11-02"))
+    types = rows_of(loader.rows().select("card_name", "card_type"))
+    assert types == [("a", "from 2"), ("b", "from 3"), ("c", "from 2")]
+
+
 def test_only_handled_deliveries_are_retired_and_none_is_overwritten(spark, tmp_path, monkeypatch):
     folder, processed = tmp_path / "landing", tmp_path / "processed"
 
@@ -195,8 +212,8 @@ def test_a_late_drain_costs_no_more_than_the_second(spark, tmp_path, monkeypatch
 
 def test_the_text_of_handled_rows_of_a_landing_table_is_not_read_again(spark, tmp_path):
     handled = [price_file(str(number), "750", when="2024-11-01") for number in range(10, 90)]
-    data_dir, loader = add_rows(tmp_path, "landing_files", handled), Warehouse(spark)
-    loader = loaders.price_loader(loader)
+    data_dir = add_rows(tmp_path, "landing_files", handled)
+    loader = loaders.price_loader(Warehouse(spark))
     loader.drain(find_landing(spark, data_dir))
     new = [price_file(number, "1", when="2024-11-02") for number in ("0", "99")]
     source = find_landing(spark, add_rows(tmp_path, "landing_files", new))

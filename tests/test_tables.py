@@ -14,7 +14,8 @@ SCHEMA = "key string, value int"
 
 
 def by_day(spark, folder, schema: str) -> PartitionedTable:
-    return PartitionedTable(spark, str(folder / "daily"), f"{schema}, price_date date", ["price_date"])
+    dated = f"{schema}, price_date date"
+    return PartitionedTable(spark, str(folder / "daily"), dated, ["price_date"])
 
 
 @pytest.fixture
@@ -89,7 +90,7 @@ def test_a_new_or_outdated_catalog_finds_the_current_days(spark, tmp_path, monke
 
     def table() -> PartitionedTable:
         schema = "id bigint, price_date date, store string"
-        return PartitionedTable(spark, str(tmp_path / "it's/daily"), schema, ["price_date", "store"])
+        return PartitionedTable(spark, f"{tmp_path}/it's/daily", schema, ["price_date", "store"])
 
     table().replace_days(ticks(40, "live"), [])
     with monkeypatch.context() as patch, pytest.raises(TypeError):
