@@ -39,7 +39,7 @@ def fit_regression(
         inputs += flags
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     stages.append(LinearRegression(regParam=_RIDGE))
-    return Pipeline(stages=stages).fit(_or_neutral(examples.select("label", *numbers, *categories)))
+    return _fit(stages, examples.select("label", *numbers, *categories))
 
 
 def fit_classifier(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel:
@@ -47,7 +47,7 @@ def fit_classifier(examples: DataFrame, numbers: Sequence[str]) -> PipelineModel
     assembler = VectorAssembler(inputCols=list(numbers), outputCol="features")
     stages = [assembler, LogisticRegression(regParam=_RIDGE, tol=_TOLERANCE)]
     labelled = examples.select(F.col("label").cast("double"), *numbers)
-    return Pipeline(stages=stages).fit(_or_neutral(labelled))
+    return _fit(stages, labelled)
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -93,6 +93,17 @@ class ModelStore:
         return PipelineModel.load(current["model_path"])
 
 
+def _fit(stages: list, examples: DataFrame) -> PipelineModel:
+    """A model without its training summary.
+
+    The summary holds the session, which Spark 4.1 cannot send to tasks once an `Observation` has
+    been used in it, as any capture or load does.
+    """
+    model = Pipeline(stages=stages).fit(_or_neutral(examples))
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def _or_neutral(examples: DataFrame) -> DataFrame:
     """The examples, or without any a single one of zeros, which yields a constant model."""
     if not examples.isEmpty():

@@ -6,13 +6,15 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cardtape.market import BASE_DAY, STATS
 from cardtape.models import archetypes, card_value, matched_index
 from cardtape.models.archetypes import assign_archetypes
-from cardtape.models.training import ModelStore, fit_regression
+from cardtape.models.training import ModelStore, fit_classifier, fit_regression
 from cardtape.plans import modelling
 from cardtape.sources.inputs import read_table
+from cardtape.sources.tallies import tallied
 from cardtape.sources.warehouse import Warehouse
 from tests.support import add_rows, assert_same_rows, at, card, query, rows_of, table_rows, tick
 
@@ -239,3 +241,11 @@ def test_no_two_categories_share_a_weight(spark):
     rows = spark.sql("SELECT double(id % 7) AS label, string(id) AS version FROM range(600)")
     fitted = fit_regression(rows, [], ["version"]).transform(rows)
     assert fitted.where("abs(prediction - label) > 0.75").isEmpty()
+
+
+def test_models_work_in_a_session_that_has_counted_a_write(spark):
+    tallied(spark.range(1), rows_seen=F.count("*"))[0].collect()
+    examples = spark.range(20).selectExpr("double(id) AS x", "double(id > 9) AS label")
+    for fit in (fit_classifier, fit_regression):
+        predicted = fit(examples, ["x"]).transform(examples).where("round(prediction) = label")
+        assert predicted.count() == 20
