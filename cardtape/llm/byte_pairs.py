@@ -48,7 +48,8 @@ class BytePairCodec(NamedTuple):
         """A codec for any text. A word that is a token gets that id even if no merge makes it."""
         whole = pa.array([[token] for token in merges.unmerged], _IDS)
         lexicon = pa.table({"word": merges.tokens.take(whole.values), "ids": whole})
-        shared = map(spark.sparkContext.broadcast, (merges, character_classes(), lexicon))
+        # A broadcast names classes instead of carrying them, and executors may lack this package.
+        shared = map(spark.sparkContext.broadcast, (tuple(merges), character_classes(), lexicon))
         return cls(*shared, block_bytes)
 
     def for_corpus(self, docs: DataFrame, lexicon_words: int = LEXICON_WORDS) -> "BytePairCodec":
@@ -100,7 +101,7 @@ class BytePairCodec(NamedTuple):
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            tokens, flat = merges.value.tokens, lists.flatten()
+            tokens, flat = Merges(*merges.value).tokens, lists.flatten()
             is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
             bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
             parts = tokens.take(pc.if_else(is_known, flat, None))
@@ -117,13 +118,13 @@ def _split(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np
     return pa.concat_arrays(words).dictionary_encode(), np.concatenate(counts)
 
 
-def _ids_of(words: pa.Array, merges: Merges, lexicon: pa.Table) -> pa.ListArray:
+def _ids_of(words: pa.Array, merges: tuple, lexicon: pa.Table) -> pa.ListArray:
     """Look distinct words up in the lexicon, and replay the merges on those that it lacks."""
     places = pc.index_in(words, lexicon["word"]).fill_null(-1).to_numpy().copy()
     new = np.flatnonzero(places < 0)
     places[new] = len(lexicon) + np.arange(len(new))
     parts = slices([pa.record_batch({"word": words.take(new)})], "word", _REPLAY_BYTES)
-    replayed = (replay_merges(part["word"], merges) for part in parts)
+    replayed = (replay_merges(part["word"], Merges(*merges)) for part in parts)
     return pa.concat_arrays([lexicon["ids"].combine_chunks(), *replayed]).take(places)
 
 

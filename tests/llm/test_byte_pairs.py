@@ -1,5 +1,6 @@
 """All texts and vocabularies that are built here are made up for the tests."""
 
+import pickle
 from hashlib import sha256
 
 import pyarrow as pa
@@ -103,6 +104,11 @@ def test_broken_text_and_empty_tables(spark):
     assert bytes(codec.encode(broken).first()["ids"]) == "a�".encode()
 
 
+def test_executors_can_read_the_broadcasts_without_this_package(spark):
+    codec = BytePairCodec.of(spark, merges_of(BYTES))
+    assert b"cardtape" not in pickle.dumps([shared.value for shared in codec[:3]])
+
+
 def test_a_vocabulary_must_have_every_byte():
     with pytest.raises(ValueError, match="no token for the bytes"):
         merges_of({b"a": 0})
