@@ -1,15 +1,9 @@
-"""The arithmetic of a context-mixing model, for one slice of texts.
+"""The mixer of a context-mixing model, for one slice of texts.
 
-Four contexts each predict every bit from the counts seen in them: the last two bytes, the
-last four, the word so far, and that with the word before. A logistic mixer adds their log odds,
-with weights chosen by how well the two word contexts are known. A last stage rescales the result
-by its strength. Weights and scales go on learning as a text is read. See Mahoney, "Adaptive
-Weighing of Context Models for Lossless Data Compression", 2005.
-
-Bytes are spelled in four-bit digits, the frequent ones in a single digit, so that few decisions
-are spent on bits that are never in doubt. A digit is counted in a cell for each context, whose
-key is a 60-bit hash of the context followed by the digit, so one lookup serves four bits. A
-context that was never seen falls back on the plain frequencies of the bytes.
+A logistic mixer adds the log odds that several contexts give a bit, with weights chosen by a gate.
+One more predictor is the text itself: its leanings, the log odds of how its words open, learned from
+nothing. A last stage rescales the result by its strength. All three go on learning as a text is
+read. See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005.
 """
 
 from collections.abc import Callable
@@ -17,61 +11,29 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from cardtape.llm.batches import (
-    HASH_BASE,
-    SPACE,
-    WHITE_SPACE,
-    bounds_of,
-    folding,
-    ranges,
-    scramble,
-    text_bytes,
-)
-from cardtape.llm.count_tables import nested_counts
+from cardtape.llm.batches import bounds_of, ranges
+from cardtape.llm.contexts import GATES, OPENINGS, UNITS_PER_NAT, Predictors
+
+CONTEXTS = 3
+DECISIONS = GATES << 6 * CONTEXTS
 
-END = ord("\n")
-CONTEXTS = 4
-# A context's familiarity: how many of these counts it exceeds.
-_FAMILIARITY_STEPS = (0.5, 2, 8)
-_LEVELS = len(_FAMILIARITY_STEPS) + 1
-_GATES = 2 * _LEVELS**2
 _STRENGTHS = 8
 _MAX_LOG_ODDS = 15
-_PARAMETERS = CONTEXTS * _GATES + _STRENGTHS
+_PARAMETERS = CONTEXTS * GATES + _STRENGTHS
 # How firmly a fit holds on to the untrained mixer, and the relative gain at which it has settled.
 _PRIOR = 10
 _SETTLED = 1e-3
-_FOLD = folding(WHITE_SPACE)
-
-
-class Spelling(NamedTuple):
-    """Per byte, its number of digits, and three prefixes: its code up to each of them.
-
-    `log_odds` are those of each prefix's last digit where no context is known.
-    """
-
-    lengths: np.ndarray
-    prefixes: np.ndarray
-    log_odds: np.ndarray
-
-
-class Symbols(NamedTuple):
-    """Texts as the model reads them: the digits' cells by context, and their bounds by text."""
+# For a text's weights, scales and leanings: a step is rate / (digits read + inertia) times the slope.
+_STEPS = ((4, 400), (3, 1000), (200, 2000))
+# Each gate also takes this share of what all gates learn, so a copied text is soon recognised.
+_SHARED = 0.3
+_TEXTS, _DIGITS_AT_ONCE = 2**11, 2**13
 
-    cells: np.ndarray
-    is_later_digit: np.ndarray
-    plain_log_odds: np.ndarray
-    bounds: np.ndarray
-    text_bytes: np.ndarray
-
-
-class Predictors(NamedTuple):
-    """Per digit, the log odds of its four bits in twelfths by context, and its gate."""
-
-    log_odds: np.ndarray
-    gates: np.ndarray
+# By bit and opening, the branch that it takes in its digit's tree. Siblings differ in the last bit.
+_CELLS = np.arange(OPENINGS + 1)
+_BRANCH_OF = _CELLS >> 4 << 5 | (_CELLS & 15 | 16) >> np.arange(3, -1, -1)[:, None]
+_BRANCHES = 2 * OPENINGS + 32
 
 
 class Mixer(NamedTuple):
@@ -81,77 +43,24 @@ class Mixer(NamedTuple):
     scales: np.ndarray
 
 
-def spelling_for(byte_counts: np.ndarray) -> Spelling:
-    """One digit for the 14 most frequent bytes, two for the next 16, and three for the others."""
-    rank = np.argsort(np.argsort(-byte_counts, kind="stable"))
-    lengths = 1 + (rank >= 14) + (rank >= 30).astype(np.intp)
-    codes = rank + np.array([0, 0xE0 - 14, 0xF00 - 30])[lengths - 1]
-    digits_after = np.maximum(lengths[:, None] - np.arange(1, 4), 0)
-    prefixes = (codes[:, None] >> 4 * digits_after).astype(np.uint32).ravel()
-    distinct, places = np.unique(prefixes, return_inverse=True)
-    uses = byte_counts[:, None] * (np.arange(3) < lengths[:, None])
-    counts = nested_counts(distinct, np.bincount(places, uses.ravel()))
-    return Spelling(lengths, prefixes, _log_odds(counts)[places])
-
-
-def read_symbols(texts: pa.Array, spelling: Spelling) -> Symbols:
-    """Lower-case A-Z, follow every word by one space, and end each text with `END`."""
-    data, bounds = text_bytes(texts, _FOLD, "  ")
-    data[bounds[1:] - 1] = END
-    before = np.roll(data, 1)
-    data = data[(data != SPACE) | ((before != SPACE) & (before != END))]
-    return spell(data, np.concatenate([[0], np.flatnonzero(data == END) + 1]), spelling)
-
-
-def spell(data: np.ndarray, bounds: np.ndarray, spelling: Spelling) -> Symbols:
-    """The digits of texts. A byte's later digits have its earlier ones in their contexts too."""
-    byte_of = np.arange(len(data)).repeat(_take(spelling.lengths, data))
-    is_later = np.diff(byte_of, prepend=-1) == 0
-    place = is_later.astype(np.uint16) + (is_later & np.roll(is_later, 1))
-    entries = _take(data, byte_of) * np.uint16(3) + place
-    prefixes, plain = _take(spelling.prefixes, entries), _take(spelling.log_odds, entries)
-    cells = _take(_contexts(data, bounds), byte_of)
-    earlier, digits = (prefixes >> 4).astype(np.uint64), prefixes & 15
-    for kind, row in enumerate(cells):
-        row[:] = scramble(row + ((earlier * CONTEXTS + kind) << 32)) << 4 | digits
-    return Symbols(cells, is_later, plain, np.searchsorted(byte_of, bounds), np.diff(bounds))
-
-
-def predictors_from(symbols: Symbols, counts: np.ndarray, places: np.ndarray) -> Predictors:
-    """From the nested counts of distinct cells, and the place of each cell among them."""
-    return _gated(symbols, _take(_log_odds(counts), places), _take(_familiarity(counts), places))
-
-
-def unseen_predictors(symbols: Symbols, counts: np.ndarray, places: np.ndarray) -> Predictors:
-    """For counted texts, the predictors that each would meet if it alone had been left out."""
-    sizes = np.diff(symbols.bounds)
-    tags = (scramble(np.arange(len(sizes), dtype=np.uint64) + HASH_BASE) << 4).repeat(sizes)
-    log_odds, familiarity = np.empty(places.shape, "<i4"), np.empty(places.shape, np.uint8)
-    for kind, cells in enumerate(symbols.cells):
-        own, at, own_counts = np.unique(cells + tags, return_inverse=True, return_counts=True)
-        shared = np.empty(len(own), np.intp)
-        shared[at] = places[kind]
-        others = _take(counts, shared) - nested_counts(own, own_counts)
-        log_odds[kind], familiarity[kind] = _log_odds(others)[at], _familiarity(others)[at]
-    return _gated(symbols, log_odds, familiarity)
-
-
 def decisions(predictors: Predictors) -> np.ndarray:
-    """A key for each bit that holds all that the mixer sees of it: its gate and four log odds."""
-    by_context = predictors.log_odds.view(np.uint8)
-    inputs = np.stack(by_context, axis=1).ravel().view("<u4")
-    return predictors.gates.astype(np.uint64).repeat(4) << 32 | inputs
+    """For each bit, a number below `DECISIONS` made of its gate and six bits of each log odds."""
+    numbers = predictors.gates.astype(np.int32).repeat(4)
+    for log_odds in predictors.log_odds:
+        numbers <<= 6
+        numbers |= (log_odds >> 2 & 0x3F3F3F3F).view(np.uint8)
+    return numbers
 
 
 def fit_terms(mixer: Mixer, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The loss on counted decisions, its slope and its curvature, in one array to be summed."""
     loss, slope, curvature = 0.0, np.zeros(_PARAMETERS), np.zeros((_PARAMETERS, _PARAMETERS))
-    gate_of, strength_of = np.divmod(np.arange(_GATES * _STRENGTHS), _STRENGTHS)
-    used = [*(gate_of + _GATES * np.arange(CONTEXTS)[:, None]), strength_of + CONTEXTS * _GATES]
+    gate_of, strength_of = np.divmod(np.arange(GATES * _STRENGTHS), _STRENGTHS)
+    used = [*(gate_of + GATES * np.arange(CONTEXTS)[:, None]), strength_of + CONTEXTS * GATES]
     for start in range(0, len(keys), 2**14):
         part, times = keys[start : start + 2**14], counts[start : start + 2**14]
-        gates = (part >> 32).astype(np.intp)
-        inputs = part.astype("<u4").view(np.int8).reshape(-1, CONTEXTS).T.copy() / 12
+        gates, shifts = part >> 6 * CONTEXTS, 6 * np.arange(CONTEXTS)[::-1, None]
+        inputs = (part >> shifts << 2).astype(np.int8) / UNITS_PER_NAT
         mixed = np.einsum("cn,cn->n", inputs, _take(mixer.weights, gates))
         strengths = np.minimum(np.abs(mixed.astype(np.intp)), _STRENGTHS - 1)
         scales, groups = _take(mixer.scales, strengths), gates * _STRENGTHS + strengths
@@ -172,9 +81,9 @@ def fit_mixer(summed_terms: Callable[[Mixer], np.ndarray]) -> Mixer:
 
     def mixer_of(values: np.ndarray) -> Mixer:
         weights, scales = np.split(values.astype(np.float32), [-_STRENGTHS])
-        return Mixer(weights.reshape(CONTEXTS, _GATES), scales)
+        return Mixer(weights.reshape(CONTEXTS, GATES), scales)
 
-    best = untrained = np.append(np.full(CONTEXTS * _GATES, 0.3), np.ones(_STRENGTHS))
+    best = untrained = np.append(np.full(CONTEXTS * GATES, 0.3), np.ones(_STRENGTHS))
     least, step, promise = np.inf, np.zeros(_PARAMETERS), np.inf
     while True:
         values = best + step
@@ -191,92 +100,76 @@ def fit_mixer(summed_terms: Callable[[Mixer], np.ndarray]) -> Mixer:
             return mixer_of(best)
 
 
-def text_nats(predictors: Predictors, start: Mixer, symbols: Symbols) -> np.ndarray:
+def text_nats(predictors: Predictors, start: Mixer, bounds: np.ndarray) -> np.ndarray:
     """Minus the natural log of each text's probability.
 
-    Every text adapts a mixer of its own, so its score does not depend on its neighbours. All
+    Every text adapts a mixer of its own, so its score does not depend on its neighbours. Many
     advance together, a stretch at a time, and learn from a stretch only after predicting it.
     """
-    sizes = np.diff(symbols.bounds)
-    mixer = Mixer(*(np.tile(values, len(sizes)) for values in start))
+    sizes = np.diff(bounds)
+    order, nats = np.argsort(-sizes), np.empty(len(sizes))
+    for group in np.split(order, range(_TEXTS, len(order), _TEXTS)):
+        nats[group] = _read_together(predictors, start, bounds[group], sizes[group])
+    return nats
+
+
+def _read_together(
+    predictors: Predictors, start: Mixer, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """For texts of falling size, so that those still being read are always the first ones."""
+    learned = [
+        np.repeat(values[..., None, :], len(sizes), axis=-2)
+        for values in (*start, np.zeros(_BRANCHES, np.float32))
+    ]
     nats, done = np.zeros(len(sizes)), 0
-    while len(active := np.flatnonzero(sizes > done)):
-        stretch = min(max(32, done // 8), 2**14)
-        lengths = np.minimum(sizes[active] - done, stretch)
-        places = ranges(symbols.bounds[active] + done, lengths)
-        lost, slopes = _predict(predictors, mixer, places, np.repeat(active, lengths))
-        nats[active] += np.add.reduceat(lost, bounds_of(lengths)[:-1], dtype=np.float64)
+    while active := np.count_nonzero(sizes > done):
+        stretch = min(max(32, done // 8), _DIGITS_AT_ONCE)
+        for first in range(0, active, _DIGITS_AT_ONCE // stretch):
+            texts = slice(first, min(first + _DIGITS_AT_ONCE // stretch, active))
+            lengths = np.minimum(sizes[texts] - done, stretch)
+            own = [values[..., texts, :] for values in learned]
+            lost, slopes = _predict(predictors, ranges(starts[texts] + done, lengths), lengths, *own)
+            nats[texts] += np.add.reduceat(lost, bounds_of(lengths)[:-1], dtype=np.float64)
+            for values, slope, (rate, inertia) in zip(own, slopes, _STEPS):
+                values += slope * (rate / (done + stretch + inertia))
         done += stretch
-        for values, slope in zip(mixer, slopes):
-            values += slope * (1.5 / (done + 1000))
     return nats
 
 
 def _predict(
-    predictors: Predictors, mixer: Mixer, places: np.ndarray, sets: np.ndarray
-) -> tuple[np.ndarray, Mixer]:
-    """The nats lost on the digits at `places`, and the slope of their likelihood in the mixer."""
-    gates = sets * _GATES + _take(predictors.gates, places)
+    predictors: Predictors, places: np.ndarray, lengths: np.ndarray, *learned: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The nats lost on the digits at `places`, and the slopes of what their texts have learned."""
+    weights, scales, leanings = learned
+    texts = np.arange(len(lengths)).repeat(lengths)
+    gates = texts * GATES + _take(predictors.gates, places)
     # By bit, context and digit; positive where the bit that came was expected.
     packed = _take(predictors.log_odds, places)
     inputs = np.empty((4, *packed.shape), np.float32)
     for bit in range(4):
         inputs[bit] = (packed << (24 - 8 * bit)) >> 24
-    mixed = np.einsum("bcn,cn->bn", inputs, _take(mixer.weights / 12, gates))
-    strengths = np.minimum(np.abs(mixed.astype(np.int32)), _STRENGTHS - 1) + sets * _STRENGTHS
-    refined = (mixed * _take(mixer.scales, strengths)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    chosen = _take((weights / UNITS_PER_NAT).reshape(CONTEXTS, -1), gates)
+    mixed = np.einsum("bcn,cn->bn", inputs, chosen)
+    branches = _take(_BRANCH_OF, _take(predictors.openings, places)) + texts * _BRANCHES
+    mixed += _take(leanings.ravel(), branches)
+    strengths = np.minimum(np.abs(mixed), _STRENGTHS - 1).astype(np.intp) + texts * _STRENGTHS
+    refined = (mixed * _take(scales.ravel(), strengths)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     surprise = 1 + np.exp(-refined)
     errors = 1 - 1 / surprise
+
     # Not `zeros_like`: an unpickled dtype puts `add.at` on a path that is many times slower.
-    slopes = Mixer(*(np.zeros(values.shape, np.float32) for values in mixer))
-    for total, slope in zip(slopes.weights, np.einsum("bcn,bn->cn", inputs, errors)):
-        np.add.at(total, gates, slope / 12)
-    np.add.at(slopes.scales, strengths.ravel(), (errors * mixed).ravel())
-    return np.log(surprise.prod(axis=0)), slopes
+    by_gate, by_strength, by_branch = (np.zeros(values.shape, np.float32) for values in learned)
+    for total, slope in zip(by_gate, np.einsum("bcn,bn->cn", inputs, errors)):
+        np.add.at(total.ravel(), gates, slope / UNITS_PER_NAT)
+    by_gate += _SHARED * by_gate.sum(axis=2, keepdims=True)
+    np.add.at(by_strength.ravel(), strengths.ravel(), (errors * mixed).ravel())
+    np.add.at(by_branch.ravel(), branches.ravel(), errors.ravel())
+    by_branch[:, 2 * OPENINGS :] = 0
+    by_branch[:, ::2] -= by_branch[:, 1::2]
+    by_branch[:, 1::2] = -by_branch[:, ::2]
+    return np.log(surprise.prod(axis=0)), [by_gate, by_strength, by_branch]
 
 
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Index the last axis. All places are in range, and this mode finds that out twice as fast."""
     return values.take(places, axis=-1, mode="wrap")
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    log_odds = np.empty((counts.shape[1], 4), np.int8)
-    for bit in range(4):
-        taken, other = counts[bit + 1], counts[bit] - counts[bit + 1]
-        odds = (taken.astype(np.float32) + 0.25) / (other.astype(np.float32) + 0.25)
-        log_odds[:, bit] = np.rint(12 * np.log(odds)).clip(-127, 127)
-    return log_odds.view("<i4").ravel()
-
-
-def _familiarity(counts: np.ndarray) -> np.ndarray:
-    return sum((counts[0] > step).view(np.uint8) for step in _FAMILIARITY_STEPS)
-
-
-def _gated(symbols: Symbols, log_odds: np.ndarray, familiarity: np.ndarray) -> Predictors:
-    word, pair = familiarity[2:]
-    gates = (symbols.is_later_digit.view(np.uint8) * _LEVELS + word) * _LEVELS + pair
-    return Predictors(np.where(familiarity > 0, log_odds, symbols.plain_log_odds), gates)
-
-
-def _contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    size = len(data)
-    contexts = np.empty((CONTEXTS, size), np.uint64)
-    last_two, last_four, word, pair = contexts
-    last_four[:] = np.ndarray(size, ">u4", bytes(4) + data.tobytes(), strides=1)
-    for known in range(4):
-        last_four[bounds[:-1][np.diff(bounds) > known] + known] &= 256**known - 1
-    last_two[:] = last_four & 0xFFFF
-
-    powers = np.cumprod(np.full(size + 1, HASH_BASE, np.uint64))
-    terms = (data + np.uint64(1)) * powers[:size]
-    prefixes = np.cumsum(terms) - terms
-    ends_text = np.zeros(size, bool)
-    ends_text[bounds[1:] - 1] = True
-    edges = np.concatenate([[0], np.flatnonzero((data == SPACE) | ends_text) + 1])
-    starts, lengths = edges[:-1], np.diff(edges)
-    previous = np.where(ends_text[starts - 1], starts, np.roll(starts, 1))
-    for hashes, since in ((word, starts), (pair, previous)):
-        align = powers[size - since] * np.uint64(pow(HASH_BASE, -size, 2**64))
-        hashes[:] = (prefixes - prefixes[since].repeat(lengths)) * align.repeat(lengths)
-    return contexts

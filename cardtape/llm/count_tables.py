@@ -1,195 +1,148 @@
-"""Exact counts of 64-bit keys, in a stored table that has more shards the more keys there are.
+"""Exact counts of 64-bit keys, in as many shards as the keys need.
 
 Keys travel as packed arrays, one row for each block of text and shard. A block names a key once
-however often it holds it, so a frequent key crowds no shard. Keys that differ only in their last
-four bits share a shard, and are looked up together.
+however often it holds it, so a frequent key crowds no shard. One row both adds to the counts of its
+keys and asks about them, so keys are shuffled once and answers once.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cardtape.llm.batches import map_texts, scramble, slices
-from cardtape.sources.scratch import materialize
+from cardtape.llm.batches import map_texts, scramble
+from cardtape.llm.word_codes import CODE_BITS
 
-TALLIES = "shard bigint, keys binary, counts binary"
+TALLIES = "shard bigint, block bigint, keys binary, counts binary, answers binary"
 # A shard stands for about this many occurrences of keys, which bounds the memory of its task.
-SHARD_KEYS = 2**22
+SHARD_KEYS = 2**21
 
-_BLOCK_BYTES = 2**19
+_NAMES = ("shard", "block", "keys", "counts", "answers")
+_SCHEMA = pa.schema(zip(_NAMES, [pa.int64()] * 2 + [pa.binary()] * 3))
+_CELLS_PER_ROW = 2**18
 
-KeysOf = Callable[[pa.Array], np.ndarray]
+Counted = tuple[np.ndarray, np.ndarray]
+Batches = Iterable[pa.RecordBatch]
 
 
-class CountTable(NamedTuple):
-    """Stored rows of `TALLIES`, one for each shard that has keys."""
+def tally(keys: np.ndarray, is_counted: np.ndarray, block: int, shards: int) -> pa.RecordBatch:
+    """A block's rows of `TALLIES`. They ask about all of its keys, and count the marked ones."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    only_asked, times = np.unique(keys[~is_counted], return_counts=True)
+    counts[np.searchsorted(distinct, only_asked)] -= times
+    rows = [_row(shard, distinct[at], counts[at], block) for shard, at in _deal(distinct, shards)]
+    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+
+def by_shard(tallies: DataFrame, shards: int) -> DataFrame:
+    """Each shard's rows twice over, to be added up and then answered without being held."""
+    twice = F.explode(F.array(F.lit(False), F.lit(True)))
+    rows = tallies.repartition(shards, "shard").withColumn("asks", twice)
+    return rows.sortWithinPartitions("shard", "asks")
+
+
+def answer(
+    batches: Batches, describe: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Answer the rows of `by_shard`. `describe` gives a row of bytes per counted key of a shard."""
+    for (shard, asks), rows in groupby(rows_in(batches), itemgetter("shard", "asks")):
+        if not asks:
+            keys = described = None
+            keys, counts = _add_up(rows)
+            described = describe(keys, counts)
+            continue
+        for row in rows:
+            found = described.take(np.searchsorted(keys, _read_keys(row)), axis=0)
+            reply = {"shard": shard, "block": row["block"], "answers": zstandard.compress(found, 1)}
+            yield pa.RecordBatch.from_pylist([reply], _SCHEMA)
 
-    rows: DataFrame
-    shards: int
 
+def read_answers(
+    keys: np.ndarray, shards: int, answers: Sequence[bytes]
+) -> tuple[np.ndarray, np.ndarray]:
+    """From a block's keys and its answers in shard order: the rows of bytes, and each key's row."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    rows = np.empty(len(distinct), np.intp)
+    rows[np.concatenate([at for _, at in _deal(distinct, shards)])] = np.arange(len(distinct))
+    described = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.int8)
+    return described.reshape(len(distinct), -1), rows[places]
 
-def count_keys(texts: DataFrame, keys_of: KeysOf, shards: int) -> CountTable:
-    """Count the keys of every `text`."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _BLOCK_BYTES):
-            yield tally(keys_of(batch["text"]), shards)
+def tally_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of `TALLIES`, without a block, for a task's table of counts."""
+    for shard, start in enumerate(range(0, len(counts), _CELLS_PER_ROW)):
+        if len(cells := start + np.flatnonzero(counts[start : start + _CELLS_PER_ROW] > 0)):
+            yield pa.RecordBatch.from_pylist([_row(shard, cells, counts[cells])], _SCHEMA)
 
-    return CountTable(sum_tallies(map_texts(texts, count, TALLIES)), shards)
 
+def sum_cells(tallies: DataFrame) -> Counted:
+    """The filled cells of all tasks' tables and their sums. The table's size bounds what is fetched."""
 
-def tally(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Rows of `TALLIES` for these occurrences of keys."""
-    distinct, counts = np.unique(keys, return_counts=True)
-    return _tallies([(shard, distinct[at], counts[at]) for shard, at in _deal(distinct, shards)])
+    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(rows_in(batches), itemgetter("shard")):
+            yield pa.RecordBatch.from_pylist([_row(shard, *_add_up(rows))], _SCHEMA)
 
+    rows = tallies.where(F.isnull("block")).select("shard", "keys", "counts")
+    sums = map_texts(rows.repartition("shard").sortWithinPartitions("shard"), add_up, TALLIES)
+    cells, counts = _add_up(sums.collect())
+    return cells.view(np.int64), counts
 
-def sum_tallies(tallies: DataFrame) -> DataFrame:
-    """Store one row per shard. A task merges tallies as they come, however many there are."""
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_in(batches), itemgetter("shard")):
-            held, waiting = [], 0
-            for row in rows:
-                held.append(read_tally(row))
-                waiting += len(held[-1][0])
-                if waiting > SHARD_KEYS:
-                    held, waiting = [_merge(held)], 0
-            yield _tallies([(shard, *_merge(held))])
-
-    by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
-    return materialize(map_texts(by_shard, add_up, TALLIES))
-
-
-def map_with_counts(
-    rows: DataFrame, table: CountTable, keys_of: KeysOf, run: Callable, schema: StructType | str
-) -> DataFrame:
-    """Apply `run(block, look_up)` to Arrow tables of the rows, whose `text` must not be null.
-
-    Given all the keys of the block's texts, `look_up` returns the `nested_counts` that the table
-    has for the distinct ones, and each key's place among those.
-    """
-    shards, columns = table.shards, rows.columns
-
-    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(slices(batches, "text", _BLOCK_BYTES), first):
-            yield batch.append_column("block", pa.array(np.full(len(batch), block)))
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, held in groupby(rows_in(batches), itemgetter("block")):
-            asked = tally(keys_of(pa.array([row["text"] for row in held])), shards)
-            yield asked.set_column(2, "block", pa.array(np.full(len(asked), block)))
-
-    def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places, distinct = pd.factorize(keys.ravel(), sort=True)
-            found = dict(zip(answers["shard"].to_pylist(), answers["counts"].to_pylist()))
-            counts = np.empty((5, len(distinct)), np.int64)
-            for shard, at in _deal(distinct, shards):
-                counts[:, at] = _unpack(found[shard]).reshape(5, len(at))
-            return counts, places.reshape(keys.shape)
-
-        return run(block.select(columns), look_up)
-
-    blocks = materialize(map_texts(rows, number, StructType([*rows.schema]).add("block", "long")))
-    # A scan may cut a file inside a block, so the blocks are gathered before they ask.
-    whole = blocks.select("block", "text").repartition("block").sortWithinPartitions("block")
-    questions = map_texts(whole, ask, "shard bigint, keys binary, block bigint")
-    both = table.rows.unionByName(questions, allowMissingColumns=True).repartition("shard")
-    ordered = both.sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    answers = map_texts(ordered, _answer, "block bigint, shard bigint, counts binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
-
-
-def nested_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For sorted keys, the counts of all that agree with each but for the last 4, 3 ... 0 bits."""
-    nested = np.empty((5, len(keys)), np.int64)
-    differences = keys[1:] ^ keys[:-1]
-    for row, bits in zip(nested, range(4, -1, -1)):
-        starts = np.flatnonzero(np.append(True, differences >= 1 << bits))
-        row[:] = np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(keys)))
-    return nested
-
-
-def find_counts(keys: np.ndarray, nested: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The nested counts of any keys, from the counted key with the most leading bits in common."""
-    after = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    nearest = after - ((keys[after - 1] ^ wanted) < (keys[after] ^ wanted))
-    agrees = (keys[nearest] ^ wanted) < np.array([[16], [8], [4], [2], [1]], np.uint64)
-    return nested.take(nearest, axis=1) * agrees
-
-
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def rows_in(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def read_tally(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of a row of `TALLIES`, and their counts."""
-    return _read_keys(row), _unpack(row["counts"]).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """The width of the largest value, then all first bytes, all second ones and so on."""
+    width = np.min_scalar_type(int(values.max())).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), level=1)
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's own row, if it has one, comes before the questions to it."""
-    for shard, rows in groupby(rows_in(batches), itemgetter("shard")):
-        keys, nested = np.zeros(1, np.uint64), np.zeros((5, 1), np.int64)
-        for row in rows:
-            if row["block"] is None:
-                keys, counts = read_tally(row)
-                nested = nested_counts(keys, counts)
-            else:
-                found = _pack(find_counts(keys, nested, _read_keys(row)).ravel())
-                answer = {"block": [row["block"]], "shard": [shard], "counts": [found]}
-                yield pa.RecordBatch.from_pydict(answer)
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).ravel().view(f"<u{packed[0]}")
 
 
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the keys, and their places in order."""
-    owners = (scramble(keys >> 4) % shards).astype(np.min_scalar_type(shards))
+    """Each shard that has some of the keys, and their places in order. A context has one shard."""
+    owners = (scramble(keys >> CODE_BITS) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(owners, kind="stable")
     starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
     for start, stop in pairwise([*starts, len(keys)]):
         yield int(owners[order[start]]), order[start:stop]
 
 
-def _merge(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _tallies(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    columns = [
-        pa.array([shard for shard, _, _ in parts], pa.int64()),
-        pa.array([_pack(np.diff(keys, prepend=np.uint64(0))) for _, keys, _ in parts], pa.binary()),
-        pa.array([_pack(counts) for _, _, counts in parts], pa.binary()),
-    ]
-    return pa.record_batch(columns, ["shard", "keys", "counts"])
+def _add_up(rows: Iterable) -> Counted:
+    """Merge tallies as they come, however many there are."""
+    held, waiting = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for row in rows:
+        held.append((_read_keys(row), unpack(row["counts"]).astype(np.int64)))
+        waiting += len(held[-1][0])
+        if waiting > SHARD_KEYS:
+            held, waiting = [_merge(held)], 0
+    return _merge(held)
 
 
-def _read_keys(row: dict) -> np.ndarray:
-    return np.cumsum(_unpack(row["keys"]), dtype=np.uint64)
+def _merge(tallies: list[Counted]) -> Counted:
+    """The sum of the tallies, whose list is emptied to free their memory."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    tallies.clear()
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
+    return keys[ends], np.diff(np.cumsum(counts, out=counts)[ends], prepend=0)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """The width of the largest value, then all first bytes, all second ones and so on."""
-    width = np.min_scalar_type(int(values.max())).itemsize
-    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), level=1)
+def _row(shard: int, keys: np.ndarray, counts: np.ndarray, block: int | None = None) -> dict:
+    gaps = np.diff(keys.view(np.uint64), prepend=np.uint64(0))
+    return {"shard": shard, "block": block, "keys": pack(gaps), "counts": pack(counts)}
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).ravel().view(f"<u{packed[0]}")
+def _read_keys(row: dict) -> np.ndarray:
+    return np.cumsum(unpack(row["keys"]), dtype=np.uint64)

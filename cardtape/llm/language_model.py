@@ -1,65 +1,63 @@
 """Scoring texts with a context-mixing model, beside a word-frequency baseline.
 
-Both learn from every training text, and know words and contexts by their hashes. Neither has a
-bound on its size. Every context has counts of its own in a sharded table, to which the texts are
-joined. The vocabulary's frequent words are broadcast, which takes the hot keys out of the join that
-looks up the others.
+Both learn from every training text, and neither has a bound on its size.
+
+1. Words are counted. The frequent ones are broadcast, which takes the hot keys out of the join that
+   looks up the others.
+2. Texts are stored as blocks of digits (`word_codes`), and their short contexts are counted.
+3. Each block sends the keys of its long contexts to their shards (`count_tables`). A shard adds up
+   its counts, answers with log odds (`contexts`), and tallies what the mixer is to be fitted on.
+4. Each block meets its answers, and its texts are read by the mixer (`context_mixing`).
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cardtape.llm import context_mixing as mixing
-from cardtape.llm.batches import (
-    Words,
-    bounds_of,
-    hash_stretches,
-    map_texts,
-    slices,
-    split_words,
-    sum_by_row,
-)
-from cardtape.llm.count_tables import (
-    SHARD_KEYS,
-    TALLIES,
-    CountTable,
-    KeysOf,
-    count_keys,
-    map_with_counts,
-    read_tally,
-    rows_in,
-    sum_tallies,
-    tally,
-)
+from cardtape.llm import contexts, count_tables, word_codes
+from cardtape.llm.batches import blocks, bounds_of, map_texts, slices, split_words, sum_by_row
+from cardtape.llm.count_tables import SHARD_KEYS, TALLIES, Batches, rows_in
 from cardtape.operators.skew import look_up
 from cardtape.sources.scratch import materialize
 
 BROADCAST_WORDS = 1_000_000
 
-_WORDS_PER_COUNT = 2**22
+_WORDS_PER_COUNT = 2**21
+_BLOCK_BYTES = 2**22
+_SLICE_BYTES = 2**18
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+# A word's gain is the log10 of how much likelier it is than an unknown word. The last two columns
+# describe a whole block, and only its first row has them.
+_CODED = (
+    "n_words bigint, n_bytes bigint, frequent_gain double, other_words array<bigint>, "
+    "row bigint, chunks binary, learned array<boolean>"
+)
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Training counts: of texts, of words, of distinct words, of each byte and of each word."""
+    """Training counts of texts, of words, of distinct words and of each word, and the words' codes."""
 
     texts: int
     words: int
     distinct: int
-    byte_counts: np.ndarray
     frequent: Broadcast
     rare: DataFrame
+    codebook: Broadcast
 
     @property
     def tokens(self) -> int:
@@ -67,181 +65,251 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class CorpusModel:
+    """A trained model, with the stored texts that it is to score and its answers for them."""
+
     vocabulary: Vocabulary
-    spelling: mixing.Spelling
-    contexts: CountTable
+    short_log_odds: Broadcast
     mixer: mixing.Mixer
-
-
-def train_language_model(
-    docs: DataFrame, shard_keys: int = SHARD_KEYS, broadcast_words: int = BROADCAST_WORDS
-) -> LanguageModel:
-    """Count the words and contexts of every `text`; null is empty, and repeated rows count again.
-
-    The mixer's starting weights are fitted on every text too, each with its own counts set aside.
-    A model of no text finds every bit as likely as not. `shard_keys` sizes the tasks that hold the
-    counts, and changes no count.
-    """
-    texts = _with_plain_text(docs.select("text"))
-    vocabulary = _count_words(texts, broadcast_words)
-    spelling = mixing.spelling_for(vocabulary.byte_counts)
-    cells = mixing.CONTEXTS * int(vocabulary.byte_counts @ spelling.lengths)
-    shards = max(-(-cells // shard_keys), docs.sparkSession.sparkContext.defaultParallelism)
-    contexts = count_keys(texts, _cell_reader(spelling), shards)
-    return LanguageModel(vocabulary, spelling, contexts, _fit_mixer(texts, spelling, contexts))
-
-
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace each row's `text` by its scores. Tokens are lower-cased words and one end mark.
-
-    - `n_tokens`, `n_known` (seen in training) and `train_tokens`
-    - `base_score`, the log10 probability under word counts with half a count added to each
-    - `score`, the log10 probability of the same tokens under the context-mixing model
-    - `bits_per_byte`, that model's cost per byte of them, a space or end mark after each included
-
-    A null text is empty and has only the end mark. Repeated rows each get the same scores, and an
-    empty table stays empty. A text is scored whole, in up to 300 times its size in memory.
-    """
-    vocabulary = model.vocabulary
-    carried = docs.drop(*_SCORES)
-    places = [name if name == "text" else f"kept_{at}" for at, name in enumerate(carried.columns)]
-    scored = _score_in_tasks(carried.toDF(*places), model)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    unresolved = scored.select("row", F.explode("other_words").alias("word"))
-    rare = look_up(unresolved, vocabulary.rare, ["word"]).groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain")
-    )
-    kinds = vocabulary.distinct + (vocabulary.texts > 0)
-    unknown = -math.log10(2 * vocabulary.tokens + kinds + 1)
-    gain = F.col("frequent_gain") + F.col("rare_gain") + math.log10(2 * vocabulary.texts + 1)
-    tokens = F.col("n_words") + 1
-    rows = scored.join(rare, "row", "left").fillna(0, ["n_rare", "rare_gain"])
-    return rows.select(
-        *(name for name in places if name != "text"),
-        tokens,
-        F.col("n_frequent") + F.col("n_rare") + int(vocabulary.texts > 0),
-        F.lit(vocabulary.tokens).cast("bigint"),
-        tokens * unknown + gain,
-        -F.col("nats") / math.log(10),
-        F.col("nats") / math.log(2) / F.col("n_bytes"),
-    ).toDF(*carried.drop("text").columns, *_SCORES)
-
-
-def _with_plain_text(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
-def _cell_reader(spelling: mixing.Spelling) -> KeysOf:
-    return lambda texts: mixing.read_symbols(texts, spelling).cells
-
-
-def _score_in_tasks(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """A word's gain is the log10 of how much likelier it is than an unknown word."""
-    frequent, spelling, mixer = model.vocabulary.frequent, model.spelling, model.mixer
-    added = StructType.fromDDL(
-        "n_words bigint, n_frequent bigint, frequent_gain double, other_words array<bigint>, "
-        "n_bytes bigint, nats double"
-    )
-    schema = StructType([*docs.drop("text").schema, *added])
-    names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
-
-    def score(block: pa.Table, counts_of: Callable) -> pa.Table:
-        texts = block["text"].combine_chunks()
-        known, gains = frequent.value
-        split = split_words(texts)
-        words, bounds = _word_hashes(split), split.bounds
-        found = known.get_indexer(words)
-        others = sum_by_row((found < 0).astype(np.int64), bounds)
-        symbols = mixing.read_symbols(texts, spelling)
-        predictors = mixing.predictors_from(symbols, *counts_of(symbols.cells))
-        values = (
-            np.diff(bounds),
-            np.diff(bounds) - others,
-            sum_by_row(gains[found], bounds),
-            pa.ListArray.from_arrays(bounds_of(others), words[found < 0]),
-            symbols.text_bytes,
-            mixing.text_nats(predictors, mixer, symbols),
+    coded: DataFrame
+    answers: DataFrame
+    shards: int
+    carried: list[str]
+
+    def scores(self) -> DataFrame:
+        """Each row with scores in place of `text`. Tokens are lower-cased words and one end mark.
+
+        - `n_tokens`, `n_known` (seen in training) and `train_tokens`
+        - `base_score`, the log10 probability under word counts with half a count added to each
+        - `score`, the log10 probability of the same tokens under the context-mixing model
+        - `bits_per_byte`, that model's cost per byte of them, a space or end mark after each included
+
+        A null text is empty and has only the end mark. Equal texts get the same scores, and an empty
+        table stays empty. A training text meets its own counts, so it scores better than others.
+        """
+        vocabulary = self.vocabulary
+        unresolved = self.coded.select("row", F.explode("other_words").alias("word"))
+        rare = look_up(unresolved, vocabulary.rare, ["word"]).groupBy("row").agg(
+            F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_gain")
         )
-        return pa.table([*block.drop_columns("text").columns, *map(pa.array, values, types)], names)
-
-    rows = _with_plain_text(docs)
-    return map_with_counts(rows, model.contexts, _cell_reader(spelling), score, schema)
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    return hash_stretches(words.data, words.starts, words.ends).view(np.int64)
-
-
-def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of words, a few million words at a time, and then those of bytes."""
-
-    def rows(values: np.ndarray, counts: np.ndarray, is_byte: bool = False) -> pa.RecordBatch:
-        columns = [np.full(len(values), is_byte), values, counts]
-        return pa.record_batch(columns, ["is_byte", "word", "count"])
-
-    held, byte_counts = [], np.zeros(256, np.int64)
-    for batch in slices(batches, "text", 2**18):
-        words = split_words(batch["text"])
-        byte_counts += np.bincount(words.data, minlength=256)
-        held.append(_word_hashes(words))
-        if sum(map(len, held)) >= _WORDS_PER_COUNT:
-            yield rows(*np.unique(np.concatenate(held), return_counts=True))
-            held = []
-    if held:
-        yield rows(*np.unique(np.concatenate(held), return_counts=True))
-    yield rows(np.arange(256), byte_counts, is_byte=True)
+        kinds = vocabulary.distinct + (vocabulary.texts > 0)
+        unknown = -math.log10(2 * vocabulary.tokens + kinds + 1)
+        gain = F.col("frequent_gain") + F.col("rare_gain") + math.log10(2 * vocabulary.texts + 1)
+        tokens = F.col("n_words") + 1
+        rows = self.coded.withColumn("n_frequent", F.col("n_words") - F.size("other_words"))
+        rows = rows.join(self._nats(), "row").join(rare, "row", "left")
+        return rows.fillna(0, ["n_rare", "rare_gain"]).select(
+            *self.coded.columns[: len(self.carried)],
+            tokens,
+            F.col("n_frequent") + F.col("n_rare") + int(vocabulary.texts > 0),
+            F.lit(vocabulary.tokens).cast("bigint"),
+            tokens * unknown + gain,
+            -F.col("nats") / math.log(10),
+            F.col("nats") / math.log(2) / F.col("n_bytes"),
+        ).toDF(*self.carried, *_SCORES)
+
+    def _nats(self) -> DataFrame:
+        codebook, short = self.vocabulary.codebook, self.short_log_odds
+        mixer, shards = self.mixer, self.shards
+
+        def mix(batches: Batches) -> Iterator[pa.RecordBatch]:
+            lengths = codebook.value.lengths
+            for first, (block, *replies) in groupby(rows_in(batches), itemgetter("block")):
+                keys, bounds = _read_block(block, lengths)
+                answers = [reply["answers"] for reply in replies]
+                long, places = count_tables.read_answers(keys, shards, answers)
+                long = long.take(places, axis=0)
+                predictors = contexts.predictors_of(keys, long, short.value, lengths)
+                digits = bounds_of(contexts.sizes_of(keys, lengths))[bounds]
+                nats = mixing.text_nats(predictors, mixer, digits)
+                del keys, long, places, predictors
+                yield pa.record_batch([first + np.arange(len(nats)), nats], ["row", "nats"])
+
+        answers = self.answers.where(F.isnotnull("block")).select("block", "shard", "answers")
+        both = _blocks(self.coded).drop("learned").unionByName(answers, allowMissingColumns=True)
+        both = both.repartition(shards, "block").sortWithinPartitions("block", "shard")
+        return map_texts(both, mix, "row bigint, nats double")
+
+
+def model_corpus(
+    docs: DataFrame,
+    learn_from: Column,
+    shard_keys: int = SHARD_KEYS,
+    broadcast_words: int = BROADCAST_WORDS,
+) -> CorpusModel:
+    """Learn from the `text` of the rows that meet a condition, and make ready to score all rows.
+
+    Null is an empty text and an unmet condition, and repeated rows count again. The mixer's starting
+    weights are fitted on every training digit, each with its own count set aside. A model of no text
+    finds every bit as likely as not. `shard_keys` sizes the tasks that hold the counts, and changes
+    no count. A text is read whole, in about 40 times its size in memory, or 150 if all is spelled.
+    """
+    spark, carried = docs.sparkSession, docs.drop("text", *_SCORES).columns
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select("*", text, F.coalesce(learn_from, F.lit(False))).drop("text", *_SCORES)
+    rows = rows.toDF(*(f"kept_{at}" for at in range(len(carried))), "text", "learned")
+    with _shuffles_released(spark):
+        vocabulary = _count_words(rows.where("learned").select("text"), broadcast_words)
+        coded = materialize(_code_texts(rows, vocabulary))
+        # Prose has about one chunk for every five bytes.
+        chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
+        shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
+        short, unseen = _count_short(coded, vocabulary.codebook)
+        answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
+    decisions = count_tables.sum_cells(answers)
+    mixer = mixing.fit_mixer(lambda trial: mixing.fit_terms(trial, *decisions))
+    return CorpusModel(vocabulary, short, mixer, coded, answers, shards, carried)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle as soon as the step's result is stored."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _tally_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A task's counts of words, a few million words at a time."""
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, heads = map(np.concatenate, zip(*held))
+        places, words = pd.factorize(hashes, size_hint=len(hashes) // 4)
+        head_of = np.empty(len(words), np.int32)
+        head_of[places] = heads
+        return pa.record_batch([words, head_of, np.bincount(places)], ["word", "head", "count"])
+
+    held, size = [], 0
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        held.append(word_codes.identify(split_words(batch["text"])))
+        if (size := size + len(held[-1][0])) >= _WORDS_PER_COUNT:
+            yield rows(held)
+            held, size = [], 0
+    if size:
+        yield rows(held)
 
 
 def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
-    partial = map_texts(texts, _tally_words, "is_byte boolean, word bigint, count bigint")
-    totals = materialize(partial.groupBy("is_byte", "word").agg(F.sum("count").alias("count")))
-    by_byte = dict(totals.where("is_byte").drop("is_byte").collect())
-    counts = totals.where(~F.col("is_byte")).drop("is_byte")
+    partial = map_texts(texts, _tally_words, "word bigint, head int, count bigint")
+    # The tasks have added up their own words, so Spark need not try that again before the shuffle.
+    sums = F.min("head").alias("head"), F.sum("count").alias("count")
+    counts = materialize(partial.repartition("word").groupBy("word").agg(*sums))
     # Four tiers for each doubling of the count make a few hundred rows at most.
     tier = F.floor(4 * F.log2("count")).alias("tier")
     tiers = sorted(counts.groupBy(tier).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     reach = np.cumsum([distinct for _, distinct, _ in tiers])
     is_frequent = tier.isin([row[0] for row, size in zip(tiers, reach) if size <= broadcast_words])
-    head = counts.where(is_frequent).toArrow()
-    known = pd.Index(head["word"].to_numpy())
+    words, heads, times = (column.to_numpy() for column in counts.where(is_frequent).toArrow())
+    order = np.lexsort((words, -times))
     # The last gain, of zero, is the one found at index -1 for a word that is not there.
-    gains = np.append(np.log10(2 * head["count"].to_numpy() + 1), 0)
+    gains = np.append(np.log10(2 * times[order] + 1), 0)
+    broadcast = texts.sparkSession.sparkContext.broadcast
     return Vocabulary(
         texts=texts.count(),
         words=sum(words for _, _, words in tiers),
         distinct=sum(distinct for _, distinct, _ in tiers),
-        byte_counts=np.array([by_byte.get(byte, 0) for byte in range(256)]),
-        frequent=texts.sparkSession.sparkContext.broadcast((known, gains)),
-        rare=counts.where(~is_frequent),
+        frequent=broadcast((pd.Index(words[order]), gains)),
+        rare=counts.where(~is_frequent).drop("head"),
+        codebook=broadcast(word_codes.codebook_for(heads[order], times[order])),
     )
 
 
-def _fit_mixer(
-    texts: DataFrame, spelling: mixing.Spelling, contexts: CountTable
-) -> mixing.Mixer:
-    """Equal decisions are counted together, so each step reads those counts and not the texts."""
-    shards, cells_of = contexts.shards, _cell_reader(spelling)
-
-    def count(block: pa.Table, counts_of: Callable) -> pa.Table:
-        symbols = mixing.read_symbols(block["text"].combine_chunks(), spelling)
-        predictors = mixing.unseen_predictors(symbols, *counts_of(symbols.cells))
-        return pa.table(tally(mixing.decisions(predictors), shards))
-
-    tallies = map_with_counts(texts, contexts, cells_of, count, TALLIES)
-    decisions = sum_tallies(tallies)
-
-    def summed_terms(mixer: mixing.Mixer) -> np.ndarray:
-        nothing = mixing.fit_terms(mixer, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counted = map(read_tally, rows_in(batches))
-            terms = sum((mixing.fit_terms(mixer, *shard) for shard in counted), nothing)
-            yield pa.record_batch([np.flatnonzero(terms), terms[terms != 0]], ["place", "term"])
+def _code_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    frequent, codebook, added = vocabulary.frequent, vocabulary.codebook, StructType.fromDDL(_CODED)
+    schema = StructType([*rows.drop("text", "learned").schema, *added])
+    names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
 
-        partial = map_texts(decisions, add_up, "place bigint, term double")
-        places, terms = partial.groupBy("place").agg(F.sum("term")).toArrow().columns
-        return nothing + np.bincount(places.to_numpy(), terms.to_numpy(), len(nothing))
+    def code_slice(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        known, gains = frequent.value
+        words = split_words(batch["text"])
+        hashes, _ = word_codes.identify(words)
+        found = known.get_indexer(hashes)
+        return (
+            np.diff(words.bounds),
+            sum_by_row(words.ends - words.starts + 1, words.bounds) + 1,
+            sum_by_row(gains[found], words.bounds),
+            sum_by_row((found < 0).astype(np.int64), words.bounds),
+            hashes[found < 0],
+            word_codes.encode(words, found, codebook.value),
+        )
 
-    return mixing.fit_mixer(summed_terms)
+    def code(batches: Batches) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        for block in blocks(batches, "text", _BLOCK_BYTES):
+            parts = map(code_slice, slices([block], "text", _SLICE_BYTES))
+            *measures, others, other_words, chunks = map(np.concatenate, zip(*parts))
+            rest = [None] * (len(block) - 1)
+            values = (
+                *measures,
+                pa.ListArray.from_arrays(bounds_of(others), other_words),
+                first + np.arange(len(block)),
+                [count_tables.pack(chunks), *rest],
+                [block["learned"].to_pylist(), *rest],
+            )
+            yield pa.record_batch([*block.columns[:-2], *map(pa.array, values, types)], names)
+            first += len(block)
+
+    return map_texts(rows, code, schema)
+
+
+def _blocks(coded: DataFrame) -> DataFrame:
+    """A block is known by its first row."""
+    return coded.where(F.isnotnull("chunks")).selectExpr("row AS block", "chunks", "learned")
+
+
+def _read_block(block: dict, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's chunks, and their bounds by text."""
+    chunks = count_tables.unpack(block["chunks"]).astype(np.uint32)
+    ends = np.flatnonzero(chunks == word_codes.END) + 1
+    return contexts.keys_of(chunks, lengths), np.append(0, ends)
+
+
+def _count_short(coded: DataFrame, codebook: Broadcast) -> list[Broadcast]:
+    """The short contexts' log odds: as counted, and with the digit at hand left out."""
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        lengths, counts = codebook.value.lengths, np.zeros(contexts.SHORT_CELLS, np.int64)
+        for block in rows_in(batches):
+            keys, bounds = _read_block(block, lengths)
+            is_learned = np.repeat(block["learned"], np.diff(bounds))
+            contexts.count_short(keys[is_learned], lengths, counts)
+        yield from count_tables.tally_cells(counts)
+
+    cells, sums = count_tables.sum_cells(map_texts(_blocks(coded), count, TALLIES))
+    counts = np.bincount(cells, sums, contexts.SHORT_CELLS)
+    broadcast = coded.sparkSession.sparkContext.broadcast
+    return [broadcast(contexts.short_log_odds(counts, left_out)) for left_out in (0, 1)]
+
+
+def _count_long(coded: DataFrame, codebook: Broadcast, unseen: Broadcast, shards: int) -> DataFrame:
+    """Each block's answers, and tallies of the decisions that the training digits pose."""
+
+    def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in rows_in(batches):
+            keys, bounds = _read_block(block, codebook.value.lengths)
+            is_learned = np.repeat(block["learned"], np.diff(bounds))
+            yield count_tables.tally(keys, is_learned, block["block"], shards)
+
+    def reply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        lengths, posed = codebook.value.lengths, np.zeros(mixing.DECISIONS, np.int64)
+
+        def describe(all_keys: np.ndarray, all_counts: np.ndarray) -> np.ndarray:
+            described = np.empty((len(all_keys), word_codes.CODE_BITS), np.int8)
+            for piece in contexts.pieces_of(all_keys):
+                keys, counts = all_keys[piece], all_counts[piece]
+                nested = contexts.nested_counts(keys, counts)
+                described[piece] = contexts.long_log_odds(keys, nested, lengths)
+                long = contexts.long_log_odds(keys, nested, lengths, left_out=1)
+                met = contexts.predictors_of(keys, long, unseen.value, lengths)
+                times = counts.repeat(4 * contexts.sizes_of(keys, lengths))
+                np.add.at(posed, mixing.decisions(met), times)
+            return described
+
+        yield from count_tables.answer(batches, describe)
+        yield from count_tables.tally_cells(posed)
+
+    questions = map_texts(_blocks(coded), ask, TALLIES)
+    return map_texts(count_tables.by_shard(questions, shards), reply, TALLIES)

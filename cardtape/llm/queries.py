@@ -11,7 +11,7 @@ from cardtape.llm.conversation_repair import repair_conversations
 from cardtape.llm.corpus import in_fold, read_corpus, spread, tokenizer_file
 from cardtape.llm.decontamination import find_overlaps
 from cardtape.llm.language_id import identify_languages, train_language_id
-from cardtape.llm.language_model import score_texts, train_language_model
+from cardtape.llm.language_model import model_corpus
 from cardtape.llm.merge_replay import load_merges
 from cardtape.llm.mixing import MixSpec, Source, plan_mix
 from cardtape.llm.near_duplicates import near_duplicate_classes
@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under word counts and under a context-mixing model."""
     docs = _documents(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_MODEL_FOLD))
-    return score_texts(docs, train_language_model(docs.where(~F.col("held_out"))))
+    return model_corpus(docs, ~F.col("held_out")).scores()
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,157 +1,175 @@
 import math
+import tracemalloc
 from collections import Counter
-from itertools import permutations
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardtape.llm import context_mixing as mixing
-from cardtape.llm import count_tables, queries
-from cardtape.llm.language_model import score_texts, train_language_model
+from cardtape.llm import contexts, count_tables, queries, word_codes
+from cardtape.llm.batches import bounds_of, split_words
+from cardtape.llm.language_model import model_corpus
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower, prose, with_clashes, words
 from tests.support import table_rows
 
-SHARD_KEYS = 2**13
 TRAINING = [prose(seed, 150) for seed in range(60)] + [None, "", "Ba BA ba"]
-SPELLING = mixing.spelling_for(np.bincount(list(prose(0, 500).encode()), minlength=256))
 
 
-def read(texts, spelling=SPELLING):
-    return mixing.read_symbols(pa.array([text or "" for text in texts]), spelling)
+def split(texts):
+    return split_words(pa.array([text or "" for text in texts]))
 
 
 def tokens(text):
     return [*words(lower(text)), None]
 
 
-def count(texts, spelling=SPELLING):
-    return np.unique(read(texts, spelling).cells, return_counts=True)
-
-
-def look_up(symbols, training=TRAINING, spelling=SPELLING):
-    keys, counts = count(training, spelling)
-    wanted, places = np.unique(symbols.cells, return_inverse=True)
-    return count_tables.find_counts(keys, count_tables.nested_counts(keys, counts), wanted), places
-
-
-def predict(symbols, training=TRAINING, spelling=SPELLING):
-    return mixing.predictors_from(symbols, *look_up(symbols, training, spelling))
-
-
-def nats(mixer, symbols):
-    return mixing.text_nats(predict(symbols), mixer, symbols)
-
-
-def fit(*predictors):
-    counted = np.unique(np.concatenate([*map(mixing.decisions, predictors)]), return_counts=True)
-    return mixing.fit_mixer(lambda mixer: mixing.fit_terms(mixer, *counted))
+class LocalModel:
+    """The model's steps without Spark, on texts that are one block."""
+
+    def __init__(self, training, dictionary_words=word_codes.DICTIONARY_WORDS):
+        hashes, heads = word_codes.identify(split(training))
+        distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        order = np.argsort(-counts)
+        self.known = pd.Index(distinct[order])
+        self.book = word_codes.codebook_for(heads[first][order], counts[order], dictionary_words)
+        self.learned, cells = self.keys(training), np.zeros(contexts.SHORT_CELLS, np.int64)
+        contexts.count_short(self.learned, self.book.lengths, cells)
+        self.short = contexts.short_log_odds(cells)
+        posed = mixing.decisions(self.predictors(self.keys([prose(77, 2000)])))
+        counted = np.unique(posed, return_counts=True)
+        self.mixer = mixing.fit_mixer(lambda mixer: mixing.fit_terms(mixer, *counted))
+
+    def chunks(self, texts):
+        found = self.known.get_indexer(word_codes.identify(split(texts))[0])
+        return word_codes.encode(split(texts), found, self.book)
+
+    def keys(self, texts):
+        return contexts.keys_of(self.chunks(texts), self.book.lengths)
+
+    def predictors(self, keys):
+        distinct, places = np.unique(np.append(keys, self.learned), return_inverse=True)
+        counts = np.bincount(places[len(keys) :], minlength=len(distinct))
+        long = np.empty((len(distinct), word_codes.CODE_BITS), np.int8)
+        for piece in contexts.pieces_of(distinct):
+            nested = contexts.nested_counts(distinct[piece], counts[piece])
+            long[piece] = contexts.long_log_odds(distinct[piece], nested, self.book.lengths)
+        return contexts.predictors_of(keys, long[places[: len(keys)]], self.short, self.book.lengths)
+
+    def nats(self, texts):
+        keys, ends = self.keys(texts), np.flatnonzero(self.chunks(texts) == word_codes.END) + 1
+        bounds = bounds_of(contexts.sizes_of(keys, self.book.lengths))[[0, *ends]]
+        return mixing.text_nats(self.predictors(keys), self.mixer, bounds)
 
 
 @pytest.fixture(scope="module")
-def fitted():
-    return fit(predict(read([prose(77, 2000)])))
-
-
-def spelled(*texts: bytes):
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    return mixing.spell(data, np.cumsum([0, *map(len, texts)]), SPELLING)
+def local():
+    return LocalModel(TRAINING)
+
+
+def test_case_and_spacing_are_not_modelled(local):
+    assert np.array_equal(local.keys([" BA \t bÉ\n", "", "\n"]), local.keys(["ba bÉ", "", ""]))
+
+
+@pytest.mark.parametrize("dictionary_words", [0, 1, 50, word_codes.DICTIONARY_WORDS])
+def test_no_word_has_digits_that_start_those_of_another(dictionary_words):
+    model = LocalModel(TRAINING, dictionary_words)
+    long = [f"{'x' * size}{last}" for size in (7, 8, 15, 16, 63, 64, 200) for last in "ab\x00"]
+    distinct = [*{*words(lower(" ".join(filter(None, TRAINING + ODD_TEXTS + long))))}]
+    assert len({*word_codes.identify(split(distinct))[0]}) == len(distinct)
+    spellings = []
+    for chunk in model.chunks([" ".join(distinct)]).tolist():
+        if chunk >= word_codes.LATER:
+            spellings[-1] += f"{chunk:x}"[1:]
+        else:
+            spellings.append(f"{chunk:05x}"[: model.book.lengths[chunk]])
+    assert len(spellings) == len(distinct) + 1
+    assert not any(longer.startswith(one) for one, longer in pairwise(sorted(spellings)))
+
+
+@pytest.mark.parametrize("said", ["", "f", "f1", "f123", "f1234", "f123412"])
+def test_the_probabilities_of_all_next_digits_add_up_to_one(local, said):
+    start, lengths = local.chunks([prose(5, 80)])[:-1], local.book.lengths
+    known, chances = int(lengths[np.minimum(start, word_codes.ESCAPE)].sum()) + len(said), []
+    for digit in "0123456789abcdef":
+        first, later = divmod(int(f"{said}{digit}".ljust(10, "0"), 16), word_codes.LATER)
+        word = [first, later | word_codes.LATER][: 1 + (first >= word_codes.ESCAPE)]
+        met = local.predictors(contexts.keys_of(np.append(start, [*word, word_codes.END]), lengths))
+        before, after = (mixing.text_nats(met, local.mixer, np.array([0, known + n])) for n in (0, 1))
+        chances.append(np.exp(before - after))
+    assert sum(chances) == pytest.approx(1, abs=1e-3)
+
+
+def test_a_score_does_not_depend_on_neighbouring_texts(local):
+    texts = [prose(1, 300), "", "a", "b c", prose(2, 40)]
+    alone = [local.nats([text])[0] for text in texts]
+    assert local.nats(texts * 500) == pytest.approx(alone * 500, rel=1e-5)
 
 
-def test_case_and_spacing_are_not_modelled():
-    found, expected = read([" A \t bÉ\n", "", "\n"]), spelled("a bÉ \n".encode(), b"\n", b"\n")
-    assert all(map(np.array_equal, found, expected))
+def test_the_mixer_adapts_to_a_text_as_it_reads(local):
+    foreign = prose(3, 30, "ab ed if og uk".split())
+    once, often = local.nats([foreign, " ".join([foreign] * 100)])
+    assert often < 0.8 * 100 * once
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(fitted):
-    text = prose(5, 80).encode()
-    symbols = spelled(text, *(text + bytes([byte]) for byte in range(256)))
-    prefix, *continued = nats(fitted, symbols)
-    assert np.exp(prefix - np.array(continued)).sum() == pytest.approx(1, abs=1e-3)
+def test_unseen_contexts_borrow_no_counts_from_a_large_corpus():
+    model = LocalModel([prose(seed, 1000, list("abcdefghijklmnopqrstuvwxyz")) for seed in range(150)])
+    keys = model.keys([" ".join(str(number) for number in range(10**6, 10**6 + 5000))])
+    assert not model.predictors(keys[1:]).log_odds[2].any()
 
 
-def test_a_score_does_not_depend_on_neighbouring_texts(fitted):
-    texts = [prose(1, 300), "", "a", "b c", prose(2, 40)]
-    alone = [nats(fitted, read([text]))[0] for text in texts]
-    assert nats(fitted, read(texts)) == pytest.approx(alone, rel=1e-5)
+def test_a_long_text_needs_a_bounded_multiple_of_its_size(local):
+    text = prose(7, 400_000)
+    tracemalloc.start()
+    local.nats([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(text)
 
 
-def test_the_mixer_adapts_to_a_text_as_it_reads(fitted):
-    foreign = prose(3, 30, "ab ed if og uk".split())
-    once, often = nats(fitted, read([foreign, " ".join([foreign] * 100)]))
-    assert often < 0.8 * 100 * once
+def test_every_block_is_answered_with_the_counts_of_all_blocks(monkeypatch):
+    monkeypatch.setattr(count_tables, "SHARD_KEYS", 50)
+    draw = np.random.default_rng(1)
+    keys = draw.choice(draw.integers(0, 2**64, 300, np.uint64), (6, 500))
+    is_counted = draw.random(keys.shape) < 0.5
+    asked = [count_tables.tally(keys[at], is_counted[at], at, 4) for at in range(6)]
+    rows = [{**row, "asks": asks} for row in count_tables.rows_in(asked) for asks in (False, True)]
+    rows = pa.RecordBatch.from_pylist(sorted(rows, key=lambda row: (row["shard"], row["asks"])))
+    replies = count_tables.answer([rows], lambda _, counts: counts.astype(np.int8)[:, None])
+    replies, counts = list(count_tables.rows_in(replies)), Counter(keys[is_counted])
+    for at, own in enumerate(keys):
+        answers = [reply["answers"] for reply in replies if reply["block"] == at]
+        described, places = count_tables.read_answers(own, 4, answers)
+        assert described[places, 0].tolist() == [counts[key] for key in own]
 
 
 @pytest.mark.parametrize("broadcast_words", [10**6, 20])
 def test_scores_match_counting_by_hand(spark, broadcast_words):
-    model = train_language_model(documents(spark, TRAINING), SHARD_KEYS, broadcast_words)
-    shards = map(count_tables.read_tally, model.contexts.rows.toArrow().to_pylist())
-    stored = sorted(cell for shard in shards for cell in zip(*shard))
-    assert stored == list(zip(*count(TRAINING, model.spelling)))
-
     counts = Counter(token for text in TRAINING for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     texts = [prose(500, 200), prose(500, 200)[::-1], *ODD_TEXTS]
-    rows = by_id(score_texts(with_clashes(documents(spark, texts), "score", "row", "nats"), model))
-    for row, text in zip(rows, texts, strict=True):
+    docs = with_clashes(documents(spark, texts + TRAINING), "score", "row", "nats", "learned")
+    learn_from = F.when(F.col("doc_id") >= len(texts), True)
+    rows = by_id(model_corpus(docs, learn_from, 2**13, broadcast_words).scores())
+    for row, text in zip(rows, texts + TRAINING, strict=True):
         seen = [counts[token] for token in tokens(text)]
         assert (row["n_tokens"], row["n_known"]) == (len(seen), np.count_nonzero(seen))
         assert row["base_score"] == pytest.approx(sum(math.log10((c + 0.5) / total) for c in seen))
         assert (row["train_tokens"], row["row"], row["nats"]) == (counts.total(), "extra", "extra")
         assert -math.inf < row["score"] < 0
     assert rows[0]["bits_per_byte"] < 2.2 and rows[1]["bits_per_byte"] > 4
-    symbols = read(texts, model.spelling)
-    lost = mixing.text_nats(predict(symbols, TRAINING, model.spelling), model.mixer, symbols)
-    assert [row["score"] for row in rows] == pytest.approx(-lost / math.log(10), rel=1e-4)
-
-
-def test_a_context_has_the_counts_of_its_own_occurrences_only():
-    def contexts(text):
-        data = "".join(f"{word} " for word in words(lower(text))).encode() + b"\n"
-        for at, byte in enumerate(data):
-            *earlier, word = data[:at].split(b" ")
-            known = (data[:at][-2:], data[:at][-4:], word, (*earlier[-1:], word))
-            for code in SPELLING.prefixes[3 * byte :][: SPELLING.lengths[byte]].tolist():
-                yield [
-                    [(kind, context, bits, code >> bits) for bits in range(4, -1, -1)]
-                    for kind, context in enumerate(known)
-                ]
-
-    training, text = TRAINING[-8:], f"{prose(500, 100)} quite new words"
-    digits = (digit for known in training for digit in contexts(known))
-    seen = Counter(node for digit in digits for nodes in digit for node in nodes)
-    counts, places = look_up(read([text]), training)
-    expected = [[[seen[node] for node in nodes] for nodes in digit] for digit in contexts(text)]
-    assert counts[:, places].T.tolist() == expected
-
-
-def test_unseen_contexts_borrow_no_counts_from_a_large_corpus(spark):
-    training = [prose(seed, 1000, list("abcdefghijklmnopqrstuvwxyz")) for seed in range(150)]
-    model = train_language_model(documents(spark, training))
-    numbers = ["0" + "".join(order) for order in permutations("12345")]
-    scores = [row["score"] for row in by_id(score_texts(documents(spark, numbers), model))]
-    assert scores == pytest.approx([scores[0]] * len(numbers), rel=1e-5)
-
-
-def test_the_mixer_is_fitted_on_every_text_however_long(spark):
-    texts = [prose(seed, 4000) for seed in range(3)]
-    assert min(map(len, texts)) > 2**14
-    model = train_language_model(documents(spark, texts))
-    assert np.abs(model.mixer.weights - 0.3).max() > 0.1
-    left_out = (
-        predict(read([text], model.spelling), set(texts) - {text}, model.spelling) for text in texts
-    )
-    for found, expected in zip(model.mixer, fit(*left_out)):
-        assert found == pytest.approx(expected, abs=1e-3)
 
 
 def test_a_model_of_nothing_spends_a_bit_on_every_decision(spark):
-    model = train_language_model(documents(spark, []))
-    (row,) = by_id(score_texts(documents(spark, ["a b"]), model))
-    bits = pytest.approx(4 * model.spelling.lengths[list(b"a b \n")].mean())
+    (row,) = by_id(model_corpus(documents(spark, ["a b"]), F.lit(False)).scores())
+    # Two chunks and the end mark's one digit, for five bytes.
+    bits = pytest.approx(4 * 11 / 5)
     assert (row["n_known"], row["base_score"], row["bits_per_byte"]) == (0, 0, bits)
-    assert score_texts(documents(spark, []), model).count() == 0
+    assert by_id(model_corpus(documents(spark, []), F.lit(True)).scores()) == []
 
 
 def test_job_learns_nothing_from_held_out_documents(spark, sample_corpus):
