@@ -12,7 +12,6 @@ Both learn from every training text, and neither has a bound on its size.
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -45,7 +44,6 @@ _CODED = (
     "n_words bigint, n_bytes bigint, frequent_gain double, other_words array<bigint>, "
     "row bigint, chunks binary, learned array<boolean>"
 )
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -148,28 +146,22 @@ def model_corpus(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("*", text, F.coalesce(learn_from, F.lit(False))).drop("text", *_SCORES)
     rows = rows.toDF(*(f"kept_{at}" for at in range(len(carried))), "text", "learned")
-    with _shuffles_released(spark):
-        vocabulary = _count_words(rows.where("learned").select("text"), broadcast_words)
-        coded = materialize(_code_texts(rows, vocabulary))
-        # Prose has about one chunk for every five bytes.
-        chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
-        shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
-        short, unseen = _count_short(coded, vocabulary.codebook)
-        answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
+    vocabulary = _count_words(rows.where("learned").select("text"), broadcast_words)
+    coded = materialize(_code_texts(rows, vocabulary))
+    # Prose has about one chunk for every five bytes.
+    chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
+    shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
+    short, unseen = _count_short(coded, vocabulary.codebook)
+    answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
+    _release_shuffles(spark)
     decisions = count_tables.sum_cells(answers)
     mixer = mixing.fit_mixer(lambda trial: mixing.fit_terms(trial, *decisions))
     return CorpusModel(vocabulary, short, mixer, coded, answers, shards, carried)
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle as soon as the step's result is stored."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the files of a finished shuffle until its driver next collects garbage."""
+    spark._jvm.System.gc()
 
 
 def _tally_words(batches: Batches) -> Iterator[pa.RecordBatch]:
