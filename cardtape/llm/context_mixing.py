@@ -7,7 +7,9 @@ read. See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compre
 """
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import iadd, mul
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +30,17 @@ _SETTLED = 1e-3
 _STEPS = ((4, 400), (3, 1000), (200, 2000))
 # Each gate also takes this share of what all gates learn, so a copied text is soon recognised.
 _SHARED = 0.3
-_TEXTS, _DIGITS_AT_ONCE = 2**11, 2**13
+_LONGEST_STRETCH = 2**13
+_TEXTS, _DIGITS_AT_ONCE = 2**11, 2**16
 
-# By bit and opening, the branch that it takes in its digit's tree. Siblings differ in the last bit.
-_CELLS = np.arange(OPENINGS + 1)
-_BRANCH_OF = _CELLS >> 4 << 5 | (_CELLS & 15 | 16) >> np.arange(3, -1, -1)[:, None]
-_BRANCHES = 2 * OPENINGS + 32
+# By bit and opening, the node of its digit's tree, and the side that it takes there.
+_CELLS = np.arange(OPENINGS)
+_PATHS = (_CELLS & 15 | 16) >> np.arange(3, -1, -1)[:, None]
+_NODES, _SIDES = _CELLS & ~15 | _PATHS >> 1, (2 * (_PATHS & 1) - 1).astype(np.float32)
+# The logistic function, at this many points a nat.
+_TICKS = 512
+_POINTS = (np.arange(2 * _MAX_LOG_ODDS * _TICKS + 1) / _TICKS) - _MAX_LOG_ODDS
+_CHANCES = (1 / (1 + np.exp(-_POINTS))).astype(np.float32)
 
 
 class Mixer(NamedTuple):
@@ -62,7 +69,7 @@ def fit_terms(mixer: Mixer, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         gates, shifts = part >> 6 * CONTEXTS, 6 * np.arange(CONTEXTS)[::-1, None]
         inputs = (part >> shifts << 2).astype(np.int8) / UNITS_PER_NAT
         mixed = np.einsum("cn,cn->n", inputs, _take(mixer.weights, gates))
-        strengths = np.minimum(np.abs(mixed.astype(np.intp)), _STRENGTHS - 1)
+        strengths = _strengths(mixed)
         scales, groups = _take(mixer.scales, strengths), gates * _STRENGTHS + strengths
         chances = 1 / (1 + np.exp(-(mixed * scales).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
         loss -= (times * np.log(chances)).sum()
@@ -119,11 +126,11 @@ def _read_together(
     """For texts of falling size, so that those still being read are always the first ones."""
     learned = [
         np.repeat(values[..., None, :], len(sizes), axis=-2)
-        for values in (*start, np.zeros(_BRANCHES, np.float32))
+        for values in (*start, np.zeros(OPENINGS, np.float32))
     ]
     nats, done = np.zeros(len(sizes)), 0
     while active := np.count_nonzero(sizes > done):
-        stretch = min(max(32, done // 8), _DIGITS_AT_ONCE)
+        stretch = min(max(32, done // 8), _LONGEST_STRETCH)
         for first in range(0, active, _DIGITS_AT_ONCE // stretch):
             texts = slice(first, min(first + _DIGITS_AT_ONCE // stretch, active))
             lengths = np.minimum(sizes[texts] - done, stretch)
@@ -143,31 +150,34 @@ def _predict(
     weights, scales, leanings = learned
     texts = np.arange(len(lengths)).repeat(lengths)
     gates = texts * GATES + _take(predictors.gates, places)
-    # By bit, context and digit; positive where the bit that came was expected.
-    packed = _take(predictors.log_odds, places)
-    inputs = np.empty((4, *packed.shape), np.float32)
-    for bit in range(4):
-        inputs[bit] = (packed << (24 - 8 * bit)) >> 24
+    # By context, bit and digit; positive where the bit that came was expected.
+    packed = _take(predictors.log_odds, places).view(np.int8).reshape(CONTEXTS, -1, 4)
+    inputs = packed.transpose(0, 2, 1).astype(np.float32, order="C")
     chosen = _take((weights / UNITS_PER_NAT).reshape(CONTEXTS, -1), gates)
-    mixed = np.einsum("bcn,cn->bn", inputs, chosen)
-    branches = _take(_BRANCH_OF, _take(predictors.openings, places)) + texts * _BRANCHES
-    mixed += _take(leanings.ravel(), branches)
-    strengths = np.minimum(np.abs(mixed), _STRENGTHS - 1).astype(np.intp) + texts * _STRENGTHS
-    refined = (mixed * _take(scales.ravel(), strengths)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-    surprise = 1 + np.exp(-refined)
-    errors = 1 - 1 / surprise
+    mixed = reduce(iadd, map(mul, inputs, chosen))
+    openings = _take(predictors.openings, places)
+    opens = np.flatnonzero(openings < OPENINGS)
+    openings = _take(openings, opens).astype(np.intp)
+    nodes, sides = _take(_NODES, openings) + _take(texts, opens) * OPENINGS, _take(_SIDES, openings)
+    for by_digit, leaning in zip(mixed, _take(leanings.ravel(), nodes) * sides):
+        np.add.at(by_digit, opens, leaning)
+    strengths = _strengths(mixed) + texts * _STRENGTHS
+    refined = _take(scales.ravel() * _TICKS, strengths) * mixed + len(_CHANCES) / 2
+    chances = _CHANCES.take(refined.astype(np.intp), mode="clip")
+    errors = 1 - chances
 
     # Not `zeros_like`: an unpickled dtype puts `add.at` on a path that is many times slower.
-    by_gate, by_strength, by_branch = (np.zeros(values.shape, np.float32) for values in learned)
-    for total, slope in zip(by_gate, np.einsum("bcn,bn->cn", inputs, errors)):
-        np.add.at(total.ravel(), gates, slope / UNITS_PER_NAT)
+    by_gate, by_strength, by_node = (np.zeros(values.shape, np.float32) for values in learned)
+    for total, by_bit in zip(by_gate, inputs):
+        np.add.at(total.ravel(), gates, reduce(iadd, map(mul, by_bit, errors)) / UNITS_PER_NAT)
     by_gate += _SHARED * by_gate.sum(axis=2, keepdims=True)
     np.add.at(by_strength.ravel(), strengths.ravel(), (errors * mixed).ravel())
-    np.add.at(by_branch.ravel(), branches.ravel(), errors.ravel())
-    by_branch[:, 2 * OPENINGS :] = 0
-    by_branch[:, ::2] -= by_branch[:, 1::2]
-    by_branch[:, 1::2] = -by_branch[:, ::2]
-    return np.log(surprise.prod(axis=0)), [by_gate, by_strength, by_branch]
+    np.add.at(by_node.ravel(), nodes.ravel(), (_take(errors, opens) * sides).ravel())
+    return -np.log(reduce(mul, chances)), [by_gate, by_strength, by_node]
+
+
+def _strengths(mixed: np.ndarray) -> np.ndarray:
+    return np.abs(mixed).astype(np.int32).clip(0, _STRENGTHS - 1)
 
 
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ holds that hash and all that the short contexts need:
     1 bit: a later chunk | 16 bits: digits before it | 27 bits: hash | 20 bits: the chunk's code
 """
 
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -78,11 +79,32 @@ def keys_of(chunks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return contexts << CODE_BITS | codes
 
 
-def count_short(keys: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> None:
-    """Add the digits of the chunks to `counts`, which has `SHORT_CELLS` entries."""
+def count_short(keys: np.ndarray, counts: np.ndarray) -> None:
+    """Add the chunks to `counts`, of `SHORT_CELLS` entries, in the cells that imply all others."""
+    tables = np.split(counts, _OFFSETS[1:-1])
     for start in range(0, len(keys), 2 * _PIECE):
-        cells, _, _ = _digits(keys[start : start + 2 * _PIECE], lengths)
-        np.add.at(counts, cells.ravel(), 1)
+        part = keys[start : start + 2 * _PIECE].view(np.int64)
+        first, later = part[part >= 0], part[part < 0]
+        codes = first & (LATER - 1)
+        np.add.at(tables[DIGITS - 1], codes, 1)
+        np.add.at(tables[DIGITS + 1], first >> 51 << 8 | codes >> 12, 1)
+        np.add.at(tables[DIGITS + 2], first >> 55 << 12 | codes >> 8, 1)
+        history = later >> 47 << CODE_BITS | later & (LATER - 1)
+        for unread in range(0, CODE_BITS, 4):
+            np.add.at(tables[2 * DIGITS], history >> unread & (LATER - 1), 1)
+
+
+def complete_short(counts: np.ndarray, lengths: np.ndarray) -> None:
+    """Fill in the cells that `count_short` leaves out."""
+    tables = np.split(counts, _OFFSETS[1:-1])
+    own, second, (last_four, last_two) = tables[:DIGITS], tables[DIGITS:-2], tables[-2:]
+    for place in range(DIGITS):
+        reached = (own[-1] * (lengths > place)).reshape(len(own[place]), -1).sum(axis=1)
+        own[place][:] = reached
+        if not _FIRST[1][place][0]:
+            second[place][:] = reached.reshape(-1, len(second[place])).sum(axis=0)
+    second[0][:] = second[1].reshape(-1, 16).sum(axis=1)
+    last_two[:] = last_four.reshape(-1, len(last_two)).sum(axis=0)
 
 
 def short_log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -93,7 +115,7 @@ def short_log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         taken = counts[part].astype(np.float32)
         for bit in range(3, -1, -1):
             other = taken.reshape(-1, 2)[:, ::-1].ravel()
-            packed[part, bit] = _log_odds(np.maximum(taken - left_out, 0), other).repeat(8 >> bit)
+            packed[part, bit] = _log_odds(taken, other, left_out).repeat(8 >> bit)
             taken = (taken + other)[::2]
     return packed.view("<i4").ravel()
 
@@ -121,13 +143,13 @@ def long_log_odds(
     keys: np.ndarray, nested: np.ndarray, lengths: np.ndarray, left_out: int = 0
 ) -> np.ndarray:
     """A byte for each key and bit. The free bits of a digit's first byte hold its familiarity."""
-    taken = np.maximum(nested - left_out, 0) if left_out else nested
-    log_odds = _log_odds(taken[1:], nested[:-1] - nested[1:])
+    log_odds = _log_odds(nested[1:], nested[:-1] - nested[1:], left_out)
     for step in _FAMILIARITY_STEPS:
-        log_odds[::4] += (taken[:-1:4] > step).view(np.int8)
+        log_odds[::4] += (nested[:-1:4] > step + left_out).view(np.int8)
     is_later = keys >= 1 << 63
-    log_odds[: 4 * _LEAD] *= is_later | ~_is_frequent(keys >> 43 & (LATER - 1), lengths)
-    log_odds *= np.arange(CODE_BITS, dtype=np.uint8)[:, None] < 4 * sizes_of(keys, lengths)
+    is_told = np.arange(CODE_BITS, dtype=np.uint8)[:, None] < 4 * sizes_of(keys, lengths)
+    is_told[: 4 * _LEAD] &= is_later | ~_is_frequent(keys >> 43 & (LATER - 1), lengths)
+    log_odds *= is_told.view(np.int8)
     return np.ascontiguousarray(log_odds.T)
 
 
@@ -141,11 +163,12 @@ def predictors_of(
     keys: np.ndarray, long: np.ndarray, short: np.ndarray, lengths: np.ndarray
 ) -> Predictors:
     """For the digits of the chunks, from their rows of `long_log_odds` and the short table."""
-    size, done = int(sizes_of(keys, lengths).sum()), 0
+    sizes = sizes_of(keys, lengths)
+    size, done = int(sizes.sum()), 0
     predictors = Predictors(np.empty((3, size), "<i4"), np.empty(size, "u1"), np.empty(size, "u2"))
     for start in range(0, len(keys), 2 * _PIECE):
         part = slice(start, start + 2 * _PIECE)
-        cells, used, kinds = _digits(keys[part], lengths)
+        cells, used, kinds = _digits(keys[part], sizes[part])
         log_odds, gates, openings = (values[..., done : done + len(used)] for values in predictors)
         answered = long[part].view("<i4").take(used, mode="wrap")
         log_odds[:2], log_odds[2] = short.take(cells, mode="wrap"), answered & ~3
@@ -156,7 +179,7 @@ def predictors_of(
     return predictors
 
 
-def _digits(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _digits(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The digits' cells by short context, their places among five per chunk, and chunks' kinds."""
     codes, before = (keys & (LATER - 1)).astype(np.int32), (keys >> 47).astype(np.int32)
     later = np.flatnonzero(before > 0xFFFF)
@@ -172,7 +195,7 @@ def _digits(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
             window = history >> unread & (16 ** _LATER[context] - 1)
             cell[later] = window + _OFFSETS[2 * DIGITS + context]
             cells[context, :, place] = cell
-    is_used = np.tri(DIGITS + 1, DIGITS, -1, bool).take(sizes_of(keys, lengths), axis=0)
+    is_used = np.tri(DIGITS + 1, DIGITS, -1, bool).take(sizes, axis=0)
     used, kinds = np.flatnonzero(is_used), (codes >= ESCAPE).view(np.uint8)
     kinds[later] = 2
     return cells.reshape(2, -1).take(used, axis=1, mode="wrap"), used, kinds
@@ -182,9 +205,16 @@ def _is_frequent(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return lengths.take(codes.view(np.int64)) <= _FREQUENT_DIGITS
 
 
-def _log_odds(taken: np.ndarray, other: np.ndarray) -> np.ndarray:
-    odds = taken + _PRIOR_COUNT
+def _log_odds(taken: np.ndarray, other: np.ndarray, left_out: int) -> np.ndarray:
+    odds = taken + (_PRIOR_COUNT - left_out)
     odds /= other + _PRIOR_COUNT
-    np.log(odds, out=odds)
-    odds *= UNITS_PER_NAT / 4
-    return np.rint(odds, out=odds).clip(-31, 31, out=odds).astype(np.int8) * 4
+    leading = odds.view(np.int32)
+    leading >>= 11
+    return _logarithms().take(leading, mode="clip")
+
+
+@cache
+def _logarithms() -> np.ndarray:
+    """The byte for each 32-bit float's leading bits. Looking it up is faster than a logarithm."""
+    middles = (np.arange(0x7F000000 >> 11, dtype=np.int32) << 11 | 1 << 10).view(np.float32)
+    return np.rint(np.log(middles) * (UNITS_PER_NAT / 4)).clip(-31, 31).astype(np.int8) * 4

@@ -34,7 +34,7 @@ from cardtape.sources.scratch import materialize
 
 BROADCAST_WORDS = 1_000_000
 
-_WORDS_PER_COUNT = 2**21
+_WORDS_PER_COUNT = 2**22
 _BLOCK_BYTES = 2**22
 _SLICE_BYTES = 2**18
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
@@ -169,7 +169,7 @@ def _tally_words(batches: Batches) -> Iterator[pa.RecordBatch]:
 
     def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         hashes, heads = map(np.concatenate, zip(*held))
-        places, words = pd.factorize(hashes, size_hint=len(hashes) // 4)
+        places, words = pd.factorize(hashes, size_hint=len(hashes) // 8)
         head_of = np.empty(len(words), np.int32)
         head_of[places] = heads
         return pa.record_batch([words, head_of, np.bincount(places)], ["word", "head", "count"])
@@ -267,11 +267,12 @@ def _count_short(coded: DataFrame, codebook: Broadcast) -> list[Broadcast]:
         for block in rows_in(batches):
             keys, bounds = _read_block(block, lengths)
             is_learned = np.repeat(block["learned"], np.diff(bounds))
-            contexts.count_short(keys[is_learned], lengths, counts)
+            contexts.count_short(keys[is_learned], counts)
         yield from count_tables.tally_cells(counts)
 
     cells, sums = count_tables.sum_cells(map_texts(_blocks(coded), count, TALLIES))
     counts = np.bincount(cells, sums, contexts.SHORT_CELLS)
+    contexts.complete_short(counts, codebook.value.lengths)
     broadcast = coded.sparkSession.sparkContext.broadcast
     return [broadcast(contexts.short_log_odds(counts, left_out)) for left_out in (0, 1)]
 

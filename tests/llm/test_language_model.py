@@ -38,7 +38,8 @@ class LocalModel:
         self.known = pd.Index(distinct[order])
         self.book = word_codes.codebook_for(heads[first][order], counts[order], dictionary_words)
         self.learned, cells = self.keys(training), np.zeros(contexts.SHORT_CELLS, np.int64)
-        contexts.count_short(self.learned, self.book.lengths, cells)
+        contexts.count_short(self.learned, cells)
+        contexts.complete_short(cells, self.book.lengths)
         self.short = contexts.short_log_odds(cells)
         posed = mixing.decisions(self.predictors(self.keys([prose(77, 2000)])))
         counted = np.unique(posed, return_counts=True)
