@@ -12,7 +12,9 @@ Both learn from every training text, and neither has a bound on its size.
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -44,6 +46,9 @@ _CODED = (
     "n_words bigint, n_bytes bigint, frequent_gain double, other_words array<bigint>, "
     "row bigint, chunks binary, learned array<boolean>"
 )
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Blocks meet their answers in this many turns, so that only one turn's shuffle is on disk at a time.
+_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -95,7 +100,9 @@ class CorpusModel:
         gain = F.col("frequent_gain") + F.col("rare_gain") + math.log10(2 * vocabulary.texts + 1)
         tokens = F.col("n_words") + 1
         rows = self.coded.withColumn("n_frequent", F.col("n_words") - F.size("other_words"))
-        rows = rows.join(self._nats(), "row").join(rare, "row", "left")
+        with _shuffles_released(rows.sparkSession):
+            nats = [materialize(self._nats(turn)) for turn in range(_TURNS)]
+        rows = rows.join(reduce(DataFrame.union, nats), "row").join(rare, "row", "left")
         return rows.fillna(0, ["n_rare", "rare_gain"]).select(
             *self.coded.columns[: len(self.carried)],
             tokens,
@@ -106,7 +113,7 @@ class CorpusModel:
             F.col("nats") / math.log(2) / F.col("n_bytes"),
         ).toDF(*self.carried, *_SCORES)
 
-    def _nats(self) -> DataFrame:
+    def _nats(self, turn: int) -> DataFrame:
         codebook, short = self.vocabulary.codebook, self.short_log_odds
         mixer, shards = self.mixer, self.shards
 
@@ -125,6 +132,7 @@ class CorpusModel:
 
         answers = self.answers.where(F.isnotnull("block")).select("block", "shard", "answers")
         both = _blocks(self.coded).drop("learned").unionByName(answers, allowMissingColumns=True)
+        both = both.where(F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn)
         both = both.repartition(shards, "block").sortWithinPartitions("block", "shard")
         return map_texts(both, mix, "row bigint, nats double")
 
@@ -140,28 +148,34 @@ def model_corpus(
     Null is an empty text and an unmet condition, and repeated rows count again. The mixer's starting
     weights are fitted on every training digit, each with its own count set aside. A model of no text
     finds every bit as likely as not. `shard_keys` sizes the tasks that hold the counts, and changes
-    no count. A text is read whole, in about 40 times its size in memory, or 150 if all is spelled.
+    no count. A text is read whole, prose in up to 40 times its size and spelled words in more.
     """
     spark, carried = docs.sparkSession, docs.drop("text", *_SCORES).columns
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("*", text, F.coalesce(learn_from, F.lit(False))).drop("text", *_SCORES)
     rows = rows.toDF(*(f"kept_{at}" for at in range(len(carried))), "text", "learned")
-    vocabulary = _count_words(rows.where("learned").select("text"), broadcast_words)
-    coded = materialize(_code_texts(rows, vocabulary))
-    # Prose has about one chunk for every five bytes.
-    chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
-    shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
-    short, unseen = _count_short(coded, vocabulary.codebook)
-    answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
-    _release_shuffles(spark)
+    with _shuffles_released(spark):
+        vocabulary = _count_words(rows.where("learned").select("text"), broadcast_words)
+        coded = materialize(_code_texts(rows, vocabulary))
+        # Prose has about one chunk for every five bytes.
+        chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
+        shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
+        short, unseen = _count_short(coded, vocabulary.codebook)
+        answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
     decisions = count_tables.sum_cells(answers)
     mixer = mixing.fit_mixer(lambda trial: mixing.fit_terms(trial, *decisions))
     return CorpusModel(vocabulary, short, mixer, coded, answers, shards, carried)
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Spark keeps the files of a finished shuffle until its driver next collects garbage."""
-    spark._jvm.System.gc()
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle as soon as the step's result is stored."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def _tally_words(batches: Batches) -> Iterator[pa.RecordBatch]:
