@@ -1,8 +1,8 @@
 """The mixer of a context-mixing model, for one slice of texts.
 
 A logistic mixer adds the log odds that several contexts give a bit, with weights chosen by a gate.
-One more predictor is the text itself: its leanings, the log odds of how its words open, learned from
-nothing. A last stage rescales the result by its strength. All three go on learning as a text is
+One more predictor is the text itself: its leanings, the log odds of how its words open, learned
+from nothing. A last stage rescales the result by its strength. All go on learning as a text is
 read. See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005.
 """
 
@@ -26,7 +26,7 @@ _PARAMETERS = CONTEXTS * GATES + _STRENGTHS
 # How firmly a fit holds on to the untrained mixer, and the relative gain at which it has settled.
 _PRIOR = 10
 _SETTLED = 1e-3
-# For a text's weights, scales and leanings: a step is rate / (digits read + inertia) times the slope.
+# For weights, scales and leanings: a step is rate / (digits read + inertia) times the slope.
 _STEPS = ((4, 400), (3, 1000), (200, 2000))
 # Each gate also takes this share of what all gates learn, so a copied text is soon recognised.
 _SHARED = 0.3
@@ -135,7 +135,8 @@ def _read_together(
             texts = slice(first, min(first + _DIGITS_AT_ONCE // stretch, active))
             lengths = np.minimum(sizes[texts] - done, stretch)
             own = [values[..., texts, :] for values in learned]
-            lost, slopes = _predict(predictors, ranges(starts[texts] + done, lengths), lengths, *own)
+            places = ranges(starts[texts] + done, lengths)
+            lost, slopes = _predict(predictors, places, lengths, *own)
             nats[texts] += np.add.reduceat(lost, bounds_of(lengths)[:-1], dtype=np.float64)
             for values, slope, (rate, inertia) in zip(own, slopes, _STEPS):
                 values += slope * (rate / (done + stretch + inertia))

@@ -4,9 +4,9 @@ Three contexts predict the first chunk of a word: the word so far, that with the
 before, and that with all of the word before. Three predict its later chunks: the last four digits,
 the last two, and the word so far.
 
-The first two of each are short. Their counts fill a table of fixed size without any collision, which
-every task can hold. The third is long and has no bound, so it is known by a hash. A chunk's key
-holds that hash and all that the short contexts need:
+The first two of each are short. Their counts fill a table of fixed size without any collision,
+which every task can hold. The third is long and has no bound, so it is known by a hash. A chunk's
+key holds that hash and all that the short contexts need:
 
     1 bit: a later chunk | 16 bits: digits before it | 27 bits: hash | 20 bits: the chunk's code
 """
@@ -26,7 +26,7 @@ UNITS_PER_NAT = 16
 _FAMILIARITY_STEPS = (0, 2, 8)
 _LEVELS = len(_FAMILIARITY_STEPS) + 1
 # A gate is a familiarity and a digit's role: its place in a coded word, in the first chunk of a
-# spelled one, or in a later chunk. A word's first digit has yet to tell which of the first two it is.
+# spelled one, or in a later chunk. A word's first digit has yet to tell if it is spelled.
 _ROLES = np.array([[0, 1, 2, 3, 4], [0, 5, 6, 7, 8], [9, 10, 11, 12, 13]], np.uint8)
 GATES = 14 * _LEVELS
 
@@ -36,7 +36,7 @@ _FREQUENT_DIGITS, _LEAD = 3, 2
 _PRIOR_COUNT = 0.25
 _PIECE = 2**13
 
-# For the two short contexts and each place in a first chunk: digits of the word before, and its own.
+# By short context and place in a first chunk: digits of the word before, and its own.
 _FIRST = (
     ((0, 1), (0, 2), (0, 3), (0, 4), (0, 5)),
     ((3, 1), (3, 2), (2, 3), (0, 3), (0, 3)),
@@ -127,7 +127,7 @@ def pieces_of(keys: np.ndarray) -> list[slice]:
 
 
 def nested_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For sorted keys, the counts of all in each one's context that share its first 0 to 20 bits."""
+    """For sorted keys, how often each one's context was followed by its first 0 to 20 bits."""
     nested = np.empty((CODE_BITS + 1, len(keys)), np.float32)
     totals, is_edge = bounds_of(counts), np.ones(len(keys) + 1, bool)
     differences = np.minimum(keys[1:] ^ keys[:-1], LATER).astype(np.int32)

@@ -81,7 +81,7 @@ def tally_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def sum_cells(tallies: DataFrame) -> Counted:
-    """The filled cells of all tasks' tables and their sums. The table's size bounds what is fetched."""
+    """The filled cells of all tasks' tables and their sums, at most one table's worth."""
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(rows_in(batches), itemgetter("shard")):

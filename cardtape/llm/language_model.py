@@ -47,13 +47,13 @@ _CODED = (
     "row bigint, chunks binary, learned array<boolean>"
 )
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Blocks meet their answers in this many turns, so that only one turn's shuffle is on disk at a time.
+# Blocks meet their answers in this many turns, each with a shuffle of its own.
 _TURNS = 2
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Training counts of texts, of words, of distinct words and of each word, and the words' codes."""
+    """Training counts of texts, words, distinct words and each word, and the words' codes."""
 
     texts: int
     words: int
@@ -85,10 +85,10 @@ class CorpusModel:
         - `n_tokens`, `n_known` (seen in training) and `train_tokens`
         - `base_score`, the log10 probability under word counts with half a count added to each
         - `score`, the log10 probability of the same tokens under the context-mixing model
-        - `bits_per_byte`, that model's cost per byte of them, a space or end mark after each included
+        - `bits_per_byte`, that model's cost per byte of them, counting spaces and the end mark
 
-        A null text is empty and has only the end mark. Equal texts get the same scores, and an empty
-        table stays empty. A training text meets its own counts, so it scores better than others.
+        A null text is empty and has only the end mark. Equal texts get the same scores, and an
+        empty table stays empty. A training text meets its own counts, and so scores better.
         """
         vocabulary = self.vocabulary
         unresolved = self.coded.select("row", F.explode("other_words").alias("word"))
@@ -145,10 +145,11 @@ def model_corpus(
 ) -> CorpusModel:
     """Learn from the `text` of the rows that meet a condition, and make ready to score all rows.
 
-    Null is an empty text and an unmet condition, and repeated rows count again. The mixer's starting
-    weights are fitted on every training digit, each with its own count set aside. A model of no text
-    finds every bit as likely as not. `shard_keys` sizes the tasks that hold the counts, and changes
-    no count. A text is read whole, prose in up to 40 times its size and spelled words in more.
+    Null is an empty text and an unmet condition, and repeated rows count again. The mixer's
+    starting weights are fitted on every training digit, each with its own count set aside. A model
+    of no text finds every bit as likely as not. `shard_keys` sizes the tasks that hold the counts,
+    and changes no count. A text is read whole, in up to 40 times its size in memory, or more if
+    most of its words are spelled.
     """
     spark, carried = docs.sparkSession, docs.drop("text", *_SCORES).columns
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -59,7 +59,8 @@ class LocalModel:
         for piece in contexts.pieces_of(distinct):
             nested = contexts.nested_counts(distinct[piece], counts[piece])
             long[piece] = contexts.long_log_odds(distinct[piece], nested, self.book.lengths)
-        return contexts.predictors_of(keys, long[places[: len(keys)]], self.short, self.book.lengths)
+        long = long[places[: len(keys)]]
+        return contexts.predictors_of(keys, long, self.short, self.book.lengths)
 
     def nats(self, texts):
         keys, ends = self.keys(texts), np.flatnonzero(self.chunks(texts) == word_codes.END) + 1
@@ -100,7 +101,8 @@ def test_the_probabilities_of_all_next_digits_add_up_to_one(local, said):
         first, later = divmod(int(f"{said}{digit}".ljust(10, "0"), 16), word_codes.LATER)
         word = [first, later | word_codes.LATER][: 1 + (first >= word_codes.ESCAPE)]
         met = local.predictors(contexts.keys_of(np.append(start, [*word, word_codes.END]), lengths))
-        before, after = (mixing.text_nats(met, local.mixer, np.array([0, known + n])) for n in (0, 1))
+        spans = np.array([[0, known], [0, known + 1]])
+        before, after = (mixing.text_nats(met, local.mixer, span) for span in spans)
         chances.append(np.exp(before - after))
     assert sum(chances) == pytest.approx(1, abs=1e-3)
 
@@ -118,7 +120,8 @@ def test_the_mixer_adapts_to_a_text_as_it_reads(local):
 
 
 def test_unseen_contexts_borrow_no_counts_from_a_large_corpus():
-    model = LocalModel([prose(seed, 1000, list("abcdefghijklmnopqrstuvwxyz")) for seed in range(150)])
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    model = LocalModel([prose(seed, 1000, letters) for seed in range(150)])
     keys = model.keys([" ".join(str(number) for number in range(10**6, 10**6 + 5000))])
     assert not model.predictors(keys[1:]).log_odds[2].any()
 
