@@ -11,7 +11,6 @@ key holds that hash and all that the short contexts need:
     1 bit: a later chunk | 16 bits: digits before it | 27 bits: hash | 20 bits: the chunk's code
 """
 
-from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -208,13 +207,6 @@ def _is_frequent(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _log_odds(taken: np.ndarray, other: np.ndarray, left_out: int) -> np.ndarray:
     odds = taken + (_PRIOR_COUNT - left_out)
     odds /= other + _PRIOR_COUNT
-    leading = odds.view(np.int32)
-    leading >>= 11
-    return _logarithms().take(leading, mode="clip")
-
-
-@cache
-def _logarithms() -> np.ndarray:
-    """The byte for each 32-bit float's leading bits. Looking it up is faster than a logarithm."""
-    middles = (np.arange(0x7F000000 >> 11, dtype=np.int32) << 11 | 1 << 10).view(np.float32)
-    return np.rint(np.log(middles) * (UNITS_PER_NAT / 4)).clip(-31, 31).astype(np.int8) * 4
+    quarters = np.log(odds.clip(2**-30, 2**30, out=odds), out=odds)
+    quarters *= UNITS_PER_NAT / 4
+    return np.rint(quarters, out=quarters).astype(np.int8).clip(-31, 31) * 4

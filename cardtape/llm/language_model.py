@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -213,6 +214,8 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
     order = np.lexsort((words, -times))
     # The last gain, of zero, is the one found at index -1 for a word that is not there.
     gains = np.append(np.log10(2 * times[order] + 1), 0)
+    # A broadcast refers to its classes by name, so it must hold none of this package's.
+    codebook = SimpleNamespace(**word_codes.codebook_for(heads[order], times[order])._asdict())
     broadcast = texts.sparkSession.sparkContext.broadcast
     return Vocabulary(
         texts=texts.count(),
@@ -220,7 +223,7 @@ def _count_words(texts: DataFrame, broadcast_words: int) -> Vocabulary:
         distinct=sum(distinct for _, distinct, _ in tiers),
         frequent=broadcast((pd.Index(words[order]), gains)),
         rare=counts.where(~is_frequent).drop("head"),
-        codebook=broadcast(word_codes.codebook_for(heads[order], times[order])),
+        codebook=broadcast(codebook),
     )
 
 

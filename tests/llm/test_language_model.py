@@ -1,4 +1,6 @@
 import math
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 from itertools import pairwise
@@ -8,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.cloudpickle import dumps
 from pyspark.sql import functions as F
 
 from cardtape.llm import context_mixing as mixing
@@ -186,3 +189,9 @@ def test_job_learns_nothing_from_held_out_documents(spark, sample_corpus):
         for doc in sorted(docs)
     ]
     assert np.median([row["bits_per_byte"] for row in rows if row["held_out"]]) < 2.6
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    steps = (contexts.long_log_odds, contexts.predictors_of, count_tables.answer, mixing.text_nats)
+    load = "import pickle, sys; sys.modules['cardtape'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=dumps(steps), cwd=tmp_path, check=True)
