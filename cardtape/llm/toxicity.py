@@ -2,17 +2,21 @@
 
 Text is compressed word by word: every word becomes an eight-byte code, so a dictionary saves the
 same on a short insult as on a long one, and nothing on a harmless word that starts alike. Each
-class's dictionary is trained to cover that class's texts with words that the other's lack.
-Windows of a text are compressed with both. The bytes that the toxic dictionary saves, in windows
-where it saves more than a calibrated threshold, give the probability.
+class's dictionary is trained to cover that class's texts with words that the other's lack. The
+ordinary one also learns the word pairs in which a toxic word is harmless, as in "kill switch".
+
+Windows of a text are compressed with both. A window counts if the toxic dictionary saves more than
+a calibrated threshold there. The run of windows that saves the most, less a calibrated allowance
+for its length, gives the probability. See Page, "Continuous Inspection Schemes", 1954.
 """
 
 import heapq
 import warnings
-from itertools import pairwise, permutations
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -47,6 +51,8 @@ _COVER_DEPTH = 6
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Zstandard stores a block raw unless it shrinks enough. These zero codes make sure that it does.
 _PADDING_WORDS = 6
+# Allowances are multiples of this, so that sums are exact and no score depends on other texts.
+_ALLOWANCE_STEP = 1 / 16
 
 
 class Coded(NamedTuple):
@@ -64,13 +70,14 @@ class ToxicityModel(NamedTuple):
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
     saving_threshold: int
+    allowance: float
     coefficients: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         savings, bounds = _window_savings(
             _encode(texts), self.toxic_dictionary, self.ordinary_dictionary
         )
-        features = _features(savings, bounds, self.saving_threshold)
+        features = _features(savings * (savings > self.saving_threshold), bounds, self.allowance)
         return _logistic((features * self.coefficients).sum(axis=1)) * (np.diff(bounds) > 0)
 
 
@@ -85,8 +92,8 @@ def train_toxicity(
 
     `rows_per_class` and `sample_bytes` bound the sample. Null labels and texts are left out, and
     near copies count once. An id labelled both ways is toxic. Unless both classes have examples,
-    the model finds nothing toxic. A dictionary holds its `dictionary_words` most telling words at
-    most, and a warning says so if it is full.
+    the model finds nothing toxic. A dictionary holds its `dictionary_words` most telling words and
+    pairs at most, and a warning says so if it is full.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = materialize(known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("label")))
@@ -100,8 +107,8 @@ def score_toxicity(
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 0 or 1.
 
     A text that is null or has no words scores 0, and a score equal to the threshold is toxic. Equal
-    texts get equal scores, and an empty table stays empty. Savings add up over a text of any
-    length, so a very long one can reach the threshold through scattered hits.
+    texts get equal scores, and an empty table stays empty. A text of any length is read whole and
+    judged by its worst passage: clean text does not dilute that, and far-apart hits do not add up.
     """
     scored = add_columns(docs, "score double", lambda texts: [model.probabilities(texts)])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -112,14 +119,12 @@ def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) ->
     sample = _without_near_copies(sample)
     toxic = sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(b"", b"", 0, np.array([-30.0, 0]))
+        return ToxicityModel(b"", b"", 0, 0.0, np.array([-30.0, 0]))
     coded = _encode_all(sample)
     postings = _postings(coded)
 
-    def dictionaries(used: np.ndarray) -> list[bytes]:
-        classes = (toxic & used, ~toxic & used)
-        sides = permutations(classes)
-        return [_train_dictionary(postings, *side, dictionary_words) for side in sides]
+    def dictionaries(used: np.ndarray) -> tuple[bytes, bytes]:
+        return _train_dictionaries(coded, postings, toxic & used, ~toxic & used, dictionary_words)
 
     folds = np.empty(len(toxic), np.int64)
     folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS
@@ -127,16 +132,21 @@ def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) ->
         _window_savings(coded.only(folds == fold), *dictionaries(folds != fold))
         for fold in range(_FOLDS)
     ]
+    savings = np.concatenate([saved for saved, _ in unseen])
+    windows = np.concatenate([np.diff(bounds) for _, bounds in unseen])
     outcomes = toxic[np.argsort(folds, kind="stable")]
-    fits = {
-        threshold: _calibrate(np.vstack([_features(*fold, threshold) for fold in unseen]), outcomes)
-        for threshold in _SAVING_THRESHOLDS
-    }
-    best = min(fits, key=lambda threshold: fits[threshold][1])
+
+    def calibrated(threshold: int) -> tuple[float, int, float, np.ndarray]:
+        counted = savings * (savings > threshold)
+        allowance = _allowance(counted, outcomes.repeat(windows))
+        coefficients, loss = _calibrate(_features(counted, bounds_of(windows), allowance), outcomes)
+        return loss, threshold, allowance, coefficients
+
+    _, *calibration = min(map(calibrated, _SAVING_THRESHOLDS))
     trained = dictionaries(folds >= 0)
     if max(map(len, trained)) == 8 * dictionary_words:
         warnings.warn(f"a dictionary is full at {dictionary_words} words", stacklevel=2)
-    return ToxicityModel(*trained, best, fits[best][0])
+    return ToxicityModel(*trained, *calibration)
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
@@ -179,18 +189,81 @@ def _postings(coded: Coded) -> _Postings:
     return _Postings(codes, texts, bounds_of(counts))
 
 
-def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray, most: int) -> bytes:
-    """Greedily cover the `own` texts with words that tell them from the `other` texts.
+def _train_dictionaries(
+    coded: Coded, postings: _Postings, toxic: np.ndarray, ordinary: np.ndarray, most: int
+) -> tuple[bytes, bytes]:
+    """The dictionaries of the two classes of texts, each with its most telling entry last."""
+    in_toxic, in_ordinary = (
+        sum_by_row(texts[postings.texts].astype(np.int32), postings.bounds)
+        for texts in (toxic, ordinary)
+    )
+    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
+    suspects = postings.codes[_leaning_words(in_toxic, in_ordinary, share)]
+    pairs, excused = _harmless_pairs(coded, suspects, toxic, ordinary)
+    unexcused = in_ordinary.copy()
+    unexcused[np.searchsorted(postings.codes, excused.index)] -= excused.to_numpy(np.int32)
+    toxic_words = _cover(postings, toxic, in_toxic, unexcused, share, most)
+    ordinary_words = _cover(postings, ordinary, in_ordinary, in_toxic, 1 - share, most)
+    seams = pairs["seam"][pairs["word"].isin(toxic_words)].unique()
+    return toxic_words[::-1].tobytes(), np.append(seams, ordinary_words)[:most][::-1].tobytes()
+
+
+def _leaning_words(inside: np.ndarray, outside: np.ndarray, share: float) -> np.ndarray:
+    """The words found in both classes, yet clearly more than `share` of the time in the first."""
+    words = np.flatnonzero((outside > 0) & (inside * (1 - share) > outside * share))
+    inside, outside = inside[words], outside[words]
+    rate = inside / (inside + outside)
+    evidence = inside * np.log(rate / share) + outside * np.log((1 - rate) / (1 - share))
+    return words[evidence >= _MIN_EVIDENCE]
+
+
+def _harmless_pairs(
+    coded: Coded, suspects: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray
+) -> tuple[pd.DataFrame, pd.Series]:
+    """The pairs in which a suspect `word` is harmless, and by word the ordinary texts they excuse.
+
+    A pair is known by its `seam`, the eight bytes around the joint of its codes. Those save as much
+    in one dictionary as the word does in the other, so a harmless use counts for neither class.
+    """
+    places = np.flatnonzero(pd.Series(coded.codes, copy=False).isin(suspects))
+    texts = np.searchsorted(coded.bounds, places, "right") - 1
+    uses = pd.DataFrame({"place": places, "word": coded.codes[places], "text": texts})
+    uses = uses.assign(toxic=toxic[texts])[(toxic | ordinary)[texts]]
+    # How much likelier a text's label is if the pair is harmless than if it is like the word.
+    rates = uses.drop_duplicates(["word", "text"]).groupby("word")["toxic"].mean()
+    rate, stray = uses["word"].map(rates), 1 - _MARKER_PRECISION
+    likelier = np.where(uses["toxic"], stray, (1 - stray * rate) / (1 - rate))
+    uses = uses.assign(evidence=np.log(likelier))
+    in_texts, found = uses[~uses["toxic"]].groupby("word")["text"].nunique(), []
+    for words_before in (0, 1):
+        first, texts = uses["place"].to_numpy() - words_before, uses["text"].to_numpy()
+        left, right = (coded.codes.take(at, mode="clip") for at in (first, first + 1))
+        is_pair = (first >= coded.bounds[texts]) & (first + 1 < coded.bounds[texts + 1])
+        uses = uses.assign(seam=left >> 32 | right << 32)
+        counted = uses["evidence"] * (is_pair & ~uses.duplicated(["word", "seam", "text"]))
+        total = counted.groupby([uses["word"], uses["seam"]]).transform("sum")
+        is_harmless = is_pair & (total >= _MIN_EVIDENCE)
+        found.append(uses.assign(evidence=total)[is_harmless])
+        uses = uses[~is_harmless]
+    still_in = uses[~uses["toxic"]].groupby("word")["text"].nunique()
+    pairs = pd.concat(found).sort_values("evidence", ascending=False, kind="stable")
+    return pairs, in_texts.sub(still_in, fill_value=0)
+
+
+def _cover(
+    postings: _Postings,
+    own: np.ndarray,
+    inside: np.ndarray,
+    outside: np.ndarray,
+    share: float,
+    most: int,
+) -> np.ndarray:
+    """Greedily cover the `own` texts with words, given in how many of them and of others each is.
 
     Covering, as in Zstandard's own trainer, keeps out words that merely accompany the telling
     ones. A word earns only from texts that are not yet covered, and pays for all the other class's
     texts that have it.
     """
-    inside, outside = (
-        sum_by_row(texts[postings.texts].astype(np.int32), postings.bounds)
-        for texts in (own, other)
-    )
-    share = (inside.sum() + 1) / (inside.sum() + outside.sum() + 2)
     stray = (1 - _MARKER_PRECISION) * (1 - share)
     credit, costs = np.log((1 - stray) / share), -outside * np.log(1 - _MARKER_PRECISION)
     evidence = inside * credit - costs
@@ -206,7 +279,7 @@ def _train_dictionary(postings: _Postings, own: np.ndarray, other: np.ndarray, m
             wanting[texts] -= 1
         elif gain > credit:
             heapq.heappush(queue, (-gain, word))
-    return postings.codes[chosen[::-1]].tobytes()
+    return postings.codes[chosen]
 
 
 def _window_savings(coded: Coded, toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -235,9 +308,22 @@ def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
-def _features(savings: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-    """A constant and the bytes saved. Length is left out, so clean text cannot dilute an insult."""
-    saved = sum_by_row(np.where(savings > threshold, savings, 0), bounds)
+def _allowance(savings: np.ndarray, is_toxic: np.ndarray) -> float:
+    """The saving per window that speaks for neither class: the logarithmic mean of their rates."""
+    high, low = ((savings[side].sum() + 1) / (side.sum() + 1) for side in (is_toxic, ~is_toxic))
+    neutral = (high - low) / np.log(high / low) if high > low else low
+    return float(np.ceil(neutral / _ALLOWANCE_STEP) * _ALLOWANCE_STEP)
+
+
+def _features(savings: np.ndarray, bounds: np.ndarray, allowance: float) -> np.ndarray:
+    """A constant, and the most that a run of windows saves if each after its first pays a toll."""
+    after = np.cumsum(savings - allowance)
+    before, sizes = after - savings, np.diff(bounds)
+    # Each text lies below all earlier ones, so the running minimum never reaches back into them.
+    drop = np.arange(len(sizes)).repeat(sizes) * (savings.sum() + allowance * len(savings))
+    runs = after - drop - np.minimum.accumulate(before - drop)
+    saved = np.zeros(len(sizes))
+    saved[sizes > 0] = np.maximum.reduceat(runs, bounds[:-1][sizes > 0])
     return np.column_stack([np.ones(len(saved)), np.log1p(saved)])
 
 

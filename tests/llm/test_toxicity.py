@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -64,7 +65,7 @@ def test_many_copies_of_one_text_change_no_model(spark):
         return train_toxicity(docs, frame(spark, labels, LABELS), rows_per_class=100)
 
     plain, copied = trained(0), trained(20_000)
-    assert plain.toxic_dictionary and plain[:3] == copied[:3]
+    assert plain.toxic_dictionary and plain[:4] == copied[:4]
     assert list(plain.coefficients) == list(copied.coefficients)
 
 
@@ -73,17 +74,40 @@ def test_scores_equal_compressing_each_window_on_its_own(model):
         return toxicity._encode(pa.array([word])).codes.tobytes()
 
     def score(text: str) -> float:
-        codes, saved = [code(word) for word in words(text)], 0
+        codes, savings = [code(word) for word in words(text)], []
         for start in range(0, len(codes), 64):
             window = [b"".join(codes[start : start + 64]) + bytes(48)]
             toxic, ordinary = (toxicity._compressed_sizes(window, known)[0] for known in model[:2])
-            saved += (ordinary - toxic) * (ordinary - toxic > model.saving_threshold)
+            savings.append((ordinary - toxic) * (ordinary - toxic > model.saving_threshold))
+        runs = [savings[start:stop] for start, stop in combinations(range(len(savings) + 1), 2)]
+        saved = max(sum(run) - model.allowance * (len(run) - 1) for run in runs)
         return 1 / (1 + math.exp(-model.coefficients @ [1, math.log1p(saved)]))
 
     texts = [make(seed, 1 + 63 * seed) for seed in range(5) for make in (prose, insulting)]
+    texts += [insulting(seed, 1500) for seed in range(5)] + ["zork", "blarg"]
     assert list(model.probabilities(pa.array(texts))) == pytest.approx(list(map(score, texts)))
 
 
+def test_far_apart_hits_do_not_add_up_however_long_the_text(model):
+    passage = f"{prose(3, 64 * 40 - 1)} zork "
+    once, often, close = model.probabilities(pa.array([passage, passage * 150, passage + "blarg"]))
+    assert len(passage * 150) > 10**6 and once == often < close
+
+
+@pytest.mark.parametrize("phrase", ["zork switch", "garden zork"])
+def test_the_ordinary_dictionary_learns_where_a_toxic_word_is_harmless(phrase):
+    def around(seed: int, middle: str) -> str:
+        return f"{prose(seed, 20)} {middle} {prose(-seed - 1, 20)[::-1]}"
+
+    middles = ["zork"] * 100 + [phrase] * 60 + [""] * 240
+    texts = [around(seed, middle) for seed, middle in enumerate(middles)]
+    model = fit_toxicity(pa.table({"text": texts, "label": [1] * 100 + [0] * 300}))
+    harmless = pa.array([around(seed, phrase) for seed in range(1000, 1030)])
+    toxic = pa.array([around(seed, "zork") for seed in range(1000, 1030)])
+    assert model.probabilities(harmless).max() < 0.1 and model.probabilities(toxic).min() >= 0.7
+    assert model._replace(ordinary_dictionary=b"").probabilities(harmless).min() >= 0.7
+
+
 def test_the_threshold_is_inclusive_and_a_full_dictionary_is_reported(spark, model):
     (score,) = model.probabilities(pa.array(["zork"]))
     assert by_id(score_toxicity(documents(spark, ["zork"]), model, float(score)))[0]["predicted"]
