@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardtape.llm.batches import bounds_of, ranges
+from cardtape.llm.batches import bounds_of, ranges, sum_by_row
 from cardtape.llm.contexts import GATES, OPENINGS, UNITS_PER_NAT, Predictors
 
 CONTEXTS = 3
@@ -31,12 +31,8 @@ _STEPS = ((4, 400), (3, 1000), (200, 2000))
 # Each gate also takes this share of what all gates learn, so a copied text is soon recognised.
 _SHARED = 0.3
 _LONGEST_STRETCH = 2**13
-_TEXTS, _DIGITS_AT_ONCE = 2**11, 2**16
+_TEXTS, _DIGITS_AT_ONCE = 2**11, 2**15
 
-# By bit and opening, the node of its digit's tree, and the side that it takes there.
-_CELLS = np.arange(OPENINGS)
-_PATHS = (_CELLS & 15 | 16) >> np.arange(3, -1, -1)[:, None]
-_NODES, _SIDES = _CELLS & ~15 | _PATHS >> 1, (2 * (_PATHS & 1) - 1).astype(np.float32)
 # The logistic function, at this many points a nat.
 _TICKS = 512
 _POINTS = (np.arange(2 * _MAX_LOG_ODDS * _TICKS + 1) / _TICKS) - _MAX_LOG_ODDS
@@ -137,9 +133,10 @@ def _read_together(
             own = [values[..., texts, :] for values in learned]
             places = ranges(starts[texts] + done, lengths)
             lost, slopes = _predict(predictors, places, lengths, *own)
-            nats[texts] += np.add.reduceat(lost, bounds_of(lengths)[:-1], dtype=np.float64)
+            nats[texts] += lost
             for values, slope, (rate, inertia) in zip(own, slopes, _STEPS):
-                values += slope * (rate / (done + stretch + inertia))
+                slope *= rate / (done + stretch + inertia)
+                values += slope
         done += stretch
     return nats
 
@@ -147,38 +144,63 @@ def _read_together(
 def _predict(
     predictors: Predictors, places: np.ndarray, lengths: np.ndarray, *learned: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The nats lost on the digits at `places`, and the slopes of what their texts have learned."""
+    """The nats that each text loses on its digits at `places`, and the slopes of what it knows."""
     weights, scales, leanings = learned
-    texts = np.arange(len(lengths)).repeat(lengths)
+    # The digits that open words are put first, so that the leanings apply to one slice.
+    openings = _take(predictors.openings, places)
+    opens = np.flatnonzero(openings < OPENINGS)
+    places = _take(places, np.concatenate([opens, np.flatnonzero(openings == OPENINGS)]))
+    opened = np.diff(np.searchsorted(opens, bounds_of(lengths)))
+    runs, front = np.concatenate([opened, lengths - opened]), np.s_[..., : len(opens)]
+    texts = (np.arange(len(runs)) % len(lengths)).repeat(runs)
     gates = texts * GATES + _take(predictors.gates, places)
+
     # By context, bit and digit; positive where the bit that came was expected.
-    packed = _take(predictors.log_odds, places).view(np.int8).reshape(CONTEXTS, -1, 4)
-    inputs = packed.transpose(0, 2, 1).astype(np.float32, order="C")
+    inputs = [_unpack_bytes(_take(packed, places)) for packed in predictors.log_odds]
     chosen = _take((weights / UNITS_PER_NAT).reshape(CONTEXTS, -1), gates)
     mixed = reduce(iadd, map(mul, inputs, chosen))
-    openings = _take(predictors.openings, places)
-    opens = np.flatnonzero(openings < OPENINGS)
-    openings = _take(openings, opens).astype(np.intp)
-    nodes, sides = _take(_NODES, openings) + _take(texts, opens) * OPENINGS, _take(_SIDES, openings)
-    for by_digit, leaning in zip(mixed, _take(leanings.ravel(), nodes) * sides):
-        np.add.at(by_digit, opens, leaning)
-    strengths = _strengths(mixed) + texts * _STRENGTHS
-    refined = _take(scales.ravel() * _TICKS, strengths) * mixed + len(_CHANCES) / 2
-    chances = _CHANCES.take(refined.astype(np.intp), mode="clip")
-    errors = 1 - chances
+    nodes, sides = _tree_paths(_take(openings, opens))
+    nodes += texts[front] * OPENINGS
+    mixed[front] += _take(leanings.ravel(), nodes) * sides
+    strengths = _strengths(mixed)
+    strengths += texts * _STRENGTHS
+    refined = _take(scales.ravel() * _TICKS, strengths)
+    refined *= mixed
+    refined += len(_CHANCES) / 2
+    chances = _CHANCES.take(refined.astype(np.intp), mode="clip", out=refined)
+    lost = sum_by_row(-np.log(reduce(mul, chances)), bounds_of(runs)).reshape(2, -1).sum(axis=0)
+    errors = np.subtract(1, chances, out=chances)
 
     # Not `zeros_like`: an unpickled dtype puts `add.at` on a path that is many times slower.
     by_gate, by_strength, by_node = (np.zeros(values.shape, np.float32) for values in learned)
     for total, by_bit in zip(by_gate, inputs):
-        np.add.at(total.ravel(), gates, reduce(iadd, map(mul, by_bit, errors)) / UNITS_PER_NAT)
-    by_gate += _SHARED * by_gate.sum(axis=2, keepdims=True)
-    np.add.at(by_strength.ravel(), strengths.ravel(), (errors * mixed).ravel())
-    np.add.at(by_node.ravel(), nodes.ravel(), (_take(errors, opens) * sides).ravel())
-    return -np.log(reduce(mul, chances)), [by_gate, by_strength, by_node]
+        np.add.at(total.ravel(), gates, np.einsum("bd,bd->d", by_bit, errors))
+    by_gate += _SHARED * np.einsum("ctg->ct", by_gate)[..., None]
+    by_gate /= UNITS_PER_NAT
+    mixed *= errors
+    sides *= errors[front]
+    np.add.at(by_strength.ravel(), strengths.ravel(), mixed.ravel().view(np.float32))
+    np.add.at(by_node.ravel(), nodes.ravel(), sides.ravel())
+    return lost, [by_gate, by_strength, by_node]
+
+
+def _unpack_bytes(packed: np.ndarray) -> np.ndarray:
+    """The four signed bytes of 32-bit values, lowest first, as rows of floats."""
+    spread = packed << np.array([[24], [16], [8], [0]], np.int32)
+    spread >>= 24
+    return spread.astype(np.float32)
+
+
+def _tree_paths(openings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By bit and opening, the node of its digit's tree, and the side that it takes there."""
+    cells = openings.view(np.int16)
+    paths = (cells & 15 | 16) >> np.array([[3], [2], [1], [0]], np.int16)
+    return (cells & ~15 | paths >> 1).astype(np.intp), (2 * (paths & 1) - 1).astype(np.float32)
 
 
 def _strengths(mixed: np.ndarray) -> np.ndarray:
-    return np.abs(mixed).astype(np.int32).clip(0, _STRENGTHS - 1)
+    strengths = np.abs(mixed)
+    return strengths.clip(0, _STRENGTHS - 1, out=strengths).astype(np.intp)
 
 
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -50,11 +50,13 @@ class Predictors(NamedTuple):
     """Per digit, the log odds of its four bits by context, packed in 32 bits, and its gate.
 
     `openings` has the cell of the word so far for a word's first two digits, and `OPENINGS` after.
+    `sizes` has the number of digits in each chunk.
     """
 
     log_odds: np.ndarray
     gates: np.ndarray
     openings: np.ndarray
+    sizes: np.ndarray
 
 
 def keys_of(chunks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -164,18 +166,18 @@ def predictors_of(
     """For the digits of the chunks, from their rows of `long_log_odds` and the short table."""
     sizes = sizes_of(keys, lengths)
     size, done = int(sizes.sum()), 0
-    predictors = Predictors(np.empty((3, size), "<i4"), np.empty(size, "u1"), np.empty(size, "u2"))
+    by_digit = np.empty((3, size), "<i4"), np.empty(size, "u1"), np.empty(size, "u2")
     for start in range(0, len(keys), 2 * _PIECE):
         part = slice(start, start + 2 * _PIECE)
         cells, used, kinds = _digits(keys[part], sizes[part])
-        log_odds, gates, openings = (values[..., done : done + len(used)] for values in predictors)
+        log_odds, gates, openings = (values[..., done : done + len(used)] for values in by_digit)
         answered = long[part].view("<i4").take(used, mode="wrap")
         log_odds[:2], log_odds[2] = short.take(cells, mode="wrap"), answered & ~3
         roles = _ROLES.take(kinds, axis=0).take(used, mode="wrap")
         gates[:] = roles * _LEVELS + (answered.astype(np.uint8) & 3)
         openings[:] = np.minimum(cells[0], OPENINGS)
         done += len(used)
-    return predictors
+    return Predictors(*by_digit, sizes)
 
 
 def _digits(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ keys and asks about them, so keys are shuffled once and answers once.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.llm.batches import map_texts, scramble
+from cardtape.llm.batches import HASH_BASE, bounds_of, map_texts, scramble
 from cardtape.llm.word_codes import CODE_BITS
 
 TALLIES = "shard bigint, block bigint, keys binary, counts binary, answers binary"
@@ -25,11 +25,36 @@ SHARD_KEYS = 2**21
 _NAMES = ("shard", "block", "keys", "counts", "answers")
 _SCHEMA = pa.schema(zip(_NAMES, [pa.int64()] * 2 + [pa.binary()] * 3))
 _CELLS_PER_ROW = 2**18
+# A task answers for this many shards in turn, so that what it tallies is stored less often.
+_SHARDS_PER_TASK = 2
 
 Counted = tuple[np.ndarray, np.ndarray]
 Batches = Iterable[pa.RecordBatch]
 
 
+class KeyIndex:
+    """Finds keys among sorted ones by their hash, and by bisection where two share a slot."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = keys, len(keys).bit_length() + 2
+        self._places = np.zeros(1 << self._bits, np.uint32)
+        self._places[self._slots(keys)] = np.arange(len(keys), dtype=np.uint32)
+
+    def find(self, present: np.ndarray) -> np.ndarray:
+        places = self._places.take(self._slots(present)).astype(np.intp)
+        missed = np.flatnonzero(self._keys.take(places) != present)
+        missed = missed[np.argsort(present[missed])]
+        places[missed] = np.searchsorted(self._keys, present[missed])
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys >> 29
+        slots ^= keys
+        slots *= np.uint64(HASH_BASE)
+        slots >>= 64 - self._bits
+        return slots.view(np.int64)
+
+
 def tally(keys: np.ndarray, is_counted: np.ndarray, block: int, shards: int) -> pa.RecordBatch:
     """A block's rows of `TALLIES`. They ask about all of its keys, and count the marked ones."""
     distinct, counts = np.unique(keys, return_counts=True)
@@ -42,35 +67,36 @@ def tally(keys: np.ndarray, is_counted: np.ndarray, block: int, shards: int) ->
 def by_shard(tallies: DataFrame, shards: int) -> DataFrame:
     """Each shard's rows twice over, to be added up and then answered without being held."""
     twice = F.explode(F.array(F.lit(False), F.lit(True)))
-    rows = tallies.repartition(shards, "shard").withColumn("asks", twice)
+    cores = tallies.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-shards // _SHARDS_PER_TASK), min(shards, 4 * cores))
+    rows = tallies.repartitionById(tasks, F.col("shard").cast("int")).withColumn("asks", twice)
     return rows.sortWithinPartitions("shard", "asks")
 
 
 def answer(
     batches: Batches, describe: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Answer the rows of `by_shard`. `describe` gives a row of bytes per counted key of a shard."""
+    """Answer the rows of `by_shard`. `describe` gives a row of 32-bit values per key of a shard."""
     for (shard, asks), rows in groupby(rows_in(batches), itemgetter("shard", "asks")):
         if not asks:
-            keys = described = None
+            keys = index = described = None
             keys, counts = _add_up(rows)
-            described = describe(keys, counts)
+            described, index = describe(keys, counts), KeyIndex(keys)
             continue
         for row in rows:
-            found = described.take(np.searchsorted(keys, _read_keys(row)), axis=0)
-            reply = {"shard": shard, "block": row["block"], "answers": zstandard.compress(found, 1)}
+            found = described.take(index.find(_read_keys(row)), axis=0)
+            reply = {"shard": shard, "block": row["block"], "answers": pack_rows(found)}
             yield pa.RecordBatch.from_pylist([reply], _SCHEMA)
 
 
 def read_answers(
     keys: np.ndarray, shards: int, answers: Sequence[bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From a block's keys and its answers in shard order: the rows of bytes, and each key's row."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    rows = np.empty(len(distinct), np.intp)
+    """From a block's keys and its answers in shard order: the rows, and each key's row."""
+    distinct, _ = np.unique(keys, return_counts=True)
+    rows = np.empty(len(distinct), np.uint32)
     rows[np.concatenate([at for _, at in _deal(distinct, shards)])] = np.arange(len(distinct))
-    described = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.int8)
-    return described.reshape(len(distinct), -1), rows[places]
+    return np.concatenate(list(map(unpack_rows, answers))), rows.take(KeyIndex(distinct).find(keys))
 
 
 def tally_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -109,13 +135,47 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).ravel().view(f"<u{packed[0]}")
 
 
+def pack_rows(rows: np.ndarray) -> bytes:
+    """A matrix of 32-bit values, column by column, with a bit in place of each unsurprising one.
+
+    Three sieves take out the zeros, one common value, and the repeats of the value before. Sorted
+    keys that start alike have answers that start alike, which the last of them catches.
+    """
+    values = rows.view("<i4").T.ravel()
+    values = values.compress(filled := values != 0)
+    seen, times = np.unique(np.append(values[:: len(values) // 64 + 1], 0), return_counts=True)
+    common = int(seen[times.argmax()])
+    values = values.compress(uncommon := values != common)
+    values = values.compress(fresh := np.diff(values, prepend=np.int32(0)) != 0)
+    sieves = zstandard.compress(np.packbits(np.concatenate([filled, uncommon, fresh])), 1)
+    header = [len(rows), common, len(sieves), len(filled), len(uncommon), len(fresh)]
+    # With these settings Zstandard hardly looks for repeats, and codes bytes by their frequencies.
+    plain = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+    literals = zstandard.ZstdCompressor(compression_params=plain).compress(values)
+    return np.array(header, "<i4").tobytes() + sieves + literals
+
+
+def unpack_rows(packed: bytes) -> np.ndarray:
+    """The matrix of `pack_rows`, as rows of bytes."""
+    header = np.frombuffer(packed, "<i4", 6)
+    rows, common, sieve_bytes, *sizes = header.tolist()
+    cut = header.nbytes + sieve_bytes
+    bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed[header.nbytes : cut]), np.uint8))
+    filled, uncommon, fresh, _ = map(np.flatnonzero, np.split(bits.view(bool), np.cumsum(sizes)))
+    literals = np.frombuffer(zstandard.decompress(packed[cut:]), "<i4")
+    nonzero, values = np.full(len(filled), common, "<i4"), np.zeros(sizes[0], "<i4")
+    nonzero[uncommon] = literals.repeat(np.diff(fresh, append=len(uncommon)))
+    values[filled] = nonzero
+    return np.stack(values.reshape(-1, rows), axis=1).view(np.int8)
+
+
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has some of the keys, and their places in order. A context has one shard."""
-    owners = (scramble(keys >> CODE_BITS) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
-    for start, stop in pairwise([*starts, len(keys)]):
-        yield int(owners[order[start]]), order[start:stop]
+    owners = (scramble(keys >> CODE_BITS) >> 32) * shards >> 32
+    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
+    bounds = bounds_of(sizes := np.bincount(owners.view(np.int64)))
+    for shard in np.flatnonzero(sizes).tolist():
+        yield shard, order[bounds[shard] : bounds[shard + 1]]
 
 
 def _add_up(rows: Iterable) -> Counted:
@@ -133,10 +193,13 @@ def _merge(tallies: list[Counted]) -> Counted:
     """The sum of the tallies, whose list is emptied to free their memory."""
     keys, counts = map(np.concatenate, zip(*tallies))
     tallies.clear()
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
-    return keys[ends], np.diff(np.cumsum(counts, out=counts)[ends], prepend=0)
+    # Nearly all counts are 1, and most others 0. Such keys are sorted without their counts.
+    distinct, sums = np.unique(keys, return_counts=True)
+    only_asked, times = np.unique(keys.compress(counts == 0), return_counts=True)
+    sums[np.searchsorted(distinct, only_asked)] -= times
+    several = np.flatnonzero(counts > 1)
+    np.add.at(sums, np.searchsorted(distinct, keys[several]), counts[several] - 1)
+    return distinct, sums
 
 
 def _row(shard: int, keys: np.ndarray, counts: np.ndarray, block: int | None = None) -> dict:

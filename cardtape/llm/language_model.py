@@ -39,7 +39,7 @@ BROADCAST_WORDS = 1_000_000
 
 _WORDS_PER_COUNT = 2**22
 _BLOCK_BYTES = 2**22
-_SLICE_BYTES = 2**18
+_SLICE_BYTES, _SLICE_CHUNKS = 2**18, 2**15
 _SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 # A word's gain is the log10 of how much likelier it is than an unknown word. The last two columns
 # describe a whole block, and only its first row has them.
@@ -49,7 +49,7 @@ _CODED = (
 )
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Blocks meet their answers in this many turns, each with a shuffle of its own.
-_TURNS = 2
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -123,18 +123,19 @@ class CorpusModel:
             for first, (block, *replies) in groupby(rows_in(batches), itemgetter("block")):
                 keys, bounds = _read_block(block, lengths)
                 answers = [reply["answers"] for reply in replies]
-                long, places = count_tables.read_answers(keys, shards, answers)
-                long = long.take(places, axis=0)
+                long = np.take(*count_tables.read_answers(keys, shards, answers), axis=0)
                 predictors = contexts.predictors_of(keys, long, short.value, lengths)
-                digits = bounds_of(contexts.sizes_of(keys, lengths))[bounds]
-                nats = mixing.text_nats(predictors, mixer, digits)
-                del keys, long, places, predictors
+                del keys, long
+                digits = np.add.reduceat(predictors.sizes, bounds[:-1], dtype=np.int64)
+                nats = mixing.text_nats(predictors, mixer, bounds_of(digits))
+                del predictors
                 yield pa.record_batch([first + np.arange(len(nats)), nats], ["row", "nats"])
 
         answers = self.answers.where(F.isnotnull("block")).select("block", "shard", "answers")
         both = _blocks(self.coded).drop("learned").unionByName(answers, allowMissingColumns=True)
         both = both.where(F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn)
-        both = both.repartition(shards, "block").sortWithinPartitions("block", "shard")
+        tasks = max(shards // _TURNS, both.sparkSession.sparkContext.defaultParallelism)
+        both = both.repartition(tasks, "block").sortWithinPartitions("block", "shard")
         return map_texts(both, mix, "row bigint, nats double")
 
 
@@ -273,8 +274,10 @@ def _blocks(coded: DataFrame) -> DataFrame:
 def _read_block(block: dict, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a block's chunks, and their bounds by text."""
     chunks = count_tables.unpack(block["chunks"]).astype(np.uint32)
-    ends = np.flatnonzero(chunks == word_codes.END) + 1
-    return contexts.keys_of(chunks, lengths), np.append(0, ends)
+    bounds = np.append(0, np.flatnonzero(chunks == word_codes.END) + 1)
+    cuts = bounds[np.searchsorted(bounds, range(0, len(chunks), _SLICE_CHUNKS), "right") - 1]
+    parts = np.split(chunks, np.unique(cuts)[1:])
+    return np.concatenate([contexts.keys_of(part, lengths) for part in parts]), bounds
 
 
 def _count_short(coded: DataFrame, codebook: Broadcast) -> list[Broadcast]:
@@ -315,8 +318,7 @@ def _count_long(coded: DataFrame, codebook: Broadcast, unseen: Broadcast, shards
                 described[piece] = contexts.long_log_odds(keys, nested, lengths)
                 long = contexts.long_log_odds(keys, nested, lengths, left_out=1)
                 met = contexts.predictors_of(keys, long, unseen.value, lengths)
-                times = counts.repeat(4 * contexts.sizes_of(keys, lengths))
-                np.add.at(posed, mixing.decisions(met), times)
+                np.add.at(posed, mixing.decisions(met), counts.repeat(4 * met.sizes))
             return described
 
         yield from count_tables.answer(batches, describe)
