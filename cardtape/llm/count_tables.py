@@ -55,6 +55,11 @@ class KeyIndex:
         return slots.view(np.int64)
 
 
+def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key. All keys of a context have the same."""
+    return ((scramble(keys >> CODE_BITS) >> 32) * shards >> 32).view(np.int64)
+
+
 def tally(keys: np.ndarray, is_counted: np.ndarray, block: int, shards: int) -> pa.RecordBatch:
     """A block's rows of `TALLIES`. They ask about all of its keys, and count the marked ones."""
     distinct, counts = np.unique(keys, return_counts=True)
@@ -68,7 +73,7 @@ def by_shard(tallies: DataFrame, shards: int) -> DataFrame:
     """Each shard's rows twice over, to be added up and then answered without being held."""
     twice = F.explode(F.array(F.lit(False), F.lit(True)))
     cores = tallies.sparkSession.sparkContext.defaultParallelism
-    tasks = max(-(-shards // _SHARDS_PER_TASK), min(shards, 4 * cores))
+    tasks = max(-(-shards // _SHARDS_PER_TASK), min(shards, cores))
     rows = tallies.repartitionById(tasks, F.col("shard").cast("int")).withColumn("asks", twice)
     return rows.sortWithinPartitions("shard", "asks")
 
@@ -76,7 +81,7 @@ def by_shard(tallies: DataFrame, shards: int) -> DataFrame:
 def answer(
     batches: Batches, describe: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Answer the rows of `by_shard`. `describe` gives a row of 32-bit values per key of a shard."""
+    """Answer the rows of `by_shard`. `describe` gives a row of bytes per counted key of a shard."""
     for (shard, asks), rows in groupby(rows_in(batches), itemgetter("shard", "asks")):
         if not asks:
             keys = index = described = None
@@ -85,7 +90,7 @@ def answer(
             continue
         for row in rows:
             found = described.take(index.find(_read_keys(row)), axis=0)
-            reply = {"shard": shard, "block": row["block"], "answers": pack_rows(found)}
+            reply = {"shard": shard, "block": row["block"], "answers": zstandard.compress(found, 1)}
             yield pa.RecordBatch.from_pylist([reply], _SCHEMA)
 
 
@@ -96,7 +101,8 @@ def read_answers(
     distinct, _ = np.unique(keys, return_counts=True)
     rows = np.empty(len(distinct), np.uint32)
     rows[np.concatenate([at for _, at in _deal(distinct, shards)])] = np.arange(len(distinct))
-    return np.concatenate(list(map(unpack_rows, answers))), rows.take(KeyIndex(distinct).find(keys))
+    described = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.int8)
+    return described.reshape(len(distinct), -1), rows.take(KeyIndex(distinct).find(keys))
 
 
 def tally_cells(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -135,45 +141,11 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).ravel().view(f"<u{packed[0]}")
 
 
-def pack_rows(rows: np.ndarray) -> bytes:
-    """A matrix of 32-bit values, column by column, with a bit in place of each unsurprising one.
-
-    Three sieves take out the zeros, one common value, and the repeats of the value before. Sorted
-    keys that start alike have answers that start alike, which the last of them catches.
-    """
-    values = rows.view("<i4").T.ravel()
-    values = values.compress(filled := values != 0)
-    seen, times = np.unique(np.append(values[:: len(values) // 64 + 1], 0), return_counts=True)
-    common = int(seen[times.argmax()])
-    values = values.compress(uncommon := values != common)
-    values = values.compress(fresh := np.diff(values, prepend=np.int32(0)) != 0)
-    sieves = zstandard.compress(np.packbits(np.concatenate([filled, uncommon, fresh])), 1)
-    header = [len(rows), common, len(sieves), len(filled), len(uncommon), len(fresh)]
-    # With these settings Zstandard hardly looks for repeats, and codes bytes by their frequencies.
-    plain = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
-    literals = zstandard.ZstdCompressor(compression_params=plain).compress(values)
-    return np.array(header, "<i4").tobytes() + sieves + literals
-
-
-def unpack_rows(packed: bytes) -> np.ndarray:
-    """The matrix of `pack_rows`, as rows of bytes."""
-    header = np.frombuffer(packed, "<i4", 6)
-    rows, common, sieve_bytes, *sizes = header.tolist()
-    cut = header.nbytes + sieve_bytes
-    bits = np.unpackbits(np.frombuffer(zstandard.decompress(packed[header.nbytes : cut]), np.uint8))
-    filled, uncommon, fresh, _ = map(np.flatnonzero, np.split(bits.view(bool), np.cumsum(sizes)))
-    literals = np.frombuffer(zstandard.decompress(packed[cut:]), "<i4")
-    nonzero, values = np.full(len(filled), common, "<i4"), np.zeros(sizes[0], "<i4")
-    nonzero[uncommon] = literals.repeat(np.diff(fresh, append=len(uncommon)))
-    values[filled] = nonzero
-    return np.stack(values.reshape(-1, rows), axis=1).view(np.int8)
-
-
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the keys, and their places in order. A context has one shard."""
-    owners = (scramble(keys >> CODE_BITS) >> 32) * shards >> 32
+    """Each shard that has some of the keys, and their places in order."""
+    owners = shards_of(keys, shards)
     order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-    bounds = bounds_of(sizes := np.bincount(owners.view(np.int64)))
+    bounds = bounds_of(sizes := np.bincount(owners))
     for shard in np.flatnonzero(sizes).tolist():
         yield shard, order[bounds[shard] : bounds[shard + 1]]
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from types import SimpleNamespace
 
@@ -48,8 +48,9 @@ _CODED = (
     "row bigint, chunks binary, learned array<boolean>"
 )
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Blocks meet their answers in this many turns, each with a shuffle of its own.
-_TURNS = 3
+# Keys go to their shards, and answers to their blocks, in this many turns. Each turn's shuffle is
+# freed before the next one's is written, which bounds the disk in use.
+_COUNTING_TURNS, _MIXING_TURNS = 2, 5
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class CorpusModel:
         tokens = F.col("n_words") + 1
         rows = self.coded.withColumn("n_frequent", F.col("n_words") - F.size("other_words"))
         with _shuffles_released(rows.sparkSession):
-            nats = [materialize(self._nats(turn)) for turn in range(_TURNS)]
+            nats = [materialize(self._nats(turn)) for turn in range(_MIXING_TURNS)]
         rows = rows.join(reduce(DataFrame.union, nats), "row").join(rare, "row", "left")
         return rows.fillna(0, ["n_rare", "rare_gain"]).select(
             *self.coded.columns[: len(self.carried)],
@@ -133,8 +134,8 @@ class CorpusModel:
 
         answers = self.answers.where(F.isnotnull("block")).select("block", "shard", "answers")
         both = _blocks(self.coded).drop("learned").unionByName(answers, allowMissingColumns=True)
-        both = both.where(F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn)
-        tasks = max(shards // _TURNS, both.sparkSession.sparkContext.defaultParallelism)
+        both = both.where(F.pmod(F.xxhash64("block"), F.lit(_MIXING_TURNS)) == turn)
+        tasks = max(shards // _MIXING_TURNS, both.sparkSession.sparkContext.defaultParallelism)
         both = both.repartition(tasks, "block").sortWithinPartitions("block", "shard")
         return map_texts(both, mix, "row bigint, nats double")
 
@@ -164,7 +165,12 @@ def model_corpus(
         chunks = (coded.agg(F.sum("n_bytes")).first()[0] or 0) // 5
         shards = max(-(-chunks // shard_keys), spark.sparkContext.defaultParallelism)
         short, unseen = _count_short(coded, vocabulary.codebook)
-        answers = materialize(_count_long(coded, vocabulary.codebook, unseen, shards))
+        cuts = sorted({shards * turn // _COUNTING_TURNS for turn in range(_COUNTING_TURNS + 1)})
+        parts = [
+            materialize(_count_long(coded, vocabulary.codebook, unseen, shards, range(*ends)))
+            for ends in pairwise(cuts)
+        ]
+    answers = reduce(DataFrame.union, parts)
     decisions = count_tables.sum_cells(answers)
     mixer = mixing.fit_mixer(lambda trial: mixing.fit_terms(trial, *decisions))
     return CorpusModel(vocabulary, short, mixer, coded, answers, shards, carried)
@@ -298,14 +304,18 @@ def _count_short(coded: DataFrame, codebook: Broadcast) -> list[Broadcast]:
     return [broadcast(contexts.short_log_odds(counts, left_out)) for left_out in (0, 1)]
 
 
-def _count_long(coded: DataFrame, codebook: Broadcast, unseen: Broadcast, shards: int) -> DataFrame:
-    """Each block's answers, and tallies of the decisions that the training digits pose."""
+def _count_long(
+    coded: DataFrame, codebook: Broadcast, unseen: Broadcast, shards: int, asked: range
+) -> DataFrame:
+    """The `asked` shards' answers, and tallies of the decisions that their training digits pose."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
             keys, bounds = _read_block(block, codebook.value.lengths)
             is_learned = np.repeat(block["learned"], np.diff(bounds))
-            yield count_tables.tally(keys, is_learned, block["block"], shards)
+            owners = count_tables.shards_of(keys, shards)
+            due = np.flatnonzero((asked.start <= owners) & (owners < asked.stop))
+            yield count_tables.tally(keys[due], is_learned[due], block["block"], shards)
 
     def reply(batches: Batches) -> Iterator[pa.RecordBatch]:
         lengths, posed = codebook.value.lengths, np.zeros(mixing.DECISIONS, np.int64)

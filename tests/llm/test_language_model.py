@@ -146,19 +146,16 @@ def test_every_block_is_answered_with_the_counts_of_all_blocks(monkeypatch):
     asked = [count_tables.tally(keys[at], is_counted[at], at, 4) for at in range(6)]
     rows = [{**row, "asks": asks} for row in count_tables.rows_in(asked) for asks in (False, True)]
     rows = pa.RecordBatch.from_pylist(sorted(rows, key=lambda row: (row["shard"], row["asks"])))
-    replies = count_tables.answer([rows], lambda _, counts: counts.astype("<i4")[:, None])
+    replies = count_tables.answer([rows], lambda _, counts: counts.astype(np.int8)[:, None])
     replies, counts = list(count_tables.rows_in(replies)), Counter(keys[is_counted])
     for at, own in enumerate(keys):
         answers = [reply["answers"] for reply in replies if reply["block"] == at]
         described, places = count_tables.read_answers(own, 4, answers)
-        assert described.view("<i4")[places, 0].tolist() == [counts[key] for key in own]
+        assert described[places, 0].tolist() == [counts[key] for key in own]
 
 
-@pytest.mark.parametrize("rows", [1, 2, 7, 3000])
-@pytest.mark.parametrize("values", [[0], [5], [0, 0, 7, 7, -1, 2**31 - 1], range(-500, 500)])
-def test_packed_answers_come_back_unchanged(rows, values):
-    matrix = np.random.default_rng(rows).choice(values, (rows, 5)).astype("<i4").view(np.int8)
-    assert np.array_equal(count_tables.unpack_rows(count_tables.pack_rows(matrix)), matrix)
+def test_a_block_without_keys_for_a_turn_asks_nothing():
+    assert not len(count_tables.tally(np.zeros(0, np.uint64), np.zeros(0, bool), 0, 4))
 
 
 @pytest.mark.parametrize("size", [0, 1, 20_000])
