@@ -1,7 +1,6 @@
 """Running numpy over a text column, a bounded slice at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-BATCH_BYTES = 2**22
-SLICE_BYTES = 2**20
+from cardtape.operators.text_batches import SLICE_BYTES, map_texts, slices
+
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -22,8 +21,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 HASH_BASE = 0x9E3779B97F4A7C15
 _LONGEST_POLYNOMIAL = 64
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def add_columns(
     rows: DataFrame,
@@ -57,34 +54,6 @@ def add_columns(
     return map_texts(plain, run, result).toDF(*rows.columns, *added.names)
 
 
-def map_texts(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for wide rows, keeping both the JVM's buffers and idle workers small.
-
-    Unless the session has its own limit on the bytes in an Arrow batch, this sets one.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-
-    def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from run(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
-
-    return rows.mapInArrow(run_and_release, schema)
-
-
-def slices(
-    batches: Iterable[pa.RecordBatch], text: int | str, slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into `slice_bytes` of text plus one row at most."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // slice_bytes, prepend=-1))
-        for start, stop in pairwise([*cuts, len(batch)]):
-            yield batch.slice(start, stop - start)
-
-
 def blocks(
     batches: Iterable[pa.RecordBatch], text: int | str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtape.llm.batches import add_columns, blocks, bounds_of, map_texts, slices
+from cardtape.llm.batches import add_columns, blocks, bounds_of
 from cardtape.llm.merge_replay import Merges, replay_merges
 from cardtape.llm.pieces import character_classes, split_pieces
+from cardtape.operators.text_batches import map_texts, slices
 from cardtape.sources.scratch import materialize
 
 BLOCK_BYTES = 2**23

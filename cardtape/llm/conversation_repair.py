@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardtape.llm.batches import WHITE_SPACE, map_texts
+from cardtape.llm.batches import WHITE_SPACE
 from cardtape.llm.repair_automaton import DOOMED, OTHER_ROLE, Solution, solve_signatures
 from cardtape.operators.ordered import OrderedGroups, group_sum, previous, sum_before
 from cardtape.operators.skew import look_up
+from cardtape.operators.text_batches import map_texts
 from cardtape.sources.scratch import materialize
 
 SEGMENT_TURNS = 256

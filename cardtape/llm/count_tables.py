@@ -15,8 +15,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtape.llm.batches import HASH_BASE, bounds_of, map_texts, scramble
+from cardtape.llm.batches import HASH_BASE, bounds_of, scramble
 from cardtape.llm.word_codes import CODE_BITS
+from cardtape.operators.text_batches import map_texts
 
 TALLIES = "shard bigint, block bigint, keys binary, counts binary, answers binary"
 # A shard stands for about this many occurrences of keys, which bounds the memory of its task.

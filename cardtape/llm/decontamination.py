@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtape.llm.automaton import Automaton, Span, build_automaton
-from cardtape.llm.batches import add_columns, folding, map_texts
+from cardtape.llm.batches import add_columns, folding
 from cardtape.llm.frames import private_name, with_starts
 from cardtape.operators.skew import look_up
+from cardtape.operators.text_batches import map_texts
 from cardtape.sources.scratch import materialize
 
 WINDOW = 10

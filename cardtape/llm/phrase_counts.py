@@ -31,10 +31,10 @@ from cardtape.llm.batches import (
     blocks,
     bounds_of,
     cut_bytes,
-    map_texts,
     scramble,
     text_bytes,
 )
+from cardtape.operators.text_batches import map_texts
 from cardtape.sources.scratch import materialize
 
 SHARDS = 3

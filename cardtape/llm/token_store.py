@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardtape.llm.addressable_codes import HEADER_FIELDS, MAGIC, TokenFile, encode_file
-from cardtape.llm.batches import BATCH_BYTES, bounds_of, map_texts, slices
+from cardtape.llm.batches import bounds_of
 from cardtape.llm.frames import join_facts, with_starts
+from cardtape.operators.text_batches import BATCH_BYTES, map_texts, slices
 from cardtape.sources.scratch import materialize
 
 FILE_TOKENS = 2**21

@@ -27,12 +27,12 @@ from cardtape.llm.batches import (
     bounds_of,
     cut_windows,
     hash_stretches,
-    slices,
     split_words,
     sum_by_row,
 )
 from cardtape.llm.frames import join_facts, labelled_sample
 from cardtape.llm.shingles import shingle_sets
+from cardtape.operators.text_batches import slices
 from cardtape.sources.scratch import materialize
 
 THRESHOLD = 0.7
