@@ -5,6 +5,9 @@ from unittest.mock import patch
 import pyarrow as pa
 
 from cardtape.operators.markup import read_pages
+from cardtape.plans.capture import challenge_page_audit
+from tests.pages import tile
+from tests.support import add_rows, rows_of
 
 # Made up for the test, to give a page a quarter of a megabyte.
 FILLER = f"<p>{'x' * 2**18}</p>"
@@ -19,3 +22,12 @@ def test_a_large_batch_of_pages_is_parsed_a_slice_at_a_time(spark):
     assert max(map(len, parsed)) <= 12
     expected = {"capture_id": list(range(120)), "found": [1, None, None] * 40}
     assert pa.Table.from_batches(parsed).to_pydict() == expected
+
+
+def test_the_audit_asks_for_small_batches_and_reads_a_larger_page_whole(spark, tmp_path):
+    texts = [tile() + FILLER * size + tile(price=None) for size in (1, 20, *[1] * 20)]
+    pages = [{"capture_id": number, "html": html} for number, html in enumerate(texts)]
+    session = spark.newSession()
+    audit = challenge_page_audit(session, add_rows(tmp_path, "challenge_list_pages", pages))
+    assert rows_of(audit) == [(number, "accepted", 2, 0, 1) for number in range(22)]
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(4 * 2**20)
