@@ -3,6 +3,7 @@
 A window function sends each group through one task. Here the few groups that are too large for
 that are found first and cut into slices by a range shuffle. Every slice is scanned on its own
 and then corrected by summaries of the other slices. All other groups take the plain window.
+The rows are counted first, so that a larger table gets more tasks and slices of the same size.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardtape.operators.skew import hot_group_min_rows, shuffle_partitions, split_hot_groups
+from cardtape.operators.skew import (
+    deal_out,
+    hot_group_min_rows,
+    partitions_for,
+    shuffle_partitions,
+    split_hot_groups,
+)
 from cardtape.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 2
@@ -71,6 +78,7 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None
+    slice_count: int
 
     @classmethod
     def of(
@@ -82,17 +90,19 @@ class OrderedGroups:
         def fold(part: DataFrame) -> DataFrame:
             return part.groupBy(*keys, *order).agg(*aggregates) if aggregates else part
 
-        small, hot = split_hot_groups(rows, keys)
-        sliced = None if hot is None else _slice(fold(hot), keys, order)
+        total = rows.count()
+        small, hot = split_hot_groups(rows, keys, total)
+        slice_count = _slice_count(rows, total)
+        sliced = None if hot is None else _slice(fold(hot), keys, order, slice_count)
         # One shuffle by the keys serves both the fold and the windows after it.
-        return cls(keys, order, fold(small.repartition(*keys)), sliced)
+        return cls(keys, order, fold(deal_out(small, keys, total)), sliced, slice_count)
 
     def scan(self, **columns: Running) -> "OrderedGroups":
         """Add a column for each window function."""
         whole = _scan_groups(self.whole, self.keys, self.order, columns)
         if self.sliced is None:
             return replace(self, whole=whole)
-        sliced = _scan_slices(self.sliced, self.keys, self.order, columns)
+        sliced = _scan_slices(self.sliced, self.keys, self.order, columns, self.slice_count)
         return replace(self, whole=whole, sliced=sliced)
 
     def where(self, condition: Column) -> "OrderedGroups":
@@ -106,7 +116,7 @@ class OrderedGroups:
         """
         whole, sliced = change(self.whole), self.sliced
         if sliced is not None:
-            sliced = _slice(change(sliced.drop(_SLICE)), self.keys, order)
+            sliced = _slice(change(sliced.drop(_SLICE)), self.keys, order, self.slice_count)
         return replace(self, order=order, whole=whole, sliced=sliced)
 
     def rows(self, finish: Step = lambda rows: rows) -> DataFrame:
@@ -118,14 +128,17 @@ class OrderedGroups:
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending order, as `row_number` does."""
-    small, hot = split_hot_groups(rows, keys)
+    total = rows.count()
+    small, hot = split_hot_groups(rows, keys, total)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    result = small.withColumn(name, number.cast("bigint"))
+    result = deal_out(small, keys, total).withColumn(name, number.cast("bigint"))
     if hot is None:
         return result
     # No range can part equal rows, so they travel as a count and are restored afterwards.
-    distinct = _slice(hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), keys, order)
-    placed = _scan_slices(distinct, keys, order, {"_ahead": sum_before("_copies")})
+    distinct = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    slice_count = _slice_count(rows, total)
+    sliced = _slice(distinct, keys, order, slice_count)
+    placed = _scan_slices(sliced, keys, order, {"_ahead": sum_before("_copies")}, slice_count)
     return result.unionByName(_restore_copies(placed, name).select(*result.columns))
 
 
@@ -140,13 +153,13 @@ def _framed(value: Value, aggregate: Callable, frame: tuple[int, int], merge: Ca
     return Running(value, over, lambda column, _: aggregate(column), merge)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * shuffle_partitions(rows)
+def _slice_count(rows: DataFrame, total: int) -> int:
+    return _SLICES_PER_PARTITION * partitions_for(rows, total)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Cut groups into ordered slices. Their bounds are sampled, so the result is pinned down."""
-    ranged = rows.repartitionByRange(_slice_count(rows), *keys, *order)
+    ranged = rows.repartitionByRange(count, *keys, *order)
     slice_id = F.struct(F.spark_partition_id().alias("_part"), *keys)
     return materialize(ranged.withColumn(_SLICE, slice_id))
 
@@ -164,7 +177,11 @@ def _scan_groups(
 
 
 def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    slice_count: int,
 ) -> DataFrame:
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     summaries, carries, merged = [], [], {}
@@ -176,7 +193,7 @@ def _scan_slices(
     # One row per slice: at most the range partitions plus the hot groups, whatever the data size.
     carried = F.broadcast(summarized.select(_SLICE, F.struct(*carries).alias("_carried")))
     # One group's rows compress so well that adaptive execution would put the slices together.
-    apart = rows.repartition(_slice_count(rows), _SLICE)
+    apart = rows.repartition(slice_count, _SLICE)
     scanned = _scan_groups(apart, [_SLICE], order, columns)
     return scanned.join(carried, _SLICE).withColumns(merged).drop("_carried")
 
