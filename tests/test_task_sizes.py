@@ -5,8 +5,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cardtape.operators.card_history import observations
 from cardtape.operators.ordered import numbered
 from cardtape.plans import cards
+from cardtape.sources.inputs import read_ticks
 from tests.support import add_rows, assert_matches_definition, at, rows_of, tick
 
 TASK_ROWS = 200
@@ -42,3 +44,12 @@ def test_no_task_replays_more_than_its_share_of_cards(spark, tmp_path):
 def test_rows_are_numbered_in_tasks_of_one_size(spark, count):
     rows = spark.range(count).withColumn("key", F.expr("id div 4"))
     assert largest_task(numbered(rows, ["key"], ["id"], "place").where("place > 0")) < 2 * TASK_ROWS
+
+
+@pytest.mark.usefixtures("split_small_groups")
+def test_a_card_that_overfills_a_task_is_sliced_and_keeps_its_best_trade(spark, tmp_path):
+    data_dir = market(tmp_path, [900, *[10] * 110])
+    sliced = observations(read_ticks(spark, data_dir)).sliced
+    assert sliced is not None and rows_of(sliced.groupBy("p_oid").count()) == [("0", 900)]
+    best = cards.best_trade_per_card(spark, data_dir)
+    assert_matches_definition(best, "best_trade_per_card", data_dir)
