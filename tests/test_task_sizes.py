@@ -53,3 +53,12 @@ def test_a_card_that_overfills_a_task_is_sliced_and_keeps_its_best_trade(spark,
     assert sliced is not None and rows_of(sliced.groupBy("p_oid").count()) == [("0", 900)]
     best = cards.best_trade_per_card(spark, data_dir)
     assert_matches_definition(best, "best_trade_per_card", data_dir)
+
+
+@pytest.mark.parametrize("ticks_by_card", [[10] * 400, [3000]], ids=["many cards", "one card"])
+@pytest.mark.usefixtures("split_small_groups")
+def test_price_periods_are_found_in_small_tasks(spark, tmp_path, ticks_by_card):
+    data_dir = market(tmp_path, ticks_by_card)
+    periods = cards.card_price_periods(spark, data_dir)
+    assert_matches_definition(periods, "card_price_periods", data_dir)
+    assert largest_task(periods) < 3 * TASK_ROWS
