@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardtape.operators.card_history import observations
 from cardtape.operators.ordered import numbered
+from cardtape.operators.upkeep import without_repeats
 from cardtape.plans import cards
 from cardtape.sources.inputs import read_ticks
-from tests.support import add_rows, assert_matches_definition, at, rows_of, tick
+from tests.support import add_rows, assert_matches_definition, at, executed_plan, rows_of, tick
 
 TASK_ROWS = 200
 
@@ -62,3 +63,14 @@ def test_price_periods_are_found_in_small_tasks(spark, tmp_path, ticks_by_card):
     periods = cards.card_price_periods(spark, data_dir)
     assert_matches_definition(periods, "card_price_periods", data_dir)
     assert largest_task(periods) < 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("card_count", [100, 400])
+def test_repeats_are_grouped_only_in_small_tasks(spark, tmp_path, card_count):
+    for _ in range(2):
+        data_dir = market(tmp_path, [10] * card_count)
+    compacted = without_repeats(read_ticks(spark, data_dir))
+    assert_matches_definition(compacted, "compact_price_history", data_dir)
+    assert largest_task(compacted) < TASK_ROWS
+    plan = executed_plan(compacted)
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
