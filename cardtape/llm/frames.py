@@ -84,6 +84,11 @@ def with_starts(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
 
 
 def labelled_sample(rows: DataFrame, rows_per_label: int, total_bytes: int) -> pa.Table:
+    """The rows of `draw_labelled`, fetched to the driver."""
+    return draw_labelled(rows, rows_per_label, total_bytes).toArrow()
+
+
+def draw_labelled(rows: DataFrame, rows_per_label: int, total_bytes: int) -> DataFrame:
     """Distinct rows of `label` and `text` to fit a classifier on; null and empty ones are left out.
 
     Each label's distinct texts are drawn at the rate that gives it `rows_per_label` rows or its
@@ -101,10 +106,14 @@ def labelled_sample(rows: DataFrame, rows_per_label: int, total_bytes: int) -> p
     for label, count, size in sizes:
         share = min(rows_per_label / count, total_bytes / len(sizes) / size)
         rate = rate.when(F.col("label") == label, share)
-    return draw_texts(rows, rate, rows_per_label * len(sizes))
+    return _draw(rows, rate, rows_per_label * len(sizes))
 
 
 def draw_texts(rows: DataFrame, rate: Column | float, max_rows: int) -> pa.Table:
     """A share of the distinct rows, chosen and ordered by a hash of `text`, so reruns agree."""
+    return _draw(rows, rate, max_rows).toArrow()
+
+
+def _draw(rows: DataFrame, rate: Column | float, max_rows: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    return rows.where(draw < rate).distinct().orderBy(draw, *rows.columns).limit(max_rows).toArrow()
+    return rows.where(draw < rate).distinct().orderBy(draw, *rows.columns).limit(max_rows)

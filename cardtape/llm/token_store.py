@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +50,18 @@ def write_token_files(
     gives an empty manifest.
     """
     spark = docs.sparkSession
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # Each Python worker fills its own copy of the list of known words, and keeps it across tasks.
-    shared = spark.sparkContext.broadcast((tokenizer, [] if _encodes_by_word(tokenizer) else None))
+    # The driver only passes the file on. Each Python worker builds the tokenizer and fills a list
+    # of known words, and keeps both across tasks in its own copy of this dictionary.
+    shared = spark.sparkContext.broadcast({"file": Path(tokenizer_path).read_bytes()})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and threads of the tokenizer's own would only hold more memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        kept = shared.value
+        if "loaded" not in kept:
+            kept["loaded"] = _load_tokenizer(kept["file"])
         encoded = (
-            (batch["doc_id"], _encode_texts(batch["text"], *shared.value, end_id))
+            (batch["doc_id"], _encode_texts(batch["text"], *kept["loaded"], end_id))
             for batch in slices(batches, "text", BATCH_BYTES)
         )
         for sequence, (doc_ids, ids) in enumerate(_gather(encoded, file_tokens)):
@@ -124,6 +126,14 @@ def _gather(
         yield map(pa.concat_arrays, zip(*held))
 
 
+def _load_tokenizer(file: bytes) -> tuple[Tokenizer, list[pa.RecordBatch] | None]:
+    """A tokenizer of whole texts, with an empty list of known words if it can use one."""
+    tokenizer = Tokenizer.from_buffer(file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, [] if _encodes_by_word(tokenizer) else None
+
+
 def _encodes_by_word(tokenizer: Tokenizer) -> bool:
     """Tell whether the tokenizer drops white space, so that `_ids_of_words` gives its very ids."""
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())

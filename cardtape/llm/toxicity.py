@@ -12,6 +12,7 @@ for its length, gives the probability. See Page, "Continuous Inspection Schemes"
 
 import heapq
 import warnings
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,9 +31,9 @@ from cardtape.llm.batches import (
     split_words,
     sum_by_row,
 )
-from cardtape.llm.frames import join_facts, labelled_sample
+from cardtape.llm.frames import draw_labelled, join_facts
 from cardtape.llm.shingles import shingle_sets
-from cardtape.operators.text_batches import slices
+from cardtape.operators.text_batches import map_texts, slices
 from cardtape.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -53,6 +54,10 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _PADDING_WORDS = 6
 # Allowances are multiples of this, so that sums are exact and no score depends on other texts.
 _ALLOWANCE_STEP = 1 / 16
+_MODEL_SCHEMA = (
+    "toxic_dictionary binary, ordinary_dictionary binary, saving_threshold bigint, "
+    "allowance double, coefficients array<double>"
+)
 
 
 class Coded(NamedTuple):
@@ -94,11 +99,26 @@ def train_toxicity(
     near copies count once. An id labelled both ways is toxic. Unless both classes have examples,
     the model finds nothing toxic. A dictionary holds its `dictionary_words` most telling words and
     pairs at most, and a warning says so if it is full.
+
+    Fitting takes several times the sample's size, and a process keeps much of that afterwards. So
+    a task does it, and the driver receives only the model.
     """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            model = fit_toxicity(pa.Table.from_batches(held), dictionary_words)
+            yield pa.RecordBatch.from_pylist([model._asdict()])
+
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = materialize(known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("label")))
     examples = join_facts(docs.select("doc_id", "text"), known, ["doc_id"])
-    return fit_toxicity(labelled_sample(examples, rows_per_class, sample_bytes), dictionary_words)
+    sample = draw_labelled(examples, rows_per_class, sample_bytes)
+    fitted = map_texts(sample.coalesce(1), fit, _MODEL_SCHEMA).collect()
+    if not fitted:
+        return _untrained()
+    toxic, ordinary, *calibration, coefficients = fitted[0]
+    _warn_if_full((toxic, ordinary), dictionary_words)
+    return ToxicityModel(bytes(toxic), bytes(ordinary), *calibration, np.array(coefficients))
 
 
 def score_toxicity(
@@ -119,7 +139,7 @@ def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) ->
     sample = _without_near_copies(sample)
     toxic = sample["label"].to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(b"", b"", 0, 0.0, np.array([-30.0, 0]))
+        return _untrained()
     coded = _encode_all(sample)
     postings = _postings(coded)
 
@@ -144,11 +164,19 @@ def fit_toxicity(sample: pa.Table, dictionary_words: int = DICTIONARY_WORDS) ->
 
     _, *calibration = min(map(calibrated, _SAVING_THRESHOLDS))
     trained = dictionaries(folds >= 0)
-    if max(map(len, trained)) == 8 * dictionary_words:
-        warnings.warn(f"a dictionary is full at {dictionary_words} words", stacklevel=2)
+    _warn_if_full(trained, dictionary_words)
     return ToxicityModel(*trained, *calibration)
 
 
+def _untrained() -> ToxicityModel:
+    return ToxicityModel(b"", b"", 0, 0.0, np.array([-30.0, 0]))
+
+
+def _warn_if_full(dictionaries: tuple[bytes, bytes], dictionary_words: int) -> None:
+    if max(map(len, dictionaries)) == 8 * dictionary_words:
+        warnings.warn(f"a dictionary is full at {dictionary_words} words", stacklevel=3)
+
+
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Drop texts that share a MinHash key with an earlier one, lest their words seem common."""
     seen, is_new = set(), []

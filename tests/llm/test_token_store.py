@@ -1,3 +1,4 @@
+import os
 from itertools import accumulate
 from random import Random
 from zlib import crc32
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cardtape.llm import queries
+from cardtape.llm import queries, token_store
 from cardtape.llm.addressable_codes import TokenFile, encode_file
 from cardtape.llm.corpus import tokenizer_file
 from cardtape.llm.token_store import read_token_files, write_token_files
@@ -84,6 +85,25 @@ def test_tables_without_words(spark, tmp_path, texts):
     assert [row["n_tokens"] for row in stored] == [1] * len(texts)
 
 
+def test_only_workers_build_the_tokenizer(spark, tmp_path, monkeypatch):
+    driver, path = os.getpid(), tokenizer_file("word_bpe_49k.json")
+
+    def elsewhere(method: str):
+        def build(source):
+            if os.getpid() == driver:
+                raise AssertionError("the driver holds the vocabulary")
+            return getattr(Tokenizer, method)(source)
+
+        return build
+
+    builders = {name: elsewhere(name) for name in ("from_file", "from_buffer")}
+    monkeypatch.setattr(token_store, "Tokenizer", type("Watched", (), builders))
+    write_token_files(documents(spark, ["one two"]), str(tmp_path), path, end_id=2)
+    (row,) = by_id(read_token_files(spark, str(tmp_path)))
+    expected = Tokenizer.from_file(path).encode("one two", add_special_tokens=False).ids
+    assert list(np.frombuffer(row["ids"], "<u4")) == [*expected, 2]
+
+
 def test_job_on_the_sample(spark, sample_corpus):
     docs = sorted(table_rows(sample_corpus, "documents"), key=lambda doc: doc["doc_id"])
     tokenizer, start = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 0

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from itertools import combinations
 
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cardtape.llm import queries, toxicity
+from cardtape.llm.frames import labelled_sample
 from cardtape.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 from tests.support import table_rows
@@ -116,6 +118,26 @@ def test_the_threshold_is_inclusive_and_a_full_dictionary_is_reported(spark, mod
         fit_toxicity(pa.table({"text": texts, "label": [1, 0] * 100}), dictionary_words=2)
 
 
+def test_a_task_fits_the_very_model_of_the_sample_and_its_warning_arrives(spark, monkeypatch):
+    texts = [(prose if seed % 2 else insulting)(seed, 30) for seed in range(200)]
+    rows = [(seed, text, seed % 2 == 0) for seed, text in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id bigint, text string, label boolean")
+    with pytest.warns(UserWarning):
+        expected = fit_toxicity(labelled_sample(docs, 80, 2**20), 2)
+    driver = os.getpid()
+
+    def fit_elsewhere(*arguments):
+        if os.getpid() == driver:
+            raise AssertionError("the driver holds the sample")
+        return fit_toxicity(*arguments)
+
+    monkeypatch.setattr(toxicity, "fit_toxicity", fit_elsewhere)
+    with pytest.warns(UserWarning, match="full at 2 words"):
+        found = train_toxicity(docs, docs.withColumnRenamed("label", "toxic"), 80, 2**20, 2)
+    assert found[:-1] == expected[:-1]
+    assert list(found.coefficients) == list(expected.coefficients)
+
+
 def test_odd_rows_are_clean(spark, model):
     rows = by_id(
         score_toxicity(with_clashes(documents(spark, ODD_TEXTS), "score", "predicted"), model)
