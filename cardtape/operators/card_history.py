@@ -59,10 +59,11 @@ def price_periods(ticks: DataFrame) -> DataFrame:
 def best_trades(ticks: DataFrame) -> DataFrame:
     """Each card's most profitable purchase and later sale, the earliest on a tie.
 
-    The best purchase for a sale is the cheapest observation before it.
+    The best purchase for a sale is the cheapest observation before it. The best sale is picked
+    while a card's rows are still in order, so that no task sorts and holds them a second time.
     """
     cheapest_so_far = ordered.min_before(F.struct("price", "dttm_price"))
-    sales = observations(ticks).scan(purchase=cheapest_so_far).rows()
+    sales = observations(ticks).scan(purchase=cheapest_so_far)
     gain = (F.col("price") - F.col("purchase.price")).cast(PRICE_TYPE)
     trade = F.struct(
         F.col("purchase.dttm_price").alias("bought_at"),
@@ -72,7 +73,8 @@ def best_trades(ticks: DataFrame) -> DataFrame:
         gain.alias("gain"),
     )
     best = F.min_by(trade, F.struct(-gain, "dttm_price")).alias("best")
-    return sales.where(gain > 0).groupBy("p_oid").agg(best).select("p_oid", "best.*")
+    by_card = sales.where(gain > 0).rows(lambda rows: rows.groupBy("p_oid").agg(best))
+    return by_card.select("p_oid", "best.*")
 
 
 def median_prices(ticks: DataFrame) -> DataFrame:

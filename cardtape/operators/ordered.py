@@ -189,11 +189,12 @@ def _scan_slices(
         summaries.append(running.summarize(running.value, F.struct(*order)).alias(name))
         carries.append(running.over(name, slices).alias(name))
         merged[name] = running.merge(F.col(name), F.col("_carried")[name])
-    summarized = rows.groupBy(*keys, _SLICE).agg(*summaries)
+    # One group's rows compress so well that a file split or adaptive execution would put the
+    # slices together. The summaries need them apart too, since an aggregate of structs sorts.
+    apart = rows.repartition(slice_count, _SLICE)
+    summarized = apart.groupBy(*keys, _SLICE).agg(*summaries)
     # One row per slice: at most the range partitions plus the hot groups, whatever the data size.
     carried = F.broadcast(summarized.select(_SLICE, F.struct(*carries).alias("_carried")))
-    # One group's rows compress so well that adaptive execution would put the slices together.
-    apart = rows.repartition(slice_count, _SLICE)
     scanned = _scan_groups(apart, [_SLICE], order, columns)
     return scanned.join(carried, _SLICE).withColumns(merged).drop("_carried")
 

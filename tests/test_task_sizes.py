@@ -1,6 +1,8 @@
 """More rows make more tasks, not larger ones."""
 
+import re
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,25 @@ def test_a_card_that_overfills_a_task_is_sliced_and_keeps_its_best_trade(spark,
     assert_matches_definition(best, "best_trade_per_card", data_dir)
 
 
+@pytest.mark.usefixtures("split_small_groups")
+def test_a_sliced_card_costs_the_other_cards_no_second_sort(spark, tmp_path):
+    data_dir = market(tmp_path, [900, *[10] * 110])
+    best = cards.best_trade_per_card(spark, data_dir)
+    assert_matches_definition(best, "best_trade_per_card", data_dir)
+    plan = executed_plan(best)
+    after_the_scan = plan[: plan.index("Window")]
+    assert "Union" in after_the_scan
+    assert "Sort [" not in after_the_scan and "Exchange" not in after_the_scan
+
+
+@pytest.mark.parametrize("job", [cards.best_trade_per_card, cards.card_price_periods])
+@pytest.mark.usefixtures("split_small_groups")
+def test_no_task_sorts_a_whole_file_split_of_a_sliced_card(spark, tmp_path, job):
+    plan = executed_plan(job(spark, market(tmp_path, [3000])))
+    steps = re.findall(r"Exchange |Sort |Aggregate|FileScan", plan)
+    assert {after for after, step in pairwise(steps) if step == "FileScan"} == {"Exchange "}
+
+
 @pytest.mark.parametrize("ticks_by_card", [[10] * 400, [3000]], ids=["many cards", "one card"])
 @pytest.mark.usefixtures("split_small_groups")
 def test_price_periods_are_found_in_small_tasks(spark, tmp_path, ticks_by_card):
