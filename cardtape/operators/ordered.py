@@ -22,6 +22,7 @@ from cardtape.operators.skew import (
 from cardtape.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 2
+_BUCKETS_PER_PARTITION = 64
 _SLICE = "_slice"
 
 Value = Column | str
@@ -93,7 +94,9 @@ class OrderedGroups:
         total = rows.count()
         small, hot = split_hot_groups(rows, keys, total)
         slice_count = _slice_count(rows, total)
-        sliced = None if hot is None else _slice(fold(hot), keys, order, slice_count)
+        if hot is not None and ties:
+            hot = _fold_hot(hot, [*keys, *order], fold, total)
+        sliced = None if hot is None else _slice(hot, keys, order, slice_count)
         # One shuffle by the keys serves both the fold and the windows after it.
         return cls(keys, order, fold(deal_out(small, keys, total)), sliced, slice_count)
 
@@ -153,6 +156,18 @@ def _framed(value: Value, aggregate: Callable, frame: tuple[int, int], merge: Ca
     return Running(value, over, lambda column, _: aggregate(column), merge)
 
 
+def _fold_hot(rows: DataFrame, place: Sequence[str], fold: Step, total: int) -> DataFrame:
+    """Fold the ties of hot groups in tasks whose size does not depend on the groups'.
+
+    Most places hold a row or two, and are dealt out first. A crowded place would fill one task, so
+    it is folded before it moves. Counting buckets of places finds those without holding them all.
+    """
+    bucket = F.pmod(F.xxhash64(*place), _BUCKETS_PER_PARTITION * partitions_for(rows, total))
+    spread, crowded = split_hot_groups(rows, [bucket], total)
+    folded = fold(deal_out(spread, place, total))
+    return folded if crowded is None else folded.unionByName(fold(crowded))
+
+
 def _slice_count(rows: DataFrame, total: int) -> int:
     return _SLICES_PER_PARTITION * partitions_for(rows, total)
 

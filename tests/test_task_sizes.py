@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardtape.operators.card_history import observations
-from cardtape.operators.ordered import numbered
+from cardtape.operators.ordered import OrderedGroups, numbered
 from cardtape.operators.upkeep import without_repeats
 from cardtape.plans import cards
 from cardtape.sources.inputs import read_ticks
@@ -86,6 +86,17 @@ def test_price_periods_are_found_in_small_tasks(spark, tmp_path, ticks_by_card):
     assert largest_task(periods) < 3 * TASK_ROWS
 
 
+@pytest.mark.parametrize("copies", [1, 3000], ids=["single ticks", "one crowded moment"])
+@pytest.mark.usefixtures("split_small_groups")
+def test_the_ties_of_a_sliced_card_are_folded_in_small_tasks(spark, copies):
+    moments = [*[0] * copies, *range(1, 6000)]
+    ticks = spark.createDataFrame([("busy", moment) for moment in moments], ["card", "moment"])
+    ties = {"copies": F.count("*"), "task": F.spark_partition_id()}
+    folded = OrderedGroups.of(ticks, ["card"], ["moment"], **ties).rows()
+    assert rows_of(folded.drop("task")) == rows_of(ticks.groupBy("card", "moment").count())
+    assert max(size for _, size in rows_of(folded.groupBy("task").count())) < 2 * TASK_ROWS
+
+
 @pytest.mark.parametrize("card_count", [100, 400])
 def test_repeats_are_grouped_only_in_small_tasks(spark, tmp_path, card_count):
     for _ in range(2):
